@@ -1,0 +1,278 @@
+"""The rules for motor insurance, roof repairs, air conditioners and car rentals.
+
+Rule names are the clause numbers of the terms that they put into effect.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fitwright.operators.rules import Record, Rule, apply_rules
+from fitwright.sources.records import Field, conform_facts
+
+
+@dataclass(frozen=True)
+class Rulebook:
+    """Rules with the fields that they read and set. `record` is the struct that holds the inputs."""
+
+    inputs: Sequence[Field]
+    outputs: Sequence[Field]
+    rules: Sequence[Rule]
+    record: str | None = None
+
+    def facts(self, requests: DataFrame) -> DataFrame:
+        """The requests with every input present and every output at its default."""
+        return conform_facts(requests, self.inputs, self.outputs, self.record)
+
+    def decide(self, requests: DataFrame) -> DataFrame:
+        """A table or stream of requests with the outputs added, after trying each rule once."""
+        decided = apply_rules(self.facts(requests), self.rules)
+        return decided.select(*requests.columns, *(field.name for field in self.outputs))
+
+    def setting(self, *fields: str) -> list[Rule]:
+        """The rules that set any of the fields."""
+        return [rule for rule in self.rules if rule.then.keys() & set(fields)]
+
+
+# The tariff for each band of engine power, by the band's highest power in kW.
+TARIFFS = {40: 10000, 50: 11000, 75: 15000, None: 25000}
+# What last year's premium grade multiplies the tariff by. Grade 4 is neutral.
+GRADE_FACTORS = {
+    1: "0.85",
+    2: "0.9",
+    3: "0.95",
+    5: "1.1",
+    6: "1.3",
+    7: "1.5",
+    8: "1.7",
+    9: "1.9",
+    10: "2.1",
+    11: "2.3",
+    12: "2.5",
+}
+NEUTRAL_GRADE, WORST_GRADE, GRADES_PER_ACCIDENT = 4, 12, 3
+
+
+def _tariff_rule(name: str, highest_power: int | None, tariff: int) -> Rule:
+    def applies(r: Record) -> Column:
+        return (r.base_price == 0) & (highest_power is None or r.engine_power <= highest_power)
+
+    return Rule(name, applies, {"base_price": tariff}, group="tariff")
+
+
+def _factor_rule(name: str, grade: int, factor: str) -> Rule:
+    return Rule(
+        name,
+        lambda r: (r.previous_grade == grade) & r.base_price.isin(*TARIFFS.values()),
+        {"base_price": lambda r: r.base_price * Decimal(factor)},
+        group="factor",
+    )
+
+
+INSURANCE = Rulebook(
+    inputs=[
+        Field("engine_power", "bigint", 0),
+        Field("previous_grade", "bigint", 0),
+        Field("accidents", "bigint", 0),
+        Field("new_vehicle", "boolean", False),
+    ],
+    outputs=[
+        Field("base_price", "decimal(12,2)", 0),
+        Field("grade", "bigint", 0),
+        Field("premium", "double", 0),
+    ],
+    rules=[
+        *(_tariff_rule(name, *band) for name, band in zip("1234", TARIFFS.items())),
+        *(_factor_rule(f"5{letter}", *row) for letter, row in zip("abcdefghijk", GRADE_FACTORS.items())),
+        Rule("7", lambda r: r.new_vehicle, {"grade": NEUTRAL_GRADE}, group="grade"),
+        Rule(
+            "8",
+            lambda r: (r.accidents == 0) & (r.previous_grade > 1),
+            {"grade": lambda r: r.previous_grade - 1},
+            group="grade",
+        ),
+        Rule("8a", lambda r: (r.accidents == 0) & (r.previous_grade == 1), {"grade": 1}, group="grade"),
+        Rule(
+            "9",
+            lambda r: r.accidents > 0,
+            {"grade": lambda r: r.previous_grade + GRADES_PER_ACCIDENT * r.accidents},
+            group="grade",
+        ),
+        Rule("9a", lambda r: r.grade > WORST_GRADE, {"grade": WORST_GRADE}),
+        Rule(
+            "10",
+            lambda r: r.grade <= NEUTRAL_GRADE,
+            {"premium": lambda r: r.base_price * (0.8 + 0.05 * r.grade)},
+            group="premium",
+        ),
+        Rule(
+            "11",
+            lambda r: r.grade > NEUTRAL_GRADE,
+            {"premium": lambda r: r.base_price * (0.2 + 0.1 * r.grade)},
+            group="premium",
+        ),
+    ],
+)
+
+
+def leaks_at(r: Record, *places: str) -> Column:
+    """Whether the roof report names a leak at any of the places."""
+    return F.arrays_overlap(r.leaks, F.lit(list(places))).eqNullSafe(True)
+
+
+def _repair(
+    name: str, when: Callable[[Record], Column], works: list[str], cost: Callable[[Record], Column]
+) -> Rule:
+    """Add the works and their cost, unless one of the works is on the quote already."""
+    return Rule(
+        name,
+        lambda r: when(r) & ~F.arrays_overlap(r.works, F.lit(works)),
+        {"works": lambda r: F.concat(r.works, F.lit(works)), "cost": lambda r: r.cost + cost(r)},
+    )
+
+
+ROOF = Rulebook(
+    record="roof",
+    inputs=[
+        Field("leaks", "array<string>", []),
+        Field("missing_tiles", "bigint", 0),
+        Field("area", "double", 0),
+        Field("sagging", "boolean", False),
+        Field("tree", "boolean", False),
+        Field("rusty_gutters", "boolean", False),
+    ],
+    outputs=[Field("works", "array<string>", []), Field("cost", "double", 0)],
+    rules=[
+        _repair(
+            "2",
+            when=lambda r: leaks_at(r, "middle") & r.sagging,
+            works=["replace roof"],
+            cost=lambda r: 1000 + 10 * r.area,
+        ),
+        _repair(
+            "3",
+            when=lambda r: leaks_at(r, "middle") & (r.missing_tiles > 0),
+            works=["replace tiles"],
+            cost=lambda r: 2 * r.missing_tiles,
+        ),
+        _repair(
+            "4",
+            when=lambda r: leaks_at(r, "middle") & (r.missing_tiles == 0) & ~r.sagging,
+            works=["inspect roof"],
+            cost=lambda r: 200,
+        ),
+        _repair("5", lambda r: leaks_at(r, "chimney"), works=["flashing work"], cost=lambda r: 50),
+        _repair(
+            "6",
+            when=lambda r: leaks_at(r, "edge") & r.tree & r.rusty_gutters,
+            works=["replace gutters", "trim tree"],
+            cost=lambda r: 350,
+        ),
+        _repair(
+            "7",
+            when=lambda r: leaks_at(r, "edge") & r.tree & ~r.rusty_gutters,
+            works=["clean gutters", "trim tree"],
+            cost=lambda r: 70,
+        ),
+        _repair(
+            "8",
+            when=lambda r: leaks_at(r, "wall", "edge") & r.rusty_gutters,
+            works=["replace gutters"],
+            cost=lambda r: 300,
+        ),
+    ],
+)
+
+
+def _capacity(name: str, when: Callable[[Record], Column], btu: int) -> Rule:
+    return Rule(name, lambda r: (r.capacity == 0) & when(r), {"capacity": btu}, group="capacity")
+
+
+def _substitute(name: str, when: Callable[[Record], Column], unit_type: str) -> Rule:
+    return Rule(
+        name,
+        lambda r: (r.unit_type == "standard") & ~r.can_install & when(r),
+        {"unit_type": unit_type},
+        group="unit",
+    )
+
+
+AIRCON = Rulebook(
+    record="aircon",
+    inputs=[
+        Field("area", "int", 0),
+        Field("several_rooms", "boolean", False),
+        Field("can_install", "boolean", False),
+        Field("usage_level", "string"),
+        Field("low_temperature", "boolean", False),
+    ],
+    outputs=[
+        Field("capacity", "int", 0),
+        Field("unit_type", "string", "standard"),
+        Field("inverter", "boolean", False),
+    ],
+    rules=[
+        _capacity("4", lambda r: (r.area <= 50) & ~r.several_rooms, 9000),
+        _capacity("5", lambda r: r.area <= 50, 12000),
+        _capacity("6", lambda r: (r.area < 75) & ~r.several_rooms, 12000),
+        _capacity("7", lambda r: r.area < 75, 18000),
+        _capacity("8", lambda r: r.area >= 75, 18000),
+        _substitute("9", lambda r: r.several_rooms, "portable"),
+        _substitute("10", lambda r: ~r.several_rooms, "window"),
+        Rule("11", lambda r: r.usage_level.isin("equal", "mostly") & ~r.inverter, {"inverter": True}),
+        Rule("11a", lambda r: (r.usage_level == "rarely") & r.inverter, {"inverter": False}),
+        Rule("12", lambda r: r.low_temperature & ~r.inverter, {"inverter": True}),
+    ],
+)
+
+
+def _classes(name: str, when: Callable[[Record], Column], letters: str) -> Rule:
+    return Rule(
+        name,
+        lambda r: r.eligible & (F.size(r.vehicle_classes) == 0) & when(r),
+        {"vehicle_classes": list(letters)},
+        group="classes",
+    )
+
+
+RENTAL = Rulebook(
+    record="rental",
+    inputs=[
+        Field("has_licence", "boolean", False),
+        Field("age", "int", 0),
+        Field("licence_years", "double", 0),
+    ],
+    outputs=[
+        Field("eligible", "boolean", True),
+        Field("needs_deposit", "boolean", False),
+        Field("deposit", "double", 0),
+        Field("vehicle_classes", "array<string>", []),
+    ],
+    rules=[
+        Rule("1", lambda r: r.eligible & ~r.has_licence, {"eligible": False}, group="refusal"),
+        Rule(
+            "2",
+            lambda r: r.eligible & ((r.age < 19) | (r.licence_years < 1)),
+            {"eligible": False},
+            group="refusal",
+        ),
+        Rule(
+            "4",
+            lambda r: r.eligible & (r.licence_years < 5) & ~r.needs_deposit,
+            {"needs_deposit": True},
+        ),
+        Rule(
+            "5",
+            lambda r: r.needs_deposit & (r.licence_years <= 3) & (r.deposit == 0),
+            {"deposit": 50},
+            group="deposit",
+        ),
+        Rule("6", lambda r: r.needs_deposit & (r.licence_years > 3), {"deposit": 30}, group="deposit"),
+        _classes("7", lambda r: r.licence_years <= 2, "AB"),
+        _classes("8", lambda r: r.licence_years < 5, "ABCD"),
+        _classes("9", lambda r: r.licence_years >= 5, "ABCDEF"),
+    ],
+)
