@@ -1,8 +1,6 @@
 """Small building blocks for column expressions."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column
@@ -36,14 +34,9 @@ def double(value: float | None) -> Column:
     return F.expr(double_sql(value))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """True where every condition holds."""
-    return reduce(operator.and_, conditions)
-
-
 def sum_of(terms: Iterable[Column]) -> Column:
     """The row-wise sum of the terms."""
-    return reduce(operator.add, terms)
+    return sum(terms, F.lit(0))
 
 
 def first_case(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:

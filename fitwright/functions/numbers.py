@@ -1,27 +1,33 @@
-"""Turning dirty numbers and numeric text into doubles, with null for anything unusable."""
+"""Turning dirty numbers and numeric text into doubles, with null for anything unusable.
 
-import math
+The templates are SQL in which `{x}` stands for a column. Operators that treat many columns alike
+fill them in, since one SQL string is far cheaper to build than a tree of `Column` objects.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitwright.functions.columns import ColumnOrName, as_column
+from fitwright.functions.columns import ColumnOrName, as_column, quoted
 
 # A decimal number with optional sign, exponent and surrounding spaces. Spark's own cast is more
 # lenient: it also reads "1d", "0x1p3", "NaN" and "Infinity".
 DECIMAL_PATTERN = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
 
+FINITE = "if(abs(double({x})) < double('inf'), double({x}), NULL)"
+PARSED_NUMBER = rf"if({{x}} RLIKE r'\A{DECIMAL_PATTERN}\z', {FINITE}, NULL)"
+# Merging partial variances can leave a tiny positive number for a constant column, which would
+# then pass for a usable divisor. The second factor makes it exactly 0.
+SAMPLE_VARIANCE = "var_samp({x}) * int(min({x}) < max({x}))"
 
-def finite(column: ColumnOrName) -> Column:
+
+def finite(column: str) -> Column:
     """The number as a double, or null if it is NaN or infinite."""
-    value = as_column(column).cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    return F.expr(FINITE.format(x=quoted(column)))
 
 
-def parse_number(column: ColumnOrName) -> Column:
+def parse_number(column: str) -> Column:
     """Text as a double, or null unless it is a finite decimal number."""
-    text = as_column(column)
-    return F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z"), finite(text.try_cast("double")))
+    return F.expr(PARSED_NUMBER.format(x=quoted(column)))
 
 
 def parse_integer(column: ColumnOrName) -> Column:
@@ -30,9 +36,10 @@ def parse_integer(column: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
-def clean_amount(column: ColumnOrName) -> Column:
+def clean_amount(column: str) -> Column:
     """Read an amount such as "$1,250.00" from its digits and dots alone; a minus sign is lost."""
-    return parse_number(F.regexp_replace(as_column(column), "[^0-9.]", ""))
+    digits = f"regexp_replace({quoted(column)}, '[^0-9.]', '')"
+    return F.expr(f"nullif(try_cast({digits} AS double), double('inf'))")
 
 
 def round_to_class(column: ColumnOrName) -> Column:
@@ -40,11 +47,6 @@ def round_to_class(column: ColumnOrName) -> Column:
     return F.floor(as_column(column) + 0.5).cast("int")
 
 
-def sample_variance(column: ColumnOrName) -> Column:
-    """Aggregate: the variance with divisor n - 1, and exactly 0 for equal values.
-
-    Merging partial variances can leave a tiny positive number for a constant column, which would
-    then pass for a usable divisor.
-    """
-    value = as_column(column)
-    return F.var_samp(value) * (F.min(value) < F.max(value)).cast("int")
+def sample_variance(column: str) -> Column:
+    """Aggregate: the variance with divisor n - 1, and exactly 0 for equal values."""
+    return F.expr(SAMPLE_VARIANCE.format(x=quoted(column)))

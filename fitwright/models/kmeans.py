@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.functions.columns import as_column, double, quoted, sum_of
+from fitwright.functions.columns import double, quoted, sum_of
 from fitwright.functions.numbers import sample_variance
 from fitwright.functions.vectors import argmin, squared_distance
 from fitwright.operators.blocks import Blocks, add_each, cached_blocks, to_matrix
@@ -56,7 +56,8 @@ class Clustering:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """A row per `cluster` with `n`, its centre in the feature columns, and `within_ss`."""
-        clusters = enumerate(zip(self.sizes, self.centres, self.within_ss), 1)
+        centres = np.where(np.isnan(self.centres), None, self.centres)
+        clusters = enumerate(zip(self.sizes, centres, self.within_ss), 1)
         features = "".join(f"{quoted(name)} double, " for name in self.columns)
         return small_table(
             spark,
@@ -134,7 +135,7 @@ def _moved(columns: Sequence[str], centres: np.ndarray, sums: np.ndarray) -> tup
     """The clustering with each centre at its points' mean, and the sum of squares this saves."""
     sizes, squared, totals = sums[:, :1], sums[:, 1], sums[:, 2:]
     means = np.where(sizes > 0, totals / sizes.clip(1), centres)
-    saved = (sizes * (means - centres) ** 2).sum(axis=1)
+    saved = (sizes * (means - centres) ** 2).sum(axis=1, where=sizes > 0)
     return Clustering(tuple(columns), means, sizes[:, 0], (squared - saved).clip(0)), saved.sum()
 
 
@@ -212,7 +213,7 @@ def grouping_quality(df: DataFrame, group: str, columns: Sequence[str]) -> DataF
         .rollup(group)
         .agg(
             F.count("*").alias("n"),
-            F.array(*(F.avg(as_column(name)) for name in columns)).alias("centre"),
+            F.array(*map(F.avg, columns)).cast("array<double>").alias("centre"),
             (variance * (F.count("*") - 1)).alias("within_ss"),
             (F.grouping(group) == 1).alias("_overall"),
         )

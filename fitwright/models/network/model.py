@@ -86,20 +86,21 @@ class Network:
     def error(self, samples: np.ndarray) -> float:
         """Half the squared error, summed over rows that hold the inputs and then the targets."""
         width = self.layers[0]
-        return float(np.square(self.signals(samples[:, :width])[-1] - samples[:, width:]).sum()) / 2
+        misses = self.signals(samples[:, :width])[-1] - samples[:, width:]
+        return float(np.vdot(misses, misses)) / 2
 
-    def gradient(self, samples: np.ndarray) -> np.ndarray:
-        """The gradient of `error`, laid out like `parameters`."""
+    def backpropagate(self, samples: np.ndarray) -> tuple[np.ndarray, float]:
+        """The gradient of `error`, laid out like `parameters`, and that error itself."""
         slope, width = _ACTIVATIONS[self.activation][1], self.layers[0]
         signals = self.signals(samples[:, :width])
         blame = signals[-1] - samples[:, width:]
-        parts = []
+        error, parts = float(np.vdot(blame, blame)) / 2, []
         for layer in reversed(range(len(self.weights))):
             blame *= slope(signals[layer + 1])
             parts[:0] = blame.sum(axis=0), (signals[layer].T @ blame).ravel()
             if layer:
                 blame = blame @ self.weights[layer][1:].T
-        return np.concatenate(parts)
+        return np.concatenate(parts), error
 
     def outputs(self, inputs: ColumnOrName) -> Column:
         """The output vector for an array column of inputs, or null for a null array."""

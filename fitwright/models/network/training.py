@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.models.network.model import NETWORK_SCHEMA, Network
-from fitwright.operators.blocks import Blocks, add_each, cached_blocks
+from fitwright.operators.blocks import Blocks, add_each, cached_blocks, sum_in_strips
 from fitwright.operators.splits import SEED
 from fitwright.sources.snapshots import Snapshots
 from fitwright.sources.tables import small_table
@@ -26,9 +26,10 @@ _FEWEST_PARTITION_ROWS = 500
 _MOST_PARTITION_ROWS = 250_000
 _SMALL_TABLE_PARTITIONS = 8
 _STEPS_PER_PASS = 20
-_BATCH_ROWS = (16, 256)
-# Copies are averaged after about this many rows each, and at least every so many passes.
-_ROWS_BETWEEN_AVERAGES = 200_000
+_BATCH_ROWS = (16, 64)
+# Copies drift apart fastest at the start. They are first averaged after about this many rows each,
+# and then at doubling distances up to the second number of rows or `_MOST_PASSES_APART`.
+_ROWS_BETWEEN_AVERAGES = (8000, 200_000)
 _MOST_PASSES_APART = 64
 
 _STATE_SCHEMA = f"""run int, {NETWORK_SCHEMA}, learning_rate double, momentum double,
@@ -101,7 +102,7 @@ def _full_batch_step(samples: Samples, runs: Sequence[Run]) -> list[Run]:
     networks = [run.network for run in runs]
 
     def measure(matrix: np.ndarray) -> list[np.ndarray]:
-        return [np.append(network.gradient(matrix), network.error(matrix)) for network in networks]
+        return [sum_in_strips(lambda rows: np.append(*own.backpropagate(rows)), matrix) for own in networks]
 
     stepped = []
     for run, sums in zip(runs, samples.blocks.fold(measure, add_each)):
@@ -126,11 +127,10 @@ def train_averaged(
     """
     runs = list(runs)
     active = list(range(len(runs))) if samples.n else []
-    apart = _ROWS_BETWEEN_AVERAGES * samples.blocks.partitions // max(1, samples.n)
+    fewest, most = (rows * samples.blocks.partitions // max(1, samples.n) for rows in _ROWS_BETWEEN_AVERAGES)
     done = 0
     while active and done < max_iterations:
-        # Copies drift apart fastest at the start, so they are averaged more often then.
-        passes = max(1, min(max(8, done), apart, _MOST_PASSES_APART, max_iterations - done))
+        passes = max(1, min(max(fewest, done), most, _MOST_PASSES_APART, max_iterations - done))
         advanced = _averaged_passes(samples, [runs[index] for index in active], passes, max_error)
         for index, run in zip(list(active), advanced):
             stalled = bool(min_progress and runs[index].errors) and (
@@ -156,7 +156,7 @@ def _averaged_passes(
 
     def measure(matrix: np.ndarray) -> list[np.ndarray]:
         return [
-            np.array([run.network.with_parameters(state).error(matrix) for state in path[:-1]])
+            np.array([sum_in_strips(run.network.with_parameters(state).error, matrix) for state in path[:-1]])
             for run, path in zip(runs, paths)
         ]
 
@@ -181,7 +181,7 @@ def _train_copy(run: Run, matrix: np.ndarray, passes: int, seed: int) -> np.ndar
     for _ in range(passes):
         for batch in np.array_split(random.permutation(matrix), steps):
             velocity *= run.momentum
-            velocity -= run.learning_rate / len(batch) * network.gradient(batch)
+            velocity -= run.learning_rate / len(batch) * network.backpropagate(batch)[0]
             parameters += velocity
         path.append(parameters.copy())
     return np.array([*path, velocity])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fitwright.functions.columns import as_column
 from fitwright.models.tree.growth import Grower, held_out_counts
 from fitwright.models.tree.model import DecisionTree
-from fitwright.models.tree.nodes import Limits, Node
+from fitwright.models.tree.nodes import Limits
 from fitwright.models.tuning import TuningCurve
 from fitwright.operators.blocks import Blocks, cached_blocks
 from fitwright.operators.frames import coerce_numeric
@@ -79,15 +79,9 @@ def _grown(
         (F.lit(1) if fold is None else fold).alias("_fold"),
     )
     rows = rows.where("_label IS NOT NULL")
-    folds = rows.groupBy("_fold").agg(F.count("*"), F.sum("_label")).collect()
-    whole = Node(sum(n for _, n, _ in folds), sum(positives for _, _, positives in folds))
-    roots = {0: whole}
-    if fold is not None:
-        roots |= {at: Node(whole.rows - n, whole.positives - p) for at, n, p in sorted(folds)}
-
     levels = collect_levels(rows, categories, MAX_LEVELS)
     coded = Codes.given(df.sparkSession, levels, first_code=0).apply(rows)
     grower = Grower([name in levels for name in features], exact_fraction(cp), limits)
     with cached_blocks(coded) as blocks:
-        forest = grower.grow(blocks, roots)
+        forest = grower.grow(blocks, per_fold=fold is not None)
         yield {at: DecisionTree(features, levels, nodes) for at, nodes in forest.items()}, blocks

@@ -8,8 +8,9 @@ Every matrix holds the features, then the 0/1 label, then the fold. Tree t learn
 outside fold t, so tree 0 learns from all of them and the others serve cross-validation.
 """
 
+import operator
 import pickle
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -50,9 +51,9 @@ class Grower:
     cp: Fraction
     limits: Limits
 
-    def grow(self, blocks: Blocks, roots: dict[int, Node]) -> Forest:
-        """The pruned tree below each root, whose counts the caller has taken."""
-        forest = {tree: {1: root} for tree, root in roots.items()}
+    def grow(self, blocks: Blocks, per_fold: bool) -> Forest:
+        """The pruned tree on all rows and, if asked for, one without each fold."""
+        forest = {tree: {1: root} for tree, root in _roots(blocks).items() if per_fold or not tree}
         unexplored = self._promising(forest, [(tree, 1) for tree in forest])
         large = unexplored
         while large:
@@ -145,6 +146,19 @@ class Grower:
         return prune(nodes, leaf_price)
 
 
+def _roots(blocks: Blocks) -> dict[int, Node]:
+    def count(matrix: np.ndarray) -> Counter:
+        codes, sizes = np.unique((2 * matrix[:, FOLD] + matrix[:, LABEL]).astype(int), return_counts=True)
+        return Counter({divmod(code, 2): size for code, size in zip(codes.tolist(), sizes.tolist())})
+
+    def root(tree: int) -> Node:
+        training = [(size, size * label) for (fold, label), size in sizes.items() if fold != tree]
+        return Node(sum(size for size, _ in training), sum(positives for _, positives in training))
+
+    sizes = blocks.fold(count, operator.add) or {}
+    return {tree: root(tree) for tree in sorted({0, *(fold for fold, _ in sizes)})}
+
+
 def _by_tree(places: Sequence[_Place]) -> dict[int, set[int]]:
     numbers = defaultdict(set)
     for tree, number in places:
@@ -184,7 +198,7 @@ def _search(
             columns = list(map(np.concatenate, zip(*counted)))
             yield pa.record_batch(columns, names=["search", "cell", *Cells._fields])
 
-    def judge(counts: pa.Table) -> pa.Table:
+    def choose(counts: pa.Table) -> pa.Table:
         place, span = searches[counts["search"][0].as_py()]
         ordered = counts.sort_by("low")
         cells = Cells(*(ordered[name].to_numpy() for name in Cells._fields))
@@ -202,7 +216,7 @@ def _search(
         F.sum("rows").alias("rows"),
         F.sum("positives").alias("positives"),
     )
-    for row in merged.groupBy("search").applyInArrow(judge, "result binary").collect():
+    for row in merged.groupBy("search").applyInArrow(choose, "result binary").collect():
         place, split, spans = pickle.loads(row.result)
         yield place, split and Split(*split), [Span(*span) for span in spans]
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 VALUES_PER_BLOCK = 2**20
 COLLECTED_PARTIALS = 64
+_STRIP_ROWS = 2048
 
 Partial = TypeVar("Partial")
 Batches = Iterable[pa.RecordBatch]
@@ -126,6 +127,11 @@ def _merged(
         yield pa.record_batch({"source": source, "partial": [partial]})
 
 
+def sum_in_strips(task: Callable[[np.ndarray], Partial], matrix: np.ndarray) -> Partial:
+    """Add up `task` over strips of the rows, so that its temporary arrays stay in the CPU cache."""
+    return sum(map(task, np.array_split(matrix, len(matrix) // _STRIP_ROWS + 1)))
+
+
 def add_each(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarray]:
     """Merge two lists of sums."""
     return [left + right for left, right in zip(first, second, strict=True)]

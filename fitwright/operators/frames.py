@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.columns import as_column
+from fitwright.functions.columns import as_column, quoted
 from fitwright.functions.numbers import finite, parse_number
 from fitwright.functions.text import ALL_PLACEHOLDERS, without_placeholders
 
@@ -27,14 +27,16 @@ def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def number(name: str) -> Column:
         if kinds[name] == "string":
             return parse_number(name)
-        return finite(name) if kinds[name] in FLOATING_TYPES else as_column(name).cast("double")
+        return finite(name) if kinds[name] in FLOATING_TYPES else F.expr(f"double({quoted(name)})")
 
     return df.withColumns({name: number(name) for name in columns})
 
 
 def complete_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which all the columns are finite numbers, with those columns as doubles."""
-    return coerce_numeric(df, columns).dropna(subset=list(columns))
+    parsed = {name: parse_number(name) for name in text_columns(df) if name in columns}
+    numbers = coerce_numeric(df, [name for name in columns if name not in parsed])
+    return (evaluate_once(numbers, parsed) if parsed else numbers).dropna(subset=list(columns))
 
 
 def sentinels_to_null(
@@ -68,7 +70,8 @@ def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """
     values = F.struct(*(value.alias(name) for name, value in columns.items()))
     others = [as_column(name) for name in df.columns if name not in columns]
-    return df.select(*others, F.inline(F.array(values)))
+    in_order = map(quoted, dict.fromkeys([*df.columns, *columns]))
+    return df.select(*others, F.inline(F.array(values))).selectExpr(*in_order)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.columns import as_column, double
+from fitwright.functions.columns import as_column, double, quoted
 from fitwright.functions.text import format_mean_sd
 from fitwright.operators.frames import coerce_numeric
 from fitwright.operators.joins import attach
@@ -98,7 +98,7 @@ def _add_group_statistics(
             points[stat] = RANK_STATISTICS[stat]
             ranked.append(F.max(F.when(F.col("column_name") == name, F.col(stat))).alias(alias))
         else:
-            moments.append(MOMENT_STATISTICS[stat](as_column(name)).alias(alias))
+            moments.append(F.expr(MOMENT_STATISTICS[stat].format(x=quoted(name))).alias(alias))
     rows = numbers
     if moments:
         rows = attach(rows, numbers.groupBy(*by).agg(*moments), by)

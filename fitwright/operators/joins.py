@@ -31,7 +31,8 @@ def salted_join(
     """A left or inner join in which the frequent keys of `rows` are shared among many tasks.
 
     Frequencies are estimated, which affects only the balance of the tasks. The salt is a hash of
-    the whole row, so a retried task sends every row to the same place again.
+    the whole row, so a retried task sends every row to the same place again. Neither side is ever
+    broadcast, since Spark's size estimate for a derived table can be far too low.
     """
     share = min(1.0, _PROBED_ROWS_PER_SALT / ROWS_PER_SALT)
     frequent = (
@@ -44,13 +45,13 @@ def salted_join(
     )
     hot_keys = frequent.collect()
     if not hot_keys:
-        return join_on(rows, table, on, how)
+        return join_on(rows, table.hint("merge"), on, how)
     hot = F.broadcast(small_table(rows.sparkSession, hot_keys, frequent.schema))
     salts = F.coalesce("_salts", F.lit(1))
     hashable = [as_column(name) for name, kind in rows.dtypes if "map<" not in kind]
     left = join_on(rows, hot, on).withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts))
     right = join_on(table, hot, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(left.drop("_salts"), right.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    return join_on(left, right.hint("merge"), [*on, "_salt"], how).drop("_salt", "_salts")
 
 
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -94,5 +95,4 @@ def _total_bytes(table: DataFrame) -> Column:
 def _join_by_size(rows: DataFrame, table: DataFrame, on: Sequence[str], size: int) -> DataFrame:
     if size <= BROADCAST_BYTES:
         return join_on(rows, F.broadcast(table), on)
-    table = table.hint("merge")
-    return join_on(rows, table, on) if rows.isStreaming else salted_join(rows, table, on)
+    return join_on(rows, table.hint("merge"), on) if rows.isStreaming else salted_join(rows, table, on)

@@ -14,13 +14,13 @@ def confusion_counts(
 ) -> DataFrame:
     """The count `n` of every `actual` and `predicted` pair of the declared labels, 0 included."""
     every_label = F.lit(list(labels))
-    pair = F.struct(as_column(actual).alias("actual"), as_column(predicted).alias("predicted"))
+    is_declared = F.col("actual").isin(*labels) & F.col("predicted").isin(*labels)
+    cell = F.when(is_declared, F.struct(F.struct("actual", "predicted"), "count"))
     return (
-        df.where(as_column(actual).isin(*labels) & as_column(predicted).isin(*labels))
-        .groupBy(*by, pair.alias("pair"))
+        df.groupBy(*by, as_column(actual).alias("actual"), as_column(predicted).alias("predicted"))
         .count()
         .groupBy(*by)
-        .agg(F.map_from_entries(F.collect_list(F.struct("pair", "count"))).alias("counts"))
+        .agg(F.map_from_entries(F.collect_list(cell)).alias("counts"))
         .withColumn("actual", F.explode(every_label))
         .withColumn("predicted", F.explode(every_label))
         .withColumn("n", F.expr("coalesce(counts[struct(actual, predicted)], 0)"))

@@ -4,13 +4,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from fitwright.operators.blocks import vectors_to_matrix
 from fitwright.operators.neighbours.cells import Cells
 
-LEAF_POINTS = 256
-_QUERIES_PER_PRODUCT = 512
+LEAF_POINTS = 160
+_QUERIES_PER_PRODUCT = 256
 
 RESULT_SCHEMA = """
     point_id bigint, point array<double>, fold int, radius double,
@@ -18,8 +17,30 @@ RESULT_SCHEMA = """
 """
 
 
+def search_cell(queries: pa.Table, candidates: pa.Table, k: int, tolerance: float) -> pa.Table:
+    """Every query with its narrowed radius and the candidates `found` inside it."""
+    query = candidate = np.empty(0, int)
+    squared, radius = np.empty(0), queries["radius"]
+    if queries.num_rows and candidates.num_rows:
+        search = _Search(queries, candidates, k, tolerance)
+        (query, candidate, squared), radius = search.run(), search.radius
+
+    chosen = candidates.select(["point_id", "label", "weight"]).take(candidate)
+    neighbours = pa.StructArray.from_arrays(
+        [*(column.combine_chunks() for column in chosen.columns), squared],
+        ["neighbour_id", "label", "weight", "squared_distance"],
+    )
+    offsets = np.searchsorted(query, np.arange(queries.num_rows + 1)).astype(np.int32)
+    asked = {name: queries[name] for name in ("point_id", "point", "fold")}
+    return pa.table({**asked, "radius": radius, "found": pa.ListArray.from_arrays(offsets, neighbours)})
+
+
 class _Search:
-    """The pairs found so far, and each query's radius: an upper bound on its k-th distance."""
+    """The cell is divided into leaves once more. A query's radius always bounds its k-th distance.
+
+    Pairs are shortlisted by fast matrix products, each with a lower and an upper bound on its
+    squared distance that allow for rounding. Only the pairs that last are measured exactly.
+    """
 
     def __init__(self, queries: pa.Table, candidates: pa.Table, k: int, tolerance: float):
         self.k, self.tolerance = k, tolerance
@@ -27,80 +48,73 @@ class _Search:
         self.query_folds = queries["fold"].to_numpy()
         self.radius = queries["radius"].to_numpy().copy()
         self.candidates = vectors_to_matrix(candidates["point"])
-        self.closed_to = pc.if_else(pc.equal(candidates["fold"], 0), -1, candidates["fold"]).to_numpy()
-        self.weights = candidates["weight"].to_numpy()
-        self.pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-
-    def compare(self, rows: np.ndarray, members: np.ndarray) -> None:
-        """Shortlist pairs by a fast matrix product, then measure those few exactly."""
-        origin = self.candidates[members[0]]
-        queries, candidates = self.queries[rows] - origin, self.candidates[members] - origin
-        query_norms, candidate_norms = _squared_norms(queries), _squared_norms(candidates)
-        slack = 1e-12 * (query_norms + candidate_norms.max())
-        rough = queries @ (-2 * candidates.T)
-        rough += candidate_norms
+        folds = candidates["fold"].to_numpy()
+        self.closed_to = np.where(folds == 0, -1, folds)
+        self.leaves = Cells.fit(self.candidates, max(1, len(folds) // LEAF_POINTS).bit_length() - 1)
+        self.members = dict(_by_leaf(np.arange(len(folds)), self.leaves.home(self.candidates)))
+        self.pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0))]
+
+    def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query, candidate and squared distance of the pairs inside the radii, by query."""
+        self._visit(np.arange(len(self.queries)), self.leaves.home(self.queries))
+        row, leaf, distance = self.leaves.others_within(self.queries, self.radius + self.tolerance)
+        # The nearest leaves narrow the radius so much that most of the others need no visit.
+        is_near = distance < self.radius[row] / 3
+        self._visit(row[is_near], leaf[is_near])
+        self._narrow()
+        remaining = ~is_near & (distance <= self.radius[row] + self.tolerance)
+        self._visit(row[remaining], leaf[remaining])
+        query, candidate, _ = self._narrow()
+
+        query, candidate = np.divmod(np.sort(query * len(self.candidates) + candidate), len(self.candidates))
+        squared = _squared_norms(self.queries[query] - self.candidates[candidate])
+        self.pairs = [(query, candidate, squared, squared)]
+        return self._narrow()
+
+    def _visit(self, rows: np.ndarray, leaves: np.ndarray) -> None:
+        for leaf, visitors in _by_leaf(rows, leaves):
+            if (members := self.members.get(leaf)) is not None:
+                origin = self.candidates[members[0]]
+                centred = self.candidates[members] - origin
+                factors = np.vstack([-2 * centred.T, _squared_norms(centred)])
+                for start in range(0, len(visitors), _QUERIES_PER_PRODUCT):
+                    self._compare(visitors[start : start + _QUERIES_PER_PRODUCT], members, origin, factors)
+
+    def _compare(self, rows: np.ndarray, members: np.ndarray, origin: np.ndarray, factors: np.ndarray) -> None:
+        """Use |q - c|^2 = |q|^2 + (|c|^2 - 2 q.c), whose second part is one product with `factors`."""
+        centred = self.queries[rows] - origin
+        norms = _squared_norms(centred)
+        slack = 1e-14 * len(factors) * (norms + factors[-1].max())
+        products = np.column_stack([centred, np.ones(len(rows))]) @ factors
 
         def within_radius() -> np.ndarray:
-            limit = (self.radius[rows] + self.tolerance) ** 2 - query_norms + slack
-            return rough <= limit[:, np.newaxis]
+            return products <= ((self.radius[rows] + self.tolerance) ** 2 - norms + slack)[:, np.newaxis]
 
         close = within_radius()
         if np.count_nonzero(close) > self.k * len(rows):
-            rough[self.query_folds[rows, np.newaxis] == self.closed_to[members]] = np.inf
-            kth = np.partition(rough, self.k - 1, axis=1)[:, self.k - 1]
-            self.radius[rows] = np.fmin(self.radius[rows], np.sqrt(kth + query_norms + slack))
+            products[self.query_folds[rows, np.newaxis] == self.closed_to[members]] = np.inf
+            kth = np.partition(products, self.k - 1, axis=1)[:, self.k - 1]
+            self.radius[rows] = np.fmin(self.radius[rows], np.sqrt(kth + norms + slack))
             close = within_radius()
 
-        query, candidate = np.divmod(np.flatnonzero(close), len(members))
-        query, candidate = rows[query], members[candidate]
-        allowed = self.query_folds[query] != self.closed_to[candidate]
-        query, candidate = query[allowed], candidate[allowed]
-        squared = _squared_norms(self.queries[query] - self.candidates[candidate])
-        self.pairs.append((query, candidate, squared))
-
-    def nearest(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs up to each query's k-th distance, ties included, in the order of the queries."""
-        query, candidate, squared = map(np.concatenate, zip(*self.pairs))
-        order = np.lexsort([squared, query])
-        query, candidate, squared = query[order], candidate[order], squared[order]
-        weight = self.weights[candidate]
-        before = weight.cumsum() - weight
-        before -= before[np.searchsorted(query, query)]
-        is_kth = (before < self.k) & (before + weight >= self.k)
-        np.minimum.at(self.radius, query[is_kth], np.sqrt(squared[is_kth]))
-        kept = np.sqrt(squared) <= self.radius[query] + self.tolerance
-        return query[kept], candidate[kept], squared[kept]
-
-
-def search_cell(queries: pa.Table, candidates: pa.Table, k: int, tolerance: float) -> pa.Table:
-    """Every query with its narrowed radius and the candidates `found` inside it."""
-    query = candidate = np.empty(0, int)
-    squared, radius = np.empty(0), queries["radius"]
-    if queries.num_rows and candidates.num_rows:
-        search = _Search(queries, candidates, k, tolerance)
-        depth = max(1, candidates.num_rows // LEAF_POINTS).bit_length() - 1
-        leaves = Cells.fit(search.candidates, depth)
-        members = dict(_by_leaf(np.arange(candidates.num_rows), leaves.home(search.candidates)))
-
-        def visit(rows: np.ndarray, targets: np.ndarray) -> None:
-            for leaf, visitors in _by_leaf(rows, targets):
-                if leaf in members:
-                    for start in range(0, len(visitors), _QUERIES_PER_PRODUCT):
-                        search.compare(visitors[start : start + _QUERIES_PER_PRODUCT], members[leaf])
-
-        visit(np.arange(queries.num_rows), leaves.home(search.queries))
-        visit(*leaves.others_within(search.queries, search.radius + tolerance)[:2])
-        (query, candidate, squared), radius = search.nearest(), search.radius
-
-    chosen = candidates.select(["point_id", "label", "weight"]).take(candidate)
-    neighbours = pa.StructArray.from_arrays(
-        [*(column.combine_chunks() for column in chosen.columns), squared],
-        ["neighbour_id", "label", "weight", "squared_distance"],
-    )
-    offsets = np.searchsorted(query, np.arange(queries.num_rows + 1)).astype(np.int32)
-    asked = {name: queries[name] for name in ("point_id", "point", "fold")}
-    found = pa.ListArray.from_arrays(offsets, neighbours)
-    return pa.table({**asked, "radius": radius, "found": found})
+        row, member = np.divmod(np.flatnonzero(close), len(members))
+        allowed = self.query_folds[rows][row] != self.closed_to[members][member]
+        row, member = row[allowed], member[allowed]
+        rough = products[row, member] + norms[row]
+        self.pairs.append((rows[row], members[member], rough - slack[row], rough + slack[row]))
+
+    def _narrow(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Lower each radius to the k-th upper bound so far, and forget the pairs surely beyond it."""
+        query, candidate, lower, upper = map(np.concatenate, zip(*self.pairs))
+        # One integer sort orders by query and bound: the bound's leading bits, taken up by one.
+        keys = np.sort(query << 32 | (np.abs(upper).view(np.int64) >> 32) + 1)
+        counts = np.bincount(query, minlength=len(self.queries))
+        has_k = counts >= self.k
+        kth = (keys[(counts.cumsum() - counts)[has_k] + self.k - 1] << 32).view(np.float64)
+        self.radius[has_k] = np.fmin(self.radius[has_k], np.sqrt(kth))
+        kept = np.flatnonzero(lower <= ((self.radius + self.tolerance) ** 2 * (1 + 1e-15))[query])
+        self.pairs = [(query[kept], candidate[kept], lower[kept], upper[kept])]
+        return self.pairs[0][:3]
 
 
 def _squared_norms(matrix: np.ndarray) -> np.ndarray:
@@ -108,6 +122,6 @@ def _squared_norms(matrix: np.ndarray) -> np.ndarray:
 
 
 def _by_leaf(rows: np.ndarray, leaves: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(leaves, kind="stable")
+    order = np.argsort(leaves)
     names, starts = np.unique(leaves[order], return_index=True)
     return zip(names.tolist(), np.split(rows[order], starts[1:]))

@@ -6,7 +6,7 @@ from typing import Self
 import numpy as np
 
 # Covers the rounding error of turning a point onto the principal axes.
-_RELATIVE_SLACK = 1e-9
+_RELATIVE_SLACK = 1e-12
 
 
 @dataclass(frozen=True)
@@ -59,9 +59,13 @@ class Cells:
     def others_within(
         self, points: np.ndarray, radius: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, cell and distance for every cell but its home that a point's radius reaches."""
+        """The row and cell for every cell but its home that a point's radius reaches.
+
+        The third array holds a distance that nothing in that cell is nearer than.
+        """
         turned = _rotate(points, self.rotation)
-        limit = (radius + _RELATIVE_SLACK * (radius + np.abs(turned).sum(axis=1))) ** 2
+        slack = _RELATIVE_SLACK * np.abs(turned).sum(axis=1)
+        limit = (radius * (1 + _RELATIVE_SLACK) + slack) ** 2
         row, node, squared = np.arange(len(points)), np.ones(len(points), int), np.zeros(len(points))
         for _ in range(self.depth):
             along = turned[row, self.axis[node]]
@@ -73,7 +77,8 @@ class Cells:
             node = np.concatenate([near, near[crosses] ^ 1])
             squared = np.concatenate([squared, across[crosses]])
         away = slice(len(points), None)
-        return row[away], node[away] - len(self), np.sqrt(squared[away].clip(0))
+        at_least = np.sqrt(squared[away].clip(0)) * (1 - _RELATIVE_SLACK) - slack[row[away]]
+        return row[away], node[away] - len(self), at_least.clip(0)
 
 
 def _rotate(points: np.ndarray, rotation: np.ndarray) -> np.ndarray:

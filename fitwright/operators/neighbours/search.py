@@ -32,6 +32,7 @@ LARGEST_CELL = 32_768
 # In many dimensions a task compares most of a cell, so an approximate search keeps cells smaller.
 LARGEST_APPROXIMATE_CELL = 4096
 QUERIES_PER_LANE = 200_000
+_QUERIES_AT_ONCE = 8192
 _FEWEST_CELLS = 8
 _MAX_DEPTH = 17
 _SAMPLE_SIZE = 4096
@@ -130,8 +131,10 @@ class _CellSearch:
                     yield batch.take(row).append_column("lane", pa.array(lane, pa.int32()))
 
         def search_lane(lane: pa.Table) -> pa.Table:
-            is_query = pc.field("weight") == 0
-            return search_cell(lane.filter(is_query), lane.filter(~is_query), k, tolerance)
+            asking, offered = lane.filter(pc.field("weight") == 0), lane.filter(pc.field("weight") > 0)
+            starts = range(0, max(1, asking.num_rows), _QUERIES_AT_ONCE)
+            parts = (asking.slice(start, _QUERIES_AT_ONCE) for start in starts)
+            return pa.concat_tables(search_cell(part, offered, k, tolerance) for part in parts)
 
         def send(points: DataFrame, task: Callable) -> DataFrame:
             sent = points.select("point_id", *POINT_KEY, F.col("weight").cast("bigint"), "radius")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fitwright.functions.columns import as_column
 from fitwright.functions.significance import shapiro_wilk
 from fitwright.operators.frames import coerce_numeric, stack_columns
-from fitwright.operators.ordering import scan_in_order
+from fitwright.operators.ordering import has_hot_group, scan_in_order
 from fitwright.operators.profile import row_per_column
 from fitwright.operators.selection import order_statistics
 
@@ -30,10 +30,7 @@ def check_normality(
     numbers = coerce_numeric(df, columns).select(*by, as_column(key).alias("_key"), *columns)
     marked = _mark_per_group(numbers, columns, by) if by else _mark_overall(numbers, columns)
     samples = {
-        name: {
-            "n_values": F.count(as_column(name)),
-            "tested": F.collect_list(F.when(F.col(f"_tested_{index}"), as_column(name))),
-        }
+        name: {"n_values": "count({x})", "tested": f"collect_list({{x}}) FILTER (WHERE _tested_{index})"}
         for index, name in enumerate(columns)
     }
     test = F.arrow_udf(_test_samples, "w double, p_value double")
@@ -71,7 +68,8 @@ def _mark_overall(numbers: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _mark_per_group(numbers: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Flag the tested values by counting each column's values along one sort of the rows."""
     present = {f"_has_{i}": as_column(name).isNotNull().cast("int") for i, name in enumerate(columns)}
-    counted = scan_in_order(numbers.withColumns(present), ["_key"], by, sums=list(present))
+    is_hot = has_hot_group(numbers, by)
+    counted = scan_in_order(numbers.withColumns(present), ["_key"], by, list(present), sliced=is_hot)
     return counted.withColumns(
         {f"_tested_{i}": F.col(f"{name}_running") <= MAX_TESTED for i, name in enumerate(present)}
     )

@@ -7,76 +7,91 @@ from one slice into the next comes from a table of at most two rows per slice.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import as_column, quoted
 from fitwright.operators.joins import join_on
 from fitwright.sources.scratch import checkpoint
 
+# A group below the first size is never worth slicing, and one above the second always is.
+GROUP_ROWS = (10_000, 300_000)
+
 _NARROW_INTEGERS = ("tinyint", "smallint", "int")
 
 
+def has_hot_group(df: DataFrame, by: Sequence[str]) -> bool:
+    """Whether some group is too large for one task, or larger than one core's share of the rows."""
+    if not by:
+        return True
+    largest, total = df.groupBy(*by).count().selectExpr("max(count)", "sum(count)").first()
+    share = (total or 0) / df.sparkSession.sparkContext.defaultParallelism
+    return (largest or 0) > min(max(share, GROUP_ROWS[0]), GROUP_ROWS[1])
+
+
 def scan_in_order(
     df: DataFrame,
     order_by: Sequence[str],
     by: Sequence[str] = (),
     sums: Sequence[str] = (),
     previous: Sequence[str] = (),
+    sliced: bool = True,
 ) -> DataFrame:
     """Walk through each group in ascending order of `order_by`, which must be unique in it.
 
     Every non-null column `c` in `sums` adds `c_running`, which includes the row itself, and the
     group's `c_total`. Every column `c` in `previous` adds `c_previous`, null in the first row.
+    Slicing may be turned off once `has_hot_group` has shown that it is not needed.
     """
-    group = ["_whole", *by]
-    ranges = df.repartitionByRange(*by, *order_by)
-    sliced = checkpoint(ranges.withColumns({"_slice": F.spark_partition_id(), "_whole": F.lit(0)}))
+    rows, inside, slices = df, f"PARTITION BY {_listed(by)} ORDER BY {_listed(order_by)}", 1
+    if sliced:
+        ranges = df.repartitionByRange(*by, *order_by).sortWithinPartitions(*by, *order_by)
+        # The checkpoint pins the sampled range bounds, so that every later read sees these slices.
+        marks = ("spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row", "0 AS _all")
+        stored = checkpoint(ranges.selectExpr("*", *marks))
+        slices = max(1, stored.rdd.getNumPartitions())
+        rows = stored.repartitionById(slices, "_slice")
+        inside = f"PARTITION BY {_listed(['_slice', *by])} ORDER BY _row"
+    if slices > 1:
+        carried = _carried_over(stored, ["_all", *by], sums, previous)
+        rows = join_on(rows, F.broadcast(carried), ["_slice", "_all", *by])
 
-    inside = f"PARTITION BY {_listed(['_slice', *by])} ORDER BY {_listed(order_by)}"
-    so_far = f"OVER ({inside} ROWS UNBOUNDED PRECEDING)"
-    overall = f"OVER ({inside} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     added = {}
-    for name in sums:
-        column = quoted(name)
-        added[f"{name}_running"] = f"coalesce(_before.{column}, 0) + sum({column}) {so_far}"
-        added[f"{name}_total"] = f"coalesce(_total.{column}, sum({column}) {overall})"
-    for name in previous:
-        column = quoted(name)
-        added[f"{name}_previous"] = (
-            f"if(row_number() OVER ({inside}) = 1, _last.{column}, lag({column}) OVER ({inside}))"
-        )
-
-    carried = F.broadcast(_carried_over(sliced, group, order_by, sums, previous))
-    return join_on(sliced, carried, ["_slice", *group]).selectExpr(
-        *map(quoted, df.columns), *(f"{value} AS {quoted(name)}" for name, value in added.items())
-    )
+    for name, column in zip(sums, map(quoted, sums)):
+        running = f"sum({column}) OVER ({inside} ROWS UNBOUNDED PRECEDING)"
+        total = f"sum({column}) OVER ({inside} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        if slices > 1:
+            running = f"coalesce(_before.{column}, 0) + {running}"
+            total = f"coalesce(_total.{column}, {total})"
+        added |= {f"{name}_running": running, f"{name}_total": total}
+    for name, column in zip(previous, map(quoted, previous)):
+        before = f"lag({column}) OVER ({inside})"
+        if slices > 1:
+            before = f"if(row_number() OVER ({inside}) = 1, _last.{column}, {before})"
+        added[f"{name}_previous"] = before
+    named = (f"{value} AS {quoted(name)}" for name, value in added.items())
+    return rows.selectExpr(*map(quoted, df.columns), *named)
 
 
 def _carried_over(
-    sliced: DataFrame,
-    group: Sequence[str],
-    order_by: Sequence[str],
-    sums: Sequence[str],
-    previous: Sequence[str],
+    sliced: DataFrame, group: Sequence[str], sums: Sequence[str], previous: Sequence[str]
 ) -> DataFrame:
     """What other slices add to a group. Only a slice's first and last group can reach into any."""
-    whole = Window.partitionBy(*group)
-    ordered = whole.orderBy("_slice")
-    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    summaries = [F.sum(name).alias(name) for name in sums]
-    carried = []
-    if sums:
-        for alias, window in (("_before", earlier), ("_total", whole)):
-            totals = (F.sum(name).over(window).alias(name) for name in sums)
-            carried.append(F.struct(*totals).alias(alias))
-    if previous:
-        summaries.append(F.max_by(F.struct(*previous), F.struct(*order_by)).alias("_end"))
-        carried.append(F.lag("_end").over(ordered).alias("_last"))
+    whole = f"PARTITION BY {_listed(group)}"
+    earlier = f"{whole} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+    def per_column(columns: Sequence[str], summary: str, window: str) -> Column:
+        fields = (f"{summary.format(name)} OVER ({window}) AS {name}" for name in map(quoted, columns))
+        return F.expr(f"struct({', '.join(fields)})")
+
     return (
         sliced.groupBy("_slice", *group)
-        .agg(*summaries)
-        .select("_slice", *group, *carried, F.count("*").over(whole).alias("_slices"))
+        .agg(
+            per_column(sums, "sum(sum({}))", earlier).alias("_before"),
+            per_column(sums, "sum(sum({}))", whole).alias("_total"),
+            per_column(previous, "lag(max_by({}, _row))", f"{whole} ORDER BY _slice").alias("_last"),
+            F.expr(f"count(*) OVER ({whole})").alias("_slices"),
+        )
         .where("_slices > 1")
     )
 
@@ -102,7 +117,7 @@ def successive_difference(
     for name in columns:
         value = as_column(name).cast("bigint" if kinds[name] in _NARROW_INTEGERS else kinds[name])
         differences[f"{name}_difference"] = F.abs(value - as_column(f"{name}_previous"))
-    scanned = scan_in_order(df, order_by, by, previous=columns)
+    scanned = scan_in_order(df, order_by, by, previous=columns, sliced=has_hot_group(df, by))
     return scanned.withColumns(differences).select(*df.columns, *differences)
 
 

@@ -1,22 +1,16 @@
 """Box-plot figures and outliers (Tukey 1977; McGill, Tukey and Larsen 1978)."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.columns import as_column, double
+from fitwright.functions.columns import as_column, double, double_sql
 from fitwright.operators.frames import coerce_numeric
 from fitwright.operators.joins import attach
 from fitwright.operators.profile import row_per_column
-from fitwright.operators.quantiles import (
-    LOWER_HINGE,
-    UPPER_HINGE,
-    Point,
-    grouped_quantiles,
-    quantiles,
-)
+from fitwright.operators.quantiles import LOWER_HINGE, UPPER_HINGE, grouped_quantiles, quantiles
 
 HINGES = (LOWER_HINGE, UPPER_HINGE)
 FENCE_SPREADS = 1.5
@@ -40,26 +34,26 @@ def count_outliers(value: Column, lower_hinge: Column, upper_hinge: Column) -> C
 
 def box_stats(df: DataFrame, columns: Sequence[str], spreads: float = FENCE_SPREADS) -> DataFrame:
     """Count, whiskers, hinges, median, notch and outlier count of each column's finite values."""
-    found = quantiles(df, columns, [LOWER_HINGE, 0.5, UPPER_HINGE])
 
-    def figures(value: Column, at: Mapping[Point, float | None]) -> dict[str, Column]:
-        lower, median, upper = map(double, at.values())
-        inside = value.between(*fences(lower, upper, spreads))
-        notch = F.try_divide(NOTCH_SPREADS * (upper - lower), F.sqrt(F.count(value)))
+    def figures(lower: str, median: str, upper: str) -> dict[str, str]:
+        spread = f"({upper} - {lower})"
+        inside = f"{{x}} >= {lower} - {spreads} * {spread} AND {{x}} <= {upper} + {spreads} * {spread}"
+        notch = f"try_divide({NOTCH_SPREADS} * {spread}, sqrt(count({{x}})))"
         return {
-            "n": F.count(value),
-            "lower_whisker": F.min(F.when(inside, value)),
+            "n": "count({x})",
+            "lower_whisker": f"min({{x}}) FILTER (WHERE {inside})",
             "lower_hinge": lower,
             "median": median,
             "upper_hinge": upper,
-            "upper_whisker": F.max(F.when(inside, value)),
-            "notch_low": median - notch,
-            "notch_high": median + notch,
-            "n_outliers": F.count_if(~inside),
+            "upper_whisker": f"max({{x}}) FILTER (WHERE {inside})",
+            "notch_low": f"{median} - {notch}",
+            "notch_high": f"{median} + {notch}",
+            "n_outliers": f"count_if(NOT ({inside}))",
         }
 
-    rows = row_per_column({name: figures(as_column(name), found[name]) for name in columns})
-    return coerce_numeric(df, columns).agg(rows)
+    found = quantiles(df, columns, [LOWER_HINGE, 0.5, UPPER_HINGE])
+    per_column = {name: figures(*map(double_sql, at.values())) for name, at in found.items()}
+    return coerce_numeric(df, columns).agg(row_per_column(per_column))
 
 
 def find_outliers(

@@ -29,8 +29,7 @@ class FillNumbers:
 
     def apply(self, df: DataFrame) -> DataFrame:
         """The table with the gaps filled."""
-        filled = {name: F.coalesce(as_column(name), F.lit(v)) for name, v in self.values.items()}
-        return coerce_numeric(df, list(self.values)).withColumns(filled)
+        return _filled(coerce_numeric(df, list(self.values)), self.values)
 
 
 @dataclass(frozen=True)
@@ -47,8 +46,11 @@ class FillText:
 
     def apply(self, df: DataFrame) -> DataFrame:
         """The table with the gaps filled."""
-        filled = {name: F.coalesce(as_column(name), F.lit(v)) for name, v in self.values.items()}
-        return sentinels_to_null(df, list(self.values), self.placeholders).withColumns(filled)
+        return _filled(sentinels_to_null(df, list(self.values), self.placeholders), self.values)
+
+
+def _filled(df: DataFrame, values: Mapping[str, float | str | None]) -> DataFrame:
+    return df.fillna({name: value for name, value in values.items() if value is not None})
 
 
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:

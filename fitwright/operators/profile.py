@@ -1,74 +1,72 @@
 """A first look at a table: summaries, missing values, distinct counts and frequencies."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fitwright.functions.columns import as_column, double, quoted, sum_of
-from fitwright.functions.numbers import sample_variance
+from fitwright.functions.columns import double_sql, quoted, text_sql
+from fitwright.functions.numbers import SAMPLE_VARIANCE
 from fitwright.functions.text import BLANKS, PLACEHOLDERS
 from fitwright.operators.frames import FLOATING_TYPES, coerce_numeric, stack_columns
 from fitwright.operators.ordering import scan_in_order
 from fitwright.operators.quantiles import QUARTILES, quantiles
 from fitwright.sources.tables import small_table
 
-MOMENT_STATISTICS: dict[str, Callable[[Column], Column]] = {
-    "n": F.count,
-    "minimum": F.min,
-    "maximum": F.max,
-    "total": F.sum,
-    "mean": F.avg,
-    "sd": lambda value: F.sqrt(sample_variance(value)),
+MOMENT_STATISTICS = {
+    "n": "count({x})",
+    "minimum": "min({x})",
+    "maximum": "max({x})",
+    "total": "sum({x})",
+    "mean": "avg({x})",
+    "sd": f"sqrt({SAMPLE_VARIANCE})",
 }
 
 
-def row_per_column(figures: Mapping[str, Mapping[str, Column]]) -> Column:
-    """Spread the figures of many columns, all from one aggregation, into a row per column."""
-    rows = (
-        F.struct(F.lit(column).alias("column_name"), *(v.alias(name) for name, v in row.items()))
-        for column, row in figures.items()
-    )
-    return F.inline(F.array(*rows))
+def row_per_column(figures: Mapping[str, Mapping[str, str]]) -> Column:
+    """Aggregate: a row of `column_name` and named figures for each column, all from one pass.
+
+    A figure is a SQL aggregate in which `{x}` stands for the column.
+    """
+
+    def row(column: str) -> str:
+        fields = (f"{sql.format(x=quoted(column))} AS {name}" for name, sql in figures[column].items())
+        return f"struct({text_sql(column)} AS column_name, {', '.join(fields)})"
+
+    return F.inline(F.expr(f"array({', '.join(map(row, figures))})"))
 
 
 def column_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
-    """The `MOMENT_STATISTICS` of each column's finite values, from one aggregation."""
-    figures = (
-        F.struct(*(measure(value).alias(name) for name, measure in MOMENT_STATISTICS.items()))
-        for value in map(as_column, columns)
-    )
-    return dict(zip(columns, coerce_numeric(df, columns).agg(*figures).first()))
+    """The `MOMENT_STATISTICS` of each column's finite values."""
+    stats = coerce_numeric(df, columns).agg(row_per_column(dict.fromkeys(columns, MOMENT_STATISTICS)))
+    return {row.column_name: row for row in stats.collect()}
 
 
 def summarize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Counts, range, exact quartiles, sum, mean and spread of each column's finite numbers."""
-    quartiles = quantiles(df, columns, QUARTILES)
 
-    def figures(name: str) -> dict[str, Column]:
-        value = as_column(name)
-        q1, median, q3 = map(double, quartiles[name].values())
+    def figures(q1: float | None, median: float | None, q3: float | None) -> dict[str, str]:
         return {
-            "n_values": F.count(value),
-            "n_missing": F.count_if(value.isNull()),
-            "minimum": F.min(value),
-            "q1": q1,
-            "median": median,
-            "q3": q3,
-            "maximum": F.max(value),
-            "total": F.sum(value),
-            "mean": F.avg(value),
-            "variance": sample_variance(value),
+            "n_values": "count({x})",
+            "n_missing": "count(*) - count({x})",
+            "minimum": "min({x})",
+            "q1": double_sql(q1),
+            "median": double_sql(median),
+            "q3": double_sql(q3),
+            "maximum": "max({x})",
+            "total": "sum({x})",
+            "mean": "avg({x})",
+            "variance": SAMPLE_VARIANCE,
+            "sd": f"sqrt({SAMPLE_VARIANCE})",
         }
 
-    summary = coerce_numeric(df, columns).agg(row_per_column({c: figures(c) for c in columns}))
-    return summary.withColumn("sd", F.sqrt("variance"))
+    per_column = {name: figures(*at.values()) for name, at in quantiles(df, columns, QUARTILES).items()}
+    return coerce_numeric(df, columns).agg(row_per_column(per_column))
 
 
-def _is_missing(name: str, kind: str) -> Column:
-    column = quoted(name)
-    return F.expr(f"{column} IS NULL" + (f" OR isnan({column})" if kind in FLOATING_TYPES else ""))
+def _is_missing(kind: str) -> str:
+    return "{x} IS NULL OR isnan({x})" if kind in FLOATING_TYPES else "{x} IS NULL"
 
 
 def missing_profile(
@@ -83,47 +81,43 @@ def missing_profile(
     `missing_share`. It accepts a stream as well.
     """
     kinds = dict(df.dtypes)
-    n_rows, none = F.count("*"), F.lit(0).cast("bigint")
 
-    def figures(name: str) -> dict[str, Column]:
-        text = as_column(name)
-        counts = {"n_rows": n_rows, "n_null": F.count_if(_is_missing(name, kinds[name]))}
-        for kind, token in placeholders.items():
-            counts[f"n_{kind}"] = F.count_if(text == token) if kinds[name] == "string" else none
+    def figures(kind: str) -> dict[str, str]:
+        counts = {"n_rows": "count(*)", "n_null": f"count_if({_is_missing(kind)})"}
+        for name, text in placeholders.items():
+            counts[f"n_{name}"] = f"count_if({{x}} = {text_sql(text)})" if kind == "string" else "0L"
         return counts
 
     columns = columns or [name for name in df.columns if name not in by]
-    missing = sum_of(F.col(f"n_{kind}") for kind in ("null", *placeholders))
+    missing = " + ".join(f"n_{name}" for name in ("null", *placeholders))
     return (
         df.groupBy(*by)
-        .agg(row_per_column({name: figures(name) for name in columns}))
-        .withColumn("missing_share", F.try_divide(missing, "n_rows"))
+        .agg(row_per_column({name: figures(kinds[name]) for name in columns}))
+        .withColumn("missing_share", F.expr(f"try_divide({missing}, n_rows)"))
     )
 
 
-def _missing_columns(df: DataFrame) -> Column:
-    return F.array_compact(
-        F.array(*(F.when(_is_missing(name, kind), name) for name, kind in df.dtypes))
-    )
+def _gap_tests(df: DataFrame) -> dict[str, str]:
+    return {name: _is_missing(kind).format(x=quoted(name)) for name, kind in df.dtypes}
 
 
 def rows_with_gaps(df: DataFrame) -> DataFrame:
     """The rows with any null or NaN, with the names of their `missing_columns` and `n_missing`."""
+    tests = _gap_tests(df)
+    names = ", ".join(f"if({test}, {text_sql(name)}, NULL)" for name, test in tests.items())
     return (
-        df.where(_has_gap(df))
-        .withColumn("missing_columns", _missing_columns(df))
+        df.where(" OR ".join(tests.values()))
+        .withColumn("missing_columns", F.expr(f"array_compact(array({names}))"))
         .withColumn("n_missing", F.size("missing_columns"))
     )
 
 
 def all_complete(df: DataFrame) -> DataFrame:
     """One row: `n_rows`, `n_incomplete` and whether the whole table `is_complete`."""
-    counts = df.agg(F.count("*").alias("n_rows"), F.count_if(_has_gap(df)).alias("n_incomplete"))
-    return counts.withColumn("is_complete", F.col("n_incomplete") == 0)
-
-
-def _has_gap(df: DataFrame) -> Column:
-    return F.greatest(F.lit(False), *(_is_missing(name, kind) for name, kind in df.dtypes))
+    incomplete = f"count_if({' OR '.join(_gap_tests(df).values())})"
+    return df.selectExpr(
+        "count(*) AS n_rows", f"{incomplete} AS n_incomplete", f"{incomplete} = 0 AS is_complete"
+    )
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -161,16 +155,12 @@ def approximate_cardinality(df: DataFrame, columns: Sequence[str], log_size: int
     Gives `column_name`, `n_rows`, `has_null` and the `estimate`, in which null is one value. The
     standard error is about 0.8% with the default of 2^14 registers.
     """
-
-    def figures(name: str) -> dict[str, Column]:
-        text = as_column(name)
-        has_null = F.count(text) < F.count("*")
-        # Hashing first makes the empty text count, which the sketch would pass over.
-        sketch = F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), log_size)
-        estimate = F.hll_sketch_estimate(sketch) + has_null.cast("int")
-        return {"n_rows": F.count("*"), "has_null": has_null, "estimate": estimate}
-
-    return df.agg(row_per_column({name: figures(name) for name in columns}))
+    has_null = "count({x}) < count(*)"
+    # Hashing first makes the empty text count, which the sketch would pass over.
+    sketch = f"hll_sketch_agg(if({{x}} IS NULL, NULL, xxhash64({{x}})), {log_size})"
+    estimate = f"hll_sketch_estimate({sketch}) + int({has_null})"
+    figures = {"n_rows": "count(*)", "has_null": has_null, "estimate": estimate}
+    return df.agg(row_per_column(dict.fromkeys(columns, figures)))
 
 
 def frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:

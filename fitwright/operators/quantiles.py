@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.columns import quoted
 from fitwright.operators.frames import coerce_numeric, stack_columns
-from fitwright.operators.ordering import scan_in_order
+from fitwright.operators.ordering import has_hot_group, scan_in_order
 from fitwright.operators.selection import OrderStatistics, order_statistics
 
 LOWER_HINGE = "lower_hinge"
@@ -112,7 +112,7 @@ def grouped_quantiles(
         .agg(F.count("*").alias("n"))
     )
     return (
-        scan_in_order(counts, ["value"], keys, sums=["n"])
+        scan_in_order(counts, ["value"], keys, sums=["n"], sliced=has_hot_group(df, by))
         .groupBy(*keys, "n_total")
         .agg(*(F.expr(_interpolation_sql(point)).alias(name) for name, point in points.items()))
         .withColumnRenamed("n_total", "n")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fitwright.functions.columns import as_column
 from fitwright.functions.numbers import finite
 from fitwright.operators.metrics import best_by
-from fitwright.operators.ordering import scan_in_order
+from fitwright.operators.ordering import has_hot_group, scan_in_order
 
 # Youden's index is compared as an exact whole number: (sensitivity + specificity) * P * N.
 _CRITERIA = {
@@ -34,7 +34,7 @@ def _ranked_scores(
         .agg(F.expr("count_if(_label) AS pos"), F.expr("count_if(NOT _label) AS neg"))
         .withColumn("one", F.lit(1))
     )
-    return scan_in_order(counts, ["score"], by, sums=["pos", "neg", "one"], previous=previous)
+    return scan_in_order(counts, ["score"], by, ["pos", "neg", "one"], previous, has_hot_group(df, by))
 
 
 def roc_points(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:

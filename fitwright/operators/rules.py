@@ -87,7 +87,7 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule], trace: str | None = None)
     results = {name: as_column(name) for name in _assigned_fields(rules)}
     if trace:
         results[trace] = F.array_compact(F.array(*fired_columns))
-    return evaluate_once(scored, results).select(*dict.fromkeys([*df.columns, *results]))
+    return evaluate_once(scored, results).drop(*fired_columns)
 
 
 def apply_rules_until_stable(df: DataFrame, rules: Sequence[Rule], max_steps: int = 20) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fitwright.functions.columns import double
 from fitwright.functions.vectors import argmin
 from fitwright.models.centroids import class_distances
-from fitwright.operators.frames import stack_results
+from fitwright.operators.frames import evaluate_once, stack_results
 from fitwright.operators.metrics import (
     accuracy,
     binary_metrics,
@@ -26,7 +26,7 @@ def _nearest_class(spark: SparkSession, data_dir: str, dataset: str) -> DataFram
     """Samples with their squared `distances` to the class means, and the nearest as `predicted`."""
     samples, widths = valid_samples(spark, data_dir, dataset), SAMPLE_WIDTHS[dataset]
     distances = class_distances(samples, "inputs", widths.inputs, "actual", widths.targets)
-    return samples.withColumn("distances", distances).withColumn("predicted", argmin("distances"))
+    return evaluate_once(samples, {"distances": distances}).withColumn("predicted", argmin("distances"))
 
 
 def _cheap_ads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.columns import as_column
-from fitwright.functions.numbers import finite
+from fitwright.functions.columns import quoted
+from fitwright.functions.numbers import FINITE
 
 
 class Field(NamedTuple):
@@ -31,9 +31,9 @@ def conform_facts(
     """
     present = (df.schema[record].dataType if record else df.schema).names
     columns = {field.name: F.lit(field.default).cast(field.type) for field in (*inputs, *outputs)}
-    for field in inputs:
-        if field.name in present:
-            given = as_column(record)[field.name] if record else as_column(field.name)
-            value = finite(given) if field.type == "double" else given.cast(field.type)
-            columns[field.name] = F.coalesce(value, columns[field.name])
+    for name, kind, _ in inputs:
+        if name in present:
+            given = f"{quoted(record)}.{quoted(name)}" if record else quoted(name)
+            value = FINITE.format(x=given) if kind == "double" else f"cast({given} AS {kind})"
+            columns[name] = F.coalesce(F.expr(value), columns[name])
     return df.withColumns(columns)

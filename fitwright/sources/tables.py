@@ -80,6 +80,6 @@ def small_table(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str | StructType
 ) -> DataFrame:
     """Model-sized values as a table that Spark can read without starting Python workers."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

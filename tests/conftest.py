@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from fitwright.operators import ordering
 from fitwright.session import build_session
 
 
@@ -35,3 +36,11 @@ def many_slices(spark: SparkSession) -> Iterator[None]:
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture(params=["small groups", "large groups"])
+def any_group_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Runs a test twice: as it is, and with every group treated as too large for one task."""
+    if request.param == "large groups":
+        request.getfixturevalue("many_slices")
+        monkeypatch.setattr(ordering, "GROUP_ROWS", (0, 0))

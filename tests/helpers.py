@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fitwright.sources.tables import SCHEMAS
 
@@ -57,6 +57,10 @@ def read_output(folder: Path, name: str) -> pd.DataFrame:
     return pq.read_table(folder / name).to_pandas()
 
 
+def table_of(spark: SparkSession, table: pd.DataFrame) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pandas(table, preserve_index=False))
+
+
 def by_key(df: DataFrame, *key: str) -> pd.DataFrame:
     table = df.toArrow().to_pandas().set_index(list(key)).sort_index()
     assert table.index.is_unique
