@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.columns import as_column
+from fitwright.functions.columns import as_column, quoted
 from fitwright.models.classes import distinct_classes
 from fitwright.models.tuning import TuningCurve
 from fitwright.operators.frames import coerce_numeric
 from fitwright.operators.joins import salted_join
-from fitwright.operators.neighbours.search import POINT_KEY, distinct_points, nearest_points
+from fitwright.operators.neighbours.search import POINT_KEY, distinct_points, locate, nearest_points
 
 K_GRID = tuple(range(3, 26, 2))
 # Distances that differ by no more than this are ties, whatever the rounding of scaled features.
@@ -47,7 +47,7 @@ def knn_cross_predict(
 
 def knn_tuning(predicted: DataFrame, label: str, ks: Sequence[int] = K_GRID) -> TuningCurve:
     """The cross-validated accuracy of each k, from the result of `knn_cross_predict`."""
-    hits = (F.count_if(F.col("predictions")[index] == as_column(label)) for index in range(len(ks)))
+    hits = (F.expr(f"count_if(predictions[{index}] = {quoted(label)})") for index in range(len(ks)))
     folds = (
         predicted.where("fold > 0")
         .groupBy("fold")
@@ -70,13 +70,14 @@ def _vote(
     names = distinct_classes(df.where(is_candidate), label)
     classes = F.lit(names).cast(f"array<{dict(df.dtypes)[label]}>")
     position = F.array_position(classes, as_column(label))
-    rows = coerce_numeric(df.withColumn("_row", F.struct("*")), columns).select(
-        "_row",
-        F.array(*columns).alias("point"),
-        fold.alias("fold"),
-        F.coalesce(position, F.lit(0)).cast("int").alias("label"),
-        is_query.alias("is_query"),
-        (is_candidate & position.isNotNull()).alias("is_candidate"),
+    coordinates = {f"_coordinate_{index}": as_column(name) for index, name in enumerate(columns)}
+    rows = locate(
+        coerce_numeric(df.withColumns(coordinates), list(coordinates)),
+        F.array(*coordinates).cast("array<double>"),
+        is_query,
+        is_candidate & position.isNotNull(),
+        fold,
+        label=F.coalesce(position, F.lit(0)).cast("int"),
     )
     points = distinct_points(rows.where("NOT exists(point, x -> x IS NULL)"))
 
@@ -91,8 +92,8 @@ def _vote(
         .agg(*votes)
         .groupBy("point_id")
         .agg(F.expr(f"array({winners}) AS winners"))
-        .join(points.select("point_id", *POINT_KEY), "point_id")
+        .join(points.select("point_id", *POINT_KEY).hint("merge"), "point_id")
     )
     predictions = F.transform("winners", lambda winner: F.element_at(classes, winner))
     voted = salted_join(rows.where("is_query"), elected, POINT_KEY)
-    return voted.select("_row.*", predictions.alias("predictions"))
+    return voted.select("row.*", predictions.alias("predictions")).drop(*coordinates)

@@ -22,6 +22,7 @@ from fitwright.operators.correlation import pearson
 from fitwright.operators.frames import complete_numeric
 from fitwright.operators.moments import Moments
 from fitwright.operators.normality import SMALLEST_P_VALUE
+from fitwright.operators.prepare.discretize import discretize
 from fitwright.operators.quantiles import quantiles
 from fitwright.sources.tables import small_table
 
@@ -270,6 +271,16 @@ def residual_quantiles(diagnosed: DataFrame, percents: Sequence[int] = range(1,
     )
 
 
+def residual_trend(diagnosed: DataFrame, bins: int = 20) -> DataFrame:
+    """The mean residual, and the mean of its standardised root, in equally full bins of the fit.
+
+    A bend in the first points to a missing term, and a slope in the second to uneven variance.
+    """
+    binned = discretize(diagnosed.withColumn("bin", F.col("fitted")), {"bin": bins})
+    means = (F.avg(name).alias(f"mean_{name}") for name in ("fitted", "residual", "root_std_residual"))
+    return binned.where("bin IS NOT NULL").groupBy("bin").agg(F.count("*").alias("n"), *means)
+
+
 def fit_lines(df: DataFrame, target: str, predictor: str, by: Sequence[str]) -> DataFrame:
     """One line per group in a single aggregation: `n`, `intercept`, `slope` and `r_squared`.
 

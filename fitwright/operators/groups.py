@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitwright.functions.columns import as_column, double, quoted
+from fitwright.functions.columns import as_column, double, quoted, text_sql
 from fitwright.functions.text import format_mean_sd
 from fitwright.operators.frames import coerce_numeric
 from fitwright.operators.joins import attach
@@ -120,14 +120,18 @@ def group_profile(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
 def transpose_profile(profile: DataFrame, by: str, groups: Sequence[Any]) -> DataFrame:
     """Turn a group profile into a row per `attribute` and a column `<by>_<group>` per group."""
 
-    def cell(attribute: str, group: Any) -> Column:
-        value = F.max(F.when(as_column(by) == group, as_column(attribute)))
-        shown = F.coalesce(value, F.lit(0)).cast("string") if attribute == "freq" else value
-        return shown.alias(f"{by}_{group}")
+    def cell(attribute: str, index: int, group: Any) -> str:
+        value = f"max({quoted(attribute)}) FILTER (WHERE _group = {index})"
+        shown = f"string(coalesce({value}, 0))" if attribute == "freq" else value
+        return f"{shown} AS {quoted(f'{by}_{group}')}"
 
-    rows = (
-        F.struct(F.lit(name).alias("attribute"), *(cell(name, group) for group in groups))
-        for name in profile.columns
-        if name != by
+    def row(attribute: str) -> str:
+        cells = (cell(attribute, index, group) for index, group in enumerate(groups, 1))
+        return f"struct({text_sql(attribute)} AS attribute, {', '.join(cells)})"
+
+    rows = ", ".join(row(name) for name in profile.columns if name != by)
+    return (
+        profile.where(as_column(by).isin(*groups))
+        .withColumn("_group", F.array_position(F.lit(list(groups)), as_column(by)))
+        .agg(F.inline(F.expr(f"array({rows})")))
     )
-    return profile.where(as_column(by).isin(*groups)).agg(F.inline(F.array(*rows)))

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import as_column
 from fitwright.operators.frames import complete_numeric
 from fitwright.operators.joins import salted_join
-from fitwright.operators.neighbours.search import distinct_points, nearest_points
+from fitwright.operators.neighbours.search import POINT_KEY, distinct_points, locate, nearest_points
 from fitwright.sources.scratch import checkpoint
 
 
@@ -26,22 +26,13 @@ def knn_join(
     `neighbour_rank`: 1 plus the number of strictly nearer candidates. Rows with a gap in one of the
     columns have no position and take no part.
     """
-
-    def located(rows: DataFrame, identity: Column, is_query: bool) -> DataFrame:
-        return complete_numeric(rows, columns).select(
-            identity,
-            F.array(*columns).alias("point"),
-            F.lit(is_query).alias("is_query"),
-            F.lit(not is_query).alias("is_candidate"),
-        )
-
-    asking = located(queries, as_column(key).alias("id"), is_query=True)
-    offered = located(candidates, as_column(candidate_key or key).alias("other"), is_query=False)
-    points, members = _collapse(asking.unionByName(offered, allowMissingColumns=True))
-    asking = members.where("is_query").select("point_id", "id")
-    offered = members.where("is_candidate").selectExpr("point_id AS neighbour_id", "other")
-    pairs = salted_join(offered, nearest_points(points, k), ["neighbour_id"], "inner")
-    return salted_join(asking, pairs, ["point_id"], "inner").select(
+    point = F.array(*columns)
+    asking = locate(complete_numeric(queries, columns), point, is_candidate=False)
+    offered = locate(complete_numeric(candidates, columns), point, is_query=False)
+    points = distinct_points(asking, offered)
+    neighbours = _members(offered, points, candidate_key or key).toDF("neighbour_id", "other")
+    pairs = salted_join(neighbours, nearest_points(points, k), ["neighbour_id"], "inner")
+    return salted_join(_members(asking, points, key), pairs, ["point_id"], "inner").select(
         F.col("id").alias(key),
         F.col("other").alias("neighbour_id"),
         "squared_distance",
@@ -57,14 +48,9 @@ def approximate_neighbours(
     Gives `key`, `neighbour_rank` from 1 by distance and then key, `neighbour_id` and the pair's
     true `distance`. Suits vectors with so many dimensions that an exact search visits every cell.
     """
-    points, members = _collapse(
-        df.select(
-            as_column(key).alias("id"),
-            as_column(vector).alias("point"),
-            F.lit(True).alias("is_query"),
-            F.lit(True).alias("is_candidate"),
-        )
-    )
+    located = locate(df, as_column(vector))
+    points = distinct_points(located)
+    members = _members(located, points, key)
     # One more than k is needed because a row finds itself. Ties go to the lowest keys, so further
     # copies of a point can never be chosen; Spark applies this limit before it shuffles.
     copy_number = F.row_number().over(Window.partitionBy("point_id").orderBy("id"))
@@ -75,13 +61,13 @@ def approximate_neighbours(
     )
     nearest = (
         nearest_points(points, k + 1, recall=recall)
-        .join(lowest, "neighbour_id")
+        .join(lowest.hint("merge"), "neighbour_id")
         .groupBy("point_id")
         .agg(F.expr(f"slice(sort_array(collect_list(struct(distance, id))), 1, {k + 1}) AS nearest"))
     )
     others = f"slice(filter(nearest, other -> other.id != id), 1, {k})"
     return (
-        salted_join(members.select("point_id", "id"), nearest, ["point_id"], "inner")
+        salted_join(members, nearest, ["point_id"], "inner")
         .selectExpr("id", f"posexplode({others}) AS (position, other)")
         .select(
             F.col("id").alias(key),
@@ -92,8 +78,8 @@ def approximate_neighbours(
     )
 
 
-def _collapse(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct points, and the `point_id` that each row belongs to."""
-    points = distinct_points(rows.withColumns({"fold": F.lit(0), "label": F.lit(0)}))
-    members = salted_join(rows, points.select("point", "point_id"), ["point"], "inner")
-    return points, checkpoint(members.drop("point"))
+def _members(located: DataFrame, points: DataFrame, key: str) -> DataFrame:
+    """The `point_id` of every row, beside its key as `id`."""
+    rows = located.select(*POINT_KEY, F.col("row")[key].alias("id"))
+    members = salted_join(rows, points.select(*POINT_KEY, "point_id"), POINT_KEY, "inner")
+    return checkpoint(members.select("point_id", "id"))

@@ -12,11 +12,12 @@ A cell that too many queries want is searched in several lanes, each with a shar
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.operators.blocks import Batches, Blocks, vectors_to_matrix
@@ -25,7 +26,8 @@ from fitwright.operators.neighbours.cell_search import RESULT_SCHEMA, search_cel
 from fitwright.operators.neighbours.cells import Cells
 from fitwright.sources.scratch import checkpoint
 
-POINT_KEY = ("point", "fold", "label")
+# The hash leads, so that sorting for a join seldom has to compare arrays.
+POINT_KEY = ("digest", "point", "fold", "label")
 
 SMALLEST_CELL = 512
 LARGEST_CELL = 32_768
@@ -43,11 +45,23 @@ _CALIBRATION_QUERIES = 256
 _Route = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def distinct_points(rows: DataFrame) -> DataFrame:
-    """Collapse rows of `point`, `fold`, `label`, `is_query` and `is_candidate`.
+def locate(
+    rows: DataFrame,
+    point: Column,
+    is_query: Column | bool = True,
+    is_candidate: Column | bool = True,
+    fold: Column | int = 0,
+    label: Column | int = 0,
+) -> DataFrame:
+    """The rows in the form that the search takes, with all their own columns in the struct `row`."""
+    parts = {"point": point, "fold": fold, "label": label, "is_query": is_query, "is_candidate": is_candidate}
+    located = rows.select(F.struct("*").alias("row"), *(F.lit(v).alias(name) for name, v in parts.items()))
+    return located.withColumn("digest", F.expr("xxhash64(point, fold, label)"))
 
-    Each distinct point gets a `point_id`, and the number of its candidate rows as its `weight`.
-    """
+
+def distinct_points(*located: DataFrame) -> DataFrame:
+    """Collapse located rows: each point gets a `point_id`, and its candidate rows as its `weight`."""
+    rows = reduce(lambda first, second: first.unionByName(second), (own.drop("row") for own in located))
     points = rows.groupBy(*POINT_KEY).agg(
         F.bool_or("is_query").alias("is_query"), F.count_if("is_candidate").alias("weight")
     )
@@ -86,12 +100,12 @@ def nearest_points(
 
 
 def _sample(points: DataFrame, n_points: int, size: int) -> DataFrame:
-    return points.where(F.pmod(F.xxhash64(*POINT_KEY), n_points) < size)
+    return points.where(F.pmod("digest", n_points) < size)
 
 
 def _sampled_matrix(points: DataFrame, n_points: int, size: int) -> np.ndarray:
-    sample = _sample(points, n_points, size).select("point", F.xxhash64("point").alias("draw"))
-    return vectors_to_matrix(sample.toArrow().sort_by("draw")["point"])
+    sample = _sample(points, n_points, size).select("point", "digest")
+    return vectors_to_matrix(sample.toArrow().sort_by("digest")["point"])
 
 
 def _fit_cells(candidates: DataFrame, n_candidates: int, largest_cell: int) -> Cells:
@@ -137,8 +151,8 @@ class _CellSearch:
             return pa.concat_tables(search_cell(part, offered, k, tolerance) for part in parts)
 
         def send(points: DataFrame, task: Callable) -> DataFrame:
-            sent = points.select("point_id", *POINT_KEY, F.col("weight").cast("bigint"), "radius")
-            return sent.mapInArrow(task, f"{sent.schema.toNullable().toDDL()}, lane int")
+            sent = points.selectExpr("point_id", "point", "fold", "label", "bigint(weight)", "radius")
+            return sent.mapInArrow(task, sent.schema.toNullable().add("lane", "integer"))
 
         met = send(queries, send_queries).unionByName(send(self.candidates, send_candidates))
         return apply_per_task(met, "lane", int(lanes.sum()), search_lane, RESULT_SCHEMA)
@@ -152,9 +166,9 @@ class _CellSearch:
         def count_visits(matrix: np.ndarray) -> np.ndarray:
             return np.bincount(route(matrix[:, :-1], matrix[:, -1])[1], minlength=n_cells)
 
-        size = min(self.n_queries, 100 * self.n_queries // QUERIES_PER_LANE + _SAMPLE_SIZE)
-        probes = _sample(queries, self.n_queries, size).select("point", "radius")
-        visits = Blocks(probes).fold(count_visits, np.add) * (self.n_queries / size)
+        share = min(1.0, max(_SAMPLE_SIZE / self.n_queries, 100 / QUERIES_PER_LANE))
+        probes = queries.sample(share, seed=0).select("point", "radius")
+        visits = Blocks(probes).fold(count_visits, np.add) / share
         return np.ceil(visits / QUERIES_PER_LANE).clip(1).astype(int)
 
 
@@ -185,16 +199,19 @@ def _reach_for(recall: float, search: _CellSearch, queries: DataFrame) -> float:
 
 
 def _ranked(found: DataFrame, k: int, tolerance: float) -> DataFrame:
-    def weight_in(frame: str) -> str:
-        return f"sum(weight) OVER (PARTITION BY point_id ORDER BY distance RANGE BETWEEN {frame})"
+    def weight_in(order: str, start: str, end: str) -> str:
+        return f"sum(weight) OVER (PARTITION BY point_id ORDER BY {order} RANGE BETWEEN {start} AND {end})"
 
-    up_to_here = weight_in("UNBOUNDED PRECEDING AND CURRENT ROW")
-    n_nearer = f"{up_to_here} - {weight_in('CURRENT ROW AND CURRENT ROW')}"
     if tolerance:
-        clearly_nearer = weight_in(f"UNBOUNDED PRECEDING AND {tolerance!r}D PRECEDING")
-        n_nearer = f"least({n_nearer}, coalesce({clearly_nearer}, 0))"
+        # Subtracting the tolerance from a huge distance would change nothing, so there it is relative.
+        order = "if(distance < 1e6, distance, 1e6 + ln(distance / 1e6))"
+        n_nearer = f"coalesce({weight_in(order, 'UNBOUNDED PRECEDING', f'{tolerance!r}D PRECEDING')}, 0)"
+    else:
+        up_to_here = weight_in("squared_distance", "UNBOUNDED PRECEDING", "CURRENT ROW")
+        n_nearer = f"{up_to_here} - {weight_in('squared_distance', 'CURRENT ROW', 'CURRENT ROW')}"
     return (
-        found.select("point_id", F.inline("found"))
+        found.repartition("point_id")
+        .select("point_id", F.inline("found"))
         .withColumn("distance", F.sqrt("squared_distance"))
         .withColumn("n_nearer", F.expr(n_nearer))
         .where(F.col("n_nearer") < k)

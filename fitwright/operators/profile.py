@@ -120,10 +120,11 @@ def all_complete(df: DataFrame) -> DataFrame:
     )
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`column_name`, each distinct `value` as text, null included, and its count `n`."""
-    texts = df.selectExpr(*(f"string({name}) AS {name}" for name in map(quoted, columns)))
-    return stack_columns(texts, columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """`by`, `column_name`, each distinct `value` as text, null included, and its count `n`."""
+    texts = df.withColumns({name: F.expr(f"string({quoted(name)})") for name in columns})
+    cells = stack_columns(texts, columns, by)
+    return cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
 
 
 def _counts_of_every_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -163,15 +164,12 @@ def approximate_cardinality(df: DataFrame, columns: Sequence[str], log_size: int
     return df.agg(row_per_column(dict.fromkeys(columns, figures)))
 
 
-def frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def frequencies(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Each column's non-null `category` with its count `n`, `share` and rank from the rarest."""
-    counts = value_counts(df, columns).where("value IS NOT NULL").withColumn("one", F.lit(1))
-    return scan_in_order(counts, ["n", "value"], ["column_name"], sums=["n", "one"]).selectExpr(
-        "column_name",
-        "value AS category",
-        "n",
-        "n / n_total AS share",
-        "one_running AS sort_position",
+    counts = value_counts(df, columns, by).where("value IS NOT NULL").withColumn("one", F.lit(1))
+    keys = [*by, "column_name"]
+    return scan_in_order(counts, ["n", "value"], keys, sums=["n", "one"]).selectExpr(
+        *map(quoted, keys), "value AS category", "n", "n / n_total AS share", "one_running AS sort_position"
     )
 
 

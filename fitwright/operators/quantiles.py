@@ -41,6 +41,8 @@ def quantiles(
     With `gaps_as_median` they are those that each column will have once its gaps are filled with
     its median, which saves selecting again after the filling.
     """
+    if not columns:
+        return {}
     points = list(points)
 
     def blends(series: OrderStatistics) -> dict[Point, list[tuple[int, Fraction]]]:

@@ -4,7 +4,6 @@ Higher scores speak for the positive class, and rows with equal scores always mo
 """
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +13,12 @@ from fitwright.functions.numbers import finite
 from fitwright.operators.metrics import best_by
 from fitwright.operators.ordering import has_hot_group, scan_in_order
 
-# Youden's index is compared as an exact whole number: (sensitivity + specificity) * P * N.
-_CRITERIA = {
+# What each criterion maximises, as an exact whole number: Youden's sum of the two rates is scaled
+# by both class sizes. Where one rate alone counts, the other settles its ties.
+CRITERIA = {
     "youden": "cast(tp AS decimal(18)) * (tn + fp) + cast(tn AS decimal(18)) * (tp + fn)",
-    "sensitivity": "tp",
-    "specificity": "tn",
+    "sensitivity": "cast(tp AS decimal(18)) * (tn + fp + 1) + tn",
+    "specificity": "cast(tn AS decimal(18)) * (tp + fn + 1) + tp",
     "accuracy": "tp + tn",
 }
 
@@ -98,12 +98,13 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
 
 
 def best_threshold(
-    curve: DataFrame,
-    by: Sequence[str] = (),
-    criterion: Literal["youden", "sensitivity", "specificity", "accuracy"] = "youden",
+    curve: DataFrame, by: Sequence[str] = (), criteria: Sequence[str] = ("youden",)
 ) -> DataFrame:
-    """Each curve's best inner point as `threshold`, `tp`, `fp`, `fn` and `tn`; lowest on ties."""
-    candidates = curve.where("threshold IS NOT NULL").select(
-        *by, "threshold", "tp", "fp", "fn", "tn", F.expr(_CRITERIA[criterion]).alias("_merit")
-    )
-    return best_by(candidates, "_merit", "threshold", by=by).drop("_merit")
+    """Each curve's best inner point by each of the `CRITERIA`, the lowest on ties.
+
+    Gives `by`, `criterion`, `threshold`, `tp`, `fp`, `fn` and `tn`.
+    """
+    merits = [F.expr(CRITERIA[name]).alias(name) for name in criteria]
+    point = [*by, "threshold", "tp", "fp", "fn", "tn"]
+    candidates = curve.where("threshold IS NOT NULL").unpivot(point, merits, "criterion", "_merit")
+    return best_by(candidates, "_merit", "threshold", by=[*by, "criterion"]).drop("_merit")

@@ -2,7 +2,8 @@
 
 Every row draws a seeded hash of its unique key. The draws at which a quota fills up are selected
 exactly, and a row then finds its place by comparing its own draw with them. No row is shuffled, a
-class of any size is fine, and neither input order nor a retried task changes the outcome.
+class of any size is fine, and neither input order nor a retried task changes the outcome. The
+number of classes must be small, as it is for a label.
 """
 
 import math
@@ -92,3 +93,9 @@ def split_shuffled(df: DataFrame, weights: Sequence[float], key: str, seed: int
         return [math.floor(size * weight / reached[-1]) for weight in reached]
 
     return df.withColumn("part", _deal(df, key, F.lit(0), quotas, seed))
+
+
+def split_by_keys(df: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose unique key is in a stored table of keys, and all other rows."""
+    listed = keys.select(key).hint("merge")
+    return df.join(listed, key, "left_semi"), df.join(listed, key, "left_anti")

@@ -12,9 +12,17 @@ from fitwright.operators.prepare.impute import FillNumbers
 from fitwright.operators.quantiles import quantiles
 from fitwright.operators.roc import area_under, best_threshold, roc_points
 from fitwright.operators.splits import split_stratified
-from fitwright.plans.datasets import AD_BINS, AD_CATEGORIES, cheap_wines, high_priced_ads
+from fitwright.plans.datasets import (
+    AD_BINS,
+    AD_CATEGORIES,
+    TRIP_MEASURES,
+    cheap_wines,
+    high_priced_ads,
+    suits_toll_road,
+)
 from fitwright.plans.reports import report_classifiers, report_input
 from fitwright.sources.outputs import JobOutput
+from fitwright.sources.tables import load_table
 
 EVEN_ODDS = 0.5
 
@@ -25,6 +33,7 @@ def wine_price_bayes(
     """Score how likely a wine is among the cheapest quarter, from its origin and binned points."""
     wines = cheap_wines(spark, data_dir, 0.25)
     with JobOutput(spark, "wine_price_bayes", output_dir) as output:
+        output.report("normality", check_normality, wines, ["points"], "review_id")
         return _score(output, wines, "review_id", ["country", "province"], {"points": 5})
 
 
@@ -32,33 +41,49 @@ def car_price_bayes(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Score how likely a used car is among the dearest 15%, from its make and binned figures."""
     ads = high_priced_ads(spark, data_dir).withColumnRenamed("high_price", "actual")
     with JobOutput(spark, "car_price_bayes", output_dir) as output:
+        output.report("normality", check_normality, ads, list(AD_BINS), "ad_id")
         return _score(output, ads, "ad_id", AD_CATEGORIES, AD_BINS, fill_gaps=True)
 
 
+def trip_route_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score how likely a commute suits the toll road, letting a normality test shape the model.
+
+    A measure that tests as normal keeps its values and gets a normal density; the others are binned.
+    """
+    trips = load_table(spark, data_dir, "trips").withColumn("actual", suits_toll_road())
+    labelled = trips.where("actual IS NOT NULL")
+    with JobOutput(spark, "trip_route_bayes", output_dir) as output:
+        tests = output.write("normality", check_normality(labelled, TRIP_MEASURES, "trip_id"))
+        normal = sorted(row.column_name for row in tests.where("is_normal").collect())
+        bin_counts = {name: 5 for name in TRIP_MEASURES if name not in normal}
+        return _score(output, labelled, "trip_id", ["going_to"], bin_counts, normal)
+
+
 def _score(
     output: JobOutput,
     labelled: DataFrame,
     key: str,
     categories: Sequence[str],
     bin_counts: Mapping[str, int],
+    normal: Sequence[str] = (),
     fill_gaps: bool = False,
 ) -> DataFrame:
     """Bin the numbers, fit on 80% of each class, and choose a second cut-off on the other 20%."""
-    numbers = list(bin_counts)
     report_input(output, labelled.drop("actual"))
-    output.report("normality", check_normality, labelled, numbers, key)
-
-    rows = labelled.select(key, "actual", *categories, *numbers)
+    numbers = list(bin_counts)
+    rows = labelled.select(key, "actual", *categories, *numbers, *normal)
     found = quantiles(rows, numbers, {0.5, *bin_points(*bin_counts.values())}, fill_gaps)
     filled = FillNumbers.medians(found, numbers).apply(rows) if fill_gaps else rows
     bins = Bins.equal_frequency(found, bin_counts)
     prepared = output.write("features", split_stratified(bins.apply(filled), "actual", key))
     output.report("bins", bins.sizes, prepared)
 
-    model = NaiveBayes.fit(prepared.where("in_train"), "actual", [*categories, *numbers])
+    model = NaiveBayes.fit(prepared.where("in_train"), "actual", [*categories, *numbers], normal)
     output.report("priors", model.prior_table)
     output.report("likelihoods", model.likelihood_table)
-    scored = output.write("scores", model.score(prepared).drop(*categories, *numbers))
+    if normal:
+        output.report("normal_densities", model.normal_table)
+    scored = output.write("scores", model.score(prepared).drop(*categories, *numbers, *normal))
 
     curve = output.write("roc_curve", roc_points(scored.where("NOT in_train"), "actual", "posterior"))
     output.report("roc_corners", curve.where("is_corner"))

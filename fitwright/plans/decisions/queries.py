@@ -32,6 +32,15 @@ def insurance_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_coverage(INSURANCE.facts(policy_requests(spark, data_dir)), INSURANCE.rules)
 
 
+def advice_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests each of the 25 roof, air conditioner and rental rules fires on."""
+    coverage = {
+        book.record: rule_coverage(book.facts(advice_requests(spark, data_dir, book.record)), book.rules)
+        for book in (ROOF, AIRCON, RENTAL)
+    }
+    return stack_results(coverage, "kind")
+
+
 def insurance_rules_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which requests would get their grade factor twice if the price rules fired until stable.
 

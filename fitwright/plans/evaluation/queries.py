@@ -17,7 +17,7 @@ from fitwright.operators.metrics import (
 )
 from fitwright.operators.prepare.discretize import label_by_quantile
 from fitwright.operators.quantiles import quantiles
-from fitwright.operators.roc import best_threshold, roc_auc, roc_points
+from fitwright.operators.roc import CRITERIA, best_threshold, roc_auc, roc_points
 from fitwright.plans.datasets import SAMPLE_WIDTHS, valid_samples
 from fitwright.sources.tables import load_table
 
@@ -86,4 +86,10 @@ def best_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fuel, the mileage from which a car is best called cheap, and how well that does."""
     ads = _cheap_ads(spark, data_dir).where("fuel IS NOT NULL")
     curves = roc_points(ads, "cheap", "mileage", by=["fuel"])
-    return with_binary_metrics(best_threshold(curves, by=["fuel"]))
+    return with_binary_metrics(best_threshold(curves, by=["fuel"]).drop("criterion"))
+
+
+def thresholds_by_criterion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best mileage cut-off for cheap cars if sensitivity, specificity, both or accuracy count."""
+    curve = roc_points(_cheap_ads(spark, data_dir), "cheap", "mileage")
+    return with_binary_metrics(best_threshold(curve, criteria=list(CRITERIA)))

@@ -12,13 +12,14 @@ from fitwright.operators.prepare.impute import FillNumbers, FillText, impute_mea
 from fitwright.operators.prepare.recipe import Recipe
 from fitwright.operators.prepare.scale import Scale, choose_scale
 from fitwright.operators.prepare.winsorize import Clamp, mildest_clamp
-from fitwright.operators.profile import drop_unusable
+from fitwright.operators.profile import drop_unusable, frequencies
 from fitwright.operators.quantiles import QUARTILES, quantiles
-from fitwright.operators.splits import TRAIN_SHARE, assign_folds
+from fitwright.operators.splits import TRAIN_SHARE, assign_folds, split_by_keys, split_stratified
 from fitwright.plans.datasets import (
     AD_BINS,
     HAPPINESS_MEASURES,
     LISTING_FEATURES,
+    cheap_wines,
     equipped_listings,
     high_priced_ads,
     in_history,
@@ -43,6 +44,22 @@ def stratified_split_and_folds(
     return dealt.selectExpr("ad_id", "high_price", "fold > 0 AS in_train", "fold")
 
 
+def stored_split_balance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store a split of the wines as keys, and compare the two parts that those keys give.
+
+    The keys go to `training_keys`, so that the test wines stay unseen even after the table has
+    changed. Each part's shares of the price classes and countries show whether it is balanced.
+    """
+    wines = cheap_wines(spark, data_dir, 0.25).selectExpr("review_id", "actual AS cheap", "country")
+    with JobOutput(spark, "stored_split_balance", output_dir) as output:
+        drawn = split_stratified(wines, "cheap", "review_id").where("in_train")
+        keys = output.write("training_keys", drawn.select("review_id"))
+    parts = dict(zip(["train", "test"], split_by_keys(wines, keys, "review_id")))
+    return frequencies(stack_results(parts, "part"), ["cheap", "country"], by=["part"]).drop("sort_position")
+
+
 def unusable_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge which text columns of the wines and the trips are too empty or too varied to use.
 

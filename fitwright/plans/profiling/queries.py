@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.functions.text import split_tokens
 from fitwright.operators.correlation import correlations, correlations_with
 from fitwright.operators.distributions import histogram
 from fitwright.operators.frames import stack_results, text_columns
@@ -78,6 +79,13 @@ def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequencies(ads, ["mark", "car_model", "fuel", "city", "province"])
 
 
+def amenity_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the lodgings list each amenity, numbered from the rarest to the commonest."""
+    listed = load_table(spark, data_dir, "listings").select(F.explode(split_tokens("amenities")))
+    counts = frequencies(listed, listed.columns)
+    return counts.drop("column_name").withColumnRenamed("category", "amenity")
+
+
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct counts of all text columns, to tell categories from identifiers."""
 

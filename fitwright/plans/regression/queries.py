@@ -9,6 +9,7 @@ from fitwright.models.linear import (
     fit_lines,
     inflation_table,
     residual_quantiles,
+    residual_trend,
     select_backward,
     summary_table,
 )
@@ -78,6 +79,12 @@ def residual_normal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return residual_quantiles(model.diagnose(accounts))
 
 
+def residuals_by_fitted_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the balance model's residuals bend or fan out as its predictions rise."""
+    model, accounts = _balance_model(spark, data_dir)
+    return residual_trend(model.diagnose(accounts))
+
+
 def prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth density curves of the actual balances and of those that the model predicts."""
     model, accounts = _balance_model(spark, data_dir)

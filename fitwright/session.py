@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.checkpoint.compress": "true",
     # Lets Spark remove its own checkpoints once no DataFrame uses them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job compiles more than the default 100 classes, and would compile them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -36,7 +36,7 @@ class JobOutput:
 
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Write a table now and return the written copy, so later steps do not compute it again."""
-        table.write.parquet(self.path(name))
+        self._store(name, table)
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
     def report(
@@ -46,11 +46,14 @@ class JobOutput:
 
         @inheritable_thread_target(self.spark)
         def deliver() -> None:
-            built = table if isinstance(table, DataFrame) else table(*args, **kwargs)
-            built.write.parquet(self.path(name))
+            self._store(name, table if isinstance(table, DataFrame) else table(*args, **kwargs))
 
         self._reports.append(self._pool.submit(deliver))
 
+    def _store(self, name: str, table: DataFrame) -> None:
+        # A table of model-sized values would otherwise be spread over one file per core.
+        (table.coalesce(1) if table.isLocal() else table).write.parquet(self.path(name))
+
     def __enter__(self) -> Self:
         return self
 

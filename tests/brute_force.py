@@ -108,13 +108,17 @@ def tree_fold_accuracy(x: np.ndarray, y: np.ndarray, folds: np.ndarray, cps) ->
     return {cp: np.mean(own) for cp, own in shares.items()}
 
 
-def bayes_posterior(features: pd.DataFrame, actual: pd.Series, in_train: pd.Series) -> pd.Series:
+def bayes_posterior(features: pd.DataFrame, actual: pd.Series, in_train: pd.Series, normal=()) -> pd.Series:
     joint = {}
     for label in (False, True):
         own = features[in_train & (actual == label)]
         joint[label] = len(own) / in_train.sum()
         for name, column in features.items():
-            likelihood = column.map(own[name].value_counts(normalize=True)).fillna(0.001)
+            if name in normal:
+                z = (column - own[name].mean()) / own[name].std()
+                likelihood = np.exp(-z * z / 2) / own[name].std()
+            else:
+                likelihood = column.map(own[name].value_counts(normalize=True)).fillna(0.001)
             joint[label] = joint[label] * likelihood.where(column.notna(), 1)
     return joint[True] / (joint[True] + joint[False])
 

@@ -78,7 +78,9 @@ def test_the_roc_curve_follows_its_definition(spark, any_group_size):
     assert result.specificity.tolist() == specificity.tolist()
     assert result.is_corner.tolist() == (as_good.sum(axis=1) == 1).tolist()
     assert best_threshold(curve).first().threshold == youden_threshold(scores, actual)
-    assert best_threshold(curve, criterion="sensitivity").first().threshold == result.threshold[1]
+    for rates in (["sensitivity", "specificity"], ["specificity", "sensitivity"]):
+        expected = result.dropna().sort_values(rates).threshold.iloc[-1]
+        assert best_threshold(curve, criteria=rates[:1]).first().threshold == expected
 
     auc = (np.sign(scores[actual, None] - scores[~actual]).mean() + 1) / 2
     assert rows(roc_auc(table, "actual", "score")) == [(actual.sum(), (~actual).sum(), pytest.approx(auc))]

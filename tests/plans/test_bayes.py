@@ -1,19 +1,22 @@
 """The naive Bayes jobs against posteriors multiplied out row by row."""
 
+import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from fitwright.plans.bayes.jobs import car_price_bayes, wine_price_bayes
+from fitwright.plans.bayes.jobs import car_price_bayes, trip_route_bayes, wine_price_bayes
+from fitwright.plans.datasets import TRIP_MEASURES
 from tests import brute_force
 from tests.helpers import as_numbers, by_key, read_output, read_table
 from tests.plans.checks import assert_delivers, assert_reports_test_scores, assert_stratified
 
 
-def check_job(result: pd.DataFrame, folder, features: pd.DataFrame, actual: pd.Series) -> None:
+def check_job(result: pd.DataFrame, folder, features: pd.DataFrame, actual: pd.Series, normal=()) -> None:
     assert result.actual.equals(actual)
     assert_stratified(result.actual, result.in_train)
-    assert_allclose(result.posterior, brute_force.bayes_posterior(features, actual, result.in_train), rtol=1e-9)
+    expected = brute_force.bayes_posterior(features, actual, result.in_train, normal)
+    assert_allclose(result.posterior, expected, rtol=1e-9)
     test = result[~result.in_train]
     threshold = brute_force.youden_threshold(test.posterior.to_numpy(), test.actual.to_numpy())
     assert (result.threshold == threshold).all()
@@ -44,3 +47,17 @@ def test_car_scores_and_cut_off(spark, data_dir, tmp_path):
         features[values.name] = brute_force.quantile_bins(values.fillna(values.median()), bins)
     result = by_key(car_price_bayes(spark, data_dir, tmp_path), "ad_id")
     check_job(result, tmp_path, features, ads.price > ads.price.quantile(0.85))
+
+
+def test_a_normal_measure_keeps_its_values_and_the_others_are_binned(spark, data_dir, tmp_path):
+    trips = read_table(data_dir, "trips").dropna(subset="congestion")
+    trips["max_speed"] = np.random.default_rng(0).normal(125, 4, len(trips))
+    trips.reset_index().to_parquet(tmp_path / "trips.parquet")
+    result = by_key(trip_route_bayes(spark, str(tmp_path), tmp_path), "trip_id")
+    normal = set(read_output(tmp_path, "normality").query("is_normal").column_name)
+    assert {"max_speed"} <= normal == set(read_output(tmp_path, "normal_densities").feature)
+    features = trips[["going_to", *TRIP_MEASURES]].copy()
+    for name in set(TRIP_MEASURES) - normal:
+        features[name] = brute_force.quantile_bins(features[name], 5)
+    actual = (trips.congestion < 0.61) & (trips.remarks.fillna("") == "")
+    check_job(result, tmp_path, features, actual, normal)

@@ -9,7 +9,7 @@ from fitwright.functions.significance import shapiro_wilk
 from fitwright.plans.datasets import HAPPINESS_MEASURES
 from fitwright.plans.preparation import jobs
 from tests.helpers import by_key, read_output, read_table
-from tests.plans.checks import assert_even_folds
+from tests.plans.checks import assert_even_folds, assert_stratified
 
 MEASURES = list(HAPPINESS_MEASURES)
 
@@ -32,6 +32,18 @@ def test_split_has_exact_quotas_and_no_pattern(spark, data_dir, tmp_path):
         assert_frame_equal(written[ads.columns], ads[chosen], check_dtype=False)
 
 
+def test_the_stored_keys_give_the_reported_parts(spark, data_dir, tmp_path):
+    result = by_key(jobs.stored_split_balance(spark, data_dir, tmp_path), "part", "column_name", "category")
+    wines = read_table(data_dir, "wine_reviews").query("country in ('Argentina', 'France', 'Italy')")
+    wines = wines.dropna(subset="price")
+    wines["cheap"] = np.where(wines.price <= wines.price.quantile(0.25), "true", "false")
+    wines["part"] = np.where(wines.index.isin(read_output(tmp_path, "training_keys").review_id), "train", "test")
+    assert_stratified(wines.cheap, wines.part == "train")
+    cells = wines.melt("part", ["cheap", "country"]).groupby(["part", "variable"]).value
+    assert result.n.to_dict() == cells.value_counts().to_dict()
+    assert result.share.to_dict() == cells.value_counts(normalize=True).to_dict()
+
+
 def test_correlated_columns_go_because_of_an_earlier_kept_one(spark, data_dir, tmp_path):
     result = by_key(jobs.drop_correlated_features(spark, data_dir, tmp_path), "column_name")
     order = [*MEASURES, "happiness_score", "happiness_rank", "score_low", "score_high"]

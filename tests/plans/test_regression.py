@@ -133,6 +133,14 @@ def test_residual_percentiles(spark, data_dir):
     assert_allclose(result.normal_quantile[[1, 95]], [-2.3263478740, 1.6448536270])
 
 
+def test_residual_trend(spark, data_dir):
+    result = by_key(queries.residuals_by_fitted_value(spark, data_dir), "bin")
+    diagnosed = by_key(queries.regression_diagnostics(spark, data_dir), "account_id")
+    bins = diagnosed.groupby(quantile_bins(diagnosed.fitted.rank(method="min"), 20))
+    assert result.pop("n").tolist() == bins.size().tolist()
+    assert_allclose(result, bins[["fitted", "residual", "root_std_residual"]].mean())
+
+
 def test_density_curves(spark, data_dir, accounts):
     result = by_key(queries.prediction_density(spark, data_dir), "series", "grid_point")
     predictors = accounts[["income", "rating", "balance"]].dropna()
