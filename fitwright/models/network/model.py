@@ -9,7 +9,7 @@ from typing import Literal, Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import ColumnOrName
@@ -33,7 +33,8 @@ class Network:
     """Fully connected `layers`, from the inputs to the outputs, with one activation throughout.
 
     `parameters` holds the layers' weight matrices one after the other. Each has a column per unit,
-    the biases in its first row, and then a row per unit of the layer before.
+    the biases in its first row, and then a row per unit of the layer before. Several rows of
+    parameters are several networks of one shape, which are then computed together.
     """
 
     layers: tuple[int, ...]
@@ -72,35 +73,35 @@ class Network:
     def weights(self) -> list[np.ndarray]:
         """Each layer's matrix, as a view of `parameters`."""
         shapes = [(before + 1, units) for before, units in pairwise(self.layers)]
-        ends = np.cumsum([rows * units for rows, units in shapes])
-        return [part.reshape(shape) for part, shape in zip(np.split(self.parameters, ends), shapes)]
+        parts = np.split(self.parameters, np.cumsum([rows * units for rows, units in shapes]), axis=-1)
+        return [part.reshape(*part.shape[:-1], *shape) for part, shape in zip(parts, shapes)]
 
     def signals(self, inputs: np.ndarray) -> list[np.ndarray]:
         """The values of every layer for a matrix of inputs; the last are the outputs."""
         activate = _ACTIVATIONS[self.activation][0]
         signals = [inputs]
         for weights in self.weights:
-            signals.append(activate(signals[-1] @ weights[1:] + weights[0]))
+            signals.append(activate(signals[-1] @ weights[..., 1:, :] + weights[..., :1, :]))
         return signals
 
-    def error(self, samples: np.ndarray) -> float:
+    def error(self, samples: np.ndarray) -> np.ndarray:
         """Half the squared error, summed over rows that hold the inputs and then the targets."""
         width = self.layers[0]
-        misses = self.signals(samples[:, :width])[-1] - samples[:, width:]
-        return float(np.vdot(misses, misses)) / 2
+        return _half_sum_of_squares(self.signals(samples[:, :width])[-1] - samples[:, width:])
 
-    def backpropagate(self, samples: np.ndarray) -> tuple[np.ndarray, float]:
+    def backpropagate(self, samples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of `error`, laid out like `parameters`, and that error itself."""
         slope, width = _ACTIVATIONS[self.activation][1], self.layers[0]
         signals = self.signals(samples[:, :width])
         blame = signals[-1] - samples[:, width:]
-        error, parts = float(np.vdot(blame, blame)) / 2, []
+        error, parts = _half_sum_of_squares(blame), []
+        bias_signal = np.ones(len(samples), blame.dtype)
         for layer in reversed(range(len(self.weights))):
             blame *= slope(signals[layer + 1])
-            parts[:0] = blame.sum(axis=0), (signals[layer].T @ blame).ravel()
+            parts[:0] = bias_signal @ blame, (signals[layer].mT @ blame).reshape(*blame.shape[:-2], -1)
             if layer:
-                blame = blame @ self.weights[layer][1:].T
-        return np.concatenate(parts), error
+                blame = blame @ self.weights[layer][..., 1:, :].mT
+        return np.concatenate(parts, axis=-1), error
 
     def outputs(self, inputs: ColumnOrName) -> Column:
         """The output vector for an array column of inputs, or null for a null array."""
@@ -115,13 +116,24 @@ class Network:
 
         return F.arrow_udf(forward, "array<double>")(inputs)
 
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row with the layer sizes, activation and weights."""
+        return small_table(spark, [(self.layers, self.activation, self.parameters)], NETWORK_SCHEMA)
+
+    @classmethod
+    def from_row(cls, row: Row) -> Self:
+        """The network that a row like that of `to_table` describes."""
+        return cls(tuple(row.layers), row.activation, np.array(row.parameters))
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the layer sizes, activation and weights to a new folder."""
-        row = (self.layers, self.activation, self.parameters)
-        small_table(spark, [row], NETWORK_SCHEMA).write.parquet(path)
+        """Write the network to a new folder."""
+        self.to_table(spark).write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read the network that `save` wrote."""
-        layers, activation, parameters = spark.read.schema(NETWORK_SCHEMA).parquet(path).first()
-        return cls(tuple(layers), activation, np.array(parameters))
+        return cls.from_row(spark.read.schema(NETWORK_SCHEMA).parquet(path).first())
+
+
+def _half_sum_of_squares(misses: np.ndarray) -> np.ndarray:
+    return np.einsum("...ij,...ij->...", misses, misses) / 2

@@ -147,10 +147,15 @@ def _averaged_passes(
     samples: Samples, runs: Sequence[Run], passes: int, max_error: float
 ) -> list[Run]:
     """Two jobs: train every block's copies, then measure the average network of every pass."""
-    seed = samples.seed
+    seed, alike = samples.seed, {}
+    for index, run in enumerate(runs):
+        alike.setdefault((run.network.layers, run.network.activation), []).append(index)
 
     def train(matrix: np.ndarray) -> list[np.ndarray]:
-        return [len(matrix) * _train_copy(run, matrix, passes, seed) for run in runs]
+        trained = {}
+        for indexes in alike.values():
+            trained |= zip(indexes, _train_copies([runs[index] for index in indexes], matrix, passes, seed))
+        return [len(matrix) * trained[index] for index in range(len(runs))]
 
     paths = [total / samples.n for total in samples.blocks.fold(train, add_each)]
 
@@ -171,20 +176,25 @@ def _averaged_passes(
     return advanced
 
 
-def _train_copy(run: Run, matrix: np.ndarray, passes: int, seed: int) -> np.ndarray:
-    """The parameters after each pass over one block, and below them the final velocity."""
-    random = np.random.default_rng([seed, run.iterations])
-    parameters = run.network.parameters.copy()
-    network, velocity = run.network.with_parameters(parameters), run.velocity + 0 * parameters
+def _train_copies(runs: Sequence[Run], matrix: np.ndarray, passes: int, seed: int) -> np.ndarray:
+    """Per run: its parameters after each pass over one block, and below them its final velocity.
+
+    The runs have one shape and are stacked. Single precision is ample beside mini-batch noise.
+    """
+    random, matrix = np.random.default_rng([seed, runs[0].iterations]), matrix.astype(np.float32)
+    parameters = np.float32([run.network.parameters for run in runs])
+    velocity = np.float32([np.broadcast_to(run.velocity, parameters.shape[1]) for run in runs])
+    rate, momentum = np.float32([(run.learning_rate, run.momentum) for run in runs]).T[..., np.newaxis]
+    networks = runs[0].network.with_parameters(parameters)
     steps = math.ceil(len(matrix) / np.clip(len(matrix) / _STEPS_PER_PASS, *_BATCH_ROWS))
     path = []
     for _ in range(passes):
         for batch in np.array_split(random.permutation(matrix), steps):
-            velocity *= run.momentum
-            velocity -= run.learning_rate / len(batch) * network.backpropagate(batch)[0]
+            velocity *= momentum
+            velocity -= rate / len(batch) * networks.backpropagate(batch)[0]
             parameters += velocity
         path.append(parameters.copy())
-    return np.array([*path, velocity])
+    return np.stack([*path, velocity], axis=1, dtype=np.float64)
 
 
 def runs_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
@@ -201,7 +211,7 @@ def runs_from_table(table: DataFrame) -> list[Run]:
     """The runs that `runs_table` described."""
     return [
         Run(
-            Network(tuple(row.layers), row.activation, np.array(row.parameters)),
+            Network.from_row(row),
             row.learning_rate,
             row.momentum,
             np.array(row.velocity),

@@ -23,7 +23,7 @@ TRAIN_SHARE = 0.8
 FOLDS = 10
 
 # Hashes are spread evenly, so their leading bits make equally full buckets.
-_LEADING_BITS = "shiftright(value, 48)"
+_LEADING_BITS = "shiftright(value, 52)"
 
 
 def _deal(

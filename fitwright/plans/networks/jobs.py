@@ -86,8 +86,8 @@ def network_training_history(
 ) -> DataFrame:
     """Trace a glass network's training error at three learning rates, from the same fixed weights.
 
-    The runs are saved to `state` as they go, and its last version holds their final networks.
-    Calling the job again with the same `output_dir` carries on from there.
+    The runs are saved to `state` as they go, and their final networks to `network-<run>`. Calling
+    the job again with the same `output_dir` carries on from the last saved state.
     """
     network = Network.from_formula(_layers("glass", [10]), "sigmoid", _fixed_weight)
     runs = [Run(network, rate, momentum=0.6) for rate in GRID_RATES]
@@ -95,8 +95,10 @@ def network_training_history(
         JobOutput(spark, "network_training_history", output_dir) as output,
         cached_samples(valid_samples(spark, data_dir, "glass"), "line_id") as samples,
     ):
-        state = Snapshots(spark, output.path("state"))
-        return training_history(spark, train_full_batch(samples, runs, iterations, state))
+        runs = train_full_batch(samples, runs, iterations, Snapshots(spark, output.path("state")))
+        for number, run in enumerate(runs, 1):
+            Snapshots(spark, output.path(f"network-{number}")).write(iterations, run.network.to_table(spark))
+    return training_history(spark, runs)
 
 
 def saved_network_scoring(

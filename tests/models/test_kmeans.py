@@ -26,7 +26,8 @@ def test_clusters_are_found_from_a_small_sample_despite_a_flood_of_copies(spark,
 
 def test_ties_go_to_the_first_centre_and_an_empty_cluster_stays(spark):
     fit = kmeans.kmeans_from(spark.range(3), ["id"], [[1], [1], [50]])
-    assert (fit.centres.tolist(), fit.sizes.tolist(), fit.within_ss.tolist()) == ([[1], [1], [50]], [3, 0, 0], [2, 0, 0])
+    assert fit.centres.tolist() == [[1], [1], [50]]
+    assert (fit.sizes.tolist(), fit.within_ss.tolist()) == ([3, 0, 0], [2, 0, 0])
 
 
 def test_more_clusters_than_distinct_points(spark):

@@ -49,7 +49,8 @@ def test_vector_lines_must_fit_their_widths(spark, tmp_path):
 
 
 def test_records_take_defaults_for_whatever_is_not_set(spark):
-    requests = small_table(spark, [(1, None), (2, (math.nan, None)), (3, (2.5, True))], "id int, r struct<a: double, b: boolean>")
+    records = [(1, None), (2, (math.nan, None)), (3, (2.5, True))]
+    requests = small_table(spark, records, "id int, r struct<a: double, b: boolean>")
     inputs = [Field("a", "double", 0), Field("b", "boolean", False), Field("absent", "array<string>", [])]
     facts = conform_facts(requests, inputs, [Field("out", "string", "standard")], record="r").drop("r")
     assert rows(facts) == [(1, 0, False, [], "standard"), (2, 0, False, [], "standard"), (3, 2.5, True, [], "standard")]
