@@ -31,8 +31,9 @@ def salted_join(
     """A left or inner join in which the frequent keys of `rows` are shared among many tasks.
 
     Frequencies are estimated, which affects only the balance of the tasks. The salt is a hash of
-    the whole row, so a retried task sends every row to the same place again. Neither side is ever
-    broadcast, since Spark's size estimate for a derived table can be far too low.
+    the row and its partition, so copies spread out and a retried task sends every row to the same
+    place again. Neither side is ever broadcast, since Spark's size estimate for a derived table can
+    be far too low.
     """
     share = min(1.0, _PROBED_ROWS_PER_SALT / ROWS_PER_SALT)
     frequent = (
@@ -49,7 +50,7 @@ def salted_join(
     hot = F.broadcast(small_table(rows.sparkSession, hot_keys, frequent.schema))
     salts = F.coalesce("_salts", F.lit(1))
     hashable = [as_column(name) for name, kind in rows.dtypes if "map<" not in kind]
-    left = join_on(rows, hot, on).withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts))
+    left = join_on(rows, hot, on).withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts))
     right = join_on(table, hot, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(left, right.hint("merge"), [*on, "_salt"], how).drop("_salt", "_salts")
 
@@ -57,7 +58,21 @@ def salted_join(
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Add the columns of a per-key table to every row with that key."""
     table = checkpoint(table)
-    return _join_by_size(rows, table, on, table.agg(_total_bytes(table)).first()[0] or 0)
+    return join_by_size(rows, table, on, measure_bytes(table))
+
+
+def measure_bytes(stored: DataFrame) -> int:
+    """The size in memory of a table that is already checkpointed or written; 0 without rows."""
+    return stored.agg(_total_bytes(stored)).first()[0] or 0
+
+
+def join_by_size(rows: DataFrame, table: DataFrame, on: Sequence[str], size: int, how: str = "left") -> DataFrame:
+    """Broadcast the table if its measured size allows it, and else join with salt."""
+    if size <= BROADCAST_BYTES:
+        return join_on(rows, F.broadcast(table), on, how)
+    if rows.isStreaming:
+        return join_on(rows, table.hint("merge"), on, how)
+    return salted_join(rows, table, on, how)
 
 
 @dataclass(frozen=True)
@@ -78,7 +93,7 @@ class LevelTable:
             F.col("level").alias("_level"), *(value.alias(name) for name, value in values.items())
         )
         keyed = rows.withColumn("_level", as_column(column).cast("string"))
-        return _join_by_size(keyed, part, ["_level"], self.sizes.get(column, 0)).drop("_level")
+        return join_by_size(keyed, part, ["_level"], self.sizes.get(column, 0)).drop("_level")
 
 
 def _total_bytes(table: DataFrame) -> Column:
@@ -90,9 +105,3 @@ def _total_bytes(table: DataFrame) -> Column:
         elif kind.startswith("array"):
             sizes.append(f"8L * coalesce(array_size({quoted(name)}), 0)")
     return F.expr(f"sum({' + '.join(sizes)})")
-
-
-def _join_by_size(rows: DataFrame, table: DataFrame, on: Sequence[str], size: int) -> DataFrame:
-    if size <= BROADCAST_BYTES:
-        return join_on(rows, F.broadcast(table), on)
-    return join_on(rows, table.hint("merge"), on) if rows.isStreaming else salted_join(rows, table, on)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from fitwright.functions.columns import as_column
 from fitwright.functions.significance import shapiro_wilk
 from fitwright.operators.frames import coerce_numeric, stack_columns
-from fitwright.operators.ordering import has_hot_group, scan_in_order
+from fitwright.operators.joins import attach
+from fitwright.operators.ordering import has_hot_group
 from fitwright.operators.profile import row_per_column
-from fitwright.operators.selection import order_statistics
+from fitwright.operators.selection import grouped_order_statistics, order_statistics
 
 # The test's published approximation is defined for at most this many values.
 MAX_TESTED = 5000
@@ -28,15 +29,15 @@ def check_normality(
     null for fewer than three values, or if all tested values are equal.
     """
     numbers = coerce_numeric(df, columns).select(*by, as_column(key).alias("_key"), *columns)
-    marked = _mark_per_group(numbers, columns, by) if by else _mark_overall(numbers, columns)
+    limited = _limit_per_group(numbers, columns, by) if by else _limit_overall(numbers, columns)
     samples = {
-        name: {"n_values": "count({x})", "tested": f"collect_list({{x}}) FILTER (WHERE _tested_{index})"}
+        name: {"n_values": "count({x})", "tested": f"collect_list(if(_key > _last_{index}, NULL, {{x}}))"}
         for index, name in enumerate(columns)
     }
     test = F.arrow_udf(_test_samples, "w double, p_value double")
     p_value = F.col("test.p_value")
     return (
-        marked.groupBy(*by)
+        limited.groupBy(*by)
         .agg(row_per_column(samples))
         .withColumn("test", test("tested"))
         .select(
@@ -51,28 +52,27 @@ def check_normality(
     )
 
 
-def _mark_overall(numbers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Flag the tested values by selecting each column's last tested key, without sorting."""
-    keys = (
-        stack_columns(numbers, columns, ["_key"])
-        .where("value IS NOT NULL")
-        .selectExpr("column_name AS series", "_key AS value")
-    )
-    found = order_statistics(keys, lambda series: [min(series.count, MAX_TESTED)])
-    last_keys = [max(found[name].at.values(), default=None) for name in columns]
-    return numbers.withColumns(
-        {f"_tested_{index}": F.col("_key") <= last for index, last in enumerate(last_keys)}
-    )
+def _keys_of_values(numbers: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    cells = stack_columns(numbers, columns, [*by, "_key"]).where("value IS NOT NULL")
+    return cells.select(*by, F.col("column_name").alias("series"), F.col("_key").alias("value"))
+
 
+def _limit_overall(numbers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each column's last tested key, which is selected without sorting the rows."""
+    found = order_statistics(_keys_of_values(numbers, columns), lambda series: [min(series.count, MAX_TESTED)])
+    last_keys = (max(found[name].at.values(), default=None) for name in columns)
+    return numbers.withColumns({f"_last_{index}": F.lit(key) for index, key in enumerate(last_keys)})
 
-def _mark_per_group(numbers: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Flag the tested values by counting each column's values along one sort of the rows."""
-    present = {f"_has_{i}": as_column(name).isNotNull().cast("int") for i, name in enumerate(columns)}
-    is_hot = has_hot_group(numbers, by)
-    counted = scan_in_order(numbers.withColumns(present), ["_key"], by, list(present), sliced=is_hot)
-    return counted.withColumns(
-        {f"_tested_{i}": F.col(f"{name}_running") <= MAX_TESTED for i, name in enumerate(present)}
+
+def _limit_per_group(numbers: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add each column's last tested key in the row's group, or null if it is tested whole."""
+    keys, refine = _keys_of_values(numbers, columns, by), has_hot_group(numbers, by)
+    selected = grouped_order_statistics(keys, [*by, "series"], [str(MAX_TESTED)], refine)
+    last_keys = (
+        F.max(F.when(F.col("series") == name, F.col("value"))).alias(f"_last_{index}")
+        for index, name in enumerate(columns)
     )
+    return attach(numbers, selected.groupBy(*by).agg(*last_keys), by)
 
 
 def _test_samples(samples: pa.Array) -> pa.Array:

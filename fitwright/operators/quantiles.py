@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.columns import quoted
 from fitwright.operators.frames import coerce_numeric, stack_columns
-from fitwright.operators.ordering import has_hot_group, scan_in_order
-from fitwright.operators.selection import OrderStatistics, order_statistics
+from fitwright.operators.ordering import has_hot_group
+from fitwright.operators.selection import OrderStatistics, grouped_order_statistics, order_statistics
 
 LOWER_HINGE = "lower_hinge"
 UPPER_HINGE = "upper_hinge"
@@ -104,35 +104,28 @@ def grouped_quantiles(
     """Exact quantiles for any number of groups of any size.
 
     Gives `by`, `column_name`, `n` and one column per named point, for each group and column that
-    has a finite value. Equal values are counted before anything is shuffled.
+    has a finite value.
     """
     keys = [*by, "column_name"]
-    counts = (
-        stack_columns(coerce_numeric(df, columns), columns, by)
-        .where("value IS NOT NULL")
-        .groupBy(*keys, "value")
-        .agg(F.count("*").alias("n"))
-    )
-    return (
-        scan_in_order(counts, ["value"], keys, sums=["n"], sliced=has_hot_group(df, by))
-        .groupBy(*keys, "n_total")
-        .agg(*(F.expr(_interpolation_sql(point)).alias(name) for name, point in points.items()))
-        .withColumnRenamed("n_total", "n")
-    )
-
-
-def _interpolation_sql(point: Point) -> str:
-    """An aggregate over distinct values with running counts; the rank is `scaled` / `parts`."""
+    ranks, results = [], []
+    for name, point in points.items():
+        scaled, parts = _rank_sql(point)
+        ranks += [f"{scaled} div {parts}", f"({scaled} + {parts - 1}) div {parts}"]
+        lower, upper = (f"max(value) FILTER (WHERE rank = {rank})" for rank in ranks[-2:])
+        results.append(F.expr(f"{lower} + ({upper} - {lower}) * ({scaled} % {parts}) / {parts}").alias(name))
+    values = stack_columns(coerce_numeric(df, columns), columns, by).where("value IS NOT NULL")
+    selected = grouped_order_statistics(values, keys, ranks, refine=has_hot_group(df, by))
+    return selected.groupBy(*keys, "size").agg(*results).withColumnRenamed("size", "n")
+
+
+def _rank_sql(point: Point) -> tuple[str, int]:
+    """A point's rank among `size` values, as SQL for a whole number and the number to divide it by."""
     if point == LOWER_HINGE:
-        scaled, parts = "((n_total + 3) div 2)", 2
-    elif point == UPPER_HINGE:
-        scaled, parts = "(2 * n_total + 2 - (n_total + 3) div 2)", 2
-    else:
-        share, parts = _probability(point).as_integer_ratio()
-        scaled = f"({parts} + {share} * (n_total - 1))"
-    lower = f"min(if(n_running >= {scaled} div {parts}, value, NULL))"
-    upper = f"min(if(n_running * {parts} >= {scaled}, value, NULL))"
-    return f"{lower} + ({upper} - {lower}) * ({scaled} % {parts}) / {parts}"
+        return "((size + 3) div 2)", 2
+    if point == UPPER_HINGE:
+        return "(2 * size + 2 - (size + 3) div 2)", 2
+    share, parts = _probability(point).as_integer_ratio()
+    return f"({parts} + {share} * (size - 1))", parts
 
 
 def approximate_quantiles(

@@ -1,29 +1,40 @@
-"""Exact order statistics of a few long series, without sorting or shuffling their rows.
+"""Exact order statistics of long series, without sorting or shuffling their rows.
 
-Each pass counts values in ordered buckets and notes every bucket's smallest and largest value.
-That settles a rank if it is the first or last of its bucket, or if the bucket holds one distinct
-value, however often it is repeated. The next pass divides only the buckets that still hide a wanted
-rank. Two passes serve millions of rows and about four serve trillions, and the number of buckets
-that are collected does not depend on the number of rows.
+Each pass counts values in ordered buckets and notes every bucket's smallest and largest value. A
+rank is settled once its bucket holds one distinct value, however often that is repeated. The next
+pass divides only the buckets that still hide a wanted rank. Two passes serve millions of rows and
+about four serve trillions, and a series' number of buckets does not depend on its number of rows.
+
+`order_statistics` collects the buckets of a few series. `grouped_order_statistics` keeps them in
+tables, for any number of groups.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitwright.operators.joins import join_on
+from fitwright.operators.joins import join_by_size, join_on, measure_bytes
+from fitwright.sources.scratch import checkpoint
 from fitwright.sources.tables import small_table
 
-# Buckets 0.2% wide on a logarithmic scale suit numbers whose range is not known yet. The offset
-# keeps the logarithm of the smallest double positive, so the two signs share no bucket.
-BY_MAGNITUDE = "bigint(if(value = 0, 0, sign(value) * (ln(abs(double(value))) + 750) * 512))"
 SUBDIVISIONS = 4096
+# A bucket of a group is counted value by value once it has no more rows than this.
+EXACT_BUCKET_ROWS = 100_000
+
+
+def by_magnitude(resolution: int) -> str:
+    """SQL for buckets that are 1 / `resolution` of their value wide, whatever the values' range.
+
+    The offset keeps the logarithm of the smallest double positive, so the signs share no bucket.
+    """
+    return f"bigint(if(value = 0, 0, sign(value) * (ln(abs(double(value))) + 750) * {resolution}))"
 
 
 @dataclass
@@ -46,7 +57,7 @@ class _Bucket(NamedTuple):
 def order_statistics(
     values: DataFrame,
     wanted_ranks: Callable[[OrderStatistics], Iterable[int]],
-    coarse_bucket: str = BY_MAGNITUDE,
+    coarse_bucket: str = by_magnitude(512),
 ) -> dict[Hashable, OrderStatistics]:
     """Select from a table of `series` and finite `value`, which may have only a few series.
 
@@ -74,13 +85,14 @@ def order_statistics(
     return found
 
 
+def _tally(values: DataFrame, *keys: str) -> DataFrame:
+    figures = ("count(*) AS n", "min(value) AS low", "max(value) AS high")
+    return values.groupBy(*keys).agg(*map(F.expr, figures))
+
+
 def _count_buckets(values: DataFrame, owner: str, *parts: str) -> dict[Hashable, pa.Table]:
-    counts = (
-        values.groupBy(owner, "coarse", *parts)
-        .agg(F.expr("count(*) AS n"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
-        .toArrow()
-        .sort_by([(owner, "ascending"), ("low", "ascending")])
-    )
+    in_order = [(owner, "ascending"), ("low", "ascending")]
+    counts = _tally(values, owner, "coarse", *parts).toArrow().sort_by(in_order)
     tables, start = {}, 0
     for run in counts[owner].value_counts().to_pylist():
         tables[run["values"]] = counts.slice(start, run["counts"])
@@ -120,5 +132,53 @@ def _subdivide(values: DataFrame, buckets: list[_Bucket]) -> DataFrame:
     return (
         join_on(values, F.broadcast(bounds), ["series", "coarse"], "inner")
         .where("value BETWEEN low AND high")
-        .withColumn("part", F.expr(f"floor((value - low) / (high - low) * {SUBDIVISIONS})"))
+        .withColumn("part", F.expr(_part_sql()))
+    )
+
+
+def _part_sql() -> str:
+    return f"floor((value - low) / (high - low) * {SUBDIVISIONS})"
+
+
+def grouped_order_statistics(
+    values: DataFrame, by: Sequence[str], wanted_ranks: Sequence[str], refine: bool = True
+) -> DataFrame:
+    """Select from a table of `by` and non-null finite `value`. Gives `by`, `size`, `rank`, `value`.
+
+    The wanted ranks are SQL over the group's `size`. Refining may be turned off once
+    `has_hot_group` has shown that every group's distinct values can simply be sorted.
+    """
+    keys = [f"key_{index}" for index in range(len(by))]
+    coarse = F.expr(by_magnitude(32) if refine else "value")
+    values = values.select(*by, "value").toDF(*keys, "value").withColumn("coarse", coarse)
+
+    def holding_a_rank(buckets: DataFrame, parent: Sequence[str]) -> DataFrame:
+        siblings = Window.partitionBy(*parent).orderBy("low").rowsBetween(Window.unboundedPreceding, 0)
+        return (
+            buckets.withColumn("below", F.col("below") + F.sum("n").over(siblings) - F.col("n"))
+            .where(" OR ".join(f"{rank} BETWEEN below + 1 AND below + n" for rank in wanted_ranks))
+            .drop("part")
+        )
+
+    whole = Window.partitionBy(*keys).orderBy("low").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start = {"size": F.sum("n").over(whole), "below": F.lit(0)}
+    levels = [holding_a_rank(_tally(values, *keys, "coarse").withColumns(start), keys)]
+    while refine:
+        levels[-1] = checkpoint(levels[-1])
+        undecided = levels[-1].where("low < high")
+        if not (size := measure_bytes(undecided)):
+            break
+        finer = (
+            join_by_size(values, undecided, [*keys, "coarse"], size, "inner")
+            .where("value BETWEEN low AND high")
+            .withColumn("part", F.expr(f"if(n <= {EXACT_BUCKET_ROWS}, value, {_part_sql()})"))
+        )
+        levels.append(holding_a_rank(_tally(finer, *keys, "coarse", "size", "below", "part"), [*keys, "below"]))
+
+    return (
+        reduce(lambda first, second: first.unionByName(second), levels)
+        .withColumn("rank", F.expr(f"explode(array_distinct(array({', '.join(wanted_ranks)})))"))
+        .where("low = high AND rank BETWEEN below + 1 AND below + n")
+        .select(*keys, "size", "rank", "low")
+        .toDF(*by, "size", "rank", "value")
     )

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fitwright.operators import ordering
+from fitwright.operators import ordering, selection
 from fitwright.session import build_session
 
 
@@ -44,3 +44,4 @@ def any_group_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPat
     if request.param == "large groups":
         request.getfixturevalue("many_slices")
         monkeypatch.setattr(ordering, "GROUP_ROWS", (0, 0))
+        monkeypatch.setattr(selection, "EXACT_BUCKET_ROWS", 5)

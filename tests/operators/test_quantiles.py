@@ -15,6 +15,12 @@ from tests.helpers import by_key, table_of
 POINTS = [0, 0.05, 0.3, Fraction(1, 3), 0.5, 0.925, 1]
 
 
+def interpolate(values: pd.Series, point) -> float:
+    ordered, position = sorted(values), Fraction(str(point)) * (len(values) - 1)
+    lower, upper = Fraction(ordered[math.floor(position)]), Fraction(ordered[math.ceil(position)])
+    return float(lower + (upper - lower) * (position % 1))
+
+
 @pytest.fixture(scope="module")
 def awkward() -> pd.DataFrame:
     random, n = np.random.default_rng(1), 6001
@@ -65,11 +71,12 @@ def test_a_probability_outside_zero_and_one_is_refused(spark):
 
 def test_grouped_quantiles_with_a_hot_group_and_a_null_one(spark, awkward, any_group_size):
     groups = np.random.default_rng(2).choice(["hot"] * 30 + [None, *"abcdefghij"], len(awkward))
-    columns = ["signed", "mostly_one_value", "with_gaps"]
+    columns = list(awkward)
     table = table_of(spark, awkward.assign(group=groups))
     found = grouped_quantiles(table, ["group"], columns, {f"q{i}": point for i, point in enumerate(POINTS)})
     result = by_key(found.fillna("none"), "group", "column_name")
     cells = awkward.replace(np.inf, np.nan).assign(group=pd.Series(groups).fillna("none")).melt("group", columns)
-    assert len(result) == 36
+    assert len(result) == 12 * len(columns)
     for key, values in cells.dropna().groupby(["group", "variable"]).value:
-        assert result.loc[key].tolist() == pytest.approx([len(values), *np.quantile(values, list(map(float, POINTS)))])
+        expected = [len(values), *(interpolate(values, point) for point in POINTS)]
+        assert result.loc[key].tolist() == pytest.approx(expected, rel=1e-13, abs=math.ulp(0.0)), key
