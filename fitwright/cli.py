@@ -1,4 +1,4 @@
-"""The command line: list the ready-made plans, or run one from input tables to an output folder."""
+"""List the ready-made jobs, run one from input tables to an output folder, or start a stream."""
 
 import argparse
 import inspect
@@ -6,27 +6,63 @@ from collections.abc import Sequence
 
 from fitwright.plans import catalog
 from fitwright.session import build_session
+from fitwright.sources.tables import stream_table
+from fitwright.streaming import adverts, decisions
+from fitwright.streaming.sinks import StreamFolder
+
+# Each streaming job with the table whose rows it takes.
+STREAMS = {
+    "answer_advice_requests": (decisions.answer_advice_requests, "advice_requests"),
+    "keep_premiums_current": (decisions.keep_premiums_current, "policy_requests"),
+    "profile_adverts": (adverts.profile_adverts, "car_ads"),
+    "score_adverts": (adverts.score_adverts, "car_ads"),
+    "update_price_model": (adverts.update_price_model, "car_ads"),
+}
+
+# A feed's state can outgrow the executors' memory, so it is kept on disk.
+_STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by the arguments, or by those of the process."""
-    plans = catalog()
     parser = argparse.ArgumentParser(prog="fitwright", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe every plan")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="name and describe every plan and stream").set_defaults(command=_list)
+
     run = commands.add_parser("run", help="run one plan")
-    run.add_argument("plan", choices=sorted(plans), metavar="PLAN")
+    run.add_argument("plan", choices=sorted(catalog()), metavar="PLAN")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--output", help="a new folder for `result` and the reports; else rows are shown")
-    run.add_argument("--master", help="a Spark master such as local[8]; not needed under spark-submit")
+    run.set_defaults(command=_run)
+
+    stream = commands.add_parser("stream", help="start or resume one streaming job")
+    stream.add_argument("job", choices=STREAMS, metavar="JOB")
+    stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
+    stream.add_argument("--output", required=True, help="the folder for the job's table and progress")
+    stream.add_argument("--interval", help='keep running with a batch every so often, such as "1 minute"')
+    stream.add_argument("--files-per-batch", type=int, help="the most files to take in one batch")
+    stream.add_argument("--model", help="the saved model for score_adverts")
+    stream.set_defaults(command=_stream)
+
+    for command in (run, stream):
+        command.add_argument("--master", help="a Spark master such as local[8]; not needed under spark-submit")
     options = parser.parse_args(arguments)
+    options.command(options)
 
-    if options.command == "list":
-        for name, plan in sorted(plans.items()):
-            print(f"{name:32}{inspect.getdoc(plan).splitlines()[0]}")
-        return
 
-    plan = plans[options.plan]
+def _list(_: argparse.Namespace) -> None:
+    jobs = dict(sorted(catalog().items())) | {name: job for name, (job, _) in STREAMS.items()}
+    for name, job in jobs.items():
+        kind = "(stream) " if name in STREAMS else ""
+        print(f"{name:32}{kind}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    plan = catalog()[options.plan]
     delivers = "output_dir" in inspect.signature(plan).parameters
     spark = build_session(options.plan, options.master)
     result = plan(spark, options.data, options.output) if delivers else plan(spark, options.data)
@@ -34,3 +70,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(f"{options.output}/result")
     else:
         result.show(truncate=False)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    job, table = STREAMS[options.job]
+    model = [options.model] if "model_path" in inspect.signature(job).parameters else []
+    if None in model:
+        raise SystemExit(f"{options.job} needs --model.")
+    spark = build_session(options.job, options.master, _STREAM_SETTINGS)
+    rows = stream_table(spark, options.inbox, table, options.files_per_batch)
+    job(rows, StreamFolder(spark, options.output, options.interval), *model).awaitTermination()

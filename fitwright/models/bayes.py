@@ -4,10 +4,9 @@ The counts per level stay a table, so a feature may have any number of levels. E
 the model is a few numbers per class.
 """
 
-import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +18,7 @@ from fitwright.functions.vectors import argmax
 from fitwright.models.classes import per_class
 from fitwright.operators.frames import coerce_numeric, stack_columns
 from fitwright.operators.joins import LevelTable
+from fitwright.sources.parameters import load_parameters, save_parameters
 from fitwright.sources.scratch import checkpoint
 from fitwright.sources.tables import small_table
 
@@ -158,17 +158,16 @@ class NaiveBayes:
             f"feature string, label {self.class_type}, mean double, sd double",
         )
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
-        summary = {f.name: getattr(self, f.name) for f in fields(self) if f.name != "counts"}
         self.counts.table.write.parquet(f"{path}/counts")
-        spark = self.counts.table.sparkSession
-        small_table(spark, [[json.dumps(summary)]], "summary string").write.parquet(f"{path}/summary")
+        summary = {name: value for name, value in vars(self).items() if name != "counts"}
+        save_parameters(spark, f"{path}/summary", summary)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read the model that `save` wrote."""
-        summary = json.loads(spark.read.parquet(f"{path}/summary").first().summary)
+        summary = load_parameters(spark, f"{path}/summary")
         counts = spark.read.schema(_COUNTS_SCHEMA).parquet(f"{path}/counts")
         return cls(**summary, counts=LevelTable.measure(counts))
 

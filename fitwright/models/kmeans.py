@@ -8,6 +8,7 @@ a sample first (Bradley and Fayyad 1998), which leaves only a few passes to make
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from fitwright.functions.vectors import argmin, squared_distance
 from fitwright.operators.blocks import Blocks, add_each, cached_blocks, to_matrix
 from fitwright.operators.frames import apply_per_task, complete_numeric
 from fitwright.operators.splits import SEED
+from fitwright.sources.parameters import load_parameters, save_parameters
 from fitwright.sources.scratch import checkpoint
 from fitwright.sources.tables import small_table
 
@@ -65,6 +67,16 @@ class Clustering:
             f"cluster int, n bigint, {features}within_ss double",
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the clustering to a new folder."""
+        save_parameters(spark, path, vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read the clustering that `save` wrote."""
+        saved = load_parameters(spark, path)
+        return cls(tuple(saved.pop("columns")), **{name: np.array(values) for name, values in saved.items()})
+
 
 def kmeans_from(
     df: DataFrame, columns: Sequence[str], centres: Sequence, max_iterations: int = MAX_ITERATIONS

@@ -24,6 +24,7 @@ from fitwright.operators.moments import Moments
 from fitwright.operators.normality import SMALLEST_P_VALUE
 from fitwright.operators.prepare.discretize import discretize
 from fitwright.operators.quantiles import quantiles
+from fitwright.sources.parameters import load_parameters, save_parameters
 from fitwright.sources.tables import small_table
 
 # A share of variance below this is rounding error, so what is left is exactly determined.
@@ -167,6 +168,17 @@ class LinearModel:
             .withColumn("cooks_distance", influence)
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        save_parameters(spark, path, vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read the model that `save` wrote."""
+        saved = load_parameters(spark, path)
+        arrays = {name: np.array(saved.pop(name)) for name in ("means", "slopes", "whitening")}
+        return cls(predictors=tuple(saved.pop("predictors")), **arrays, **saved)
+
 
 def coefficient_table(
     spark: SparkSession, models: Mapping[str, LinearModel], alpha: float = 0.05

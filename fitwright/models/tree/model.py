@@ -1,6 +1,5 @@
 """A fitted decision tree: predicting with it, pruning it further, describing and storing it."""
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from fitwright.functions.columns import double_sql, quoted, text_sql
 from fitwright.models.tree.nodes import Node, Nodes, Split, depth_of, prune
 from fitwright.operators.quantiles import exact_fraction
+from fitwright.sources.parameters import load_parameters, save_parameters
 from fitwright.sources.tables import small_table
 
 
@@ -98,13 +98,12 @@ class DecisionTree:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the tree to a new folder."""
-        text = json.dumps([self.features, self.levels, list(self.nodes.items())])
-        small_table(spark, [[text]], "tree string").write.parquet(path)
+        save_parameters(spark, path, [self.features, self.levels, list(self.nodes.items())])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read the tree that `save` wrote."""
-        features, levels, nodes = json.loads(spark.read.parquet(path).first().tree)
+        features, levels, nodes = load_parameters(spark, path)
         return cls(
             features,
             levels,

@@ -15,7 +15,7 @@ from fitwright.operators.joins import join_on
 from fitwright.sources.scratch import checkpoint
 
 # A group below the first size is never worth slicing, and one above the second always is.
-GROUP_ROWS = (10_000, 100_000)
+GROUP_ROWS = (25_000, 100_000)
 
 _NARROW_INTEGERS = ("tinyint", "smallint", "int")
 

@@ -1,6 +1,5 @@
 """Fitted preparation steps in order, saved so that later data is treated exactly alike."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Self, get_args
@@ -13,7 +12,7 @@ from fitwright.operators.prepare.encode import Codes
 from fitwright.operators.prepare.impute import FillNumbers, FillText
 from fitwright.operators.prepare.scale import Scale
 from fitwright.operators.prepare.winsorize import Clamp
-from fitwright.sources.tables import small_table
+from fitwright.sources.parameters import load_parameters, save_parameters
 
 Step = FillNumbers | FillText | Clamp | Scale | Bins | Codes
 
@@ -39,16 +38,14 @@ class Recipe:
             if isinstance(step, Codes):
                 step.levels.table.write.parquet(f"{path}/levels-{position}")
             settings = {"columns": step.columns} if isinstance(step, Codes) else asdict(step)
-            rows.append((position, type(step).__name__, json.dumps(settings)))
-        steps = small_table(spark, rows, "position int, kind string, settings string")
-        steps.coalesce(1).write.parquet(f"{path}/steps")
+            rows.append((type(step).__name__, settings))
+        save_parameters(spark, f"{path}/steps", rows)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read the steps that `save` wrote."""
         steps = []
-        for position, kind, text in sorted(spark.read.parquet(f"{path}/steps").collect()):
-            settings = json.loads(text)
+        for position, (kind, settings) in enumerate(load_parameters(spark, f"{path}/steps")):
             if kind == Codes.__name__:
                 stored = spark.read.parquet(f"{path}/levels-{position}")
                 settings["levels"] = LevelTable.measure(stored)

@@ -9,6 +9,7 @@ from fitwright.models.bayes import NaiveBayes
 from fitwright.operators.normality import check_normality
 from fitwright.operators.prepare.discretize import Bins, bin_points
 from fitwright.operators.prepare.impute import FillNumbers
+from fitwright.operators.prepare.recipe import Recipe
 from fitwright.operators.quantiles import quantiles
 from fitwright.operators.roc import area_under, best_threshold, roc_points
 from fitwright.operators.splits import split_stratified
@@ -73,12 +74,14 @@ def _score(
     numbers = list(bin_counts)
     rows = labelled.select(key, "actual", *categories, *numbers, *normal)
     found = quantiles(rows, numbers, {0.5, *bin_points(*bin_counts.values())}, fill_gaps)
-    filled = FillNumbers.medians(found, numbers).apply(rows) if fill_gaps else rows
     bins = Bins.equal_frequency(found, bin_counts)
-    prepared = output.write("features", split_stratified(bins.apply(filled), "actual", key))
+    recipe = Recipe([FillNumbers.medians(found, numbers), bins] if fill_gaps else [bins])
+    output.save("recipe", recipe)
+    prepared = output.write("features", split_stratified(recipe.apply(rows), "actual", key))
     output.report("bins", bins.sizes, prepared)
 
     model = NaiveBayes.fit(prepared.where("in_train"), "actual", [*categories, *numbers], normal)
+    output.save("model", model)
     output.report("priors", model.prior_table)
     output.report("likelihoods", model.likelihood_table)
     if normal:

@@ -73,6 +73,8 @@ def _cluster_places(
     output.report("correlations", _correlations_around_drop, scaled, scale.usable_columns, features)
 
     fits = kmeans_fit(scaled, features, "row_id")
+    output.save("recipe", Recipe([*cleaning.steps, scale]))
+    output.save("model", fits[CLUSTERS])
     output.report("elbow", elbow_table, output.spark, fits)
     clustered = output.write("clusters", fits[CLUSTERS].assign(scaled.select("row_id", *measures)))
     output.report("cluster_quality", grouping_quality, clustered, "cluster", features)

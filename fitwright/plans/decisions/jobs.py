@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fitwright.plans.decisions.requests import advice_requests, policy_requests
-from fitwright.plans.decisions.rulebooks import AIRCON, INSURANCE, RENTAL, ROOF, Rulebook
+from fitwright.rulebooks.aircon import AIRCON
+from fitwright.rulebooks.insurance import INSURANCE
+from fitwright.rulebooks.rental import RENTAL
+from fitwright.rulebooks.roof import ROOF
+from fitwright.rulebooks.rulebook import Rulebook
 from fitwright.sources.outputs import JobOutput
 
 

@@ -14,7 +14,10 @@ from fitwright.operators.rules import (
     rule_forall,
 )
 from fitwright.plans.decisions.requests import advice_requests, policy_requests
-from fitwright.plans.decisions.rulebooks import AIRCON, INSURANCE, RENTAL, ROOF, leaks_at
+from fitwright.rulebooks.aircon import AIRCON
+from fitwright.rulebooks.insurance import INSURANCE
+from fitwright.rulebooks.rental import RENTAL
+from fitwright.rulebooks.roof import ROOF, leaks_at
 from fitwright.sources.records import conform_facts
 from fitwright.sources.tables import load_table
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.plans.decisions.rulebooks import INSURANCE
+from fitwright.rulebooks.insurance import INSURANCE
 from fitwright.sources.tables import load_table
 
 

@@ -190,7 +190,7 @@ def _compare_runs(
     metrics = output.write("test_metrics", test.groupBy("run").agg(*scores))
     best = best_by(metrics, "accuracy" if classes else "error", "run", bool(classes)).first()
     best_run = best.run if best else 1
-    runs[best_run - 1].network.save(output.spark, output.path("best_network"))
+    output.save("best_network", runs[best_run - 1].network)
     columns = ("learning_rate", "hidden_units", "actual", "in_train", "predicted", "iterations")
     return scored.select("run", "line_id", *columns, (F.col("run") == best_run).alias("is_best"))
 

@@ -126,6 +126,7 @@ def _compare_models(
     moments = Moments.of(training, columns)
     fits = {name: LinearModel.from_moments(moments, "actual", own) for name, own in models.items()}
     *_, final = predictions
+    output.save("model", fits[final])
     scored = prepared.select(
         key, "actual", "in_train", *(fits[m].prediction().alias(c) for m, c in predictions.items())
     )

@@ -85,10 +85,10 @@ def _compare_trees(
     trees = {"default": grown.pruned(DEFAULT_CP), "tuned": grown.pruned(curve.best)}
     for name, tree in trees.items():
         output.report(f"{name}_tree", tree.node_table, spark)
+    output.save("model", trees["tuned"])
 
     predictions = (tree.prediction().alias(f"predicted_{name}") for name, tree in trees.items())
     scored = prepared.select(key, "actual", "fold", F.lit(curve.best).alias("cp"), *predictions)
     result = output.write("predictions", scored)
     report_classifiers(output, result.where("fold = 0"), {name: f"predicted_{name}" for name in trees})
-    trees["tuned"].save(spark, output.path("model"))
     return result

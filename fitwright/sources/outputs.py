@@ -8,6 +8,7 @@ from typing import Any, Self
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from fitwright.sources.parameters import Saveable
 from fitwright.sources.scratch import new_folder
 
 CONCURRENT_REPORTS = 4
@@ -43,12 +44,14 @@ class JobOutput:
         self, name: str, table: DataFrame | Callable[..., DataFrame], *args: Any, **kwargs: Any
     ) -> None:
         """Write a table, or the result of `table(*args, **kwargs)`, without waiting for it."""
+        self._start(lambda: self._store(name, table if isinstance(table, DataFrame) else table(*args, **kwargs)))
 
-        @inheritable_thread_target(self.spark)
-        def deliver() -> None:
-            self._store(name, table if isinstance(table, DataFrame) else table(*args, **kwargs))
+    def save(self, name: str, model: Saveable) -> None:
+        """Save a model or recipe without waiting for it."""
+        self._start(lambda: model.save(self.spark, self.path(name)))
 
-        self._reports.append(self._pool.submit(deliver))
+    def _start(self, work: Callable[[], None]) -> None:
+        self._reports.append(self._pool.submit(inheritable_thread_target(self.spark)(work)))
 
     def _store(self, name: str, table: DataFrame) -> None:
         # A table of model-sized values would otherwise be spread over one file per core.

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fitwright.plans.decisions.rulebooks import AIRCON, INSURANCE, RENTAL, ROOF
+from fitwright.rulebooks.aircon import AIRCON
+from fitwright.rulebooks.insurance import INSURANCE
+from fitwright.rulebooks.rental import RENTAL
+from fitwright.rulebooks.roof import ROOF
 from fitwright.streaming.sinks import LatestByKey, StreamFolder
 
 # The outputs that are published for each kind of request, as `<kind>_<output>`.

@@ -38,7 +38,7 @@ def test_bayes_floors_zero_likelihoods_and_skips_gaps_and_unseen_levels(spark, f
 
 
 def test_bayes_smoothing_survives_saving(spark, fruit, tmp_path):
-    NaiveBayes.fit(fruit, "kind", ["colour"], laplace=1).save(str(tmp_path))
+    NaiveBayes.fit(fruit, "kind", ["colour"], laplace=1).save(spark, str(tmp_path))
     loaded = NaiveBayes.load(spark, str(tmp_path))
     assert posteriors(spark, loaded, "red") == shares(0.4 * 2 / 4, 0.4 * 1 / 3, 0.2 * 2 / 3)
 

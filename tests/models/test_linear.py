@@ -56,6 +56,12 @@ def test_moments_of_parts_add_up_to_those_of_the_whole_after_saving(spark, table
     assert (nothing + first + second).scatter == pytest.approx(moments.scatter)
 
 
+def test_a_saved_model_has_the_same_coefficients(spark, moments, tmp_path):
+    model = LinearModel.from_moments(moments, "noisy", ["a", "b"])
+    model.save(spark, f"{tmp_path}/model")
+    assert LinearModel.load(spark, f"{tmp_path}/model").coefficients() == model.coefficients()
+
+
 def test_a_row_that_decides_its_own_fit_has_no_standardised_residual(spark):
     lone = small_table(spark, [(0, 1), (0, 2), (0, 3), (1, 9)], "x double, y double")
     diagnosed = LinearModel.fit(lone, "y", ["x"]).diagnose(lone).select("y", "leverage", "std_residual")

@@ -5,8 +5,11 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
+from fitwright.models.bayes import NaiveBayes
+from fitwright.operators.prepare.recipe import Recipe
 from fitwright.plans.bayes.jobs import car_price_bayes, trip_route_bayes, wine_price_bayes
 from fitwright.plans.datasets import TRIP_MEASURES
+from fitwright.sources.tables import load_table
 from tests import brute_force
 from tests.helpers import as_numbers, by_key, read_output, read_table
 from tests.plans.checks import assert_delivers, assert_reports_test_scores, assert_stratified
@@ -48,6 +51,10 @@ def test_car_scores_and_cut_off(spark, data_dir, tmp_path):
     result = by_key(car_price_bayes(spark, data_dir, tmp_path), "ad_id")
     check_job(result, tmp_path, features, ads.price > ads.price.quantile(0.85))
 
+    recipe, model = Recipe.load(spark, f"{tmp_path}/recipe"), NaiveBayes.load(spark, f"{tmp_path}/model")
+    again = by_key(model.score(recipe.apply(load_table(spark, data_dir, "car_ads"))), "ad_id")
+    assert again.posterior[result.index].equals(result.posterior)
+
 
 def test_a_normal_measure_keeps_its_values_and_the_others_are_binned(spark, data_dir, tmp_path):
     trips = read_table(data_dir, "trips").dropna(subset="congestion")

@@ -6,9 +6,12 @@ import pytest
 from numpy.testing import assert_allclose
 from pandas.testing import assert_frame_equal
 
+from fitwright.models.kmeans import Clustering
+from fitwright.operators.prepare.recipe import Recipe
 from fitwright.plans.clustering.jobs import happiness_2016_clustering, happiness_2017_clustering
 from fitwright.plans.clustering.queries import kmeans_elbow, kmeans_given_start
 from fitwright.plans.datasets import HAPPINESS_MEASURES
+from fitwright.sources.tables import load_table
 from tests import brute_force
 from tests.helpers import by_key, read_output, read_table
 from tests.plans.checks import assert_delivers
@@ -51,6 +54,10 @@ def test_places_are_prepared_and_well_clustered(spark, data_dir, tmp_path, job,
     sizes = read_output(tmp_path, "cluster_profile").set_index("attribute").loc["freq"]
     assert sizes.tolist() == [str(size) for size in np.bincount(clusters)[1:]]
 
+    recipe, model = Recipe.load(spark, f"{tmp_path}/recipe"), Clustering.load(spark, f"{tmp_path}/model")
+    again = by_key(model.assign(recipe.apply(load_table(spark, data_dir, "happiness_scores"))), "row_id")
+    assert (again.cluster[result.index] == clusters).all()
+
 
 def test_a_given_start_is_reproduced_exactly(spark, data_dir):
     features = ["income", "credit_limit", "age", "balance"]

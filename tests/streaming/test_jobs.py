@@ -82,7 +82,7 @@ def test_a_request_is_answered_once_however_late_it_is_repeated(spark, tmp_path)
 def test_streamed_scores_equal_batch_scores(spark, tmp_path):
     history = small_table(spark, [("a", True), ("a", False), ("b", False)], "mark string, high boolean")
     model, path = NaiveBayes.fit(history, "high", ["mark"]), str(tmp_path / "model")
-    model.save(path)
+    model.save(spark, path)
     feed = Feed(spark, tmp_path, "car_ads")
     for ad_id, mark in enumerate(["a", None, "b"]):
         feed.deliver(dict(ad_id=ad_id, mark=mark))

@@ -1,14 +1,18 @@
 """The command line."""
 
-from fitwright.cli import main
+import pytest
+
+from fitwright.cli import STREAMS, main
 from fitwright.plans import catalog
+from fitwright.sources.tables import load_table
+from fitwright.streaming.adverts import fit_high_price_model
 from tests.helpers import read_output
 
 
 def test_every_plan_is_listed_with_a_description(capsys):
     main(["list"])
     described = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert described.keys() == catalog().keys()
+    assert described.keys() == catalog().keys() | STREAMS.keys()
 
 
 def test_a_run_delivers_the_result_beside_the_reports(spark, data_dir, tmp_path):
@@ -22,3 +26,14 @@ def test_a_run_delivers_the_result_beside_the_reports(spark, data_dir, tmp_path)
 def test_a_run_without_an_output_folder_shows_rows(spark, data_dir, capsys):
     main(["run", "sorted_head_and_tail", "--data", data_dir])
     assert "sort_position" in capsys.readouterr().out
+
+
+def test_a_stream_works_off_its_inbox(spark, data_root, tmp_path):
+    ads = load_table(spark, str(data_root / "sf0.001"), "car_ads")
+    ads.write.parquet(f"{tmp_path}/inbox")
+    fit_high_price_model(ads).save(spark, f"{tmp_path}/model")
+    command = ["stream", "score_adverts", "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/job"]
+    with pytest.raises(SystemExit):
+        main(command)
+    main([*command, "--model", f"{tmp_path}/model"])
+    assert len(read_output(tmp_path, "job/table")) == ads.count()

@@ -2,7 +2,10 @@
 
 import pytest
 
-from fitwright.plans.decisions.rulebooks import AIRCON, INSURANCE, RENTAL, ROOF
+from fitwright.rulebooks.aircon import AIRCON
+from fitwright.rulebooks.insurance import INSURANCE
+from fitwright.rulebooks.rental import RENTAL
+from fitwright.rulebooks.roof import ROOF
 from fitwright.sources.tables import small_table
 from tests.helpers import physical_plan, rows
 
