@@ -88,5 +88,7 @@ def apply_per_task(
     The groups are dealt out evenly. Hashing would leave cores idle, and adaptive execution would
     merge the groups into one task because they hold few bytes.
     """
-    tasks = min(n_groups, 4 * df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(n_groups, max(usual, 4 * spark.sparkContext.defaultParallelism))
     return df.repartitionById(tasks, group).groupBy(group).applyInArrow(task, schema)

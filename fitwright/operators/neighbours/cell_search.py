@@ -1,6 +1,7 @@
 """What a task does with one cell: compare the queries sent to it with the cell's candidates."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from fitwright.operators.blocks import vectors_to_matrix
 from fitwright.operators.neighbours.cells import Cells
 
 LEAF_POINTS = 160
+_QUERIES_AT_ONCE = 8192
 _QUERIES_PER_PRODUCT = 256
 
 RESULT_SCHEMA = """
@@ -19,12 +21,31 @@ RESULT_SCHEMA = """
 
 def search_cell(queries: pa.Table, candidates: pa.Table, k: int, tolerance: float) -> pa.Table:
     """Every query with its narrowed radius and the candidates `found` inside it."""
-    query = candidate = np.empty(0, int)
-    squared, radius = np.empty(0), queries["radius"]
-    if queries.num_rows and candidates.num_rows:
-        search = _Search(queries, candidates, k, tolerance)
-        (query, candidate, squared), radius = search.run(), search.radius
-
+    if not (queries.num_rows and candidates.num_rows):
+        return _result(queries, candidates, np.empty(0, int), np.empty(0, int), np.empty(0), queries["radius"])
+    points = vectors_to_matrix(candidates["point"])
+    leaves = Cells.fit(points, max(1, len(points) // LEAF_POINTS).bit_length() - 1)
+    folds = candidates["fold"].to_numpy()
+    members = dict(_by_leaf(np.arange(len(points)), leaves.home(points)))
+    cell = _Cell(points, np.where(folds == 0, -1, folds), leaves, members)
+
+    # Queries that lie together visit the same leaves, so they are searched together.
+    queries = queries.take(np.argsort(leaves.home(vectors_to_matrix(queries["point"]))))
+    results = []
+    for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):
+        part = queries.slice(start, _QUERIES_AT_ONCE)
+        results.append(_result(part, candidates, *_Search(part, cell, k, tolerance).run()))
+    return pa.concat_tables(results)
+
+
+def _result(
+    queries: pa.Table,
+    candidates: pa.Table,
+    query: np.ndarray,
+    candidate: np.ndarray,
+    squared: np.ndarray,
+    radius: np.ndarray,
+) -> pa.Table:
     chosen = candidates.select(["point_id", "label", "weight"]).take(candidate)
     neighbours = pa.StructArray.from_arrays(
         [*(column.combine_chunks() for column in chosen.columns), squared],
@@ -35,27 +56,32 @@ def search_cell(queries: pa.Table, candidates: pa.Table, k: int, tolerance: floa
     return pa.table({**asked, "radius": radius, "found": pa.ListArray.from_arrays(offsets, neighbours)})
 
 
+class _Cell(NamedTuple):
+    """A cell's candidates, divided into leaves once more, and the fold that may not see each."""
+
+    candidates: np.ndarray
+    closed_to: np.ndarray
+    leaves: Cells
+    members: dict[int, np.ndarray]
+
+
 class _Search:
-    """The cell is divided into leaves once more. A query's radius always bounds its k-th distance.
+    """The search of some queries. A query's radius always bounds its k-th distance.
 
     Pairs are shortlisted by fast matrix products, each with a lower and an upper bound on its
     squared distance that allow for rounding. Only the pairs that last are measured exactly.
     """
 
-    def __init__(self, queries: pa.Table, candidates: pa.Table, k: int, tolerance: float):
+    def __init__(self, queries: pa.Table, cell: _Cell, k: int, tolerance: float):
         self.k, self.tolerance = k, tolerance
         self.queries = vectors_to_matrix(queries["point"])
         self.query_folds = queries["fold"].to_numpy()
         self.radius = queries["radius"].to_numpy().copy()
-        self.candidates = vectors_to_matrix(candidates["point"])
-        folds = candidates["fold"].to_numpy()
-        self.closed_to = np.where(folds == 0, -1, folds)
-        self.leaves = Cells.fit(self.candidates, max(1, len(folds) // LEAF_POINTS).bit_length() - 1)
-        self.members = dict(_by_leaf(np.arange(len(folds)), self.leaves.home(self.candidates)))
+        self.candidates, self.closed_to, self.leaves, self.members = cell
         self.pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0))]
 
-    def run(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, candidate and squared distance of the pairs inside the radii, by query."""
+    def run(self) -> tuple[np.ndarray, ...]:
+        """The query, candidate and squared distance of the pairs found, by query; then the radii."""
         self._visit(np.arange(len(self.queries)), self.leaves.home(self.queries))
         row, leaf, distance = self.leaves.others_within(self.queries, self.radius + self.tolerance)
         # The nearest leaves narrow the radius so much that most of the others need no visit.
@@ -69,7 +95,7 @@ class _Search:
         query, candidate = np.divmod(np.sort(query * len(self.candidates) + candidate), len(self.candidates))
         squared = _squared_norms(self.queries[query] - self.candidates[candidate])
         self.pairs = [(query, candidate, squared, squared)]
-        return self._narrow()
+        return *self._narrow(), self.radius
 
     def _visit(self, rows: np.ndarray, leaves: np.ndarray) -> None:
         for leaf, visitors in _by_leaf(rows, leaves):

@@ -31,6 +31,7 @@ def knn_join(
     offered = locate(complete_numeric(candidates, columns), point, is_query=False)
     points = distinct_points(asking, offered)
     neighbours = _members(offered, points, candidate_key or key).toDF("neighbour_id", "other")
+    # Salt spreads a point's many copies. Adaptive execution splits a neighbour of very many queries.
     pairs = salted_join(neighbours, nearest_points(points, k), ["neighbour_id"], "inner")
     return salted_join(_members(asking, points, key), pairs, ["point_id"], "inner").select(
         F.col("id").alias(key),

@@ -34,7 +34,6 @@ LARGEST_CELL = 32_768
 # In many dimensions a task compares most of a cell, so an approximate search keeps cells smaller.
 LARGEST_APPROXIMATE_CELL = 4096
 QUERIES_PER_LANE = 200_000
-_QUERIES_AT_ONCE = 8192
 _FEWEST_CELLS = 8
 _MAX_DEPTH = 17
 _SAMPLE_SIZE = 4096
@@ -99,12 +98,9 @@ def nearest_points(
     return _ranked(found, k, tolerance)
 
 
-def _sample(points: DataFrame, n_points: int, size: int) -> DataFrame:
-    return points.where(F.pmod("digest", n_points) < size)
-
-
 def _sampled_matrix(points: DataFrame, n_points: int, size: int) -> np.ndarray:
-    sample = _sample(points, n_points, size).select("point", "digest")
+    """About `size` of the points, the same ones on every run. They only guide the search."""
+    sample = points.where(F.pmod("digest", n_points) < size).select("point", "digest")
     return vectors_to_matrix(sample.toArrow().sort_by("digest")["point"])
 
 
@@ -146,9 +142,7 @@ class _CellSearch:
 
         def search_lane(lane: pa.Table) -> pa.Table:
             asking, offered = lane.filter(pc.field("weight") == 0), lane.filter(pc.field("weight") > 0)
-            starts = range(0, max(1, asking.num_rows), _QUERIES_AT_ONCE)
-            parts = (asking.slice(start, _QUERIES_AT_ONCE) for start in starts)
-            return pa.concat_tables(search_cell(part, offered, k, tolerance) for part in parts)
+            return search_cell(asking, offered, k, tolerance)
 
         def send(points: DataFrame, task: Callable) -> DataFrame:
             sent = points.selectExpr("point_id", "point", "fold", "label", "bigint(weight)", "radius")

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import as_column
@@ -65,14 +65,17 @@ def _limit_overall(numbers: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _limit_per_group(numbers: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Add each column's last tested key in the row's group, or null if it is tested whole."""
-    keys, refine = _keys_of_values(numbers, columns, by), has_hot_group(numbers, by)
-    selected = grouped_order_statistics(keys, [*by, "series"], [str(MAX_TESTED)], refine)
-    last_keys = (
-        F.max(F.when(F.col("series") == name, F.col("value"))).alias(f"_last_{index}")
-        for index, name in enumerate(columns)
-    )
-    return attach(numbers, selected.groupBy(*by).agg(*last_keys), by)
+    """Add each column's last tested key in the row's group, or null if the row comes before it."""
+    names = {f"_last_{index}": name for index, name in enumerate(columns)}
+    if not has_hot_group(numbers, by):
+        so_far = Window.partitionBy(*by).orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+        keys = {last: F.when(as_column(name).isNotNull(), F.col("_key")) for last, name in names.items()}
+        return numbers.withColumns(
+            {last: F.nth_value(key, MAX_TESTED, ignoreNulls=True).over(so_far) for last, key in keys.items()}
+        )
+    selected = grouped_order_statistics(_keys_of_values(numbers, columns, by), [*by, "series"], [str(MAX_TESTED)])
+    limits = (F.max(F.when(F.col("series") == name, F.col("value"))).alias(last) for last, name in names.items())
+    return attach(numbers, selected.groupBy(*by).agg(*limits), by)
 
 
 def _test_samples(samples: pa.Array) -> pa.Array:

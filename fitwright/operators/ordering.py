@@ -48,13 +48,11 @@ def scan_in_order(
         ranges = df.repartitionByRange(*by, *order_by).sortWithinPartitions(*by, *order_by)
         # The checkpoint pins the sampled range bounds, so that every later read sees these slices.
         marks = ("spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row", "0 AS _all")
-        stored = checkpoint(ranges.selectExpr("*", *marks))
-        slices = max(1, stored.rdd.getNumPartitions())
-        rows = stored.repartitionById(slices, "_slice")
-        inside = f"PARTITION BY {_listed(['_slice', *by])} ORDER BY _row"
+        rows = checkpoint(ranges.selectExpr("*", *marks))
+        inside, slices = f"PARTITION BY {_listed(['_slice', *by])} ORDER BY _row", rows.rdd.getNumPartitions()
     if slices > 1:
-        carried = _carried_over(stored, ["_all", *by], sums, previous)
-        rows = join_on(rows, F.broadcast(carried), ["_slice", "_all", *by])
+        carried = _carried_over(rows, ["_all", *by], sums, previous)
+        rows = join_on(rows.repartitionById(slices, "_slice"), F.broadcast(carried), ["_slice", "_all", *by])
 
     added = {}
     for name, column in zip(sums, map(quoted, sums)):

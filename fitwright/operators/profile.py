@@ -127,25 +127,19 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return cells.groupBy(*cells.columns).agg(F.count("*").alias("n"))
 
 
-def _counts_of_every_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Value counts plus a count of 0 per column, so an empty table still lists its columns."""
-    counts = value_counts(df, columns)
-    zeros = small_table(df.sparkSession, [(name, None, 0) for name in columns], counts.schema)
-    return counts.unionByName(zeros)
-
-
-def cardinality(
-    df: DataFrame, columns: Sequence[str], placeholders: Sequence[str] = BLANKS
-) -> DataFrame:
+def cardinality(df: DataFrame, columns: Sequence[str], placeholders: Sequence[str] = BLANKS) -> DataFrame:
     """Each column's exact `n_distinct`, with null as one value, and its `missing_share`."""
+    # A long text is shuffled as its SHA-256 digest, whose 64 characters no shorter text can equal.
+    shortened = "if(octet_length(string({x})) < 64, string({x}), sha2(string({x}), 256))"
+    counts = value_counts(df.withColumns({c: F.expr(shortened.format(x=quoted(c))) for c in columns}), columns)
+    even_if_empty = small_table(df.sparkSession, [(name, None, 0) for name in columns], counts.schema)
     missing = F.col("value").isNull() | F.col("value").isin(*placeholders)
-    n_missing = F.sum(F.when(missing, F.col("n")).otherwise(0))
     return (
-        _counts_of_every_column(df, columns)
+        counts.unionByName(even_if_empty)
         .groupBy("column_name")
         .agg(
             F.count_if(F.col("n") > 0).alias("n_distinct"),
-            F.try_divide(n_missing, F.sum("n")).alias("missing_share"),
+            F.try_divide(F.sum(F.col("n") * missing.cast("int")), F.sum("n")).alias("missing_share"),
         )
     )
 

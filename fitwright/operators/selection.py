@@ -6,7 +6,7 @@ pass divides only the buckets that still hide a wanted rank. Two passes serve mi
 about four serve trillions, and a series' number of buckets does not depend on its number of rows.
 
 `order_statistics` collects the buckets of a few series. `grouped_order_statistics` keeps them in
-tables, for any number of groups.
+tables, for any number of groups. Both read their input once per pass, so it must not change.
 """
 
 from collections import defaultdict

@@ -59,10 +59,12 @@ def test_long_columns_are_tested_on_their_first_5000_values(spark, by, any_group
     random = np.random.default_rng(5)
     table = pd.DataFrame({"id": range(9000), "team": "a", "full": random.normal(size=9000)})
     table["holes"] = table.full.where(random.random(9000) < 0.7)
-    found = check_normality(table_of(spark, table.sample(frac=1, random_state=0)), ["full", "holes"], "id", by)
+    table["sparse"] = table.full.where(random.random(9000) < 0.3)
+    columns = ["full", "holes", "sparse"]
+    found = check_normality(table_of(spark, table.sample(frac=1, random_state=0)), columns, "id", by)
+    tested = {name: table[name].dropna().to_numpy()[:5000] for name in columns}
     assert rows(found.select("column_name", "n_values", "n_tested", "w", "p_value")) == [
-        pytest.approx((name, table[name].count(), 5000, *shapiro_wilk(table[name].dropna().to_numpy()[:5000])))
-        for name in ("full", "holes")
+        pytest.approx((name, table[name].count(), len(own), *shapiro_wilk(own))) for name, own in tested.items()
     ]
 
 
