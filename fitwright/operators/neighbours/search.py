@@ -79,7 +79,8 @@ def nearest_points(
     """
     asking = points.where("is_query").withColumns({"weight": F.lit(0), "radius": F.lit(math.inf)})
     offered = points.where("weight > 0").withColumn("radius", F.lit(0.0))
-    n_queries, n_candidates = points.selectExpr("count_if(is_query)", "count_if(weight > 0)").first()
+    diagonal = "(max(array_max(point)) - min(array_min(point))) * sqrt(max(size(point)))"
+    n_queries, n_candidates, longest = points.selectExpr("count_if(is_query)", "count_if(weight > 0)", diagonal).first()
     if not (n_queries and n_candidates):
         return _ranked(points.sparkSession.createDataFrame([], RESULT_SCHEMA), k, tolerance)
 
@@ -95,7 +96,7 @@ def nearest_points(
         at_home = checkpoint(found)
         travelling = at_home.withColumns({"label": F.lit(0), "weight": F.lit(0)})
         found = at_home.unionByName(search.run(travelling, elsewhere))
-    return _ranked(found, k, tolerance)
+    return _ranked(found, k, tolerance, longest or 0.0)
 
 
 def _sampled_matrix(points: DataFrame, n_points: int, size: int) -> np.ndarray:
@@ -192,17 +193,18 @@ def _reach_for(recall: float, search: _CellSearch, queries: DataFrame) -> float:
     return float(np.quantile(needed, recall))
 
 
-def _ranked(found: DataFrame, k: int, tolerance: float) -> DataFrame:
-    def weight_in(order: str, start: str, end: str) -> str:
+def _ranked(found: DataFrame, k: int, tolerance: float, longest: float = math.inf) -> DataFrame:
+    """Rank the finds of every query. No distance is above `longest`."""
+
+    def weight_in(start: str, end: str) -> str:
+        order = "distance" if tolerance else "squared_distance"
         return f"sum(weight) OVER (PARTITION BY point_id ORDER BY {order} RANGE BETWEEN {start} AND {end})"
 
+    n_nearer = f"{weight_in('UNBOUNDED PRECEDING', 'CURRENT ROW')} - {weight_in('CURRENT ROW', 'CURRENT ROW')}"
     if tolerance:
-        # Subtracting the tolerance from a huge distance would change nothing, so there it is relative.
-        order = "if(distance < 1e6, distance, 1e6 + ln(distance / 1e6))"
-        n_nearer = f"coalesce({weight_in(order, 'UNBOUNDED PRECEDING', f'{tolerance!r}D PRECEDING')}, 0)"
-    else:
-        up_to_here = weight_in("squared_distance", "UNBOUNDED PRECEDING", "CURRENT ROW")
-        n_nearer = f"{up_to_here} - {weight_in('squared_distance', 'CURRENT ROW', 'CURRENT ROW')}"
+        clearly_nearer = f"coalesce({weight_in('UNBOUNDED PRECEDING', f'{tolerance!r}D PRECEDING')}, 0)"
+        # That one frame is enough, unless rounding could swallow the tolerance of a huge distance.
+        n_nearer = clearly_nearer if math.ulp(longest) < tolerance else f"least({n_nearer}, {clearly_nearer})"
     return (
         found.repartition("point_id")
         .select("point_id", F.inline("found"))

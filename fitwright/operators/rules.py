@@ -5,14 +5,13 @@
 A rule reads the fields of one record `r`, which are the columns of a row.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fitwright.functions.columns import as_column, first_case, sum_of
 from fitwright.operators.frames import evaluate_once
@@ -51,20 +50,24 @@ def _assigned_fields(rules: Sequence[Rule]) -> list[str]:
     return list(dict.fromkeys(name for rule in rules for name in rule.then))
 
 
-def _fire_first(
-    rules: Sequence[Rule], record: Record, schema: StructType
-) -> tuple[Column, dict[str, Column]]:
-    """The name of the first matching rule, and the assigned fields after that rule has fired."""
-    conditions = [rule.when(record) for rule in rules]
+def _tried(rules: Iterable[Rule], record: Record) -> list[tuple[Column, Rule]]:
+    return [(rule.when(record), rule) for rule in rules]
+
+
+def _first_name(tried: Sequence[tuple[Column, Rule]]) -> Column:
+    return first_case((holds, rule.name) for holds, rule in tried)
+
+
+def _after_first(tried: Sequence[tuple[Column, Rule]], record: Record, types: Mapping[str, str]) -> dict[str, Column]:
+    """The assigned fields after the first matching rule has fired."""
 
     def updated(name: str) -> Column:
         current = getattr(record, name)
-        assigned = (rule.then.get(name, current) for rule in rules)
-        values = (F.lit(value(record) if _is_function(value) else value) for value in assigned)
-        return first_case(zip(conditions, values), current).cast(schema[name].dataType.simpleString())
+        assigned = ((holds, rule.then.get(name, current)) for holds, rule in tried)
+        cases = ((holds, F.lit(value(record) if _is_function(value) else value)) for holds, value in assigned)
+        return first_case(cases, current).cast(types[name])
 
-    fired = first_case(zip(conditions, (rule.name for rule in rules)))
-    return fired, {name: updated(name) for name in _assigned_fields(rules)}
+    return {name: updated(name) for name in _assigned_fields([rule for _, rule in tried])}
 
 
 def _is_function(value: Any) -> bool:
@@ -78,11 +81,14 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule], trace: str | None = None)
     names of the rules that fired.
     """
     steps = groupby(_by_priority(rules), lambda rule: rule.group or id(rule))
-    scored, fired_columns = df, []
+    scored, types, fired_columns = df, dict(df.dtypes), []
     for index, (_, group) in enumerate(steps):
-        fired, fields = _fire_first(list(group), Record(), df.schema)
-        fired_columns.append(f"_fired_{index}")
-        scored = scored.withColumns({**fields, fired_columns[-1]: fired})
+        tried = _tried(group, Record())
+        changes = _after_first(tried, Record(), types)
+        if trace:
+            fired_columns.append(f"_fired_{index}")
+            changes[fired_columns[-1]] = _first_name(tried)
+        scored = scored.withColumns(changes)
 
     results = {name: as_column(name) for name in _assigned_fields(rules)}
     if trace:
@@ -103,7 +109,9 @@ def apply_rules_until_stable(df: DataFrame, rules: Sequence[Rule], max_steps: in
         return F.struct(*(value.alias(name) for name, value in {**values, **progress}.items()))
 
     def step(state: Column, _: Column) -> Column:
-        fired, values = _fire_first(ordered, Record({f: state[f] for f in fields}), df.schema)
+        record = Record({name: state[name] for name in fields})
+        tried = _tried(ordered, record)
+        fired, values = _first_name(tried), _after_first(tried, record, dict(df.dtypes))
         more = fired.isNotNull()
         firings, last = state["firings"] + more.cast("int"), F.coalesce(fired, state["last_rule"])
         return F.when(state["_more"], state_of(values, firings, last, more)).otherwise(state)
@@ -113,18 +121,18 @@ def apply_rules_until_stable(df: DataFrame, rules: Sequence[Rule], max_steps: in
     )
     final = F.aggregate(F.array_repeat(F.lit(0), max_steps), start, step)
     others = [name for name in df.columns if name not in fields]
-    still_matches = first_case(((rule.when(Record()), True) for rule in ordered), otherwise=False)
+    settled = _first_name(_tried(ordered, Record())).isNull()
     return df.select(*others, F.inline(F.array(final))).select(
-        *df.columns, "firings", "last_rule", (~still_matches).alias("settled")
+        *df.columns, "firings", "last_rule", settled.alias("settled")
     )
 
 
 def first_match(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the `first_rule` that matches by priority, its `priority`, and `n_matching` in all."""
-    tried = [(rule.when(Record()), rule) for rule in _by_priority(rules)]
+    tried = _tried(_by_priority(rules), Record())
     return df.withColumns(
         {
-            "first_rule": first_case((holds, rule.name) for holds, rule in tried),
+            "first_rule": _first_name(tried),
             "priority": first_case((holds, rule.priority) for holds, rule in tried),
             "n_matching": sum_of(holds.eqNullSafe(True).cast("int") for holds, _ in tried),
         }

@@ -1,5 +1,5 @@
 WITH numbers AS (
-    SELECT ad_id, build_year, mileage,
+    SELECT ad_id, build_year::BIGINT AS build_year, mileage,
            if(isfinite(try_cast(vol_engine AS DOUBLE)), try_cast(vol_engine AS DOUBLE), NULL) AS engine
     FROM car_ads
 ), cut AS (

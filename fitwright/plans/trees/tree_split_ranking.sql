@@ -7,7 +7,7 @@ WITH ads AS (
     SELECT feature, NULL, count(*), sum(high), avg(high)
     FROM ads UNPIVOT (x FOR feature IN (mark, car_model, fuel, province)) GROUP BY feature, x
 ), sides AS (
-    SELECT feature, (x + lead(x) OVER ordered) / 2 AS threshold,
+    SELECT feature, x / 2 + lead(x) OVER ordered / 2 AS threshold,
            sum(m) OVER (PARTITION BY feature) AS n, sum(p) OVER (PARTITION BY feature) AS all_p,
            sum(m) OVER ordered AS left_n, sum(p) OVER ordered AS left_p,
            n - left_n AS right_n, all_p - left_p AS right_p

@@ -59,6 +59,12 @@ def test_ties_at_the_kth_distance_all_vote_and_a_tied_vote_takes_the_lowest_labe
     assert rows(predicted) == [(1, 0.3, "b"), (2, 11, "c"), (3, None, None), (4, 0, "z")]
 
 
+def test_a_far_outlier_is_still_classified_by_exactly_its_nearest_rows(spark):
+    train = small_table(spark, [(3, "near"), (2, "far"), (2, "far")], "x double, label string")
+    test = small_table(spark, [[1e12]], "x double")
+    assert rows(knn_classify(train, test, ["x"], "label", k=1)) == [(1e12, "near")]
+
+
 @pytest.mark.parametrize("inlined", [64, 1])
 def test_the_nearest_centre_is_the_same_with_few_or_many_centres(spark, monkeypatch, inlined):
     monkeypatch.setattr(centroids, "INLINED_CENTRES", inlined)
