@@ -92,7 +92,7 @@ def _vote(
         .agg(*votes)
         .groupBy("point_id")
         .agg(F.expr(f"array({winners}) AS winners"))
-        .join(points.select("point_id", *POINT_KEY).hint("merge"), "point_id")
+        .join(points.table.select("point_id", *POINT_KEY).hint("merge"), "point_id")
     )
     predictions = F.transform("winners", lambda winner: F.element_at(classes, winner))
     voted = salted_join(rows.where("is_query"), elected, POINT_KEY)

@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 from fitwright.functions.columns import as_column
 from fitwright.operators.frames import complete_numeric
 from fitwright.operators.joins import salted_join
-from fitwright.operators.neighbours.search import POINT_KEY, distinct_points, locate, nearest_points
+from fitwright.operators.neighbours.search import (
+    POINT_KEY,
+    Points,
+    distinct_points,
+    locate,
+    nearest_points,
+    strictly_nearer,
+)
 from fitwright.sources.scratch import checkpoint
 
+_INTEGER_TYPES = {"tinyint", "smallint", "int"}
+
 
 def knn_join(
     queries: DataFrame,
@@ -24,15 +33,18 @@ def knn_join(
 
     Gives the query's `key`, the candidate's key as `neighbour_id`, `squared_distance`, and
     `neighbour_rank`: 1 plus the number of strictly nearer candidates. Rows with a gap in one of the
-    columns have no position and take no part.
+    columns have no position and take no part. If all columns are integers of up to 32 bits, the
+    squared distance is an exact bigint, or null where that cannot hold it.
     """
     point = F.array(*columns)
     asking = locate(complete_numeric(queries, columns), point, is_candidate=False)
     offered = locate(complete_numeric(candidates, columns), point, is_query=False)
     points = distinct_points(asking, offered)
+    kinds = {kind for own in (queries, candidates) for name, kind in own.dtypes if name in columns}
+    nearest = _nearest_by_whole_numbers(points, k) if kinds <= _INTEGER_TYPES else nearest_points(points, k)
     neighbours = _members(offered, points, candidate_key or key).toDF("neighbour_id", "other")
     # Salt spreads a point's many copies. Adaptive execution splits a neighbour of very many queries.
-    pairs = salted_join(neighbours, nearest_points(points, k), ["neighbour_id"], "inner")
+    pairs = salted_join(neighbours, nearest, ["neighbour_id"], "inner")
     return salted_join(_members(asking, points, key), pairs, ["point_id"], "inner").select(
         F.col("id").alias(key),
         F.col("other").alias("neighbour_id"),
@@ -41,6 +53,23 @@ def knn_join(
     )
 
 
+def _nearest_by_whole_numbers(points: Points, k: int) -> DataFrame:
+    """Doubles hold a sum of squares exactly up to 2^53. Larger ones are measured again as decimals."""
+    if points.longest**2 < 2**53:
+        return nearest_points(points, k).withColumn("squared_distance", F.expr("bigint(squared_distance)"))
+    places = points.table.select("point_id", F.col("point").cast("array<decimal(10)>"))
+    squared = "aggregate(zip_with(here, there, (a, b) -> a - b), cast(0 AS decimal(38)), (s, d) -> s + d * d)"
+    return (
+        nearest_points(points, k, tolerance=1e-12 * points.longest)
+        .join(places.toDF("neighbour_id", "there").hint("merge"), "neighbour_id")
+        .join(places.toDF("point_id", "here").hint("merge"), "point_id")
+        .withColumn("exact", F.expr(squared))
+        .withColumn("n_nearer", F.expr(strictly_nearer("exact")))
+        .where(F.col("n_nearer") < k)
+        .withColumn("squared_distance", F.col("exact").try_cast("bigint"))
+    )
+
+
 def approximate_neighbours(
     df: DataFrame, vector: str, key: str, k: int, recall: float = 0.97
 ) -> DataFrame:
@@ -79,8 +108,8 @@ def approximate_neighbours(
     )
 
 
-def _members(located: DataFrame, points: DataFrame, key: str) -> DataFrame:
+def _members(located: DataFrame, points: Points, key: str) -> DataFrame:
     """The `point_id` of every row, beside its key as `id`."""
     rows = located.select(*POINT_KEY, F.col("row")[key].alias("id"))
-    members = salted_join(rows, points.select(*POINT_KEY, "point_id"), POINT_KEY, "inner")
+    members = salted_join(rows, points.table.select(*POINT_KEY, "point_id"), POINT_KEY, "inner")
     return checkpoint(members.select("point_id", "id"))

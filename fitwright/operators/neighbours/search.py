@@ -6,13 +6,15 @@
 3. A query then visits only the other cells inside that bound, and a window over each query's few
    finds ranks them.
 
-A cell that too many queries want is searched in several lanes, each with a share of the queries.
+No task grows with the data. Once there can be no more cells, each cell's candidates are dealt into
+several shards. A shard that too many queries want is searched in several lanes that share them.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +35,15 @@ SMALLEST_CELL = 512
 LARGEST_CELL = 32_768
 # In many dimensions a task compares most of a cell, so an approximate search keeps cells smaller.
 LARGEST_APPROXIMATE_CELL = 4096
+MAX_DEPTH = 17
+CANDIDATES_PER_SHARD = 1_000_000
 QUERIES_PER_LANE = 200_000
 _FEWEST_CELLS = 8
-_MAX_DEPTH = 17
 _SAMPLE_SIZE = 4096
 _SAMPLED_PER_CELL = 16
 _CALIBRATION_QUERIES = 256
 
-# Takes points and their radii, and gives the row and the cell of every visit.
+# Takes points and their radii, and gives the row and the shard of every visit.
 _Route = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -58,18 +61,27 @@ def locate(
     return located.withColumn("digest", F.expr("xxhash64(point, fold, label)"))
 
 
-def distinct_points(*located: DataFrame) -> DataFrame:
+class Points(NamedTuple):
+    """Distinct points, how many of them ask and offer, and a bound on the distance between any two."""
+
+    table: DataFrame
+    n_queries: int
+    n_candidates: int
+    longest: float
+
+
+def distinct_points(*located: DataFrame) -> Points:
     """Collapse located rows: each point gets a `point_id`, and its candidate rows as its `weight`."""
     rows = reduce(lambda first, second: first.unionByName(second), (own.drop("row") for own in located))
     points = rows.groupBy(*POINT_KEY).agg(
         F.bool_or("is_query").alias("is_query"), F.count_if("is_candidate").alias("weight")
     )
-    return checkpoint(points.withColumn("point_id", F.monotonically_increasing_id()))
+    table = checkpoint(points.withColumn("point_id", F.monotonically_increasing_id()))
+    diagonal = "coalesce((max(array_max(point)) - min(array_min(point))) * sqrt(max(size(point))), 0)"
+    return Points(table, *table.selectExpr("count_if(is_query)", "count_if(weight > 0)", diagonal).first())
 
 
-def nearest_points(
-    points: DataFrame, k: int, tolerance: float = 0.0, recall: float | None = None
-) -> DataFrame:
+def nearest_points(points: Points, k: int, tolerance: float = 0.0, recall: float | None = None) -> DataFrame:
     """Every query point's candidate points up to its k-th nearest candidate row, ties included.
 
     Gives `point_id`, `neighbour_id`, the neighbour's `label` and `weight`, `squared_distance`, and
@@ -77,26 +89,30 @@ def nearest_points(
     fold, other than fold 0, are not neighbours. The search is exact unless `recall` names the share
     of true neighbours that is good enough.
     """
-    asking = points.where("is_query").withColumns({"weight": F.lit(0), "radius": F.lit(math.inf)})
-    offered = points.where("weight > 0").withColumn("radius", F.lit(0.0))
-    diagonal = "(max(array_max(point)) - min(array_min(point))) * sqrt(max(size(point)))"
-    n_queries, n_candidates, longest = points.selectExpr("count_if(is_query)", "count_if(weight > 0)", diagonal).first()
+    table, n_queries, n_candidates, longest = points
     if not (n_queries and n_candidates):
-        return _ranked(points.sparkSession.createDataFrame([], RESULT_SCHEMA), k, tolerance)
+        return _ranked(table.sparkSession.createDataFrame([], RESULT_SCHEMA), k, tolerance, longest)
 
+    asking = table.where("is_query").withColumns({"weight": F.lit(0), "radius": F.lit(math.inf)})
+    offered = table.where("weight > 0").withColumn("radius", F.lit(0.0))
     cells = _fit_cells(offered, n_candidates, LARGEST_APPROXIMATE_CELL if recall else LARGEST_CELL)
-    search = _CellSearch(offered, cells, n_queries, k, tolerance)
-    found = search.run(asking, lambda points, _: (np.arange(len(points)), cells.home(points)))
-    if len(cells) > 1:
+    shards = math.ceil(n_candidates / len(cells) / CANDIDATES_PER_SHARD)
+    search = _CellSearch(offered, cells, shards, n_queries, k, tolerance)
+    found = search.run(asking, lambda points, _: (np.arange(len(points)), cells.home(points) * shards))
+    if len(cells) * shards > 1:
         reach = _reach_for(recall, search, asking) if recall else 1.0
 
         def elsewhere(points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return cells.others_within(points, reach * radius + tolerance)[:2]
+            row, cell, _ = cells.others_within(points, reach * radius + tolerance)
+            every_row, home = np.arange(len(points)), cells.home(points)
+            visits = [(row, cell * shards + shard) for shard in range(shards)]
+            visits += [(every_row, home * shards + shard) for shard in range(1, shards)]
+            return tuple(map(np.concatenate, zip(*visits)))
 
         at_home = checkpoint(found)
         travelling = at_home.withColumns({"label": F.lit(0), "weight": F.lit(0)})
         found = at_home.unionByName(search.run(travelling, elsewhere))
-    return _ranked(found, k, tolerance, longest or 0.0)
+    return _ranked(found, k, tolerance, longest)
 
 
 def _sampled_matrix(points: DataFrame, n_points: int, size: int) -> np.ndarray:
@@ -108,7 +124,7 @@ def _sampled_matrix(points: DataFrame, n_points: int, size: int) -> np.ndarray:
 def _fit_cells(candidates: DataFrame, n_candidates: int, largest_cell: int) -> Cells:
     wanted = max(math.ceil(n_candidates / largest_cell), _FEWEST_CELLS)
     affordable = max(1, n_candidates // SMALLEST_CELL)
-    depth = min((wanted - 1).bit_length(), affordable.bit_length() - 1, _MAX_DEPTH)
+    depth = min((wanted - 1).bit_length(), affordable.bit_length() - 1, MAX_DEPTH)
     size = max(_SAMPLE_SIZE, _SAMPLED_PER_CELL * 2**depth)
     return Cells.fit(_sampled_matrix(candidates, n_candidates, size), depth)
 
@@ -117,28 +133,29 @@ def _fit_cells(candidates: DataFrame, n_candidates: int, largest_cell: int) -> C
 class _CellSearch:
     candidates: DataFrame
     cells: Cells
+    shards: int
     n_queries: int
     k: int
     tolerance: float
 
     def run(self, queries: DataFrame, route: _Route) -> DataFrame:
-        """Send queries to the cells on their route, and search each cell with its candidates."""
-        cells, k, tolerance = self.cells, self.k, self.tolerance
+        """Send queries to the shards on their route, and search each shard with its candidates."""
+        cells, shards, k, tolerance = self.cells, self.shards, self.k, self.tolerance
         lanes = self._lanes(queries, route)
         first_lane = lanes.cumsum() - lanes
 
         def send_queries(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                row, cell = route(vectors_to_matrix(batch["point"]), batch["radius"].to_numpy())
-                lane = first_lane[cell] + batch["point_id"].to_numpy()[row] % lanes[cell]
+                row, shard = route(vectors_to_matrix(batch["point"]), batch["radius"].to_numpy())
+                lane = first_lane[shard] + batch["point_id"].to_numpy()[row] % lanes[shard]
                 yield batch.take(row).append_column("lane", pa.array(lane, pa.int32()))
 
         def send_candidates(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cell = cells.home(vectors_to_matrix(batch["point"]))
-                for offset in range(lanes[cell].max()):
-                    row = np.flatnonzero(offset < lanes[cell])
-                    lane = first_lane[cell[row]] + offset
+                shard = cells.home(vectors_to_matrix(batch["point"])) * shards + batch["point_id"].to_numpy() % shards
+                for offset in range(lanes[shard].max()):
+                    row = np.flatnonzero(offset < lanes[shard])
+                    lane = first_lane[shard[row]] + offset
                     yield batch.take(row).append_column("lane", pa.array(lane, pa.int32()))
 
         def search_lane(lane: pa.Table) -> pa.Table:
@@ -153,13 +170,13 @@ class _CellSearch:
         return apply_per_task(met, "lane", int(lanes.sum()), search_lane, RESULT_SCHEMA)
 
     def _lanes(self, queries: DataFrame, route: _Route) -> np.ndarray:
-        """How many lanes each cell needs, estimated from the routes of some of the queries."""
-        n_cells = len(self.cells)
+        """How many lanes each shard needs, estimated from the routes of some of the queries."""
+        n_shards = len(self.cells) * self.shards
         if self.n_queries <= QUERIES_PER_LANE:
-            return np.ones(n_cells, int)
+            return np.ones(n_shards, int)
 
         def count_visits(matrix: np.ndarray) -> np.ndarray:
-            return np.bincount(route(matrix[:, :-1], matrix[:, -1])[1], minlength=n_cells)
+            return np.bincount(route(matrix[:, :-1], matrix[:, -1])[1], minlength=n_shards)
 
         share = min(1.0, max(_SAMPLE_SIZE / self.n_queries, 100 / QUERIES_PER_LANE))
         probes = queries.sample(share, seed=0).select("point", "radius")
@@ -193,18 +210,24 @@ def _reach_for(recall: float, search: _CellSearch, queries: DataFrame) -> float:
     return float(np.quantile(needed, recall))
 
 
-def _ranked(found: DataFrame, k: int, tolerance: float, longest: float = math.inf) -> DataFrame:
-    """Rank the finds of every query. No distance is above `longest`."""
+def _weight_in(order: str, start: str, end: str) -> str:
+    return f"sum(weight) OVER (PARTITION BY point_id ORDER BY {order} RANGE BETWEEN {start} AND {end})"
+
 
-    def weight_in(start: str, end: str) -> str:
-        order = "distance" if tolerance else "squared_distance"
-        return f"sum(weight) OVER (PARTITION BY point_id ORDER BY {order} RANGE BETWEEN {start} AND {end})"
+def strictly_nearer(order: str) -> str:
+    """SQL for how many candidate rows come before a pair in this order of its query's pairs."""
+    ties = _weight_in(order, "CURRENT ROW", "CURRENT ROW")
+    return f"{_weight_in(order, 'UNBOUNDED PRECEDING', 'CURRENT ROW')} - {ties}"
 
-    n_nearer = f"{weight_in('UNBOUNDED PRECEDING', 'CURRENT ROW')} - {weight_in('CURRENT ROW', 'CURRENT ROW')}"
+
+def _ranked(found: DataFrame, k: int, tolerance: float, longest: float) -> DataFrame:
+    """Rank the finds of every query. No distance is above `longest`."""
+    n_nearer = strictly_nearer("squared_distance")
     if tolerance:
-        clearly_nearer = f"coalesce({weight_in('UNBOUNDED PRECEDING', f'{tolerance!r}D PRECEDING')}, 0)"
-        # That one frame is enough, unless rounding could swallow the tolerance of a huge distance.
-        n_nearer = clearly_nearer if math.ulp(longest) < tolerance else f"least({n_nearer}, {clearly_nearer})"
+        n_nearer = f"coalesce({_weight_in('distance', 'UNBOUNDED PRECEDING', f'{tolerance!r}D PRECEDING')}, 0)"
+        # Rounding can swallow the tolerance of a huge distance, and the pair would then count itself.
+        if not math.ulp(longest) < tolerance:
+            n_nearer = f"least({n_nearer}, {strictly_nearer('distance')})"
     return (
         found.repartition("point_id")
         .select("point_id", F.inline("found"))

@@ -18,8 +18,7 @@ def nearest_neighbour_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student account's 19 most similar non-student accounts, exactly and with all ties."""
     students = load_table(spark, data_dir, "credit_accounts").where("student = 'Yes'")
     features = ["credit_limit", "rating", "cards", "age", "education"]
-    pairs = knn_join(students, non_students(spark, data_dir), features, "account_id", NEIGHBOURS)
-    return pairs.withColumn("squared_distance", F.col("squared_distance").try_cast("bigint"))
+    return knn_join(students, non_students(spark, data_dir), features, "account_id", NEIGHBOURS)
 
 
 def approx_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

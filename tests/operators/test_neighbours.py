@@ -11,6 +11,7 @@ from fitwright.operators import joins
 from fitwright.operators.neighbours import cell_search, search
 from fitwright.operators.neighbours.cells import Cells
 from fitwright.operators.neighbours.joins import approximate_neighbours, knn_join
+from fitwright.sources.tables import small_table
 from tests import brute_force
 from tests.helpers import physical_plan, rows, table_of
 
@@ -32,6 +33,8 @@ LAYOUTS = {
 def small_cells(monkeypatch):
     for setting in ("SMALLEST_CELL", "LARGEST_CELL", "LARGEST_APPROXIMATE_CELL", "QUERIES_PER_LANE"):
         monkeypatch.setattr(search, setting, 32)
+    monkeypatch.setattr(search, "MAX_DEPTH", 3)
+    monkeypatch.setattr(search, "CANDIDATES_PER_SHARD", 48)
     monkeypatch.setattr(cell_search, "LEAF_POINTS", 8)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
 
@@ -47,6 +50,14 @@ def test_the_join_is_exact(spark, small_cells, layout):
     assert "Cartesian" not in physical_plan(joined) and "NestedLoop" not in physical_plan(joined)
 
 
+def test_whole_numbers_are_ranked_exactly_where_doubles_would_tie(spark):
+    far = 2**31 - 1
+    queries = small_table(spark, [(0, far, 0)], "id int, x int, y int")
+    candidates = small_table(spark, [(y, 0, y) for y in range(4)] + [(9, 0, -1)], "id int, x int, y int")
+    expected = [(0, 0, far**2, 1), (0, 1, far**2 + 1, 2), (0, 9, far**2 + 1, 2)]
+    assert rows(knn_join(queries, candidates, ["x", "y"], "id", k=2)) == expected
+
+
 def test_approximate_neighbours_keep_their_recall_and_order_copies_by_key(spark, small_cells):
     points = np.vstack([np.zeros((300, 12)), np.random.default_rng(4).normal(size=(900, 12))])
     table = table_of(spark, pd.DataFrame({"id": range(len(points)), "vector": list(points)}))
