@@ -29,9 +29,12 @@ def check_normality(
     null for fewer than three values, or if all tested values are equal.
     """
     numbers = coerce_numeric(df, columns).select(*by, as_column(key).alias("_key"), *columns)
-    limited = _limit_per_group(numbers, columns, by) if by else _limit_overall(numbers, columns)
+    if by:
+        limited, n_values = _limit_per_group(numbers, columns, by), dict.fromkeys(columns, "count({x})")
+    else:
+        limited, n_values = _limit_overall(numbers, columns)
     samples = {
-        name: {"n_values": "count({x})", "tested": f"collect_list(if(_key > _last_{index}, NULL, {{x}}))"}
+        name: {"n_values": n_values[name], "tested": f"collect_list(if(_key > _last_{index}, NULL, {{x}}))"}
         for index, name in enumerate(columns)
     }
     test = F.arrow_udf(_test_samples, "w double, p_value double")
@@ -57,11 +60,16 @@ def _keys_of_values(numbers: DataFrame, columns: Sequence[str], by: Sequence[str
     return cells.select(*by, F.col("column_name").alias("series"), F.col("_key").alias("value"))
 
 
-def _limit_overall(numbers: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add each column's last tested key, which is selected without sorting the rows."""
+def _limit_overall(numbers: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The rows up to the last tested key, with that key per column; and each column's count as SQL.
+
+    The keys are selected without sorting, and the filter on them lets the scan skip most files.
+    """
     found = order_statistics(_keys_of_values(numbers, columns), lambda series: [min(series.count, MAX_TESTED)])
-    last_keys = (max(found[name].at.values(), default=None) for name in columns)
-    return numbers.withColumns({f"_last_{index}": F.lit(key) for index, key in enumerate(last_keys)})
+    last_keys = [F.lit(max(found[name].at.values(), default=None)) for name in columns]
+    leading = numbers.where(F.col("_key") <= F.array_max(F.array(*last_keys)))
+    limits = {f"_last_{index}": key for index, key in enumerate(last_keys)}
+    return leading.withColumns(limits), {name: f"{found[name].count}L" for name in columns}
 
 
 def _limit_per_group(numbers: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

@@ -1,4 +1,13 @@
-"""From a raw table to naive Bayes scores, with the cut-off moved along the ROC curve."""
+"""From a raw table to naive Bayes scores, with the cut-off moved along the ROC curve.
+
+The positive class is a minority, so the usual cut-off of one half misses many of its rows. Each job
+returns every row with its `actual` class, `in_train`, its `posterior`, the call at one half as
+`predicted`, and the call at the better `threshold` as `predicted_tuned`. It delivers:
+
+- about the input: `missing_values`, `distinct_counts`, `normality`
+- about the model: `features`, `bins`, `priors`, `likelihoods`, and the saved `recipe` and `model`
+- about its quality: `scores`, `roc_curve`, `roc_corners`, `auc`, `test_confusion`, `test_metrics`
+"""
 
 from collections.abc import Mapping, Sequence
 

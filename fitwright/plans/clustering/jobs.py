@@ -1,4 +1,13 @@
-"""From an edition of the happiness table to three profiled clusters of places."""
+"""From an edition of the happiness table to three profiled clusters of places.
+
+K-means follows distances, so outliers are clamped and all measures are brought to the same range.
+Rank, score and interval only sum the measures up, and are left out. Each job returns every place
+with its prepared measures and its `cluster`. It delivers:
+
+- about the input: `summary`, `missing_values`, `distinct_counts`, `incomplete_rows`, `outliers`
+- about the model: `scaled`, `correlations`, the `elbow` over k, and the saved `recipe` and `model`
+- about the clusters: `clusters`, `cluster_quality`, `cluster_profile`
+"""
 
 from collections.abc import Mapping, Sequence
 from itertools import chain

@@ -1,4 +1,13 @@
-"""From a raw table to nearest-neighbour predictions, with k chosen by cross-validation."""
+"""From a raw table to nearest-neighbour predictions, with k chosen by cross-validation.
+
+The features have outliers and are not normal, so they are scaled by median and interquartile range.
+Each job returns every row with its `actual` class, its `fold` (0 for test rows), the chosen `k`, and
+`predicted` for the test rows. It delivers:
+
+- about the input: `missing_values`, `outliers`, `normality`
+- about the model: `features`, every row's `votes` for each k, `tuning`
+- about its quality: `predictions`, `test_confusion`, `test_metrics`
+"""
 
 from collections.abc import Sequence
 

@@ -1,4 +1,12 @@
-"""Training and comparing networks, and keeping the ones worth using again."""
+"""Training and comparing networks, and keeping the ones worth using again.
+
+Each grid job returns a row per run and valid line, with the run's settings and `iterations`, the
+line's `actual` and `predicted` value, and whether the run `is_best` on the test lines. It delivers:
+
+- about the input: `line_counts`
+- about the training: `training_history`, `mean_iterations`, and the saved `best_network`
+- about its quality: `predictions`, `test_metrics`, and `test_confusion` where there are classes
+"""
 
 import math
 from collections.abc import Callable, Sequence

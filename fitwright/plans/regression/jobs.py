@@ -1,4 +1,13 @@
-"""From a raw table to compared linear models that are judged on held-out rows."""
+"""From a raw table to compared linear models that are judged on held-out rows.
+
+The split keeps 80% of each quartile of the target for training, so both parts span its range. Each
+job returns every row with its `actual` value, `in_train`, its predictions, and the final model's
+`test_rmse` and `test_r_squared`. Besides a profile of its input, it delivers:
+
+- about the models: `features`, `correlations`, `coefficients`, `models`, `variance_inflation`
+- about the final one: `residuals`, `residual_quantiles`, and the saved `model`
+- about their quality: `predictions`, `densities`, `test_metrics`
+"""
 
 from collections.abc import Mapping, Sequence
 

@@ -1,4 +1,12 @@
-"""From a raw table to a default tree and one pruned by cross-validation."""
+"""From a raw table to a default tree and one pruned by cross-validation.
+
+Each job returns every row with its `actual` class, its `fold` (0 for test rows), the chosen
+complexity `cp` and the predictions. It delivers:
+
+- about the input: `missing_values`, `class_shares`, and `distinct_counts` or `levels`
+- about the model: `features`, `tuning`, `default_tree`, `tuned_tree`, and the saved tuned `model`
+- about its quality: `predictions`, `test_confusion`, `test_metrics`
+"""
 
 from collections.abc import Sequence
 
