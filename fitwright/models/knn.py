@@ -95,5 +95,5 @@ def _vote(
         .join(points.table.select("point_id", *POINT_KEY).hint("merge"), "point_id")
     )
     predictions = F.transform("winners", lambda winner: F.element_at(classes, winner))
-    voted = salted_join(rows.where("is_query"), elected, POINT_KEY)
+    voted = salted_join(rows.where("is_query"), elected, POINT_KEY, "left", points.most_copies)
     return voted.select("row.*", predictions.alias("predictions")).drop(*coordinates)

@@ -1,5 +1,6 @@
 """Joins of large tables to derived ones: broadcast when measured small, salted otherwise."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -26,15 +27,27 @@ def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "le
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", most_per_key: float = math.inf
 ) -> DataFrame:
     """A left or inner join in which the frequent keys of `rows` are shared among many tasks.
 
-    Frequencies are estimated, which affects only the balance of the tasks. The salt is a hash of
-    the row and its partition, so copies spread out and a retried task sends every row to the same
-    place again. Neither side is ever broadcast, since Spark's size estimate for a derived table can
-    be far too low.
+    Frequencies are estimated, which affects only the balance of the tasks; a caller that knows
+    `most_per_key` to be small saves that pass. The salt is a hash of the row and its partition, so copies
+    spread out and a retried task sends every row to the same place again. Neither side is ever
+    broadcast, since Spark's size estimate for a derived table can be far too low.
     """
+    hot = _hot_keys(rows, on) if most_per_key > ROWS_PER_SALT else None
+    if hot is None:
+        return join_on(rows, table.hint("merge"), on, how)
+    salts = F.coalesce("_salts", F.lit(1))
+    hashable = [as_column(name) for name, kind in rows.dtypes if "map<" not in kind]
+    left = join_on(rows, hot, on).withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts))
+    right = join_on(table, hot, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(left, right.hint("merge"), [*on, "_salt"], how).drop("_salt", "_salts")
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """At most `SALTED_KEYS` keys with the number of salts that each needs, ready to be broadcast."""
     share = min(1.0, _PROBED_ROWS_PER_SALT / ROWS_PER_SALT)
     frequent = (
         rows.sample(share, seed=0)
@@ -42,17 +55,9 @@ def salted_join(
         .agg(F.ceil(F.count("*") / (share * ROWS_PER_SALT)).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"))
-        .limit(SALTED_KEYS)
     )
-    hot_keys = frequent.collect()
-    if not hot_keys:
-        return join_on(rows, table.hint("merge"), on, how)
-    hot = F.broadcast(small_table(rows.sparkSession, hot_keys, frequent.schema))
-    salts = F.coalesce("_salts", F.lit(1))
-    hashable = [as_column(name) for name, kind in rows.dtypes if "map<" not in kind]
-    left = join_on(rows, hot, on).withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts))
-    right = join_on(table, hot, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(left, right.hint("merge"), [*on, "_salt"], how).drop("_salt", "_salts")
+    keys = frequent.take(SALTED_KEYS)
+    return F.broadcast(small_table(rows.sparkSession, keys, frequent.schema)) if keys else None
 
 
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -44,8 +44,8 @@ def knn_join(
     nearest = _nearest_by_whole_numbers(points, k) if kinds <= _INTEGER_TYPES else nearest_points(points, k)
     neighbours = _members(offered, points, candidate_key or key).toDF("neighbour_id", "other")
     # Salt spreads a point's many copies. Adaptive execution splits a neighbour of very many queries.
-    pairs = salted_join(neighbours, nearest, ["neighbour_id"], "inner")
-    return salted_join(_members(asking, points, key), pairs, ["point_id"], "inner").select(
+    pairs = salted_join(neighbours, nearest, ["neighbour_id"], "inner", points.most_copies)
+    return salted_join(_members(asking, points, key), pairs, ["point_id"], "inner", points.most_copies).select(
         F.col("id").alias(key),
         F.col("other").alias("neighbour_id"),
         "squared_distance",
@@ -97,7 +97,7 @@ def approximate_neighbours(
     )
     others = f"slice(filter(nearest, other -> other.id != id), 1, {k})"
     return (
-        salted_join(members, nearest, ["point_id"], "inner")
+        salted_join(members, nearest, ["point_id"], "inner", points.most_copies)
         .selectExpr("id", f"posexplode({others}) AS (position, other)")
         .select(
             F.col("id").alias(key),
@@ -111,5 +111,5 @@ def approximate_neighbours(
 def _members(located: DataFrame, points: Points, key: str) -> DataFrame:
     """The `point_id` of every row, beside its key as `id`."""
     rows = located.select(*POINT_KEY, F.col("row")[key].alias("id"))
-    members = salted_join(rows, points.table.select(*POINT_KEY, "point_id"), POINT_KEY, "inner")
+    members = salted_join(rows, points.table.select(*POINT_KEY, "point_id"), POINT_KEY, "inner", points.most_copies)
     return checkpoint(members.select("point_id", "id"))

@@ -62,23 +62,28 @@ def locate(
 
 
 class Points(NamedTuple):
-    """Distinct points, how many of them ask and offer, and a bound on the distance between any two."""
+    """Distinct points with their counts, a bound on their distances, and the most rows at any one."""
 
     table: DataFrame
     n_queries: int
     n_candidates: int
     longest: float
+    most_copies: int
 
 
 def distinct_points(*located: DataFrame) -> Points:
     """Collapse located rows: each point gets a `point_id`, and its candidate rows as its `weight`."""
     rows = reduce(lambda first, second: first.unionByName(second), (own.drop("row") for own in located))
-    points = rows.groupBy(*POINT_KEY).agg(
-        F.bool_or("is_query").alias("is_query"), F.count_if("is_candidate").alias("weight")
-    )
+    figures = ("bool_or(is_query) AS is_query", "count_if(is_candidate) AS weight", "count(*) AS copies")
+    points = rows.groupBy(*POINT_KEY).agg(*map(F.expr, figures))
     table = checkpoint(points.withColumn("point_id", F.monotonically_increasing_id()))
-    diagonal = "coalesce((max(array_max(point)) - min(array_min(point))) * sqrt(max(size(point))), 0)"
-    return Points(table, *table.selectExpr("count_if(is_query)", "count_if(weight > 0)", diagonal).first())
+    summary = table.selectExpr(
+        "count_if(is_query)",
+        "count_if(weight > 0)",
+        "coalesce((max(array_max(point)) - min(array_min(point))) * sqrt(max(size(point))), 0)",
+        "coalesce(max(copies), 0)",
+    )
+    return Points(table, *summary.first())
 
 
 def nearest_points(points: Points, k: int, tolerance: float = 0.0, recall: float | None = None) -> DataFrame:
@@ -89,7 +94,7 @@ def nearest_points(points: Points, k: int, tolerance: float = 0.0, recall: float
     fold, other than fold 0, are not neighbours. The search is exact unless `recall` names the share
     of true neighbours that is good enough.
     """
-    table, n_queries, n_candidates, longest = points
+    table, n_queries, n_candidates, longest, _ = points
     if not (n_queries and n_candidates):
         return _ranked(table.sparkSession.createDataFrame([], RESULT_SCHEMA), k, tolerance, longest)
 
