@@ -161,8 +161,7 @@ def _lloyd(
     moving, fits = dict(enumerate(initial)), {}
 
     def sums_of(matrix: np.ndarray) -> list[np.ndarray]:
-        coordinates = np.ascontiguousarray(matrix.T)
-        return [_cluster_sums(coordinates, centres) for centres in moving.values()]
+        return [_cluster_sums(matrix.T, centres) for centres in moving.values()]
 
     for _ in range(max_iterations):
         sums = blocks.fold(sums_of, add_each) or sums_of(np.empty((0, len(columns))))

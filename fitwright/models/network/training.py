@@ -181,7 +181,7 @@ def _train_copies(runs: Sequence[Run], matrix: np.ndarray, passes: int, seed: in
 
     The runs have one shape and are stacked. Single precision is ample beside mini-batch noise.
     """
-    random, matrix = np.random.default_rng([seed, runs[0].iterations]), matrix.astype(np.float32)
+    random, matrix = np.random.default_rng([seed, runs[0].iterations]), matrix.astype(np.float32, order="C")
     parameters = np.float32([run.network.parameters for run in runs])
     velocity = np.float32([np.broadcast_to(run.velocity, parameters.shape[1]) for run in runs])
     rate, momentum = np.float32([(run.learning_rate, run.momentum) for run in runs]).T[..., np.newaxis]

@@ -108,14 +108,14 @@ class Grower:
         def send_rows(matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
             for place, rows in _training_rows(forest, matrix, places):
                 task = pa.array([tasks[place]], pa.int32())
-                yield pa.record_batch({"task": task, "values": [matrix[rows].tobytes()]})
+                yield pa.record_batch({"task": task, "values": [matrix.T.take(rows, axis=1).tobytes()]})
 
         def grow_subtree(parts: pa.Table) -> pa.Table:
             tree, number = places[parts["task"][0].as_py()]
-            values = np.frombuffer(b"".join(parts["values"].to_pylist()))
-            matrix = values.reshape(-1, len(self.is_category) + 2)
+            width = len(self.is_category) + 2
+            columns = np.hstack([np.frombuffer(part.as_buffer()).reshape(width, -1) for part in parts["values"]])
             top = {number: forest[tree][number]}
-            nodes = self._grow_in_task(matrix, top, self._leaf_price(forest[tree]))
+            nodes = self._grow_in_task(columns, top, self._leaf_price(forest[tree]))
             splits = [(n, tuple(node.split)) for n, node in sorted(nodes.items()) if node.split]
             return pa.table({"subtree": [pickle.dumps((tree, splits))]})
 
@@ -125,15 +125,14 @@ class Grower:
             for number, split in splits:
                 divide(forest[tree], number, Split(*split))
 
-    def _grow_in_task(self, matrix: np.ndarray, nodes: Nodes, leaf_price: Fraction) -> Nodes:
+    def _grow_in_task(self, columns: np.ndarray, nodes: Nodes, leaf_price: Fraction) -> Nodes:
         spans = self._whole_spans(exact=True)
-        columns = np.ascontiguousarray(matrix.T)
         level = dict.fromkeys(nodes, columns)
         while level:
             parents, level = level, {}
             for number in worth_splitting(nodes, parents, leaf_price, self.limits):
                 own = parents[number]
-                values, positives = np.sort(own[:LABEL]), np.sort(own[:LABEL, own[LABEL] > 0])
+                values, positives = np.sort(own[:LABEL]), np.sort(own[:LABEL].compress(own[LABEL] > 0, axis=1))
                 candidates = (
                     best_split(span, count_cells(span, *ordered)[1], self.limits.min_leaf)
                     for span, *ordered in zip(spans, values, positives)
@@ -190,7 +189,7 @@ def _search(
             is_positive = matrix[rows, LABEL] > 0
             for feature, indexes in wanted[place].items():
                 values = matrix[rows, feature]
-                ordered = np.sort(values), np.sort(values[is_positive])
+                ordered = np.sort(values), np.sort(values.compress(is_positive))
                 for index in indexes:
                     numbers, cells = count_cells(searches[index][1], *ordered)
                     counted.append((np.full(len(numbers), index), numbers, *cells))

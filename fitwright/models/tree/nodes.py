@@ -110,7 +110,7 @@ def route(
         if len(rows) and number in above:
             split = nodes[number].split
             left = split.goes_left(matrix[rows, split.feature])
-            waiting += [(2 * number, rows[left]), (2 * number + 1, rows[~left])]
+            waiting += [(2 * number, rows.compress(left)), (2 * number + 1, rows.compress(~left))]
 
 
 def _cheapest(nodes: Nodes, leaf_price: Fraction, unexplored: Collection[int] = ()) -> tuple:

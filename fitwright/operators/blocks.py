@@ -60,13 +60,15 @@ def _read_rows(batches: Batches) -> Matrices:
 def _read_packed(batches: Batches) -> Matrices:
     for batch in batches:
         for rows, values in zip(batch["rows"].to_pylist(), batch["values"]):
-            yield np.frombuffer(values.as_buffer()).reshape(rows, -1)
+            yield np.frombuffer(values.as_buffer()).reshape(-1, rows).T
 
 
 def _pack(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Blocks are laid out column by column, because most passes read one feature at a time."""
+
     def block(parts: list[np.ndarray]) -> pa.RecordBatch:
         matrix = np.concatenate(parts)
-        return pa.record_batch({"rows": [len(matrix)], "values": [matrix.tobytes()]})
+        return pa.record_batch({"rows": [len(matrix)], "values": [np.ascontiguousarray(matrix.T).tobytes()]})
 
     waiting: list[np.ndarray] = []
     for matrix in _read_rows(batches):

@@ -32,9 +32,9 @@ def salted_join(
     """A left or inner join in which the frequent keys of `rows` are shared among many tasks.
 
     Frequencies are estimated, which affects only the balance of the tasks; a caller that knows
-    `most_per_key` to be small saves that pass. The salt is a hash of the row and its partition, so copies
-    spread out and a retried task sends every row to the same place again. Neither side is ever
-    broadcast, since Spark's size estimate for a derived table can be far too low.
+    `most_per_key` to be small saves that pass. The salt is a hash of the row and its partition, so
+    copies spread out and a retried task sends every row to the same place again. Neither side is
+    ever broadcast, since Spark's size estimate for a derived table can be far too low.
     """
     hot = _hot_keys(rows, on) if most_per_key > ROWS_PER_SALT else None
     if hot is None:
