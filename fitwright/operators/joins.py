@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from fitwright.functions.columns import as_column, quoted
 from fitwright.sources.scratch import checkpoint
@@ -102,11 +103,17 @@ class LevelTable:
 
 
 def _total_bytes(table: DataFrame) -> Column:
-    """Aggregate: the size of a table of numbers, texts and arrays of numbers."""
-    sizes = [f"{16 * len(table.columns)}L"]
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            sizes.append(f"coalesce(octet_length({quoted(name)}), 0)")
-        elif kind.startswith("array"):
-            sizes.append(f"8L * coalesce(array_size({quoted(name)}), 0)")
-    return F.expr(f"sum({' + '.join(sizes)})")
+    """Aggregate: the size of a table in memory."""
+    return F.expr(f"sum({' + '.join(_bytes(quoted(field.name), field.dataType) for field in table.schema)})")
+
+
+def _bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"16L + 8L * coalesce(array_size({value}), 0)"
+    if isinstance(kind, ArrayType):
+        return f"coalesce(aggregate({value}, 16L, (total, item) -> total + {_bytes('item', kind.elementType)}), 16L)"
+    return "16L"
