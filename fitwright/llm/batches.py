@@ -17,13 +17,28 @@ from fitwright.llm.arrays import run_bounds
 BATCH_BYTES = 4 * 2**20
 
 Batches = Iterable[pa.RecordBatch]
-# Returns one Arrow array, NumPy array or list for each column of its result.
-Task = Callable[..., Sequence[Any]]
+# One Arrow array, NumPy array or list for each column.
+Columns = Sequence[Any]
+Task = Callable[..., Columns]
+
+
+def map_partitions(df: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
+    """The rows that `task` makes, in any number of portions, of all the batches of a partition."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    arrow = to_arrow_schema(struct)
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for columns in task(_gathered(batches)):
+            typed = [pa.array(values, kind) for values, kind in zip(columns, arrow.types, strict=True)]
+            yield pa.record_batch(typed, schema=arrow)
+
+    return df.mapInArrow(run, struct)
 
 
 def map_batches(df: DataFrame, task: Task, schema: str | StructType) -> DataFrame:
     """The rows that `task` makes of each batch, which it gets as one Arrow array per column."""
-    return _mapped(df, task, schema, _gathered)
+    return map_partitions(df, lambda batches: (task(*batch.columns) for batch in batches), schema)
 
 
 def map_groups(df: DataFrame, task: Task, schema: str, partitions: int | None = None) -> DataFrame:
@@ -33,8 +48,8 @@ def map_groups(df: DataFrame, task: Task, schema: str, partitions: int | None =
     work, since Spark would merge them by their size.
     """
     key = df.columns[0]
-    dealt = df.repartition(partitions, key) if partitions else df.repartition(key)
-    return _mapped(dealt.sortWithinPartitions(key), task, schema, _whole_groups)
+    dealt = (df.repartition(partitions, key) if partitions else df.repartition(key)).sortWithinPartitions(key)
+    return map_partitions(dealt, lambda batches: (task(*batch.columns) for batch in _whole_groups(batches)), schema)
 
 
 def add_columns(df: DataFrame, inputs: Sequence[Column], task: Task, schema: str) -> DataFrame:
@@ -52,19 +67,6 @@ def add_columns(df: DataFrame, inputs: Sequence[Column], task: Task, schema: str
     return result.toDF(*(field.name for _, field in kept), *added.names)
 
 
-def _mapped(df: DataFrame, task: Task, schema: str | StructType, regroup: Callable[[Batches], Batches]) -> DataFrame:
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    arrow = to_arrow_schema(struct)
-
-    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in regroup(batches):
-            columns = zip(task(*batch.columns), arrow.types, strict=True)
-            yield pa.record_batch([pa.array(values, kind) for values, kind in columns], schema=arrow)
-
-    return df.mapInArrow(run, struct)
-
-
 def _gathered(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Spark also ends a batch after a number of rows, which leaves batches of narrow rows tiny."""
     waiting, size = [], 0
@@ -80,7 +82,7 @@ def _gathered(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _whole_groups(batches: Batches) -> Iterator[pa.RecordBatch]:
     waiting: list[pa.RecordBatch] = []
-    for batch in _gathered(batches):
+    for batch in batches:
         last_group = run_bounds(batch.column(0).to_numpy())[-2]
         if last_group or waiting and waiting[-1].column(0)[-1] != batch.column(0)[0]:
             yield pa.concat_batches([*waiting, batch.slice(0, last_group)])

@@ -1,11 +1,25 @@
-"""Each operator applied with production settings to a whole table. A query takes `(spark, data_dir)`."""
+"""Each operator applied with production settings to a whole table. A query takes `(spark, data_dir)`.
+
+Where plain SQL can state a query's result, that DuckDB statement lies here in a file of the same name.
+"""
+
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.llm.cross_entropy import cross_entropy_difference
+from fitwright.llm.embedding_duplicates import embedding_duplicate_groups
 from fitwright.llm.language import LanguageModel
+from fitwright.llm.mixing import cyclic_weights, plan_mix
 from fitwright.llm.near_duplicates import Similarity, near_duplicate_groups
+from fitwright.llm.nn_descent import Descent
+from fitwright.llm.piece_model import PieceModel
+from fitwright.llm.pieces import decode_pieces, encode_pieces
 from fitwright.llm.repeated_passages import remove_repeated_passages
+from fitwright.llm.stored import Lookup
+from fitwright.llm.top_k import top_k_inner_products
+from fitwright.llm.vectors import quantized
 from fitwright.llm.words import single_spaced
 from fitwright.sources.tables import load_table
 
@@ -27,3 +41,42 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = load_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
     return LanguageModel.fit(docs.where("NOT held_out")).identify(docs.drop("lang")).drop("text")
+
+
+def likeness_to_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document against those labelled good and not toxic; the lowest scores are most alike."""
+    good = load_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
+    marks = Lookup.of(good.select("doc_id", F.lit(True).alias("good")).distinct())
+    docs = marks.join(load_table(spark, data_dir, "documents"), "doc_id", "left", hot_keys=False)
+    return cross_entropy_difference(docs, in_target=F.col("good"))
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 100, the ten best of all others, in steps of 1/1024."""
+    vectors = load_table(spark, data_dir, "embeddings").withColumn("embedding", quantized(F.col("embedding"), 1024))
+    return top_k_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of 150% takes of each document, if the sources weigh 5, 2 and 1 in turn."""
+    docs = load_table(spark, data_dir, "documents")
+    planned = plan_mix(docs, cyclic_weights(docs, (5, 2, 1)), volume=1.5, max_epochs=2)
+    return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document, and whether decoding them restores its text."""
+    model = PieceModel.load(model_path)
+    encoded = encode_pieces(load_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    columns = "doc_id", "piece_ids", "array_size(piece_ids) AS n_pieces", "decoded <=> text AS restored"
+    return decode_pieces(encoded, model).selectExpr(*columns)
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is 0.95 or more."""
+    return embedding_duplicate_groups(load_table(spark, data_dir, "embeddings"), Descent(threshold=0.95))
+
+
+def sql_statement(name: str) -> str:
+    """The DuckDB statement of the query with this name."""
+    return (resources.files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
