@@ -85,7 +85,7 @@ class _Encoder:
 
     def _text(self, text: str) -> bytes:
         if self.squeeze_spaces:
-            text = " ".join(filter(None, text.split(" ")))
+            text = " ".join(filter(None, text.split(" "))).rstrip(f" {SPACE_MARK}")
         marked = text and (self.prefix + text).replace(" ", SPACE_MARK)
         words, remembered = _WORD.findall(marked) if self.by_words else [marked], self.remembered
         return b"".join([remembered(word) if len(word) <= REMEMBERED_LENGTH else self._word(word) for word in words])
