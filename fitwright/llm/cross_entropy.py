@@ -78,9 +78,9 @@ def cross_entropy_difference(
     """
     flag = F.coalesce(in_target, F.lit(False))
     rows = docs.select(as_column(id_column).cast("bigint"), flag, as_column(text_column)).toDF("id", "target", "text")
-    words = _vocabulary(rows.where("target").select("text"), settings)
-    shared = docs.sparkSession.sparkContext.broadcast(words)
-    encoded = map_batches(rows, lambda *columns: _encode(shared.value, *columns), _CHUNKS)
+    words, word_ids = _vocabulary(rows.where("target").select("text"), settings)
+    shared = docs.sparkSession.sparkContext.broadcast((words, word_ids))
+    encoded = map_batches(rows, lambda *columns: _encode(*shared.value, *columns), _CHUNKS)
     chunks = store(encoded.select(F.monotonically_increasing_id().alias("chunk"), "*"))
     sizes = chunks.selectExpr("sum(target) AS target", "sum(background) AS background").first()
     shards = math.ceil((sizes.background or 1) / TOKENS_PER_SHARD)
@@ -93,8 +93,8 @@ def cross_entropy_difference(
     return losses.withColumn("score", F.expr("target_loss - background_loss")).withColumnRenamed("id", id_column)
 
 
-def _vocabulary(texts: DataFrame, settings: NgramSettings) -> np.ndarray:
-    """The sorted hashes of the vocabulary's words."""
+def _vocabulary(texts: DataFrame, settings: NgramSettings) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the vocabulary's words, and their ids. Frequent words get low ones, which pack small."""
 
     def count(batch: pa.Array) -> tuple:
         return np.unique(Words.of(pc.ascii_lower(batch)).hashes().view(np.int64), return_counts=True)
@@ -105,15 +105,19 @@ def _vocabulary(texts: DataFrame, settings: NgramSettings) -> np.ndarray:
     spectrum = sorted(counts.groupBy("times").count().collect(), reverse=True)
     sizes = np.cumsum([words for _, words in spectrum])
     too_rare = max((times for (times, _), size in zip(spectrum, sizes) if size > settings.vocabulary_size), default=0)
-    return np.sort(counts.where(F.col("times") > too_rare).select("word").toArrow()["word"].to_numpy())
+    kept = counts.where(F.col("times") > too_rare).toArrow().sort_by("word")
+    ranks = np.argsort(np.argsort(-kept["times"].to_numpy(), kind="stable"))
+    return kept["word"].to_numpy(), (_FIRST_WORD + ranks).astype(np.int32)
 
 
-def _encode(vocabulary: np.ndarray, ids: pa.Array, in_target: pa.Array, texts: pa.Array) -> tuple:
+def _encode(vocabulary: np.ndarray, word_ids: np.ndarray, ids: pa.Array, in_target: pa.Array, texts: pa.Array) -> tuple:
     """A batch as one chunk, in which a boundary token follows each text."""
     words = Words.of(pc.ascii_lower(texts))
     distinct, which = np.unique(words.hashes().view(np.int64), return_inverse=True)
-    low, high = (np.searchsorted(vocabulary, distinct, side) for side in ("left", "right"))
-    tokens = np.insert(np.where(low < high, _FIRST_WORD + low, _UNKNOWN)[which], words.bounds[1:], _BOUNDARY)
+    distinct_ids, places = np.full(len(distinct), _UNKNOWN), np.searchsorted(vocabulary, distinct)
+    is_known = places < np.searchsorted(vocabulary, distinct, "right")
+    distinct_ids[is_known] = word_ids[places[is_known]]
+    tokens = np.insert(distinct_ids[which], words.bounds[1:], _BOUNDARY)
     lengths = words.counts + (words.counts > 0)
     sizes = [lengths @ in_target.to_numpy(zero_copy_only=False)], [lengths.sum()]
     return to_lists(ids, [len(ids)]), to_lists(in_target, [len(ids)]), pack(tokens, bounds_of([len(tokens)])), *sizes

@@ -36,8 +36,9 @@ def embedding_duplicate_groups(
     degrees = Lookup.of(weighted.groupBy("node").agg(F.expr("sum(nvl(copies, 1)) AS others")))
 
     classed = Lookup.of(copied.withColumnRenamed("id", "node")).join(rows, "vector", "left")
-    classed = degrees.join(classed.selectExpr("id", "nvl(node, id) AS node", "nvl(copies, 1) AS copies"), "node", "left")
-    return with_component(classed, connected_components(edges), "node", "component_id").select(
+    classed = classed.selectExpr("id", "nvl(node, id) AS node", "nvl(copies, 1) AS copies")
+    counted = degrees.join(classed, "node", "left")
+    return with_component(counted, connected_components(edges), "node", "component_id").select(
         F.col("id").alias(id_column),
         F.expr("copies - 1 + nvl(others, 0) AS n_links"),
         "component_id",

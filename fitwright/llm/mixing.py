@@ -88,7 +88,9 @@ def plan_mix(
     return planned.select(*passed, *(value.alias(name) for name, value in added.items()))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, volume: float = 1.5, max_epochs: int = 2, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, volume: float = 1.5, max_epochs: int = 2, seed: int = 0
+) -> DataFrame:
     """The mix itself: every row of `doc_id`, `text`, `source` and more, as many times as `plan_mix` takes it."""
     packed = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
     planned = plan_mix(packed, weights, volume, max_epochs, seed)

@@ -12,7 +12,7 @@ after any other, and the same pass gives exactly what merging gives.
 import math
 from collections import deque
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 
 REMEMBERED_PAIRS = 2**18
 
@@ -58,7 +58,7 @@ class Segmenter:
     def __init__(self, scores: Mapping[str, float], automaton: Automaton, is_bpe: bool):
         self.scores, self.automaton = scores, automaton
         self.unknown = 0.0 if is_bpe else min(scores.values(), default=0) - _UNKNOWN_PENALTY
-        self.may_follow = lru_cache(REMEMBERED_PAIRS)(self._survives_merging) if is_bpe else lambda *pair: True
+        self.may_follow = lru_cache(REMEMBERED_PAIRS)(partial(_survives_merging, scores)) if is_bpe else lambda *_: True
 
     @staticmethod
     def tables(scores: Mapping[str, float], is_bpe: bool) -> tuple[Mapping[str, float], Automaton, bool]:
@@ -89,13 +89,14 @@ class Segmenter:
             end -= len(last[end])
         return pieces[::-1]
 
-    def _survives_merging(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best and leftmost pair first, gives just these."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            priorities = [self.scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
-            if max(priorities) == -math.inf:
-                break
-            place = priorities.index(max(priorities))
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([left, right] if left else [right])
+
+def _survives_merging(scores: Mapping[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of two pieces, best and leftmost pair first, gives just these."""
+    parts = list(left + right)
+    while len(parts) > 1:
+        priorities = [scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+        if max(priorities) == -math.inf:
+            break
+        place = priorities.index(max(priorities))
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return parts == ([left, right] if left else [right])

@@ -54,7 +54,8 @@ class PieceModel:
             dict(_fields(b"".join(value for number, value in parts if number == wanted)))
             for wanted in (_TRAINER, _NORMALIZER)
         )
-        kinds, model_type = [piece.get(_KIND, Kind.NORMAL.value) for piece in pieces], trainer.get(_MODEL_TYPE, _UNIGRAM)
+        kinds = [piece.get(_KIND, Kind.NORMAL.value) for piece in pieces]
+        model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BPE) or trainer.get(_SPACE_AS_SUFFIX):
             raise ValueError("Only unigram and BPE models with the space mark in front of a word are supported.")
         if normalizer.get(_CHARACTER_MAP) or {Kind.USER_DEFINED, Kind.UNUSED} & set(kinds):

@@ -2,7 +2,7 @@
 
 import re
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -70,16 +70,19 @@ class _Encoder:
         ids, byte_ids = model.ids(Kind.NORMAL), model.ids(Kind.BYTE)
         scores = {piece: model.scores[number] for piece, number in ids.items()}
         self.shared = docs.sparkSession.sparkContext.broadcast((ids, Segmenter.tables(scores, model.is_bpe)))
-        self.byte_ids = [byte_ids[f"<0x{byte:02X}>"] for byte in range(256)] if byte_ids else None
+        self.byte_ids = [byte_ids[f"<0x{byte:02X}>"] for byte in range(256) if byte_ids]
         self.unknown = model.kinds.index(Kind.UNKNOWN)
         self.by_words = SPACE_MARK in ids and all(map(_WORD.fullmatch, ids))
         self.prefix, self.squeeze_spaces = " " * model.dummy_prefix, model.squeeze_spaces
-        self.segmenter = self.remembered = None
+        self.remembered = None
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        if self.segmenter is None:
-            self.segmenter, self.remembered = Segmenter(*self.shared.value[1]), lru_cache(REMEMBERED_WORDS)(self._word)
-        encoded = [self._text(text.decode(errors="replace")) for text in texts.cast(pa.binary()).fill_null(b"").tolist()]
+        if self.remembered is None:
+            known, tables = self.shared.value
+            word_ids = partial(_word_ids, Segmenter(*tables), known, self.byte_ids, self.unknown)
+            self.remembered = lru_cache(REMEMBERED_WORDS)(word_ids)
+        raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
+        encoded = [self._text(text.decode(errors="replace")) for text in raw]
         offsets = pa.array(bounds_of([len(ids) // 4 for ids in encoded]), pa.int32())
         return [pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32), mask=texts.is_null())]
 
@@ -87,17 +90,19 @@ class _Encoder:
         if self.squeeze_spaces:
             text = " ".join(filter(None, text.split(" "))).rstrip(f" {SPACE_MARK}")
         marked = text and (self.prefix + text).replace(" ", SPACE_MARK)
-        words, remembered = _WORD.findall(marked) if self.by_words else [marked], self.remembered
-        return b"".join([remembered(word) if len(word) <= REMEMBERED_LENGTH else self._word(word) for word in words])
-
-    def _word(self, word: str) -> bytes:
-        """The ids of a word as 32-bit integers."""
-        known, ids = self.shared.value[0], array("i")
-        for piece in self.segmenter.cut(word):
-            if piece in known:
-                ids.append(known[piece])
-            elif self.byte_ids:
-                ids.extend(self.byte_ids[byte] for byte in piece.encode())
-            elif not ids or ids[-1] != self.unknown:
-                ids.append(self.unknown)
-        return ids.tobytes()
+        words = _WORD.findall(marked) if self.by_words else [marked]
+        remembered, afresh = self.remembered, self.remembered.__wrapped__
+        return b"".join([remembered(word) if len(word) <= REMEMBERED_LENGTH else afresh(word) for word in words])
+
+
+def _word_ids(segmenter: Segmenter, known: dict[str, int], byte_ids: list[int], unknown: int, word: str) -> bytes:
+    """The ids of a word as 32-bit integers."""
+    ids = array("i")
+    for piece in segmenter.cut(word):
+        if piece in known:
+            ids.append(known[piece])
+        elif byte_ids:
+            ids.extend(byte_ids[byte] for byte in piece.encode())
+        elif not ids or ids[-1] != unknown:
+            ids.append(unknown)
+    return ids.tobytes()

@@ -39,7 +39,8 @@ class ByteBpe:
     def count(self, text: str) -> int:
         """The number of tokens in a text."""
         if self._encoding is None:
-            self._encoding = tiktoken.Encoding("", pat_str=PRE_TOKEN, mergeable_ranks=self._ranks.value, special_tokens={})
+            ranks = self._ranks.value
+            self._encoding = tiktoken.Encoding("byte_bpe", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
         return len(self._encoding.encode_ordinary(text))
 
 
@@ -71,7 +72,8 @@ def apply_edits(
     Repeated documents are edited alike, and those without an id not at all.
     """
     edit = "struct(bigint(start) AS start, bigint(end) AS end, coalesce(replacement, '') AS replacement)"
-    usable = edits.select(as_column(id_column).alias("id"), "start", "end", "replacement").dropna(subset=["id", "start", "end"])
+    named = edits.select(as_column(id_column).alias("id"), "start", "end", "replacement")
+    usable = named.dropna(subset=["id", "start", "end"])
     listed = Lookup.of(usable.groupBy("id").agg(F.expr(f"sort_array(collect_set({edit})) AS edits")))
     joined = listed.named(id_column, "n_edits").join(counted.drop("n_edits"), id_column, "left", hot_keys=False)
 

@@ -40,7 +40,7 @@ def test_every_stage_takes_effect_and_leaves_clean_rows_alone(spark, tmp_path):
     assert rows(cut) == [*rows(single)[:-2], (60, own, "aa", "a", len(own), *["mine"] * len(CLASHING))]
     assert set(rows(mixed)) <= set(rows(cut)) and mixed.count() > cut.count()
     assert max(row["count"] for row in mixed.groupBy("doc_id").count().collect()) == 2
-    decoded = decode_pieces(encoded.where("n_pieces = size(piece_ids)"), PieceModel.load())
+    decoded = decode_pieces(encoded.where("restored AND n_pieces = size(piece_ids)"), PieceModel.load())
     assert rows(decoded.select("doc_id", "decoded")) == rows(mixed.select("doc_id", "text"))
 
 
@@ -54,4 +54,4 @@ def test_the_later_stages_pass_on_rows_without_words(spark):
     deduplicate, cut, mix, encode = (stage for _, stage in corpus_pipeline.STAGES[1:])
     assert rows(deduplicate(spark, docs, "")) == rows(cut(spark, docs, "")) == rows(docs)
     assert set(rows(mix(spark, docs, ""))) == set(rows(docs))
-    assert [row[-1] for row in rows(encode(spark, docs, ""))] == [None, 0, 2]
+    assert [row[-2:] for row in rows(encode(spark, docs, ""))] == [(None, True), (0, True), (2, True)]

@@ -61,7 +61,8 @@ def test_odd_rows_are_repeated_with_all_their_columns(spark):
     records += [(3, "", "no words"), (4, "c", "no weight")]
     docs = small_table(spark, records, SCHEMA).selectExpr("*", "'old' AS size", "int(NULL) AS row", "7 AS copies")
     weights = weights_of(spark, {None: 1.0, "no words": 1.0, "absent": 9.0})
-    assert Counter(rows(mix_sources(docs, weights, volume=3))) == Counter([(*r, "old", None, 7) for r in records[:4]] * 2)
+    expected = [(*record, "old", None, 7) for record in records[:4]] * 2
+    assert Counter(rows(mix_sources(docs, weights, volume=3))) == Counter(expected)
     planned = plan_mix(docs, weights, volume=3).where("doc_id > 1").drop("text", "source", "row")
     assert rows(planned) == [(2, 0, 100_004, 200_008.0, 2), (3, 0, 0, 0.0, 0), (4, 1, 1, 0.0, 0)]
 

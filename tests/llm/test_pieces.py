@@ -54,7 +54,7 @@ def test_viterbi_gives_what_merging_gives(scores, text):
 def test_ids_and_texts_equal_the_librarys(spark, model_file, change):
     library, model = SentencePieceProcessor(model_proto=model_file + change), PieceModel.parse(model_file + change)
     draw = random.Random(13)
-    texts = [*ODD_TEXTS, "<s> <0x41>", "a▁b ▁", " " * 37 + "x" + " " * 5, "a" * 50_001, "internationalisation " * 20_000]
+    texts = [*ODD_TEXTS, "<s> <0x41>", "a▁b ▁", " " * 37 + "x" + " " * 5, "a" * 50_001, "international " * 20_000]
     texts += ["".join(draw.choices(model.pieces[259:], k=30)).replace("▁", " ") for _ in range(300)]
     for _, text, ids, decoded in decode_pieces(encode_pieces(documents(spark, texts), model), model).collect():
         assert ids == (None if text is None else library.encode(text))
@@ -63,7 +63,8 @@ def test_ids_and_texts_equal_the_librarys(spark, model_file, change):
 
 
 def test_a_unigram_model_scores_as_well_as_the_library(spark, model_file):
-    library, model = SentencePieceProcessor(model_proto=model_file + AS_UNIGRAM), PieceModel.parse(model_file + AS_UNIGRAM)
+    unigram = model_file + AS_UNIGRAM
+    library, model = SentencePieceProcessor(model_proto=unigram), PieceModel.parse(unigram)
     for row in encode_pieces(documents(spark, ["Unbelievable results", "schön 🏠 漢字"]), model).collect():
         assert row.piece_ids == library.encode(row.text)
 

@@ -51,8 +51,9 @@ def test_stored_trees_follow_two_logs_of_edits_at_little_cost(spark, as_if_large
     counted = spark.read.parquet(str(tmp_path / "trees"))
     assert rows(counted.select("doc_id", "n_tokens")) == list(enumerate(map(recount, texts)))
     for replacement in (" they'll say ", ""):
-        edits = [(n, len(text or "") // 2, len(text or "") // 2 + 3, replacement) for n, text in enumerate(texts)]
-        texts = [(text or "")[:start] + replacement + (text or "")[end:] for text, (_, start, end, _) in zip(texts, edits)]
+        texts = [text or "" for text in texts]
+        edits = [(n, len(text) // 2, len(text) // 2 + 3, replacement) for n, text in enumerate(texts)]
+        texts = [text[:start] + replacement + text[end:] for text, (_, start, end, _) in zip(texts, edits)]
         counted = apply_edits(counted, small_table(spark, edits, EDITS), tokenizer)
     found = rows(counted.select("doc_id", "text", "n_tokens", "reencoded_chars"))
     assert [row[1:3] for row in found] == [(text, recount(text)) for text in texts]

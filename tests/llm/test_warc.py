@@ -44,8 +44,8 @@ def test_awkward_pages_come_back_and_the_index_points_at_gzip_members(spark, tmp
 
 
 def test_a_file_from_another_writer_is_read_until_it_is_damaged(spark, tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI:\r\n http://example.org\r\nContent-Length: 2\r\n\r\nok\r\n\r\n"
-    member = gzip.compress(record)
+    head = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Target-URI:\r\n http://example.org\r\nContent-Length: 2"
+    member = gzip.compress(head + b"\r\n\r\nok\r\n\r\n")
     (tmp_path / "other.warc.gz").write_bytes(member * 2)
     found = rows(read_warc(spark, str(tmp_path)).drop("file", "page_id"))
     assert found == [(n, n * len(member), len(member), "response", "http://example.org", b"ok") for n in range(2)]
