@@ -12,7 +12,7 @@ from fitwright.llm.language import LanguageModel
 from fitwright.llm.mixing import cyclic_weights, mix_sources
 from fitwright.llm.near_duplicates import Similarity, drop_near_duplicates
 from fitwright.llm.piece_model import PieceModel
-from fitwright.llm.pieces import encode_pieces
+from fitwright.llm.pieces import decode_pieces, encode_pieces
 from fitwright.llm.repeated_passages import remove_repeated_passages
 from fitwright.sources.outputs import JobOutput
 from fitwright.sources.tables import load_table
@@ -41,7 +41,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A row that loses nothing stays exactly as it is, also if its text is null or empty.
     """
-    parsed = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")), PASSAGE_WORDS)
+    packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+    parsed = remove_repeated_passages(packed, PASSAGE_WORDS)
     changed = {"text": F.col("kept_text"), "n_chars": F.expr("if(n_removed > 0, length(kept_text), rest.n_chars)")}
     columns = (changed.get(name, F.col("rest")[name]).alias(name) for name in docs.columns)
     return parsed.where("n_removed = 0 OR n_removed < n_words").select(*columns)
@@ -56,8 +57,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every row, repeats too, by its SentencePiece ids and their number; null for null."""
-    return encode_pieces(docs, PieceModel.load()).withColumn("n_pieces", F.array_size("piece_ids")).drop("text")
+    """Replace each text by its `piece_ids`, their number `n_pieces`, and whether decoding them `restored` it.
+
+    Repeated rows are all encoded. A null text has null ids, and counts as restored.
+    """
+    model = PieceModel.load()
+    figures = {"n_pieces": F.array_size("piece_ids"), "restored": F.expr("decoded <=> text")}
+    return decode_pieces(encode_pieces(docs, model), model).withColumns(figures).drop("text", "decoded")
 
 
 STAGES = [
