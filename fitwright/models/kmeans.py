@@ -1,8 +1,7 @@
 """K-means clustering, the choice of k, and the quality of any grouping.
 
 All clusterings that are being fitted share each pass over the table, so trying seven values of k
-from several starts reads it no more often than one fit does. Their starting centres are refined on
-a sample first (Bradley and Fayyad 1998), which leaves only a few passes to make.
+from many starts reads it no more often than one fit does.
 """
 
 from collections.abc import Sequence
@@ -11,15 +10,15 @@ from itertools import pairwise
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import double, quoted, sum_of
 from fitwright.functions.numbers import sample_variance
 from fitwright.functions.vectors import argmin, squared_distance
-from fitwright.operators.blocks import Blocks, add_each, cached_blocks, to_matrix
-from fitwright.operators.frames import apply_per_task, complete_numeric
+from fitwright.models.seeding import DRAW, DRAWS, squared_distances, starting_centres, weighted_candidates
+from fitwright.operators.blocks import Blocks, add_each, cached_blocks
+from fitwright.operators.frames import complete_numeric
 from fitwright.operators.splits import SEED
 from fitwright.sources.parameters import load_parameters, save_parameters
 from fitwright.sources.scratch import checkpoint
@@ -27,8 +26,6 @@ from fitwright.sources.tables import small_table
 
 K_RANGE = tuple(range(2, 9))
 MAX_ITERATIONS = 20
-SEEDING_ROWS = 3000
-_FINALISTS = 2
 
 
 @dataclass(frozen=True)
@@ -83,7 +80,7 @@ def kmeans_from(
 ) -> Clustering:
     """Lloyd's algorithm from the given centres until nothing moves. An empty cluster stays put."""
     with cached_blocks(complete_numeric(df, columns).select(*columns)) as blocks:
-        return _lloyd(blocks, columns, [np.array(centres, float)], max_iterations, tolerance=0)[0]
+        return _lloyd(blocks, columns, [np.array(centres, float)], max_iterations)[0]
 
 
 def kmeans_fit(
@@ -91,40 +88,36 @@ def kmeans_fit(
     columns: Sequence[str],
     key: str,
     ks: Sequence[int] = K_RANGE,
-    starts: int = 40,
+    starts: int = 100,
+    finalists: int = 3,
     max_iterations: int = MAX_ITERATIONS,
-    tolerance: float = 3e-4,
     seed: int = SEED,
 ) -> dict[int, Clustering]:
     """The best clustering found for each k, over the rows in which all columns are finite.
 
-    Each k-means++ start spends half of its iterations on a sample, chosen by the unique `key`. The
-    best starts go on over all rows until a pass gains less than `tolerance` of the sum of squares.
+    The `starts` are seeded from all rows, by their unique `key`, and ranked by their sum of squares over
+    all rows. The best `finalists` of each k then iterate until nothing moves, or `max_iterations` times.
     """
-    rows = complete_numeric(df, columns)
-    n_rows = rows.count()
-    if not (n_rows and columns):
-        return {k: _single_cluster(columns, k, n_rows) for k in ks}
-
-    def seed_centres(sample: pa.Table) -> pa.Table:
-        k = ks[sample["_task"][0].as_py()]
-        points = to_matrix(sample.sort_by("_draw").select(columns))
-        best = _best_starts(points, k, starts, max_iterations // 2, np.random.default_rng([seed, k]))
-        return pa.table({"centres": [centres.tolist() for centres in best]})
-
-    sample = (
-        rows.select(*columns, F.xxhash64(F.lit(seed), key).alias("_draw"))
-        .where(F.pmod("_draw", n_rows) < SEEDING_ROWS)
-        .withColumn("_task", F.explode(F.lit(list(range(len(ks))))))
-    )
-    seeded = apply_per_task(sample, "_task", len(ks), seed_centres, "centres array<array<double>>")
-    initial = [np.array(row.centres) for row in seeded.collect()]
-    with cached_blocks(rows.select(*columns)) as blocks:
-        fits = _lloyd(blocks, columns, initial, max_iterations - max_iterations // 2, tolerance)
+    draws = (DRAW.format(seed=seed, number=number, key=quoted(key)) + f" AS _draw_{number}" for number in range(DRAWS))
+    rows = complete_numeric(df, columns).selectExpr(*map(quoted, columns), *draws)
+    with cached_blocks(rows) as blocks:
+        if not (candidates := columns and weighted_candidates(blocks)):
+            n_rows = rows.count()
+            return {k: _single_cluster(columns, k, n_rows) for k in ks}
+        seeded = [starting_centres(*candidates, k, starts, np.random.default_rng([seed, k])) for k in ks]
+        costs = blocks.fold(lambda matrix: [_costs(matrix[:, :-DRAWS], own) for own in seeded], add_each)
+        initial = [own[best] for own, cost in zip(seeded, costs) for best in np.argsort(cost)[:finalists]]
+        fits = _lloyd(blocks, columns, initial, max_iterations)
     fits.sort(key=lambda fit: fit.within_ss.sum())
     return {k: next(fit for fit in fits if len(fit.centres) == k) for k in ks}
 
 
+def _costs(points: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The points' sum of squares under each set of centres."""
+    strips = squared_distances(points, np.concatenate(starts.swapaxes(0, 1)))
+    return sum(strip.reshape(len(strip), starts.shape[1], len(starts)).min(axis=1).sum(axis=0) for strip in strips)
+
+
 def _single_cluster(columns: Sequence[str], k: int, n_rows: int) -> Clustering:
     sizes = np.array([n_rows] + [0] * (k - 1))
     return Clustering(tuple(columns), np.zeros((k, len(columns))), sizes, np.zeros(k))
@@ -152,47 +145,24 @@ def _moved(columns: Sequence[str], centres: np.ndarray, sums: np.ndarray) -> tup
 
 
 def _lloyd(
-    blocks: Blocks,
-    columns: Sequence[str],
-    initial: Sequence[np.ndarray],
-    max_iterations: int,
-    tolerance: float,
+    blocks: Blocks, columns: Sequence[str], initial: Sequence[np.ndarray], max_iterations: int
 ) -> list[Clustering]:
     moving, fits = dict(enumerate(initial)), {}
 
     def sums_of(matrix: np.ndarray) -> list[np.ndarray]:
-        return [_cluster_sums(matrix.T, centres) for centres in moving.values()]
+        return [_cluster_sums(matrix.T[: len(columns)], centres) for centres in moving.values()]
 
     for _ in range(max_iterations):
         sums = blocks.fold(sums_of, add_each) or sums_of(np.empty((0, len(columns))))
         for run, run_sums in zip(list(moving), sums):
             fits[run], saved = _moved(columns, moving.pop(run), run_sums)
-            if saved > tolerance * fits[run].within_ss.sum():
+            if saved > 0:
                 moving[run] = fits[run].centres
         if not moving:
             break
     return list(fits.values())
 
 
-def _best_starts(
-    points: np.ndarray, k: int, starts: int, iterations: int, random: np.random.Generator
-) -> list[np.ndarray]:
-    coordinates = np.ascontiguousarray(points.T)
-    results = []
-    for _ in range(starts):
-        chosen = [points[random.integers(len(points))]]
-        gaps = np.full(len(points), np.inf)
-        while len(chosen) < k:
-            gaps = np.minimum(gaps, _squared_distances(coordinates, chosen[-1]))
-            reach = gaps.cumsum()
-            chosen.append(points[np.searchsorted(reach, random.random() * reach[-1])])
-        centres = np.array(chosen)
-        for _ in range(iterations):
-            centres = _moved((), centres, _cluster_sums(coordinates, centres))[0].centres
-        results.append((_cluster_sums(coordinates, centres)[:, 1].sum(), centres))
-    return [centres for _, centres in sorted(results, key=lambda result: result[0])[:_FINALISTS]]
-
-
 def elbow_table(spark: SparkSession, fits: dict[int, Clustering]) -> DataFrame:
     """The sums of squares for each k, their change from the k before, and the largest change."""
     within = {k: float(fit.within_ss.sum()) for k, fit in fits.items()}

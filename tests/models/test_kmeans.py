@@ -9,8 +9,19 @@ from tests import brute_force
 from tests.helpers import by_key, table_of
 
 
-def test_clusters_are_found_from_a_small_sample_despite_a_flood_of_copies(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEEDING_ROWS", 200)
+def test_ten_far_rows_among_many_get_centres_of_their_own(spark):
+    random = np.random.default_rng(18)
+    points = random.normal(size=(16_000, 3)) + 2 * random.integers(2, size=(16_000, 1))
+    points[-10:] = 150 * random.normal(size=(10, 3))
+    table = table_of(spark, pd.DataFrame(points, columns=list("xyz")).reset_index())
+    for k, fit in kmeans.kmeans_fit(table, list("xyz"), "index").items():
+        # Starts that are handed the far rows do better than random starts, which hardly ever draw one.
+        starts = ([points[0], *random.choice(points[-11:], k - 1, replace=False)] for _ in range(12))
+        best = min(brute_force.within_ss(points, brute_force.lloyd(points, np.array(own))[1]) for own in starts)
+        assert fit.within_ss.sum() <= 1.01 * min(best, brute_force.best_within_ss(points, k, starts=3))
+
+
+def test_clusters_are_found_despite_a_flood_of_copies(spark):
     random = np.random.default_rng(9)
     truth = np.repeat([0, 1, 2], 2000)
     points = np.array([[0, 0], [20, 0], [0, 20]])[truth] + random.normal(size=(6000, 2)) * (truth > 0)[:, None]
