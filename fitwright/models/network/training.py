@@ -1,7 +1,7 @@
 """Data-parallel training. All runs that are trained together share every pass over the samples.
 
 `train_full_batch` adds up the partitions' exact gradients and makes one change per pass.
-`train_averaged` lets every block of samples train its own copy of the network in mini-batches and
+`train_averaged` lets every shard of the samples train its own copy of the network in mini-batches and
 then averages the copies (McDonald, Hall and Mann 2010), which learns far more from each pass.
 """
 
@@ -9,6 +9,8 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import partial, reduce
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +23,11 @@ from fitwright.sources.snapshots import Snapshots
 from fitwright.sources.tables import small_table
 
 MAX_ITERATIONS = 1000
+SHARD_ROWS = 1000
 
-_FEWEST_PARTITION_ROWS = 500
-_MOST_PARTITION_ROWS = 250_000
-_SMALL_TABLE_PARTITIONS = 8
-_STEPS_PER_PASS = 20
-_BATCH_ROWS = (16, 64)
-# Copies drift apart fastest at the start. They are first averaged after about this many rows each,
-# and then at doubling distances up to the second number of rows or `_MOST_PASSES_APART`.
-_ROWS_BETWEEN_AVERAGES = (8000, 200_000)
-_MOST_PASSES_APART = 64
+# Shards get a task each up to this many tasks, and beyond it a task gets at most this many shards.
+_PLENTY_OF_TASKS = 256
+_SHARDS_PER_TASK = 64
 
 _STATE_SCHEMA = f"""run int, {NETWORK_SCHEMA}, learning_rate double, momentum double,
                     velocity array<double>, errors array<double>"""
@@ -51,10 +48,14 @@ class Run:
         """The passes over the samples so far."""
         return len(self.errors)
 
+    def moved(self, parameters: np.ndarray, velocity: np.ndarray) -> Self:
+        """The run with other weights."""
+        return replace(self, network=self.network.with_parameters(parameters), velocity=velocity)
+
 
 @dataclass(frozen=True)
 class Samples:
-    """Training samples that are cached on the executors."""
+    """Training samples that are cached on the executors. Each row begins with the number of its shard."""
 
     blocks: Blocks
     n: int
@@ -62,18 +63,19 @@ class Samples:
 
 
 @contextmanager
-def cached_samples(df: DataFrame, key: str, seed: int = SEED) -> Iterator[Samples]:
-    """Cache the array columns `inputs` and `targets`, shuffled by a seeded hash of the unique key.
+def cached_samples(df: DataFrame, key: str, shard_rows: int = SHARD_ROWS, seed: int = SEED) -> Iterator[Samples]:
+    """Cache the array columns `inputs` and `targets`, dealt by a hash of the unique key into shards.
 
-    The blocks depend on the rows alone, so training repeats on any cluster and input order.
+    Shards hold up to about `shard_rows` however large the table is. They depend on the rows alone, so
+    training repeats on any cluster and input order.
     """
     n = df.count()
-    partitions = max(
-        min(_SMALL_TABLE_PARTITIONS, n // _FEWEST_PARTITION_ROWS), n // _MOST_PARTITION_ROWS + 1
-    )
+    shards = max(math.ceil(n / shard_rows), 1)
+    partitions = max(min(shards, _PLENTY_OF_TASKS), math.ceil(shards / _SHARDS_PER_TASK))
     draw = F.xxhash64(F.lit(seed), F.lit("order"), key)
-    shuffled = df.repartition(partitions, draw).sortWithinPartitions(draw)
-    with cached_blocks(shuffled.select("inputs", "targets"), partitions) as blocks:
+    shard = F.pmod(draw, shards)
+    dealt = df.repartitionById(partitions, (shard % partitions).cast("int")).sortWithinPartitions(shard, draw)
+    with cached_blocks(dealt.select(shard.alias("shard"), "inputs", "targets"), partitions) as blocks:
         yield Samples(blocks, n, seed)
 
 
@@ -102,14 +104,13 @@ def _full_batch_step(samples: Samples, runs: Sequence[Run]) -> list[Run]:
     networks = [run.network for run in runs]
 
     def measure(matrix: np.ndarray) -> list[np.ndarray]:
-        return [sum_in_strips(lambda rows: np.append(*own.backpropagate(rows)), matrix) for own in networks]
+        return [sum_in_strips(lambda rows: np.append(*own.backpropagate(rows)), matrix[:, 1:]) for own in networks]
 
     stepped = []
     for run, sums in zip(runs, samples.blocks.fold(measure, add_each)):
         gradient, error = sums[:-1] / samples.n, float(sums[-1]) / samples.n
         velocity = run.momentum * run.velocity - run.learning_rate * gradient
-        network = run.network.with_parameters(run.network.parameters + velocity)
-        stepped.append(replace(run, network=network, velocity=velocity, errors=(*run.errors, error)))
+        stepped.append(replace(run.moved(run.network.parameters + velocity, velocity), errors=(*run.errors, error)))
     return stepped
 
 
@@ -118,78 +119,75 @@ def train_averaged(
     runs: Sequence[Run],
     max_error: float = 0.0,
     max_iterations: int = MAX_ITERATIONS,
-    min_progress: float | None = None,
+    batch_rows: int = 32,
+    passes_apart: int = 25,
 ) -> list[Run]:
-    """Mini-batch training, noting the averaged network's exact training error after each pass.
+    """Train in mini-batches of `batch_rows`, and let the copies go on from their average every `passes_apart`.
 
-    A run ends with the first pass that takes its error below `max_error`, after `max_iterations`
-    passes, or once a pass cuts the error by less than the share `min_progress` on average.
+    A run's network after any pass is the average of the copies, and its exact training error is noted. A
+    run ends only with the first pass that takes that error below `max_error`, or after `max_iterations`.
+    One Spark job measures the passes of the job before it and trains the next ones.
     """
     runs = list(runs)
-    active = list(range(len(runs))) if samples.n else []
-    fewest, most = (rows * samples.blocks.partitions // max(1, samples.n) for rows in _ROWS_BETWEEN_AVERAGES)
-    done = 0
-    while active and done < max_iterations:
-        passes = max(1, min(max(fewest, done), most, _MOST_PASSES_APART, max_iterations - done))
-        advanced = _averaged_passes(samples, [runs[index] for index in active], passes, max_error)
-        for index, run in zip(list(active), advanced):
-            stalled = bool(min_progress and runs[index].errors) and (
-                run.errors[-1] > runs[index].errors[-1] * (1 - min_progress) ** passes
-            )
-            runs[index] = run
-            if stalled or run.errors[-1] < max_error:
-                active.remove(index)
-        done += passes
+    # For each unfinished run, its averaged parameters after each pass that is trained but not yet measured.
+    paths = {index: [] for index in range(len(runs)) if samples.n and max_iterations}
+    trained = 0
+    while paths:
+        passes = min(passes_apart, max_iterations - trained)
+        stretch = _Stretch([runs[index] for index in paths], passes, batch_rows, (samples.seed, trained))
+        means = [total / samples.n for total in samples.blocks.fold(partial(stretch.run, [*paths.values()]), add_each)]
+        for index, errors, (*onward, velocity) in zip(list(paths), means, means[len(paths) :]):
+            run, path, reached = runs[index], paths.pop(index), np.flatnonzero(errors < max_error)
+            if len(reached):
+                run, errors = run.moved(path[reached[0]], run.velocity), errors[: reached[0] + 1]
+            elif onward:
+                run, paths[index] = run.moved(onward[-1], velocity), onward
+            runs[index] = replace(run, errors=(*run.errors, *errors.tolist()))
+        trained += passes
     return runs
 
 
-def _averaged_passes(
-    samples: Samples, runs: Sequence[Run], passes: int, max_error: float
-) -> list[Run]:
-    """Two jobs: train every block's copies, then measure the average network of every pass."""
-    seed, alike = samples.seed, {}
-    for index, run in enumerate(runs):
-        alike.setdefault((run.network.layers, run.network.activation), []).append(index)
-
-    def train(matrix: np.ndarray) -> list[np.ndarray]:
-        trained = {}
-        for indexes in alike.values():
-            trained |= zip(indexes, _train_copies([runs[index] for index in indexes], matrix, passes, seed))
-        return [len(matrix) * trained[index] for index in range(len(runs))]
-
-    paths = [total / samples.n for total in samples.blocks.fold(train, add_each)]
-
-    def measure(matrix: np.ndarray) -> list[np.ndarray]:
-        return [
-            np.array([sum_in_strips(run.network.with_parameters(state).error, matrix) for state in path[:-1]])
-            for run, path in zip(runs, paths)
+@dataclass(frozen=True)
+class _Stretch:
+    """The passes that every shard makes on its own between two averages."""
+
+    runs: Sequence[Run]
+    passes: int
+    batch_rows: int
+    seed: tuple[int, int]
+
+    def run(self, earlier_paths: Sequence[Sequence[np.ndarray]], matrix: np.ndarray) -> list[np.ndarray]:
+        """Summed over a block's rows: each run's errors along its earlier path, and then each run's new path."""
+        samples = np.ascontiguousarray(matrix[:, 1:])
+        errors = [
+            np.array([sum_in_strips(run.network.with_parameters(state).error, samples) for state in path])
+            for run, path in zip(self.runs, earlier_paths)
         ]
+        shards = np.split(samples.astype(np.float32), np.flatnonzero(np.diff(matrix[:, 0])) + 1)
+        return errors + reduce(add_each, map(self._train_shard, shards))
 
-    advanced = []
-    for run, path, totals in zip(runs, paths, samples.blocks.fold(measure, add_each)):
-        errors = (totals / samples.n).tolist()
-        last = next((index for index, error in enumerate(errors) if error < max_error), passes - 1)
-        network, history = run.network.with_parameters(path[last]), errors[: last + 1]
-        advanced.append(
-            replace(run, network=network, velocity=path[-1], errors=(*run.errors, *history))
-        )
-    return advanced
+    def _train_shard(self, shard: np.ndarray) -> list[np.ndarray]:
+        alike, trained = {}, {}
+        for index, run in enumerate(self.runs):
+            alike.setdefault((run.network.layers, run.network.activation), {})[index] = run
+        for runs in alike.values():
+            trained |= zip(runs, _train_copies(list(runs.values()), shard, self))
+        return [len(shard) * trained[index] for index in range(len(self.runs))]
 
 
-def _train_copies(runs: Sequence[Run], matrix: np.ndarray, passes: int, seed: int) -> np.ndarray:
-    """Per run: its parameters after each pass over one block, and below them its final velocity.
+def _train_copies(runs: Sequence[Run], shard: np.ndarray, stretch: _Stretch) -> np.ndarray:
+    """Per run: its parameters after each pass over one shard, and below them its final velocity.
 
     The runs have one shape and are stacked. Single precision is ample beside mini-batch noise.
     """
-    random, matrix = np.random.default_rng([seed, runs[0].iterations]), matrix.astype(np.float32, order="C")
+    random, steps = np.random.default_rng(stretch.seed), math.ceil(len(shard) / stretch.batch_rows)
     parameters = np.float32([run.network.parameters for run in runs])
     velocity = np.float32([np.broadcast_to(run.velocity, parameters.shape[1]) for run in runs])
     rate, momentum = np.float32([(run.learning_rate, run.momentum) for run in runs]).T[..., np.newaxis]
     networks = runs[0].network.with_parameters(parameters)
-    steps = math.ceil(len(matrix) / np.clip(len(matrix) / _STEPS_PER_PASS, *_BATCH_ROWS))
     path = []
-    for _ in range(passes):
-        for batch in np.array_split(random.permutation(matrix), steps):
+    for _ in range(stretch.passes):
+        for batch in np.array_split(random.permutation(shard), steps):
             velocity *= momentum
             velocity -= rate / len(batch) * networks.backpropagate(batch)[0]
             parameters += velocity

@@ -10,11 +10,11 @@ from fitwright.operators.joins import LevelTable
 from fitwright.operators.prepare.discretize import Bins
 from fitwright.operators.prepare.encode import Codes
 from fitwright.operators.prepare.impute import FillNumbers, FillText
-from fitwright.operators.prepare.scale import Scale
+from fitwright.operators.prepare.scale import Scale, ScaleVectors
 from fitwright.operators.prepare.winsorize import Clamp
 from fitwright.sources.parameters import load_parameters, save_parameters
 
-Step = FillNumbers | FillText | Clamp | Scale | Bins | Codes
+Step = FillNumbers | FillText | Clamp | Scale | ScaleVectors | Bins | Codes
 
 _STEP_KINDS = {kind.__name__: kind for kind in get_args(Step)}
 

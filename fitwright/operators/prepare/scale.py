@@ -4,17 +4,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal, Self
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import as_column, double_sql, quoted
-from fitwright.operators.frames import coerce_numeric
+from fitwright.operators.frames import coerce_numeric, stack_columns
 from fitwright.operators.joins import attach
 from fitwright.operators.normality import check_normality
 from fitwright.operators.profile import column_stats
 from fitwright.operators.quantiles import QUARTILES, Quantiles, quantiles
 
 _UNCHANGED = (0.0, 1.0)
+_DIVISOR = "coalesce(nullif(max(abs(col)), 0), 1) AS divisor"
 
 
 @dataclass(frozen=True)
@@ -100,26 +101,41 @@ def scale_standard(
     raise ValueError(f"Unknown scaling method {method!r}.")
 
 
+@dataclass(frozen=True)
+class ScaleVectors:
+    """Divides each position of array columns by a fixed number."""
+
+    divisors: Mapping[str, Sequence[float]]
+
+    @classmethod
+    def by_max(cls, df: DataFrame, vectors: Sequence[str]) -> Self:
+        """Divide by each position's largest absolute value, unless that is 0."""
+        cells = stack_columns(df, vectors).select("column_name", F.posexplode("value"))
+        found = sorted(cells.groupBy("column_name", "pos").agg(F.expr(_DIVISOR)).collect())
+        return cls({name: [row.divisor for row in found if row.column_name == name] for name in vectors})
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """The table with those of the columns scaled that it has, so rows to be scored need no targets."""
+        listed = {name: ", ".join(map(double_sql, own)) for name, own in self.divisors.items() if name in df.columns}
+        return df.withColumns({name: _divided(name, F.expr(f"array({own})")) for name, own in listed.items()})
+
+
 def scale_max(df: DataFrame, vectors: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Divide each position of the array columns by its largest absolute value, unless that is 0.
 
     With `by`, every group has divisors of its own and may have its own array lengths.
     """
-    largest = (
-        df.select(*by, F.posexplode(F.concat(*vectors)))
-        .groupBy(*by, "pos")
-        .agg(F.expr("coalesce(nullif(max(abs(col)), 0), 1) AS divisor"))
-    )
-    if by:
-        in_order = F.expr("array_sort(collect_list(struct(pos, divisor))).divisor AS _divisors")
-        rows = attach(df, largest.groupBy(*by).agg(in_order), by)
-    else:
-        divisors = ", ".join(double_sql(divisor) for _, divisor in sorted(largest.collect()))
-        rows = df.withColumn("_divisors", F.expr(f"cast(array({divisors}) AS array<double>)"))
-
+    if not by:
+        return ScaleVectors.by_max(df, vectors).apply(df)
+    largest = df.select(*by, F.posexplode(F.concat(*vectors))).groupBy(*by, "pos").agg(F.expr(_DIVISOR))
+    in_order = F.expr("array_sort(collect_list(struct(pos, divisor))).divisor AS _divisors")
     scaled, start = {}, F.lit(1)
     for name in vectors:
         size = F.size(as_column(name))
-        scaled[name] = F.zip_with(name, F.slice("_divisors", start, size), lambda x, top: x / top)
+        scaled[name] = _divided(name, F.slice("_divisors", start, size))
         start += size
-    return rows.withColumns(scaled).drop("_divisors")
+    return attach(df, largest.groupBy(*by).agg(in_order), by).withColumns(scaled).drop("_divisors")
+
+
+def _divided(vector: str, divisors: Column) -> Column:
+    return F.zip_with(as_column(vector), divisors.cast("array<double>"), lambda x, divisor: x / divisor)

@@ -4,7 +4,7 @@ Each grid job returns a row per run and valid line, with the run's settings and
 line's `actual` and `predicted` value, and whether the run `is_best` on the test lines. It delivers:
 
 - about the input: `line_counts`
-- about the training: `training_history`, `mean_iterations`, and the saved `best_network`
+- about the training: `training_history`, `mean_iterations`, and the saved `recipe` and `best_network`
 - about its quality: `predictions`, `test_metrics`, and `test_confusion` where there are classes
 """
 
@@ -33,7 +33,8 @@ from fitwright.operators.metrics import (
     half_mse,
     mean_class_accuracy,
 )
-from fitwright.operators.prepare.scale import scale_max
+from fitwright.operators.prepare.recipe import Recipe
+from fitwright.operators.prepare.scale import ScaleVectors
 from fitwright.operators.splits import SEED, split_shuffled
 from fitwright.plans.datasets import SAMPLE_WIDTHS, parsed_samples, valid_samples
 from fitwright.sources.outputs import JobOutput
@@ -42,9 +43,6 @@ from fitwright.sources.snapshots import Snapshots
 
 GRID_RATES = (0.2, 0.4, 0.6)
 GRID_HIDDEN_UNITS = (10, 20, 30)
-# A run of a grid ends at this training error, or once a pass gains less than this share of it.
-GRID_MAX_ERROR = 0.01
-GRID_MIN_PROGRESS = 0.004
 
 _Training = Callable[[Samples], list[Run]]
 
@@ -135,14 +133,12 @@ def _fresh_network(dataset: str, hidden: Sequence[int], activation: Activation)
 
 
 def _grid(dataset: str, momentum: float) -> _Training:
-    """A fresh network for every learning rate and hidden size, all trained together."""
+    """A fresh network for every learning rate and hidden size, all trained together for all passes."""
     runs = [
         Run(_fresh_network(dataset, [units], "sigmoid"), rate, momentum)
         for rate, units in product(GRID_RATES, GRID_HIDDEN_UNITS)
     ]
-    return lambda samples: train_averaged(
-        samples, runs, GRID_MAX_ERROR, min_progress=GRID_MIN_PROGRESS
-    )
+    return lambda samples: train_averaged(samples, runs)
 
 
 def _in_turn(start: Network, rates: Sequence[float], momentum: float, max_error: float) -> _Training:
@@ -163,8 +159,10 @@ def _split_samples(output: JobOutput, data_dir: str, dataset: str, train_percent
     lines = checkpoint(parsed_samples(output.spark, data_dir, dataset).drop("dataset", "raw_line"))
     tally = ("count(*) AS n_lines", "count_if(NOT is_valid) AS n_rejected")
     output.report("line_counts", lines.selectExpr(*tally))
-    scaled = scale_max(lines.where("is_valid"), ["inputs", "targets"])
-    parts = split_shuffled(scaled, [train_percent, 100 - train_percent], "line_id")
+    valid = lines.where("is_valid")
+    recipe = Recipe([ScaleVectors.by_max(valid, ["inputs", "targets"])])
+    output.save("recipe", recipe)
+    parts = split_shuffled(recipe.apply(valid), [train_percent, 100 - train_percent], "line_id")
     return parts.selectExpr("line_id", "inputs", "targets", "part = 1 AS in_train")
 
 

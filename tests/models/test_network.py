@@ -41,6 +41,19 @@ def test_averaged_training_learns_a_curved_boundary_and_repeats_for_any_input_or
     assert train(table.orderBy("targets").repartition(3)).errors == run.errors
 
 
+def test_runs_without_an_error_to_reach_make_every_pass_and_do_not_affect_each_other(spark):
+    inputs = np.random.default_rng(3).random((300, 2))
+    table = table_of(spark, pd.DataFrame({"inputs": list(inputs), "targets": [[0.5]] * 300}).reset_index())
+    starts = [Run(Network.random([2, units, 1], "sigmoid", 0), rate, 0.5) for units in (3, 4) for rate in (0.0, 0.3)]
+    with cached_samples(table, "index", shard_rows=100) as samples:
+        together = train_averaged(samples, starts, max_iterations=23, passes_apart=10)
+        (alone,) = train_averaged(samples, starts[3:], max_iterations=15, passes_apart=10)
+    assert [run.iterations for run in together] == [23] * 4
+    assert_allclose(alone.errors, together[3].errors[:15], rtol=1e-4)
+    for run in (*together, alone):
+        assert run.errors[-1] == pytest.approx(run.network.error(np.insert(inputs, 2, 0.5, axis=1)) / 300)
+
+
 def test_a_saved_network_is_unchanged_and_passes_nulls_through(spark, tmp_path):
     network = Network.random([2, 3, 2], "sigmoid", seed=2)
     network.save(spark, str(tmp_path / "network"))

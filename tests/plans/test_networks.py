@@ -6,6 +6,8 @@ import pytest
 from numpy.testing import assert_allclose
 
 from fitwright.models.network.model import Network
+from fitwright.operators.prepare.recipe import Recipe
+from fitwright.plans.datasets import valid_samples
 from fitwright.plans.networks import jobs
 from tests import brute_force
 from tests.helpers import by_key, read_output, read_samples, read_table, rows
@@ -22,11 +24,15 @@ def check_job(spark, data_dir, folder, result: pd.DataFrame, dataset: str, train
     assert result.loc[1].index.equals(samples.index)
     assert result.loc[1].in_train.sum() == len(samples) * train_percent // 100
     iterations = result.groupby("run").iterations.first()
-    assert iterations.between(1, 1000).all()
+    assert iterations.between(1000 if dataset in ("tumour", "glass") else 1, 1000).all()
     assert read_output(folder, "training_history").groupby("run").size().tolist() == iterations.tolist()
     assert read_output(folder, "mean_iterations").mean_iterations[0] == pytest.approx(iterations.mean())
     inputs = samples.iloc[:, : network.layers[0]]
-    return network.signals((inputs / inputs.abs().max()).to_numpy())[-1]
+    outputs = network.signals((inputs / inputs.abs().max()).to_numpy())[-1]
+    raw = valid_samples(spark, data_dir, dataset).select("line_id", "inputs")
+    again = Recipe.load(spark, str(folder / "recipe")).apply(raw).withColumn("outputs", network.outputs("inputs"))
+    assert_allclose(np.stack(by_key(again, "line_id").outputs), outputs, atol=1e-12)
+    return outputs
 
 
 def test_the_tumour_network_with_the_least_error_is_saved(spark, data_dir, tmp_path):
@@ -38,7 +44,7 @@ def test_the_tumour_network_with_the_least_error_is_saved(spark, data_dir, tmp_p
     assert errors.min() < 0.04
     assert set(result[result.is_best].index.get_level_values("run")) == {errors.idxmin()}
     assert_allclose(read_output(tmp_path, "test_metrics").sort_values("run").error, errors)
-    assert_allclose(result.predicted[result.is_best], outputs[:, 0])
+    assert_allclose(result.predicted[result.is_best], outputs[:, 0], atol=1e-12)
 
 
 @pytest.mark.parametrize(
