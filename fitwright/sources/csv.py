@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fitwright.operators.frames import evaluate_once, sentinels_to_null, text_columns
 
@@ -25,20 +26,25 @@ def read_csv_table(
     Types are inferred, at the cost of one more pass, unless a schema is given. Files whose quoted
     text may hold line breaks cannot be split among tasks, so turn that off for very large files.
     """
-    raw = spark.read.csv(
-        path,
-        schema=schema,
-        header=True,
-        inferSchema=schema is None,
-        multiLine=line_breaks_in_text,
-        escape='"',
-        nullValue="NA",
-    )
+    table = _read_tidily(spark, path, schema=schema, inferSchema=schema is None, multiLine=line_breaks_in_text)
+    return sentinels_to_null(table, text_columns(table), [""])
+
+
+def read_csv_as(spark: SparkSession, path: str, schema: str, line_breaks_in_text: bool = True) -> DataFrame:
+    """Read the columns of a schema by their tidied headers, in whatever order the files have them.
+
+    NA is null, and so is a value that its column's type cannot hold. A quoted empty text stays one.
+    """
+    texts = _read_tidily(spark, path, multiLine=line_breaks_in_text, enforceSchema=False)
+    return texts.select(*(F.col(own.name).try_cast(own.dataType).alias(own.name) for own in StructType.fromDDL(schema)))
+
+
+def _read_tidily(spark: SparkSession, path: str, **options: str | bool | None) -> DataFrame:
+    raw = spark.read.csv(path, header=True, escape='"', nullValue="NA", **options)
     names = [tidy_name(header) for header in raw.columns]
     if len(set(names)) < len(names):
         raise ValueError(f"Headers {raw.columns} do not stay distinct as {names}.")
-    table = raw.toDF(*names)
-    return sentinels_to_null(table, text_columns(table), [""])
+    return raw.toDF(*names)
 
 
 def split_csv_lines(lines: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fitwright.sources.csv import read_csv_as
+from fitwright.sources.files import exists
+
 # Declaring the schemas saves an inference job per read, and streams cannot do without them.
 SCHEMAS = {
     "car_ads": """
@@ -61,9 +64,18 @@ SCHEMAS = {
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which may be a file or a folder of files."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    """Read `<data_dir>/<name>.parquet`, or `<name>.csv` in its absence. Either may be a folder of files."""
+    stem = f"{data_dir}/{name}"
+    if name not in SCHEMAS:
+        return spark.read.parquet(f"{stem}.parquet")
+    if exists(spark, f"{stem}.csv") and not exists(spark, f"{stem}.parquet"):
+        return load_csv_table(spark, f"{stem}.csv", name)
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
+
+
+def load_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the named table from CSV files with headers."""
+    return read_csv_as(spark, path, SCHEMAS[name])
 
 
 def stream_table(
