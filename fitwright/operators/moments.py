@@ -7,13 +7,32 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from fitwright.functions.columns import quoted
 from fitwright.operators.blocks import Blocks
 from fitwright.operators.frames import complete_numeric
 from fitwright.sources.tables import small_table
 
+# Spark's own aggregates serve up to this many columns. Beyond, their pairs are cheaper as one matrix product.
+AGGREGATED_COLUMNS = 16
+
 _Sums = tuple[int, np.ndarray, np.ndarray]
 
 
+def _aggregated(rows: DataFrame) -> _Sums | None:
+    names = list(map(quoted, rows.columns))
+    upper = np.triu_indices(len(names))
+    per_column = [f"{figure}({name})" for figure in ("min", "max", "avg") for name in names]
+    pairs = [f"covar_pop({names[first]}, {names[second]})" for first, second in zip(*upper)]
+    n, *figures = rows.selectExpr("count(*)", *per_column, *pairs).first()
+    if not n:
+        return None
+    low, high, mean = np.reshape(figures[: len(per_column)], (3, len(names)))
+    covariance = np.zeros((len(names), len(names)))
+    covariance[upper] = covariance.T[upper] = figures[len(per_column) :]
+    # Merging partial sums leaves a constant column a trace of spread, which would pass for a real one.
+    return n, np.where(low < high, mean, low), n * covariance * np.outer(low < high, low < high)
+
+
 def _sums_of(matrix: np.ndarray) -> _Sums:
     # Measuring from the first row leaves a constant column exactly zero.
     shifted = matrix - matrix[0]
@@ -47,7 +66,8 @@ class Moments:
         rows = complete_numeric(df, columns).select(*columns)
         width = len(columns)
         nothing = (0, np.zeros(width), np.zeros((width, width)))
-        return cls(tuple(columns), *(Blocks(rows).fold(_sums_of, _merge_sums) or nothing))
+        sums = _aggregated(rows) if width <= AGGREGATED_COLUMNS else Blocks(rows).fold(_sums_of, _merge_sums)
+        return cls(tuple(columns), *(sums or nothing))
 
     def __add__(self, other: Self) -> Self:
         """The moments of both sets of rows together."""

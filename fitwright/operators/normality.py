@@ -1,4 +1,4 @@
-"""The Shapiro-Wilk normality test for every column of every group in one job."""
+"""Normality: the shape of whole columns, and the Shapiro-Wilk test for every column of every group."""
 
 from collections.abc import Sequence
 
@@ -19,6 +19,26 @@ MAX_TESTED = 5000
 SMALLEST_P_VALUE = 1e-9
 
 
+def shape_normality(
+    df: DataFrame, columns: Sequence[str], max_skewness: float = 0.25, max_kurtosis: float = 0.5
+) -> DataFrame:
+    """Judge each column by all of its finite values, in one pass.
+
+    Gives `column_name`, `n_values`, `skewness`, `excess_kurtosis`, and the `jarque_bera` statistic with its
+    large-sample `p_value`. On many rows that test rejects the slightest departure, so `is_normal` says
+    instead whether both figures are within their limits. All but the count are null for a constant column.
+    """
+    varying = "if(min({{x}}) < max({{x}}), {}({{x}}), NULL)".format
+    figures = {"n_values": "count({x})", "skewness": varying("skewness"), "excess_kurtosis": varying("kurtosis")}
+    return (
+        coerce_numeric(df, columns)
+        .agg(row_per_column(dict.fromkeys(columns, figures)))
+        .withColumn("jarque_bera", F.expr("n_values / 6 * (pow(skewness, 2) + pow(excess_kurtosis, 2) / 4)"))
+        .withColumn("p_value", F.exp(-F.col("jarque_bera") / 2))
+        .withColumn("is_normal", (F.abs("skewness") <= max_skewness) & (F.abs("excess_kurtosis") <= max_kurtosis))
+    )
+
+
 def check_normality(
     df: DataFrame, columns: Sequence[str], key: str, by: Sequence[str] = (), alpha: float = 0.05
 ) -> DataFrame:

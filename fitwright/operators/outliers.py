@@ -10,9 +10,10 @@ from fitwright.functions.columns import as_column, double, double_sql
 from fitwright.operators.frames import coerce_numeric
 from fitwright.operators.joins import attach
 from fitwright.operators.profile import row_per_column
-from fitwright.operators.quantiles import LOWER_HINGE, UPPER_HINGE, grouped_quantiles, quantiles
+from fitwright.operators.quantiles import LOWER_HINGE, UPPER_HINGE, Quantiles, grouped_quantiles, quantiles
 
 HINGES = (LOWER_HINGE, UPPER_HINGE)
+BOX_POINTS = (LOWER_HINGE, 0.5, UPPER_HINGE)
 FENCE_SPREADS = 1.5
 NOTCH_SPREADS = 1.58
 
@@ -32,8 +33,13 @@ def count_outliers(value: Column, lower_hinge: Column, upper_hinge: Column) -> C
     return F.count_if(~value.between(*fences(lower_hinge, upper_hinge)))
 
 
-def box_stats(df: DataFrame, columns: Sequence[str], spreads: float = FENCE_SPREADS) -> DataFrame:
-    """Count, whiskers, hinges, median, notch and outlier count of each column's finite values."""
+def box_stats(
+    df: DataFrame, columns: Sequence[str], spreads: float = FENCE_SPREADS, found: Quantiles | None = None
+) -> DataFrame:
+    """Count, whiskers, hinges, median, notch and outlier count of each column's finite values.
+
+    A caller that has selected the `BOX_POINTS` along with other quantiles passes them as `found`.
+    """
 
     def figures(lower: str, median: str, upper: str) -> dict[str, str]:
         spread = f"({upper} - {lower})"
@@ -51,8 +57,8 @@ def box_stats(df: DataFrame, columns: Sequence[str], spreads: float = FENCE_SPRE
             "n_outliers": f"count_if(NOT ({inside}))",
         }
 
-    found = quantiles(df, columns, [LOWER_HINGE, 0.5, UPPER_HINGE])
-    per_column = {name: figures(*map(double_sql, at.values())) for name, at in found.items()}
+    found = found or quantiles(df, columns, BOX_POINTS)
+    per_column = {name: figures(*(double_sql(found[name][point]) for point in BOX_POINTS)) for name in columns}
     return coerce_numeric(df, columns).agg(row_per_column(per_column))
 
 

@@ -11,7 +11,7 @@ from fitwright.functions.numbers import SAMPLE_VARIANCE
 from fitwright.functions.text import BLANKS, PLACEHOLDERS
 from fitwright.operators.frames import FLOATING_TYPES, coerce_numeric, stack_columns
 from fitwright.operators.ordering import scan_in_order
-from fitwright.operators.quantiles import QUARTILES, quantiles
+from fitwright.operators.quantiles import QUARTILES, Quantiles, quantiles
 from fitwright.sources.tables import small_table
 
 MOMENT_STATISTICS = {
@@ -43,8 +43,11 @@ def column_stats(df: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
     return {row.column_name: row for row in stats.collect()}
 
 
-def summarize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Counts, range, exact quartiles, sum, mean and spread of each column's finite numbers."""
+def summarize(df: DataFrame, columns: Sequence[str], found: Quantiles | None = None) -> DataFrame:
+    """Counts, range, exact quartiles, sum, mean and spread of each column's finite numbers.
+
+    A caller that has selected the `QUARTILES` along with other quantiles passes them as `found`.
+    """
 
     def figures(q1: float | None, median: float | None, q3: float | None) -> dict[str, str]:
         return {
@@ -61,7 +64,8 @@ def summarize(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             "sd": f"sqrt({SAMPLE_VARIANCE})",
         }
 
-    per_column = {name: figures(*at.values()) for name, at in quantiles(df, columns, QUARTILES).items()}
+    found = found or quantiles(df, columns, QUARTILES)
+    per_column = {name: figures(*(found[name][point] for point in QUARTILES)) for name in columns}
     return coerce_numeric(df, columns).agg(row_per_column(per_column))
 
 

@@ -41,30 +41,36 @@ def quantiles(
     With `gaps_as_median` they are those that each column will have once its gaps are filled with
     its median, which saves selecting again after the filling.
     """
-    if not columns:
-        return {}
-    points = list(points)
+    return _select(df, columns, [(list(points), gaps_as_median)])[0]
 
-    def blends(series: OrderStatistics) -> dict[Point, list[tuple[int, Fraction]]]:
-        gaps = series.nulls if gaps_as_median else 0
-        return {point: _blend(point, series.count, gaps) for point in points}
+
+def quantiles_around_filling(
+    df: DataFrame, columns: Sequence[str], before: Iterable[Point], after: Iterable[Point]
+) -> list[Quantiles]:
+    """The quantiles before the gaps are filled with medians and those after, from the same passes."""
+    return _select(df, columns, [(list(before), False), (list(after), True)])
+
+
+def _select(df: DataFrame, columns: Sequence[str], requests: Sequence[tuple[list[Point], bool]]) -> list[Quantiles]:
+    """Answer each request of points and `gaps_as_median`."""
+
+    def blends(series: OrderStatistics, points: list[Point], filled: bool) -> dict[Point, list[tuple[int, Fraction]]]:
+        return {point: _blend(point, series.count, series.nulls if filled else 0) for point in points}
 
     def wanted_ranks(series: OrderStatistics) -> list[int]:
-        return [rank for blend in blends(series).values() for rank, _ in blend]
+        return [rank for request in requests for blend in blends(series, *request).values() for rank, _ in blend]
 
-    def interpolate(series: OrderStatistics) -> dict[Point, float | None]:
+    def interpolate(series: OrderStatistics, points: list[Point], filled: bool) -> dict[Point, float | None]:
         if not series.count:
             return dict.fromkeys(points)
         return {
             point: float(sum(weight * Fraction(series.at[rank]) for rank, weight in blend))
-            for point, blend in blends(series).items()
+            for point, blend in blends(series, points, filled).items()
         }
 
-    values = coerce_numeric(df, columns).selectExpr(
-        f"posexplode(array({', '.join(map(quoted, columns))})) AS (series, value)"
-    )
-    found = order_statistics(values, wanted_ranks)
-    return {name: interpolate(found[index]) for index, name in enumerate(columns)}
+    stacked = f"posexplode(array({', '.join(map(quoted, columns))})) AS (series, value)"
+    found = order_statistics(coerce_numeric(df, columns).selectExpr(stacked), wanted_ranks) if columns else {}
+    return [{name: interpolate(found[at], *request) for at, name in enumerate(columns)} for request in requests]
 
 
 def quantile(df: DataFrame, column: str, point: Point) -> float | None:

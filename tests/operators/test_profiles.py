@@ -13,7 +13,7 @@ from fitwright.operators.correlation import correlations, correlations_with, dro
 from fitwright.operators.distributions import density, histogram
 from fitwright.operators.groups import aggregate_by, map_columns
 from fitwright.operators.moments import Moments
-from fitwright.operators.normality import check_normality
+from fitwright.operators.normality import check_normality, shape_normality
 from fitwright.operators.outliers import box_stats, find_outliers
 from fitwright.operators.profile import all_complete, cardinality, missing_profile, modes, summarize
 from fitwright.sources.tables import small_table
@@ -68,6 +68,12 @@ def test_long_columns_are_tested_on_their_first_5000_values(spark, by, any_group
     ]
 
 
+def test_the_shape_of_a_whole_column_decides_and_a_constant_one_has_none(spark):
+    table = spark.range(20_000).selectExpr("randn(1) AS bell", "if(id < 6000, bell, exp(bell)) AS late", "0.1D AS flat")
+    judged = shape_normality(table, table.columns).select("column_name", "n_values", "is_normal")
+    assert rows(judged) == [("bell", 20_000, True), ("flat", 20_000, None), ("late", 20_000, False)]
+
+
 def test_histograms_keep_empty_bins_and_move_edge_values_up(spark):
     table = small_table(spark, [(0, 7, None), (1, 7, None), (4, 7, None)], "a int, same int, nothing int")
     counts = rows(histogram(table, table.columns, bins=4).select("column_name", "bin", "n"))
@@ -82,7 +88,9 @@ def test_a_constant_column_has_no_density(spark):
     ]
 
 
-def test_moments_merge_accurately_from_many_partitions_far_from_zero(spark, monkeypatch, many_slices):
+@pytest.mark.parametrize("widest", [0, 16], ids=["matrix products", "aggregates"])
+def test_moments_merge_accurately_from_many_partitions_far_from_zero(spark, monkeypatch, many_slices, widest):
+    monkeypatch.setattr("fitwright.operators.moments.AGGREGATED_COLUMNS", widest)
     monkeypatch.setattr(blocks, "COLLECTED_PARTIALS", 3)
     table = pd.DataFrame(1e9 + np.random.default_rng(6).normal(size=(500, 2)), columns=["a", "b"])
     moments = Moments.of(table_of(spark, table).repartition(20), ["a", "b"])
