@@ -4,7 +4,7 @@ The positive class is a minority, so the usual cut-off of one half misses many o
 returns every row with its `actual` class, `in_train`, its `posterior`, the call at one half as
 `predicted`, and the call at the better `threshold` as `predicted_tuned`. It delivers:
 
-- about the input: `missing_values`, `distinct_counts`, `normality`
+- about the input: `missing_values` and `distinct_counts` before any cleaning, and `normality`
 - about the model: `features`, `bins`, `priors`, `likelihoods`, and the saved `recipe` and `model`
 - about its quality: `scores`, `roc_curve`, `roc_corners`, `auc`, `test_confusion`, `test_metrics`
 """
@@ -15,21 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.models.bayes import NaiveBayes
-from fitwright.operators.normality import check_normality
+from fitwright.operators.frames import coerce_numeric, complete_numeric
+from fitwright.operators.normality import shape_normality
 from fitwright.operators.prepare.discretize import Bins, bin_points
 from fitwright.operators.prepare.impute import FillNumbers
 from fitwright.operators.prepare.recipe import Recipe
-from fitwright.operators.quantiles import quantiles
+from fitwright.operators.quantiles import Quantiles, quantiles
 from fitwright.operators.roc import area_under, best_threshold, roc_points
 from fitwright.operators.splits import split_stratified
-from fitwright.plans.datasets import (
-    AD_BINS,
-    AD_CATEGORIES,
-    TRIP_MEASURES,
-    cheap_wines,
-    high_priced_ads,
-    suits_toll_road,
-)
+from fitwright.plans.datasets import AD_BINS, AD_CATEGORIES, HIGH_PRICE, TRIP_MEASURES, main_wines, suits_toll_road
 from fitwright.plans.reports import report_classifiers, report_input
 from fitwright.sources.outputs import JobOutput
 from fitwright.sources.tables import load_table
@@ -41,32 +35,48 @@ def wine_price_bayes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Score how likely a wine is among the cheapest quarter, from its origin and binned points."""
-    wines = cheap_wines(spark, data_dir, 0.25)
+    wines, categories, bin_counts = main_wines(spark, data_dir), ["country", "province"], {"points": 5}
     with JobOutput(spark, "wine_price_bayes", output_dir) as output:
-        output.report("normality", check_normality, wines, ["points"], "review_id")
-        return _score(output, wines, "review_id", ["country", "province"], {"points": 5})
+        report_input(output, wines)
+        priced = complete_numeric(wines, ["price"])
+        output.report("normality", shape_normality, priced, ["points"])
+        found = quantiles(priced, ["price", "points"], {0.25, *bin_points(5)})
+        labelled = priced.withColumn("actual", F.col("price") <= found["price"][0.25])
+        return _score(output, labelled, "review_id", categories, found, bin_counts)
 
 
 def car_price_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score how likely a used car is among the dearest 15%, from its make and binned figures."""
-    ads = high_priced_ads(spark, data_dir).withColumnRenamed("high_price", "actual")
+    """Score how likely a used car is among the dearest 15%, from its make and binned figures.
+
+    The adverts are the largest table, so the columns needed are `parsed` once into a narrow one.
+    """
+    ads, numbers = load_table(spark, data_dir, "car_ads"), list(AD_BINS)
     with JobOutput(spark, "car_price_bayes", output_dir) as output:
-        output.report("normality", check_normality, ads, list(AD_BINS), "ad_id")
-        return _score(output, ads, "ad_id", AD_CATEGORIES, AD_BINS, fill_gaps=True)
+        report_input(output, ads)
+        needed = ads.where("price IS NOT NULL").select("ad_id", "price", *AD_CATEGORIES, *numbers)
+        parsed = output.write("parsed", coerce_numeric(needed, ["vol_engine"]))
+        output.report("normality", shape_normality, parsed, numbers)
+        points = {HIGH_PRICE, 0.5, *bin_points(*AD_BINS.values())}
+        found = quantiles(parsed, ["price", *numbers], points, gaps_as_median=True)
+        labelled = parsed.withColumn("actual", F.col("price") > found["price"][HIGH_PRICE])
+        return _score(output, labelled, "ad_id", AD_CATEGORIES, found, AD_BINS, fill_gaps=True)
 
 
 def trip_route_bayes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score how likely a commute suits the toll road, letting a normality test shape the model.
+    """Score how likely a commute suits the toll road, letting each measure's distribution shape the model.
 
-    A measure that tests as normal keeps its values and gets a normal density; the others are binned.
+    A measure whose skewness and kurtosis over all trips are near those of a normal distribution keeps its
+    values and gets a normal density; the others are binned.
     """
-    trips = load_table(spark, data_dir, "trips").withColumn("actual", suits_toll_road())
-    labelled = trips.where("actual IS NOT NULL")
+    trips = load_table(spark, data_dir, "trips")
+    labelled = trips.withColumn("actual", suits_toll_road()).where("actual IS NOT NULL")
     with JobOutput(spark, "trip_route_bayes", output_dir) as output:
-        tests = output.write("normality", check_normality(labelled, TRIP_MEASURES, "trip_id"))
-        normal = sorted(row.column_name for row in tests.where("is_normal").collect())
+        report_input(output, trips)
+        shapes = output.write("normality", shape_normality(labelled, TRIP_MEASURES))
+        normal = sorted(row.column_name for row in shapes.where("is_normal").collect())
         bin_counts = {name: 5 for name in TRIP_MEASURES if name not in normal}
-        return _score(output, labelled, "trip_id", ["going_to"], bin_counts, normal)
+        found = quantiles(labelled, list(bin_counts), bin_points(5))
+        return _score(output, labelled, "trip_id", ["going_to"], found, bin_counts, normal)
 
 
 def _score(
@@ -74,15 +84,14 @@ def _score(
     labelled: DataFrame,
     key: str,
     categories: Sequence[str],
+    found: Quantiles,
     bin_counts: Mapping[str, int],
     normal: Sequence[str] = (),
     fill_gaps: bool = False,
 ) -> DataFrame:
     """Bin the numbers, fit on 80% of each class, and choose a second cut-off on the other 20%."""
-    report_input(output, labelled.drop("actual"))
     numbers = list(bin_counts)
     rows = labelled.select(key, "actual", *categories, *numbers, *normal)
-    found = quantiles(rows, numbers, {0.5, *bin_points(*bin_counts.values())}, fill_gaps)
     bins = Bins.equal_frequency(found, bin_counts)
     recipe = Recipe([FillNumbers.medians(found, numbers), bins] if fill_gaps else [bins])
     output.save("recipe", recipe)

@@ -4,7 +4,7 @@ K-means follows distances, so outliers are clamped and all measures are brought
 Rank, score and interval only sum the measures up, and are left out. Each job returns every place
 with its prepared measures and its `cluster`. It delivers:
 
-- about the input: `summary`, `missing_values`, `distinct_counts`, `incomplete_rows`, `outliers`
+- about the input: `summary`, `missing_values`, `distinct_counts`, `incomplete_rows`, `parsed`, `outliers`
 - about the model: `scaled`, `correlations`, the `elbow` over k, and the saved `recipe` and `model`
 - about the clusters: `clusters`, `cluster_quality`, `cluster_profile`
 """
@@ -17,16 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from fitwright.functions.numbers import finite
 from fitwright.models.kmeans import elbow_table, grouping_quality, kmeans_fit
 from fitwright.operators.correlation import correlation_table
-from fitwright.operators.frames import stack_results
+from fitwright.operators.frames import coerce_numeric, stack_results
 from fitwright.operators.groups import group_profile, transpose_profile
 from fitwright.operators.moments import Moments
-from fitwright.operators.outliers import box_stats
+from fitwright.operators.outliers import BOX_POINTS, box_stats
 from fitwright.operators.prepare.impute import FillNumbers
 from fitwright.operators.prepare.recipe import Recipe
 from fitwright.operators.prepare.scale import Scale
 from fitwright.operators.prepare.winsorize import Clamp
 from fitwright.operators.profile import rows_with_gaps, summarize
-from fitwright.operators.quantiles import quantiles
+from fitwright.operators.quantiles import QUARTILES, quantiles_around_filling
 from fitwright.plans.datasets import HAPPINESS_MEASURES, HAPPINESS_TOTALS
 from fitwright.plans.reports import report_input
 from fitwright.sources.outputs import JobOutput
@@ -69,13 +69,14 @@ def _cluster_places(
 ) -> DataFrame:
     """Profile, fill, clamp and scale the places, sweep k, then assign and describe the clusters."""
     report_input(output, places)
-    output.report("summary", summarize, places, NUMBERS)
     output.report("incomplete_rows", rows_with_gaps, places)
-    output.report("outliers", box_stats, places, NUMBERS)
+    parsed = output.write("parsed", coerce_numeric(places.select("row_id", *NUMBERS), NUMBERS))
+    raw, filled = quantiles_around_filling(parsed, NUMBERS, {*QUARTILES, *BOX_POINTS}, {0.5, *chain(*clamps.values())})
+    output.report("summary", summarize, parsed, NUMBERS, found=raw)
+    output.report("outliers", box_stats, parsed, NUMBERS, found=raw)
 
-    found = quantiles(places, NUMBERS, {0.5, *chain(*clamps.values())}, gaps_as_median=True)
-    cleaning = Recipe([FillNumbers.medians(found, NUMBERS), Clamp.between(found, clamps)])
-    cleaned = cleaning.apply(places.select("row_id", *NUMBERS))
+    cleaning = Recipe([FillNumbers.medians(filled, NUMBERS), Clamp.between(filled, clamps)])
+    cleaned = cleaning.apply(parsed)
     scale = Scale.min_max(cleaned, NUMBERS)
     scaled = output.write("scaled", scale.apply(cleaned))
     features = [name for name in measures if name in scale.usable_columns]

@@ -54,6 +54,8 @@ SAMPLE_WIDTHS = {
 # Models that must not see the future learn from the adverts posted before this moment.
 HISTORY_ENDS = datetime(2022, 1, 1)
 LOW_CONGESTION = 0.61
+# The quantile above which a car's price is high.
+HIGH_PRICE = 0.85
 
 
 def in_history() -> Column:
@@ -64,14 +66,17 @@ def in_history() -> Column:
 def high_priced_ads(spark: SparkSession, data_dir: str, complete: Sequence[str] = ()) -> DataFrame:
     """The adverts with a price and the `complete` numbers; the top 15% have `high_price`."""
     ads = load_table(spark, data_dir, "car_ads").where("price IS NOT NULL")
-    return label_by_quantile(complete_numeric(ads, complete), "high_price", "price", ">", 0.85)
+    return label_by_quantile(complete_numeric(ads, complete), "high_price", "price", ">", HIGH_PRICE)
+
+
+def main_wines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews from the three main countries, gaps and all."""
+    return load_table(spark, data_dir, "wine_reviews").where(F.col("country").isin("Argentina", "France", "Italy"))
 
 
 def cheap_wines(spark: SparkSession, data_dir: str, share: float) -> DataFrame:
     """Priced wines of the three main countries; `actual` marks the cheapest `share` of them."""
-    reviews = load_table(spark, data_dir, "wine_reviews")
-    main = reviews.where(F.col("country").isin("Argentina", "France", "Italy"))
-    return label_by_quantile(complete_numeric(main, ["price"]), "actual", "price", "<=", share)
+    return label_by_quantile(complete_numeric(main_wines(spark, data_dir), ["price"]), "actual", "price", "<=", share)
 
 
 def non_students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +84,14 @@ def non_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "credit_accounts").where("student = 'No'")
 
 
+def on_main_consoles(games: DataFrame) -> DataFrame:
+    """The games on the three main consoles, gaps and all."""
+    return games.where(F.col("platform").isin("PS2", "PS3", "PS4"))
+
+
 def scored_console_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games on the three main consoles that have a numeric user score."""
-    games = load_table(spark, data_dir, "video_games")
-    return complete_numeric(games.where(F.col("platform").isin("PS2", "PS3", "PS4")), ["user_score"])
+    return complete_numeric(on_main_consoles(load_table(spark, data_dir, "video_games")), ["user_score"])
 
 
 def equipped_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ The features have outliers and are not normal, so they are scaled by median and
 Each job returns every row with its `actual` class, its `fold` (0 for test rows), the chosen `k`, and
 `predicted` for the test rows. It delivers:
 
-- about the input: `missing_values`, `outliers`, `normality`
-- about the model: `features`, every row's `votes` for each k, `tuning`
+- about the input: `missing_values` before any cleaning, the `parsed` columns, `outliers`, `normality`
+- about the model: `features` and their saved `recipe`, every row's `votes` for each k, `tuning`
 - about its quality: `predictions`, `test_confusion`, `test_metrics`
 """
 
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.text import level_code
 from fitwright.models.knn import K_GRID, knn_cross_predict, knn_tuning
-from fitwright.operators.frames import complete_numeric
-from fitwright.operators.normality import check_normality
-from fitwright.operators.outliers import box_stats
+from fitwright.operators.frames import coerce_numeric, complete_numeric
+from fitwright.operators.normality import shape_normality
+from fitwright.operators.outliers import BOX_POINTS, box_stats
 from fitwright.operators.prepare.impute import FillNumbers
+from fitwright.operators.prepare.recipe import Recipe
 from fitwright.operators.prepare.scale import Scale
 from fitwright.operators.quantiles import QUARTILES, Quantiles, quantiles
 from fitwright.operators.splits import TRAIN_SHARE, assign_folds
@@ -34,6 +35,9 @@ from fitwright.plans.reports import report_classifiers, report_input
 from fitwright.sources.outputs import JobOutput
 from fitwright.sources.tables import load_table
 
+# One selection serves the fills, the scaling and the box plots.
+_POINTS = (*QUARTILES, *BOX_POINTS)
+
 
 def trip_route_knn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict from its direction and measurements whether a commute suits the toll road.
@@ -63,10 +67,11 @@ def listing_price_knn(
 
     Bedrooms are not scaled, since most lodgings have one and the quartiles tend to coincide.
     """
-    listings = equipped_listings(spark, data_dir)
+    numbers = ["price", *LISTING_FEATURES]
     with JobOutput(spark, "listing_price_knn", output_dir) as output:
-        report_input(output, listings, distinct_counts=False)
-        found = quantiles(listings, ["price", *LISTING_FEATURES], QUARTILES, gaps_as_median=True)
+        report_input(output, load_table(spark, data_dir, "listings"), distinct_counts=False)
+        listings = output.write("parsed", equipped_listings(spark, data_dir).select("listing_id", *numbers))
+        found = quantiles(listings, numbers, _POINTS, gaps_as_median=True)
         labelled = listings.withColumn("actual", F.col("price") > found["price"][0.5])
         scaled = [name for name in LISTING_FEATURES if name != "bedrooms"]
         return _classify(output, labelled, "listing_id", found, scaled, unscaled=["bedrooms"])
@@ -81,9 +86,10 @@ def _classify_trips(output: JobOutput, trips: DataFrame, codes: Sequence[str]) -
         }
     )
     measures = [*TRIP_MEASURES, "fuel_economy"]
-    columns, points = ["congestion", *measures, *codes], [*QUARTILES, 0.6]
-    found = quantiles(coded, columns, points, gaps_as_median=True)
-    labelled = coded.withColumn("actual", suits_toll_road(found["congestion"][0.6]))
+    numbers = ["congestion", *measures, *codes]
+    parsed = output.write("parsed", coerce_numeric(coded, numbers).select("trip_id", "remarks", *numbers))
+    found = quantiles(parsed, numbers, [*_POINTS, 0.6], gaps_as_median=True)
+    labelled = parsed.withColumn("actual", suits_toll_road(found["congestion"][0.6]))
     return _classify(output, labelled, "trip_id", found, measures, unscaled=codes)
 
 
@@ -97,12 +103,14 @@ def _classify(
 ) -> DataFrame:
     """Fill and scale the features, tune k on the training folds, and predict the test rows."""
     columns = [*unscaled, *scaled]
-    filled = FillNumbers.medians(found, columns).apply(labelled.select(key, "actual", *columns))
-    output.report("outliers", box_stats, filled, columns)
-    output.report("normality", check_normality, filled, columns, key)
+    fill, scale = FillNumbers.medians(found, columns), Scale.robust(found, scaled)
+    filled = fill.apply(labelled.select(key, "actual", *columns))
+    output.report("outliers", box_stats, filled, columns, found=found)
+    output.report("normality", shape_normality, filled, columns)
+    output.save("recipe", Recipe([fill, scale]))
 
     dealt = assign_folds(filled, "actual", key, train_share=TRAIN_SHARE)
-    prepared = output.write("features", Scale.robust(found, scaled).apply(dealt))
+    prepared = output.write("features", scale.apply(dealt))
     features = [name for name in columns if found[name][0.5] is not None]
     voted = output.write("votes", knn_cross_predict(prepared, features, "actual").drop(*columns))
     curve = knn_tuning(voted, "actual")

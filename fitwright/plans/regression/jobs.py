@@ -5,7 +5,7 @@ job returns every row with its `actual` value, `in_train`, its predictions, and
 `test_rmse` and `test_r_squared`. Besides a profile of its input, it delivers:
 
 - about the models: `features`, `correlations`, `coefficients`, `models`, `variance_inflation`
-- about the final one: `residuals`, `residual_quantiles`, and the saved `model`
+- about the final one: `residuals`, `residual_quantiles`, and the saved `recipe` and `model`
 - about their quality: `predictions`, `densities`, `test_metrics`
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import double
-from fitwright.functions.numbers import parse_integer
+from fitwright.functions.numbers import parse_integer, parse_number
 from fitwright.models.linear import (
     LinearModel,
     coefficient_table,
@@ -28,9 +28,11 @@ from fitwright.operators.distributions import density
 from fitwright.operators.frames import complete_numeric
 from fitwright.operators.metrics import regression_metrics
 from fitwright.operators.moments import Moments
-from fitwright.operators.prepare.encode import encode_ordinal
-from fitwright.operators.prepare.impute import FillText, impute_median
+from fitwright.operators.prepare.encode import Codes, encode_ordinal
+from fitwright.operators.prepare.impute import FillNumbers, FillText
+from fitwright.operators.prepare.recipe import Recipe
 from fitwright.operators.profile import summarize
+from fitwright.operators.quantiles import quantiles
 from fitwright.operators.splits import split_by_target
 from fitwright.plans.datasets import (
     ACCOUNT_CATEGORIES,
@@ -39,17 +41,20 @@ from fitwright.plans.datasets import (
     MEDAL_FIELDS,
     medal_rows,
     non_students,
-    scored_console_games,
+    on_main_consoles,
 )
 from fitwright.plans.reports import by_model, report_input
 from fitwright.sources.outputs import JobOutput
+from fitwright.sources.tables import load_csv_table, load_table
+
+GAME_PREDICTORS = ("release_year", "genre", "eu_sales", "jp_sales", "critic_score", "age_rating")
 
 
 def game_score_regression(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Model console games' user score, narrowing twelve predictors down to six."""
-    games = scored_console_games(spark, data_dir)
+    games = on_main_consoles(load_table(spark, data_dir, "video_games"))
     categories = ["platform", "release_year", "genre", "age_rating"]
     everything = [*categories, *GAME_NUMBERS]
     no_global = [name for name in everything if name != "global_sales"]
@@ -58,18 +63,46 @@ def game_score_regression(
         "all": everything,
         "no_global": no_global,
         "no_global_no_platform": [name for name in no_global if name != "platform"],
-        "final": ["release_year", "genre", "eu_sales", "jp_sales", "critic_score", "age_rating"],
+        "final": GAME_PREDICTORS,
     }
     with JobOutput(spark, "game_score_regression", output_dir) as output:
         report_input(output, games)
-        rows = (
-            games.select("game_id", F.col("user_score").alias("actual"), *everything)
-            .transform(FillText({"release_year": "2004"}, placeholders=["N/A"]).apply)
-            .transform(FillText({"age_rating": "T", "genre": ""}, placeholders=[""]).apply)
-            .transform(impute_median, GAME_NUMBERS)
-            .transform(encode_ordinal, categories)
-        )
-        return _compare_models(output, rows, "game_id", models, {"final": "predicted"})
+        rows = complete_numeric(games, ["user_score"]).selectExpr("game_id", "user_score AS actual", *everything)
+        recipe = _game_recipe(rows, everything, unknown_years=["N/A"])
+        return _compare_models(output, rows, recipe, "game_id", models, {"final": "predicted"})
+
+
+def unrated_games_from_csv(spark: SparkSession, csv_folder: str, output_dir: str | None = None) -> DataFrame:
+    """From a folder of CSV files, learn the user score of rated console games and predict it for all of them.
+
+    Delivers `missing_values` and `distinct_counts` of the raw games, and the saved `recipe` and `model`.
+    The `predictions` come from those saved copies alone, as they would for games that arrive later. They are
+    null for a game with a level that no rated one has, and for all games if the fit is not unique.
+    """
+    games = on_main_consoles(load_csv_table(spark, csv_folder, "video_games"))
+    with JobOutput(spark, "unrated_games_from_csv", output_dir) as output:
+        report_input(output, games)
+        rated = output.write("rated", complete_numeric(games.select("user_score", *GAME_PREDICTORS), ["user_score"]))
+        recipe = _game_recipe(rated, GAME_PREDICTORS, unknown_years=["", "N/A"])
+        recipe.save(spark, output.path("recipe"))
+        LinearModel.fit(recipe.apply(rated), "user_score", GAME_PREDICTORS).save(spark, output.path("model"))
+
+        prepared = Recipe.load(spark, output.path("recipe")).apply(games)
+        predicted = LinearModel.load(spark, output.path("model")).prediction(only_if_unique=True)
+        scored = prepared.select("game_id", parse_number("user_score").isNotNull(), predicted)
+        return output.write("predictions", scored.toDF("game_id", "rated", "predicted"))
+
+
+def _game_recipe(rated: DataFrame, predictors: Sequence[str], unknown_years: Sequence[str]) -> Recipe:
+    """Fill the games' gaps with typical texts and medians, and code their categories."""
+    numbers = [name for name in predictors if name in GAME_NUMBERS]
+    fills = [
+        FillText({"release_year": "2004"}, placeholders=unknown_years),
+        FillText({"age_rating": "T", "genre": ""}, placeholders=[""]),
+        FillNumbers.medians(quantiles(rated, numbers, [0.5]), numbers),
+    ]
+    categories = [name for name in predictors if name not in numbers]
+    return Recipe([*fills, Codes.sorted_levels(Recipe(fills).apply(rated), categories)])
 
 
 def credit_balance_regression(
@@ -89,7 +122,8 @@ def credit_balance_regression(
         chosen = accounts.select("account_id", F.col("balance").alias("actual"), *models["full"])
         rows = complete_numeric(chosen, ["actual", *models["full"]])
         predictions = {"full": "predicted_full", "final": "predicted_final"}
-        return _compare_models(output, rows, "account_id", models, predictions)
+        as_numbers = Recipe([FillNumbers(dict.fromkeys(models["full"]))])
+        return _compare_models(output, rows, as_numbers, "account_id", models, predictions)
 
 
 def medal_gold_regression(
@@ -107,15 +141,16 @@ def medal_gold_regression(
             lines.where("team NOT IN ('-', 'NA')")
             .select("line_id", *(parse_integer(field).alias(name) for name, field in counts.items()))
             .transform(complete_numeric, ["actual"])
-            .transform(impute_median, models["both"])
         )
+        recipe = Recipe([FillNumbers.medians(quantiles(rows, models["both"], [0.5]), models["both"])])
         predictions = {"both": "predicted_both", "silver": "predicted_silver"}
-        return _compare_models(output, rows, "line_id", models, predictions)
+        return _compare_models(output, rows, recipe, "line_id", models, predictions)
 
 
 def _compare_models(
     output: JobOutput,
     rows: DataFrame,
+    recipe: Recipe,
     key: str,
     models: Mapping[str, Sequence[str]],
     predictions: Mapping[str, str],
@@ -127,8 +162,9 @@ def _compare_models(
     """
     spark = output.spark
     columns = [name for name in rows.columns if name != key]
+    output.save("recipe", recipe)
     # A predictor without any value has no median to fill it, and joins in as a constant.
-    prepared = output.write("features", split_by_target(rows, "actual", key).fillna(0, columns))
+    prepared = output.write("features", split_by_target(recipe.apply(rows), "actual", key).fillna(0, columns))
     training = prepared.where("in_train")
     output.report("correlations", correlations, prepared, columns)
 

@@ -26,6 +26,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -34,6 +36,14 @@ def data_dir(data_root: Path) -> str:
     return str(data_root / os.environ.get("TEST_SCALE", "sf0.01"))
 
 
+@pytest.fixture(params=["usual tables", "odd tables"])
+def any_data_dir(request: pytest.FixtureRequest, data_root: Path, data_dir: str) -> str:
+    """Runs a test twice: on the usual tables, and on their copy with nulls and repeats if there is one."""
+    if request.param == "usual tables":
+        return data_dir
+    return str(data_root / "odd") if (data_root / "odd").is_dir() else pytest.skip("There are no odd tables.")
+
+
 @pytest.fixture
 def many_slices(spark: SparkSession) -> Iterator[None]:
     """Keeps Spark from merging small partitions, so that small groups span several tasks."""

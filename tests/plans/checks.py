@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pandas as pd
+from numpy.testing import assert_allclose
 
 from tests.helpers import read_output
 
@@ -25,6 +26,33 @@ def assert_delivers(folder: Path, *names: str) -> None:
         assert len(read_output(folder, name)) > 0, name
 
 
+def assert_profiles_raw_rows(folder: Path, data_dir: str, table: str, chosen: str | None = None) -> None:
+    raw = pd.read_parquet(f"{data_dir}/{table}.parquet")
+    raw, report = raw.query(chosen) if chosen else raw, read_output(folder, "missing_values")
+    assert report.column_name.tolist() == list(raw)
+    for row in report.itertuples():
+        column = raw[row.column_name].astype(object)
+        expected = [len(raw), column.isna().sum(), *((column == text).sum() for text in ("", " ", "-", "N/A", "tbd"))]
+        assert [row.n_rows, row.n_null, row.n_empty, row.n_space, row.n_dash, row.n_na, row.n_tbd] == expected
+
+
+def assert_reports_shapes(folder: Path, numbers: pd.DataFrame) -> None:
+    report = read_output(folder, "normality").set_index("column_name").loc[list(numbers)]
+    scores = (numbers - numbers.mean()) / numbers.std(ddof=0)
+    assert report.n_values.tolist() == numbers.count().tolist()
+    assert_allclose([report.skewness, report.excess_kurtosis], [(scores**3).mean(), (scores**4).mean() - 3], atol=1e-9)
+
+
+def assert_reports_outliers(folder: Path, numbers: pd.DataFrame) -> None:
+    report = read_output(folder, "outliers").set_index("column_name")
+    for name, column in numbers.items():
+        values = column.dropna().sort_values()
+        lower, upper = (half((len(values) + 1) // 2).median() for half in (values.head, values.tail))
+        outside = ~values.between(lower - 1.5 * (upper - lower), upper + 1.5 * (upper - lower))
+        found = report.loc[name, ["n", "lower_hinge", "median", "upper_hinge", "n_outliers"]]
+        assert_allclose(found.astype(float), [len(values), lower, values.median(), upper, outside.sum()])
+
+
 def assert_reports_test_scores(folder: Path, model: str, actual: pd.Series, predicted: pd.Series) -> None:
     predicted = predicted.astype(bool)
     scores = read_output(folder, "test_metrics").set_index("model_name").loc[model]

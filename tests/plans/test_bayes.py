@@ -12,7 +12,13 @@ from fitwright.plans.datasets import TRIP_MEASURES
 from fitwright.sources.tables import load_table
 from tests import brute_force
 from tests.helpers import as_numbers, by_key, read_output, read_table
-from tests.plans.checks import assert_delivers, assert_reports_test_scores, assert_stratified
+from tests.plans.checks import (
+    assert_delivers,
+    assert_profiles_raw_rows,
+    assert_reports_shapes,
+    assert_reports_test_scores,
+    assert_stratified,
+)
 
 
 def check_job(result: pd.DataFrame, folder, features: pd.DataFrame, actual: pd.Series, normal=()) -> None:
@@ -36,11 +42,13 @@ def check_job(result: pd.DataFrame, folder, features: pd.DataFrame, actual: pd.S
 
 
 def test_wine_scores_and_cut_off(spark, data_dir, tmp_path):
-    wines = read_table(data_dir, "wine_reviews").query("country in ('Argentina', 'France', 'Italy')")
-    wines = wines.dropna(subset="price")
+    main = "country in ('Argentina', 'France', 'Italy')"
+    wines = read_table(data_dir, "wine_reviews").query(main).dropna(subset="price")
     features = wines[["country", "province"]].assign(points=brute_force.quantile_bins(wines.points, 5))
     result = by_key(wine_price_bayes(spark, data_dir, tmp_path), "review_id")
     check_job(result, tmp_path, features, wines.price <= wines.price.quantile(0.25))
+    assert_profiles_raw_rows(tmp_path, data_dir, "wine_reviews", main)
+    assert_reports_shapes(tmp_path, wines[["points"]])
 
 
 def test_car_scores_and_cut_off(spark, data_dir, tmp_path):
@@ -50,19 +58,26 @@ def test_car_scores_and_cut_off(spark, data_dir, tmp_path):
         features[values.name] = brute_force.quantile_bins(values.fillna(values.median()), bins)
     result = by_key(car_price_bayes(spark, data_dir, tmp_path), "ad_id")
     check_job(result, tmp_path, features, ads.price > ads.price.quantile(0.85))
+    assert_profiles_raw_rows(tmp_path, data_dir, "car_ads")
+    assert_reports_shapes(tmp_path, ads[["build_year", "mileage"]].assign(vol_engine=as_numbers(ads.vol_engine)))
 
     recipe, model = Recipe.load(spark, f"{tmp_path}/recipe"), NaiveBayes.load(spark, f"{tmp_path}/model")
     again = by_key(model.score(recipe.apply(load_table(spark, data_dir, "car_ads"))), "ad_id")
     assert again.posterior[result.index].equals(result.posterior)
 
 
-def test_a_normal_measure_keeps_its_values_and_the_others_are_binned(spark, data_dir, tmp_path):
-    trips = read_table(data_dir, "trips").dropna(subset="congestion")
-    trips["max_speed"] = np.random.default_rng(0).normal(125, 4, len(trips))
-    trips.reset_index().to_parquet(tmp_path / "trips.parquet")
+def test_only_a_measure_that_is_normal_throughout_keeps_its_values(spark, data_dir, tmp_path):
+    random = np.random.default_rng(0)
+    trips = read_table(data_dir, "trips").sample(7000, replace=True, random_state=0, ignore_index=True)
+    trips["max_speed"] = random.normal(125, 4, 7000)
+    trips["avg_speed"] = np.append(random.normal(70, 4, 5500), 70 + random.exponential(15, 1500))
+    trips.reset_index(names="trip_id").to_parquet(tmp_path / "trips.parquet")
+    trips = trips.dropna(subset="congestion")
     result = by_key(trip_route_bayes(spark, str(tmp_path), tmp_path), "trip_id")
     normal = set(read_output(tmp_path, "normality").query("is_normal").column_name)
     assert {"max_speed"} <= normal == set(read_output(tmp_path, "normal_densities").feature)
+    assert "avg_speed" not in normal
+    assert_profiles_raw_rows(tmp_path, str(tmp_path), "trips")
     features = trips[["going_to", *TRIP_MEASURES]].copy()
     for name in set(TRIP_MEASURES) - normal:
         features[name] = brute_force.quantile_bins(features[name], 5)

@@ -14,7 +14,7 @@ from fitwright.plans.datasets import HAPPINESS_MEASURES
 from fitwright.sources.tables import load_table
 from tests import brute_force
 from tests.helpers import by_key, read_output, read_table
-from tests.plans.checks import assert_delivers
+from tests.plans.checks import assert_delivers, assert_reports_outliers
 
 
 def unit_range(table: pd.DataFrame) -> pd.DataFrame:
@@ -37,6 +37,10 @@ def test_places_are_prepared_and_well_clustered(spark, data_dir, tmp_path, job,
     result = by_key(job(spark, data_dir, tmp_path), "row_id")
     clusters = result.pop("cluster").to_numpy()
     places = read_table(data_dir, "happiness_scores").query(chosen)[result.columns]
+    assert_reports_outliers(tmp_path, places)
+    summary = read_output(tmp_path, "summary").set_index("column_name").loc[result.columns]
+    figures = ["n_values", "mean", "sd", "minimum", "q1", "median", "q3", "maximum"]
+    assert_allclose(summary[figures], places.describe().T)
     places = places.fillna(places.median())
     for name, points in clamps.items():
         places[name] = places[name].clip(*places[name].quantile(points))

@@ -11,7 +11,13 @@ from fitwright.plans.neighbours.jobs import listing_price_knn, trip_route_knn, t
 from fitwright.plans.neighbours.queries import approx_neighbours, knn_tuning_curve, nearest_neighbour_join
 from tests import brute_force
 from tests.helpers import as_numbers, by_key, read_output, read_samples, read_table, rows
-from tests.plans.checks import assert_delivers, assert_even_folds, assert_reports_test_scores
+from tests.plans.checks import (
+    assert_even_folds,
+    assert_profiles_raw_rows,
+    assert_reports_outliers,
+    assert_reports_shapes,
+    assert_reports_test_scores,
+)
 
 KS = range(3, 26, 2)
 
@@ -33,20 +39,22 @@ def check_job(result: pd.DataFrame, folder, features: pd.DataFrame, actual: pd.S
     assert result.predicted[trains].isna().all()
     expected = brute_force.vote(brute_force.distances(points[~trains], points[trains]), labels[trains], k)
     assert result.predicted[~trains].tolist() == expected.tolist()
-    assert_delivers(folder, "missing_values", "outliers", "normality")
+    assert_reports_shapes(folder, features)
     assert_reports_test_scores(folder, "knn", actual[~trains], result.predicted[~trains])
 
 
 @pytest.mark.parametrize("job", [trip_route_knn, trip_weekday_knn])
 def test_commutes_are_classified_by_their_true_neighbours(spark, data_dir, tmp_path, job):
     trips = read_table(data_dir, "trips").dropna(subset="congestion")
-    features = filled_and_scaled(trips[list(TRIP_MEASURES)].assign(fuel=as_numbers(trips.fuel_economy)))
+    features = filled_and_scaled(trips[list(TRIP_MEASURES)].assign(fuel_economy=as_numbers(trips.fuel_economy)))
     features["going_to"] = np.where(trips.going_to == "Home", 1, 2)
     if job is trip_weekday_knn:
         days = trips.day_of_week.map({day: number for number, day in enumerate(WEEKDAYS, 1)})
-        features["day"] = days.fillna(days.median())
+        features["day_of_week"] = days.fillna(days.median())
     actual = (trips.congestion < trips.congestion.quantile(0.6)) & (trips.remarks.fillna("") == "")
     check_job(by_key(job(spark, data_dir, tmp_path), "trip_id"), tmp_path, features, actual)
+    assert_profiles_raw_rows(tmp_path, data_dir, "trips")
+    assert_reports_outliers(tmp_path, trips[list(TRIP_MEASURES)].fillna(trips.median(numeric_only=True)))
 
 
 def test_lodgings_are_classified_by_their_true_neighbours(spark, data_dir, tmp_path):
@@ -58,6 +66,7 @@ def test_lodgings_are_classified_by_their_true_neighbours(spark, data_dir, tmp_p
     features["bedrooms"] = listings.bedrooms.fillna(listings.bedrooms.median())
     result = by_key(listing_price_knn(spark, data_dir, tmp_path), "listing_id")
     check_job(result, tmp_path, features, listings.price > listings.price.median())
+    assert_profiles_raw_rows(tmp_path, data_dir, "listings")
 
 
 def test_the_join_finds_all_nearest_accounts_and_their_ties(spark, data_dir):

@@ -6,11 +6,17 @@ import pytest
 from numpy.testing import assert_allclose
 
 from fitwright.functions.significance import t_test_p_value
+from fitwright.models.linear import LinearModel
+from fitwright.operators.frames import replace_where
+from fitwright.operators.prepare.recipe import Recipe
 from fitwright.plans.datasets import ACCOUNT_NUMBERS, GAME_NUMBERS
 from fitwright.plans.regression import jobs, queries
+from fitwright.sources.tables import load_table
 from tests.brute_force import inflation, least_squares, quantile_bins, standard_errors, with_intercept
 from tests.helpers import as_numbers, by_key, read_output, read_table
-from tests.plans.checks import assert_delivers, assert_stratified
+from tests.plans.checks import assert_delivers, assert_profiles_raw_rows, assert_stratified
+
+CONSOLES = "platform in ('PS2', 'PS3', 'PS4')"
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +47,7 @@ def check_job(result: pd.DataFrame, folder, actual: pd.Series, models: dict[str,
 
 
 def test_game_scores(spark, data_dir, tmp_path, games):
-    scored = games.query("platform in ('PS2', 'PS3', 'PS4')").dropna(subset="user_score")
+    scored = games.query(CONSOLES).dropna(subset="user_score")
     numbers = scored[["eu_sales", "jp_sales", "critic_score"]]
     predictors = numbers.fillna(numbers.median()).assign(
         year=scored.release_year.fillna("2004").replace("N/A", "2004").rank(method="dense"),
@@ -51,6 +57,42 @@ def test_game_scores(spark, data_dir, tmp_path, games):
     result = by_key(jobs.game_score_regression(spark, data_dir, tmp_path), "game_id")
     check_job(result, tmp_path, scored.user_score, {"predicted": predictors})
     assert sorted(read_output(tmp_path, "models").n_predictors) == [1, 6, 10, 11, 12]
+    assert_profiles_raw_rows(tmp_path, data_dir, "video_games", CONSOLES)
+
+    raw = load_table(spark, data_dir, "video_games")
+    recipe, model = Recipe.load(spark, f"{tmp_path}/recipe"), LinearModel.load(spark, f"{tmp_path}/model")
+    again = by_key(recipe.apply(raw).withColumn("predicted", model.prediction()), "game_id")
+    assert again.predicted[result.index].equals(result.predicted)
+
+    write_csv(raw, tmp_path / "video_games.csv")
+    from_csv = by_key(jobs.game_score_regression(spark, str(tmp_path)), "game_id")
+    pd.testing.assert_frame_equal(from_csv, result, rtol=1e-9)
+
+
+def write_csv(table, folder) -> None:
+    """Several files, with untidy headers and the columns in another order."""
+    untidy = table.select(*(table[name].alias(name.title().replace("_", ".")) for name in reversed(table.columns)))
+    as_they_are = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    untidy.repartition(3).write.csv(str(folder), header=True, escape='"', nullValue="NA", **as_they_are)
+
+
+def test_games_from_csv_files_are_scored_whether_rated_or_not(spark, data_dir, tmp_path, games):
+    console = games.query(CONSOLES).copy()
+    rated, novel = console.user_score.notna(), console.index[console.user_score.isna()][0]
+    console.loc[novel, "genre"] = "a,\n'new' genre"
+    raw = load_table(spark, data_dir, "video_games")
+    write_csv(replace_where(raw, "genre", raw.game_id == int(novel), console.genre[novel]), tmp_path / "files")
+    result = by_key(jobs.unrated_games_from_csv(spark, str(tmp_path / "files"), tmp_path), "game_id")
+
+    numbers = console[["eu_sales", "jp_sales", "critic_score"]]
+    predictors = numbers.fillna(numbers[rated].median())
+    years = console.release_year.fillna("").replace(["", "N/A"], "2004")
+    for texts in (years, console.age_rating.fillna("").replace("", "T"), console.genre.fillna("")):
+        predictors[texts.name] = texts.map({text: code for code, text in enumerate(sorted(set(texts[rated])), 1)})
+    coefficients, _ = least_squares(predictors[rated], console.user_score[rated])
+    assert result.rated.equals(rated) and np.isnan(result.predicted[novel])
+    assert_allclose(result.predicted, with_intercept(predictors) @ coefficients, rtol=1e-8)
+    assert read_output(tmp_path, "missing_values").n_tbd.sum() > 0
 
 
 def test_card_balances(spark, data_dir, tmp_path, accounts):

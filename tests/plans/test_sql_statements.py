@@ -10,8 +10,8 @@ PLANS, STATEMENTS = catalog(), sql_statements()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_plan_matches_its_sql(spark, data_dir, name):
-    assert_same_table(PLANS[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+def test_plan_matches_its_sql(spark, any_data_dir, name):
+    assert_same_table(PLANS[name](spark, any_data_dir), run_sql(STATEMENTS[name], any_data_dir))
 
 
 @pytest.mark.parametrize(
