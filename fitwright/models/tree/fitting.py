@@ -1,25 +1,23 @@
 """Fitting a decision tree to a table, and choosing its complexity by cross-validation."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import as_column
-from fitwright.models.tree.growth import Grower, held_out_counts
+from fitwright.models.classes import distinct_classes
+from fitwright.models.tree.growth import Grower
 from fitwright.models.tree.model import DecisionTree
-from fitwright.models.tree.nodes import Limits
+from fitwright.models.tree.nodes import Limits, Nodes, prune
 from fitwright.models.tuning import TuningCurve
-from fitwright.operators.blocks import Blocks, cached_blocks
+from fitwright.operators.blocks import cached_blocks
 from fitwright.operators.frames import coerce_numeric
-from fitwright.operators.prepare.encode import Codes, collect_levels
+from fitwright.operators.prepare.encode import Codes
 from fitwright.operators.quantiles import exact_fraction
 
 DEFAULT_CP = 0.01
 CP_GRID = tuple(step / 1000 for step in range(1, 51))
-# A split lists levels, so they are part of the model and must fit into it.
-MAX_LEVELS = 200_000
 
 
 def tree_fit(
@@ -29,10 +27,16 @@ def tree_fit(
     categories: Sequence[str] = (),
     cp: float = DEFAULT_CP,
     limits: Limits = Limits(),
+    surrogates: bool = False,
 ) -> DecisionTree:
-    """The tree for a boolean label, pruned at complexity `cp`. Features may have gaps."""
-    with _grown(df, label, numbers, categories, cp, limits, fold=None) as (trees, _):
-        return trees[0]
+    """The tree for a label of two or more classes, pruned at complexity `cp`. Rows without a label are ignored.
+
+    A row that lacks a split's feature follows the larger side. With `surrogates` it first follows the
+    thresholds on the other numbers that best agree with that split, in training too.
+    """
+    rows = _TrainingRows(df, label, numbers, categories, F.lit(1))
+    with cached_blocks(rows.coded) as blocks:
+        return rows.tree(rows.grower(cp, limits, surrogates).grow(blocks, per_fold=False)[0])
 
 
 def tree_tune(
@@ -42,46 +46,48 @@ def tree_tune(
     categories: Sequence[str] = (),
     cps: Sequence[float] = CP_GRID,
     limits: Limits = Limits(),
+    surrogates: bool = False,
 ) -> tuple[DecisionTree, TuningCurve]:
     """Cross-validate every `cp` over the column `fold`, leaving out the test rows of fold 0.
 
     Returns the tree on all folds at the smallest `cp`, ready to be pruned at any of them, and the
     accuracy of each. One tree per fold serves the whole grid, and all trees share their passes.
     """
-    training, fold = df.where("fold > 0"), F.col("fold")
-    with _grown(training, label, numbers, categories, min(cps), limits, fold) as (trees, blocks):
-        whole = trees.pop(0)
-        reached = held_out_counts(blocks, {number: tree.nodes for number, tree in trees.items()})
+    rows = _TrainingRows(df.where("fold > 0"), label, numbers, categories, F.col("fold"))
+    grower = rows.grower(min(cps), limits, surrogates)
+    with cached_blocks(rows.coded) as blocks:
+        forest = grower.grow(blocks, per_fold=True)
+        whole = forest.pop(0)
+        reached = grower.held_out_counts(blocks, forest)
 
-    def n_right(number: int, tree: DecisionTree) -> int:
-        pairs = ((leaf.predicted, reached[number, at]) for at, leaf in tree.leaves.items())
-        return sum(seen.positives if called else seen.rows - seen.positives for called, seen in pairs)
+    def n_right(fold: int, cp: float) -> int:
+        nodes = prune(forest[fold], exact_fraction(cp) * forest[fold][1].errors)
+        return sum(reached[fold, at].counts[node.predicted] for at, node in nodes.items() if not node.split)
 
-    right = {cp: [n_right(number, tree.pruned(cp)) for number, tree in trees.items()] for cp in cps}
-    return whole, TuningCurve.from_folds([reached[number, 1].rows for number in trees], right)
+    right = {cp: [n_right(fold, cp) for fold in forest] for cp in cps}
+    return rows.tree(whole), TuningCurve.from_folds([reached[fold, 1].rows for fold in forest], right)
 
 
-@contextmanager
-def _grown(
-    df: DataFrame,
-    label: str,
-    numbers: Sequence[str],
-    categories: Sequence[str],
-    cp: float,
-    limits: Limits,
-    fold: Column | None,
-) -> Iterator[tuple[dict[int, DecisionTree], Blocks]]:
-    """Tree 0 on all rows and one tree without each fold, while the rows are still cached."""
-    features = [*numbers, *categories]
-    rows = coerce_numeric(df, numbers).select(
-        *features,
-        as_column(label).cast("int").alias("_label"),
-        (F.lit(1) if fold is None else fold).alias("_fold"),
-    )
-    rows = rows.where("_label IS NOT NULL")
-    levels = collect_levels(rows, categories, MAX_LEVELS)
-    coded = Codes.given(df.sparkSession, levels, first_code=0).apply(rows)
-    grower = Grower([name in levels for name in features], exact_fraction(cp), limits)
-    with cached_blocks(coded) as blocks:
-        forest = grower.grow(blocks, per_fold=fold is not None)
-        yield {at: DecisionTree(features, levels, nodes) for at, nodes in forest.items()}, blocks
+class _TrainingRows:
+    """The labelled rows as numbers. The codes of the categories stay in a table, however many there are."""
+
+    def __init__(self, df: DataFrame, label: str, numbers: Sequence[str], categories: Sequence[str], fold: Column):
+        self.features, self.categories = [*numbers, *categories], categories
+        self.class_type = dict(df.dtypes)[label]
+        self.classes = [False, True] if self.class_type == "boolean" else distinct_classes(df, label) or [None]
+        position = F.array_position(F.lit(self.classes).cast(f"array<{self.class_type}>"), as_column(label)) - 1
+        labelled = coerce_numeric(df.where(as_column(label).isNotNull()), numbers)
+        rows = labelled.select(*self.features, position.alias("_label"), fold.alias("_fold"))
+        self.codes = Codes.sorted_levels(rows, categories) if categories else None
+        self.coded = self.codes.apply(rows) if categories else rows
+
+    def grower(self, cp: float, limits: Limits, surrogates: bool) -> Grower:
+        is_category = [name in self.categories for name in self.features]
+        return Grower(is_category, len(self.classes), exact_fraction(cp), limits, surrogates)
+
+    def tree(self, nodes: Nodes) -> DecisionTree:
+        """The model, with the texts of just those levels that its splits list."""
+        splits = [node.split for node in nodes.values() if node.split and node.split.levels]
+        listed = {(self.features[split.feature], code) for split in splits for code in split.levels}
+        levels = self.codes.texts(listed) if listed else {}
+        return DecisionTree(self.features, levels, self.classes, self.class_type, nodes)

@@ -4,14 +4,14 @@ Large nodes are split level by level: partitions count their own rows per cell,
 counts, and a task per range of values picks its best split. No row is shuffled for this. A node
 that has become small enough is sent to one task, which grows the rest of its subtree.
 
-Every matrix holds the features, then the 0/1 label, then the fold. Tree t learns from all rows
-outside fold t, so tree 0 learns from all of them and the others serve cross-validation.
+Every matrix holds the features, then the position of the class, then the fold. Tree t learns from all
+rows outside fold t, so tree 0 learns from all of them and the others serve cross-validation.
 """
 
+import json
 import operator
-import pickle
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -24,12 +24,24 @@ from fitwright.models.tree.nodes import (
     Node,
     Nodes,
     Split,
+    Surrogate,
     divide,
     prune,
+    restored_nodes,
     route,
     worth_splitting,
 )
-from fitwright.models.tree.splits import Cells, Span, best_split, count_cells, narrower_spans
+from fitwright.models.tree.splits import (
+    Cells,
+    Span,
+    agreement_ceilings,
+    best_split,
+    best_surrogate,
+    count_cells,
+    gain_ceilings,
+    narrower_spans,
+    sorted_by_class,
+)
 from fitwright.operators.blocks import Blocks
 from fitwright.operators.frames import apply_per_task
 
@@ -45,27 +57,59 @@ _Place = tuple[int, int]
 
 @dataclass(frozen=True)
 class Grower:
-    """Grows trees over features of which some are categories, pruned at complexity `cp`."""
+    """Grows trees for some `classes` over features of which some are categories, pruned at complexity `cp`."""
 
     is_category: Sequence[bool]
+    classes: int
     cp: Fraction
     limits: Limits
+    surrogates: bool
 
     def grow(self, blocks: Blocks, per_fold: bool) -> Forest:
         """The pruned tree on all rows and, if asked for, one without each fold."""
-        forest = {tree: {1: root} for tree, root in _roots(blocks).items() if per_fold or not tree}
+        forest = {tree: {1: root} for tree, root in self._roots(blocks).items() if per_fold or not tree}
         unexplored = self._promising(forest, [(tree, 1) for tree in forest])
         large = unexplored
         while large:
-            unexplored = sorted(set(unexplored) - set(large))
-            for (tree, number), split in self._split_large(blocks, forest, large).items():
-                unexplored += [(tree, child) for child in divide(forest[tree], number, split)]
-            unexplored = self._promising(forest, unexplored)
+            children = self._split_large(blocks, forest, large)
+            unexplored = self._promising(forest, sorted({*unexplored, *children} - set(large)))
             large = [(tree, n) for tree, n in unexplored if forest[tree][n].rows > SUBTREE_ROWS]
         if unexplored:
             self._finish_small(blocks, forest, unexplored)
         return {tree: prune(nodes, self._leaf_price(nodes)) for tree, nodes in forest.items()}
 
+    def held_out_counts(self, blocks: Blocks, forest: Forest) -> dict[_Place, Node]:
+        """The rows of each tree's own fold that reach each of its nodes."""
+        places = [(tree, number) for tree, nodes in forest.items() for number in nodes]
+        return self._count(blocks, forest, places, operator.eq)
+
+    def _roots(self, blocks: Blocks) -> dict[int, Node]:
+        def count(matrix: np.ndarray) -> Counter:
+            sizes = np.bincount((self.classes * matrix[:, FOLD] + matrix[:, LABEL]).astype(int)).tolist()
+            return Counter({divmod(code, self.classes): size for code, size in enumerate(sizes) if size})
+
+        def root(tree: int) -> Node:
+            return Node(tuple(sum(sizes[fold, label] for fold in folds - {tree}) for label in range(self.classes)))
+
+        sizes = blocks.fold(count, operator.add) or Counter()
+        folds = {fold for fold, _ in sizes}
+        return {tree: root(tree) for tree in sorted({0, *folds})}
+
+    def _count(self, blocks: Blocks, forest: Forest, places: Sequence[_Place], folds: Callable) -> dict[_Place, Node]:
+        positions = {place: position for position, place in enumerate(places)}
+
+        def count(matrix: np.ndarray) -> np.ndarray:
+            counts = np.zeros((len(places), self.classes), np.int64)
+            for place, rows in _rows_at(forest, matrix, places, folds):
+                counts[positions[place]] = self._leaf(matrix[rows, LABEL]).counts
+            return counts
+
+        totals = blocks.fold(count, np.add).tolist() if places else []
+        return {place: Node(tuple(counts)) for place, counts in zip(places, totals)}
+
+    def _leaf(self, labels: np.ndarray) -> Node:
+        return Node(tuple(np.bincount(labels.astype(int), minlength=self.classes).tolist()))
+
     def _leaf_price(self, nodes: Nodes) -> Fraction:
         return self.cp * nodes[1].errors
 
@@ -73,32 +117,94 @@ class Grower:
         return [
             (tree, number)
             for tree, leaves in _by_tree(places).items()
-            for number in worth_splitting(
-                forest[tree], leaves, self._leaf_price(forest[tree]), self.limits
-            )
+            for number in worth_splitting(forest[tree], leaves, self._leaf_price(forest[tree]), self.limits)
         ]
 
-    def _whole_spans(self, exact: bool) -> list[Span]:
-        return [Span(feature, kind, exact or kind) for feature, kind in enumerate(self.is_category)]
+    def _whole_spans(self, node: Node, exact: bool) -> list[Span]:
+        """Where to search: all features for a leaf's split, and the other numbers for a split's surrogates."""
+        spans = [Span(feature, kind, exact or kind) for feature, kind in enumerate(self.is_category)]
+        return [s for s in spans if not s.is_category and s.feature != node.split.feature] if node.split else spans
+
+    def _split_large(self, blocks: Blocks, forest: Forest, places: Sequence[_Place]) -> list[_Place]:
+        """Split each of the nodes that has a split, and return the new children."""
+        found, children = self._best_per_feature(blocks, forest, places), []
+        for (tree, number), splits in found.items():
+            best = max(splits, key=lambda split: split.merit)
+            children += [(tree, child) for child in divide(forest[tree], number, best)]
+        if self.surrogates:
+            for (tree, number), candidates in self._best_per_feature(blocks, forest, found).items():
+                divide(forest[tree], number, forest[tree][number].split.with_surrogates(candidates))
+            for (tree, number), child in self._count(blocks, forest, children, operator.ne).items():
+                forest[tree][number] = child
+        return children
+
+    def _best_per_feature(self, blocks: Blocks, forest: Forest, places: Iterable[_Place]) -> dict[_Place, list]:
+        """Splits of the leaves and surrogates of the other nodes, narrowing the ranges until none is left.
+
+        Every feature's surrogate is wanted, but a split only if it can beat those on the other features.
+        """
+        best: dict[_Place, dict[int, Split | Surrogate]] = defaultdict(dict)
+
+        def is_open(place: _Place, span: Span) -> bool:
+            rivals = (own for own in best[place].values() if isinstance(own, Split) or own.feature == span.feature)
+            return all(span.ceiling >= rival.merit[0] for rival in rivals)
 
-    def _split_large(
-        self, blocks: Blocks, forest: Forest, places: Sequence[_Place]
-    ) -> dict[_Place, Split]:
-        """The best split of each node that has one, narrowing the ranges until none is left."""
-        best: dict[_Place, Split] = {}
         searches = [
             ((tree, number), span)
             for tree, number in places
-            for span in self._whole_spans(exact=forest[tree][number].rows <= EXACT_ROWS)
+            for span in self._whole_spans(forest[tree][number], exact=forest[tree][number].rows <= EXACT_ROWS)
         ]
         while searches:
             narrowed = []
-            for place, split, spans in _search(blocks, forest, searches, self.limits.min_leaf):
-                if split and (place not in best or split.merit > best[place].merit):
-                    best[place] = split
+            for place, choice, spans in self._search(blocks, forest, searches):
+                if choice and choice.merit >= best[place].get(choice.feature, choice).merit:
+                    best[place][choice.feature] = choice
                 narrowed += [(place, span) for span in spans]
-            searches = [(at, s) for at, s in narrowed if at not in best or s.ceiling >= best[at].gain]
-        return best
+            searches = [search for search in narrowed if is_open(*search)]
+        return {place: list(choices.values()) for place, choices in best.items() if choices}
+
+    def _search(
+        self, blocks: Blocks, forest: Forest, searches: Sequence[tuple[_Place, Span]]
+    ) -> Iterator[tuple[_Place, Split | Surrogate | None, list[Span]]]:
+        """One pass: the best choice between each span's cells, and the ranges that might beat it."""
+        wanted = defaultdict(dict)
+        for index, (place, span) in enumerate(searches):
+            wanted[place].setdefault(span.feature, []).append(index)
+        for_surrogates = any(forest[tree][number].split for tree, number in wanted)
+        names, exact_rows = [f"n{label}" for label in range(2 if for_surrogates else self.classes)], EXACT_ROWS
+
+        def count(matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
+            counted = []
+            for (tree, number), reached in _rows_at(forest, matrix, list(wanted), operator.ne):
+                rows, labels = _labelled(matrix, reached, forest[tree][number].split)
+                for feature, indexes in wanted[tree, number].items():
+                    ordered = sorted_by_class(matrix[rows, feature], labels, len(names))
+                    for index in indexes:
+                        numbers, cells = count_cells(searches[index][1], ordered)
+                        counted.append((np.full(len(numbers), index), numbers, cells.low, cells.high, *cells.counts))
+            if counted:
+                columns = list(map(np.concatenate, zip(*counted)))
+                yield pa.record_batch(columns, names=["search", "cell", "low", "high", *names])
+
+        def choose(counts: pa.Table) -> pa.Table:
+            place, span = searches[counts["search"][0].as_py()]
+            low, high, *by_class = (column.to_numpy() for column in counts.sort_by("low").columns[2:])
+            cells = Cells(low, high, np.array(by_class))
+            if for_surrogates:
+                choice, ceilings = best_surrogate(span, cells), agreement_ceilings(span, cells)
+            else:
+                choice, ceilings = best_split(span, cells, self.limits.min_leaf), gain_ceilings(span, cells)
+            spans = narrower_spans(span, cells, ceilings, float(choice.merit[0]) if choice else 0.0, exact_rows)
+            return pa.table({"result": [json.dumps([place, choice, spans])]})
+
+        schema = "search bigint, cell bigint, low double, high double" + "".join(f", {name} bigint" for name in names)
+        merged = blocks.map(count, schema).groupBy("search", "cell").agg(
+            F.min("low").alias("low"), F.max("high").alias("high"), *(F.sum(name).alias(name) for name in names)
+        )
+        restored = Surrogate._make if for_surrogates else Split.restored
+        for row in merged.groupBy("search").applyInArrow(choose, "result string").collect():
+            place, choice, spans = json.loads(row.result)
+            yield tuple(place), choice and restored(choice), [Span(*span) for span in spans]
 
     def _finish_small(self, blocks: Blocks, forest: Forest, places: Sequence[_Place]) -> None:
         """Shuffle each small node's rows to a task, and add the subtrees that come back."""
@@ -106,7 +212,7 @@ class Grower:
         tasks = {place: task for task, place in enumerate(places)}
 
         def send_rows(matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
-            for place, rows in _training_rows(forest, matrix, places):
+            for place, rows in _rows_at(forest, matrix, places, operator.ne):
                 task = pa.array([tasks[place]], pa.int32())
                 yield pa.record_batch({"task": task, "values": [matrix.T.take(rows, axis=1).tobytes()]})
 
@@ -114,48 +220,40 @@ class Grower:
             tree, number = places[parts["task"][0].as_py()]
             width = len(self.is_category) + 2
             columns = np.hstack([np.frombuffer(part.as_buffer()).reshape(width, -1) for part in parts["values"]])
-            top = {number: forest[tree][number]}
-            nodes = self._grow_in_task(columns, top, self._leaf_price(forest[tree]))
-            splits = [(n, tuple(node.split)) for n, node in sorted(nodes.items()) if node.split]
-            return pa.table({"subtree": [pickle.dumps((tree, splits))]})
+            nodes = self._grow_in_task(columns, {number: forest[tree][number]}, self._leaf_price(forest[tree]))
+            return pa.table({"subtree": [json.dumps([tree, list(nodes.items())])]})
 
         sent = blocks.map(send_rows, "task int, values binary")
-        for row in apply_per_task(sent, "task", len(places), grow_subtree, "subtree binary").collect():
-            tree, splits = pickle.loads(row.subtree)
-            for number, split in splits:
-                divide(forest[tree], number, Split(*split))
+        for row in apply_per_task(sent, "task", len(places), grow_subtree, "subtree string").collect():
+            tree, items = json.loads(row.subtree)
+            forest[tree] |= restored_nodes(items)
 
     def _grow_in_task(self, columns: np.ndarray, nodes: Nodes, leaf_price: Fraction) -> Nodes:
-        spans = self._whole_spans(exact=True)
         level = dict.fromkeys(nodes, columns)
         while level:
             parents, level = level, {}
             for number in worth_splitting(nodes, parents, leaf_price, self.limits):
-                own = parents[number]
-                values, positives = np.sort(own[:LABEL]), np.sort(own[:LABEL].compress(own[LABEL] > 0, axis=1))
-                candidates = (
-                    best_split(span, count_cells(span, *ordered)[1], self.limits.min_leaf)
-                    for span, *ordered in zip(spans, values, positives)
-                )
-                if split := max(filter(None, candidates), key=lambda s: s.merit, default=None):
-                    left, right = divide(nodes, number, split)
-                    goes_left = split.goes_left(own[split.feature])
-                    level[left] = own.compress(goes_left, axis=1)
-                    level[right] = own.compress(~goes_left, axis=1)
+                if split := self._split_in_task(parents[number], nodes[number]):
+                    goes_left = split.goes_left(parents[number].T, slice(None))
+                    for child, belongs in zip(divide(nodes, number, split), (goes_left, ~goes_left)):
+                        level[child] = parents[number].compress(belongs, axis=1)
+                        if split.surrogates:
+                            nodes[child] = self._leaf(level[child][LABEL])
         return prune(nodes, leaf_price)
 
+    def _split_in_task(self, columns: np.ndarray, leaf: Node) -> Split | None:
+        def counted(node: Node, ordered: list[np.ndarray]) -> Iterator[tuple[Span, Cells]]:
+            for span in self._whole_spans(node, exact=True):
+                yield span, count_cells(span, [values[span.feature] for values in ordered])[1]
 
-def _roots(blocks: Blocks) -> dict[int, Node]:
-    def count(matrix: np.ndarray) -> Counter:
-        codes, sizes = np.unique((2 * matrix[:, FOLD] + matrix[:, LABEL]).astype(int), return_counts=True)
-        return Counter({divmod(code, 2): size for code, size in zip(codes.tolist(), sizes.tolist())})
-
-    def root(tree: int) -> Node:
-        training = [(size, size * label) for (fold, label), size in sizes.items() if fold != tree]
-        return Node(sum(size for size, _ in training), sum(positives for _, positives in training))
-
-    sizes = blocks.fold(count, operator.add) or {}
-    return {tree: root(tree) for tree in sorted({0, *(fold for fold, _ in sizes)})}
+        by_class = counted(leaf, sorted_by_class(columns[:LABEL], columns[LABEL], self.classes))
+        splits = (best_split(span, cells, self.limits.min_leaf) for span, cells in by_class)
+        split = max(filter(None, splits), key=lambda own: own.merit, default=None)
+        if not (split and self.surrogates):
+            return split
+        rows, sides = _labelled(columns.T, np.arange(leaf.rows), split)
+        by_side = counted(leaf._replace(split=split), sorted_by_class(columns[:LABEL].take(rows, axis=1), sides, 2))
+        return split.with_surrogates(filter(None, (best_surrogate(span, cells) for span, cells in by_side)))
 
 
 def _by_tree(places: Sequence[_Place]) -> dict[int, set[int]]:
@@ -165,72 +263,18 @@ def _by_tree(places: Sequence[_Place]) -> dict[int, set[int]]:
     return numbers
 
 
-def _training_rows(
-    forest: Forest, matrix: np.ndarray, places: Sequence[_Place]
+def _rows_at(
+    forest: Forest, matrix: np.ndarray, places: Sequence[_Place], folds: Callable
 ) -> Iterator[tuple[_Place, np.ndarray]]:
+    """The rows that reach each place, among those for which `folds(fold, tree)` holds."""
     for tree, wanted in _by_tree(places).items():
-        training = np.flatnonzero(matrix[:, FOLD] != tree)
-        for number, rows in route(forest[tree], matrix, training, wanted):
+        for number, rows in route(forest[tree], matrix, np.flatnonzero(folds(matrix[:, FOLD], tree)), wanted):
             yield (tree, number), rows
 
 
-def _search(
-    blocks: Blocks, forest: Forest, searches: Sequence[tuple[_Place, Span]], min_leaf: int
-) -> Iterator[tuple[_Place, Split | None, list[Span]]]:
-    """One pass: the best split between each span's cells, and the ranges that might beat it."""
-    exact_rows = EXACT_ROWS
-    wanted = defaultdict(dict)
-    for index, (place, span) in enumerate(searches):
-        wanted[place].setdefault(span.feature, []).append(index)
-
-    def count(matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
-        counted = []
-        for place, rows in _training_rows(forest, matrix, list(wanted)):
-            is_positive = matrix[rows, LABEL] > 0
-            for feature, indexes in wanted[place].items():
-                values = matrix[rows, feature]
-                ordered = np.sort(values), np.sort(values.compress(is_positive))
-                for index in indexes:
-                    numbers, cells = count_cells(searches[index][1], *ordered)
-                    counted.append((np.full(len(numbers), index), numbers, *cells))
-        if counted:
-            columns = list(map(np.concatenate, zip(*counted)))
-            yield pa.record_batch(columns, names=["search", "cell", *Cells._fields])
-
-    def choose(counts: pa.Table) -> pa.Table:
-        place, span = searches[counts["search"][0].as_py()]
-        ordered = counts.sort_by("low")
-        cells = Cells(*(ordered[name].to_numpy() for name in Cells._fields))
-        split = best_split(span, cells, min_leaf)
-        spans = narrower_spans(span, cells, float(split.gain) if split else 0.0, exact_rows)
-        result = (place, split and tuple(split), list(map(tuple, spans)))
-        return pa.table({"result": [pickle.dumps(result)]})
-
-    counts = blocks.map(
-        count, "search bigint, cell bigint, low double, high double, rows bigint, positives bigint"
-    )
-    merged = counts.groupBy("search", "cell").agg(
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-        F.sum("rows").alias("rows"),
-        F.sum("positives").alias("positives"),
-    )
-    for row in merged.groupBy("search").applyInArrow(choose, "result binary").collect():
-        place, split, spans = pickle.loads(row.result)
-        yield place, split and Split(*split), [Span(*span) for span in spans]
-
-
-def held_out_counts(blocks: Blocks, forest: Forest) -> dict[_Place, Node]:
-    """The rows and positives of each tree's own fold that reach each of its nodes."""
-    places = [(tree, number) for tree, nodes in forest.items() for number in nodes]
-    positions = {place: position for position, place in enumerate(places)}
-
-    def count(matrix: np.ndarray) -> np.ndarray:
-        counts = np.zeros((len(places), 2), np.int64)
-        for tree, nodes in forest.items():
-            for number, rows in route(nodes, matrix, np.flatnonzero(matrix[:, FOLD] == tree), nodes):
-                counts[positions[tree, number]] = len(rows), np.count_nonzero(matrix[rows, LABEL])
-        return counts
-
-    counts = blocks.fold(count, np.add).tolist() if places else []
-    return {place: Node(*pair) for place, pair in zip(places, counts)}
+def _labelled(matrix: np.ndarray, rows: np.ndarray, split: Split | None) -> tuple[np.ndarray, np.ndarray]:
+    """What a search tells apart: the rows' classes, or for a surrogate the sides of the rows without a gap."""
+    if split is None:
+        return rows, matrix[rows, LABEL]
+    rows = rows[~np.isnan(matrix[rows, split.feature])]
+    return rows, split.goes_left(matrix, rows)

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import double_sql, quoted, text_sql
-from fitwright.models.tree.nodes import Node, Nodes, Split, depth_of, prune
+from fitwright.functions.numbers import FINITE
+from fitwright.models.tree.nodes import Node, Nodes, Split, depth_of, prune, restored_nodes
 from fitwright.operators.quantiles import exact_fraction
 from fitwright.sources.parameters import load_parameters, save_parameters
 from fitwright.sources.tables import small_table
@@ -16,10 +17,15 @@ from fitwright.sources.tables import small_table
 
 @dataclass(frozen=True)
 class DecisionTree:
-    """Nodes that split on `features`. A categorical feature's codes index its `levels`."""
+    """Nodes that split on `features` and count the sorted `classes`, whose SQL type is `class_type`.
+
+    `levels` has the text for each pair of a categorical feature and a code that a split lists.
+    """
 
     features: Sequence[str]
-    levels: Mapping[str, Sequence[str]]
+    levels: Mapping[tuple[str, int], str]
+    classes: list
+    class_type: str
     nodes: Nodes
 
     @property
@@ -35,8 +41,15 @@ class DecisionTree:
         return replace(self, nodes=prune(self.nodes, exact_fraction(cp) * self.nodes[1].errors))
 
     def prediction(self) -> Column:
-        """The majority class of the leaf that a row reaches."""
-        return F.expr(self._sql({n: str(leaf.predicted) for n, leaf in self.leaves.items()}))
+        """The commonest training class of the leaf that a row reaches; the first on ties."""
+        position = F.expr(self._sql({number: str(leaf.predicted) for number, leaf in self.leaves.items()}))
+        return F.lit(self.classes).cast(f"array<{self.class_type}>")[position]
+
+    def probabilities(self) -> Column:
+        """An array with each class's share of the training rows in the leaf that a row reaches."""
+        position = F.expr(self._sql({number: str(position) for position, number in enumerate(self.leaves)}))
+        shares = (f"array({', '.join(map(double_sql, _shares(leaf)))})" for leaf in self.leaves.values())
+        return F.expr(f"array({', '.join(shares)})")[position]
 
     def leaf_number(self) -> Column:
         """The number of the leaf that a row reaches."""
@@ -46,18 +59,20 @@ class DecisionTree:
         split = self.nodes[number].split
         if not split:
             return leaf_values[number]
-        value = quoted(self.features[split.feature])
-        if split.levels is not None:
-            is_smaller_side = f"string({value}) IN ({', '.join(map(text_sql, self._names(split)))})"
+        if split.levels is None:
+            tests = [self._threshold_sql(split.feature, split.threshold, True)]
         else:
-            side = f"{value} {'>=' if split.default_left else '<'} {double_sql(split.threshold)}"
-            is_smaller_side = f"{side} AND abs(double({value})) < double('inf')"
-        smaller = 2 * number + split.default_left
-        then, otherwise = (self._sql(leaf_values, child) for child in (smaller, smaller ^ 1))
-        return f"CASE WHEN {is_smaller_side} THEN {then} ELSE {otherwise} END"
+            listed = ", ".join(map(text_sql, self._names(split)))
+            tests = [f"string({quoted(self.features[split.feature])}) {'NOT ' * split.default_left}IN ({listed})"]
+        tests += [self._threshold_sql(own.feature, own.threshold, own.below_goes_left) for own in split.surrogates]
+        left, right = (self._sql(leaf_values, child) for child in (2 * number, 2 * number + 1))
+        return f"CASE WHEN coalesce({', '.join(tests)}, {split.default_left}) THEN {left} ELSE {right} END"
+
+    def _threshold_sql(self, feature: int, threshold: float, below: bool) -> str:
+        return f"{FINITE.format(x=quoted(self.features[feature]))} {'<' if below else '>='} {double_sql(threshold)}"
 
     def _names(self, split: Split) -> list[str]:
-        return [self.levels[self.features[split.feature]][code] for code in split.levels]
+        return [self.levels[self.features[split.feature], code] for code in split.levels]
 
     def condition(self, number: int) -> str | None:
         """What sends a row from its parent to this node, in words; None for the root."""
@@ -70,21 +85,29 @@ class DecisionTree:
         listed = ", ".join(map(repr, self._names(split)))
         return f"{name} {'not in' if is_left == split.default_left else 'in'} ({listed})"
 
-    def node_table(self, spark: SparkSession) -> DataFrame:
-        """A row per node: its own split, size, shares, class and the `condition` that leads to it."""
+    def node_table(self, spark: SparkSession, positive: Any = None) -> DataFrame:
+        """A row per node: its split, size, shares, class, the `condition` that leads to it, and its `surrogates`.
+
+        `class_shares` maps every class to its share, and `positive_share` is that of the class named as
+        `positive`, by default the last one. Surrogates are listed from the best agreement down.
+        """
+        marked = -1 if positive is None else self.classes.index(positive)
 
         def row(number: int, node: Node) -> tuple:
-            feature = self.features[node.split.feature] if node.split else None
-            threshold = node.split.threshold if node.split else None
-            shares = node.positives / node.rows, node.rows / self.nodes[1].rows
-            place = number, depth_of(number), feature, threshold
-            return (*place, node.rows, *shares, node.predicted, self.condition(number))
+            split, shares = node.split, _shares(node)
+            cut = (self.features[split.feature], split.threshold) if split else (None, None)
+            surrogates = [(self.features[own.feature], *own[1:]) for own in split.surrogates] if split else []
+            sizes = node.rows, shares[marked], node.rows / self.nodes[1].rows
+            details = self.condition(number), list(zip(self.classes, shares)), surrogates
+            return number, depth_of(number), *cut, *sizes, self.classes[node.predicted], *details
 
         return small_table(
             spark,
             [row(number, node) for number, node in sorted(self.nodes.items()) if node.rows],
-            """node bigint, depth int, feature string, threshold double, n bigint,
-               positive_share double, row_share double, predicted boolean, condition string""",
+            f"""node bigint, depth int, feature string, threshold double, n bigint, positive_share double,
+                row_share double, predicted {self.class_type}, condition string,
+                class_shares map<{self.class_type}, double>, surrogates array<struct<
+                    feature: string, threshold: double, below_goes_left: boolean, agreement: bigint>>""",
         )
 
     def pruning_table(self, spark: SparkSession, cps: Sequence[float]) -> DataFrame:
@@ -98,14 +121,15 @@ class DecisionTree:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the tree to a new folder."""
-        save_parameters(spark, path, [self.features, self.levels, list(self.nodes.items())])
+        save_parameters(spark, path, vars(self) | {"levels": [*self.levels.items()], "nodes": [*self.nodes.items()]})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read the tree that `save` wrote."""
-        features, levels, nodes = load_parameters(spark, path)
-        return cls(
-            features,
-            levels,
-            {n: Node(rows, positives, split and Split(*split)) for n, (rows, positives, split) in nodes},
-        )
+        saved = load_parameters(spark, path)
+        levels = {tuple(pair): text for pair, text in saved["levels"]}
+        return cls(**saved | {"levels": levels, "nodes": restored_nodes(saved["nodes"])})
+
+
+def _shares(node: Node) -> list[float | None]:
+    return [count / node.rows if node.rows else None for count in node.counts]

@@ -1,10 +1,10 @@
 """The shape of a tree, and pruning it. The root is node 1, and node i has children 2i and 2i + 1."""
 
 import math
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -18,27 +18,52 @@ class Limits:
     max_depth: int = 30
 
 
+# The rows of each class.
+Counts = tuple[int, ...]
+
+
+class Surrogate(NamedTuple):
+    """A threshold on another number that sends `agreement` rows the same way as a split does."""
+
+    feature: int
+    threshold: float
+    below_goes_left: bool
+    agreement: int
+
+    @property
+    def merit(self) -> tuple:
+        """Sorts the best last: most agreement, then the earlier feature and the lower threshold."""
+        return self.agreement, -self.feature, -self.threshold
+
+
 class Split(NamedTuple):
-    """A division of a node by one feature, with the counts of the rows that have that feature.
+    """A division of a node by one feature, with the class counts of the rows that have that feature.
 
-    Numbers below `threshold` go left. For a category, `levels` holds the codes on the smaller side.
-    Gaps and levels that the node has not seen follow the larger side.
+    Numbers below `threshold` go left. For a category, `levels` holds the codes on the smaller side. A row
+    with a gap follows the first of the `surrogates` whose feature it has. Other gaps, and levels that the
+    node has not seen, follow the larger side.
     """
 
     feature: int
     threshold: float | None
     levels: tuple[int, ...] | None
-    left_rows: int
-    left_positives: int
-    right_rows: int
-    right_positives: int
+    left: Counts
+    right: Counts
+    surrogates: tuple[Surrogate, ...] = ()
+
+    @classmethod
+    def restored(cls, fields: Sequence) -> Self:
+        """The split that was turned into nested lists."""
+        feature, threshold, levels, left, right, surrogates = fields
+        stand_ins = tuple(Surrogate(*surrogate) for surrogate in surrogates)
+        return cls(feature, threshold, levels and tuple(levels), tuple(left), tuple(right), stand_ins)
 
     @property
     def gain(self) -> Fraction:
         """The exact fall in total Gini impurity."""
-        lean = self.left_positives * self.right_rows - self.right_positives * self.left_rows
-        rows = self.left_rows + self.right_rows
-        return Fraction(2 * lean**2, rows * self.left_rows * self.right_rows)
+        left_rows, right_rows = sum(self.left), sum(self.right)
+        leans = sum((left * right_rows - right * left_rows) ** 2 for left, right in zip(self.left, self.right))
+        return Fraction(leans, (left_rows + right_rows) * left_rows * right_rows)
 
     @property
     def merit(self) -> tuple:
@@ -48,53 +73,68 @@ class Split(NamedTuple):
     @property
     def default_left(self) -> bool:
         """Whether the left side is the larger one."""
-        return self.left_rows >= self.right_rows
-
-    def goes_left(self, values: np.ndarray) -> np.ndarray:
-        """Which of the feature's values, with NaN for gaps, go to the left child."""
-        if self.levels is not None:
-            return np.isin(values, self.levels) != self.default_left
-        return ~(values >= self.threshold) if self.default_left else values < self.threshold
+        return sum(self.left) >= sum(self.right)
+
+    def with_surrogates(self, candidates: Iterable[Surrogate]) -> Self:
+        """The split with those candidates, best first, that do better than following the larger side."""
+        useful = (own for own in candidates if own.agreement > max(sum(self.left), sum(self.right)))
+        return self._replace(surrogates=tuple(sorted(useful, key=lambda own: own.merit, reverse=True)))
+
+    def goes_left(self, matrix: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+        """Which of these rows of a matrix, with NaN for gaps, go to the left child."""
+        values = matrix[rows, self.feature]
+        left = values < self.threshold if self.levels is None else np.isin(values, self.levels) != self.default_left
+        undecided = np.flatnonzero(np.isnan(values))
+        for surrogate in self.surrogates:
+            values = matrix[rows, surrogate.feature][undecided]
+            left[undecided] = (values < surrogate.threshold) == surrogate.below_goes_left
+            undecided = undecided[np.isnan(values)]
+        left[undecided] = self.default_left
+        return left
 
 
 class Node(NamedTuple):
-    """The training rows that reach a node, and its split unless it is a leaf."""
+    """The training rows of each class that reach a node, and its split unless it is a leaf."""
 
-    rows: int
-    positives: int
+    counts: Counts
     split: Split | None = None
 
     @property
-    def predicted(self) -> bool:
-        """The majority class; a tie is negative."""
-        return 2 * self.positives > self.rows
+    def rows(self) -> int:
+        """The rows of all classes."""
+        return sum(self.counts)
+
+    @property
+    def predicted(self) -> int:
+        """The position of the commonest class; the first on ties."""
+        return self.counts.index(max(self.counts))
 
     @property
     def errors(self) -> int:
-        """The rows that the majority class gets wrong."""
-        return min(self.positives, self.rows - self.positives)
+        """The rows that the commonest class gets wrong."""
+        return self.rows - max(self.counts)
 
 
 Nodes = dict[int, Node]
 
 
+def restored_nodes(items: Iterable[Sequence]) -> Nodes:
+    """The nodes whose items were turned into nested lists."""
+    return {number: Node(tuple(counts), split and Split.restored(split)) for number, (counts, split) in items}
+
+
 def depth_of(number: int) -> int:
     """How many splits lie above a node."""
     return number.bit_length() - 1
 
 
 def divide(nodes: Nodes, number: int, split: Split) -> tuple[int, int]:
-    """Turn a leaf into a split node, and return the numbers of its new children."""
-    node = nodes[number]
-    left, right = 2 * number, 2 * number + 1
-    if split.default_left:
-        larger, smaller, counts = left, right, (split.right_rows, split.right_positives)
-    else:
-        larger, smaller, counts = right, left, (split.left_rows, split.left_positives)
-    nodes[number] = node._replace(split=split)
-    nodes[smaller] = Node(*counts)
-    nodes[larger] = Node(node.rows - counts[0], node.positives - counts[1])
-    return left, right
+    """Turn a leaf into a split node, and return its new children. They count all gaps on the larger side."""
+    node, smaller = nodes[number], split.right if split.default_left else split.left
+    larger = tuple(total - part for total, part in zip(node.counts, smaller))
+    left, right = (larger, smaller) if split.default_left else (smaller, larger)
+    nodes |= {number: node._replace(split=split), 2 * number: Node(left), 2 * number + 1: Node(right)}
+    return 2 * number, 2 * number + 1
 
 
 def route(
@@ -109,7 +149,7 @@ def route(
             yield number, rows
         if len(rows) and number in above:
             split = nodes[number].split
-            left = split.goes_left(matrix[rows, split.feature])
+            left = split.goes_left(matrix, rows)
             waiting += [(2 * number, rows.compress(left)), (2 * number + 1, rows.compress(~left))]
 
 

@@ -1,39 +1,41 @@
-"""Finding a node's best split on one feature from class counts in ordered cells.
+"""Finding a node's best split, or best surrogate, on one feature from class counts in ordered cells.
 
-A cell may hold many distinct values. Gini gain is convex in the left side's class counts, so no
-split inside a cell beats the best corner of the cell's count range (Alsabti, Ranka and Singh 1998).
-Only cells whose corners beat the best split between cells need a closer look.
+A cell may hold many distinct values. Each class's part of the Gini gain is convex in the left side's
+counts, so no split inside a cell beats the best corners of the cell's count range (Alsabti, Ranka and
+Singh 1998). Only cells whose corners beat the best split between cells need a closer look. A surrogate
+is searched in the same way, with the two sides of the split that it stands in for as the classes.
 """
 
 import math
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from fitwright.models.tree.nodes import Split
+from fitwright.models.tree.nodes import Counts, Split, Surrogate
 
 _PARTS_PER_SPAN = 1024
 # Dropping this many of a double's 52 fraction bits leaves 128 cells per power of two.
 _COARSE_BITS = 45
 # Gains this close in floating point are compared exactly.
 ROUNDING = 1e-9
+SURROGATE_MIN_SIDE = 2
 
 
 class Cells(NamedTuple):
-    """Ascending ranges of a feature's values, with the rows and positive rows in each."""
+    """Ascending ranges of a feature's values. `counts` has a row per class and a column per range."""
 
     low: np.ndarray
     high: np.ndarray
-    rows: np.ndarray
-    positives: np.ndarray
+    counts: np.ndarray
 
 
 class Span(NamedTuple):
     """A range of one feature's values in which a node's best split may lie.
 
-    Its cells are single values if it is `exact`. `before` and `total` are the (rows, positives)
-    below the range and in the whole node; no split inside gains more than `ceiling`.
+    Its cells are single values if it is `exact`. `before` and `total` are the class counts below the
+    range and in the whole node, once it is narrowed; no split inside has more merit than `ceiling`.
     """
 
     feature: int
@@ -41,13 +43,19 @@ class Span(NamedTuple):
     exact: bool
     low: float = -math.inf
     high: float = math.inf
-    before: tuple[int, int] = (0, 0)
-    total: tuple[int, int] | None = None
+    before: Counts = (0,)
+    total: Counts | None = None
     ceiling: float = math.inf
 
 
-def count_cells(span: Span, values: np.ndarray, positives: np.ndarray) -> tuple[np.ndarray, Cells]:
-    """The numbers and counts of a span's cells, from the sorted values of all and of positive rows."""
+def sorted_by_class(values: np.ndarray, labels: np.ndarray, classes: int) -> list[np.ndarray]:
+    """All values, and then those of each class but the first, sorted along the last axis."""
+    return [np.sort(values), *(np.sort(values.compress(labels == label, axis=-1)) for label in range(1, classes))]
+
+
+def count_cells(span: Span, ordered: Sequence[np.ndarray]) -> tuple[np.ndarray, Cells]:
+    """The numbers and counts of a span's cells, from one feature's values as `sorted_by_class` gives them."""
+    values, *by_class = ordered
     inside = values[values.searchsorted(span.low) : values.searchsorted(span.high, "right")] + 0.0
     if span.exact:
         cell = inside.view(np.int64)
@@ -60,73 +68,111 @@ def count_cells(span: Span, values: np.ndarray, positives: np.ndarray) -> tuple[
     edges = np.flatnonzero(is_edge)
     first, after = edges[:-1], edges[1:]
     low, high = inside[first], inside[after - 1]
-    n_positive = positives.searchsorted(high, "right") - positives.searchsorted(low)
-    return cell[first], Cells(low, high, after - first, n_positive)
+    counts = [own.searchsorted(high, "right") - own.searchsorted(low) for own in by_class]
+    return cell[first], Cells(low, high, np.array([after - first - sum(counts), *counts]))
 
 
 def best_split(span: Span, cells: Cells, min_leaf: int) -> Split | None:
     """The best split between two of the cells, if any gains something.
 
-    The levels of a category are ordered by their positive share, along which the best subset lies.
+    The levels of a category are tried in the order of their share of each class. For two classes the
+    best of all subsets lies along that order; for more it is the usual shortcut.
     """
-    if span.is_category:
-        order = np.argsort(cells.positives / cells.rows, kind="stable")
-        cells = Cells(*(column[order] for column in cells))
-    rows, positives, total = _left_sides(span, cells)
-    rows, positives = rows[:-1], positives[:-1]
-    gain = _gain(rows, positives, *total) * ((rows >= min_leaf) & (rows <= total[0] - min_leaf))
+    if not span.is_category:
+        return _best_in_order(span, cells, min_leaf)
+    shares = (cells.counts[1:] if len(cells.counts) == 2 else cells.counts) / cells.counts.sum(axis=0)
+    reordered = (Cells(*(part[..., order] for part in cells)) for order in np.argsort(shares, kind="stable"))
+    splits = (_best_in_order(span, own, min_leaf) for own in reordered)
+    return max(filter(None, splits), key=lambda split: split.merit, default=None)
+
+
+def _best_in_order(span: Span, cells: Cells, min_leaf: int) -> Split | None:
+    before, total = _counts_before(span, cells)
+    lefts = before[:, 1:]
+    rows = lefts.sum(axis=0)
+    gain = _class_gains(rows, lefts, total).sum(axis=0) * ((rows >= min_leaf) & (rows <= total.sum() - min_leaf))
     if not gain.any():
         return None
 
     def split_after(cell: int) -> Split:
-        left = int(rows[cell]), int(positives[cell])
-        right = total[0] - left[0], total[1] - left[1]
+        left, right = tuple(lefts[:, cell].tolist()), tuple((total[:, 0] - lefts[:, cell]).tolist())
         if span.is_category:
-            smaller = cells.low[cell + 1 :] if left[0] >= right[0] else cells.low[: cell + 1]
-            return Split(span.feature, None, tuple(sorted(map(int, smaller))), *left, *right)
-        below, above = float(cells.high[cell]), float(cells.low[cell + 1])
-        midpoint = max(below / 2 + above / 2, math.nextafter(below, above))
-        return Split(span.feature, midpoint, None, *left, *right)
+            smaller = cells.low[cell + 1 :] if sum(left) >= sum(right) else cells.low[: cell + 1]
+            return Split(span.feature, None, tuple(sorted(map(int, smaller))), left, right)
+        return Split(span.feature, _threshold_after(cells, cell), None, left, right)
 
     contenders = np.flatnonzero(gain >= gain.max() * (1 - ROUNDING))
     return max(map(split_after, contenders), key=lambda split: split.merit)
 
 
-def narrower_spans(span: Span, cells: Cells, to_beat: float, exact_rows: int) -> list[Span]:
-    """The ranges inside cells where a split might gain as much as `to_beat`."""
-    rows, positives, total = _left_sides(span, cells)
-    rows, positives = rows - cells.rows, positives - cells.positives
+def best_surrogate(span: Span, cells: Cells) -> Surrogate | None:
+    """The threshold between two cells that best tells class 1, the rows that go left, from class 0."""
+    before, total = _counts_before(span, cells)
+    lefts = before[:, 1:]
+    rows, alike = lefts.sum(axis=0), lefts[1] + total[0] - lefts[0]
+    allowed = (rows >= SURROGATE_MIN_SIDE) & (rows <= total.sum() - SURROGATE_MIN_SIDE)
+    agreement = np.maximum(alike, total.sum() - alike) * allowed
+    if not agreement.any():
+        return None
+    cell = agreement.argmax()
+    below_goes_left = bool(alike[cell] == agreement[cell])
+    return Surrogate(span.feature, _threshold_after(cells, cell), below_goes_left, int(agreement[cell]))
+
+
+def gain_ceilings(span: Span, cells: Cells) -> np.ndarray:
+    """For each cell, a gain that no split inside it exceeds."""
+    before, total = _counts_before(span, cells)
     corners = [
-        _gain(rows + with_positives + with_negatives, positives + with_positives, *total)
-        for with_positives in (0, cells.positives)
-        for with_negatives in (0, cells.rows - cells.positives)
+        _class_gains(before.sum(axis=0) + own + others, before + own, total)
+        for own in (0, cells.counts)
+        for others in (0, cells.counts.sum(axis=0) - cells.counts)
     ]
-    ceiling = np.max(corners, axis=0) * (1 + ROUNDING)
-    hopeful = (cells.low < cells.high) & (ceiling > to_beat)
+    return np.max(corners, axis=0).sum(axis=0)
+
+
+def agreement_ceilings(span: Span, cells: Cells) -> np.ndarray:
+    """For each cell, an agreement that no surrogate inside it exceeds."""
+    before, total = _counts_before(span, cells)
+    alike = before[1] + total[0] - before[0]
+    return np.maximum(alike + cells.counts[1], total.sum() - alike + cells.counts[0])
+
+
+def narrower_spans(span: Span, cells: Cells, ceilings: np.ndarray, to_beat: float, exact_rows: int) -> list[Span]:
+    """The ranges inside cells whose ceilings reach `to_beat`."""
+    before, total = _counts_before(span, cells)
+    sizes, ceilings = cells.counts.sum(axis=0), ceilings * (1 + ROUNDING)
+    hopeful = (cells.low < cells.high) & (ceilings > to_beat)
 
     # Neighbouring cells join while they stay small enough to be counted value by value.
-    large = cells.rows > exact_rows // 2
-    kind = np.where(hopeful, np.where(large, -2 - np.arange(len(rows)), 2 * rows // exact_rows), -1)
+    alone, together = -2 - np.arange(len(sizes)), 2 * before.sum(axis=0) // exact_rows
+    kind = np.where(hopeful, np.where(sizes > exact_rows // 2, alone, together), -1)
     edges = [0, *np.flatnonzero(np.diff(kind)) + 1, len(kind)]
     return [
         span._replace(
-            exact=bool(cells.rows[first:after].sum() <= exact_rows),
+            exact=bool(sizes[first:after].sum() <= exact_rows),
             low=float(cells.low[first]),
             high=float(cells.high[after - 1]),
-            before=(int(rows[first]), int(positives[first])),
-            total=total,
-            ceiling=float(ceiling[first:after].max()),
+            before=tuple(before[:, first].tolist()),
+            total=tuple(total[:, 0].tolist()),
+            ceiling=float(ceilings[first:after].max()),
         )
         for first, after in pairwise(edges)
         if hopeful[first]
     ]
 
 
-def _left_sides(span: Span, cells: Cells) -> tuple[np.ndarray, np.ndarray, tuple[int, int]]:
-    total = span.total or (int(cells.rows.sum()), int(cells.positives.sum()))
-    return span.before[0] + cells.rows.cumsum(), span.before[1] + cells.positives.cumsum(), total
+def _counts_before(span: Span, cells: Cells) -> tuple[np.ndarray, np.ndarray]:
+    """The class counts below each cell, and those of the whole node as one column."""
+    total = np.array(span.total or cells.counts.sum(axis=1))
+    return np.array(span.before)[:, np.newaxis] + cells.counts.cumsum(axis=1) - cells.counts, total[:, np.newaxis]
+
+
+def _class_gains(rows: np.ndarray, lefts: np.ndarray, total: np.ndarray) -> np.ndarray:
+    all_rows = float(total.sum())
+    leans = lefts * all_rows - rows * total.astype(float)
+    return leans**2 / np.maximum(rows * all_rows * (all_rows - rows), 1)
 
 
-def _gain(rows: np.ndarray, positives: np.ndarray, all_rows: int, all_positives: int) -> np.ndarray:
-    lean = positives * float(all_rows) - rows * float(all_positives)
-    return 2 * lean**2 / np.maximum(rows * float(all_rows) * (all_rows - rows), 1)
+def _threshold_after(cells: Cells, cell: int) -> float:
+    below, above = float(cells.high[cell]), float(cells.low[cell + 1])
+    return max(below / 2 + above / 2, math.nextafter(below, above))

@@ -1,6 +1,6 @@
 """Integer codes for text categories, also when the number of levels grows with the table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -20,19 +20,6 @@ def levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return number_rows(distinct, ["level"], ["column_name"], "code")
 
 
-def collect_levels(df: DataFrame, columns: Sequence[str], limit: int) -> dict[str, list[str]]:
-    """Each column's sorted texts as a list. More than `limit` in all is an error."""
-    found = {name: [] for name in columns}
-    if columns:
-        distinct = value_counts(df, columns).select("column_name", "value").dropna()
-        rows = distinct.orderBy("column_name", "value").take(limit + 1)
-        if len(rows) > limit:
-            raise ValueError(f"{columns} have over {limit} levels; see `drop_unusable`.")
-        for name, level in rows:
-            found[name].append(level)
-    return found
-
-
 @dataclass(frozen=True)
 class Codes:
     """Replaces texts by the codes of their levels. Null and unseen texts become null."""
@@ -55,6 +42,12 @@ class Codes:
         table = small_table(spark, rows, "column_name string, level string, code bigint")
         return cls(list(listed), LevelTable(table, sizes))
 
+    def texts(self, wanted: Iterable[tuple[str, int]]) -> dict[tuple[str, int], str]:
+        """The text behind each wanted pair of a column and a code."""
+        pairs = small_table(self.levels.table.sparkSession, wanted, "column_name string, code bigint")
+        found = self.levels.table.join(F.broadcast(pairs), pairs.columns).collect()
+        return {(row.column_name, row.code): row.level for row in found}
+
     def apply(self, df: DataFrame) -> DataFrame:
         """The table with the columns replaced by their codes."""
         for name in self.columns:

@@ -1,9 +1,11 @@
 """Exact ROC curves, their area and their best cut-offs, for groups of any size.
 
-Higher scores speak for the positive class, and rows with equal scores always move together.
+Higher scores speak for the `positive` class, which is set against all others and may be a value or a column.
+Rows with equal scores always move together.
 """
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,11 +26,11 @@ CRITERIA = {
 
 
 def _ranked_scores(
-    df: DataFrame, label: str, score: str, by: Sequence[str], previous: Sequence[str] = ()
+    df: DataFrame, label: str, score: str, by: Sequence[str], positive: Any, previous: Sequence[str] = ()
 ) -> DataFrame:
     """Class counts per distinct score, with their running sums from the lowest score upwards."""
     counts = (
-        df.select(*by, as_column(label).alias("_label"), finite(score).alias("score"))
+        df.select(*by, (as_column(label) == positive).alias("_label"), finite(score).alias("score"))
         .dropna(subset=["_label", "score"])
         .groupBy(*by, "score")
         .agg(F.expr("count_if(_label) AS pos"), F.expr("count_if(NOT _label) AS neg"))
@@ -37,8 +39,8 @@ def _ranked_scores(
     return scan_in_order(counts, ["score"], by, ["pos", "neg", "one"], previous, has_hot_group(df, by))
 
 
-def roc_points(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """The curve of every group that has both classes of the boolean label.
+def roc_points(df: DataFrame, label: str, score: str, by: Sequence[str] = (), positive: Any = True) -> DataFrame:
+    """The curve of every group that has both positive and other rows.
 
     `curve_point` i calls all but the i lowest distinct scores positive. It has the `threshold`
     midway between its two scores (null at both ends), `tp`, `fp`, `fn`, `tn`, `sensitivity`,
@@ -55,7 +57,7 @@ def roc_points(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) ->
                       pos_total AS fn, neg_total AS tn, neg > 0 AS is_corner, 0D AS area)"""
     points = f"if(one_running < one_total, array({below}), array({below}, {above}))"
     return (
-        _ranked_scores(df, label, score, by, previous=["score", "neg"])
+        _ranked_scores(df, label, score, by, positive, previous=["score", "neg"])
         .where("pos_total > 0 AND neg_total > 0")
         .select(*by, "pos_total", "neg_total", F.inline(F.expr(points)))
         .select(
@@ -80,14 +82,14 @@ def area_under(curve: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return curve.groupBy(*by).agg(F.sum("area").alias("auc"))
 
 
-def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), positive: Any = True) -> DataFrame:
     """`n_positive`, `n_negative` and `auc`: how often a positive outscores a negative.
 
     Equal scores count half, and the area is null unless both classes occur.
     """
     wins = "sum(pos * (neg_running - neg / 2))"
     return (
-        _ranked_scores(df, label, score, by)
+        _ranked_scores(df, label, score, by, positive)
         .groupBy(*by)
         .agg(
             F.expr("coalesce(sum(pos), 0) AS n_positive"),

@@ -4,7 +4,7 @@ Each job returns every row with its `actual` class, its `fold` (0 for test rows)
 complexity `cp` and the predictions. It delivers:
 
 - about the input: `missing_values`, `class_shares`, and `distinct_counts` or `levels`
-- about the model: `features`, `tuning`, `default_tree`, `tuned_tree`, and the saved tuned `model`
+- about the model: `features`, `tuning`, `default_tree`, `tuned_tree`, and the saved `recipe` and tuned `model`
 - about its quality: `predictions`, `test_confusion`, `test_metrics`
 """
 
@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from fitwright.models.tree.fitting import DEFAULT_CP, tree_tune
 from fitwright.operators.frames import replace_where
-from fitwright.operators.normality import check_normality
+from fitwright.operators.normality import shape_normality
 from fitwright.operators.prepare.encode import levels
-from fitwright.operators.prepare.impute import FillNumbers, FillText, impute_median
+from fitwright.operators.prepare.impute import FillNumbers, FillText
+from fitwright.operators.prepare.recipe import Recipe
 from fitwright.operators.profile import frequencies
 from fitwright.operators.quantiles import quantiles
 from fitwright.operators.splits import TRAIN_SHARE, assign_folds
-from fitwright.plans.datasets import TRIP_MEASURES, WEEKDAYS, cheap_wines, suits_toll_road
+from fitwright.plans.datasets import TRIP_MEASURES, WEEKDAYS, cheap_wines, main_wines, suits_toll_road
 from fitwright.plans.reports import report_classifiers, report_input
 from fitwright.sources.outputs import JobOutput
 from fitwright.sources.tables import load_table
@@ -39,11 +40,11 @@ def trip_route_tree(spark: SparkSession, data_dir: str, output_dir: str | None =
             trips.withColumn("actual", suits_toll_road())
             .where("actual IS NOT NULL")
             .transform(replace_where, "day_of_week", ~F.col("day_of_week").isin(*WEEKDAYS), None)
-            .transform(FillText({"going_to": "Work"}, placeholders=[""]).apply)
-            .transform(impute_median, ["fuel_economy"])
         )
+        fuel = FillNumbers.medians(quantiles(labelled, ["fuel_economy"], [0.5]), ["fuel_economy"])
+        recipe = Recipe([FillText({"going_to": "Work"}, placeholders=[""]), fuel])
         numbers, categories = ["fuel_economy", *TRIP_MEASURES], ["day_of_week", "going_to"]
-        return _compare_trees(output, labelled, "trip_id", numbers, categories)
+        return _compare_trees(output, labelled, recipe, "trip_id", numbers, categories)
 
 
 def app_reviews_tree(
@@ -54,37 +55,39 @@ def app_reviews_tree(
     categories = ["pay_type", "content_rating"]
     with JobOutput(spark, "app_reviews_tree", output_dir) as output:
         report_input(output, apps, distinct_counts=False)
-        output.report("normality", check_normality, apps, ["price", "rating"], "app_id")
+        output.report("normality", shape_normality, apps, ["price", "rating"])
         output.report("levels", levels, apps, categories)
         found = quantiles(apps, ["reviews", "price"], [0.5, 0.75])
         labelled = (
             apps.withColumn("actual", F.col("reviews") > found["reviews"][0.75])
             .transform(FillNumbers.medians(found, ["price"]).apply)
             .where(F.col("reviews").isNotNull() & (F.col("price") <= HIGHEST_APP_PRICE))
-            .transform(impute_median, ["rating"])
         )
-        compared = _compare_trees(output, labelled, "app_id", ["rating", "installs"], categories)
+        recipe = Recipe([FillNumbers.medians(quantiles(labelled, ["rating"], [0.5]), ["rating"])])
+        compared = _compare_trees(output, labelled, recipe, "app_id", ["rating", "installs"], categories)
     return compared.drop("predicted_default").withColumnRenamed("predicted_tuned", "predicted")
 
 
 def wine_price_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the cheapest 30% of wines from origin and points, with the default and tuned tree."""
-    wines = cheap_wines(spark, data_dir, 0.3)
     with JobOutput(spark, "wine_price_tree", output_dir) as output:
-        report_input(output, wines.drop("actual"))
-        return _compare_trees(output, wines, "review_id", ["points"], ["country", "province"])
+        report_input(output, main_wines(spark, data_dir))
+        wines = cheap_wines(spark, data_dir, 0.3)
+        return _compare_trees(output, wines, Recipe([]), "review_id", ["points"], ["country", "province"])
 
 
 def _compare_trees(
     output: JobOutput,
     labelled: DataFrame,
+    recipe: Recipe,
     key: str,
     numbers: Sequence[str],
     categories: Sequence[str],
 ) -> DataFrame:
     """Split, cross-validate the complexity, and predict every row with both prunings."""
     spark = output.spark
-    rows = labelled.select(key, "actual", *numbers, *categories)
+    output.save("recipe", recipe)
+    rows = recipe.apply(labelled).select(key, "actual", *numbers, *categories)
     prepared = output.write("features", assign_folds(rows, "actual", key, train_share=TRAIN_SHARE))
     output.report("class_shares", frequencies, prepared, ["actual"])
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitwright.models.tree.fitting import CP_GRID, tree_fit, tree_tune
 from fitwright.models.tree.ranking import rank_splits
+from fitwright.operators.frames import coerce_numeric
 from fitwright.operators.splits import assign_folds
 from fitwright.plans.datasets import AD_CATEGORIES, high_priced_ads
+from fitwright.sources.outputs import JobOutput
 
 FEATURES = ("build_year", "mileage", "vol_engine")
 _WITH_STEP = ("int(round(cp * 1000)) AS cp_step", "*")
@@ -20,7 +22,21 @@ def tree_split_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the tree at the default complexity, with their splits, classes and shares."""
     tree = tree_fit(high_priced_ads(spark, data_dir, FEATURES), "high_price", FEATURES)
-    return tree.node_table(spark).drop("condition")
+    return tree.node_table(spark).drop("condition", "class_shares", "surrogates")
+
+
+def tree_surrogate_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each priced advert's leaf and class in a tree that routes gaps by surrogate splits.
+
+    No advert is dropped or filled. Delivers the `tree` with each split's surrogates, and the saved `model`.
+    """
+    ads = high_priced_ads(spark, data_dir).selectExpr("ad_id", "high_price AS actual", *FEATURES)
+    with JobOutput(spark, "tree_surrogate_routing", output_dir) as output:
+        parsed = output.write("features", coerce_numeric(ads, FEATURES))
+        tree = tree_fit(parsed, "actual", FEATURES, surrogates=True)
+        output.report("tree", tree.node_table, spark)
+        output.save("model", tree)
+    return parsed.select("ad_id", "actual", tree.leaf_number().alias("leaf"), tree.prediction().alias("predicted"))
 
 
 def tree_pruning_path(spark: SparkSession, data_dir: str) -> DataFrame:

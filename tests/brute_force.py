@@ -1,7 +1,5 @@
 """Plain single-machine versions of the models, written for clarity and not for speed."""
 
-from fractions import Fraction
-
 import numpy as np
 import pandas as pd
 
@@ -48,66 +46,6 @@ def best_within_ss(points: np.ndarray, k: int, starts: int) -> float:
     return min(within_ss(points, clusters) for clusters in tries)
 
 
-def _impurity(rows, positives):
-    return 2 * positives * (rows - positives) / rows
-
-
-def grow_tree(x: np.ndarray, y: np.ndarray, node: int = 1) -> dict:
-    """The whole unpruned tree on complete numbers, as node -> (rows, positives, feature, threshold)."""
-    n, positives = len(y), int(y.sum())
-    best = (0, None, None)
-    for feature in range(x.shape[1] if n >= 20 and node < 2**30 else 0):
-        order = np.argsort(x[:, feature])
-        values, left = x[order, feature], y[order].cumsum()
-        sizes = np.array([size for size in range(7, n - 6) if values[size - 1] < values[size]], int)
-        rough = _impurity(sizes, left[sizes - 1]) + _impurity(n - sizes, positives - left[sizes - 1])
-        for size in sizes[rough <= rough.min(initial=np.inf) + 1e-6].tolist():
-            below = Fraction(int(left[size - 1]))
-            after = _impurity(size, below) + _impurity(n - size, positives - below)
-            gain = _impurity(n, Fraction(positives)) - after
-            if gain > best[0]:
-                best = (gain, feature, (values[size - 1] + values[size]) / 2)
-    _, feature, threshold = best
-    tree = {node: (n, positives, feature, threshold)}
-    if feature is not None:
-        left = x[:, feature] < threshold
-        tree |= grow_tree(x[left], y[left], 2 * node) | grow_tree(x[~left], y[~left], 2 * node + 1)
-    return tree
-
-
-def prune_tree(tree: dict, cp: float) -> dict:
-    price = Fraction(str(cp)) * min(tree[1][1], tree[1][0] - tree[1][1])
-
-    def cheapest(node: int) -> tuple[Fraction, dict]:
-        n, positives, feature, _ = tree[node]
-        as_leaf = min(positives, n - positives) + price
-        if feature is not None:
-            (left_cost, left), (right_cost, right) = cheapest(2 * node), cheapest(2 * node + 1)
-            if left_cost + right_cost < as_leaf:
-                return left_cost + right_cost, {node: tree[node]} | left | right
-        return as_leaf, {node: (n, positives, None, None)}
-
-    return cheapest(1)[1]
-
-
-def tree_predictions(tree: dict, x: np.ndarray, node: int = 1) -> np.ndarray:
-    n, positives, feature, threshold = tree[node]
-    if feature is None:
-        return np.full(len(x), 2 * positives > n)
-    left, right = (tree_predictions(tree, x, child) for child in (2 * node, 2 * node + 1))
-    return np.where(x[:, feature] < threshold, left, right)
-
-
-def tree_fold_accuracy(x: np.ndarray, y: np.ndarray, folds: np.ndarray, cps) -> dict:
-    shares = {cp: [] for cp in cps}
-    for fold in np.unique(folds):
-        held = folds == fold
-        tree = prune_tree(grow_tree(x[~held], y[~held]), min(cps))
-        for cp in cps:
-            shares[cp].append(np.mean(tree_predictions(prune_tree(tree, cp), x[held]) == y[held]))
-    return {cp: np.mean(own) for cp, own in shares.items()}
-
-
 def bayes_posterior(features: pd.DataFrame, actual: pd.Series, in_train: pd.Series, normal=()) -> pd.Series:
     joint = {}
     for label in (False, True):

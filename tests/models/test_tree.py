@@ -6,12 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fitwright.models.tree import fitting, growth
+from fitwright.models.tree import growth
 from fitwright.models.tree.fitting import tree_fit
+from fitwright.models.tree.model import DecisionTree
 from fitwright.models.tree.nodes import Limits
 from fitwright.models.tree.ranking import rank_splits
-from tests import brute_force
-from tests.helpers import rows, table_of
+from fitwright.operators import joins
+from tests import plain_tree
+from tests.helpers import by_key, rows, table_of
 
 NUMBERS = ["smooth", "twin", "steps", "far_from_zero", "signed"]
 
@@ -33,12 +35,38 @@ def any_node_size(request, monkeypatch):
         monkeypatch.setattr(growth, "SUBTREE_ROWS", 150)
 
 
+def assert_same_tree(tree: DecisionTree, expected: dict) -> None:
+    def rules(split) -> list[tuple]:
+        return [(*split[:2], True), *(surrogate[:3] for surrogate in split.surrogates)] if split else []
+
+    found = {number: (list(node.counts), rules(node.split)) for number, node in tree.nodes.items()}
+    assert found == {number: (node.counts.tolist(), node.rules) for number, node in expected.items()}
+
+
 def test_the_tree_equals_the_fully_grown_and_then_pruned_one(spark, table, any_node_size):
     tree = tree_fit(table_of(spark, table), "y", NUMBERS, cp=0.002)
-    expected = brute_force.prune_tree(brute_force.grow_tree(table[NUMBERS].to_numpy(), table.y.to_numpy()), 0.002)
-    found = {n: (*node[:2], *(node.split[:2] if node.split else [None] * 2)) for n, node in tree.nodes.items()}
-    assert found == expected
-    assert len(found) > 30
+    assert_same_tree(tree, plain_tree.prune(plain_tree.grow(table[NUMBERS].to_numpy(), table.y.to_numpy()), 0.002))
+    assert len(tree.nodes) > 30
+
+
+def test_named_classes_and_surrogates_equal_the_plain_tree(spark, table, any_node_size, tmp_path):
+    random, names = np.random.default_rng(17), np.array(["Zed", "ann", "bo", "é"])
+    label = table.y.to_numpy() + 2 * (table.smooth + random.normal(0, 0.1, len(table)) > 0.7).to_numpy()
+    numbers = table[NUMBERS].assign(twin=(random.normal(0, 0.2, len(table)) - table.smooth).round(2))
+    numbers = numbers.mask(random.random(numbers.shape) < 0.15)
+    df = table_of(spark, numbers.assign(name=names[label]).reset_index())
+    tree_fit(df, "name", NUMBERS, cp=0.004, surrogates=True).save(spark, str(tmp_path / "tree"))
+    tree = DecisionTree.load(spark, str(tmp_path / "tree"))
+
+    expected = plain_tree.prune(plain_tree.grow(numbers.to_numpy(), label, surrogates=True), 0.004)
+    assert_same_tree(tree, expected)
+    assert {rule[2] for node in expected.values() for rule in node.rules[1:]} >= {False}
+    scored = by_key(df.withColumns({"predicted": tree.prediction(), "shares": tree.probabilities()}), "index")
+    shares = plain_tree.shares(expected, numbers.to_numpy())
+    assert scored.predicted.tolist() == names[shares.argmax(axis=1)].tolist()
+    np.testing.assert_array_equal(np.stack(scored.shares), shares)
+    root = tree.node_table(spark, positive="ann").first()
+    assert root.positive_share == root.class_shares["ann"] == np.mean(label == 1)
 
 
 def test_predicting_routes_gaps_and_levels_as_training_did(spark, table, any_node_size):
@@ -69,11 +97,13 @@ def test_a_category_is_split_by_its_best_subset(spark, table):
 
 def test_one_class_or_equal_rows_give_a_single_leaf(spark):
     table = spark.range(100).selectExpr("id", "1 AS same", "true AS always", "id < 50 AS half")
-    assert list(tree_fit(table, "always", ["id"]).nodes.values()) == [(100, 100, None)]
-    assert list(tree_fit(table, "half", ["same"]).nodes.values()) == [(100, 50, None)]
+    assert list(tree_fit(table, "always", ["id"]).nodes.values()) == [((0, 100), None)]
+    assert list(tree_fit(table, "half", ["same"]).nodes.values()) == [((50, 50), None)]
 
 
-def test_an_identifier_is_refused_as_a_category(spark, monkeypatch):
-    monkeypatch.setattr(fitting, "MAX_LEVELS", 50)
-    with pytest.raises(ValueError, match="levels"):
-        tree_fit(spark.range(100).selectExpr("id", "id < 50 AS y"), "y", categories=["id"])
+def test_a_model_keeps_only_the_levels_that_it_lists_out_of_any_number(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    table = spark.range(210_000).selectExpr("concat('level ', id) AS name", "id % 10000 = 0 AS y")
+    tree = tree_fit(table, "y", categories=["name"])
+    assert sorted(tree.levels.values()) == sorted(f"level {number}" for number in range(0, 210_000, 10_000))
+    assert table.where(tree.prediction() != table.y).isEmpty()

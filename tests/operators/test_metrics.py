@@ -87,6 +87,12 @@ def test_the_roc_curve_follows_its_definition(spark, any_group_size):
     assert area_under(curve).first().auc == pytest.approx(auc)
 
 
+def test_any_named_class_can_be_the_positive_one(spark):
+    table = small_table(spark, [("no", 1), ("maybe", 2), ("yes", 2), ("yes", 3)], "answer string, score int")
+    assert rows(roc_auc(table, "answer", "score", positive="yes")) == [(2, 2, 0.875)]
+    assert rows(area_under(roc_points(table, "answer", "score", positive="no"))) == [(0,)]
+
+
 def test_one_class_gives_no_curve_and_no_area(spark):
     table = spark.range(5).selectExpr("true AS actual", "id AS score")
     assert rows(roc_points(table, "actual", "score")) == []

@@ -1,4 +1,4 @@
-"""Tree plans against a plain recursive tree."""
+"""Tree plans against a plain recursive tree on independently prepared features."""
 
 import numpy as np
 import pandas as pd
@@ -6,95 +6,163 @@ import pytest
 from numpy.testing import assert_allclose
 
 from fitwright.models.tree.model import DecisionTree
+from fitwright.operators.prepare.recipe import Recipe
 from fitwright.operators.splits import assign_folds
-from fitwright.plans.datasets import high_priced_ads
+from fitwright.plans.datasets import HAPPINESS_MEASURES, high_priced_ads
+from fitwright.plans.regions.jobs import survey_region_tree
 from fitwright.plans.trees.jobs import app_reviews_tree, trip_route_tree, wine_price_tree
-from fitwright.plans.trees.queries import FEATURES, tree_node_table, tree_pruning_path, tree_tuning_curve
-from tests import brute_force
+from fitwright.plans.trees.queries import tree_node_table, tree_pruning_path, tree_surrogate_routing, tree_tuning_curve
+from fitwright.sources.tables import load_table
+from tests import brute_force, plain_tree
 from tests.helpers import as_numbers, by_key, read_output, read_table, rows
-from tests.plans.checks import assert_delivers, assert_even_folds, assert_reports_test_scores
+from tests.plans import checks
 
 CPS = [step / 1000 for step in range(1, 51)]
+FEATURES = ["build_year", "mileage", "vol_engine"]
 
 
-@pytest.fixture(scope="module")
-def cars(data_dir) -> tuple[np.ndarray, np.ndarray]:
+def priced_ads(data_dir: str, complete=()) -> tuple[pd.DataFrame, pd.Series]:
     ads = read_table(data_dir, "car_ads")
-    ads = ads.assign(vol_engine=as_numbers(ads.vol_engine)).dropna(subset=["price", *FEATURES])
-    return ads[list(FEATURES)].to_numpy(), (ads.price > ads.price.quantile(0.85)).to_numpy()
+    ads = ads.assign(vol_engine=as_numbers(ads.vol_engine)).dropna(subset=["price", *complete])
+    return ads[FEATURES], ads.price > ads.price.quantile(0.85)
+
+
+@pytest.fixture(scope="module")
+def cars(data_dir) -> list[np.ndarray]:
+    return [part.to_numpy() for part in priced_ads(data_dir, FEATURES)]
 
 
 @pytest.fixture(scope="module")
 def whole_tree(cars) -> dict:
-    return brute_force.grow_tree(*cars)
+    return plain_tree.grow(*cars)
 
 
 def test_the_node_table_is_that_of_the_fully_grown_and_pruned_tree(spark, data_dir, whole_tree):
-    def row(node, n, positives, feature, threshold):
-        name = None if feature is None else FEATURES[feature]
-        shares = positives / n, n / whole_tree[1][0]
-        return (node, int(np.log2(node)), name, threshold, n, *shares, positives / n > 0.5)
+    def row(number, node):
+        n, cut = node.counts.sum(), (FEATURES[node.rules[0][0]], node.rules[0][1]) if node.rules else (None, None)
+        shares = node.counts[1] / n, n / whole_tree[1].counts.sum()
+        return (number, int(np.log2(number)), *cut, n, *shares, shares[0] > 0.5)
 
-    expected = [row(node, *own) for node, own in sorted(brute_force.prune_tree(whole_tree, 0.01).items())]
+    expected = [row(*item) for item in sorted(plain_tree.prune(whole_tree, 0.01).items())]
     assert rows(tree_node_table(spark, data_dir)) == expected
 
 
 def test_the_pruning_path_is_that_of_the_fully_grown_tree(spark, data_dir, whole_tree):
     expected = []
     for step, cp in enumerate(CPS, 1):
-        leaves = [own for own in brute_force.prune_tree(whole_tree, cp).values() if own[2] is None]
-        expected.append((step, cp, len(leaves), sum(min(p, n - p) for n, p, _, _ in leaves)))
+        leaves = [node for node in plain_tree.prune(whole_tree, cp).values() if not node.rules]
+        expected.append((step, cp, len(leaves), sum(leaf.errors for leaf in leaves)))
     assert rows(tree_pruning_path(spark, data_dir)) == expected
 
 
 def test_the_tuning_curve_is_that_of_ten_separate_trees(spark, data_dir, cars):
     result = by_key(tree_tuning_curve(spark, data_dir), "cp")
     folds = by_key(assign_folds(high_priced_ads(spark, data_dir, FEATURES), "high_price", "ad_id"), "ad_id").fold
-    accuracy = brute_force.tree_fold_accuracy(*cars, folds.to_numpy(), CPS)
+    accuracy = plain_tree.fold_accuracy(*cars, folds.to_numpy(), CPS)
     assert (result.n == len(folds)).all()
     assert_allclose(result.accuracy, list(accuracy.values()))
     assert result.index[result.is_best].tolist() == [brute_force.best_setting(accuracy)]
 
 
-def check_job(result: pd.DataFrame, folder, actual: pd.Series, predictions: dict[str, str]) -> None:
+def test_adverts_with_gaps_follow_their_surrogates(spark, any_data_dir, tmp_path):
+    result = by_key(tree_surrogate_routing(spark, any_data_dir, tmp_path), "ad_id")
+    features, actual = priced_ads(any_data_dir)
+    tree = plain_tree.prune(plain_tree.grow(features.to_numpy(), actual.to_numpy(), surrogates=True), 0.01)
+    assert result.actual.equals(actual)
+    assert result.leaf.tolist() == plain_tree.leaves_of(tree, features.to_numpy()).tolist()
+    assert (result.predicted == plain_tree.shares(tree, features.to_numpy()).argmax(axis=1)).all()
+    for node in read_output(tmp_path, "tree").itertuples():
+        listed = [(FEATURES.index(own["feature"]), own["threshold"], own["below_goes_left"]) for own in node.surrogates]
+        assert listed == tree[node.node].rules[1:]
+
+
+def test_regions_are_named_by_one_tree_and_judged_one_against_the_rest(spark, any_data_dir, tmp_path):
+    result = by_key(survey_region_tree(spark, any_data_dir, tmp_path), "row_id")
+    places = read_table(any_data_dir, "happiness_scores").dropna(subset=list(HAPPINESS_MEASURES))
+    assert result.actual.fillna("").equals(places.world_region.fillna("")) and not (result.actual == "").any()
+    checks.assert_stratified(result.actual, result.in_train)
+    (labels, names), x = pd.factorize(result.actual, sort=True), places[list(HAPPINESS_MEASURES)].to_numpy()
+    assert not result.in_train[labels < 0].any()
+
+    tree = plain_tree.prune(plain_tree.grow(x[result.in_train], labels[result.in_train]), 0.01)
+    shares, test = plain_tree.shares(tree, x), (labels >= 0) & ~result.in_train.to_numpy()
+    assert result.predicted.tolist() == names[shares.argmax(axis=1)].tolist()
+    assert_allclose(result.probability, shares.max(axis=1))
+    pairs = (np.subtract.outer(own[test & (labels == n)], own[test & (labels != n)]) for n, own in enumerate(shares.T))
+    areas = [(np.sign(gaps).mean() + 1) / 2 if gaps.size else np.nan for gaps in pairs]
+    assert_allclose(result.region_auc, np.array([*areas, np.nan])[labels])
+
+    assert read_output(tmp_path, "test_metrics").accuracy[0] == (result.actual == result.predicted)[test].mean()
+    confusion = read_output(tmp_path, "test_confusion").set_index(["actual", "predicted"]).n
+    assert confusion[confusion > 0].to_dict() == result[test].value_counts(["actual", "predicted"]).to_dict()
+    assert read_output(tmp_path, "class_shares").set_index("category").n.to_dict() == dict(result.actual.value_counts())
+    for node in read_output(tmp_path, "tree").itertuples():
+        assert node.class_shares == list(zip(names, tree[node.node].counts / node.n))
+
+
+def check_job(result: pd.DataFrame, folder, features: pd.DataFrame, categories: list[str], actual: pd.Series) -> None:
     assert result.actual.equals(actual)
-    assert_even_folds(result.actual, result.fold)
-    accuracy = read_output(folder, "tuning").set_index("cp").accuracy
-    assert sorted(accuracy.index) == CPS
-    assert (result.cp == brute_force.best_setting(accuracy.to_dict())).all()
-    train, test = result.query("fold > 0"), result.query("fold == 0")
-    for name, column in predictions.items():
-        leaves = read_output(folder, f"{name}_tree").query("feature.isna()")
-        errors = leaves.n * np.minimum(leaves.positive_share, 1 - leaves.positive_share)
-        assert leaves.n.sum() == len(train) and leaves.n.min() >= 7
-        assert (train[column] != train.actual).sum() == pytest.approx(errors.sum())
-        assert (test[column] == test.actual).mean() > max(test.actual.mean(), 1 - test.actual.mean())
-        assert_reports_test_scores(folder, name, test.actual, test[column])
-    assert_delivers(folder, "missing_values", "class_shares")
-
-
-def test_trip_trees_beat_the_majority_on_held_out_trips(spark, data_dir, tmp_path):
-    result = by_key(trip_route_tree(spark, data_dir, tmp_path), "trip_id")
-    trips = read_table(data_dir, "trips").dropna(subset="congestion")
+    checks.assert_even_folds(result.actual, result.fold)
+    x, y, train = plain_tree.as_matrix(features, categories), actual.to_numpy(), result.fold.to_numpy() > 0
+    positions = features.columns.get_indexer(categories)
+    accuracy = plain_tree.fold_accuracy(x[train], y[train], result.fold.to_numpy()[train], CPS, positions)
+    assert_allclose(read_output(folder, "tuning").sort_values("cp").accuracy, list(accuracy.values()))
+    assert (result.cp == brute_force.best_setting(accuracy)).all()
+
+    grown = plain_tree.grow(x[train], y[train], positions)
+    for name, cp in (("default", 0.01), ("tuned", brute_force.best_setting(accuracy))):
+        tree = plain_tree.prune(grown, cp)
+        predicted = pd.Series(plain_tree.shares(tree, x)[:, 1] > 0.5, result.index)
+        assert result.get(f"predicted_{name}", predicted).equals(predicted)
+        nodes = read_output(folder, f"{name}_tree")
+        assert dict(zip(nodes.node, nodes.n)) == {number: node.counts.sum() for number, node in tree.items()}
+        checks.assert_reports_test_scores(folder, name, actual[~train], predicted[~train])
+    prepared = read_output(folder, "features").set_index(result.index.name).sort_index()
+    prepared = prepared.mask(prepared.isin([np.inf, -np.inf]))
+    pd.testing.assert_frame_equal(prepared.drop(columns=["actual", "fold"]), features, check_dtype=False)
+    assert sorted(read_output(folder, "class_shares").n) == sorted(actual.value_counts())
+
+
+def assert_saved_tree_scores_raw_rows(spark, folder, raw, result: pd.DataFrame) -> None:
+    recipe, tree = Recipe.load(spark, f"{folder}/recipe"), DecisionTree.load(spark, f"{folder}/model")
+    again = by_key(recipe.apply(raw).select(result.index.name, tree.prediction().alias("again")), result.index.name)
+    assert again.again[result.index].equals(result.predicted_tuned)
+
+
+def test_trip_trees(spark, any_data_dir, tmp_path):
+    result = by_key(trip_route_tree(spark, any_data_dir, tmp_path), "trip_id")
+    trips = read_table(any_data_dir, "trips").dropna(subset="congestion")
+    fuel, weekdays = as_numbers(trips.fuel_economy), ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday"]
+    measures = trips[["distance_km", "max_speed", "avg_speed", "avg_moving_speed", "total_time", "moving_time"]]
+    texts = trips.day_of_week.where(trips.day_of_week.isin(weekdays)), trips.going_to.fillna("").replace("", "Work")
+    features = pd.concat([fuel.fillna(fuel.median()), measures, *texts], axis=1)
     actual = (trips.congestion < 0.61) & (trips.remarks.fillna("") == "")
-    check_job(result, tmp_path, actual, {"default": "predicted_default", "tuned": "predicted_tuned"})
+    check_job(result, tmp_path, features, ["day_of_week", "going_to"], actual)
+    checks.assert_profiles_raw_rows(tmp_path, any_data_dir, "trips")
+    assert_saved_tree_scores_raw_rows(spark, tmp_path, load_table(spark, any_data_dir, "trips"), result)
 
 
-def test_the_app_tree_beats_the_majority_on_held_out_apps(spark, data_dir, tmp_path):
+def test_the_app_tree(spark, data_dir, tmp_path):
     result = by_key(app_reviews_tree(spark, data_dir, tmp_path), "app_id")
+    result["predicted_tuned"] = result.pop("predicted")
     apps = read_table(data_dir, "apps")
     price = as_numbers(apps.price)
     kept = apps.reviews.notna() & (price.fillna(price.median()) <= 350)
-    check_job(result, tmp_path, (apps.reviews > apps.reviews.quantile(0.75))[kept], {"tuned": "predicted"})
-    assert_delivers(tmp_path, "normality", "levels")
+    features = apps.loc[kept, ["rating", "installs", "pay_type", "content_rating"]]
+    features["rating"] = features.rating.fillna(features.rating.median())
+    actual = (apps.reviews > apps.reviews.quantile(0.75))[kept]
+    check_job(result, tmp_path, features, ["pay_type", "content_rating"], actual)
+    checks.assert_profiles_raw_rows(tmp_path, data_dir, "apps")
+    checks.assert_reports_shapes(tmp_path, apps[["rating"]].assign(price=price))
+    checks.assert_delivers(tmp_path, "levels")
+    assert_saved_tree_scores_raw_rows(spark, tmp_path, load_table(spark, data_dir, "apps"), result)
 
 
-def test_wine_trees_beat_the_majority_and_the_saved_one_predicts_alike(spark, data_dir, tmp_path):
+def test_wine_trees(spark, data_dir, tmp_path):
     result = by_key(wine_price_tree(spark, data_dir, tmp_path), "review_id")
-    wines = read_table(data_dir, "wine_reviews").query("country in ('Argentina', 'France', 'Italy')")
-    price = wines.price.dropna()
-    predictions = {"default": "predicted_default", "tuned": "predicted_tuned"}
-    check_job(result, tmp_path, price <= price.quantile(0.3), predictions)
-    tree = DecisionTree.load(spark, str(tmp_path / "model"))
-    again = spark.read.parquet(str(tmp_path / "features")).withColumn("predicted", tree.prediction())
-    assert by_key(again, "review_id").predicted.equals(result.predicted_tuned)
+    main = "country in ('Argentina', 'France', 'Italy')"
+    wines = read_table(data_dir, "wine_reviews").query(main).dropna(subset="price")
+    features, actual = wines[["points", "country", "province"]], wines.price <= wines.price.quantile(0.3)
+    check_job(result, tmp_path, features, ["country", "province"], actual)
+    checks.assert_profiles_raw_rows(tmp_path, data_dir, "wine_reviews", main)
+    assert_saved_tree_scores_raw_rows(spark, tmp_path, load_table(spark, data_dir, "wine_reviews"), result)
