@@ -47,6 +47,19 @@ def salted_join(
     return join_on(left, right.hint("merge"), [*on, "_salt"], how).drop("_salt", "_salts")
 
 
+def join_hot_on_both_sides(
+    left: DataFrame, right: DataFrame, on: Sequence[str], most_per_key: tuple[float, float]
+) -> DataFrame:
+    """An inner join with salt on the right for the keys that are frequent there, and else on the left."""
+    if most_per_key[0] <= ROWS_PER_SALT:
+        return salted_join(right, left, on, "inner", most_per_key[1])
+    left, hot = checkpoint(left), _hot_keys(right, on)
+    if hot is None:
+        return salted_join(left, right, on, "inner")
+    on_the_right = salted_join(join_on(right, hot, on, "semi"), join_on(left, hot, on, "semi"), on, "inner")
+    return on_the_right.unionByName(salted_join(left, join_on(right, hot, on, "anti"), on, "inner"))
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     """At most `SALTED_KEYS` keys with the number of salts that each needs, ready to be broadcast."""
     share = min(1.0, _PROBED_ROWS_PER_SALT / ROWS_PER_SALT)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.columns import as_column
 from fitwright.operators.frames import complete_numeric
-from fitwright.operators.joins import salted_join
+from fitwright.operators.joins import join_hot_on_both_sides, salted_join
+from fitwright.operators.neighbours.forest import Forest
 from fitwright.operators.neighbours.search import (
     POINT_KEY,
     Points,
@@ -43,8 +44,8 @@ def knn_join(
     kinds = {kind for own in (queries, candidates) for name, kind in own.dtypes if name in columns}
     nearest = _nearest_by_whole_numbers(points, k) if kinds <= _INTEGER_TYPES else nearest_points(points, k)
     neighbours = _members(offered, points, candidate_key or key).toDF("neighbour_id", "other")
-    # Salt spreads a point's many copies. Adaptive execution splits a neighbour of very many queries.
-    pairs = salted_join(neighbours, nearest, ["neighbour_id"], "inner", points.most_copies)
+    # A point may have very many copies, and may be the neighbour of very many queries.
+    pairs = join_hot_on_both_sides(nearest, neighbours, ["neighbour_id"], (points.n_queries, points.most_copies))
     return salted_join(_members(asking, points, key), pairs, ["point_id"], "inner", points.most_copies).select(
         F.col("id").alias(key),
         F.col("other").alias("neighbour_id"),
@@ -70,10 +71,8 @@ def _nearest_by_whole_numbers(points: Points, k: int) -> DataFrame:
     )
 
 
-def approximate_neighbours(
-    df: DataFrame, vector: str, key: str, k: int, recall: float = 0.97
-) -> DataFrame:
-    """Exactly k other rows for every row, of which about `recall` are among its true k nearest.
+def approximate_neighbours(df: DataFrame, vector: str, key: str, k: int, forest: Forest = Forest()) -> DataFrame:
+    """Exactly k other rows for every row, of which the share `forest.recall` are among its true k nearest.
 
     Gives `key`, `neighbour_rank` from 1 by distance and then key, `neighbour_id` and the pair's
     true `distance`. Suits vectors with so many dimensions that an exact search visits every cell.
@@ -89,9 +88,9 @@ def approximate_neighbours(
         .where(F.col("copy") <= k + 1)
         .selectExpr("point_id AS neighbour_id", "id")
     )
+    found = forest.nearest(points.table, points.n_candidates, k + 1)
     nearest = (
-        nearest_points(points, k + 1, recall=recall)
-        .join(lowest.hint("merge"), "neighbour_id")
+        salted_join(found, lowest, ["neighbour_id"], "inner", points.n_queries)
         .groupBy("point_id")
         .agg(F.expr(f"slice(sort_array(collect_list(struct(distance, id))), 1, {k + 1}) AS nearest"))
     )

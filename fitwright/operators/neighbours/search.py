@@ -1,4 +1,4 @@
-"""The distributed neighbour search over distinct points.
+"""The exact, distributed neighbour search over distinct points.
 
 1. Rows of equal content become one weighted point, so a flood of copies costs nothing.
 2. Space is cut into equally full cells. Every query searches its own cell, which bounds its k-th
@@ -33,15 +33,12 @@ POINT_KEY = ("digest", "point", "fold", "label")
 
 SMALLEST_CELL = 512
 LARGEST_CELL = 32_768
-# In many dimensions a task compares most of a cell, so an approximate search keeps cells smaller.
-LARGEST_APPROXIMATE_CELL = 4096
 MAX_DEPTH = 17
 CANDIDATES_PER_SHARD = 1_000_000
 QUERIES_PER_LANE = 200_000
 _FEWEST_CELLS = 8
 _SAMPLE_SIZE = 4096
 _SAMPLED_PER_CELL = 16
-_CALIBRATION_QUERIES = 256
 
 # Takes points and their radii, and gives the row and the shard of every visit.
 _Route = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -86,13 +83,12 @@ def distinct_points(*located: DataFrame) -> Points:
     return Points(table, *summary.first())
 
 
-def nearest_points(points: Points, k: int, tolerance: float = 0.0, recall: float | None = None) -> DataFrame:
+def nearest_points(points: Points, k: int, tolerance: float = 0.0) -> DataFrame:
     """Every query point's candidate points up to its k-th nearest candidate row, ties included.
 
     Gives `point_id`, `neighbour_id`, the neighbour's `label` and `weight`, `squared_distance`, and
     `n_nearer`: how many candidate rows are nearer by more than `tolerance`. Points of the same
-    fold, other than fold 0, are not neighbours. The search is exact unless `recall` names the share
-    of true neighbours that is good enough.
+    fold, other than fold 0, are not neighbours.
     """
     table, n_queries, n_candidates, longest, _ = points
     if not (n_queries and n_candidates):
@@ -100,15 +96,14 @@ def nearest_points(points: Points, k: int, tolerance: float = 0.0, recall: float
 
     asking = table.where("is_query").withColumns({"weight": F.lit(0), "radius": F.lit(math.inf)})
     offered = table.where("weight > 0").withColumn("radius", F.lit(0.0))
-    cells = _fit_cells(offered, n_candidates, LARGEST_APPROXIMATE_CELL if recall else LARGEST_CELL)
+    cells = _fit_cells(offered, n_candidates)
     shards = math.ceil(n_candidates / len(cells) / CANDIDATES_PER_SHARD)
     search = _CellSearch(offered, cells, shards, n_queries, k, tolerance)
     found = search.run(asking, lambda points, _: (np.arange(len(points)), cells.home(points) * shards))
     if len(cells) * shards > 1:
-        reach = _reach_for(recall, search, asking) if recall else 1.0
 
         def elsewhere(points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            row, cell, _ = cells.others_within(points, reach * radius + tolerance)
+            row, cell, _ = cells.others_within(points, radius + tolerance)
             every_row, home = np.arange(len(points)), cells.home(points)
             visits = [(row, cell * shards + shard) for shard in range(shards)]
             visits += [(every_row, home * shards + shard) for shard in range(1, shards)]
@@ -126,8 +121,8 @@ def _sampled_matrix(points: DataFrame, n_points: int, size: int) -> np.ndarray:
     return vectors_to_matrix(sample.toArrow().sort_by("digest")["point"])
 
 
-def _fit_cells(candidates: DataFrame, n_candidates: int, largest_cell: int) -> Cells:
-    wanted = max(math.ceil(n_candidates / largest_cell), _FEWEST_CELLS)
+def _fit_cells(candidates: DataFrame, n_candidates: int) -> Cells:
+    wanted = max(math.ceil(n_candidates / LARGEST_CELL), _FEWEST_CELLS)
     affordable = max(1, n_candidates // SMALLEST_CELL)
     depth = min((wanted - 1).bit_length(), affordable.bit_length() - 1, MAX_DEPTH)
     size = max(_SAMPLE_SIZE, _SAMPLED_PER_CELL * 2**depth)
@@ -189,32 +184,6 @@ class _CellSearch:
         return np.ceil(visits / QUERIES_PER_LANE).clip(1).astype(int)
 
 
-def _reach_for(recall: float, search: _CellSearch, queries: DataFrame) -> float:
-    """The part of its radius that a query must travel to find this share of its true neighbours.
-
-    It is measured on the data, by finding the true neighbours of a few queries in one pass.
-    """
-    cells, k = search.cells, search.k
-    probes = _sampled_matrix(queries, search.n_queries, _CALIBRATION_QUERIES)
-
-    def keep_nearest(*parts: np.ndarray) -> np.ndarray:
-        found = np.concatenate(parts, axis=2)
-        nearest = np.argpartition(found[0], min(k, found.shape[2]) - 1, axis=1)[:, :k]
-        return np.take_along_axis(found, nearest[np.newaxis], axis=2)
-
-    def measure(points: np.ndarray) -> np.ndarray:
-        squared = (probes**2).sum(axis=1, keepdims=True) - 2 * probes @ points.T + (points**2).sum(1)
-        return keep_nearest(np.stack(np.broadcast_arrays(squared.clip(0), cells.home(points))))
-
-    squared, homes = Blocks(search.candidates.select("point")).fold(measure, keep_nearest)
-    radius = np.sqrt(squared.max(axis=1))
-    row, cell, distance = cells.others_within(probes, radius)
-    needed = np.zeros(homes.shape)
-    visit, neighbour = np.nonzero((homes[row] == cell[:, np.newaxis]) & (radius[row, np.newaxis] > 0))
-    needed[row[visit], neighbour] = distance[visit] / radius[row[visit]]
-    return float(np.quantile(needed, recall))
-
-
 def _weight_in(order: str, start: str, end: str) -> str:
     return f"sum(weight) OVER (PARTITION BY point_id ORDER BY {order} RANGE BETWEEN {start} AND {end})"
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from fitwright.operators import joins
-from fitwright.operators.neighbours import cell_search, search
+from fitwright.operators.neighbours import cell_search, forest, search
 from fitwright.operators.neighbours.cells import Cells
 from fitwright.operators.neighbours.joins import approximate_neighbours, knn_join
 from fitwright.sources.tables import small_table
@@ -23,6 +23,10 @@ LAYOUTS = {
         np.vstack([np.zeros((200, 3)), RANDOM.integers(-99, 99, (400, 3))]),
     ),
     "queries far away": (10**6 + RANDOM.integers(0, 50, (150, 3)), RANDOM.integers(0, 1000, (600, 3))),
+    "one point nearest to a third": (
+        np.vstack([500 + RANDOM.integers(0, 50, (100, 3)), RANDOM.integers(0, 99, (200, 3))]),
+        np.vstack([np.full((1, 3), 500), np.zeros((80, 3)), RANDOM.integers(0, 99, (300, 3))]),
+    ),
     "on one line": (RANDOM.integers(0, 900, (80, 1)) * [1, 2, 0], RANDOM.integers(0, 900, (500, 1)) * [1, 2, 0]),
     "fewer than k": (RANDOM.integers(0, 9, (10, 3)), RANDOM.integers(0, 9, (3, 3))),
     "no candidates": (np.ones((2, 3)), np.full((1, 3), np.nan)),
@@ -31,11 +35,14 @@ LAYOUTS = {
 
 @pytest.fixture
 def small_cells(monkeypatch):
-    for setting in ("SMALLEST_CELL", "LARGEST_CELL", "LARGEST_APPROXIMATE_CELL", "QUERIES_PER_LANE"):
+    for setting in ("SMALLEST_CELL", "LARGEST_CELL", "QUERIES_PER_LANE"):
         monkeypatch.setattr(search, setting, 32)
     monkeypatch.setattr(search, "MAX_DEPTH", 3)
     monkeypatch.setattr(search, "CANDIDATES_PER_SHARD", 48)
     monkeypatch.setattr(cell_search, "LEAF_POINTS", 8)
+    monkeypatch.setattr(forest, "TASK_POINTS", 200)
+    monkeypatch.setattr(forest, "GUIDE_POINTS", 100)
+    monkeypatch.setattr(forest, "HALVINGS_AT_ONCE", 2)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
 
 
@@ -61,7 +68,8 @@ def test_whole_numbers_are_ranked_exactly_where_doubles_would_tie(spark):
 def test_approximate_neighbours_keep_their_recall_and_order_copies_by_key(spark, small_cells):
     points = np.vstack([np.zeros((300, 12)), np.random.default_rng(4).normal(size=(900, 12))])
     table = table_of(spark, pd.DataFrame({"id": range(len(points)), "vector": list(points)}))
-    found = np.array(rows(approximate_neighbours(table, "vector", "id", k=5))).reshape(len(points), 5, 4)
+    settings = forest.Forest(recall=0.96, leaf_points=100, trees_at_once=6)
+    found = np.array(rows(approximate_neighbours(table, "vector", "id", 5, settings))).reshape(len(points), 5, 4)
     assert found[2, :, 2].tolist() == [0, 1, 3, 4, 5]
     assert found[299, :, 2].tolist() == [0, 1, 2, 3, 4]
     fifth = np.sort(brute_force.distances(points, points), axis=1)[:, [5]]
