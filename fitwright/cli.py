@@ -19,13 +19,6 @@ STREAMS = {
     "update_price_model": (adverts.update_price_model, "car_ads"),
 }
 
-# A feed's state can outgrow the executors' memory, so it is kept on disk.
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by the arguments, or by those of the process."""
@@ -35,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     run = commands.add_parser("run", help="run one plan")
     run.add_argument("plan", choices=sorted(catalog()), metavar="PLAN")
-    run.add_argument("--data", required=True, help="the folder that holds the input tables")
+    run.add_argument("--data", required=True, help="the folder that holds NAME.parquet or NAME.csv")
     run.add_argument("--output", help="a new folder for `result` and the reports; else rows are shown")
     run.set_defaults(command=_run)
 
@@ -77,6 +70,6 @@ def _stream(options: argparse.Namespace) -> None:
     model = [options.model] if "model_path" in inspect.signature(job).parameters else []
     if None in model:
         raise SystemExit(f"{options.job} needs --model.")
-    spark = build_session(options.job, options.master, _STREAM_SETTINGS)
+    spark = build_session(options.job, options.master)
     rows = stream_table(spark, options.inbox, table, options.files_per_batch)
     job(rows, StreamFolder(spark, options.output, options.interval), *model).awaitTermination()

@@ -8,7 +8,8 @@ from fitwright.rulebooks.aircon import AIRCON
 from fitwright.rulebooks.insurance import INSURANCE
 from fitwright.rulebooks.rental import RENTAL
 from fitwright.rulebooks.roof import ROOF
-from fitwright.streaming.sinks import LatestByKey, StreamFolder
+from fitwright.streaming.sinks import StreamFolder
+from fitwright.streaming.upserts import LatestByKey
 
 # The outputs that are published for each kind of request, as `<kind>_<output>`.
 _ANSWERS = ((ROOF, ["cost"]), (AIRCON, ["capacity"]), (RENTAL, ["eligible", "deposit"]))
@@ -30,8 +31,7 @@ def keep_premiums_current(requests: DataFrame, folder: StreamFolder) -> Streamin
 def answer_advice_requests(requests: DataFrame, folder: StreamFolder) -> StreamingQuery:
     """Append one answer for each roof, air conditioner and rental request.
 
-    A repeat may come any time later, so the state store remembers every request's id. For a long
-    feed, let Spark keep that state in RocksDB.
+    A repeat may come any time later, so the state store remembers every request's id, on disk.
     """
     answered = requests
     for rulebook, outputs in _ANSWERS:

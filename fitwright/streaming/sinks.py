@@ -1,14 +1,16 @@
-"""Exactly-once Parquet sinks for appended rows, whole results and upserts."""
+"""Exactly-once Parquet sinks for appended rows and whole results."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fitwright.sources.snapshots import Snapshots
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamFolder:
@@ -31,8 +33,19 @@ class StreamFolder:
         return Snapshots(self.spark, f"{self.path}/{name}")
 
     def append(self, rows: DataFrame) -> StreamingQuery:
-        """Append the rows to the table. Spark's file sink commits each batch exactly once."""
-        return self._writer(rows).format("parquet").start(self.table_path)
+        """Append the rows to the table. Spark's file sink commits each batch exactly once.
+
+        What such a job remembers of earlier rows can outgrow the executors' memory. So its state lies on
+        disk in RocksDB, unless the session names another store.
+        """
+        settings = self.spark.conf
+        chosen = settings.get(_STATE_STORE, None)
+        settings.set(_STATE_STORE, chosen or _ROCKS_DB)
+        try:
+            return self._writer(rows).format("parquet").start(self.table_path)
+        finally:
+            if not chosen:
+                settings.unset(_STATE_STORE)
 
     def appended(self) -> DataFrame:
         """All rows that `append` has committed."""
@@ -47,36 +60,3 @@ class StreamFolder:
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return rows.writeStream.option("checkpointLocation", f"{self.path}/progress").trigger(**trigger)
-
-
-@dataclass(frozen=True)
-class LatestByKey:
-    """A table with one row per key: the one that is greatest in the columns `newest_by`.
-
-    A batch writes only its own changes, and reading merges them with the last full copy. Every
-    `merge_every` batches a new full copy is written, which keeps the reads short.
-    """
-
-    folder: StreamFolder
-    key: str
-    newest_by: Sequence[str]
-    merge_every: int = 20
-
-    def upsert(self, batch: DataFrame, number: int) -> None:
-        """Take in a batch. Older rows never replace newer ones, and a repeat changes nothing."""
-        self.folder.versions("changes").write(number, self._newest(batch))
-        if (number + 1) % self.merge_every == 0:
-            self.folder.versions().write(number, self.read())
-
-    def read(self) -> DataFrame | None:
-        """The current rows, or None before the first batch."""
-        merged_at, merged = max(self.folder.versions().paths().items(), default=(-1, None))
-        changes = self.folder.versions("changes").paths()
-        paths = [path for number, path in changes.items() if number > merged_at]
-        paths += [merged] if merged else []
-        return self._newest(self.folder.spark.read.parquet(*paths)) if paths else None
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        others = [name for name in rows.columns if name != self.key]
-        newest = F.max_by(F.struct(*others), F.struct(*self.newest_by)).alias("_newest")
-        return rows.groupBy(self.key).agg(newest).select(self.key, "_newest.*")

@@ -12,7 +12,8 @@ from fitwright.sources.snapshots import Snapshots
 from fitwright.sources.tables import SCHEMAS, small_table, stream_table
 from fitwright.streaming.adverts import profile_adverts, score_adverts, update_price_model
 from fitwright.streaming.decisions import answer_advice_requests, keep_premiums_current, premium_table
-from fitwright.streaming.sinks import LatestByKey, StreamFolder
+from fitwright.streaming.sinks import StreamFolder
+from fitwright.streaming.upserts import LatestByKey
 from tests.helpers import rows
 
 JANUARY, JUNE = datetime(2021, 1, 31, 23, 59), datetime(2021, 6, 1)
@@ -35,8 +36,8 @@ class Feed:
         """Run the job so that it fails after writing a version, before Spark commits the batch."""
         write = Snapshots.write
 
-        def write_and_fail(*args) -> None:
-            write(*args)
+        def write_and_fail(*args, **kwargs) -> None:
+            write(*args, **kwargs)
             raise OSError("stopped on purpose")
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
@@ -56,13 +57,23 @@ def test_an_older_or_repeated_request_never_replaces_a_newer_premium(spark, tmp_
     assert rows(premium_table(feed.folder).read().drop("requested_at")) == [(10, 1, 3, 9500), (20, 4, 0, 8000)]
 
 
-def test_upserts_read_the_same_before_and_after_a_full_copy(spark, tmp_path):
-    table, expected = LatestByKey(StreamFolder(spark, str(tmp_path)), "key", ["at"], merge_every=2), {}
-    assert table.read() is None
-    for number, (key, at) in enumerate([("a", 5), ("b", 1), ("a", 3), ("b", 2), ("c", 0)]):
-        table.upsert(small_table(spark, [(key, at)], "key string, at int"), number)
-        expected[key] = max(at, expected.get(key, at))
-        assert rows(table.read()) == sorted(expected.items())
+def test_a_long_feed_with_a_restart_keeps_few_parts_and_leaves_a_large_base_alone(spark, tmp_path):
+    def start() -> LatestByKey:
+        return LatestByKey(StreamFolder(spark, str(tmp_path)), "key", ["at"], buckets=2)
+
+    table, expected = start(), {}
+    assert table.read() is None and table.superseded() == []
+    batches = [[(key, 5) for key in range(400)], [], *([(7 * n % 25, n % 11), (390 + n, n)] for n in range(40))]
+    for number, batch in enumerate(batches):
+        if number == 20:
+            table = start()
+            table.upsert(small_table(spark, batches[19], "key int, at int"), 19)
+        table.upsert(small_table(spark, batch, "key int, at int"), number)
+        expected |= {key: max(at, expected.get(key, at)) for key, at in batch}
+    assert rows(table.read()) == sorted(expected.items())
+    live, folders = table.live_parts(), [str(path) for path in tmp_path.glob("*/version-*")]
+    assert len(live) <= 12 and [part.batch for part in live[:2]] == [0, 0] and len(folders) <= 20
+    assert len(folders) - len(table.superseded()) == len({part.batch for part in live}) + 1
 
 
 def test_a_request_is_answered_once_however_late_it_is_repeated(spark, tmp_path):
@@ -77,6 +88,7 @@ def test_a_request_is_answered_once_however_late_it_is_repeated(spark, tmp_path)
         (2, "roof", 0, None, None, None),
         (3, "aircon", None, 9000, None, None),
     ]
+    assert "RocksDB" in (tmp_path / "job/progress/offsets/0").read_text()
 
 
 def test_streamed_scores_equal_batch_scores(spark, tmp_path):
