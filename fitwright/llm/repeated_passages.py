@@ -25,7 +25,7 @@ from fitwright.functions.columns import as_column
 from fitwright.llm.arrays import bounds_of, from_lists, owners, ranges, run_bounds, slide, to_lists
 from fitwright.llm.batches import add_columns, map_batches
 from fitwright.llm.lempel_ziv import Factor, Parser
-from fitwright.llm.stored import Lookup, store
+from fitwright.llm.stored import Lookup, join_large, store
 from fitwright.llm.words import Words, gram_hashes
 
 _PARSED = """
@@ -49,8 +49,8 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("A passage has at least one word.")
     texts = docs.select(as_column(id_column).cast("bigint").alias("id"), as_column(text_column).alias("text")).dropna()
-    references = _fetch(_wanted_blocks(texts, min_words), texts).named(id_column, "factors")
-    joined = references.join(docs.drop("factors"), id_column, "left", hot_keys=False)
+    references = _fetch(_wanted_blocks(texts, min_words), texts).toDF(id_column, "factors")
+    joined = join_large(docs.drop("factors"), references, id_column, "left", hot_keys=False)
     return add_columns(joined, [as_column(text_column), F.col("factors")], partial(_parse, min_words), _PARSED)
 
 
@@ -106,8 +106,8 @@ def _wanted_blocks(texts: DataFrame, length: int) -> DataFrame:
     blocks = store(map_batches(texts, partial(_index_blocks, length), schema))
     blocks = blocks.selectExpr("id", "inline(arrays_zip(anchor, key, place))")
     anchors = blocks.groupBy("anchor").agg(F.count("*").alias("blocks"), F.expr("min(key) < max(key) AS varied"))
-    shared = store(Lookup.of(anchors.where("blocks > 1").drop("blocks")).join(blocks, "anchor"))
-    traced = store(_first_holders(shared).join(shared, "key", "left"))
+    shared = store(join_large(blocks, anchors.where("blocks > 1").drop("blocks"), "anchor"))
+    traced = store(_with_first_holder(shared, "left"))
 
     novel = traced.where("varied AND (source IS NULL OR source = id)")
     listed = Lookup.of(novel.groupBy("id").agg(F.collect_set("anchor").alias("anchors")))
@@ -116,31 +116,32 @@ def _wanted_blocks(texts: DataFrame, length: int) -> DataFrame:
     windows = windows.selectExpr("id", "inline(arrays_zip(key, place))")
 
     wanted = ["id", "source", "source_place"]
-    return traced.select(wanted).union(_first_holders(windows).join(windows, "key").select(wanted)).where("source < id")
+    return traced.select(wanted).union(_with_first_holder(windows, "inner").select(wanted)).where("source < id")
 
 
-def _first_holders(entries: DataFrame) -> Lookup:
-    """The earliest document, and the place in it, of every key that several documents hold."""
+def _with_first_holder(entries: DataFrame, how: str) -> DataFrame:
+    """Add the earliest document, and the place in it, to the entries whose key several documents hold."""
     first = F.min("id").alias("source"), F.min_by("place", "id").alias("source_place")
-    return Lookup.of(entries.groupBy("key").agg(*first, F.max("id").alias("last")).where("source < last").drop("last"))
+    holders = entries.groupBy("key").agg(*first, F.max("id").alias("last"))
+    return join_large(entries, holders.where("source < last").drop("last"), "key", how)
 
 
-def _fetch(wanted: DataFrame, texts: DataFrame) -> Lookup:
+def _fetch(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Each document's reference: the bytes of the places it wants, with overlapping ones fused."""
     in_order = Window.partitionBy("id", "source").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    fused = Lookup.of(
+    fused = store(
         wanted.selectExpr("id", "source", "int(source_place >> 32) AS start", "int(source_place & 4294967295) AS end")
         .withColumn("opening", F.when(F.coalesce(F.col("start") > reached, F.lit(True)), F.col("start")))
         .withColumn("opening", F.max("opening").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("id", "source", F.col("opening").alias("start"))
         .agg(F.max("end").alias("end"))
     )
-    cited = Lookup.of(fused.table.select("source").distinct())
-    sources = Lookup.of(cited.join(texts.toDF("source", "text"), "source", "semi", hot_keys=False))
+    cited = Lookup.of(fused.select("source").distinct())
+    sources = cited.join(texts.toDF("source", "text"), "source", "semi", hot_keys=False)
     block = "struct(source, start, substring(binary(text), start + 1, end - start) AS bytes)"
-    blocks = sources.join(fused.table, "source").selectExpr("id", f"{block} AS block")
-    return Lookup.of(blocks.groupBy("id").agg(F.sort_array(F.collect_list("block")).alias("blocks")))
+    blocks = join_large(fused, sources, "source").selectExpr("id", f"{block} AS block")
+    return blocks.groupBy("id").agg(F.sort_array(F.collect_list("block")))
 
 
 def _parse(length: int, texts: pa.Array, references: pa.Array) -> tuple:

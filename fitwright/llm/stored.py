@@ -28,6 +28,11 @@ def store(df: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def join_large(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", hot_keys: bool = True) -> DataFrame:
+    """Like `Lookup.join`, for a table that is a share of the corpus and so not worth measuring."""
+    return salted_join(rows, store(table), [on], how, math.inf if hot_keys else 1)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table with one row per key, and its size in bytes. It is false if it has no rows."""
