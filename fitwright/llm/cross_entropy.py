@@ -6,7 +6,7 @@ losses on a token can be subtracted. Both are counted exactly over all of their
 The n-gram counts grow with the corpus and are never collected or broadcast. The corpus is stored as
 chunks of token ids. Each chunk sends its distinct n-grams with their counts to shards; each shard
 adds them up and answers every chunk with the totals; each chunk then scores its own tokens. However
-frequent an n-gram is, a chunk sends it once.
+frequent an n-gram is, a chunk sends it once, and very many chunks pool their requests first.
 """
 
 import math
@@ -27,6 +27,7 @@ from fitwright.llm.stored import store
 from fitwright.llm.words import Words
 
 TOKENS_PER_SHARD = 2**20
+CHUNKS_PER_POOL = 2**16
 
 # Three token ids fit into one 64-bit key. Id 0 is unused, which keeps n-grams of different lengths apart.
 _ID_BITS = 21
@@ -82,11 +83,11 @@ def cross_entropy_difference(
     shared = docs.sparkSession.sparkContext.broadcast((words, word_ids))
     encoded = map_batches(rows, lambda *columns: _encode(*shared.value, *columns), _CHUNKS)
     chunks = store(encoded.select(F.monotonically_increasing_id().alias("chunk"), "*"))
-    sizes = chunks.selectExpr("sum(target) AS target", "sum(background) AS background").first()
+    sizes = chunks.selectExpr("count(*) AS chunks", "sum(target) AS target", "sum(background) AS background").first()
     shards = math.ceil((sizes.background or 1) / TOKENS_PER_SHARD)
 
     requests = map_batches(chunks.select("chunk", "in_target", "tokens"), partial(_ask, settings, shards), _REQUESTS)
-    answers = store(map_groups(requests, _add_up, _ANSWERS))
+    answers = store(_answers(requests, sizes.chunks))
     scorer = _Scorer(settings, shards, len(words) + _FIRST_WORD - 1, sizes.asDict())
     answered = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
     losses = answered.applyInArrow(lambda chunk, totals: scorer.losses(chunk, totals), _LOSSES)
@@ -159,12 +160,52 @@ def _ask(settings: NgramSettings, shards: int, chunks: pa.Array, in_target: pa.A
     return [pa.concat_arrays(column) for column in zip(*parts)]
 
 
+def _answers(requests: DataFrame, chunks: int) -> DataFrame:
+    """The totals for all requests. Pools ask on behalf of their chunks where a shard would hear from too many."""
+    pools = math.ceil(chunks / CHUNKS_PER_POOL)
+    if pools <= 1:
+        return map_groups(requests, _add_up, _ANSWERS)
+    pooled = store(requests.selectExpr(f"shard * {pools} + pmod(xxhash64(chunk), {pools}) AS pool", "*"))
+    totals = _answers(map_groups(pooled.drop("shard", "chunk"), partial(_ask_jointly, pools), _REQUESTS), pools)
+    returned = totals.selectExpr(f"shard * {pools} + chunk AS pool", "target", "background")
+    return map_groups(pooled.unionByName(returned, allowMissingColumns=True), _hand_back, _ANSWERS)
+
+
+def _distinct_keys(pools: pa.Array, packed_keys: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct pairs of pool and key, the pair of each key asked for, and the bounds of the requests."""
+    keys, bounds = unpack_ascending(packed_keys)
+    pairs = np.stack([np.repeat(pools.to_numpy(), np.diff(bounds)), keys])
+    order, which = np.lexsort(pairs[::-1]), np.empty_like(keys)
+    runs = run_bounds(*pairs[:, order])
+    which[order] = owners(np.diff(runs))
+    return pairs[:, order[runs[:-1]]], which, bounds
+
+
+def _ask_jointly(n_pools: int, pools: pa.Array, packed_keys: pa.Array, *counts: pa.Array) -> tuple:
+    """One request for all those of a pool to a shard."""
+    (pool, keys), which, _ = _distinct_keys(pools, packed_keys)
+    bounds = run_bounds(pool)
+    sums = (pack(_sums(which, column), bounds) for column in counts)
+    return *np.divmod(pool[bounds[:-1]], n_pools), pack_ascending(keys, bounds), *sums
+
+
+def _hand_back(pools: pa.Array, shards: pa.Array, chunks: pa.Array, packed_keys: pa.Array, *counts: pa.Array) -> tuple:
+    """Answer the requests of a pool from the row without keys, which answers their joint request."""
+    asks = packed_keys.is_valid()
+    _, which, bounds = _distinct_keys(pools.filter(asks), packed_keys.filter(asks))
+    totals = (unpack(column.filter(packed_keys.is_null()))[0] for column in counts)
+    return chunks.filter(asks), shards.filter(asks), *(pack(total[which], bounds) for total in totals)
+
+
 def _add_up(shards: pa.Array, chunks: pa.Array, packed_keys: pa.Array, *counts: pa.Array) -> tuple:
     """Answer the requests to whole shards with the totals over all chunks, in the order asked."""
     keys, bounds = unpack_ascending(packed_keys)
     _, which = np.unique(keys, return_inverse=True)
-    totals = (np.bincount(which, unpack(column)[0]).astype(np.int64) for column in counts)
-    return chunks, shards, *(pack(total[which], bounds) for total in totals)
+    return chunks, shards, *(pack(_sums(which, column)[which], bounds) for column in counts)
+
+
+def _sums(which: np.ndarray, packed_counts: pa.Array) -> np.ndarray:
+    return np.bincount(which, unpack(packed_counts)[0]).astype(np.int64)
 
 
 @dataclass(frozen=True)

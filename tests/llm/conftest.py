@@ -13,6 +13,7 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch, many_slices: None) -> None:
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
     monkeypatch.setattr(batches, "BATCH_BYTES", 4096)
     monkeypatch.setattr(cross_entropy, "TOKENS_PER_SHARD", 500)
+    monkeypatch.setattr(cross_entropy, "CHUNKS_PER_POOL", 2)
     monkeypatch.setattr(top_k, "VALUES_PER_BLOCK", 1000)
     monkeypatch.setattr(nn_descent, "CELL_PART", 64)
     monkeypatch.setattr(fixity, "STRETCH_BYTES", 2000)
