@@ -145,6 +145,7 @@ class LanguageModel:
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5, text_column: str = "text") -> DataFrame:
         """The rows, with all their columns, whose language is determined with at least `min_score`."""
+        # Under the name of a result column, this second copy of the text is not sent back.
         packed = docs.select(F.struct("*").alias("row"), as_column(text_column).alias("score"))
         judged = self.identify(packed, "score")
         return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")

@@ -49,6 +49,7 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("A passage has at least one word.")
     texts = docs.select(as_column(id_column).cast("bigint").alias("id"), as_column(text_column).alias("text")).dropna()
+    # The references take the name of a result column, so they clash with no other and are not passed on.
     references = _fetch(_wanted_blocks(texts, min_words), texts).toDF(id_column, "factors")
     joined = join_large(docs.drop("factors"), references, id_column, "left", hot_keys=False)
     return add_columns(joined, [as_column(text_column), F.col("factors")], partial(_parse, min_words), _PARSED)

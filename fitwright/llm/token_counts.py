@@ -75,6 +75,7 @@ def apply_edits(
     named = edits.select(as_column(id_column).alias("id"), "start", "end", "replacement")
     usable = named.dropna(subset=["id", "start", "end"])
     listed = Lookup.of(usable.groupBy("id").agg(F.expr(f"sort_array(collect_set({edit})) AS edits")))
+    # The edits take the name of a result column, so they clash with no other and are not passed on.
     joined = listed.named(id_column, "n_edits").join(counted.drop("n_edits"), id_column, "left", hot_keys=False)
 
     def update(*columns: pa.Array) -> list:
