@@ -59,19 +59,22 @@ class LatestByKey:
         added = [Part(number, *counted) for counted in written.groupBy("_bucket").count().collect()]
         live = [part for part in before if part not in merged] + added
         listed = small_table(self.folder.spark, live, "batch bigint, bucket int, rows bigint")
-        self._lists.write(number, listed.coalesce(1))
+        # The type of this null column gives the table its columns while it has no rows.
+        self._lists.write(number, listed.withColumn("layout", F.lit(None).cast(rows.schema.toNullable())).coalesce(1))
         self._lists.retire(keep=[number - 1, number])
         self._parts.retire(keep={part.batch for part in before + live})
 
     def read(self) -> DataFrame | None:
-        """The current rows, or None before the first row."""
-        parts = self.live_parts()
-        return self._newest(self._rows(parts)) if parts else None
+        """The current rows, or None before the first batch."""
+        if parts := self.live_parts():
+            return self._newest(self._rows(parts))
+        latest = self._lists.latest()
+        return latest and latest.select("layout.*")
 
     def live_parts(self) -> list[Part]:
         """The parts that make up the table, from the oldest."""
         latest = self._lists.latest()
-        return sorted(Part(*row) for row in latest.collect()) if latest else []
+        return sorted(Part(*row) for row in latest.select(*Part._fields).collect()) if latest else []
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs, and that may be expired once no reader uses them."""

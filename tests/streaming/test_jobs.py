@@ -76,6 +76,12 @@ def test_a_long_feed_with_a_restart_keeps_few_parts_and_leaves_a_large_base_alon
     assert len(folders) - len(table.superseded()) == len({part.batch for part in live}) + 1
 
 
+def test_a_table_without_rows_has_its_columns(spark, tmp_path):
+    table = LatestByKey(StreamFolder(spark, str(tmp_path)), "key", ["at"])
+    table.upsert(small_table(spark, [], "key string, at int"), 0)
+    assert (table.read().dtypes, table.read().count()) == ([("key", "string"), ("at", "int")], 0)
+
+
 def test_a_request_is_answered_once_however_late_it_is_repeated(spark, tmp_path):
     renter = dict(request_id=1, kind="rental", requested_at=JANUARY, rental=(True, 30, 4.0))
     feed = Feed(spark, tmp_path, "advice_requests")
