@@ -32,6 +32,8 @@ def map_partitions(df: DataFrame, task: Callable[[Batches], Iterable[Columns]],
         for columns in task(_gathered(batches)):
             typed = [pa.array(values, kind) for values, kind in zip(columns, arrow.types, strict=True)]
             yield pa.record_batch(typed, schema=arrow)
+        # An idle worker would otherwise hold on to the most that any of its tasks has needed.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, struct)
 

@@ -139,7 +139,7 @@ class _Linker:
     def __init__(self, texts: Lookup, similarity: Similarity, first_pairs: DataFrame):
         self.texts = texts
         self.similarity = similarity
-        self.components = connected_components(self._similar(first_pairs))
+        self.components = connected_components(store(self._similar(first_pairs)))
 
     def link(self, pairs: DataFrame) -> None:
         """Merge the components of those pairs of `id` and `other` that prove similar."""

@@ -1,11 +1,9 @@
-"""SentencePiece encoding and decoding of whole columns. Both are projections without a shuffle."""
-
-import re
-from array import array
-from functools import lru_cache, partial
+"""SentencePiece encoding and decoding of whole columns. All of it is a projection without a shuffle."""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import DataFrame
 
 from fitwright.functions.columns import as_column
@@ -16,11 +14,8 @@ from fitwright.llm.piece_model import Kind, PieceModel
 
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
-# A task remembers the ids of this many words, if they are no longer than this.
-REMEMBERED_WORDS = 2**18
-REMEMBERED_LENGTH = 64
-
-_WORD = re.compile(f"{SPACE_MARK}*[^{SPACE_MARK}]+|{SPACE_MARK}+")
+# A task remembers the ids of words until these take up so many bytes.
+REMEMBERED_BYTES = 8 * 2**20
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
@@ -30,7 +25,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text_column: str = "text")
     has them, and else one unknown id per run. Rows are encoded one by one, so repeats, nulls in other
     columns and empty tables need no care.
     """
-    return add_columns(docs, [as_column(text_column)], _Encoder(docs, model), "piece_ids array<int>")
+    encode = _Encoder(docs.sparkSession.sparkContext, model)
+    return add_columns(docs, [as_column(text_column)], lambda texts: [encode(texts)], "piece_ids array<int>")
 
 
 def decode_pieces(docs: DataFrame, model: PieceModel, ids_column: str = "piece_ids") -> DataFrame:
@@ -40,69 +36,101 @@ def decode_pieces(docs: DataFrame, model: PieceModel, ids_column: str = "piece_i
     space mark U+2581 itself, which comes back as a space. Control ids give nothing, ids that are null or
     outside the model count as unknown, and broken UTF-8 is replaced by U+FFFD.
     """
-    surfaces = docs.sparkSession.sparkContext.broadcast(pa.array(map(_surface, model.pieces, model.kinds), pa.binary()))
-    marked = np.array([piece.startswith(SPACE_MARK) and model.dummy_prefix for piece in model.pieces])
-    silent, unknown = np.array(model.kinds) == Kind.CONTROL, model.kinds.index(Kind.UNKNOWN)
-
-    def decode(lists: pa.Array) -> list:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        ids = np.where((ids < 0) | (ids >= len(marked)), unknown, ids)
-        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        ids, bounds = ids[~silent[ids]], bounds - np.searchsorted(np.flatnonzero(silent[ids]), bounds)
-        data, offsets = from_binaries(surfaces.value.take(ids))
-        prefixed = np.append(marked[ids], False)[bounds[:-1]].tolist()
-        rows = zip(to_binaries(data, offsets[bounds]).to_pylist(), prefixed, lists.is_valid().to_pylist())
-        return [[text[skip:].decode(errors="replace") if valid else None for text, skip, valid in rows]]
+    decode = _Decoder(docs.sparkSession.sparkContext, model)
+    return add_columns(docs, [as_column(ids_column)], lambda ids: [decode(ids)], "decoded string")
 
-    return add_columns(docs, [as_column(ids_column)], decode, "decoded string")
 
+def encode_and_verify(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
+    """Add `piece_ids`, their number `n_pieces`, and whether decoding them `restored` the text, as it does null.
 
-def _surface(piece: str, kind: int) -> bytes:
-    if kind == Kind.BYTE:
-        return bytes.fromhex(piece[3:5])
-    return {Kind.CONTROL: "", Kind.UNKNOWN: UNKNOWN_TEXT}.get(kind, piece.replace(SPACE_MARK, " ")).encode()
+    Both directions run in one Python worker, where chaining the two functions above would take two per task.
+    """
+    encode, decode = (kind(docs.sparkSession.sparkContext, model) for kind in (_Encoder, _Decoder))
+
+    def there_and_back(texts: pa.Array) -> tuple:
+        ids = encode(texts)
+        return ids, ids.value_lengths(), pc.equal(decode(ids), texts).fill_null(True)
+
+    schema = "piece_ids array<int>, n_pieces int, restored boolean"
+    return add_columns(docs, [as_column(text_column)], there_and_back, schema)
 
 
 class _Encoder:
-    """Encodes batches. If no piece reaches across words, each task cuts a frequent word only once."""
+    """Encodes batches. If no piece reaches across words, a task cuts a word only once."""
 
-    def __init__(self, docs: DataFrame, model: PieceModel):
-        ids, byte_ids = model.ids(Kind.NORMAL), model.ids(Kind.BYTE)
-        scores = {piece: model.scores[number] for piece, number in ids.items()}
-        self.shared = docs.sparkSession.sparkContext.broadcast((ids, Segmenter.tables(scores, model.is_bpe)))
+    def __init__(self, context: SparkContext, model: PieceModel):
+        ids = {piece.replace(SPACE_MARK, " "): number for piece, number in model.ids(Kind.NORMAL).items()}
+        scores, byte_ids = {piece: model.scores[number] for piece, number in ids.items()}, model.ids(Kind.BYTE)
+        self.ids, self.tables = context.broadcast(ids), context.broadcast(Segmenter.tables(scores, model.is_bpe))
         self.byte_ids = [byte_ids[f"<0x{byte:02X}>"] for byte in range(256) if byte_ids]
         self.unknown = model.kinds.index(Kind.UNKNOWN)
-        self.by_words = SPACE_MARK in ids and all(map(_WORD.fullmatch, ids))
+        self.by_words = " " in ids and not any(" " in piece.lstrip(" ") for piece in ids)
         self.prefix, self.squeeze_spaces = " " * model.dummy_prefix, model.squeeze_spaces
-        self.remembered = None
-
-    def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        if self.remembered is None:
-            known, tables = self.shared.value
-            word_ids = partial(_word_ids, Segmenter(*tables), known, self.byte_ids, self.unknown)
-            self.remembered = lru_cache(REMEMBERED_WORDS)(word_ids)
-        raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-        encoded = [self._text(text.decode(errors="replace")) for text in raw]
-        offsets = pa.array(bounds_of([len(ids) // 4 for ids in encoded]), pa.int32())
-        return [pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32), mask=texts.is_null())]
-
-    def _text(self, text: str) -> bytes:
+        self.segmenter = None
+        self.seen, self.seen_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        self.segmenter = self.segmenter or Segmenter(*self.tables.value)
+        data, bounds = from_binaries(pa.array(map(self._prepared, texts.cast(pa.binary()).to_pylist()), pa.string()))
+        is_space, is_edge = data == ord(" "), np.zeros(len(data) + 1, bool)
+        is_edge[1:-1] = is_space[1:] & ~is_space[:-1] & self.by_words
+        is_edge[bounds] = True
+        edges = np.flatnonzero(is_edge)
+        words = to_binaries(data, edges).dictionary_encode()
+        ids = self._words_ids(words.dictionary).take(words.indices)
+        offsets = ids.offsets.to_numpy()[np.searchsorted(edges, bounds)]
+        return pa.ListArray.from_arrays(offsets, ids.values, mask=texts.is_null())
+
+    def _words_ids(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(distinct, self.seen)
+        # In sorted order, the segmenter can reuse most of its pass over the word before.
+        new = distinct.filter(places.is_null()).sort()
+        new_ids = pa.array([self._ids(word.decode()) for word in new.to_pylist()], self.seen_ids.type)
+        places = pc.coalesce(places, pc.add(pc.index_in(distinct, new), len(self.seen)))
+        all_ids = pa.concat_arrays([self.seen_ids, new_ids])
+        if self.seen.nbytes + new.nbytes <= REMEMBERED_BYTES:
+            self.seen, self.seen_ids = pa.concat_arrays([self.seen, new]), all_ids
+        return all_ids.take(places)
+
+    def _prepared(self, raw: bytes | None) -> str:
+        text = (raw or b"").decode(errors="replace")
         if self.squeeze_spaces:
             text = " ".join(filter(None, text.split(" "))).rstrip(f" {SPACE_MARK}")
-        marked = text and (self.prefix + text).replace(" ", SPACE_MARK)
-        words = _WORD.findall(marked) if self.by_words else [marked]
-        remembered, afresh = self.remembered, self.remembered.__wrapped__
-        return b"".join([remembered(word) if len(word) <= REMEMBERED_LENGTH else afresh(word) for word in words])
-
-
-def _word_ids(segmenter: Segmenter, known: dict[str, int], byte_ids: list[int], unknown: int, word: str) -> bytes:
-    """The ids of a word as 32-bit integers."""
-    ids = array("i")
-    for piece in segmenter.cut(word):
-        if piece in known:
-            ids.append(known[piece])
-        elif byte_ids:
-            ids.extend(byte_ids[byte] for byte in piece.encode())
-        elif not ids or ids[-1] != unknown:
-            ids.append(unknown)
-    return ids.tobytes()
+        return text and self.prefix + text.replace(SPACE_MARK, " ")
+
+    def _ids(self, word: str) -> tuple[int, ...]:
+        known, ids = self.ids.value, []
+        for piece in self.segmenter.cut(word):
+            if piece in known:
+                ids.append(known[piece])
+            elif self.byte_ids:
+                ids += [self.byte_ids[byte] for byte in piece.replace(" ", SPACE_MARK).encode()]
+            elif ids[-1:] != [self.unknown]:
+                ids.append(self.unknown)
+        return tuple(ids)
+
+
+class _Decoder:
+    """Decodes batches by gathering the bytes of all their pieces at once."""
+
+    def __init__(self, context: SparkContext, model: PieceModel):
+        self.surfaces = context.broadcast(pa.array(map(_surface, model.pieces, model.kinds), pa.binary()))
+        self.has_prefix = np.array([piece.startswith(SPACE_MARK) and model.dummy_prefix for piece in model.pieces])
+        self.is_control, self.unknown = np.array(model.kinds) == Kind.CONTROL, model.kinds.index(Kind.UNKNOWN)
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(self.unknown).to_numpy()
+        ids = np.where((ids < 0) | (ids >= len(self.is_control)), self.unknown, ids)
+        bounds, silent = bounds_of(lists.value_lengths().fill_null(0).to_numpy()), self.is_control[ids]
+        ids, bounds = ids[~silent], bounds - np.searchsorted(np.flatnonzero(silent), bounds)
+        data, offsets = from_binaries(self.surfaces.value.take(ids))
+        prefixed = np.append(self.has_prefix[ids], False)[bounds[:-1]].tolist()
+        rows = zip(to_binaries(data, offsets[bounds]).to_pylist(), prefixed, lists.is_valid().to_pylist())
+        texts = [text[skip:].decode(errors="replace") if valid else None for text, skip, valid in rows]
+        return pa.array(texts, pa.string())
+
+
+def _surface(piece: str, kind: int) -> bytes:
+    if kind == Kind.BYTE:
+        return bytes.fromhex(piece[3:5])
+    return {Kind.CONTROL: "", Kind.UNKNOWN: UNKNOWN_TEXT}.get(kind, piece.replace(SPACE_MARK, " ")).encode()

@@ -15,7 +15,7 @@ from fitwright.llm.mixing import cyclic_weights, plan_mix
 from fitwright.llm.near_duplicates import Similarity, near_duplicate_groups
 from fitwright.llm.nn_descent import Descent
 from fitwright.llm.piece_model import PieceModel
-from fitwright.llm.pieces import decode_pieces, encode_pieces
+from fitwright.llm.pieces import encode_and_verify
 from fitwright.llm.repeated_passages import remove_repeated_passages
 from fitwright.llm.stored import Lookup
 from fitwright.llm.top_k import top_k_inner_products
@@ -66,10 +66,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them restores its text."""
-    model = PieceModel.load(model_path)
-    encoded = encode_pieces(load_table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    columns = "doc_id", "piece_ids", "array_size(piece_ids) AS n_pieces", "decoded <=> text AS restored"
-    return decode_pieces(encoded, model).selectExpr(*columns)
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_and_verify(docs, PieceModel.load(model_path)).drop("text")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

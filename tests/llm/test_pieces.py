@@ -9,7 +9,7 @@ from sentencepiece import SentencePieceProcessor
 
 from fitwright.llm.piece_lattice import Segmenter
 from fitwright.llm.piece_model import Kind, PieceModel
-from fitwright.llm.pieces import decode_pieces, encode_pieces
+from fitwright.llm.pieces import decode_pieces, encode_and_verify, encode_pieces
 from fitwright.sources.tables import small_table
 from tests.helpers import rows
 from tests.llm.plain import ODD_TEXTS, documents
@@ -47,11 +47,14 @@ def test_viterbi_gives_what_merging_gives(scores, text):
     while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]:
         at = min(merges)[1]
         parts[at : at + 2] = ["".join(parts[at : at + 2])]
-    assert Segmenter(*Segmenter.tables({"a": -9, "b": -9} | scores, is_bpe=True)).cut(text) == parts
+    segmenter = Segmenter(*Segmenter.tables({"a": -9, "b": -9} | scores, is_bpe=True))
+    assert segmenter.cut(text) == parts
+    segmenter.cut(text[: len(text) // 2] + "ab")
+    assert segmenter.cut(text) == parts
 
 
 @pytest.mark.parametrize("change", [b"", NO_PREFIX, SQUEEZED])
-def test_ids_and_texts_equal_the_librarys(spark, model_file, change):
+def test_ids_and_texts_equal_the_librarys(spark, as_if_large, model_file, change):
     library, model = SentencePieceProcessor(model_proto=model_file + change), PieceModel.parse(model_file + change)
     draw = random.Random(13)
     texts = [*ODD_TEXTS, "<s> <0x41>", "a▁b ▁", " " * 37 + "x" + " " * 5, "a" * 50_001, "international " * 20_000]
@@ -62,6 +65,11 @@ def test_ids_and_texts_equal_the_librarys(spark, model_file, change):
         assert decoded == text or change == SQUEEZED or "▁" in text
 
 
+def test_verifying_reports_the_text_that_cannot_come_back(spark):
+    verified = encode_and_verify(documents(spark, [None, "", "a b", "a▁b"]), PieceModel.load())
+    assert [row[-2:] for row in rows(verified)] == [(None, True), (0, True), (2, True), (2, False)]
+
+
 def test_a_unigram_model_scores_as_well_as_the_library(spark, model_file):
     unigram = model_file + AS_UNIGRAM
     library, model = SentencePieceProcessor(model_proto=unigram), PieceModel.parse(unigram)
