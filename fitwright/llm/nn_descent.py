@@ -4,6 +4,7 @@ All comparing happens in cells, whose members are proposed to each other. The fi
 random hyperplanes. After that each node makes a cell of itself, its neighbours and the nodes that
 list it, which joins neighbours of neighbours. A node keeps every neighbour over the threshold that
 its list has room for, and a few below it as ways onward. A list that is full of the former is enlarged.
+After the first such join, only the nodes that gained an edge or room take part in the next.
 """
 
 import logging
@@ -24,9 +25,10 @@ from fitwright.operators.blocks import matrix_to_vectors
 
 # A larger cell is cut into parts of about this size, and every two parts are compared on their own.
 CELL_PART = 512
-LIST_GROWTH = 16
+# A saturated list gets room for this many times the edges that it was offered.
+LIST_GROWTH = 4
 
-_LISTS = "id bigint, capacity bigint, neighbours array<bigint>, cosines array<double>"
+_LISTS = "id bigint, capacity bigint, links int, neighbours array<bigint>, cosines array<double>"
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +83,7 @@ class _Search:
         self.probes = self.nodes.orderBy(F.xxhash64(F.lit(descent.seed), "id")).limit(descent.audit_probes).toArrow()
         self.probe_matrix = unit_matrix(self.probes["vector"].combine_chunks(), self.width)
         empty = "CAST(array() AS array<bigint>) AS neighbours", "CAST(array() AS array<double>) AS cosines"
-        self.graph = nodes.selectExpr("id", f"{descent.neighbours}L AS capacity", *empty, "0 AS links", "false AS grown")
+        self.graph = nodes.selectExpr("id", f"{descent.neighbours}L AS capacity", "0 AS links", *empty)
 
     def hyperplane_cells(self, attempt: int) -> DataFrame:
         """Enough divisions of space that a pair at the threshold shares a cell with the target probability."""
@@ -96,9 +98,10 @@ class _Search:
             sides = (unit_matrix(vectors, width) @ planes > middles).reshape(len(ids), divisions, bits)
             return ids, matrix_to_vectors(sides @ (1 << np.arange(bits)) + (np.arange(divisions) << bits))
 
-        return map_batches(self.nodes, locate, "id bigint, cells array<bigint>").selectExpr("explode(cells) AS cell", "id")
+        located = store(map_batches(self.nodes, locate, "id bigint, cells array<bigint>"))
+        return located.selectExpr("explode(cells) AS cell", "id")
 
-    def neighbour_cells(self) -> DataFrame:
+    def neighbour_cells(self, nodes: DataFrame) -> DataFrame:
         """Each node's cell. A long list joins through few neighbours, picked by a hash that all nodes share.
 
         The nodes of a dense group so meet in the cells of the same few members, not in every member's.
@@ -106,8 +109,9 @@ class _Search:
         self.steps += 1
         order = f"array_sort(transform(neighbours, (other, i) -> (i >= links, xxhash64({self.steps}, other), other)))"
         picked = f"greatest(2, int({self.descent.neighbours**2} / greatest(size(neighbours), 1)))"
-        edges = self.graph.selectExpr("id", f"explode(slice({order}.other, 1, {picked})) AS other")
-        return edges.selectExpr("stack(2, other, id, id, other) AS (cell, id)").union(self.graph.select("id", "id"))
+        chosen = store(nodes.selectExpr("id", f"slice({order}.other, 1, {picked}) AS others"))
+        edges = chosen.selectExpr("id", "explode(others) AS other")
+        return edges.selectExpr("stack(2, other, id, id, other) AS (cell, id)").union(chosen.select("id", "id"))
 
     def compare(self, cells: DataFrame) -> None:
         """Propose the members of each cell to each other, and merge the proposals into the lists."""
@@ -117,7 +121,8 @@ class _Search:
             .join(cells, "cell", "left")
             .fillna(1, ["parts"])
             .selectExpr("cell", "id", "pmod(xxhash64(id), parts) AS own", "explode(sequence(0L, parts - 1)) AS met")
-            .selectExpr("xxhash64(cell, least(own, met), greatest(own, met)) AS tile", "int(sign(own - met)) AS side", "id")
+            .withColumn("tile", F.xxhash64("cell", F.least("own", "met"), F.greatest("own", "met")))
+            .selectExpr("tile", "int(sign(own - met)) AS side", "id")
         )
         full = f"size(neighbours) >= least(capacity, links + {self.descent.neighbours})"
         needs = self.graph.selectExpr("id", "capacity", f"if({full}, element_at(cosines, -1), -2D) AS bar")
@@ -126,15 +131,14 @@ class _Search:
         partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         proposals = map_groups(tiles, self.lists.propose, _LISTS, partitions)
         known = self.graph.select(proposals.columns)
-        self.graph = store(map_groups(known.union(proposals), self.lists.merge, f"{_LISTS}, links int, grown boolean"))
+        self.graph = store(map_groups(known.union(proposals), self.lists.merge, f"{_LISTS}, changed boolean"))
 
     def refine(self) -> None:
-        """Join neighbours of neighbours until no list is enlarged and next to no link is gained."""
-        before = self.graph.agg(F.sum("links")).first()[0]
-        while before is not None:
-            self.compare(self.neighbour_cells())
-            links, grown = self.graph.agg(F.sum("links"), F.bool_or("grown")).first()
-            before = links if grown or links - before > (1 - self.descent.target_recall) ** 2 * links else None
+        """Join neighbours of neighbours until no list gains an edge or is enlarged."""
+        nodes = self.graph
+        while nodes.count():
+            self.compare(self.neighbour_cells(nodes))
+            nodes = self.graph.where("changed")
 
     def audit(self) -> float:
         """The share of the probes' true links that the graph holds; 1 if they have none."""
@@ -159,7 +163,11 @@ class _Lists:
     width: int
 
     def propose(self, *columns: pa.Array) -> tuple:
-        """For each member of a tile, those others that beat the `bar` of its list, as many as it could keep."""
+        """For each member of a tile, those others that beat the `bar` of its list, as many as it could keep.
+
+        Of more edges than that, those to the lowest ids are proposed. The nearest would lock the nodes of
+        a large group into small cliques, whereas these bring all of them together.
+        """
         tiles, sides, ids, capacities, bars = (column.to_numpy() for column in columns[:-1])
         units = unit_matrix(columns[-1], self.width)
         found = []
@@ -169,19 +177,21 @@ class _Lists:
             # Two members of the same part of a cut cell meet in that part's own tile.
             cosines[np.outer(sides[rows], sides[rows]) > 0] = -np.inf
             np.fill_diagonal(cosines, -np.inf)
-            room = self._room(capacities[rows], (cosines >= self.descent.threshold).sum(axis=1))
-            nearest = np.argsort(-cosines, axis=1)[:, : room.max()]
+            links = (cosines >= self.descent.threshold).sum(axis=1)
+            room = self._room(capacities[rows], links)
+            nearest = np.argsort(-np.minimum(cosines, self.descent.threshold), kind="stable")[:, : room.max()]
             best = np.take_along_axis(cosines, nearest, axis=1)
             wanted = (np.arange(best.shape[1]) < room[:, None]) & (best > bars[rows, None])
-            found.append((rows, wanted.sum(axis=1), ids[rows][nearest[wanted]], best[wanted]))
-        rows, counts, neighbours, cosines = map(np.concatenate, zip(*found))
-        rows, counts = rows[counts > 0], counts[counts > 0]
-        return ids[rows], capacities[rows], to_lists(neighbours, counts), to_lists(cosines, counts)
+            found.append((rows, links, wanted.sum(axis=1), ids[rows][nearest[wanted]], best[wanted]))
+        rows, links, counts, neighbours, cosines = map(np.concatenate, zip(*found))
+        rows, links, counts = rows[counts > 0], links[counts > 0], counts[counts > 0]
+        lists = to_lists(neighbours, counts), to_lists(cosines, counts)
+        return ids[rows], _enlarged(capacities[rows], links), np.zeros_like(links), *lists
 
-    def merge(self, ids: pa.Array, capacities: pa.Array, neighbour_lists: pa.Array, cosine_lists: pa.Array) -> tuple:
+    def merge(self, ids: pa.Array, capacities: pa.Array, known_links: pa.Array, *lists: pa.Array) -> tuple:
         """One list per node from its present list and all proposals, enlarged if it is saturated."""
         bounds = run_bounds(ids.to_numpy())
-        (neighbours, lengths), (cosines, _) = from_lists(neighbour_lists), from_lists(cosine_lists)
+        (neighbours, lengths), (cosines, _) = map(from_lists, lists)
         nodes, count = np.repeat(owners(np.diff(bounds)), lengths), len(bounds) - 1
 
         order = np.lexsort((neighbours, nodes))
@@ -190,13 +200,17 @@ class _Lists:
         offered = np.bincount(nodes[order], minlength=count)
         links = np.bincount(nodes[order[cosines[order] >= self.descent.threshold]], minlength=count)
 
-        capacity = capacities.to_numpy()[bounds[:-1]]
-        saturated = links >= capacity
-        capacity = np.where(saturated, capacity * LIST_GROWTH, capacity)
+        capacity = _enlarged(np.maximum.reduceat(capacities, bounds[:-1]), links)
         sizes = np.minimum(self._room(capacity, links), offered)
         kept = order[ranges(0, offered) < np.repeat(sizes, offered)]
         lists = to_lists(neighbours[kept], sizes), to_lists(cosines[kept], sizes)
-        return ids.take(bounds[:-1]), capacity, *lists, np.minimum(links, sizes), saturated
+        changed = links > np.maximum.reduceat(known_links, bounds[:-1])
+        changed |= capacity > np.minimum.reduceat(capacities, bounds[:-1])
+        return ids.take(bounds[:-1]), capacity, links, *lists, changed
 
     def _room(self, capacity: np.ndarray, links: np.ndarray) -> np.ndarray:
         return np.minimum(capacity, links + self.descent.neighbours)
+
+
+def _enlarged(capacity: np.ndarray, links: np.ndarray) -> np.ndarray:
+    return np.where(links >= capacity, LIST_GROWTH * links, capacity)

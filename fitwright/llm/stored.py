@@ -23,11 +23,21 @@ def store(df: DataFrame) -> DataFrame:
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
         # The setting is read when a DataFrame is made, hence the new one.
-        return checkpoint(df.select("*"))
+        return _without_estimates(checkpoint(df.select("*")))
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def _without_estimates(stored: DataFrame) -> DataFrame:
+    """The same rows without the size that Spark estimated for the plan that made them.
+
+    A join's estimate is the product of its sides', and a checkpoint keeps it. In a loop that number gets
+    several times as many digits with every turn, until planning runs out of memory.
+    """
+    spark, rows = stored.sparkSession, stored._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, stored._jdf.schema(), False), spark)
+
+
 def join_large(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", hot_keys: bool = True) -> DataFrame:
     """Like `Lookup.join`, for a table that is a share of the corpus and so not worth measuring."""
     return salted_join(rows, store(table), [on], how, math.inf if hot_keys else 1)

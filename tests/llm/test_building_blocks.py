@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from fitwright.llm.arrays import bounds_of
 from fitwright.llm.batches import add_columns, map_groups
 from fitwright.llm.components import connected_components
 from fitwright.llm.packing import pack, pack_ascending, unpack, unpack_ascending
-from fitwright.llm.stored import Lookup
+from fitwright.llm.stored import Lookup, store
 from fitwright.llm.words import Words, gram_hashes, single_spaced, word_count
 from fitwright.sources.tables import small_table
 from tests.helpers import physical_plan, rows
@@ -68,6 +69,15 @@ def test_a_lookup_over_the_limit_is_not_broadcast(spark, as_if_large):
     assert joined.count() == 300
 
 
+def test_size_estimates_do_not_compound_in_a_loop_of_joins(spark, capsys):
+    table, plans = spark.range(3), []
+    for _ in range(3):
+        table = store(table.join(table, "id"))
+        table.explain("cost")
+        plans.append(re.search("sizeInBytes=[^)]*", capsys.readouterr().out)[0])
+    assert len(set(plans)) == 1 and table.count() == 3
+
+
 def test_components_of_a_long_path_two_hubs_and_loose_pairs(spark, as_if_large):
     draw = random.Random(1)
     path = draw.sample(range(-300, 300), 600)

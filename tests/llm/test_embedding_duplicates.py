@@ -16,7 +16,7 @@ def brute_force(matrix):
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.95) & ~np.eye(len(matrix), dtype=bool)
     lowest = components(range(len(matrix)), np.argwhere(linked).tolist())
-    return [(number, count, lowest[number], lowest[number] == number) for number, count in enumerate(linked.sum(axis=1))]
+    return [(row, count, lowest[row], lowest[row] == row) for row, count in enumerate(linked.sum(axis=1))]
 
 
 def test_pairs_a_chain_copies_and_a_group_far_larger_than_the_lists(spark, as_if_large):
@@ -35,6 +35,14 @@ def test_pairs_a_chain_copies_and_a_group_far_larger_than_the_lists(spark, as_if
     assert rows(found) == [(*row, 1.0) for row in brute_force(matrix)]
 
 
+def test_a_group_made_of_tight_cliques_is_found_whole_in_one_attempt(spark):
+    random = np.random.default_rng(19)
+    cliques = np.repeat(1 + random.normal(0, 0.08, (15, 32)), 14, axis=0)
+    matrix = np.vstack([cliques + random.normal(0, 0.001, cliques.shape), random.standard_normal((300, 32))])
+    found = embedding_duplicate_groups(small_table(spark, enumerate(matrix), SCHEMA), Descent(attempts=1))
+    assert rows(found) == [(*row, 1.0) for row in brute_force(matrix)]
+
+
 def test_joins_through_neighbours_make_up_for_poor_seeds_and_the_audit_is_true(spark):
     random = np.random.default_rng(15)
     matrix = random.standard_normal((1500, 4)) @ np.linalg.qr(random.standard_normal((24, 4)))[0].T
@@ -48,7 +56,8 @@ def test_joins_through_neighbours_make_up_for_poor_seeds_and_the_audit_is_true(s
 
 def test_unusable_extreme_short_and_repeated_rows(spark):
     alike = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, -0.0]), (3, [1e-300])]
-    lonely = [(4, None), (5, [0.0, 0.0]), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [math.inf, 0.0]), (9, [math.nan]), (10, [])]
+    lonely = [(4, None), (5, [0.0, 0.0]), (6, [0.0, 0.0]), (7, [1.0, None])]
+    lonely += [(8, [math.inf, 0.0]), (9, [math.nan]), (10, [])]
     table = small_table(spark, [(None, [1.0, 0.0]), *alike, *lonely], SCHEMA).selectExpr("*", "'x' AS id", "0 AS kept")
     expected = [(None, 0, None, True), *((n, 2, 1, n == 1) for n, _ in alike), *((n, 0, n, True) for n, _ in lonely)]
     assert rows(embedding_duplicate_groups(table).drop("audited_recall")) == expected
