@@ -4,7 +4,7 @@ import numpy as np
 from numpy.testing import assert_allclose
 
 from fitwright.plans.evaluation.jobs import FEATURES, MODELS, classifier_comparison
-from tests import brute_force
+from tests import brute_force, plain_tree
 from tests.helpers import by_key, read_output, read_table
 from tests.plans.checks import assert_stratified
 
@@ -28,7 +28,7 @@ def test_three_classifiers_on_one_split(spark, data_dir, tmp_path):
 
     expected = {
         "knn": brute_force.vote(brute_force.distances(test, x), y, 19),
-        "tree": brute_force.tree_predictions(brute_force.prune_tree(brute_force.grow_tree(x, y), 0.01), test),
+        "tree": plain_tree.shares(plain_tree.prune(plain_tree.grow(x, y), 0.01), test)[:, 1] > 0.5,
         "bayes": log_joint(x[y]) > log_joint(x[~y]),
     }
     predictions = read_output(tmp_path, "predictions").set_index("trip_id").sort_index()

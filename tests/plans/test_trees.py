@@ -118,8 +118,8 @@ def check_job(result: pd.DataFrame, folder, features: pd.DataFrame, categories:
         assert dict(zip(nodes.node, nodes.n)) == {number: node.counts.sum() for number, node in tree.items()}
         checks.assert_reports_test_scores(folder, name, actual[~train], predicted[~train])
     prepared = read_output(folder, "features").set_index(result.index.name).sort_index()
-    prepared = prepared.mask(prepared.isin([np.inf, -np.inf]))
-    pd.testing.assert_frame_equal(prepared.drop(columns=["actual", "fold"]), features, check_dtype=False)
+    prepared = prepared.mask(prepared.isna() | prepared.isin([np.inf, -np.inf])).drop(columns=["actual", "fold"])
+    pd.testing.assert_frame_equal(prepared, features.mask(features.isna()), check_dtype=False)
     assert sorted(read_output(folder, "class_shares").n) == sorted(actual.value_counts())
 
 
