@@ -83,7 +83,8 @@ class LinearModel:
         scale[scale == 0] = 1
         variances, axes = np.linalg.eigh(scatter / np.outer(scale, scale))
         real = variances > _NEGLIGIBLE
-        whitening = axes[:, real] / np.sqrt(variances[real]) / scale[:, np.newaxis]
+        # Laid out as a loaded model's is, so that both add up their products in the same order.
+        whitening = np.ascontiguousarray(axes[:, real] / np.sqrt(variances[real]) / scale[:, np.newaxis])
         effects = cross @ whitening
         rss = tss - effects @ effects
         return cls(
