@@ -25,6 +25,7 @@ from fitwright.operators.blocks import matrix_to_vectors
 
 # A larger cell is cut into parts of about this size, and every two parts are compared on their own.
 CELL_PART = 512
+VALUES_PER_TASK = 2**20
 # A saturated list gets room for this many times the edges that it was offered.
 LIST_GROWTH = 4
 
@@ -77,13 +78,16 @@ class _Search:
     """Holds the graph: one row per node, whose list is sorted from the nearest and begins with its `links`."""
 
     def __init__(self, nodes: DataFrame, descent: Descent):
-        self.nodes, self.descent, self.steps = nodes.select("id", "vector"), descent, 0
         self.count, self.width = nodes.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
+        # Stored tables are read many times, in as many tasks as they need rather than as the session shuffles in.
+        cores = nodes.sparkSession.sparkContext.defaultParallelism
+        self.tasks = max(cores, math.ceil(self.count * self.width / VALUES_PER_TASK))
+        self.nodes, self.descent, self.steps = nodes.select("id", "vector").coalesce(self.tasks), descent, 0
         self.lists = _Lists(descent, self.width)
         self.probes = self.nodes.orderBy(F.xxhash64(F.lit(descent.seed), "id")).limit(descent.audit_probes).toArrow()
         self.probe_matrix = unit_matrix(self.probes["vector"].combine_chunks(), self.width)
         empty = "CAST(array() AS array<bigint>) AS neighbours", "CAST(array() AS array<double>) AS cosines"
-        self.graph = nodes.selectExpr("id", f"{descent.neighbours}L AS capacity", "0 AS links", *empty)
+        self.graph = self.nodes.selectExpr("id", f"{descent.neighbours}L AS capacity", "0 AS links", *empty)
 
     def hyperplane_cells(self, attempt: int) -> DataFrame:
         """Enough divisions of space that a pair at the threshold shares a cell with the target probability."""
@@ -131,7 +135,8 @@ class _Search:
         partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         proposals = map_groups(tiles, self.lists.propose, _LISTS, partitions)
         known = self.graph.select(proposals.columns)
-        self.graph = store(map_groups(known.union(proposals), self.lists.merge, f"{_LISTS}, changed boolean"))
+        merged = map_groups(known.union(proposals), self.lists.merge, f"{_LISTS}, changed boolean")
+        self.graph = store(merged).coalesce(self.tasks)
 
     def refine(self) -> None:
         """Join neighbours of neighbours until no list gains an edge or is enlarged."""
