@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import as_column
-from fitwright.llm.components import connected_components, with_component
-from fitwright.llm.nn_descent import Descent, threshold_edges
+from fitwright.llm.components import with_component
+from fitwright.llm.nn_descent import Descent, threshold_graph
 from fitwright.llm.stored import Lookup, store
 from fitwright.llm.vectors import is_finite
 
@@ -16,7 +16,8 @@ def embedding_duplicate_groups(
     """For every row its id, `n_links`, `component_id` (the smallest id it reaches), `kept` and `audited_recall`.
 
     Every link has a cosine of at least the threshold in double precision. Equal vectors are searched as
-    one node and counted by their number, so a large group of copies costs no pairs.
+    one node and counted by their number, and the links within a large group of near copies are counted
+    without being listed.
 
     A vector that is null or zero, or has a null or non-finite component, links with nothing. Nor does a
     row without an id, which is kept and has no component. Shorter vectors count as filled up with zeros.
@@ -27,21 +28,15 @@ def embedding_duplicate_groups(
     rows = embeddings.select(as_column(id_column).cast("bigint").alias("id"), F.when(usable, vector).alias("vector"))
     distinct = rows.dropna().distinct()
     nodes = store(distinct.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    edges, recall = threshold_edges(nodes, descent)
-    edges = store(edges)
+    graph = threshold_graph(nodes, descent)
 
-    copied = nodes.where("copies > 1")
-    ends = edges.selectExpr("stack(2, id, other, other, id) AS (node, id)")
-    weighted = Lookup.of(copied.select("id", "copies")).join(ends, "id", "left")
-    degrees = Lookup.of(weighted.groupBy("node").agg(F.expr("sum(nvl(copies, 1)) AS others")))
-
-    classed = Lookup.of(copied.withColumnRenamed("id", "node")).join(rows, "vector", "left")
+    classed = Lookup.of(nodes.where("copies > 1").withColumnRenamed("id", "node")).join(rows, "vector", "left")
     classed = classed.selectExpr("id", "nvl(node, id) AS node", "nvl(copies, 1) AS copies")
-    counted = degrees.join(classed, "node", "left")
-    return with_component(counted, connected_components(edges), "node", "component_id").select(
+    counted = graph.counts.join(classed, "node", "left")
+    return with_component(counted, graph.components, "node", "component_id").select(
         F.col("id").alias(id_column),
-        F.expr("copies - 1 + nvl(others, 0) AS n_links"),
+        F.expr("copies - 1 + nvl(linked_vectors, 0) AS n_links"),
         "component_id",
         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(graph.recall).alias("audited_recall"),
     )

@@ -2,9 +2,12 @@
 
 All comparing happens in cells, whose members are proposed to each other. The first cells are those of
 random hyperplanes. After that each node makes a cell of itself, its neighbours and the nodes that
-list it, which joins neighbours of neighbours. A node keeps every neighbour over the threshold that
-its list has room for, and a few below it as ways onward. A list that is full of the former is enlarged.
-After the first such join, only the nodes that gained an edge or room take part in the next.
+list it, which joins neighbours of neighbours. A node keeps its neighbours over the threshold, and a few
+below it as ways onward. A list that is full of the former is enlarged. After the first such join, only
+the nodes that gained an edge take part in the next.
+
+A node whose list would have to grow beyond a limit is crowded. From then on it lists only enough links
+to keep its component whole, and all its links are counted exactly by `link_counts`.
 """
 
 import logging
@@ -19,6 +22,8 @@ from pyspark.sql import functions as F
 
 from fitwright.llm.arrays import from_lists, owners, ranges, run_bounds, to_lists
 from fitwright.llm.batches import map_batches, map_groups
+from fitwright.llm.components import connected_components
+from fitwright.llm.link_counts import count_links
 from fitwright.llm.stored import Lookup, store
 from fitwright.llm.vectors import unit_matrix
 from fitwright.operators.blocks import matrix_to_vectors
@@ -38,13 +43,14 @@ log = logging.getLogger(__name__)
 class Descent:
     """How the graph is searched.
 
-    Lists start with room for `neighbours`, and the first cells hold about `seed_cell` nodes. Recall is
-    audited by comparing `audit_probes` nodes with all others. While it is below `target_recall`, the
-    search goes on from fresh hyperplanes, for at most `attempts` in all.
+    Lists start with room for `neighbours`, and a node that needs more than `most_room` is crowded. The first
+    cells hold about `seed_cell` nodes. Recall is audited by comparing `audit_probes` nodes with all others.
+    While it is below `target_recall`, the search goes on from fresh hyperplanes, for at most `attempts` in all.
     """
 
     threshold: float = 0.95
     neighbours: int = 8
+    most_room: int = 256
     seed_cell: int = 256
     target_recall: float = 0.999
     audit_probes: int = 512
@@ -53,25 +59,39 @@ class Descent:
 
     def __post_init__(self) -> None:
         sizes = self.neighbours, self.seed_cell, self.audit_probes, self.attempts
-        if not (0 < self.threshold < 1 and 0 < self.target_recall < 1 <= min(sizes)):
+        shares = self.threshold, self.target_recall
+        if not (0 < min(shares) <= max(shares) < 1 <= min(sizes) and self.neighbours <= self.most_room):
             raise ValueError(f"Not a usable search: {self}")
 
 
-def threshold_edges(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """The pairs `id` > `other` found at or over the threshold, and the audited recall.
+@dataclass(frozen=True)
+class ThresholdGraph:
+    """The `components` of the links found, the table of their `counts` per node, and the audited `recall`.
 
-    `nodes` is a stored table of a unique `id` and a finite, non-zero `vector`.
+    `edges` are links `id` > `other`: all between nodes that are not crowded, and of the rest enough to
+    span the components.
     """
+
+    edges: DataFrame
+    components: Lookup
+    counts: Lookup
+    recall: float
+
+
+def threshold_graph(nodes: DataFrame, descent: Descent) -> ThresholdGraph:
+    """Search a stored table of a unique `id`, a finite, non-zero `vector`, and the `copies` that it stands for."""
     search = _Search(nodes, descent)
     for attempt in range(descent.attempts):
         search.compare(search.hyperplane_cells(attempt))
         search.refine()
-        if (recall := search.audit()) >= descent.target_recall:
+        edges, crowded = search.edges(), Lookup.of(search.graph.where(search.is_crowded).select("id"))
+        components = connected_components(edges)
+        counts = Lookup.of(count_links(nodes.coalesce(search.tasks), edges, crowded, components, descent.threshold))
+        if (recall := search.audit(counts.table)) >= descent.target_recall:
             break
     else:
         log.warning("The neighbour graph reached a recall of only %.4f.", recall)
-    pairs = search.graph.selectExpr("id", "explode(slice(neighbours, 1, links)) AS other")
-    return pairs.selectExpr("greatest(id, other) AS id", "least(id, other) AS other").distinct(), recall
+    return ThresholdGraph(edges, components, counts, recall)
 
 
 class _Search:
@@ -83,23 +103,29 @@ class _Search:
         cores = nodes.sparkSession.sparkContext.defaultParallelism
         self.tasks = max(cores, math.ceil(self.count * self.width / VALUES_PER_TASK))
         self.nodes, self.descent, self.steps = nodes.select("id", "vector").coalesce(self.tasks), descent, 0
-        self.lists = _Lists(descent, self.width)
+        self.lists, self.is_crowded = _Lists(descent, self.width), F.col("capacity") > descent.most_room
         self.probes = self.nodes.orderBy(F.xxhash64(F.lit(descent.seed), "id")).limit(descent.audit_probes).toArrow()
         self.probe_matrix = unit_matrix(self.probes["vector"].combine_chunks(), self.width)
         empty = "CAST(array() AS array<bigint>) AS neighbours", "CAST(array() AS array<double>) AS cosines"
         self.graph = self.nodes.selectExpr("id", f"{descent.neighbours}L AS capacity", "0 AS links", *empty)
 
     def hyperplane_cells(self, attempt: int) -> DataFrame:
-        """Enough divisions of space that a pair at the threshold shares a cell with the target probability."""
-        bits = min(math.ceil(math.log2(max(self.count / self.descent.seed_cell, 1))), 40)
+        """Enough divisions of space that any pair at the threshold shares a cell with the target probability.
+
+        That holds only for planes through the origin. Where embeddings lean one way, such planes part
+        fewer of the unlinked pairs, so each division takes more of them.
+        """
+        cosines = self.probe_matrix @ self.probe_matrix.T
+        usual = max(np.median(np.append(cosines[cosines < self.descent.threshold], 0)), 0)
+        share = min(self.descent.seed_cell / max(self.count, 1), 1)
+        bits = min(math.ceil(math.log(share, 1 - math.acos(usual) / math.pi)), 40)
         together = (1 - math.acos(self.descent.threshold) / math.pi) ** bits
         divisions = math.ceil(math.log1p(-self.descent.target_recall) / math.log1p(-together)) if bits else 1
-        planes = np.random.default_rng([self.descent.seed, attempt]).standard_normal((self.width, divisions * bits))
-        # Embeddings tend to lean one way. Planes through their middle keep the cells balanced.
-        middles, width = self.probe_matrix.sum(axis=0) / max(len(self.probes), 1) @ planes, self.width
+        width = self.width
+        planes = np.random.default_rng([self.descent.seed, attempt]).standard_normal((width, divisions * bits))
 
         def locate(ids: pa.Array, vectors: pa.Array) -> tuple:
-            sides = (unit_matrix(vectors, width) @ planes > middles).reshape(len(ids), divisions, bits)
+            sides = (unit_matrix(vectors, width) @ planes > 0).reshape(len(ids), divisions, bits)
             return ids, matrix_to_vectors(sides @ (1 << np.arange(bits)) + (np.arange(divisions) << bits))
 
         located = store(map_batches(self.nodes, locate, "id bigint, cells array<bigint>"))
@@ -139,14 +165,20 @@ class _Search:
         self.graph = store(merged).coalesce(self.tasks)
 
     def refine(self) -> None:
-        """Join neighbours of neighbours until no list gains an edge or is enlarged."""
-        nodes = self.graph
+        """Join neighbours of neighbours until no node that still lists all its links gains one."""
+        nodes = self.graph.where(~self.is_crowded)
         while nodes.count():
             self.compare(self.neighbour_cells(nodes))
-            nodes = self.graph.where("changed")
+            nodes = self.graph.where(F.col("changed") & ~self.is_crowded)
+
+    def edges(self) -> DataFrame:
+        """The listed links as a stored table of `id` > `other`."""
+        listed = self.graph.selectExpr("id", "explode(slice(neighbours, 1, links)) AS other")
+        pairs = listed.selectExpr("greatest(id, other) AS id", "least(id, other) AS other")
+        return store(pairs.distinct()).coalesce(self.tasks)
 
-    def audit(self) -> float:
-        """The share of the probes' true links that the graph holds; 1 if they have none."""
+    def audit(self, counts: DataFrame) -> float:
+        """The share of the probes' true links that have been counted; 1 if they have none."""
         probes, width = self.nodes.sparkSession.sparkContext.broadcast(self.probe_matrix), self.width
         threshold = self.descent.threshold
 
@@ -155,9 +187,9 @@ class _Search:
             return [[sum(np.count_nonzero(strip @ probes.value.T >= threshold) for strip in strips)]]
 
         close = map_batches(self.nodes.select("vector"), count, "close bigint").agg(F.sum("close")).first()[0]
-        found = self.graph.where(F.col("id").isin(self.probes["id"].to_pylist())).agg(F.sum("links")).first()[0]
+        found = counts.where(F.col("node").isin(self.probes["id"].to_pylist())).agg(F.sum("linked_nodes")).first()[0]
         true_links = (close or 0) - len(self.probes)
-        return min(found / true_links, 1.0) if true_links > 0 else 1.0
+        return min((found or 0) / true_links, 1.0) if true_links > 0 else 1.0
 
 
 @dataclass(frozen=True)
@@ -168,11 +200,7 @@ class _Lists:
     width: int
 
     def propose(self, *columns: pa.Array) -> tuple:
-        """For each member of a tile, those others that beat the `bar` of its list, as many as it could keep.
-
-        Of more edges than that, those to the lowest ids are proposed. The nearest would lock the nodes of
-        a large group into small cliques, whereas these bring all of them together.
-        """
+        """For each member of a tile, the others that its list should hear of, and the room that it needs."""
         tiles, sides, ids, capacities, bars = (column.to_numpy() for column in columns[:-1])
         units = unit_matrix(columns[-1], self.width)
         found = []
@@ -182,16 +210,26 @@ class _Lists:
             # Two members of the same part of a cut cell meet in that part's own tile.
             cosines[np.outer(sides[rows], sides[rows]) > 0] = -np.inf
             np.fill_diagonal(cosines, -np.inf)
-            links = (cosines >= self.descent.threshold).sum(axis=1)
-            room = self._room(capacities[rows], links)
-            nearest = np.argsort(-np.minimum(cosines, self.descent.threshold), kind="stable")[:, : room.max()]
-            best = np.take_along_axis(cosines, nearest, axis=1)
-            wanted = (np.arange(best.shape[1]) < room[:, None]) & (best > bars[rows, None])
-            found.append((rows, links, wanted.sum(axis=1), ids[rows][nearest[wanted]], best[wanted]))
-        rows, links, counts, neighbours, cosines = map(np.concatenate, zip(*found))
-        rows, links, counts = rows[counts > 0], links[counts > 0], counts[counts > 0]
-        lists = to_lists(neighbours, counts), to_lists(cosines, counts)
-        return ids[rows], _enlarged(capacities[rows], links), np.zeros_like(links), *lists
+            wanted, needed = self._choose(cosines, capacities[rows], bars[rows])
+            found.append((rows, needed, wanted.sum(axis=1), ids[rows][wanted.nonzero()[1]], cosines[wanted]))
+        rows, needed, counts, neighbours, cosines = map(np.concatenate, zip(*found))
+        has_news = (counts > 0) | (needed > capacities[rows])
+        rows, needed, counts = rows[has_news], needed[has_news], counts[has_news]
+        return ids[rows], needed, np.zeros_like(counts), to_lists(neighbours, counts), to_lists(cosines, counts)
+
+    def _choose(self, cosines: np.ndarray, capacities: np.ndarray, bars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All links and the few nearest others that beat a list's `bar`; for crowded nodes, just a spanning forest."""
+        wanted = cosines >= self.descent.threshold
+        needed = _enlarged(capacities, wanted.sum(axis=1))
+        crowded = np.flatnonzero(needed > self.descent.most_room)
+        parents = _spanning_forest(wanted[np.ix_(crowded, crowded)])
+
+        onward, few = np.where(wanted, -np.inf, cosines), min(self.descent.neighbours, len(cosines))
+        members, nearest = np.arange(len(cosines))[:, None], np.argpartition(onward, -few)[:, -few:]
+        wanted[members, nearest] |= onward[members, nearest] > bars[:, None]
+        wanted[crowded] = False
+        wanted[crowded[parents >= 0], crowded[parents[parents >= 0]]] = True
+        return wanted, needed
 
     def merge(self, ids: pa.Array, capacities: pa.Array, known_links: pa.Array, *lists: pa.Array) -> tuple:
         """One list per node from its present list and all proposals, enlarged if it is saturated."""
@@ -210,7 +248,6 @@ class _Lists:
         kept = order[ranges(0, offered) < np.repeat(sizes, offered)]
         lists = to_lists(neighbours[kept], sizes), to_lists(cosines[kept], sizes)
         changed = links > np.maximum.reduceat(known_links, bounds[:-1])
-        changed |= capacity > np.minimum.reduceat(capacities, bounds[:-1])
         return ids.take(bounds[:-1]), capacity, links, *lists, changed
 
     def _room(self, capacity: np.ndarray, links: np.ndarray) -> np.ndarray:
@@ -219,3 +256,16 @@ class _Lists:
 
 def _enlarged(capacity: np.ndarray, links: np.ndarray) -> np.ndarray:
     return np.where(links >= capacity, LIST_GROWTH * links, capacity)
+
+
+def _spanning_forest(linked: np.ndarray) -> np.ndarray:
+    """Each node's parent in a breadth-first search from the first node of its component, which itself has -1."""
+    parents, unseen = np.full(len(linked), -1), linked.any(axis=1)
+    while unseen.any():
+        front = np.flatnonzero(unseen)[:1]
+        while len(front):
+            unseen[front] = False
+            reached = np.flatnonzero(linked[front].any(axis=0) & unseen)
+            parents[reached] = front[linked[np.ix_(front, reached)].argmax(axis=0)]
+            front = reached
+    return parents

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fitwright.llm.embedding_duplicates import embedding_duplicate_groups
-from fitwright.llm.nn_descent import Descent
+from fitwright.llm.nn_descent import Descent, threshold_graph
 from fitwright.sources.tables import small_table
 from tests.helpers import rows
 from tests.llm.plain import components
@@ -43,6 +43,26 @@ def test_a_group_made_of_tight_cliques_is_found_whole_in_one_attempt(spark):
     assert rows(found) == [(*row, 1.0) for row in brute_force(matrix)]
 
 
+def test_the_one_link_between_two_crowds_is_kept_and_so_is_that_of_an_outsider(spark):
+    random = np.random.default_rng(21)
+    angles = np.array([*[0.0] * 150, *[0.7] * 150, 0.2, 0.5, 0.9, 1.2])[:, None]
+    matrix = np.cos(angles) * np.eye(16)[0] + np.sin(angles) * np.eye(16)[1] + random.normal(0, 0.001, (304, 16))
+    expected = brute_force(matrix)
+    assert {row[2] for row in expected} == {0} and [row[1] for row in expected[300:]] == [151, 151, 151, 1]
+    found = embedding_duplicate_groups(small_table(spark, enumerate(matrix), SCHEMA))
+    assert rows(found) == [(*row, 1.0) for row in expected]
+
+
+def test_a_third_of_all_vectors_in_one_group_is_counted_without_listing_its_links(spark):
+    random = np.random.default_rng(22)
+    matrix = random.permutation(np.vstack([1 + random.normal(0, 0.2, (1500, 32)), random.standard_normal((3000, 32))]))
+    nodes = small_table(spark, enumerate(matrix), "id bigint, vector array<double>").selectExpr("*", "1L AS copies")
+    graph = threshold_graph(nodes, Descent(attempts=1))
+    expected = [(node, links, links) for node, links, *_ in brute_force(matrix) if links]
+    assert rows(graph.counts.table) == expected
+    assert graph.edges.count() < sum(row[1] for row in expected) / 20
+
+
 def test_joins_through_neighbours_make_up_for_poor_seeds_and_the_audit_is_true(spark):
     random = np.random.default_rng(15)
     matrix = random.standard_normal((1500, 4)) @ np.linalg.qr(random.standard_normal((24, 4)))[0].T
