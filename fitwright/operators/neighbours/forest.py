@@ -56,8 +56,10 @@ class Forest:
         `points` is a stored table of `point_id`, `point` and its hash `digest`.
         """
         lists = points.sparkSession.createDataFrame([], _FOUND)
-        radii = self._true_radii(points, k) if n_points else {}
-        for first in range(0, self.most_trees * bool(n_points), self.trees_at_once):
+        if not n_points:
+            return lists.select("point_id", F.inline("found"))
+        radii = self._true_radii(points, k)
+        for first in range(0, self.most_trees, self.trees_at_once):
             roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(first + n)) for n in range(self.trees_at_once)))
             cells = _small_cells(points.select(F.explode(roots).alias("cell"), "point_id", "digest", "point"), n_points)
             found = _per_group(cells, ["cell"], partial(_search_cell, self.leaf_points, k), _FOUND)
@@ -66,6 +68,8 @@ class Forest:
             log.info("%d trees give a recall of %.3f", first + self.trees_at_once, reached)
             if reached >= self.recall:
                 break
+        else:
+            log.warning("The forest has not reached a recall of %.3f with %d trees.", self.recall, self.most_trees)
         return lists.select("point_id", F.inline("found"))
 
     def _true_radii(self, points: DataFrame, k: int) -> dict[int, float]:

@@ -60,9 +60,9 @@ def _nearest_by_whole_numbers(points: Points, k: int) -> DataFrame:
         return nearest_points(points, k).withColumn("squared_distance", F.expr("bigint(squared_distance)"))
     places = points.table.select("point_id", F.col("point").cast("array<decimal(10)>"))
     squared = "aggregate(zip_with(here, there, (a, b) -> a - b), cast(0 AS decimal(38)), (s, d) -> s + d * d)"
+    nearest = checkpoint(nearest_points(points, k, tolerance=1e-12 * points.longest))
     return (
-        nearest_points(points, k, tolerance=1e-12 * points.longest)
-        .join(places.toDF("neighbour_id", "there").hint("merge"), "neighbour_id")
+        salted_join(nearest, places.toDF("neighbour_id", "there"), ["neighbour_id"], "inner", points.n_queries)
         .join(places.toDF("point_id", "here").hint("merge"), "point_id")
         .withColumn("exact", F.expr(squared))
         .withColumn("n_nearer", F.expr(strictly_nearer("exact")))

@@ -65,6 +65,20 @@ def test_whole_numbers_are_ranked_exactly_where_doubles_would_tie(spark):
     assert rows(knn_join(queries, candidates, ["x", "y"], "id", k=2)) == expected
 
 
+def test_a_far_whole_number_point_that_all_queries_share_is_joined_with_salt(spark, small_cells):
+    far = 2**31 - 1
+    queries = small_table(spark, [(y, far, y) for y in range(120)], "id int, x int, y int")
+    candidates = small_table(spark, [(7, 0, 0), (8, -9, 0)], "id int, x int, y int")
+    assert rows(knn_join(queries, candidates, ["x", "y"], "id", k=1)) == [(y, 7, far**2 + y**2, 1) for y in range(120)]
+
+
+def test_a_forest_that_ends_below_its_recall_says_so(spark, caplog):
+    points = np.random.default_rng(5).normal(size=(400, 12))
+    table = table_of(spark, pd.DataFrame({"id": range(len(points)), "vector": list(points)}))
+    approximate_neighbours(table, "vector", "id", 5, forest.Forest(leaf_points=20, trees_at_once=1, most_trees=1))
+    assert "has not reached a recall" in caplog.text
+
+
 def test_approximate_neighbours_keep_their_recall_and_order_copies_by_key(spark, small_cells):
     points = np.vstack([np.zeros((300, 12)), np.random.default_rng(4).normal(size=(900, 12))])
     table = table_of(spark, pd.DataFrame({"id": range(len(points)), "vector": list(points)}))
