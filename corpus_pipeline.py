@@ -12,7 +12,7 @@ from fitwright.llm.language import LanguageModel
 from fitwright.llm.mixing import cyclic_weights, mix_sources
 from fitwright.llm.near_duplicates import Similarity, drop_near_duplicates
 from fitwright.llm.piece_model import PieceModel
-from fitwright.llm.pieces import decode_pieces, encode_pieces
+from fitwright.llm.pieces import encode_and_verify
 from fitwright.llm.repeated_passages import remove_repeated_passages
 from fitwright.sources.outputs import JobOutput
 from fitwright.sources.tables import load_table
@@ -61,9 +61,7 @@ def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Repeated rows are all encoded. A null text has null ids, and counts as restored.
     """
-    model = PieceModel.load()
-    figures = {"n_pieces": F.array_size("piece_ids"), "restored": F.expr("decoded <=> text")}
-    return decode_pieces(encode_pieces(docs, model), model).withColumns(figures).drop("text", "decoded")
+    return encode_and_verify(docs, PieceModel.load()).drop("text")
 
 
 STAGES = [
