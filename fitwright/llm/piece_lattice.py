@@ -52,15 +52,18 @@ def build_automaton(scores: Mapping[str, float]) -> Automaton:
     return steps, failures, outputs
 
 
+def unknown_score(scores: Mapping[str, float]) -> float:
+    """The score that a unigram model gives a character that is no piece."""
+    return min(scores.values(), default=0) - _UNKNOWN_PENALTY
+
+
 class Segmenter:
     """The best cut of strings into pieces. A character that no piece covers is a piece of its own."""
 
     def __init__(self, scores: Mapping[str, float], automaton: Automaton, is_bpe: bool):
         self.scores, self.automaton = scores, automaton
-        self.unknown = 0.0 if is_bpe else min(scores.values(), default=0) - _UNKNOWN_PENALTY
+        self.unknown = 0.0 if is_bpe else unknown_score(scores)
         self.may_follow = lru_cache(REMEMBERED_PAIRS)(partial(_survives_merging, scores)) if is_bpe else lambda *_: True
-        # The last string cut, and at each of its positions the state, the best score and the last piece.
-        self.text, self.states, self.best, self.last = "", [0], [0.0], [""]
 
     @staticmethod
     def tables(scores: Mapping[str, float], is_bpe: bool) -> tuple[Mapping[str, float], Automaton, bool]:
@@ -68,27 +71,21 @@ class Segmenter:
         return scores, build_automaton(dict.fromkeys(scores, 0.0) if is_bpe else scores), is_bpe
 
     def cut(self, text: str) -> list[str]:
-        """Among equal scores, the longer last piece wins. The pass resumes where the string before differs."""
+        """Among equal scores, the longer last piece wins."""
         (steps, failures, outputs), may_follow, scores = self.automaton, self.may_follow, self.scores
-        states, best, last, shared = self.states, self.best, self.last, 0
-        for old, new in zip(self.text, text):
-            if old != new:
-                break
-            shared += 1
-        del states[shared + 1 :], best[shared + 1 :], last[shared + 1 :]
-        self.text, state = text, states[shared]
-        for char in text[shared:]:
+        state, best, last = 0, [0.0], [""]
+        for char in text:
             while state and char not in steps[state]:
                 state = failures[state]
             state = steps[state].get(char, 0)
-            output = outputs[state] if char in scores else (char, 1, self.unknown, outputs[state])
-            top, choice = -math.inf, char
+            output, top, choice = outputs[state], -math.inf, char
             while output:
                 piece, length, score, output = output
                 score += best[-length]
                 if score > top and may_follow(last[-length], piece):
                     top, choice = score, piece
-            states.append(state)
+            if char not in scores and best[-1] + self.unknown > top and may_follow(last[-1], char):
+                top, choice = best[-1] + self.unknown, char
             best.append(top)
             last.append(choice)
 

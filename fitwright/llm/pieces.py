@@ -1,21 +1,28 @@
 """SentencePiece encoding and decoding of whole columns. All of it is a projection without a shuffle."""
 
+import pickle
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import DataFrame
 
 from fitwright.functions.columns import as_column
 from fitwright.llm.arrays import bounds_of, from_binaries, to_binaries
 from fitwright.llm.batches import add_columns
+from fitwright.llm.piece_lanes import LaneSegmenter
 from fitwright.llm.piece_lattice import Segmenter
 from fitwright.llm.piece_model import Kind, PieceModel
 
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
-# A task remembers the ids of words until these take up so many bytes.
-REMEMBERED_BYTES = 8 * 2**20
+# Words of up to this many characters are cut side by side. Longer ones are too few for that to pay.
+LANE_CHARS = 48
+
+# In place of an id: a character that is no piece, and one at which no piece ends.
+_NO_PIECE, _INSIDE = -1, -2
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
@@ -55,22 +62,33 @@ def encode_and_verify(docs: DataFrame, model: PieceModel, text_column: str = "te
     return add_columns(docs, [as_column(text_column)], there_and_back, schema)
 
 
+@dataclass(frozen=True)
+class _WithItsClass:
+    """Arrives as the value itself. A plain broadcast would look for the value's class on the executors."""
+
+    value: object
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
 class _Encoder:
-    """Encodes batches. If no piece reaches across words, a task cuts a word only once."""
+    """Encodes batches. If no piece reaches across words, a batch's equal words are cut only once."""
 
     def __init__(self, context: SparkContext, model: PieceModel):
         ids = {piece.replace(SPACE_MARK, " "): number for piece, number in model.ids(Kind.NORMAL).items()}
         scores, byte_ids = {piece: model.scores[number] for piece, number in ids.items()}, model.ids(Kind.BYTE)
         self.ids, self.tables = context.broadcast(ids), context.broadcast(Segmenter.tables(scores, model.is_bpe))
-        self.byte_ids = [byte_ids[f"<0x{byte:02X}>"] for byte in range(256) if byte_ids]
+        lanes = LaneSegmenter(scores, model.is_bpe)
+        self.lanes = context.broadcast(_WithItsClass(lanes))
+        self.symbol_ids = np.array([*(ids.get(symbol, _NO_PIECE) for symbol in lanes.symbols), _NO_PIECE], np.int32)
+        self.byte_ids = np.array([byte_ids[f"<0x{byte:02X}>"] for byte in range(256) if byte_ids])
         self.unknown = model.kinds.index(Kind.UNKNOWN)
         self.by_words = " " in ids and not any(" " in piece.lstrip(" ") for piece in ids)
         self.prefix, self.squeeze_spaces = " " * model.dummy_prefix, model.squeeze_spaces
         self.segmenter = None
-        self.seen, self.seen_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        self.segmenter = self.segmenter or Segmenter(*self.tables.value)
         data, bounds = from_binaries(pa.array(map(self._prepared, texts.cast(pa.binary()).to_pylist()), pa.string()))
         is_space, is_edge = data == ord(" "), np.zeros(len(data) + 1, bool)
         is_edge[1:-1] = is_space[1:] & ~is_space[:-1] & self.by_words
@@ -81,16 +99,36 @@ class _Encoder:
         offsets = ids.offsets.to_numpy()[np.searchsorted(edges, bounds)]
         return pa.ListArray.from_arrays(offsets, ids.values, mask=texts.is_null())
 
-    def _words_ids(self, distinct: pa.Array) -> pa.Array:
-        places = pc.index_in(distinct, self.seen)
-        # In sorted order, the segmenter can reuse most of its pass over the word before.
-        new = distinct.filter(places.is_null()).sort()
-        new_ids = pa.array([self._ids(word.decode()) for word in new.to_pylist()], self.seen_ids.type)
-        places = pc.coalesce(places, pc.add(pc.index_in(distinct, new), len(self.seen)))
-        all_ids = pa.concat_arrays([self.seen_ids, new_ids])
-        if self.seen.nbytes + new.nbytes <= REMEMBERED_BYTES:
-            self.seen, self.seen_ids = pa.concat_arrays([self.seen, new]), all_ids
-        return all_ids.take(places)
+    def _words_ids(self, words: pa.Array) -> pa.Array:
+        text = from_binaries(words)[0].tobytes().decode()
+        chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        lengths = pc.utf8_length(words.view(pa.large_string())).to_numpy()
+        bounds, is_short = bounds_of(lengths), lengths <= LANE_CHARS
+        ending = np.full(len(chars), _INSIDE, np.int32)
+        places, symbols = self.lanes.value.cut(chars, bounds[:-1][is_short], lengths[is_short])
+        ending[places] = self.symbol_ids[symbols]
+        for start, end in zip(bounds[:-1][~is_short], bounds[1:][~is_short]):
+            self.segmenter = self.segmenter or Segmenter(*self.tables.value)
+            cut, ids = self.segmenter.cut(text[start:end]), self.ids.value
+            ending[start - 1 + np.cumsum(list(map(len, cut)))] = [ids.get(piece, _NO_PIECE) for piece in cut]
+        places = np.flatnonzero(ending != _INSIDE)
+        return self._with_fallback(ending[places], chars[places], np.searchsorted(places, bounds))
+
+    def _with_fallback(self, ids: np.ndarray, chars: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The words' lists of ids, with bytes or the unknown id for the characters that are no piece."""
+        missing, counts = ids == _NO_PIECE, np.ones(len(ids), np.int64)
+        if len(self.byte_ids):
+            text = chars[missing].tobytes().decode("utf-32-le").replace(" ", SPACE_MARK)
+            data = np.frombuffer(text.encode(), np.uint8)
+            counts[missing] = np.diff(np.flatnonzero(data & 0xC0 != 0x80), append=len(data))
+            fallback = self.byte_ids[data]
+        else:
+            counts[1:] = ~(missing[1:] & missing[:-1])
+            counts[bounds[:-1]] = 1
+            fallback = self.unknown
+        ids = np.repeat(ids, counts)
+        ids[ids == _NO_PIECE] = fallback
+        return pa.ListArray.from_arrays(bounds_of(counts)[bounds].astype(np.int32), ids)
 
     def _prepared(self, raw: bytes | None) -> str:
         text = (raw or b"").decode(errors="replace")
@@ -98,17 +136,6 @@ class _Encoder:
             text = " ".join(filter(None, text.split(" "))).rstrip(f" {SPACE_MARK}")
         return text and self.prefix + text.replace(SPACE_MARK, " ")
 
-    def _ids(self, word: str) -> tuple[int, ...]:
-        known, ids = self.ids.value, []
-        for piece in self.segmenter.cut(word):
-            if piece in known:
-                ids.append(known[piece])
-            elif self.byte_ids:
-                ids += [self.byte_ids[byte] for byte in piece.replace(" ", SPACE_MARK).encode()]
-            elif ids[-1:] != [self.unknown]:
-                ids.append(self.unknown)
-        return tuple(ids)
-
 
 class _Decoder:
     """Decodes batches by gathering the bytes of all their pieces at once."""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fitwright.llm import batches, cross_entropy, fixity, link_counts, nn_descent, pieces, stored, top_k
+from fitwright.llm import batches, cross_entropy, fixity, link_counts, nn_descent, piece_lanes, stored, top_k
 from fitwright.operators import joins
 
 
@@ -14,7 +14,7 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch, many_slices: None) -> None:
     monkeypatch.setattr(batches, "BATCH_BYTES", 4096)
     monkeypatch.setattr(cross_entropy, "TOKENS_PER_SHARD", 500)
     monkeypatch.setattr(cross_entropy, "CHUNKS_PER_POOL", 2)
-    monkeypatch.setattr(pieces, "REMEMBERED_BYTES", 10_000)
+    monkeypatch.setattr(piece_lanes, "PAIR_SLOT_BITS", 4)
     monkeypatch.setattr(top_k, "VALUES_PER_BLOCK", 1000)
     monkeypatch.setattr(nn_descent, "CELL_PART", 64)
     monkeypatch.setattr(link_counts, "TILE_SIDE", 64)

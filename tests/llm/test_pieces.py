@@ -2,11 +2,14 @@ import os
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from fitwright.llm.arrays import bounds_of
+from fitwright.llm.piece_lanes import LaneSegmenter
 from fitwright.llm.piece_lattice import Segmenter
 from fitwright.llm.piece_model import Kind, PieceModel
 from fitwright.llm.pieces import decode_pieces, encode_and_verify, encode_pieces
@@ -47,10 +50,25 @@ def test_viterbi_gives_what_merging_gives(scores, text):
     while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]:
         at = min(merges)[1]
         parts[at : at + 2] = ["".join(parts[at : at + 2])]
-    segmenter = Segmenter(*Segmenter.tables({"a": -9, "b": -9} | scores, is_bpe=True))
-    assert segmenter.cut(text) == parts
-    segmenter.cut(text[: len(text) // 2] + "ab")
-    assert segmenter.cut(text) == parts
+    assert Segmenter(*Segmenter.tables({"a": -9, "b": -9} | scores, is_bpe=True)).cut(text) == parts
+
+
+@pytest.mark.parametrize("is_bpe", [False, True])
+@settings(deadline=None, max_examples=200)
+@given(
+    longer=st.dictionaries(st.text("aabbc", min_size=2, max_size=4), st.integers(-5, -1)),
+    words=st.lists(st.text("aaabbbcd", min_size=1, max_size=14), max_size=6),
+)
+@example(longer={"bc": -1, "cb": -1}, words=["cbc"])
+def test_lanes_cut_every_word_as_a_pass_of_its_own_does(is_bpe, longer, words):
+    # "c" occurs only inside pieces and "d" in none.
+    scores = {"a": -6, "b": -6} | longer
+    text, lengths = "".join(words), np.array(list(map(len, words)), int)
+    lanes, single = LaneSegmenter(scores, is_bpe), Segmenter(*Segmenter.tables(scores, is_bpe))
+    ends, symbols = lanes.cut(np.array(list(map(ord, text)), np.uint32), bounds_of(lengths)[:-1], lengths)
+    found = [text[end] if symbol == lanes.stranger else lanes.symbols[symbol] for end, symbol in zip(ends, symbols)]
+    assert found == [piece for word in words for piece in single.cut(word)]
+    assert (ends + 1).tolist() == np.cumsum(list(map(len, found))).tolist()
 
 
 @pytest.mark.parametrize("change", [b"", NO_PREFIX, SQUEEZED])
@@ -58,6 +76,7 @@ def test_ids_and_texts_equal_the_librarys(spark, as_if_large, model_file, change
     library, model = SentencePieceProcessor(model_proto=model_file + change), PieceModel.parse(model_file + change)
     draw = random.Random(13)
     texts = [*ODD_TEXTS, "<s> <0x41>", "a▁b ▁", " " * 37 + "x" + " " * 5, "a" * 50_001, "international " * 20_000]
+    texts += ["🏠é\n" * length for length in (15, 16, 17)]
     texts += ["".join(draw.choices(model.pieces[259:], k=30)).replace("▁", " ") for _ in range(300)]
     for _, text, ids, decoded in decode_pieces(encode_pieces(documents(spark, texts), model), model).collect():
         assert ids == (None if text is None else library.encode(text))
