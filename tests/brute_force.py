@@ -46,6 +46,23 @@ def best_within_ss(points: np.ndarray, k: int, starts: int) -> float:
     return min(within_ss(points, clusters) for clusters in tries)
 
 
+def best_within_ss_of_copies(points: np.ndarray, k: int, starts: int, iterations: int = 20) -> float:
+    """Like `best_within_ss`, but equal rows move as one, which makes many starts on many rows affordable."""
+    random, best = np.random.default_rng(0), np.inf
+    distinct, copies = np.unique(points, axis=0, return_counts=True)
+    for _ in range(starts):
+        centres = random.choice(points, k, replace=False)
+        for _ in range(iterations):
+            nearest = ((distinct[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            members = (nearest == np.arange(k)[:, None]) * copies
+            sizes = members.sum(axis=1, keepdims=True)
+            before, centres = centres, np.where(sizes > 0, members @ distinct / sizes.clip(1), centres)
+            if (before == centres).all():
+                break
+        best = min(best, copies @ ((distinct - centres[nearest]) ** 2).sum(axis=1))
+    return best
+
+
 def bayes_posterior(features: pd.DataFrame, actual: pd.Series, in_train: pd.Series, normal=()) -> pd.Series:
     joint = {}
     for label in (False, True):

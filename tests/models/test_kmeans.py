@@ -21,6 +21,15 @@ def test_ten_far_rows_among_many_get_centres_of_their_own(spark):
         assert fit.within_ss.sum() <= 1.01 * min(best, brute_force.best_within_ss(points, k, starts=3))
 
 
+def test_every_k_is_within_three_percent_of_a_thousand_random_starts(spark):
+    random = np.random.default_rng(19)
+    points = np.round(random.normal(size=(16_000, 2)) + 3 * random.integers(1, 3, size=(16_000, 1)))
+    points[random.choice(len(points), 10, replace=False)] *= 10
+    table = table_of(spark, pd.DataFrame(points, columns=["x", "y"]).reset_index())
+    for k, fit in kmeans.kmeans_fit(table, ["x", "y"], "index").items():
+        assert fit.within_ss.sum() <= 1.03 * brute_force.best_within_ss_of_copies(points, k, starts=1000)
+
+
 def test_clusters_are_found_despite_a_flood_of_copies(spark):
     random = np.random.default_rng(9)
     truth = np.repeat([0, 1, 2], 2000)
