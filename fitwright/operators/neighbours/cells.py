@@ -1,6 +1,7 @@
 """A division of space into equally full boxes, by which points are sent to tasks."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -27,23 +28,27 @@ class Cells:
     @classmethod
     def fit(cls, sample: np.ndarray, depth: int) -> Self:
         """Halve the sample `depth` times, each time across the widest spread of every box."""
-        width = sample.shape[1]
         centred = sample - sample.mean(axis=0)
         centred /= np.abs(centred).max() or 1.0
         rotation = np.linalg.eigh(centred.T @ centred).eigenvectors
-        boxes = _rotate(sample[: len(sample) >> depth << depth], rotation)[np.newaxis]
-        lows, highs = np.full((1, width), -np.inf), np.full((1, width), np.inf)
-        nodes = [(np.zeros(1, int), *np.zeros((3, 1)))]
-        for _ in range(depth):
-            box, half = np.arange(len(boxes)), boxes.shape[1] // 2
-            axis = boxes.var(axis=1).argmax(axis=1)
-            boxes = boxes[box[:, np.newaxis], boxes[box, :, axis].argsort(axis=1)]
-            cut = (boxes[box, half - 1, axis] + boxes[box, half, axis]) / 2
-            nodes.append((axis, cut, lows[box, axis], highs[box, axis]))
-            boxes = boxes.reshape(-1, half, width)
-            lows, highs = lows.repeat(2, axis=0), highs.repeat(2, axis=0)
-            highs[2 * box, axis] = lows[2 * box + 1, axis] = cut
-        return cls(depth, rotation, *map(np.concatenate, zip(*nodes)))
+        unbounded = np.full((1, len(rotation)), np.inf)
+        return cls(depth, rotation, *_halve(_rotate(sample, rotation), depth, -unbounded, unbounded))
+
+    def subtree(self, cell: int, sample: np.ndarray, depth: int) -> np.ndarray:
+        """The axes, cuts and extents that halve one cell `depth` more times, by a sample of its own points."""
+        lows, highs = np.full((1, len(self.rotation)), -np.inf), np.full((1, len(self.rotation)), np.inf)
+        for level in reversed(range(self.depth)):
+            node, is_upper = divmod((len(self) + cell) >> level, 2)
+            (lows if is_upper else highs)[0, self.axis[node]] = self.cut[node]
+        turned = _rotate(sample, self.rotation) if len(sample) else np.clip(0.0, lows, highs)
+        return np.array(_halve(turned[np.arange(max(len(turned), 2**depth)) % len(turned)], depth, lows, highs))
+
+    def deepened(self, subtrees: Mapping[int, np.ndarray], depth: int) -> Self:
+        """This tree with a `subtree` of that depth in place of every cell. Cells that had no sample may lack one."""
+        parts = [subtrees[cell] if cell in subtrees else self.subtree(cell, [], depth) for cell in range(len(self))]
+        levels = (part[:, 2**level : 2 ** (level + 1)] for level in range(depth) for part in parts)
+        axis, cut, low, high = np.hstack([np.array([self.axis, self.cut, self.low, self.high]), *levels])
+        return replace(self, depth=self.depth + depth, axis=axis.astype(int), cut=cut, low=low, high=high)
 
     def __len__(self) -> int:
         return 2**self.depth
@@ -81,6 +86,22 @@ class Cells:
         return row[away], node[away] - len(self), at_least.clip(0)
 
 
+def _halve(turned: np.ndarray, depth: int, lows: np.ndarray, highs: np.ndarray) -> list[np.ndarray]:
+    """The axis, cut and extent of every node of a tree over rotated points in the box `lows` to `highs`."""
+    boxes = turned[np.newaxis, : len(turned) >> depth << depth]
+    nodes = [(np.zeros(1, int), *np.zeros((3, 1)))]
+    for _ in range(depth):
+        box, half = np.arange(len(boxes)), boxes.shape[1] // 2
+        axis = boxes.var(axis=1).argmax(axis=1)
+        boxes = boxes[box[:, np.newaxis], boxes[box, :, axis].argsort(axis=1)]
+        cut = (boxes[box, half - 1, axis] + boxes[box, half, axis]) / 2
+        nodes.append((axis, cut, lows[box, axis], highs[box, axis]))
+        boxes = boxes.reshape(-1, half, turned.shape[1])
+        lows, highs = lows.repeat(2, axis=0), highs.repeat(2, axis=0)
+        highs[2 * box, axis] = lows[2 * box + 1, axis] = cut
+    return list(map(np.concatenate, zip(*nodes)))
+
+
 def _rotate(points: np.ndarray, rotation: np.ndarray) -> np.ndarray:
     """A matrix product without BLAS, whose last digits can depend on the other rows in a batch."""
     return sum(points[:, [axis]] * rotation[axis] for axis in range(len(rotation)))

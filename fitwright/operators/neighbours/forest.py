@@ -1,8 +1,10 @@
 """Approximate nearest neighbours from a forest of random-projection trees (Dasgupta and Freund 2008).
 
-A tree halves the points along random directions of large spread until its leaves are small, and points
-are compared only within a leaf. So a tree costs every point the same number of distances at any size.
-Trees are added until the recall, measured against the true neighbours of a few probes, is met.
+A tree halves the points along random directions of large spread until each cell fits into a task. That
+task divides its cell into small leaves in several ways, compares points within the leaves, and then
+tries the neighbours of their neighbours (Dong et al. 2011). So a tree costs every point one shuffle and
+the same number of distances at any size, and loses little but the neighbours in other cells. Trees are
+added until the recall, measured against the true neighbours of a few probes, is met.
 
 No tree is ever held in one place. A cell that is too large for one task is dealt into parts, each of
 which gets the same few guide points, and so cuts its share of the cell along the same planes.
@@ -29,6 +31,8 @@ GUIDE_POINTS = 8192
 HALVINGS_AT_ONCE = 7
 
 _DIRECTION_POINTS = 256
+_JOINED_NEIGHBOURS = 10
+_VALUES_AT_ONCE = 2**17
 _PLACED = "cell bigint, point_id bigint, digest bigint, point array<double>"
 _FOUND = "point_id bigint, found array<struct<distance: double, neighbour_id: bigint>>"
 
@@ -37,16 +41,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees with leaves of at most `leaf_points` are grown `trees_at_once` at a time, up to `most_trees`.
+    """Trees are grown `trees_at_once` at a time, up to `most_trees`.
 
+    Each cell gets `divisions` into leaves of at most `leaf_points`, and `joins` of neighbours' neighbours.
     Growing ends when the share `recall` of the true neighbours of `probes` points is found. The probes
     only decide how long to go on: every point is in every tree.
     """
 
     recall: float = 0.94
     probes: int = 500
-    leaf_points: int = 1024
-    trees_at_once: int = 4
+    leaf_points: int = 512
+    divisions: int = 5
+    joins: int = 1
+    trees_at_once: int = 2
     most_trees: int = 256
     seed: int = 0
 
@@ -62,7 +69,7 @@ class Forest:
         for first in range(0, self.most_trees, self.trees_at_once):
             roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(first + n)) for n in range(self.trees_at_once)))
             cells = _small_cells(points.select(F.explode(roots).alias("cell"), "point_id", "digest", "point"), n_points)
-            found = _per_group(cells, ["cell"], partial(_search_cell, self.leaf_points, k), _FOUND)
+            found = _per_group(cells, ["cell"], partial(_search_cell, self, k), _FOUND)
             lists = checkpoint(_merged(found.union(lists) if first else found, k))
             reached = _recall(lists, radii, min(k, n_points))
             log.info("%d trees give a recall of %.3f", first + self.trees_at_once, reached)
@@ -80,7 +87,10 @@ class Forest:
         def smallest(*distances: np.ndarray) -> np.ndarray:
             return np.sort(np.hstack(distances), axis=1)[:, :k]
 
-        nearest = Blocks(points.select("point")).fold(lambda block: _nearest(places, block, k)[1], smallest)
+        def in_block(block: np.ndarray) -> np.ndarray:
+            return _distances(places, block[_nearest(places, block, k)])
+
+        nearest = Blocks(points.select("point")).fold(in_block, smallest)
         return dict(zip(probes["point_id"].to_pylist(), nearest.max(axis=1)))
 
 
@@ -111,31 +121,52 @@ def _cut_part(task_points: int, part: pa.Table) -> pa.Table:
     # Aiming at half of a task leaves room for the error of medians that come from the guides.
     halvings = min(math.ceil(math.log2(2 * part["count"][0].as_py() / task_points)), HALVINGS_AT_ONCE)
     cells = np.empty(len(part), np.int64)
-    for name, rows in _leaves(part, part["is_guide"].to_numpy(), halvings):
+    points, is_guide = vectors_to_matrix(part["point"]), part["is_guide"].to_numpy()
+    for name, rows in _leaves(points, part["cell"][0].as_py(), is_guide, halvings):
         cells[rows] = name
     return part.select(["point_id", "digest", "point"]).add_column(0, "cell", [cells]).filter(part["is_own"])
 
 
-def _search_cell(leaf_points: int, k: int, cell: pa.Table) -> pa.Table:
-    cell = cell.sort_by("digest")
-    points, ids, found = vectors_to_matrix(cell["point"]), cell["point_id"].to_numpy(), []
-    halvings = math.ceil(math.log2(len(cell) / max(leaf_points, 2 * k)))
-    for _, rows in _leaves(cell, np.ones(len(cell), bool), halvings):
-        nearest, distances = _nearest(points[rows], points[rows], k)
-        neighbours = ids[rows][nearest]
-        pairs = pa.StructArray.from_arrays([distances.ravel(), neighbours.ravel()], ["distance", "neighbour_id"])
-        lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * nearest.shape[1], pairs)
-        found.append(pa.table({"point_id": ids[rows], "found": lists}))
-    return pa.concat_tables(found)
-
-
-def _leaves(cell: pa.Table, is_guide: np.ndarray, halvings: int) -> Iterator[tuple[int, np.ndarray]]:
+def _search_cell(forest: Forest, k: int, cell: pa.Table) -> pa.Table:
+    cell, k = cell.sort_by("digest"), min(k, len(cell))
+    points, ids, name = vectors_to_matrix(cell["point"]), cell["point_id"].to_numpy(), cell["cell"][0].as_py()
+    halvings = math.ceil(math.log2(len(cell) / max(forest.leaf_points, 2 * k)))
+    met = np.hstack([_nearest_in_leaves(points, name + number, halvings, k) for number in range(forest.divisions)])
+    nearest, distances = _closest(points, met, k, 0)
+    for _ in range(forest.joins):
+        nearest, distances = _closest(points, nearest, k, _JOINED_NEIGHBOURS)
+    pairs = pa.StructArray.from_arrays([distances.ravel(), ids[nearest].ravel()], ["distance", "neighbour_id"])
+    offsets = np.arange(len(ids) + 1, dtype=np.int32) * k
+    return pa.table({"point_id": ids, "found": pa.ListArray.from_arrays(offsets, pairs)})
+
+
+def _nearest_in_leaves(points: np.ndarray, name: int, halvings: int, k: int) -> np.ndarray:
+    nearest = np.empty((len(points), k), np.int32)
+    for _, rows in _leaves(points, name, np.ones(len(points), bool), halvings):
+        nearest[rows] = rows[_nearest(points[rows], points[rows], k)]
+    return nearest
+
+
+def _closest(points: np.ndarray, lists: np.ndarray, k: int, joined: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's k nearest in order, with distances, among its list and those of `joined` entries after itself."""
+    nearest, distances = np.empty((len(points), k), np.int32), np.empty((len(points), k))
+    strips = min(lists.size * (joined + 1) * points.shape[1] // _VALUES_AT_ONCE + 1, len(points))
+    for rows in np.array_split(np.arange(len(points)), strips):
+        tried = np.sort(lists[np.column_stack([rows, lists[rows, 1 : joined + 1]])].reshape(len(rows), -1))
+        measured = _distances(points[rows], points.take(tried, axis=0))
+        # Repeats sort last, even behind distances that overflow.
+        measured[:, 1:][tried[:, 1:] == tried[:, :-1]] = np.nan
+        best = np.arange(len(rows))[:, np.newaxis], measured.argsort(axis=1)[:, :k]
+        nearest[rows], distances[rows] = tried[best], measured[best]
+    return nearest, distances
+
+
+def _leaves(points: np.ndarray, name: int, is_guide: np.ndarray, halvings: int) -> Iterator[tuple[int, np.ndarray]]:
     """The name and the rows of every leaf. Planes depend on the cell's name and its guides alone.
 
     The rows are sorted by digest, so their positions settle ties alike in every part of a cell.
     """
-    points = vectors_to_matrix(cell["point"])
-    waiting = [(cell["cell"][0].as_py() % 2**63, np.arange(len(cell)), halvings)]
+    waiting = [(name % 2**63, np.arange(len(points)), halvings)]
     while waiting:
         name, rows, left = waiting.pop()
         guides = np.flatnonzero(is_guide[rows])
@@ -158,13 +189,17 @@ def _direction(sample: np.ndarray, random: np.random.Generator) -> np.ndarray:
     return centred @ (random.standard_normal(len(sample)) @ centred) @ centred
 
 
-def _nearest(queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's k nearest candidates by a matrix product, and their distances measured exactly."""
+def _nearest(queries: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
+    """Each query's k nearest candidates by a matrix product."""
     origin, k = np.median(candidates[:_DIRECTION_POINTS], axis=0), min(k, len(candidates))
     centred = candidates - origin
     rough = (centred**2).sum(axis=1) - 2 * (queries - origin) @ centred.T
-    nearest = np.argpartition(rough, k - 1, axis=1)[:, :k]
-    return nearest, np.sqrt(((candidates[nearest] - queries[:, np.newaxis]) ** 2).sum(axis=2))
+    return np.argpartition(rough, k - 1, axis=1)[:, :k]
+
+
+def _distances(queries: np.ndarray, own_candidates: np.ndarray) -> np.ndarray:
+    gaps = own_candidates - queries[:, np.newaxis]
+    return np.sqrt(np.einsum("ijk,ijk->ij", gaps, gaps))
 
 
 def _merged(lists: DataFrame, k: int) -> DataFrame:

@@ -34,6 +34,8 @@ POINT_KEY = ("digest", "point", "fold", "label")
 SMALLEST_CELL = 512
 LARGEST_CELL = 32_768
 MAX_DEPTH = 17
+# So many levels are cut by one small sample. Tasks cut each of those cells further by its own points.
+TOP_DEPTH = 6
 CANDIDATES_PER_SHARD = 1_000_000
 QUERIES_PER_LANE = 200_000
 _FEWEST_CELLS = 8
@@ -115,18 +117,39 @@ def nearest_points(points: Points, k: int, tolerance: float = 0.0) -> DataFrame:
     return _ranked(found, k, tolerance, longest)
 
 
-def _sampled_matrix(points: DataFrame, n_points: int, size: int) -> np.ndarray:
+def _sampled(points: DataFrame, n_points: int, size: int) -> DataFrame:
     """About `size` of the points, the same ones on every run. They only guide the search."""
-    sample = points.where(F.pmod("digest", n_points) < size).select("point", "digest")
-    return vectors_to_matrix(sample.toArrow().sort_by("digest")["point"])
+    return points.where(F.pmod("digest", n_points) < size).select("point", "digest")
+
+
+def _in_order(sample: pa.Table) -> np.ndarray:
+    return vectors_to_matrix(sample.sort_by("digest")["point"])
 
 
 def _fit_cells(candidates: DataFrame, n_candidates: int) -> Cells:
     wanted = max(math.ceil(n_candidates / LARGEST_CELL), _FEWEST_CELLS)
     affordable = max(1, n_candidates // SMALLEST_CELL)
     depth = min((wanted - 1).bit_length(), affordable.bit_length() - 1, MAX_DEPTH)
-    size = max(_SAMPLE_SIZE, _SAMPLED_PER_CELL * 2**depth)
-    return Cells.fit(_sampled_matrix(candidates, n_candidates, size), depth)
+    top = Cells.fit(_in_order(_sampled(candidates, n_candidates, _SAMPLE_SIZE).toArrow()), min(depth, TOP_DEPTH))
+    if depth == top.depth:
+        return top
+    return _deepened(top, _sampled(candidates, n_candidates, _SAMPLED_PER_CELL * 2**depth), depth - top.depth)
+
+
+def _deepened(top: Cells, guides: DataFrame, depth: int) -> Cells:
+    """Halve every cell `depth` more times in a task of its own. Only the cuts are collected."""
+
+    def place(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("cell", pa.array(top.home(vectors_to_matrix(batch["point"])), pa.int32()))
+
+    def divide(own: pa.Table) -> pa.Table:
+        cell = own["cell"][0].as_py()
+        return pa.table({"cell": [cell], "nodes": [top.subtree(cell, _in_order(own), depth).ravel()]})
+
+    placed = guides.mapInArrow(place, guides.schema.toNullable().add("cell", "integer"))
+    divided = apply_per_task(placed, "cell", len(top), divide, "cell bigint, nodes array<double>")
+    return top.deepened({cell: np.reshape(nodes, (-1, 2**depth)) for cell, nodes in divided.collect()}, depth)
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,6 +39,7 @@ def small_cells(monkeypatch):
     for setting in ("SMALLEST_CELL", "LARGEST_CELL", "QUERIES_PER_LANE"):
         monkeypatch.setattr(search, setting, 32)
     monkeypatch.setattr(search, "MAX_DEPTH", 3)
+    monkeypatch.setattr(search, "TOP_DEPTH", 1)
     monkeypatch.setattr(search, "CANDIDATES_PER_SHARD", 48)
     monkeypatch.setattr(cell_search, "LEAF_POINTS", 8)
     monkeypatch.setattr(forest, "TASK_POINTS", 200)
@@ -90,10 +92,32 @@ def test_approximate_neighbours_keep_their_recall_and_order_copies_by_key(spark,
     assert np.mean((found[:, :, 3] <= fifth + 1e-12)[300:]) >= 0.93
 
 
+def test_neighbours_of_neighbours_raise_the_recall_within_a_cell():
+    points = np.random.default_rng(6).normal(size=(2000, 10))
+    cell = pa.table({"cell": [7] * 2000, "point_id": range(2000), "digest": range(2000), "point": list(points)})
+    true, recalls = brute_force.distances(points, points).argsort(axis=1)[:, :12], []
+    for joined in (0, 1):
+        lists = forest._search_cell(forest.Forest(leaf_points=64, divisions=3, joins=joined), 12, cell)["found"]
+        found = [{pair["neighbour_id"] for pair in own} for own in lists.to_pylist()]
+        assert set(map(len, found)) == {12}
+        recalls.append(np.mean([len(own.intersection(best)) / 12 for own, best in zip(found, true)]))
+    assert recalls[1] > recalls[0] + 0.15
+
+
+def test_cells_that_are_deepened_one_by_one_equal_those_fitted_at_once():
+    points = np.random.default_rng(7).normal(size=(256, 3))
+    top, whole = Cells.fit(points, depth=2), Cells.fit(points, depth=5)
+    deep = top.deepened({cell: top.subtree(cell, points[top.home(points) == cell], 3) for cell in range(4)}, 3)
+    np.testing.assert_equal(vars(deep), vars(whole))
+
+
+@pytest.mark.parametrize("more_depth", [0, 2])
 @settings(deadline=None)
 @given(arrays(float, (32, 3), elements=st.integers(-4, 4).map(float) | st.floats(-1e6, 1e6)), st.floats(0, 10))
-def test_a_radius_reaches_the_cell_of_every_point_inside_it(points, radius):
-    cells = Cells.fit(points, depth=3)
+def test_a_radius_reaches_the_cell_of_every_point_inside_it(more_depth, points, radius):
+    top = Cells.fit(points, depth=3)
+    sampled = {cell: top.subtree(cell, points[top.home(points) == cell][1:], more_depth) for cell in range(6)}
+    cells = top.deepened(sampled, more_depth)
     home = cells.home(points)
     reached = {*enumerate(home), *zip(*cells.others_within(points, np.full(len(points), radius))[:2])}
     assert {(i, home[j]) for i, j in np.argwhere(brute_force.distances(points, points) <= radius)} <= reached
