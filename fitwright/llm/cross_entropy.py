@@ -3,15 +3,16 @@
 A target and a background n-gram model have the same order, smoothing and vocabulary, so their
 losses on a token can be subtracted. Both are counted exactly over all of their documents.
 
-The n-gram counts grow with the corpus and are never collected or broadcast. The corpus is stored as
-chunks of token ids. Each chunk sends its distinct n-grams with their counts to shards; each shard
-adds them up and answers every chunk with the totals; each chunk then scores its own tokens. However
-frequent an n-gram is, a chunk sends it once, and very many chunks pool their requests first.
+The vocabulary and the n-gram counts grow with the corpus and are never collected or broadcast. The corpus
+is stored as chunks, which ask shards twice. First each chunk sends its distinct words with their counts, and
+is answered with their ids in the vocabulary. Then it sends its distinct n-grams of these ids, is answered with
+their totals, and scores its own tokens. However frequent a word or n-gram is, a chunk sends it once, and very
+many chunks pool their requests first. A key is a column of several integers, so ids may be of any size.
 """
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import as_column
-from fitwright.llm.arrays import bounds_of, owners, run_bounds, scramble, to_lists
-from fitwright.llm.batches import map_batches, map_groups
+from fitwright.llm.arrays import bounds_of, chain_hashes, from_lists, owners, ranges, run_bounds, to_lists
+from fitwright.llm.batches import Task, map_batches, map_groups
 from fitwright.llm.packing import pack, pack_ascending, unpack, unpack_ascending
 from fitwright.llm.stored import store
 from fitwright.llm.words import Words
@@ -29,14 +30,14 @@ from fitwright.llm.words import Words
 TOKENS_PER_SHARD = 2**20
 CHUNKS_PER_POOL = 2**16
 
-# Three token ids fit into one 64-bit key. Id 0 is unused, which keeps n-grams of different lengths apart.
-_ID_BITS = 21
+# Id 0 is unused, which keeps n-grams of different lengths apart.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-MAX_VOCABULARY = 2**_ID_BITS - _FIRST_WORD
+# The key of a word is its hash in two parts, the lower of which packs into four bytes.
+_LOWER_HASH = np.uint64(2**28)
 
-_CHUNKS = "ids array<bigint>, in_target array<boolean>, tokens binary, target bigint, background bigint"
-_REQUESTS = "shard bigint, chunk bigint, keys binary, target binary, background binary"
-_ANSWERS = "chunk bigint, shard bigint, target binary, background binary"
+_TEXTS = "ids array<bigint>, in_target array<boolean>, tokens binary"
+_SPLIT = f"{_TEXTS}, words array<bigint>, times binary, target bigint, background bigint"
+_REQUEST = "shard bigint, chunk bigint, heads binary, tails binary"
 _LOSSES = "id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -44,19 +45,18 @@ _LOSSES = "id bigint, n_tokens bigint, target_loss double, background_loss doubl
 class NgramSettings:
     """What both models share.
 
-    The vocabulary holds the words that the target has at least `min_count` times, and all others are
-    one unknown word. If more than `vocabulary_size` words qualify, the count is raised until they fit.
+    The vocabulary holds every word that occurs at least `min_count` times in all documents together,
+    however many there are. All others are one unknown word.
     The probability of word w after history h is `(count(h w) + prior * p) / (count(h) + prior)`, with p
     that after the next shorter history. Single words are add-one smoothed.
     """
 
     order: int = 2
     min_count: int = 2
-    vocabulary_size: int = MAX_VOCABULARY
     prior: float = 500.0
 
     def __post_init__(self) -> None:
-        if not (1 <= self.order <= 3 and self.vocabulary_size <= MAX_VOCABULARY and self.prior > 0):
+        if not (1 <= self.order <= 3 and self.prior > 0):
             raise ValueError(f"Not a usable model: {self}")
 
 
@@ -75,53 +75,86 @@ def cross_entropy_difference(
 
     Tokens are the words with A-Z lower-cased, and an end mark. A text that is null or has no words has
     no tokens and null scores. Repeated rows count again and score alike, and ids are only passed on,
-    null ones too. Without a target every word is unknown. An empty table gives no rows.
+    null ones too. Without a target its model finds all tokens equally likely. An empty table gives no rows.
     """
     flag = F.coalesce(in_target, F.lit(False))
     rows = docs.select(as_column(id_column).cast("bigint"), flag, as_column(text_column)).toDF("id", "target", "text")
-    words, word_ids = _vocabulary(rows.where("target").select("text"), settings)
-    shared = docs.sparkSession.sparkContext.broadcast((words, word_ids))
-    encoded = map_batches(rows, lambda *columns: _encode(*shared.value, *columns), _CHUNKS)
-    chunks = store(encoded.select(F.monotonically_increasing_id().alias("chunk"), "*"))
-    sizes = chunks.selectExpr("count(*) AS chunks", "sum(target) AS target", "sum(background) AS background").first()
-    shards = math.ceil((sizes.background or 1) / TOKENS_PER_SHARD)
-
-    requests = map_batches(chunks.select("chunk", "in_target", "tokens"), partial(_ask, settings, shards), _REQUESTS)
-    answers = store(_answers(requests, sizes.chunks))
-    scorer = _Scorer(settings, shards, len(words) + _FIRST_WORD - 1, sizes.asDict())
+    split = store(map_batches(rows, _split, _SPLIT).select(F.monotonically_increasing_id().alias("chunk"), "*"))
+    sizes = split.selectExpr(
+        "count(*) AS chunks", "sum(size(words)) AS words", "sum(target) AS target", "sum(background) AS background"
+    ).first()
+    word_shards, shards = (math.ceil((size or 1) / TOKENS_PER_SHARD) for size in (sizes.words, sizes.background))
+    chunks, vocabulary_size = _encode(split, sizes.chunks, word_shards, settings.min_count)
+
+    ask, schema = partial(_ask_for_grams, settings.order, shards), f"{_REQUEST}, target binary, background binary"
+    requests = map_batches(chunks.select("chunk", "in_target", "tokens"), ask, schema)
+    answers = store(_answers(requests, sizes.chunks, _add_up))
+    scorer = _Scorer(settings, shards, vocabulary_size + _FIRST_WORD - 1, sizes.asDict())
     answered = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
     losses = answered.applyInArrow(lambda chunk, totals: scorer.losses(chunk, totals), _LOSSES)
     return losses.withColumn("score", F.expr("target_loss - background_loss")).withColumnRenamed("id", id_column)
 
 
-def _vocabulary(texts: DataFrame, settings: NgramSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the vocabulary's words, and their ids. Frequent words get low ones, which pack small."""
+def _split(ids: pa.Array, in_target: pa.Array, texts: pa.Array) -> tuple:
+    """A batch as one chunk that numbers its own words, from the most frequent. A boundary token follows each text."""
+    words = Words.of(pc.ascii_lower(texts))
+    hashes, which, times = np.unique(words.hashes().view(np.int64), return_inverse=True, return_counts=True)
+    ranked = np.argsort(-times, kind="stable")
+    tokens = np.insert(_FIRST_WORD + np.argsort(ranked)[which], words.bounds[1:], _BOUNDARY)
+    lengths = words.counts + (words.counts > 0)
+    sizes = [lengths @ in_target.to_numpy(zero_copy_only=False)], [lengths.sum()]
+    own_words = to_lists(hashes[ranked], [len(hashes)]), _pack_whole(times[ranked])
+    return to_lists(ids, [len(ids)]), to_lists(in_target, [len(ids)]), _pack_whole(tokens), *own_words, *sizes
 
-    def count(batch: pa.Array) -> tuple:
-        return np.unique(Words.of(pc.ascii_lower(batch)).hashes().view(np.int64), return_counts=True)
 
-    counts = map_batches(texts, count, "word bigint, times bigint").groupBy("word").agg(F.sum("times").alias("times"))
-    counts = store(counts.where(F.col("times") >= settings.min_count))
-    # N tokens allow at most sqrt(2 N) different counts.
-    spectrum = sorted(counts.groupBy("times").count().collect(), reverse=True)
-    sizes = np.cumsum([words for _, words in spectrum])
-    too_rare = max((times for (times, _), size in zip(spectrum, sizes) if size > settings.vocabulary_size), default=0)
-    kept = counts.where(F.col("times") > too_rare).toArrow().sort_by("word")
-    ranks = np.argsort(np.argsort(-kept["times"].to_numpy(), kind="stable"))
-    return kept["word"].to_numpy(), (_FIRST_WORD + ranks).astype(np.int32)
+def _pack_whole(values: np.ndarray) -> pa.Array:
+    return pack(values, bounds_of([len(values)])).cast(pa.binary())
 
 
-def _encode(vocabulary: np.ndarray, word_ids: np.ndarray, ids: pa.Array, in_target: pa.Array, texts: pa.Array) -> tuple:
-    """A batch as one chunk, in which a boundary token follows each text."""
-    words = Words.of(pc.ascii_lower(texts))
-    distinct, which = np.unique(words.hashes().view(np.int64), return_inverse=True)
-    distinct_ids, places = np.full(len(distinct), _UNKNOWN), np.searchsorted(vocabulary, distinct)
-    is_known = places < np.searchsorted(vocabulary, distinct, "right")
-    distinct_ids[is_known] = word_ids[places[is_known]]
-    tokens = np.insert(distinct_ids[which], words.bounds[1:], _BOUNDARY)
-    lengths = words.counts + (words.counts > 0)
-    sizes = [lengths @ in_target.to_numpy(zero_copy_only=False)], [lengths.sum()]
-    return to_lists(ids, [len(ids)]), to_lists(in_target, [len(ids)]), pack(tokens, bounds_of([len(tokens)])), *sizes
+def _encode(split: DataFrame, chunks: int, shards: int, min_count: int) -> tuple[DataFrame, int]:
+    """The stored chunks with the ids of the shared vocabulary as tokens, and the number of its words."""
+
+    def ranks_in_use(homes: pa.Array, packed_ids: pa.Array) -> tuple:
+        ids, bounds = unpack(packed_ids)
+        return homes, (np.maximum.reduceat(ids, bounds[:-1]) - _FIRST_WORD) // shards + 1
+
+    def renumber(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, _ = unpack(answers.sort_by("shard")["word_ids"].combine_chunks())
+        shared = np.append(np.arange(_FIRST_WORD), ids[_word_keys(shards, chunk["words"].combine_chunks()).places])
+        tokens, _ = unpack(chunk["tokens"].combine_chunks())
+        return chunk.select(["chunk", "ids", "in_target"]).append_column("tokens", _pack_whole(shared[tokens]))
+
+    ask = partial(_ask_for_words, shards)
+    requests = map_batches(split.select("chunk", "words", "times"), ask, f"{_REQUEST}, times binary")
+    numbered = _answers(requests, chunks, partial(_number_words, shards, min_count))
+    answers = store(numbered.withColumnRenamed("times", "word_ids"))
+    in_use = map_batches(answers.drop("chunk"), ranks_in_use, "shard bigint, words bigint")
+    size = in_use.groupBy("shard").agg(F.max("words").alias("words")).agg(F.sum("words")).first()[0]
+    answered = split.drop("times").groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    return store(answered.applyInArrow(renumber, f"chunk bigint, {_TEXTS}")), size or 0
+
+
+class _Keys:
+    """A chunk's distinct keys, one to a column, sorted by shard and first integer. Key `k` went to `places[k]`."""
+
+    def __init__(self, shards: int, keys: np.ndarray):
+        hashes = reduce(chain_hashes, keys.view(np.uint64), np.uint64(0))
+        homes = (hashes % np.uint64(shards)).astype(np.min_scalar_type(shards))
+        self.order = np.lexsort((keys[0], homes))
+        self.places = np.empty_like(self.order)
+        self.places[self.order] = np.arange(len(homes))
+        self.keys, self.shards = keys[:, self.order], homes[self.order]
+
+    def requests(self, chunk: pa.Scalar, *counts: np.ndarray) -> list:
+        """One row for each shard, with the keys in that shard and their counts, which come sorted like the keys."""
+        bounds = run_bounds(self.shards)
+        address = pa.array(self.shards[bounds[:-1]]), pa.repeat(chunk, len(bounds) - 1)
+        return [*address, *_pack_keys(self.keys, bounds), *(pack(values, bounds) for values in counts)]
+
+
+def _word_keys(shards: int, words: pa.Array) -> _Keys:
+    hashes, _ = from_lists(words)
+    return _Keys(shards, np.stack(np.divmod(hashes.view(np.uint64), _LOWER_HASH)).view(np.int64))
 
 
 class _Grams:
@@ -135,72 +168,101 @@ class _Grams:
         self.firsts = bounds_of(self.lengths)[:-1][lengths > 1]
         self.in_target = np.repeat(in_target.flatten().to_numpy(zero_copy_only=False), self.lengths)
 
-        grams, earlier = [tokens], tokens
+        words, earlier = np.unique(tokens, return_inverse=True)
+        grams, at = [np.pad(words[np.newaxis], [(0, order - 1), (0, 0)])], [earlier]
         for back in range(1, order):
             earlier = np.roll(earlier, 1)
-            earlier[self.firsts] = _BOUNDARY
-            grams.append(earlier << back * _ID_BITS | grams[-1])
-        keys, at = np.unique(np.stack(grams), return_inverse=True)
-        homes = (scramble(keys.view(np.uint64)) % np.uint64(shards)).astype(np.min_scalar_type(shards))
-        by_shard = np.argsort(homes, kind="stable")
-        places = np.empty_like(by_shard)
-        places[by_shard] = np.arange(len(keys))
-        self.keys, self.shards, self.at = keys[by_shard], homes[by_shard], places[at]
-
-
-def _ask(settings: NgramSettings, shards: int, chunks: pa.Array, in_target: pa.Array, tokens: pa.Array) -> list:
-    """One row for each chunk and shard, with the chunk's n-grams in that shard and their counts."""
+            earlier[self.firsts] = np.searchsorted(words, _BOUNDARY)
+            pairs, which = np.unique(at[-1] * len(words) + earlier, return_inverse=True)
+            longer = grams[-1].take(pairs // len(words), axis=1)
+            longer[back] = words[pairs % len(words)]
+            grams.append(longer)
+            at.append(which)
+        starts = bounds_of([keys.shape[1] for keys in grams])
+        self.keys, self.count = _Keys(shards, np.hstack(grams)), starts[-1]
+        self.at = self.keys.places[np.stack(at) + starts[:-1, np.newaxis]]
+
+
+def _ask_for_words(shards: int, chunks: pa.Array, words: pa.Array, times: pa.Array) -> list:
     parts = []
     for row, chunk in enumerate(chunks):
-        grams = _Grams(settings.order, shards, in_target.slice(row, 1), tokens.slice(row, 1))
-        bounds = run_bounds(grams.shards)
-        counts = (np.bincount(at.ravel(), minlength=len(grams.keys)) for at in (grams.at[:, grams.in_target], grams.at))
-        address = pa.array(grams.shards[bounds[:-1]]), pa.repeat(chunk, len(bounds) - 1)
-        parts.append([*address, pack_ascending(grams.keys, bounds), *(pack(values, bounds) for values in counts)])
+        keys = _word_keys(shards, words.slice(row, 1))
+        parts.append(keys.requests(chunk, unpack(times.slice(row, 1))[0][keys.order]))
     return [pa.concat_arrays(column) for column in zip(*parts)]
 
 
-def _answers(requests: DataFrame, chunks: int) -> DataFrame:
-    """The totals for all requests. Pools ask on behalf of their chunks where a shard would hear from too many."""
-    pools = math.ceil(chunks / CHUNKS_PER_POOL)
-    if pools <= 1:
-        return map_groups(requests, _add_up, _ANSWERS)
-    pooled = store(requests.selectExpr(f"shard * {pools} + pmod(xxhash64(chunk), {pools}) AS pool", "*"))
-    totals = _answers(map_groups(pooled.drop("shard", "chunk"), partial(_ask_jointly, pools), _REQUESTS), pools)
-    returned = totals.selectExpr(f"shard * {pools} + chunk AS pool", "target", "background")
-    return map_groups(pooled.unionByName(returned, allowMissingColumns=True), _hand_back, _ANSWERS)
+def _ask_for_grams(order: int, shards: int, chunks: pa.Array, in_target: pa.Array, tokens: pa.Array) -> list:
+    parts = []
+    for row, chunk in enumerate(chunks):
+        grams = _Grams(order, shards, in_target.slice(row, 1), tokens.slice(row, 1))
+        counts = (np.bincount(at.ravel(), minlength=grams.count) for at in (grams.at[:, grams.in_target], grams.at))
+        parts.append(grams.keys.requests(chunk, *counts))
+    return [pa.concat_arrays(column) for column in zip(*parts)]
 
 
-def _distinct_keys(pools: pa.Array, packed_keys: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct pairs of pool and key, the pair of each key asked for, and the bounds of the requests."""
-    keys, bounds = unpack_ascending(packed_keys)
-    pairs = np.stack([np.repeat(pools.to_numpy(), np.diff(bounds)), keys])
-    order, which = np.lexsort(pairs[::-1]), np.empty_like(keys)
-    runs = run_bounds(*pairs[:, order])
+def _answers(requests: DataFrame, chunks: int, answer: Task) -> DataFrame:
+    """What the shards `answer` to each column of counts. Pools ask for their chunks if a shard would hear too many."""
+    counts = ", ".join(f"{name} binary" for name in requests.drop("shard", "chunk", "heads", "tails").columns)
+    schema, pools = f"chunk bigint, shard bigint, {counts}", math.ceil(chunks / CHUNKS_PER_POOL)
+    if pools <= 1:
+        return map_groups(requests, answer, schema)
+    pooled = store(requests.selectExpr(f"shard * {pools} + pmod(xxhash64(chunk), {pools}) AS pool", "*"))
+    joint = map_groups(pooled.drop("shard", "chunk"), partial(_ask_jointly, pools), f"{_REQUEST}, {counts}")
+    returned = _answers(joint, pools, answer).selectExpr(f"shard * {pools} + chunk AS pool", "* EXCEPT (chunk, shard)")
+    return map_groups(pooled.unionByName(returned, allowMissingColumns=True), _hand_back, schema)
+
+
+def _distinct_keys(groups: pa.Array, heads: pa.Array, tails: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct pairs of group and key, the pair of each key asked for, and the bounds of the requests."""
+    firsts, bounds = unpack_ascending(heads)
+    others = unpack(tails)[0].reshape(len(firsts), -1).T
+    pairs = np.stack([np.repeat(groups.to_numpy(), np.diff(bounds)), firsts, *others])
+    order, which = np.lexsort(pairs[::-1]), np.empty_like(firsts)
+    runs = run_bounds(*pairs.take(order, axis=1))
     which[order] = owners(np.diff(runs))
     return pairs[:, order[runs[:-1]]], which, bounds
 
 
-def _ask_jointly(n_pools: int, pools: pa.Array, packed_keys: pa.Array, *counts: pa.Array) -> tuple:
+def _ask_jointly(n_pools: int, pools: pa.Array, heads: pa.Array, tails: pa.Array, *counts: pa.Array) -> tuple:
     """One request for all those of a pool to a shard."""
-    (pool, keys), which, _ = _distinct_keys(pools, packed_keys)
-    bounds = run_bounds(pool)
+    pairs, which, _ = _distinct_keys(pools, heads, tails)
+    bounds = run_bounds(pairs[0])
     sums = (pack(_sums(which, column), bounds) for column in counts)
-    return *np.divmod(pool[bounds[:-1]], n_pools), pack_ascending(keys, bounds), *sums
+    return *np.divmod(pairs[0, bounds[:-1]], n_pools), *_pack_keys(pairs[1:], bounds), *sums
+
 
+def _pack_keys(keys: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The heads, which are the ascending first integers of the keys, and the tails, which are all the others."""
+    return pack_ascending(keys[0], bounds), pack(keys[1:].T.ravel(), bounds * (len(keys) - 1))
 
-def _hand_back(pools: pa.Array, shards: pa.Array, chunks: pa.Array, packed_keys: pa.Array, *counts: pa.Array) -> tuple:
+
+def _hand_back(
+    pools: pa.Array, shards: pa.Array, chunks: pa.Array, heads: pa.Array, tails: pa.Array, *counts: pa.Array
+) -> tuple:
     """Answer the requests of a pool from the row without keys, which answers their joint request."""
-    asks = packed_keys.is_valid()
-    _, which, bounds = _distinct_keys(pools.filter(asks), packed_keys.filter(asks))
-    totals = (unpack(column.filter(packed_keys.is_null()))[0] for column in counts)
+    asks = heads.is_valid()
+    _, which, bounds = _distinct_keys(pools.filter(asks), heads.filter(asks), tails.filter(asks))
+    totals = (unpack(column.filter(heads.is_null()))[0] for column in counts)
     return chunks.filter(asks), shards.filter(asks), *(pack(total[which], bounds) for total in totals)
 
 
-def _add_up(shards: pa.Array, chunks: pa.Array, packed_keys: pa.Array, *counts: pa.Array) -> tuple:
+def _number_words(
+    n_shards: int, min_count: int, shards: pa.Array, chunks: pa.Array, heads: pa.Array, tails: pa.Array, times: pa.Array
+) -> tuple:
+    """Answer the requests to whole shards with word ids. Frequent words get low ones, which pack small.
+
+    The shards take turns at the ids, so none needs to know how many words the others have.
+    """
+    (homes, *_), which, bounds = _distinct_keys(shards, heads, tails)
+    totals, ranks = _sums(which, times), np.empty_like(homes)
+    ranks[np.lexsort((-totals, homes))] = ranges(0, np.diff(run_bounds(homes)))
+    ids = np.where(totals >= min_count, _FIRST_WORD + ranks * n_shards + homes, _UNKNOWN)
+    return chunks, shards, pack(ids[which], bounds)
+
+
+def _add_up(shards: pa.Array, chunks: pa.Array, heads: pa.Array, tails: pa.Array, *counts: pa.Array) -> tuple:
     """Answer the requests to whole shards with the totals over all chunks, in the order asked."""
-    keys, bounds = unpack_ascending(packed_keys)
-    _, which = np.unique(keys, return_inverse=True)
+    _, which, bounds = _distinct_keys(shards, heads, tails)
     return chunks, shards, *(pack(_sums(which, column)[which], bounds) for column in counts)
 
 

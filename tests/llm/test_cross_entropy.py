@@ -13,9 +13,8 @@ from tests.llm.plain import ODD_TEXTS, documents, made_up_words, words_of
 
 def brute_force(texts, is_target, settings):
     split = [words_of((text or "").encode().lower().decode()) for text in texts]
-    seen, least = Counter(w for n, words in enumerate(split) if is_target(n) for w in words), settings.min_count
-    while len(vocabulary := {word for word, times in seen.items() if times >= least}) > settings.vocabulary_size:
-        least += 1
+    seen = Counter(word for words in split for word in words)
+    vocabulary = {word for word, times in seen.items() if times >= settings.min_count}
 
     def events(words):
         tokens = [" "] * (settings.order - 1) + [word if word in vocabulary else "" for word in words] + [" "]
@@ -38,7 +37,9 @@ def brute_force(texts, is_target, settings):
     return [(n, len(events(words)), a, b, a and a - b) for n, (words, a, b) in both]
 
 
-@pytest.mark.parametrize("settings", [NgramSettings(1), NgramSettings(), NgramSettings(3, 1, 20, prior=2.0)])
+@pytest.mark.parametrize(
+    "settings", [NgramSettings(1), NgramSettings(), NgramSettings(3, 1, prior=2.0), NgramSettings(3, 20, prior=2.0)]
+)
 def test_losses_equal_those_of_plain_counters(spark, as_if_large, settings):
     draw = random.Random(9)
     texts = [" ".join(made_up_words(draw, draw.randrange(80), draw.choice([4, 30, 900]))) for _ in range(60)]
@@ -47,6 +48,22 @@ def test_losses_equal_those_of_plain_counters(spark, as_if_large, settings):
     assert found == [pytest.approx(row) for row in brute_force(texts, lambda n: n % 3 == 0, settings)]
 
 
+def test_millions_of_words_that_each_occur_twice_all_stay_in_the_vocabulary(spark):
+    texts, length, settings = 4400, 1000, NgramSettings(order=3)
+    words = f"transform(sequence(1, {length}), n -> hex(id div 2 * {length} + n))"
+    docs = spark.range(texts).selectExpr("id AS doc_id", f"array_join({words}, ' ') AS text")
+
+    def bits(times, history):
+        p = times / (texts * (length + 1) - 1 + texts // 2 * length + 2)
+        for _ in range(settings.order - 1):
+            p = (1 + settings.prior * p) / (history - 1 + settings.prior)
+        return -math.log2(p)
+
+    loss = (bits(2, texts) + (length - 1) * bits(2, 2) + bits(texts, 2)) / (length + 1)
+    found = rows(cross_entropy_difference(docs, F.lit(True), settings))
+    assert found == [pytest.approx((n, length + 1, loss, loss, 0), rel=1e-10) for n in range(texts)]
+
+
 def test_unmarked_documents_in_the_targets_word_order_score_lowest(spark):
     texts = ["a b c " * (20 + n) for n in range(30)] + ["c b a " * (20 + n) for n in range(30)]
     scores = [row[-1] for row in rows(cross_entropy_difference(documents(spark, texts), F.col("doc_id") < 20))]
@@ -57,6 +74,6 @@ def test_nulls_repeats_clashing_columns_and_no_target(spark):
     records = [(None, "a b", None, 1), (1, "a b", None, 2), (1, "a b", None, 2), (2, None, False, None)]
     docs = small_table(spark, records, "doc_id bigint, text string, target boolean, score int")
     found = rows(cross_entropy_difference(docs, F.col("target")))
-    assert [row[:3] for row in found] == [(None, 3, 1.0), (1, 3, 1.0), (1, 3, 1.0), (2, 0, None)]
+    assert [row[:3] for row in found] == [(None, 3, 2.0), (1, 3, 2.0), (1, 3, 2.0), (2, 0, None)]
     assert found[0][1:] == found[1][1:] == found[2][1:]
     assert cross_entropy_difference(docs.limit(0), F.col("target")).collect() == []
