@@ -12,12 +12,13 @@ to keep its component whole, and all its links are counted exactly by `link_coun
 
 import logging
 import math
+from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitwright.llm.arrays import from_lists, owners, ranges, run_bounds, to_lists
@@ -33,6 +34,8 @@ CELL_PART = 512
 VALUES_PER_TASK = 2**20
 # A saturated list gets room for this many times the edges that it was offered.
 LIST_GROWTH = 4
+# Each further draw of probes is this many times as large, as far as it fits into a task.
+PROBE_GROWTH = 8
 
 _LISTS = "id bigint, capacity bigint, links int, neighbours array<bigint>, cosines array<double>"
 
@@ -44,8 +47,10 @@ class Descent:
     """How the graph is searched.
 
     Lists start with room for `neighbours`, and a node that needs more than `most_room` is crowded. The first
-    cells hold about `seed_cell` nodes. Recall is audited by comparing `audit_probes` nodes with all others.
-    While it is below `target_recall`, the search goes on from fresh hyperplanes, for at most `attempts` in all.
+    cells hold about `seed_cell` nodes. Recall is audited by comparing probes with all other nodes: about
+    `audit_probes` at first, and more until `audit_links` of them have a true link and are not crowded. So the
+    rarer links are, the more probes it takes, and a table with fewer such nodes is compared pair by pair.
+    While recall is below `target_recall`, the search goes on from fresh hyperplanes, for at most `attempts` in all.
     """
 
     threshold: float = 0.95
@@ -56,9 +61,10 @@ class Descent:
     audit_probes: int = 512
     attempts: int = 4
     seed: int = 0
+    audit_links: int = 512
 
     def __post_init__(self) -> None:
-        sizes = self.neighbours, self.seed_cell, self.audit_probes, self.attempts
+        sizes = self.neighbours, self.seed_cell, self.audit_probes, self.audit_links, self.attempts
         shares = self.threshold, self.target_recall
         if not (0 < min(shares) <= max(shares) < 1 <= min(sizes) and self.neighbours <= self.most_room):
             raise ValueError(f"Not a usable search: {self}")
@@ -69,13 +75,13 @@ class ThresholdGraph:
     """The `components` of the links found, the table of their `counts` per node, and the audited `recall`.
 
     `edges` are links `id` > `other`: all between nodes that are not crowded, and of the rest enough to
-    span the components.
+    span the components. `recall` is None if there is no true link to find.
     """
 
     edges: DataFrame
     components: Lookup
     counts: Lookup
-    recall: float
+    recall: float | None
 
 
 def threshold_graph(nodes: DataFrame, descent: Descent) -> ThresholdGraph:
@@ -87,7 +93,7 @@ def threshold_graph(nodes: DataFrame, descent: Descent) -> ThresholdGraph:
         edges, crowded = search.edges(), Lookup.of(search.graph.where(search.is_crowded).select("id"))
         components = connected_components(edges)
         counts = Lookup.of(count_links(nodes.coalesce(search.tasks), edges, crowded, components, descent.threshold))
-        if (recall := search.audit(counts.table)) >= descent.target_recall:
+        if (recall := search.audit(counts.table)) is None or recall >= descent.target_recall:
             break
     else:
         log.warning("The neighbour graph reached a recall of only %.4f.", recall)
@@ -104,8 +110,8 @@ class _Search:
         self.tasks = max(cores, math.ceil(self.count * self.width / VALUES_PER_TASK))
         self.nodes, self.descent, self.steps = nodes.select("id", "vector").coalesce(self.tasks), descent, 0
         self.lists, self.is_crowded = _Lists(descent, self.width), F.col("capacity") > descent.most_room
-        self.probes = self.nodes.orderBy(F.xxhash64(F.lit(descent.seed), "id")).limit(descent.audit_probes).toArrow()
-        self.probe_matrix = unit_matrix(self.probes["vector"].combine_chunks(), self.width)
+        sample = self.nodes.orderBy(F.xxhash64(F.lit(descent.seed), "id")).limit(descent.audit_probes).toArrow()
+        self.sample = unit_matrix(sample["vector"].combine_chunks(), self.width)
         empty = "CAST(array() AS array<bigint>) AS neighbours", "CAST(array() AS array<double>) AS cosines"
         self.graph = self.nodes.selectExpr("id", f"{descent.neighbours}L AS capacity", "0 AS links", *empty)
 
@@ -115,7 +121,7 @@ class _Search:
         That holds only for planes through the origin. Where embeddings lean one way, such planes part
         fewer of the unlinked pairs, so each division takes more of them.
         """
-        cosines = self.probe_matrix @ self.probe_matrix.T
+        cosines = self.sample @ self.sample.T
         usual = max(np.median(np.append(cosines[cosines < self.descent.threshold], 0)), 0)
         share = min(self.descent.seed_cell / max(self.count, 1), 1)
         bits = min(math.ceil(math.log(share, 1 - math.acos(usual) / math.pi)), 40)
@@ -177,19 +183,45 @@ class _Search:
         pairs = listed.selectExpr("greatest(id, other) AS id", "least(id, other) AS other")
         return store(pairs.distinct()).coalesce(self.tasks)
 
-    def audit(self, counts: DataFrame) -> float:
-        """The share of the probes' true links that have been counted; 1 if they have none."""
-        probes, width = self.nodes.sparkSession.sparkContext.broadcast(self.probe_matrix), self.width
-        threshold = self.descent.threshold
+    def audit(self, counts: DataFrame) -> float | None:
+        """The mean share of a linked probe's true links that have been counted; None if no node has a link.
 
-        def count(vectors: pa.Array) -> list:
-            strips = np.array_split(unit_matrix(vectors, width), len(vectors) // CELL_PART + 1)
-            return [[sum(np.count_nonzero(strip @ probes.value.T >= threshold) for strip in strips)]]
-
-        close = map_batches(self.nodes.select("vector"), count, "close bigint").agg(F.sum("close")).first()[0]
-        found = counts.where(F.col("node").isin(self.probes["id"].to_pylist())).agg(F.sum("linked_nodes")).first()[0]
-        true_links = (close or 0) - len(self.probes)
-        return min((found or 0) / true_links, 1.0) if true_links > 0 else 1.0
+        Crowded probes are averaged apart and the lower mean counts, so a dense group cannot hide missed pairs.
+        """
+        shares, linked = Counter(), Counter()
+        start, size = 0, self.descent.audit_probes
+        while start < self.count and linked[False] < self.descent.audit_links:
+            place = F.pmod(F.xxhash64(F.lit(self.descent.seed), "id"), F.lit(self.count))
+            for crowded, share, probes in self._probe(counts, place.between(start, start + size - 1)):
+                shares[crowded] += share
+                linked[crowded] += probes
+            start, size = start + size, max(size, min(PROBE_GROWTH * size, VALUES_PER_TASK // self.width))
+        return min((shares[crowded] / linked[crowded] for crowded in linked), default=None)
+
+    def _probe(self, counts: DataFrame, is_probe: Column) -> list[Row]:
+        """For the linked probes that are crowded and those that are not, the sum of their recalls and their number."""
+        probes, width, threshold = self.nodes.where(is_probe).toArrow(), self.width, self.descent.threshold
+        if not len(probes):
+            return []
+        matrix = unit_matrix(probes["vector"].combine_chunks(), width)
+        shared = self.nodes.sparkSession.sparkContext.broadcast((probes["id"].to_numpy(), matrix))
+
+        def count(vectors: pa.Array) -> tuple:
+            ids, units = shared.value
+            strips = np.array_split(unit_matrix(vectors, width), len(vectors) * len(ids) // VALUES_PER_TASK + 1)
+            close = sum(np.count_nonzero(strip @ units.T >= threshold, axis=0) for strip in strips)
+            return ids[close > 0], close[close > 0]
+
+        close = map_batches(self.nodes.select("vector"), count, "id bigint, close bigint")
+        found = counts.selectExpr("node AS id", "linked_nodes AS found").where(is_probe)
+        kinds = self.graph.where(is_probe).select("id", self.is_crowded.alias("crowded"))
+        facts = close.unionByName(found, allowMissingColumns=True).unionByName(kinds, allowMissingColumns=True)
+        # Every probe is close to itself.
+        totals = "sum(close) - 1 AS links", "nvl(sum(found), 0) AS found", "any(crowded) AS crowded"
+        linked = facts.groupBy("id").agg(*map(F.expr, totals)).where("links > 0")
+        recalls = linked.groupBy("crowded").agg(F.expr("sum(least(found / links, 1))"), F.count("*")).collect()
+        shared.unpersist()
+        return recalls
 
 
 @dataclass(frozen=True)

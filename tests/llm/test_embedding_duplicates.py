@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from fitwright.llm import nn_descent
 from fitwright.llm.embedding_duplicates import embedding_duplicate_groups
 from fitwright.llm.nn_descent import Descent, threshold_graph
 from fitwright.sources.tables import small_table
@@ -74,6 +75,38 @@ def test_joins_through_neighbours_make_up_for_poor_seeds_and_the_audit_is_true(s
     assert found[0, 4] == pytest.approx(recall, abs=0.01)
 
 
+def hide_from_first_attempt(monkeypatch, condition):
+    cells = nn_descent._Search.hyperplane_cells
+
+    def fewer_cells(search, attempt):
+        return cells(search, attempt).where(f"{attempt} > 0 OR NOT ({condition})")
+
+    monkeypatch.setattr(nn_descent._Search, "hyperplane_cells", fewer_cells)
+
+
+def test_a_dense_group_does_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
+    random = np.random.default_rng(23)
+    pairs = np.repeat(random.standard_normal((20, 32)), 2, axis=0) + random.normal(0, 0.01, (40, 32))
+    matrix = np.vstack([pairs, 1 + random.normal(0, 0.05, (300, 32)), random.standard_normal((560, 32))])
+    hide_from_first_attempt(monkeypatch, "id < 30")
+    found = embedding_duplicate_groups(small_table(spark, enumerate(matrix), SCHEMA), Descent(attempts=1))
+    assert found.first().audited_recall == 0.25
+
+
+def test_probes_are_drawn_until_a_rare_missed_pair_is_seen_and_searched_for_again(spark, monkeypatch):
+    matrix = np.random.default_rng(24).standard_normal((600, 32))
+    matrix[1] = matrix[0] + 0.01
+    hide_from_first_attempt(monkeypatch, "id < 2")
+    found = embedding_duplicate_groups(small_table(spark, enumerate(matrix), SCHEMA), Descent(audit_probes=16))
+    assert rows(found) == [(*row, 1.0) for row in brute_force(matrix)]
+
+
+def test_a_table_without_links_has_no_recall(spark):
+    found = embedding_duplicate_groups(small_table(spark, enumerate(np.eye(4)), SCHEMA))
+    assert rows(found) == [(n, 0, n, True, None) for n in range(4)]
+    assert dict(found.dtypes)["audited_recall"] == "double"
+
+
 def test_unusable_extreme_short_and_repeated_rows(spark):
     alike = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, -0.0]), (3, [1e-300])]
     lonely = [(4, None), (5, [0.0, 0.0]), (6, [0.0, 0.0]), (7, [1.0, None])]
