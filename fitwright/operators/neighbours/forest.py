@@ -1,9 +1,9 @@
 """Approximate nearest neighbours from a forest of random-projection trees (Dasgupta and Freund 2008).
 
-A tree halves the points along random directions of large spread until each cell fits into a task. That
-task divides its cell into small leaves in several ways, compares points within the leaves, and then
-tries the neighbours of their neighbours (Dong et al. 2011). So a tree costs every point one shuffle and
-the same number of distances at any size, and loses little but the neighbours in other cells. Trees are
+A tree halves the points along random directions of large spread until each cell has a few thousand at most.
+A task divides its cell into small leaves in several ways, compares points within the leaves, and then
+tries the neighbours of their neighbours (Dong et al. 2011). The lists of all trees are merged and joined
+with themselves, which tries neighbours of neighbours across the borders of cells. Trees and such joins are
 added until the recall, measured against the true neighbours of a few probes, is met.
 
 No tree is ever held in one place. A cell that is too large for one task is dealt into parts, each of
@@ -12,9 +12,10 @@ which gets the same few guide points, and so cuts its share of the cell along th
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +23,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitwright.operators.blocks import Blocks, vectors_to_matrix
-from fitwright.operators.joins import attach
+from fitwright.operators.joins import attach, salted_join
 from fitwright.sources.scratch import checkpoint
 
-TASK_POINTS = 100_000
+TASK_POINTS = 4096
 # A cell that is cut across tasks has about this many guide points, and is halved at most this often at once.
-GUIDE_POINTS = 8192
-HALVINGS_AT_ONCE = 7
+GUIDE_POINTS = 2048
+HALVINGS_AT_ONCE = 5
 
+_ASKERS_PER_ROW = 128
 _DIRECTION_POINTS = 256
 _JOINED_NEIGHBOURS = 10
 _VALUES_AT_ONCE = 2**17
@@ -71,6 +73,8 @@ class Forest:
             cells = _small_cells(points.select(F.explode(roots).alias("cell"), "point_id", "digest", "point"), n_points)
             found = _per_group(cells, ["cell"], partial(_search_cell, self, k), _FOUND)
             lists = checkpoint(_merged(found.union(lists) if first else found, k))
+            if n_points > TASK_POINTS:
+                lists = checkpoint(_merged(lists.union(_through_neighbours(lists, points, n_points, k)), k))
             reached = _recall(lists, radii, min(k, n_points))
             log.info("%d trees give a recall of %.3f", first + self.trees_at_once, reached)
             if reached >= self.recall:
@@ -202,12 +206,54 @@ def _distances(queries: np.ndarray, own_candidates: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ijk,ijk->ij", gaps, gaps))
 
 
+def _through_neighbours(lists: DataFrame, points: DataFrame, n_points: int, k: int) -> DataFrame:
+    """For each point, the entries in the lists of its nearest neighbours that are near enough for its own."""
+    places = points.select("point_id", "point")
+    entries = lists.selectExpr("point_id AS via", "explode(found.neighbour_id) AS point_id")
+    offers = (
+        salted_join(entries, places, ["point_id"], "inner", n_points)
+        .groupBy("via")
+        .agg(F.collect_list(F.struct("point_id", "point")).alias("offered"))
+    )
+    asking = lists.join(places.hint("merge"), "point_id").selectExpr(
+        "point_id",
+        "point",
+        f"nvl(get(found, {k - 1}).distance, double('inf')) AS radius",
+        f"explode(slice(array_remove(found.neighbour_id, point_id), 1, {_JOINED_NEIGHBOURS})) AS via",
+    )
+    place = F.row_number().over(Window.partitionBy("via").orderBy("point_id"))
+    askers = asking.withColumn("lane", F.ceil(place / _ASKERS_PER_ROW)).groupBy("via", "lane")
+    askers = askers.agg(F.collect_list(F.struct("point_id", "point", "radius")).alias("askers"))
+    return askers.join(offers.hint("merge"), "via").select("askers", "offered").mapInArrow(_accepted_offers, _FOUND)
+
+
+def _accepted_offers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each of a row's askers, the points offered in that row that lie within its radius."""
+    for batch in filter(len, batches):
+        (ids, points, radii), (other_ids, others) = (column.flatten().flatten() for column in batch.columns)
+        points, others = vectors_to_matrix(points), vectors_to_matrix(others)
+        radii, other_ids, accepted = radii.to_numpy(), other_ids.to_numpy(), []
+        for asking, offered in zip(*(starmap(slice, pairwise(_bounds(column))) for column in batch.columns)):
+            measured = _distances(points[asking], others[np.newaxis, offered])
+            is_near = measured <= radii[asking, np.newaxis]
+            accepted.append((is_near.sum(axis=1), measured[is_near], other_ids[offered][is_near.nonzero()[1]]))
+        counts, *fields = map(np.concatenate, zip(*accepted))
+        pairs = pa.StructArray.from_arrays(fields, ["distance", "neighbour_id"])
+        offsets = np.append(0, counts.cumsum()).astype(np.int32)
+        yield pa.record_batch({"point_id": ids, "found": pa.ListArray.from_arrays(offsets, pairs)})
+
+
+def _bounds(lists: pa.ListArray) -> list[int]:
+    return [0, *lists.value_lengths().to_numpy().cumsum().tolist()]
+
+
 def _merged(lists: DataFrame, k: int) -> DataFrame:
-    """One list of the k nearest per point. The lists are shuffled whole, and no later step shuffles again."""
-    pairs = lists.repartition("point_id").select("point_id", F.inline("found")).distinct()
+    """One sorted list of the k nearest per point. The lists are shuffled whole, and no later step shuffles again."""
+    pairs = lists.repartition("point_id").select("point_id", F.inline("found"))
+    pairs = pairs.groupBy("point_id", "neighbour_id").agg(F.min("distance").alias("distance"))
     rank = F.row_number().over(Window.partitionBy("point_id").orderBy("distance", "neighbour_id"))
     kept = pairs.withColumn("rank", rank).where(F.col("rank") <= k)
-    return kept.groupBy("point_id").agg(F.collect_list(F.struct("distance", "neighbour_id")).alias("found"))
+    return kept.groupBy("point_id").agg(F.expr("sort_array(collect_list(struct(distance, neighbour_id))) AS found"))
 
 
 def _recall(lists: DataFrame, radii: dict[int, float], k: int) -> float:

@@ -104,6 +104,29 @@ def test_neighbours_of_neighbours_raise_the_recall_within_a_cell():
     assert recalls[1] > recalls[0] + 0.15
 
 
+def test_a_table_of_modest_size_is_cut_into_cells_of_a_few_thousand_points(spark):
+    points = enumerate(np.random.default_rng(9).normal(size=(20_000, 2)))
+    table = small_table(spark, points, "point_id bigint, point array<double>")
+    cells = forest._small_cells(table.selectExpr("7L AS cell", "xxhash64(point_id) AS digest", "*"), 20_000)
+    assert rows(cells.select("point_id")) == [(n,) for n in range(20_000)]
+    assert max(size for _, size in cells.groupBy("cell").count().collect()) < 5000
+
+
+def test_merged_lists_gain_the_neighbours_of_neighbours(spark, small_cells):
+    random = np.random.default_rng(8)
+    points = random.normal(size=(200, 6))
+    apart = brute_force.distances(points, points)
+    known = [sorted({n, 0, *random.integers(200, size=3).tolist()}, key=apart[n].item) for n in range(200)]
+    found = [(n, [(apart[n].item(other), other) for other in own]) for n, own in enumerate(known)]
+    lists = spark.createDataFrame(found, forest._FOUND)
+    table = small_table(spark, enumerate(points), "point_id bigint, point array<double>")
+    joined = forest._merged(lists.union(forest._through_neighbours(lists, table, 200, 5)), 5).collect()
+    reached = [{other for via in own for other in known[via]} for own in known]
+    expected = {n: sorted(others, key=apart[n].item)[:5] for n, others in enumerate(reached)}
+    assert {n: [pair.neighbour_id for pair in own] for n, own in joined} == expected
+    assert all(distance == pytest.approx(apart[n, other]) for n, own in joined for distance, other in own)
+
+
 def test_cells_that_are_deepened_one_by_one_equal_those_fitted_at_once():
     points = np.random.default_rng(7).normal(size=(256, 3))
     top, whole = Cells.fit(points, depth=2), Cells.fit(points, depth=5)
