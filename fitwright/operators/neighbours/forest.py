@@ -2,9 +2,9 @@
 
 A tree halves the points along random directions of large spread until each cell has a few thousand at most.
 A task divides its cell into small leaves in several ways, compares points within the leaves, and then
-tries the neighbours of their neighbours (Dong et al. 2011). The lists of all trees are merged and joined
-with themselves, which tries neighbours of neighbours across the borders of cells. Trees and such joins are
-added until the recall, measured against the true neighbours of a few probes, is met.
+tries the neighbours of their neighbours. That gives first lists, which rounds of `descent` improve across
+the borders of cells. Recall is measured against the true neighbours of a few probes. Only if the lists
+settle short of it are they widened and more trees added, and the last resort is the exact search.
 
 No tree is ever held in one place. A cell that is too large for one task is dealt into parts, each of
 which gets the same few guide points, and so cuts its share of the cell along the same planes.
@@ -12,10 +12,10 @@ which gets the same few guide points, and so cuts its share of the cell along th
 
 import logging
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitwright.operators.blocks import Blocks, vectors_to_matrix
-from fitwright.operators.joins import attach, salted_join
+from fitwright.operators.joins import attach
+from fitwright.operators.neighbours.descent import LISTS, as_lists, descend, merged
+from fitwright.operators.neighbours.search import Points, nearest_points
 from fitwright.sources.scratch import checkpoint
 
 TASK_POINTS = 4096
@@ -31,23 +33,31 @@ TASK_POINTS = 4096
 GUIDE_POINTS = 2048
 HALVINGS_AT_ONCE = 5
 
-_ASKERS_PER_ROW = 128
 _DIRECTION_POINTS = 256
 _JOINED_NEIGHBOURS = 10
 _VALUES_AT_ONCE = 2**17
 _PLACED = "cell bigint, point_id bigint, digest bigint, point array<double>"
-_FOUND = "point_id bigint, found array<struct<distance: double, neighbour_id: bigint>>"
 
 log = logging.getLogger(__name__)
 
 
+class Found(NamedTuple):
+    """`pairs` of `point_id`, `distance` and `neighbour_id`, their measured recall, and the work behind them."""
+
+    pairs: DataFrame
+    recall: float
+    trees: int
+    rounds: int
+
+
 @dataclass(frozen=True)
 class Forest:
-    """Trees are grown `trees_at_once` at a time, up to `most_trees`.
+    """Trees are grown `trees_at_once` at a time, and each time the lists get `spare` more entries.
 
     Each cell gets `divisions` into leaves of at most `leaf_points`, and `joins` of neighbours' neighbours.
-    Growing ends when the share `recall` of the true neighbours of `probes` points is found. The probes
-    only decide how long to go on: every point is in every tree.
+    Rounds go on until one renews less than the share `settled` of the entries. The search ends as soon as the
+    share `recall` of the true neighbours of `probes` points is found, and is finished exactly if `most_trees`
+    do not get there. The probes only decide how long to go on: every point is in every tree.
     """
 
     recall: float = 0.94
@@ -55,37 +65,46 @@ class Forest:
     leaf_points: int = 512
     divisions: int = 5
     joins: int = 1
+    spare: int = 12
+    settled: float = 0.01
     trees_at_once: int = 2
-    most_trees: int = 256
+    most_trees: int = 32
     seed: int = 0
 
-    def nearest(self, points: DataFrame, n_points: int, k: int) -> DataFrame:
-        """`point_id`, `distance` and `neighbour_id` of the k nearest found for each distinct point, itself included.
-
-        `points` is a stored table of `point_id`, `point` and its hash `digest`.
-        """
-        lists = points.sparkSession.createDataFrame([], _FOUND)
-        if not n_points:
-            return lists.select("point_id", F.inline("found"))
-        radii = self._true_radii(points, k)
-        for first in range(0, self.most_trees, self.trees_at_once):
-            roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(first + n)) for n in range(self.trees_at_once)))
-            cells = _small_cells(points.select(F.explode(roots).alias("cell"), "point_id", "digest", "point"), n_points)
-            found = _per_group(cells, ["cell"], partial(_search_cell, self, k), _FOUND)
-            lists = checkpoint(_merged(found.union(lists) if first else found, k))
-            if n_points > TASK_POINTS:
-                lists = checkpoint(_merged(lists.union(_through_neighbours(lists, points, n_points, k)), k))
-            reached = _recall(lists, radii, min(k, n_points))
-            log.info("%d trees give a recall of %.3f", first + self.trees_at_once, reached)
-            if reached >= self.recall:
-                break
-        else:
-            log.warning("The forest has not reached a recall of %.3f with %d trees.", self.recall, self.most_trees)
-        return lists.select("point_id", F.inline("found"))
-
-    def _true_radii(self, points: DataFrame, k: int) -> dict[int, float]:
-        """The true k-th distance of each probe, from one pass over all points."""
-        probes = points.orderBy("digest").limit(self.probes).select("point_id", "point").toArrow()
+    def nearest(self, points: Points, k: int) -> Found:
+        """The k nearest that are found for each distinct point, itself included."""
+        if not points.n_candidates:
+            return Found(_exact_pairs(points, k), 1.0, 0, 0)
+        probes = _Probes(points.table, self.probes, min(k, points.n_candidates))
+        lists, width, trees, rounds = None, k, 0, 0
+        while trees < self.most_trees:
+            width += self.spare
+            found = self._search_trees(points, range(trees, trees + self.trees_at_once), width)
+            lists = checkpoint(merged(found.union(lists) if trees else found, width))
+            trees += self.trees_at_once
+            recall, renewed = probes.judge(lists)
+            while recall < self.recall and renewed > self.settled:
+                lists, rounds = descend(lists, points.table, probes.dimensions, width), rounds + 1
+                recall, renewed = probes.judge(lists)
+                log.info("Round %d on %d trees renews %.3f, for a recall of %.3f", rounds, trees, renewed, recall)
+            if recall >= self.recall:
+                pairs = f"inline(slice(arrays_zip(distances, neighbours), 1, {k})) AS (distance, neighbour_id)"
+                return Found(lists.selectExpr("point_id", pairs), recall, trees, rounds)
+        log.info("%d trees fall short of a recall of %.3f, so the search is finished exactly", trees, self.recall)
+        return Found(_exact_pairs(points, k), 1.0, trees, rounds)
+
+    def _search_trees(self, points: Points, numbers: range, width: int) -> DataFrame:
+        roots = F.explode(F.array(*(F.xxhash64(F.lit(self.seed), F.lit(number)) for number in numbers)))
+        planted = points.table.select(roots.alias("cell"), "point_id", "digest", "point")
+        cells = _small_cells(planted, points.n_candidates)
+        return _per_group(cells, ["cell"], partial(_search_cell, self, width), LISTS)
+
+
+class _Probes:
+    """A fixed number of points with their true k-th distances, which take one pass over all points."""
+
+    def __init__(self, points: DataFrame, count: int, k: int):
+        probes = points.orderBy("digest").limit(count).select("point_id", "point").toArrow()
         places = vectors_to_matrix(probes["point"])
 
         def smallest(*distances: np.ndarray) -> np.ndarray:
@@ -95,7 +114,22 @@ class Forest:
             return _distances(places, block[_nearest(places, block, k)])
 
         nearest = Blocks(points.select("point")).fold(in_block, smallest)
-        return dict(zip(probes["point_id"].to_pylist(), nearest.max(axis=1)))
+        self.k, self.dimensions = k, places.shape[1]
+        self.radii = dict(zip(probes["point_id"].to_pylist(), nearest.max(axis=1)))
+
+    def judge(self, lists: DataFrame) -> tuple[float, float]:
+        """The share of the probes' true neighbours, other than themselves, that is listed, and that of new entries."""
+        listed = F.struct("point_id", F.slice(F.arrays_zip("neighbours", "distances"), 1, self.k))
+        new_share = F.expr("sum(size(array_remove(is_new, false))) / sum(size(is_new))")
+        probed, renewed = lists.agg(F.collect_list(F.when(lists.point_id.isin(*self.radii), listed)), new_share).first()
+        hits = sum(far <= self.radii[probe] for probe, found in probed for other, far in found if other != probe)
+        return hits / (len(self.radii) * (self.k - 1)) if self.k > 1 else 1.0, renewed
+
+
+def _exact_pairs(points: Points, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("point_id").orderBy("distance", "neighbour_id"))
+    ranked = nearest_points(points, k).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= k).select("point_id", "distance", "neighbour_id")
 
 
 def _per_group(rows: DataFrame, keys: list[str], task: partial, schema: str) -> DataFrame:
@@ -139,9 +173,7 @@ def _search_cell(forest: Forest, k: int, cell: pa.Table) -> pa.Table:
     nearest, distances = _closest(points, met, k, 0)
     for _ in range(forest.joins):
         nearest, distances = _closest(points, nearest, k, _JOINED_NEIGHBOURS)
-    pairs = pa.StructArray.from_arrays([distances.ravel(), ids[nearest].ravel()], ["distance", "neighbour_id"])
-    offsets = np.arange(len(ids) + 1, dtype=np.int32) * k
-    return pa.table({"point_id": ids, "found": pa.ListArray.from_arrays(offsets, pairs)})
+    return pa.table(as_lists(ids.repeat(k), ids[nearest].ravel(), distances.ravel(), np.ones(nearest.size, bool)))
 
 
 def _nearest_in_leaves(points: np.ndarray, name: int, halvings: int, k: int) -> np.ndarray:
@@ -204,60 +236,3 @@ def _nearest(queries: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
 def _distances(queries: np.ndarray, own_candidates: np.ndarray) -> np.ndarray:
     gaps = own_candidates - queries[:, np.newaxis]
     return np.sqrt(np.einsum("ijk,ijk->ij", gaps, gaps))
-
-
-def _through_neighbours(lists: DataFrame, points: DataFrame, n_points: int, k: int) -> DataFrame:
-    """For each point, the entries in the lists of its nearest neighbours that are near enough for its own."""
-    places = points.select("point_id", "point")
-    entries = lists.selectExpr("point_id AS via", "explode(found.neighbour_id) AS point_id")
-    offers = (
-        salted_join(entries, places, ["point_id"], "inner", n_points)
-        .groupBy("via")
-        .agg(F.collect_list(F.struct("point_id", "point")).alias("offered"))
-    )
-    asking = lists.join(places.hint("merge"), "point_id").selectExpr(
-        "point_id",
-        "point",
-        f"nvl(get(found, {k - 1}).distance, double('inf')) AS radius",
-        f"explode(slice(array_remove(found.neighbour_id, point_id), 1, {_JOINED_NEIGHBOURS})) AS via",
-    )
-    place = F.row_number().over(Window.partitionBy("via").orderBy("point_id"))
-    askers = asking.withColumn("lane", F.ceil(place / _ASKERS_PER_ROW)).groupBy("via", "lane")
-    askers = askers.agg(F.collect_list(F.struct("point_id", "point", "radius")).alias("askers"))
-    return askers.join(offers.hint("merge"), "via").select("askers", "offered").mapInArrow(_accepted_offers, _FOUND)
-
-
-def _accepted_offers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each of a row's askers, the points offered in that row that lie within its radius."""
-    for batch in filter(len, batches):
-        (ids, points, radii), (other_ids, others) = (column.flatten().flatten() for column in batch.columns)
-        points, others = vectors_to_matrix(points), vectors_to_matrix(others)
-        radii, other_ids, accepted = radii.to_numpy(), other_ids.to_numpy(), []
-        for asking, offered in zip(*(starmap(slice, pairwise(_bounds(column))) for column in batch.columns)):
-            measured = _distances(points[asking], others[np.newaxis, offered])
-            is_near = measured <= radii[asking, np.newaxis]
-            accepted.append((is_near.sum(axis=1), measured[is_near], other_ids[offered][is_near.nonzero()[1]]))
-        counts, *fields = map(np.concatenate, zip(*accepted))
-        pairs = pa.StructArray.from_arrays(fields, ["distance", "neighbour_id"])
-        offsets = np.append(0, counts.cumsum()).astype(np.int32)
-        yield pa.record_batch({"point_id": ids, "found": pa.ListArray.from_arrays(offsets, pairs)})
-
-
-def _bounds(lists: pa.ListArray) -> list[int]:
-    return [0, *lists.value_lengths().to_numpy().cumsum().tolist()]
-
-
-def _merged(lists: DataFrame, k: int) -> DataFrame:
-    """One sorted list of the k nearest per point. The lists are shuffled whole, and no later step shuffles again."""
-    pairs = lists.repartition("point_id").select("point_id", F.inline("found"))
-    pairs = pairs.groupBy("point_id", "neighbour_id").agg(F.min("distance").alias("distance"))
-    rank = F.row_number().over(Window.partitionBy("point_id").orderBy("distance", "neighbour_id"))
-    kept = pairs.withColumn("rank", rank).where(F.col("rank") <= k)
-    return kept.groupBy("point_id").agg(F.expr("sort_array(collect_list(struct(distance, neighbour_id))) AS found"))
-
-
-def _recall(lists: DataFrame, radii: dict[int, float], k: int) -> float:
-    """The share of the probes' true neighbours, not counting themselves, that their lists hold."""
-    probed = lists.where(F.col("point_id").isin(*radii)).collect()
-    hits = sum(pair.distance <= radii[probe] for probe, found in probed for pair in found if pair.neighbour_id != probe)
-    return hits / (len(radii) * (k - 1)) if k > 1 else 1.0

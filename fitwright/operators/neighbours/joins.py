@@ -88,7 +88,7 @@ def approximate_neighbours(df: DataFrame, vector: str, key: str, k: int, forest:
         .where(F.col("copy") <= k + 1)
         .selectExpr("point_id AS neighbour_id", "id")
     )
-    found = forest.nearest(points.table, points.n_candidates, k + 1)
+    found = forest.nearest(points, k + 1).pairs
     nearest = (
         salted_join(found, lowest, ["neighbour_id"], "inner", points.n_queries)
         .groupBy("point_id")

@@ -7,14 +7,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
 from fitwright.operators import joins
-from fitwright.operators.neighbours import cell_search, forest, search
+from fitwright.operators.neighbours import cell_search, descent, forest, search
 from fitwright.operators.neighbours.cells import Cells
 from fitwright.operators.neighbours.joins import approximate_neighbours, knn_join
 from fitwright.sources.tables import small_table
 from tests import brute_force
-from tests.helpers import physical_plan, rows, table_of
+from tests.helpers import by_key, physical_plan, rows, table_of
 
 RANDOM = np.random.default_rng(3)
 LAYOUTS = {
@@ -74,11 +75,28 @@ def test_a_far_whole_number_point_that_all_queries_share_is_joined_with_salt(spa
     assert rows(knn_join(queries, candidates, ["x", "y"], "id", k=1)) == [(y, 7, far**2 + y**2, 1) for y in range(120)]
 
 
-def test_a_forest_that_ends_below_its_recall_says_so(spark, caplog):
-    points = np.random.default_rng(5).normal(size=(400, 12))
-    table = table_of(spark, pd.DataFrame({"id": range(len(points)), "vector": list(points)}))
-    approximate_neighbours(table, "vector", "id", 5, forest.Forest(leaf_points=20, trees_at_once=1, most_trees=1))
-    assert "has not reached a recall" in caplog.text
+def search_forest(spark, points, settings, k):
+    """What the forest reports, and the share of all returned neighbours that are true ones."""
+    distinct = search.distinct_points(search.locate(small_table(spark, zip(points), "v array<double>"), F.col("v")))
+    found = settings.nearest(distinct, k)
+    stored = np.stack(by_key(distinct.table, "point_id").point)
+    listed = np.array(rows(found.pairs))[:, 1].reshape(len(points), k)
+    radii = np.sort(brute_force.distances(stored, stored), axis=1)[:, [k - 1]]
+    return found, np.mean(listed[:, 1:] <= radii + 1e-12)
+
+
+def test_a_forest_that_stays_below_its_recall_is_finished_exactly(spark):
+    settings = forest.Forest(leaf_points=20, divisions=1, joins=0, spare=0, settled=1, trees_at_once=1, most_trees=2)
+    found, recall = search_forest(spark, np.random.default_rng(5).normal(size=(400, 12)), settings, 6)
+    assert (found.trees, found.recall, recall) == (2, 1, 1)
+
+
+def test_ten_times_the_points_take_more_rounds_and_no_more_trees(spark):
+    draws = (np.random.default_rng(size).normal(size=(size, 30)) for size in (400, 4000))
+    settings = forest.Forest(leaf_points=64, divisions=2, joins=0)
+    (few, few_recall), (many, many_recall) = (search_forest(spark, points, settings, 20) for points in draws)
+    assert few.trees == many.trees == 2 and 0 < few.rounds < many.rounds
+    assert min(few_recall, many_recall) >= 0.93 and many.recall == pytest.approx(many_recall, abs=0.02)
 
 
 def test_approximate_neighbours_keep_their_recall_and_order_copies_by_key(spark, small_cells):
@@ -97,8 +115,8 @@ def test_neighbours_of_neighbours_raise_the_recall_within_a_cell():
     cell = pa.table({"cell": [7] * 2000, "point_id": range(2000), "digest": range(2000), "point": list(points)})
     true, recalls = brute_force.distances(points, points).argsort(axis=1)[:, :12], []
     for joined in (0, 1):
-        lists = forest._search_cell(forest.Forest(leaf_points=64, divisions=3, joins=joined), 12, cell)["found"]
-        found = [{pair["neighbour_id"] for pair in own} for own in lists.to_pylist()]
+        lists = forest._search_cell(forest.Forest(leaf_points=64, divisions=3, joins=joined), 12, cell)
+        found = list(map(set, lists["neighbours"].to_pylist()))
         assert set(map(len, found)) == {12}
         recalls.append(np.mean([len(own.intersection(best)) / 12 for own, best in zip(found, true)]))
     assert recalls[1] > recalls[0] + 0.15
@@ -112,19 +130,51 @@ def test_a_table_of_modest_size_is_cut_into_cells_of_a_few_thousand_points(spark
     assert max(size for _, size in cells.groupBy("cell").count().collect()) < 5000
 
 
-def test_merged_lists_gain_the_neighbours_of_neighbours(spark, small_cells):
+def lists_of(spark, apart, known, new):
+    def row(owner, others):
+        ordered = sorted({owner, *others}, key=apart[owner].item)
+        return owner, ordered, apart[owner, ordered], [new(owner, other) for other in ordered]
+
+    return small_table(spark, [row(*pair) for pair in enumerate(known)], descent.LISTS)
+
+
+def test_a_round_introduces_the_new_members_of_each_circle_to_all_others(spark, small_cells):
     random = np.random.default_rng(8)
     points = random.normal(size=(200, 6))
     apart = brute_force.distances(points, points)
-    known = [sorted({n, 0, *random.integers(200, size=3).tolist()}, key=apart[n].item) for n in range(200)]
-    found = [(n, [(apart[n].item(other), other) for other in own]) for n, own in enumerate(known)]
-    lists = spark.createDataFrame(found, forest._FOUND)
+    known = [{owner, *random.integers(200, size=4).tolist()} for owner in range(200)]
+
+    def is_new(first, second):
+        return first != second and (first + second) % 5 == 0
+
+    met = [set(own) for own in known]
+    for via in range(200):
+        circle = known[via] | {asker for asker in range(200) if via in known[asker]}
+        for member in circle:
+            met[member] |= {other for other in circle if is_new(via, member) or is_new(via, other)}
+
     table = small_table(spark, enumerate(points), "point_id bigint, point array<double>")
-    joined = forest._merged(lists.union(forest._through_neighbours(lists, table, 200, 5)), 5).collect()
-    reached = [{other for via in own for other in known[via]} for own in known]
-    expected = {n: sorted(others, key=apart[n].item)[:5] for n, others in enumerate(reached)}
-    assert {n: [pair.neighbour_id for pair in own] for n, own in joined} == expected
-    assert all(distance == pytest.approx(apart[n, other]) for n, own in joined for distance, other in own)
+    improved = rows(descent.descend(lists_of(spark, apart, known, is_new), table, dimensions=6, width=5))
+    assert len(improved) == 200
+    for owner, neighbours, distances, marks in improved:
+        assert neighbours == sorted(met[owner], key=apart[owner].item)[:5]
+        assert distances == pytest.approx(apart[owner, neighbours])
+        assert marks == [other not in known[owner] for other in neighbours]
+
+
+def test_the_askers_of_a_hub_reach_several_tasks_and_settled_circles_rest(spark):
+    lists = lists_of(spark, 1 - np.eye(2000), [{0}] * 2000, lambda owner, other: owner == 1 and other == 0)
+    members = descent.circles(lists, dimensions=3, width=2)[0].toPandas()
+    sizes = members.groupby("circle").point_id.nunique()
+    assert members.point_id.nunique() == 2000 and members.task.nunique() > 1
+    assert len(sizes) == 1 + -(-2000 // descent.ASKERS_PER_LANE) and sizes.max() < 2 * descent.ASKERS_PER_LANE
+    assert members.groupby("circle").point_id.min().eq(0).all()
+
+
+def test_a_list_that_many_batches_add_to_is_cut_to_its_width_on_the_way():
+    offers = [descent.as_lists(*map(np.array, ([7, 7], [n, 50], [n, 0.5], [True, n != 9]))) for n in range(20)]
+    [merged] = pa.Table.from_batches(descent._merge_sorted(3, offers)).to_pylist()
+    assert list(merged.values()) == [7, [0, 50, 1], [0, 0.5, 1], [True, False, True]]
 
 
 def test_cells_that_are_deepened_one_by_one_equal_those_fitted_at_once():
