@@ -17,6 +17,18 @@ SETTINGS = {
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Streams keep their state on disk, and a batch writes only what it has changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# Work on whole texts needs many times a batch in memory, and shuffles more than the disks can keep to the end.
+CORPUS_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def build_session(
@@ -25,3 +37,10 @@ def build_session(
     """Start or join a session. Leave `master` out under spark-submit, which supplies it."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def adopt_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give a running session those of the settings that its owner has not chosen. They stay in force."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -14,3 +14,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, located = hadoop_path(spark, path)
     return file_system.exists(located)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern."""
+    file_system, located = hadoop_path(spark, folder)
+    return [found.getPath().toString() for found in file_system.globStatus(located.suffix(f"/{pattern}")) or []]
+
+
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The full URI that Spark means by a path. Without a scheme that is on the cluster's default file system."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()

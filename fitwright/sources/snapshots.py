@@ -1,12 +1,11 @@
 """Numbered versions of a table, for jobs that must carry on after a stop."""
 
 import uuid
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitwright.sources.files import hadoop_path
+from fitwright.sources.files import matching_paths
 
 
 @dataclass(frozen=True)
@@ -19,28 +18,18 @@ class Snapshots:
 
     spark: SparkSession
     folder: str
-    _written: dict[int, str] = field(default_factory=dict, init=False, compare=False)
 
     def paths(self) -> dict[int, str]:
         """The folder of every complete version, in ascending order of the numbers."""
-        file_system, root = hadoop_path(self.spark, self.folder)
-        markers = file_system.globStatus(root.suffix("/version-*/_SUCCESS")) or []
-        complete = [marker.getPath().getParent().toString() for marker in markers]
+        markers = matching_paths(self.spark, self.folder, "version-*/_SUCCESS")
+        complete = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return dict(sorted((int(path.split("-")[-2]), path) for path in complete))
 
-    def write(self, number: int, table: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write(self, number: int, table: DataFrame) -> None:
         """Store a version. Repeating a number that is already complete changes nothing."""
         if number not in self.paths():
-            path = f"{self.folder}/version-{number:08d}-{uuid.uuid4().hex}"
             writer = table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.parquet(path, partitionBy=list(partition_by))
-            self._written[number] = path
-
-    def retire(self, keep: Collection[int]) -> None:
-        """Remove the other versions that this very object wrote. Those of earlier runs are left alone."""
-        for number in self._written.keys() - keep:
-            file_system, path = hadoop_path(self.spark, self._written.pop(number))
-            file_system.delete(path, True)
+            writer.parquet(f"{self.folder}/version-{number:08d}-{uuid.uuid4().hex}")
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         """The newest version, or the newest one below `before`; None if there is none."""

@@ -1,6 +1,6 @@
 """Restartable Structured Streaming jobs over the same operators, models and rules as the batch plans.
 
 Each job takes a streaming DataFrame and a folder. It keeps Spark's progress in `<folder>/progress`
-and its result in `<folder>/table`, so starting it again on the same folder carries on where it
-stopped, without losing or doubling a row. None has a watermark: no row is ever too late.
+and its result in `<folder>/table` or in that state, so starting it again on the same folder carries on
+where it stopped, without losing or doubling a row. None has a watermark: no row is ever too late.
 """

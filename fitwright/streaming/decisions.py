@@ -9,15 +9,15 @@ from fitwright.rulebooks.insurance import INSURANCE
 from fitwright.rulebooks.rental import RENTAL
 from fitwright.rulebooks.roof import ROOF
 from fitwright.streaming.sinks import StreamFolder
-from fitwright.streaming.upserts import LatestByKey
+from fitwright.streaming.upserts import CurrentTable
 
 # The outputs that are published for each kind of request, as `<kind>_<output>`.
 _ANSWERS = ((ROOF, ["cost"]), (AIRCON, ["capacity"]), (RENTAL, ["eligible", "deposit"]))
 
 
-def premium_table(folder: StreamFolder) -> LatestByKey:
+def premium_table(folder: StreamFolder) -> CurrentTable:
     """Each policy's grade and premium by its latest request."""
-    return LatestByKey(folder, "policy_id", newest_by=["requested_at", "request_id"])
+    return CurrentTable(folder, ["policy_id"], newest_by=["requested_at", "request_id"])
 
 
 def keep_premiums_current(requests: DataFrame, folder: StreamFolder) -> StreamingQuery:
@@ -25,7 +25,7 @@ def keep_premiums_current(requests: DataFrame, folder: StreamFolder) -> Streamin
     priced = INSURANCE.decide(requests).selectExpr(
         "policy_id", "request_id", "int(grade) AS grade", "premium", "requested_at"
     )
-    return folder.for_each_batch(priced, premium_table(folder).upsert)
+    return premium_table(folder).follow(priced)
 
 
 def answer_advice_requests(requests: DataFrame, folder: StreamFolder) -> StreamingQuery:

@@ -1,4 +1,4 @@
-"""Exactly-once Parquet sinks for appended rows and whole results."""
+"""Exactly-once sinks for appended rows, whole results and tables that Spark's state store holds."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,17 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fitwright.session import STATE_SETTINGS, adopt_settings
+from fitwright.sources.files import matching_paths
 from fitwright.sources.snapshots import Snapshots
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class StreamFolder:
     """Where a streaming job keeps its progress and its table, and how often it looks for rows.
 
-    Without an `interval`, such as "1 minute", a job works off what has arrived and then ends.
+    Without an `interval`, such as "1 minute", a job works off what has arrived and then ends. What it
+    remembers of earlier rows can outgrow the executors' memory, so it starts with `session.STATE_SETTINGS`.
     """
 
     spark: SparkSession
@@ -28,24 +28,26 @@ class StreamFolder:
         """The folder of the job's result."""
         return f"{self.path}/table"
 
+    @property
+    def progress_path(self) -> str:
+        """The folder in which Spark keeps the job's offsets and state."""
+        return f"{self.path}/progress"
+
     def versions(self, name: str = "table") -> Snapshots:
         """A table of the job that has one version per batch."""
         return Snapshots(self.spark, f"{self.path}/{name}")
 
+    def has_committed(self) -> bool:
+        """Whether the job has finished any batch."""
+        return bool(matching_paths(self.spark, self.progress_path, "commits/[0-9]*"))
+
     def append(self, rows: DataFrame) -> StreamingQuery:
-        """Append the rows to the table. Spark's file sink commits each batch exactly once.
-
-        What such a job remembers of earlier rows can outgrow the executors' memory. So its state lies on
-        disk in RocksDB, unless the session names another store.
-        """
-        settings = self.spark.conf
-        chosen = settings.get(_STATE_STORE, None)
-        settings.set(_STATE_STORE, chosen or _ROCKS_DB)
-        try:
-            return self._writer(rows).format("parquet").start(self.table_path)
-        finally:
-            if not chosen:
-                settings.unset(_STATE_STORE)
+        """Append the rows to the table. Spark's file sink commits each batch exactly once."""
+        return self._writer(rows).format("parquet").start(self.table_path)
+
+    def hold(self, aggregated: DataFrame) -> StreamingQuery:
+        """Keep an aggregation up to date in the state store alone, without a second copy of its rows."""
+        return self._writer(aggregated).outputMode("update").format("noop").start()
 
     def appended(self) -> DataFrame:
         """All rows that `append` has committed."""
@@ -58,5 +60,6 @@ class StreamFolder:
         return self._writer(rows).outputMode(mode).foreachBatch(write).start()
 
     def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        adopt_settings(self.spark, STATE_SETTINGS)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return rows.writeStream.option("checkpointLocation", f"{self.path}/progress").trigger(**trigger)
+        return rows.writeStream.option("checkpointLocation", self.progress_path).trigger(**trigger)

@@ -1,107 +1,57 @@
-"""A Parquet table that a stream keeps up to date by key, at a cost that does not grow with the feed's age."""
+"""A table that a stream keeps up to date by key, held in Spark's state store.
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple
+Spark commits the table together with the stream's progress, writes only what a batch changed, and compacts
+and expires the files itself. Its state data source reads the table, also while the stream is running.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from fitwright.sources.snapshots import Snapshots
-from fitwright.sources.tables import small_table
+from fitwright.functions.columns import as_column
 from fitwright.streaming.sinks import StreamFolder
 
+# The state data source names a value after the aggregate that keeps it.
+_COLUMNS = ("key.*", "value.max.*")
 
-class Part(NamedTuple):
-    """The rows of one bucket that one batch wrote."""
-
-    batch: int
-    bucket: int
-    rows: int
-
-
-@dataclass
-class LatestByKey:
-    """A table with one row per key: the one that is greatest in the columns `newest_by`.
 
-    Keys are hashed into `buckets`, whose number must stay the same for a table. A batch adds a part to each
-    bucket that it touches. It merges that with the bucket's smallest parts as long as these are at most twice
-    as large as what it has gathered. So a bucket's base is rewritten only when its changes have grown large
-    beside it, and the number of its parts is at most the binary logarithm of its rows, plus one.
+@dataclass(frozen=True)
+class CurrentTable:
+    """One row per `key`: the one that is greatest in the columns `newest_by`, and then in the other columns.
 
-    After each batch, a version of the list of live parts commits it. Folders that neither this list nor the
-    one before it names are removed if this object wrote them. `superseded` gives those from earlier runs.
+    Null is a key like any other, and older than any value. The table has the key first, then `newest_by`.
     """
 
     folder: StreamFolder
-    key: str
+    key: Sequence[str]
     newest_by: Sequence[str]
-    buckets: int = 8
-    _parts: Snapshots = field(init=False)
-    _lists: Snapshots = field(init=False)
-
-    def __post_init__(self) -> None:
-        self._parts, self._lists = self.folder.versions(), self.folder.versions("live_parts")
-
-    def upsert(self, batch: DataFrame, number: int) -> None:
-        """Take in a batch. Older rows never replace newer ones, and a repeat changes nothing."""
-        if number in self._lists.paths():
-            return
-        before, changes = self.live_parts(), self._newest(batch).persist()
-        try:
-            merged = _due_for_merging(before, dict(self._bucketed(changes).groupBy("_bucket").count().collect()))
-            rows = self._newest(changes.unionByName(self._rows(merged))) if merged else changes
-            self._parts.write(number, self._bucketed(rows), partition_by=["_bucket"])
-        finally:
-            changes.unpersist()
-        written = self.folder.spark.read.schema(self._bucketed(rows).schema).parquet(self._parts.paths()[number])
-        added = [Part(number, *counted) for counted in written.groupBy("_bucket").count().collect()]
-        live = [part for part in before if part not in merged] + added
-        listed = small_table(self.folder.spark, live, "batch bigint, bucket int, rows bigint")
-        # The type of this null column gives the table its columns while it has no rows.
-        self._lists.write(number, listed.withColumn("layout", F.lit(None).cast(rows.schema.toNullable())).coalesce(1))
-        self._lists.retire(keep=[number - 1, number])
-        self._parts.retire(keep={part.batch for part in before + live})
-
-    def read(self) -> DataFrame | None:
-        """The current rows, or None before the first batch."""
-        if parts := self.live_parts():
-            return self._newest(self._rows(parts))
-        latest = self._lists.latest()
-        return latest and latest.select("layout.*")
-
-    def live_parts(self) -> list[Part]:
-        """The parts that make up the table, from the oldest."""
-        latest = self._lists.latest()
-        return sorted(Part(*row) for row in latest.select(*Part._fields).collect()) if latest else []
 
-    def superseded(self) -> list[str]:
-        """The folders that the table no longer needs, and that may be expired once no reader uses them."""
-        needed = {part.batch for part in self.live_parts()}
-        *old_lists, (newest, _) = self._lists.paths().items() or [(-1, None)]
-        old_parts = (path for number, path in self._parts.paths().items() if number <= newest and number not in needed)
-        return [*(path for _, path in old_lists), *old_parts]
+    def follow(self, rows: DataFrame) -> StreamingQuery:
+        """Upsert a stream of rows. An older row never replaces a newer one, and a repeat changes nothing.
 
-    def _rows(self, parts: Iterable[Part]) -> DataFrame:
-        folders = self._parts.paths()
-        return self.folder.spark.read.parquet(*(f"{folders[part.batch]}/_bucket={part.bucket}" for part in parts))
+        Every task reduces its rows to one per key before they are shuffled, so a busy key costs no more.
+        """
+        others = [name for name in rows.columns if name not in (*self.key, *self.newest_by)]
+        newest = F.max(F.struct(*map(as_column, [*self.newest_by, *others])))
+        return self.folder.hold(rows.groupBy(*map(as_column, self.key)).agg(newest))
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        # Spark shuffles by the same hash, so a task writes to few buckets.
-        return rows.withColumn("_bucket", F.pmod(F.hash(self.key), self.buckets))
+    def read(self, batch: int | None = None) -> DataFrame | None:
+        """The rows after the last committed batch, or after an earlier one; None before the first.
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        others = [name for name in rows.columns if name != self.key]
-        newest = F.max_by(F.struct(*others), F.struct(*self.newest_by)).alias("_newest")
-        return rows.groupBy(self.key).agg(newest).select(self.key, "_newest.*")
+        Spark keeps the last `spark.sql.streaming.minBatchesToRetain` batches, by default 100.
+        """
+        if not self.folder.has_committed():
+            return None
+        return self._reader(batchId=batch).load(self.folder.progress_path).select(*_COLUMNS)
 
+    def changes(self, first_batch: int, last_batch: int | None = None) -> DataFrame:
+        """For each `batch` in a range, the rows as it left them of all keys that it received."""
+        reader = self._reader(readChangeFeed=True, changeStartBatchId=first_batch, changeEndBatchId=last_batch)
+        return reader.load(self.folder.progress_path).selectExpr("batch_id AS batch", *_COLUMNS)
 
-def _due_for_merging(parts: Sequence[Part], arriving: dict[int, int]) -> set[Part]:
-    """The parts that a batch with these rows per bucket takes in, from the smallest up."""
-    gathered, due = defaultdict(int, arriving), set()
-    for part in sorted(parts, key=lambda part: part.rows):
-        if part.rows <= 2 * gathered[part.bucket]:
-            gathered[part.bucket] += part.rows
-            due.add(part)
-    return due
+    def _reader(self, **options: int | None) -> DataFrameReader:
+        given = {name: value for name, value in options.items() if value is not None}
+        return self.folder.spark.read.format("statestore").options(**given)

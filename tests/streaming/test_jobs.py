@@ -1,5 +1,6 @@
 """Streaming jobs on small made-up feeds, with late rows, repeats and a crash before a commit."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -13,10 +14,20 @@ from fitwright.sources.tables import SCHEMAS, small_table, stream_table
 from fitwright.streaming.adverts import profile_adverts, score_adverts, update_price_model
 from fitwright.streaming.decisions import answer_advice_requests, keep_premiums_current, premium_table
 from fitwright.streaming.sinks import StreamFolder
-from fitwright.streaming.upserts import LatestByKey
+from fitwright.streaming.upserts import CurrentTable
 from tests.helpers import rows
 
 JANUARY, JUNE = datetime(2021, 1, 31, 23, 59), datetime(2021, 6, 1)
+KEYED = "key int, at int"
+
+
+@pytest.fixture
+def two_partitions(spark):
+    """Every batch commits every partition of the state, which takes most of the time of a tiny one."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 class Feed:
@@ -44,6 +55,14 @@ class Feed:
             patch.setattr(Snapshots, "write", write_and_fail)
             self.run(job)
 
+    def crash_before_the_commit(self, job) -> None:
+        """Leave the job as a stop does that comes after a batch has changed the state, and before it counts."""
+        self.run(job)
+        commits = Path(self.folder.progress_path, "commits")
+        last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink()
+
 
 def test_an_older_or_repeated_request_never_replaces_a_newer_premium(spark, tmp_path):
     def request(request_id, policy_id, requested_at, grade):
@@ -51,35 +70,38 @@ def test_an_older_or_repeated_request_never_replaces_a_newer_premium(spark, tmp_
 
     feed = Feed(spark, tmp_path, "policy_requests")
     feed.deliver(request(1, 10, JUNE, 4), request(2, 20, JUNE, 4))
-    feed.crash_after_a_write(keep_premiums_current)
+    feed.crash_before_the_commit(keep_premiums_current)
+    assert premium_table(feed.folder).read() is None
     feed.deliver(request(3, 10, JANUARY, 0), request(4, 20, JUNE, 0), request(2, 20, JUNE, 4))
     feed.run(keep_premiums_current)
     assert rows(premium_table(feed.folder).read().drop("requested_at")) == [(10, 1, 3, 9500), (20, 4, 0, 8000)]
 
 
-def test_a_long_feed_with_a_restart_keeps_few_parts_and_leaves_a_large_base_alone(spark, tmp_path):
-    def start() -> LatestByKey:
-        return LatestByKey(StreamFolder(spark, str(tmp_path)), "key", ["at"], buckets=2)
-
-    table, expected = start(), {}
-    assert table.read() is None and table.superseded() == []
+def test_a_long_feed_with_a_restart_gives_the_newest_rows_and_their_past(spark, tmp_path, two_partitions):
+    inbox, table = tmp_path / "inbox", CurrentTable(StreamFolder(spark, str(tmp_path)), ["key"], ["at"])
     batches = [[(key, 5) for key in range(400)], [], *([(7 * n % 25, n % 11), (390 + n, n)] for n in range(40))]
-    for number, batch in enumerate(batches):
-        if number == 20:
-            table = start()
-            table.upsert(small_table(spark, batches[19], "key int, at int"), 19)
-        table.upsert(small_table(spark, batch, "key int, at int"), number)
-        expected |= {key: max(at, expected.get(key, at)) for key, at in batch}
-    assert rows(table.read()) == sorted(expected.items())
-    live, folders = table.live_parts(), [str(path) for path in tmp_path.glob("*/version-*")]
-    assert len(live) <= 12 and [part.batch for part in live[:2]] == [0, 0] and len(folders) <= 20
-    assert len(folders) - len(table.superseded()) == len({part.batch for part in live}) + 1
-
-
-def test_a_table_without_rows_has_its_columns(spark, tmp_path):
-    table = LatestByKey(StreamFolder(spark, str(tmp_path)), "key", ["at"])
-    table.upsert(small_table(spark, [], "key string, at int"), 0)
-    assert (table.read().dtypes, table.read().count()) == ([("key", "string"), ("at", "int")], 0)
+
+    def newest(count: int) -> list[tuple]:
+        return sorted(dict(sorted(sum(batches[:count], []))).items())
+
+    inbox.mkdir()
+    assert table.read() is None
+    for numbers in (range(20), range(20, 42)):
+        for number in numbers:
+            (inbox / f"{number}.csv").write_text("".join(f"{key},{at}\n" for key, at in batches[number]) + "\n")
+            os.utime(inbox / f"{number}.csv", (number + 1, number + 1))
+        table.follow(spark.readStream.option("maxFilesPerTrigger", 1).csv(str(inbox), KEYED)).awaitTermination()
+    assert rows(table.read()) == newest(42)
+    assert rows(table.read(batch=9)) == newest(10)
+    assert rows(table.changes(41)) == [(41, key, dict(newest(42))[key]) for key, _ in batches[41]]
+    assert "RocksDB" in (tmp_path / "progress/offsets/0").read_text()
+
+
+def test_a_table_without_rows_has_its_columns(spark, tmp_path, two_partitions):
+    table = CurrentTable(StreamFolder(spark, str(tmp_path)), ["key"], ["at"])
+    small_table(spark, [], KEYED).write.parquet(str(tmp_path / "inbox"))
+    table.follow(spark.readStream.schema(KEYED).parquet(str(tmp_path / "inbox"))).awaitTermination()
+    assert (table.read().dtypes, table.read().count()) == ([("key", "int"), ("at", "int")], 0)
 
 
 def test_a_request_is_answered_once_however_late_it_is_repeated(spark, tmp_path):
