@@ -12,12 +12,14 @@ from fitwright.operators.prepare.impute import FillNumbers, FillText, impute_mea
 from fitwright.operators.prepare.recipe import Recipe
 from fitwright.operators.prepare.scale import Scale, choose_scale
 from fitwright.operators.prepare.winsorize import Clamp, mildest_clamp
-from fitwright.operators.profile import drop_unusable, frequencies
+from fitwright.operators.profile import cardinality, drop_unusable, frequencies, missing_profile
 from fitwright.operators.quantiles import QUARTILES, quantiles
 from fitwright.operators.splits import TRAIN_SHARE, assign_folds, split_by_keys, split_stratified
 from fitwright.plans.datasets import (
     AD_BINS,
+    AD_CATEGORIES,
     HAPPINESS_MEASURES,
+    HIGH_PRICE,
     LISTING_FEATURES,
     cheap_wines,
     equipped_listings,
@@ -26,7 +28,7 @@ from fitwright.plans.datasets import (
     scored_console_games,
 )
 from fitwright.sources.outputs import JobOutput
-from fitwright.sources.tables import load_table, small_table
+from fitwright.sources.tables import load_csv_table, load_table, small_table
 
 
 def stratified_split_and_folds(
@@ -220,15 +222,43 @@ def game_feature_table(
     codes = Codes.sorted_levels(modes.apply(games), list(code_names))
     coded = (F.col(name).cast("int").alias(code) for name, code in code_names.items())
     features = Recipe([modes, medians, codes]).apply(games)
-    fills = [(name, text, None) for name, text in modes.values.items()]
-    fills += [(name, None, number) for name, number in medians.values.items()]
     with JobOutput(spark, "game_feature_table", output_dir) as output:
-        schema = "column_name string, mode string, median double"
-        output.report("fill_values", small_table, spark, fills, schema)
+        _report_fills(output, modes, medians)
         output.report("levels", codes.levels.table)
         return output.write("features", features.select("game_id", "user_score", *coded, *critics))
 
 
+def ad_table_from_one_csv(
+    spark: SparkSession, csv_file: str, output_dir: str | None = None, line_breaks_in_text: bool | None = None
+) -> DataFrame:
+    """Turn one large CSV file of adverts into a typed, labelled modelling table without gaps.
+
+    The file is parsed once, into the table `adverts`, and in parts unless it has `line_breaks_in_text`.
+    `missing_values` and `distinct_counts` say what all its columns held. The priced adverts go to `features`,
+    with the dearest 15% as `high_price` and gaps filled by the reported `fill_values` of the saved `recipe`.
+    """
+    numbers, categories = list(AD_BINS), list(AD_CATEGORIES)
+    with JobOutput(spark, "ad_table_from_one_csv", output_dir) as output:
+        ads = output.write("adverts", load_csv_table(spark, csv_file, "car_ads", line_breaks_in_text))
+        output.report("missing_values", missing_profile, ads)
+        output.report("distinct_counts", cardinality, ads, ads.columns)
+
+        priced = ads.where("price IS NOT NULL")
+        found = quantiles(priced, ["price", *numbers], [0.5, HIGH_PRICE])
+        modes, medians = FillText.modes(priced, categories, BLANKS), FillNumbers.medians(found, numbers)
+        recipe = Recipe([modes, medians])
+        _report_fills(output, modes, medians)
+        output.save("recipe", recipe)
+        high_price = (F.col("price") > found["price"][HIGH_PRICE]).alias("high_price")
+        return output.write("features", recipe.apply(priced.select("ad_id", high_price, *categories, *numbers)))
+
+
+def _report_fills(output: JobOutput, modes: FillText, medians: FillNumbers) -> None:
+    fills = [(name, text, None) for name, text in modes.values.items()]
+    fills += [(name, None, number) for name, number in medians.values.items()]
+    output.report("fill_values", small_table, output.spark, fills, "column_name string, mode string, median double")
+
+
 def prepare_fit_then_apply(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -72,15 +72,19 @@ def game_score_regression(
         return _compare_models(output, rows, recipe, "game_id", models, {"final": "predicted"})
 
 
-def unrated_games_from_csv(spark: SparkSession, csv_folder: str, output_dir: str | None = None) -> DataFrame:
+def unrated_games_from_csv(
+    spark: SparkSession, csv_folder: str, output_dir: str | None = None, line_breaks_in_text: bool | None = None
+) -> DataFrame:
     """From a folder of CSV files, learn the user score of rated console games and predict it for all of them.
 
-    Delivers `missing_values` and `distinct_counts` of the raw games, and the saved `recipe` and `model`.
+    The files are parsed once, into the table `games`, and in parts unless they have `line_breaks_in_text`.
+    Delivers `missing_values` and `distinct_counts` of these raw games, and the saved `recipe` and `model`.
     The `predictions` come from those saved copies alone, as they would for games that arrive later. They are
     null for a game with a level that no rated one has, and for all games if the fit is not unique.
     """
-    games = on_main_consoles(load_csv_table(spark, csv_folder, "video_games"))
+    parsed = load_csv_table(spark, csv_folder, "video_games", line_breaks_in_text)
     with JobOutput(spark, "unrated_games_from_csv", output_dir) as output:
+        games = output.write("games", on_main_consoles(parsed))
         report_input(output, games)
         rated = output.write("rated", complete_numeric(games.select("user_score", *GAME_PREDICTORS), ["user_score"]))
         recipe = _game_recipe(rated, GAME_PREDICTORS, unknown_years=["", "N/A"])

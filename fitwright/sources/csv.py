@@ -11,6 +11,9 @@ from fitwright.operators.frames import evaluate_once, sentinels_to_null, text_co
 
 # One field: plain text and closed quotes in any order. Possessive, so long lines never backtrack.
 _FIELD = r'(?:[^,"]++|"[^"]*+")*+'
+# Whole fields, and then one whose quotes stay open. A quote counts only at the start of a field.
+_OPENED = r'"(?:[^"]++|"")*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 
 
 def tidy_name(header: str) -> str:
@@ -18,29 +21,38 @@ def tidy_name(header: str) -> str:
     return re.sub(r"\W", "_", header.strip()).lower()
 
 
+def has_line_breaks_in_text(spark: SparkSession, path: str) -> bool:
+    """Whether any line of some CSV files ends inside a quoted field. The files are searched in parts."""
+    lines = spark.read.text(path)
+    return lines.where(lines.value.contains('"') & lines.value.rlike(_ENDS_IN_QUOTES)).count() > 0
+
+
 def read_csv_table(
-    spark: SparkSession, path: str, schema: str | None = None, line_breaks_in_text: bool = True
+    spark: SparkSession, path: str, schema: str | None = None, line_breaks_in_text: bool | None = None
 ) -> DataFrame:
     """Read CSV files with a header into tidily named columns. NA and blank fields are null.
 
-    Types are inferred, at the cost of one more pass, unless a schema is given. Files whose quoted
-    text may hold line breaks cannot be split among tasks, so turn that off for very large files.
+    Types are inferred, at the cost of one more pass, unless a schema is given. Large files are read in
+    parts side by side unless some quoted text holds a line break, which leaves one task per file. A caller
+    who knows whether that is so says it with `line_breaks_in_text`, and saves a pass over the lines.
     """
-    table = _read_tidily(spark, path, schema=schema, inferSchema=schema is None, multiLine=line_breaks_in_text)
+    table = _read_tidily(spark, path, line_breaks_in_text, schema=schema, inferSchema=schema is None)
     return sentinels_to_null(table, text_columns(table), [""])
 
 
-def read_csv_as(spark: SparkSession, path: str, schema: str, line_breaks_in_text: bool = True) -> DataFrame:
+def read_csv_as(spark: SparkSession, path: str, schema: str, line_breaks_in_text: bool | None = None) -> DataFrame:
     """Read the columns of a schema by their tidied headers, in whatever order the files have them.
 
     NA is null, and so is a value that its column's type cannot hold. A quoted empty text stays one.
+    Files are divided among tasks as they are by `read_csv_table`.
     """
-    texts = _read_tidily(spark, path, multiLine=line_breaks_in_text, enforceSchema=False)
+    texts = _read_tidily(spark, path, line_breaks_in_text, enforceSchema=False)
     return texts.select(*(F.col(own.name).try_cast(own.dataType).alias(own.name) for own in StructType.fromDDL(schema)))
 
 
-def _read_tidily(spark: SparkSession, path: str, **options: str | bool | None) -> DataFrame:
-    raw = spark.read.csv(path, header=True, escape='"', nullValue="NA", **options)
+def _read_tidily(spark: SparkSession, path: str, line_breaks: bool | None, **options: str | bool | None) -> DataFrame:
+    whole_files = has_line_breaks_in_text(spark, path) if line_breaks is None else line_breaks
+    raw = spark.read.csv(path, header=True, escape='"', nullValue="NA", multiLine=whole_files, **options)
     names = [tidy_name(header) for header in raw.columns]
     if len(set(names)) < len(names):
         raise ValueError(f"Headers {raw.columns} do not stay distinct as {names}.")

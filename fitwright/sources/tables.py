@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from fitwright.sources.csv import read_csv_as
 from fitwright.sources.files import exists
+from fitwright.sources.scratch import new_folder
 
 # Declaring the schemas saves an inference job per read, and streams cannot do without them.
 SCHEMAS = {
@@ -48,6 +49,7 @@ SCHEMAS = {
         distance_km double, max_speed double, avg_speed double, avg_moving_speed double,
         fuel_economy string, total_time double, moving_time double, congestion double,
         remarks string""",
+    "trip_readings": "trip_id bigint, engine_temp double",
     "medal_lines": "line_id bigint, file_name string, line_no int, raw_line string",
     "sample_lines": "line_id bigint, dataset string, raw_line string",
     "policy_requests": """
@@ -64,18 +66,23 @@ SCHEMAS = {
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, or `<name>.csv` in its absence. Either may be a folder of files."""
+    """Read `<data_dir>/<name>.parquet`, or `<name>.csv` in its absence. Either may be a folder of files.
+
+    Jobs pass over their input many times, so CSV is parsed once into Parquet in the shared folder.
+    """
     stem = f"{data_dir}/{name}"
     if name not in SCHEMAS:
         return spark.read.parquet(f"{stem}.parquet")
-    if exists(spark, f"{stem}.csv") and not exists(spark, f"{stem}.parquet"):
-        return load_csv_table(spark, f"{stem}.csv", name)
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{stem}.parquet")
+    path = f"{stem}.parquet"
+    if exists(spark, f"{stem}.csv") and not exists(spark, path):
+        path = new_folder(spark, name)
+        load_csv_table(spark, f"{stem}.csv", name).write.parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def load_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read the named table from CSV files with headers."""
-    return read_csv_as(spark, path, SCHEMAS[name])
+def load_csv_table(spark: SparkSession, path: str, name: str, line_breaks_in_text: bool | None = None) -> DataFrame:
+    """Read the named table from CSV files with headers, in parts unless they have `line_breaks_in_text`."""
+    return read_csv_as(spark, path, SCHEMAS[name], line_breaks_in_text)
 
 
 def stream_table(

@@ -53,6 +53,15 @@ def many_slices(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def small_file_parts(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark read even a small file in many parts, if it can be divided at all."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(setting, "3001")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(params=["small groups", "large groups"])
 def any_group_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
     """Runs a test twice: as it is, and with every group treated as too large for one task."""

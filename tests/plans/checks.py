@@ -3,9 +3,12 @@
 from pathlib import Path
 
 import pandas as pd
+import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import DataFrame
 
-from tests.helpers import read_output
+from fitwright.sources.outputs import JobOutput
+from tests.helpers import physical_plan, read_output
 
 
 def assert_stratified(strata: pd.Series, in_train: pd.Series) -> None:
@@ -62,3 +65,16 @@ def assert_reports_test_scores(folder: Path, model: str, actual: pd.Series, pred
     assert len(cells) == 4
     for cell in cells.itertuples():
         assert cell.n == ((actual == cell.actual) & (predicted == cell.predicted)).sum()
+
+
+def record_csv_scans(monkeypatch: pytest.MonkeyPatch) -> dict[str, int]:
+    """Fills with the tables that a job writes from a scan of CSV files, and the tasks of each scan."""
+    scans, store = {}, JobOutput._store
+
+    def recording(output: JobOutput, name: str, table: DataFrame) -> None:
+        if "FileScan csv" in physical_plan(table):
+            scans[name] = table.rdd.getNumPartitions()
+        store(output, name, table)
+
+    monkeypatch.setattr(JobOutput, "_store", recording)
+    return scans

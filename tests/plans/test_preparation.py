@@ -1,5 +1,7 @@
 """The preparation jobs that SQL cannot state, and the tables that the others deliver."""
 
+import csv
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -8,8 +10,8 @@ from pandas.testing import assert_frame_equal
 from fitwright.functions.significance import shapiro_wilk
 from fitwright.plans.datasets import HAPPINESS_MEASURES
 from fitwright.plans.preparation import jobs
-from tests.helpers import by_key, read_output, read_table
-from tests.plans.checks import assert_even_folds, assert_stratified
+from tests.helpers import as_numbers, by_key, read_output, read_table
+from tests.plans.checks import assert_even_folds, assert_profiles_raw_rows, assert_stratified, record_csv_scans
 
 MEASURES = list(HAPPINESS_MEASURES)
 
@@ -105,3 +107,23 @@ def test_reported_bin_sizes_are_those_of_the_result(spark, data_dir, tmp_path):
     result = by_key(jobs.discretize_columns(spark, data_dir, tmp_path), "ad_id")
     sizes = read_output(tmp_path, "bins").query("n > 0").set_index(["column_name", "bin"]).n
     assert sizes.to_dict() == result.melt().value_counts().to_dict()
+
+
+def test_one_csv_file_of_adverts_is_parsed_once_in_parts(spark, data_root, tmp_path, small_file_parts, monkeypatch):
+    folder, scans = str(data_root / "sf0.001"), record_csv_scans(monkeypatch)
+    ads = read_table(folder, "car_ads")
+    ads.convert_dtypes().to_csv(tmp_path / "ads.csv", na_rep="NA", quoting=csv.QUOTE_NONNUMERIC)
+    result = by_key(jobs.ad_table_from_one_csv(spark, str(tmp_path / "ads.csv"), tmp_path), "ad_id")
+    assert list(scans) == ["adverts"] and scans["adverts"] > 10
+
+    priced = ads.assign(vol_engine=as_numbers(ads.vol_engine)).dropna(subset="price")
+    texts = priced[["mark", "car_model", "fuel"]].mask(lambda own: own.isin(["", " ", "-"]))
+    numbers = priced[["build_year", "mileage", "vol_engine"]].astype(float)
+    label = (priced.price > priced.price.quantile(0.85)).rename("high_price")
+    fills = {**texts.mode().iloc[0], **numbers.median()}
+    assert_frame_equal(result, pd.concat([label, texts, numbers], axis=1).fillna(fills))
+    reported = read_output(tmp_path, "fill_values").set_index("column_name")
+    assert {**reported["mode"].dropna(), **reported["median"].dropna()} == fills
+    assert_profiles_raw_rows(tmp_path, folder, "car_ads")
+    distinct = read_output(tmp_path, "distinct_counts").set_index("column_name").n_distinct
+    assert distinct.to_dict() == ads.reset_index().nunique(dropna=False).to_dict()

@@ -14,7 +14,7 @@ from fitwright.plans.regression import jobs, queries
 from fitwright.sources.tables import load_table
 from tests.brute_force import inflation, least_squares, quantile_bins, standard_errors, with_intercept
 from tests.helpers import as_numbers, by_key, read_output, read_table
-from tests.plans.checks import assert_delivers, assert_profiles_raw_rows, assert_stratified
+from tests.plans.checks import assert_delivers, assert_profiles_raw_rows, assert_stratified, record_csv_scans
 
 CONSOLES = "platform in ('PS2', 'PS3', 'PS4')"
 
@@ -76,13 +76,14 @@ def write_csv(table, folder) -> None:
     untidy.repartition(3).write.csv(str(folder), header=True, escape='"', nullValue="NA", **as_they_are)
 
 
-def test_games_from_csv_files_are_scored_whether_rated_or_not(spark, data_dir, tmp_path, games):
-    console = games.query(CONSOLES).copy()
+def test_games_from_csv_files_are_scored_whether_rated_or_not(spark, data_dir, tmp_path, games, monkeypatch):
+    console, scans = games.query(CONSOLES).copy(), record_csv_scans(monkeypatch)
     rated, novel = console.user_score.notna(), console.index[console.user_score.isna()][0]
     console.loc[novel, "genre"] = "a,\n'new' genre"
     raw = load_table(spark, data_dir, "video_games")
     write_csv(replace_where(raw, "genre", raw.game_id == int(novel), console.genre[novel]), tmp_path / "files")
     result = by_key(jobs.unrated_games_from_csv(spark, str(tmp_path / "files"), tmp_path), "game_id")
+    assert list(scans) == ["games"]
 
     numbers = console[["eu_sales", "jp_sales", "critic_score"]]
     predictors = numbers.fillna(numbers[rated].median())

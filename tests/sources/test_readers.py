@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from fitwright.sources.csv import read_csv_table, split_csv_lines
+from fitwright.sources.csv import has_line_breaks_in_text, read_csv_as, read_csv_table, split_csv_lines
 from fitwright.sources.records import Field, conform_facts
 from fitwright.sources.tables import small_table
 from fitwright.sources.vectors import Widths, read_labelled_vectors
@@ -26,6 +26,23 @@ def test_csv_files_get_tidy_names_inferred_types_and_nulls(spark, tmp_path):
     ]
 
 
+def test_one_file_is_read_in_many_parts_unless_a_text_has_a_line_break(spark, tmp_path, small_file_parts):
+    texts = ['Žar, "Upper"', "back\\", '"', "🏠 ", "name"] * 400
+    for name, own, is_divided in (("plain.csv", texts, True), ("broken.csv", [*texts, 'a",\n7,"b'], False)):
+        lines = (f'{number},"' + text.replace('"', '""') + '"\r\n' for number, text in enumerate(own))
+        (tmp_path / name).write_bytes(("id,name\r\n" + "".join(lines)).encode())
+        table = read_csv_as(spark, str(tmp_path / name), "id int, name string")
+        assert rows(table) == list(enumerate(own))
+        assert (table.selectExpr("spark_partition_id()").distinct().count() > 5) == is_divided
+
+
+def test_only_a_quote_that_opens_a_field_can_hold_a_line_break(spark, tmp_path):
+    cases = {'5" disk,"a ""b"""\n"",x': False, '"x",' * 10**5: False, '5" disk,"a\nb",6" disk': True, '1,"a""\n"': True}
+    for number, (text, expected) in enumerate(cases.items()):
+        (tmp_path / f"{number}.csv").write_text(text)
+        assert has_line_breaks_in_text(spark, str(tmp_path / f"{number}.csv")) == expected
+
+
 def test_headers_that_collide_when_tidied_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a b,a.b\n1,2\n")
     with pytest.raises(ValueError, match="distinct"):
