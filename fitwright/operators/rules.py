@@ -46,6 +46,11 @@ def _by_priority(rules: Sequence[Rule]) -> list[Rule]:
     return sorted(rules, key=lambda rule: -rule.priority)
 
 
+def _groups(rules: Sequence[Rule]) -> list[list[Rule]]:
+    """The rules in the order of trying, with those together of which only one may fire."""
+    return [list(group) for _, group in groupby(_by_priority(rules), lambda rule: rule.group or id(rule))]
+
+
 def _assigned_fields(rules: Sequence[Rule]) -> list[str]:
     return list(dict.fromkeys(name for rule in rules for name in rule.then))
 
@@ -80,9 +85,8 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule], trace: str | None = None)
     The assigned fields must exist and keep their types. `trace` names a new array column for the
     names of the rules that fired.
     """
-    steps = groupby(_by_priority(rules), lambda rule: rule.group or id(rule))
     scored, types, fired_columns = df, dict(df.dtypes), []
-    for index, (_, group) in enumerate(steps):
+    for index, group in enumerate(_groups(rules)):
         tried = _tried(group, Record())
         changes = _after_first(tried, Record(), types)
         if trace:
@@ -96,6 +100,15 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule], trace: str | None = None)
     return evaluate_once(scored, results).drop(*fired_columns)
 
 
+def fields_after(rules: Sequence[Rule], fields: Mapping[str, Column], types: Mapping[str, str]) -> dict[str, Column]:
+    """What `apply_rules` makes of one record whose fields are any expressions, such as those of an array's item."""
+    fields = dict(fields)
+    for group in _groups(rules):
+        record = Record(fields)
+        fields |= _after_first(_tried(group, record), record, types)
+    return fields
+
+
 def apply_rules_until_stable(df: DataFrame, rules: Sequence[Rule], max_steps: int = 20) -> DataFrame:
     """Fire the first matching rule and start again from the top, until no rule matches.
 

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fitwright.plans.decisions.requests import advice_requests, policy_requests
 from fitwright.rulebooks.aircon import AIRCON
 from fitwright.rulebooks.insurance import INSURANCE
+from fitwright.rulebooks.renewals import grade_history
 from fitwright.rulebooks.rental import RENTAL
 from fitwright.rulebooks.roof import ROOF
 from fitwright.rulebooks.rulebook import Rulebook
 from fitwright.sources.outputs import JobOutput
+from fitwright.sources.tables import load_table
 
 
 def insurance_premiums(
@@ -22,6 +24,16 @@ def insurance_premiums(
         return output.write("decisions", priced)
 
 
+def policy_grade_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry each policy's premium grade through its renewals, and flag declared grades that contradict it.
+
+    Writes the `grade_history`, which also has each renewal's time and declared grade.
+    """
+    with JobOutput(spark, "policy_grade_history", output_dir) as output:
+        history = output.write("grade_history", grade_history(load_table(spark, data_dir, "policy_requests")))
+    return history.drop("declared_grade", "requested_at")
+
+
 def roof_repair_quotes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
