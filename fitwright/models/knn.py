@@ -1,21 +1,92 @@
 """Classification by a vote of the nearest neighbours."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import as_column, quoted
+from fitwright.functions.vectors import argmax
 from fitwright.models.classes import distinct_classes
 from fitwright.models.tuning import TuningCurve
 from fitwright.operators.frames import coerce_numeric
 from fitwright.operators.joins import salted_join
-from fitwright.operators.neighbours.search import POINT_KEY, distinct_points, locate, nearest_points
+from fitwright.operators.neighbours.search import POINT_KEY, Points, distinct_points, locate, nearest_points
+from fitwright.sources.parameters import load_parameters, save_parameters
 
 K_GRID = tuple(range(3, 26, 2))
 # Distances that differ by no more than this are ties, whatever the rounding of scaled features.
 TIE_TOLERANCE = 1e-9
 
+_HAS_NO_GAP = "NOT exists(point, x -> x IS NULL)"
+_EXAMPLES = "point array<double>, label int"
+
+
+@dataclass(frozen=True)
+class NeighbourClassifier:
+    """Training rows that vote on later rows, with the sorted `classes`, whose SQL type is `class_type`.
+
+    `examples` has each training row's `point`, and as `label` the position of its class from 1. It is as large
+    as the training table, so it stays a table: it is saved as Parquet, and never collected or broadcast.
+    """
+
+    columns: Sequence[str]
+    k: int
+    classes: list
+    class_type: str
+    examples: DataFrame
+
+    @classmethod
+    def fit(cls, train: DataFrame, columns: Sequence[str], label: str, k: int) -> Self:
+        """Keep the rows that have a label and no gap in the columns. Equal rows each count."""
+        if k < 1:
+            raise ValueError(f"At least one neighbour must vote, not {k}.")
+        class_type = dict(train.dtypes)[label]
+        classes = [False, True] if class_type == "boolean" else distinct_classes(train, label)
+        position = F.array_position(F.lit(classes).cast(f"array<{class_type}>"), as_column(label)).cast("int")
+        numbers, coordinates = _with_coordinates(train, columns)
+        examples = numbers.select(F.array(*coordinates).cast("array<double>"), position).toDF("point", "label")
+        return cls(list(columns), k, classes, class_type, examples.where(f"label > 0 AND {_HAS_NO_GAP}"))
+
+    def classify(self, df: DataFrame) -> DataFrame:
+        """Add `n_neighbours`, their `votes` as a map from every class to a count, and the class `predicted`.
+
+        The k nearest examples vote, and so do all that tie with the k-th. A tied vote goes to the lowest class.
+        A row with a gap in one of the columns has no neighbours, and without any the prediction is null.
+        """
+        numbers, coordinates = _with_coordinates(df, self.columns)
+        asking = locate(numbers, F.array(*coordinates).cast("array<double>"), is_candidate=False)
+        offered = locate(self.examples, F.col("point"), is_query=False, label=F.col("label"))
+        points = distinct_points(asking.where(_HAS_NO_GAP), offered)
+
+        per_class = ", ".join(f"sum(if(label = {place + 1}, weight, 0))" for place in range(len(self.classes)))
+        tally = F.expr(f"array({per_class})").cast("array<bigint>").alias("tally")
+        neighbours = nearest_points(points, self.k, TIE_TOLERANCE)
+        voted = _with_outcomes(asking, points, neighbours.groupBy("point_id").agg(tally))
+
+        classes = F.lit(self.classes).cast(f"array<{self.class_type}>")
+        votes = F.coalesce("tally", F.array_repeat(F.lit(0).cast("bigint"), len(self.classes)))
+        added = {
+            "n_neighbours": F.aggregate(votes, F.lit(0).cast("bigint"), lambda total, own: total + own),
+            "votes": F.map_from_arrays(classes, votes),
+            "predicted": classes[argmax("tally")],
+        }
+        passed = (F.col("row")[name].alias(name) for name in df.columns if name not in added)
+        return voted.select(*passed, *(value.alias(name) for name, value in added.items()))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write k, the columns, the classes and the examples to a new folder."""
+        self.examples.write.parquet(f"{path}/examples")
+        save_parameters(spark, f"{path}/settings", [self.columns, self.k, self.classes, self.class_type])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read the classifier that `save` wrote."""
+        examples = spark.read.schema(_EXAMPLES).parquet(f"{path}/examples")
+        return cls(*load_parameters(spark, f"{path}/settings"), examples)
+
 
 def knn_classify(
     train: DataFrame, test: DataFrame, columns: Sequence[str], label: str, k: int
@@ -70,16 +141,16 @@ def _vote(
     names = distinct_classes(df.where(is_candidate), label)
     classes = F.lit(names).cast(f"array<{dict(df.dtypes)[label]}>")
     position = F.array_position(classes, as_column(label))
-    coordinates = {f"_coordinate_{index}": as_column(name) for index, name in enumerate(columns)}
+    numbers, coordinates = _with_coordinates(df, columns)
     rows = locate(
-        coerce_numeric(df.withColumns(coordinates), list(coordinates)),
+        numbers,
         F.array(*coordinates).cast("array<double>"),
         is_query,
         is_candidate & position.isNotNull(),
         fold,
         label=F.coalesce(position, F.lit(0)).cast("int"),
     )
-    points = distinct_points(rows.where("NOT exists(point, x -> x IS NULL)"))
+    points = distinct_points(rows.where(_HAS_NO_GAP))
 
     # The neighbours arrive partitioned by query, so neither aggregation shuffles. Votes and label
     # are packed into one number, whose maximum is the most votes and then the lowest label.
@@ -92,8 +163,19 @@ def _vote(
         .agg(*votes)
         .groupBy("point_id")
         .agg(F.expr(f"array({winners}) AS winners"))
-        .join(points.table.select("point_id", *POINT_KEY).hint("merge"), "point_id")
     )
     predictions = F.transform("winners", lambda winner: F.element_at(classes, winner))
-    voted = salted_join(rows.where("is_query"), elected, POINT_KEY, "left", points.most_copies)
+    voted = _with_outcomes(rows.where("is_query"), points, elected)
     return voted.select("row.*", predictions.alias("predictions")).drop(*coordinates)
+
+
+def _with_coordinates(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """The table with a numeric copy of each column, and the names of these copies."""
+    coordinates = {f"_coordinate_{index}": as_column(name) for index, name in enumerate(columns)}
+    return coerce_numeric(df.withColumns(coordinates), list(coordinates)), list(coordinates)
+
+
+def _with_outcomes(located: DataFrame, points: Points, outcomes: DataFrame) -> DataFrame:
+    """Give every located row what was found for its `point_id`."""
+    keyed = outcomes.join(points.table.select("point_id", *POINT_KEY).hint("merge"), "point_id")
+    return salted_join(located, keyed, POINT_KEY, "left", points.most_copies)

@@ -1,11 +1,11 @@
 """From a raw table to nearest-neighbour predictions, with k chosen by cross-validation.
 
 The features have outliers and are not normal, so they are scaled by median and interquartile range.
-Each job returns every row with its `actual` class, its `fold` (0 for test rows), the chosen `k`, and
-`predicted` for the test rows. It delivers:
+A job that tunes k returns every row with its `actual` class, its `fold` (0 for test rows), the chosen
+`k`, and `predicted` for the test rows. It delivers:
 
 - about the input: `missing_values` before any cleaning, the `parsed` columns, `outliers`, `normality`
-- about the model: `features` and their saved `recipe`, every row's `votes` for each k, `tuning`
+- about the model: `features`, the saved `recipe` and `model`, every row's `votes` for each k, `tuning`
 - about its quality: `predictions`, `test_confusion`, `test_metrics`
 """
 
@@ -14,29 +14,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.functions.text import level_code
-from fitwright.models.knn import K_GRID, knn_cross_predict, knn_tuning
+from fitwright.functions.numbers import finite
+from fitwright.models.knn import K_GRID, NeighbourClassifier, knn_cross_predict, knn_tuning
 from fitwright.operators.frames import coerce_numeric, complete_numeric
 from fitwright.operators.normality import shape_normality
 from fitwright.operators.outliers import BOX_POINTS, box_stats
 from fitwright.operators.prepare.impute import FillNumbers
-from fitwright.operators.prepare.recipe import Recipe
+from fitwright.operators.prepare.recipe import Recipe, Step
 from fitwright.operators.prepare.scale import Scale
 from fitwright.operators.quantiles import QUARTILES, Quantiles, quantiles
 from fitwright.operators.splits import TRAIN_SHARE, assign_folds
-from fitwright.plans.datasets import (
-    LISTING_FEATURES,
-    TRIP_MEASURES,
-    WEEKDAYS,
-    equipped_listings,
-    suits_toll_road,
-)
+from fitwright.plans.datasets import LISTING_FEATURES, TRIP_MEASURES, equipped_listings, suits_toll_road
+from fitwright.plans.neighbours.commutes import CommuteClassifier, text_codes
 from fitwright.plans.reports import report_classifiers, report_input
 from fitwright.sources.outputs import JobOutput
 from fitwright.sources.tables import load_table
 
 # One selection serves the fills, the scaling and the box plots.
 _POINTS = (*QUARTILES, *BOX_POINTS)
+_TRAINING_YEAR = "2021"
 
 
 def trip_route_knn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -77,20 +73,30 @@ def listing_price_knn(
         return _classify(output, labelled, "listing_id", found, scaled, unscaled=["bedrooms"])
 
 
+def raw_trips_saved_knn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Learn from the commutes of 2021 which suit the toll road, and classify all others from the saved copy.
+
+    Saves the `recipe` of text codes, fill values and scales, and the `model` of k and the training points.
+    The `predictions` have each commute's number of neighbours, and how many of them suit the toll road.
+    """
+    trips = load_table(spark, data_dir, "trips")
+    learned_from = F.col("trip_date").startswith(_TRAINING_YEAR).eqNullSafe(True) & finite("congestion").isNotNull()
+    with JobOutput(spark, "raw_trips_saved_knn", output_dir) as output:
+        CommuteClassifier.fit(trips.where(learned_from)).save(spark, output.folder)
+        classified = CommuteClassifier.load(spark, output.folder).classify(trips.where(~learned_from))
+        return output.write("predictions", classified)
+
+
 def _classify_trips(output: JobOutput, trips: DataFrame, codes: Sequence[str]) -> DataFrame:
     report_input(output, trips, distinct_counts=False)
-    coded = complete_numeric(trips, ["congestion"]).withColumns(
-        {
-            "going_to": F.expr("if(going_to = 'Home', 1, 2)"),
-            "day_of_week": level_code("day_of_week", WEEKDAYS),
-        }
-    )
+    coding = text_codes(output.spark, codes)
+    coded = Recipe(coding).apply(complete_numeric(trips, ["congestion"]))
     measures = [*TRIP_MEASURES, "fuel_economy"]
     numbers = ["congestion", *measures, *codes]
     parsed = output.write("parsed", coerce_numeric(coded, numbers).select("trip_id", "remarks", *numbers))
     found = quantiles(parsed, numbers, [*_POINTS, 0.6], gaps_as_median=True)
     labelled = parsed.withColumn("actual", suits_toll_road(found["congestion"][0.6]))
-    return _classify(output, labelled, "trip_id", found, measures, unscaled=codes)
+    return _classify(output, labelled, "trip_id", found, measures, unscaled=codes, coding=coding)
 
 
 def _classify(
@@ -100,14 +106,18 @@ def _classify(
     found: Quantiles,
     scaled: Sequence[str],
     unscaled: Sequence[str],
+    coding: Sequence[Step] = (),
 ) -> DataFrame:
-    """Fill and scale the features, tune k on the training folds, and predict the test rows."""
+    """Fill and scale the features, tune k on the training folds, and predict the test rows.
+
+    `coding` has the steps that the rows have been through already, with which the saved recipe begins.
+    """
     columns = [*unscaled, *scaled]
     fill, scale = FillNumbers.medians(found, columns), Scale.robust(found, scaled)
     filled = fill.apply(labelled.select(key, "actual", *columns))
     output.report("outliers", box_stats, filled, columns, found=found)
     output.report("normality", shape_normality, filled, columns)
-    output.save("recipe", Recipe([fill, scale]))
+    output.save("recipe", Recipe([*coding, fill, scale]))
 
     dealt = assign_folds(filled, "actual", key, train_share=TRAIN_SHARE)
     prepared = output.write("features", scale.apply(dealt))
@@ -115,6 +125,7 @@ def _classify(
     voted = output.write("votes", knn_cross_predict(prepared, features, "actual").drop(*columns))
     curve = knn_tuning(voted, "actual")
     output.report("tuning", curve.to_table, output.spark, "k int")
+    output.save("model", NeighbourClassifier.fit(prepared.where("fold > 0"), features, "actual", curve.best))
 
     predicted = F.when(F.col("fold") == 0, F.col("predictions")[K_GRID.index(curve.best)])
     result = voted.withColumns({"k": F.lit(curve.best), "predicted": predicted}).drop("predictions")

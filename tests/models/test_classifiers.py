@@ -7,7 +7,7 @@ import pytest
 from fitwright.models import centroids
 from fitwright.models.bayes import NaiveBayes
 from fitwright.models.classes import distinct_classes
-from fitwright.models.knn import knn_classify
+from fitwright.models.knn import NeighbourClassifier, knn_classify
 from fitwright.models.tuning import TuningCurve
 from fitwright.sources.tables import small_table
 from tests.helpers import rows
@@ -84,3 +84,16 @@ def test_tuning_averages_folds_and_prefers_the_larger_setting_on_ties():
 def test_a_label_with_countless_values_is_refused(spark):
     with pytest.raises(ValueError, match="too many"):
         distinct_classes(spark.range(5000), "id")
+
+
+def test_a_saved_neighbour_classifier_counts_copies_and_ties_of_named_classes(spark, tmp_path):
+    examples = [(0, "b"), (0, "b"), (2, "a"), (2, "a"), (9, "c"), (1, None), (None, "c")]
+    train = small_table(spark, examples, "x int, name string")
+    NeighbourClassifier.fit(train, ["x"], "name", k=2).save(spark, str(tmp_path))
+    asked = small_table(spark, enumerate("018?", 1), "id int, x string").selectExpr("*", "'old' AS votes")
+    assert sorted(map(tuple, NeighbourClassifier.load(spark, str(tmp_path)).classify(asked).collect())) == [
+        (1, "0", 2, {"a": 0, "b": 2, "c": 0}, "b"),
+        (2, "1", 4, {"a": 2, "b": 2, "c": 0}, "a"),
+        (3, "8", 3, {"a": 2, "b": 0, "c": 1}, "a"),
+        (4, "?", 0, {"a": 0, "b": 0, "c": 0}, None),
+    ]

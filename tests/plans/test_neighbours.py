@@ -4,11 +4,14 @@ import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from fitwright.operators.splits import assign_folds
 from fitwright.plans.datasets import LISTING_FEATURES, TRIP_MEASURES, WEEKDAYS, valid_samples
-from fitwright.plans.neighbours.jobs import listing_price_knn, trip_route_knn, trip_weekday_knn
+from fitwright.plans.neighbours.commutes import CommuteClassifier
+from fitwright.plans.neighbours.jobs import listing_price_knn, raw_trips_saved_knn, trip_route_knn, trip_weekday_knn
 from fitwright.plans.neighbours.queries import approx_neighbours, knn_tuning_curve, nearest_neighbour_join
+from fitwright.sources.tables import load_table
 from tests import brute_force
 from tests.helpers import as_numbers, by_key, read_output, read_samples, read_table, rows
 from tests.plans.checks import (
@@ -52,11 +55,44 @@ def test_commutes_are_classified_by_their_true_neighbours(spark, data_dir, tmp_p
         days = trips.day_of_week.map({day: number for number, day in enumerate(WEEKDAYS, 1)})
         features["day_of_week"] = days.fillna(days.median())
     actual = (trips.congestion < trips.congestion.quantile(0.6)) & (trips.remarks.fillna("") == "")
-    check_job(by_key(job(spark, data_dir, tmp_path), "trip_id"), tmp_path, features, actual)
+    result = by_key(job(spark, data_dir, tmp_path), "trip_id")
+    check_job(result, tmp_path, features, actual)
+    saved, raw = CommuteClassifier.load(spark, str(tmp_path)), load_table(spark, data_dir, "trips")
+    assert_allclose(by_key(saved.recipe.apply(raw), "trip_id").loc[features.index, list(features)], features, atol=1e-9)
+    tested = result.predicted.dropna()
+    assert by_key(saved.classify(raw), "trip_id").predicted[tested.index].tolist() == tested.tolist()
     assert_profiles_raw_rows(tmp_path, data_dir, "trips")
     assert_reports_outliers(tmp_path, trips[list(TRIP_MEASURES)].fillna(trips.median(numeric_only=True)))
 
 
+def test_raw_commutes_are_classified_from_the_saved_copy_alone(spark, any_data_dir, tmp_path):
+    trips = read_table(any_data_dir, "trips")
+    trains = trips.congestion.notna() & trips.trip_date.fillna("").str.startswith("2021")
+    actual = (trips.congestion < trips.congestion[trains].quantile(0.6)) & (trips.remarks.fillna("") == "")
+    measures = trips[list(TRIP_MEASURES)].assign(fuel_economy=as_numbers(trips.fuel_economy))
+    filled = measures.fillna(measures[trains].median())
+    scaled = (filled - filled[trains].median()) / (filled[trains].quantile(0.75) - filled[trains].quantile(0.25))
+    days = trips.day_of_week.map({day: number for number, day in enumerate(WEEKDAYS, 1)})
+    points = scaled.assign(to=np.where(trips.going_to == "Home", 1, 2), day=days.fillna(days[trains].mode()[0]))
+    apart = brute_force.distances(points[~trains].to_numpy(), points[trains].to_numpy())
+    votes = apart <= np.sort(apart, axis=1)[:, [18]] + 1e-9
+    counts = zip(trips.index[~trains], votes.sum(axis=1), votes[:, actual[trains]].sum(axis=1))
+    expected = [(trip_id, n, n_true, 2 * n_true > n) for trip_id, n, n_true in counts]
+
+    assert rows(raw_trips_saved_knn(spark, any_data_dir, tmp_path)) == expected
+    unlabelled = load_table(spark, any_data_dir, "trips").drop("congestion", "remarks")
+    assert set(expected) < set(rows(CommuteClassifier.load(spark, str(tmp_path)).classify(unlabelled)))
+
+
+def test_features_without_training_values_are_left_out_and_few_commutes_all_vote(spark, data_dir):
+    trips = load_table(spark, data_dir, "trips").where("congestion < 1").orderBy("trip_id").limit(5)
+    blank = trips.withColumns({"day_of_week": F.lit("sunday"), "fuel_economy": F.lit("-")})
+    classifier = CommuteClassifier.fit(blank)
+    assert classifier.model.columns == ["going_to", *TRIP_MEASURES]
+    assert [row.n_neighbours for row in classifier.classify(trips).collect()] == [5] * 5
+    assert [row[1:] for row in rows(CommuteClassifier.fit(trips.limit(0)).classify(trips))] == [(0, 0, False)] * 5
+
+
 def test_lodgings_are_classified_by_their_true_neighbours(spark, data_dir, tmp_path):
     listings = read_table(data_dir, "listings").dropna(subset=["amenities", "review_scores_rating"])
     listings["price"] = as_numbers(listings.price.str.replace("[^0-9.]", "", regex=True))
