@@ -32,7 +32,7 @@ def tree_fit(
     """The tree for a label of two or more classes, pruned at complexity `cp`. Rows without a label are ignored.
 
     A row that lacks a split's feature follows the larger side. With `surrogates` it first follows the
-    thresholds on the other numbers that best agree with that split, in training too.
+    divisions by other numbers and categories that best agree with that split, in training too.
     """
     rows = _TrainingRows(df, label, numbers, categories, F.lit(1))
     with cached_blocks(rows.coded) as blocks:
@@ -86,8 +86,9 @@ class _TrainingRows:
         return Grower(is_category, len(self.classes), exact_fraction(cp), limits, surrogates)
 
     def tree(self, nodes: Nodes) -> DecisionTree:
-        """The model, with the texts of just those levels that its splits list."""
-        splits = [node.split for node in nodes.values() if node.split and node.split.levels]
-        listed = {(self.features[split.feature], code) for split in splits for code in split.levels}
+        """The model, with the texts of just those levels that its splits and surrogates list."""
+        divisions = [own for node in nodes.values() if node.split for own in (node.split, *node.split.surrogates)]
+        sides = [(own.feature, side) for own in divisions for side in (own.left_levels, own.right_levels) if side]
+        listed = {(self.features[feature], code) for feature, side in sides for code in side}
         levels = self.codes.texts(listed) if listed else {}
         return DecisionTree(self.features, levels, self.classes, self.class_type, nodes)

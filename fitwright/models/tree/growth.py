@@ -121,9 +121,9 @@ class Grower:
         ]
 
     def _whole_spans(self, node: Node, exact: bool) -> list[Span]:
-        """Where to search: all features for a leaf's split, and the other numbers for a split's surrogates."""
+        """Where to search: all features for a leaf's split, and the other ones for a split's surrogates."""
         spans = [Span(feature, kind, exact or kind) for feature, kind in enumerate(self.is_category)]
-        return [s for s in spans if not s.is_category and s.feature != node.split.feature] if node.split else spans
+        return [span for span in spans if span.feature != node.split.feature] if node.split else spans
 
     def _split_large(self, blocks: Blocks, forest: Forest, places: Sequence[_Place]) -> list[_Place]:
         """Split each of the nodes that has a split, and return the new children."""
@@ -190,10 +190,10 @@ class Grower:
             place, span = searches[counts["search"][0].as_py()]
             low, high, *by_class = (column.to_numpy() for column in counts.sort_by("low").columns[2:])
             cells = Cells(low, high, np.array(by_class))
-            if for_surrogates:
-                choice, ceilings = best_surrogate(span, cells), agreement_ceilings(span, cells)
+            if split := forest[place[0]][place[1]].split:
+                choice, ceilings = best_surrogate(span, cells, split), agreement_ceilings(span, cells)
             else:
-                choice, ceilings = best_split(span, cells, self.limits.min_leaf), gain_ceilings(span, cells)
+                choice, ceilings = best_split(span, cells, self.limits, self.surrogates), gain_ceilings(span, cells)
             spans = narrower_spans(span, cells, ceilings, float(choice.merit[0]) if choice else 0.0, exact_rows)
             return pa.table({"result": [json.dumps([place, choice, spans])]})
 
@@ -201,7 +201,7 @@ class Grower:
         merged = blocks.map(count, schema).groupBy("search", "cell").agg(
             F.min("low").alias("low"), F.max("high").alias("high"), *(F.sum(name).alias(name) for name in names)
         )
-        restored = Surrogate._make if for_surrogates else Split.restored
+        restored = Surrogate.restored if for_surrogates else Split.restored
         for row in merged.groupBy("search").applyInArrow(choose, "result string").collect():
             place, choice, spans = json.loads(row.result)
             yield tuple(place), choice and restored(choice), [Span(*span) for span in spans]
@@ -247,13 +247,13 @@ class Grower:
                 yield span, count_cells(span, [values[span.feature] for values in ordered])[1]
 
         by_class = counted(leaf, sorted_by_class(columns[:LABEL], columns[LABEL], self.classes))
-        splits = (best_split(span, cells, self.limits.min_leaf) for span, cells in by_class)
+        splits = (best_split(span, cells, self.limits, self.surrogates) for span, cells in by_class)
         split = max(filter(None, splits), key=lambda own: own.merit, default=None)
         if not (split and self.surrogates):
             return split
         rows, sides = _labelled(columns.T, np.arange(leaf.rows), split)
         by_side = counted(leaf._replace(split=split), sorted_by_class(columns[:LABEL].take(rows, axis=1), sides, 2))
-        return split.with_surrogates(filter(None, (best_surrogate(span, cells) for span, cells in by_side)))
+        return split.with_surrogates(filter(None, (best_surrogate(span, cells, split) for span, cells in by_side)))
 
 
 def _by_tree(places: Sequence[_Place]) -> dict[int, set[int]]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.columns import double_sql, quoted, text_sql
 from fitwright.functions.numbers import FINITE
-from fitwright.models.tree.nodes import Node, Nodes, Split, depth_of, prune, restored_nodes
+from fitwright.models.tree.nodes import Node, Nodes, Split, Surrogate, depth_of, prune, restored_nodes
 from fitwright.operators.quantiles import exact_fraction
 from fitwright.sources.parameters import load_parameters, save_parameters
 from fitwright.sources.tables import small_table
@@ -55,24 +55,45 @@ class DecisionTree:
         """The number of the leaf that a row reaches."""
         return F.expr(self._sql({number: f"{number}L" for number in self.leaves}))
 
+    def path(self) -> Column:
+        """The turns that a row takes from the root to its leaf, such as "LRL"; empty if the root is a leaf."""
+        return F.translate(F.substring(F.bin(self.leaf_number()), 2, 63), "01", "LR")
+
     def _sql(self, leaf_values: Mapping[int, str], number: int = 1) -> str:
         split = self.nodes[number].split
         if not split:
             return leaf_values[number]
         if split.levels is None:
-            tests = [self._threshold_sql(split.feature, split.threshold, True)]
+            own = self._threshold_sql(split.feature, split.threshold, True)
         else:
-            listed = ", ".join(map(text_sql, self._names(split)))
-            tests = [f"string({quoted(self.features[split.feature])}) {'NOT ' * split.default_left}IN ({listed})"]
-        tests += [self._threshold_sql(own.feature, own.threshold, own.below_goes_left) for own in split.surrogates]
+            own = f"{'NOT ' * split.default_left}{self._levels_sql(split.feature, split.levels)}"
+        tests = ", ".join([own, *map(self._surrogate_sql, split.surrogates)])
         left, right = (self._sql(leaf_values, child) for child in (2 * number, 2 * number + 1))
-        return f"CASE WHEN coalesce({', '.join(tests)}, {split.default_left}) THEN {left} ELSE {right} END"
+        return f"CASE WHEN coalesce({tests}, {split.default_left}) THEN {left} ELSE {right} END"
+
+    def _surrogate_sql(self, surrogate: Surrogate) -> str:
+        """Whether it sends a row left; null if it cannot place the row."""
+        if surrogate.threshold is not None:
+            return self._threshold_sql(surrogate.feature, surrogate.threshold, surrogate.below_goes_left)
+        sides = {True: surrogate.left_levels, False: surrogate.right_levels}
+        cases = (f"WHEN {self._levels_sql(surrogate.feature, own)} THEN {side}" for side, own in sides.items() if own)
+        return f"CASE {' '.join(cases)} END"
 
     def _threshold_sql(self, feature: int, threshold: float, below: bool) -> str:
         return f"{FINITE.format(x=quoted(self.features[feature]))} {'<' if below else '>='} {double_sql(threshold)}"
 
-    def _names(self, split: Split) -> list[str]:
-        return [self.levels[self.features[split.feature], code] for code in split.levels]
+    def _levels_sql(self, feature: int, codes: Sequence[int]) -> str:
+        return f"string({quoted(self.features[feature])}) IN ({', '.join(map(text_sql, self._names(feature, codes)))})"
+
+    def _names(self, feature: int, codes: Sequence[int]) -> list[str]:
+        return [self.levels[self.features[feature], code] for code in codes]
+
+    def _sides(self, division: Split | Surrogate | None) -> list[list[str] | None]:
+        """The texts that go left and those that go right, as far as the division lists any."""
+        if division is None or division.threshold is not None:
+            return [None, None]
+        sides = division.left_levels, division.right_levels
+        return [None if codes is None else self._names(division.feature, codes) for codes in sides]
 
     def condition(self, number: int) -> str | None:
         """What sends a row from its parent to this node, in words; None for the root."""
@@ -82,7 +103,7 @@ class DecisionTree:
         name = self.features[split.feature]
         if split.levels is None:
             return f"{name} {'<' if is_left else '>='} {split.threshold!r}"
-        listed = ", ".join(map(repr, self._names(split)))
+        listed = ", ".join(map(repr, self._names(split.feature, split.levels)))
         return f"{name} {'not in' if is_left == split.default_left else 'in'} ({listed})"
 
     def node_table(self, spark: SparkSession, positive: Any = None) -> DataFrame:
@@ -90,15 +111,18 @@ class DecisionTree:
 
         `class_shares` maps every class to its share, and `positive_share` is that of the class named as
         `positive`, by default the last one. Surrogates are listed from the best agreement down.
+        Divisions by a category have their `left_texts` and `right_texts`. A tree without surrogates keeps
+        only those of a split's smaller side.
         """
         marked = -1 if positive is None else self.classes.index(positive)
 
         def row(number: int, node: Node) -> tuple:
             split, shares = node.split, _shares(node)
             cut = (self.features[split.feature], split.threshold) if split else (None, None)
-            surrogates = [(self.features[own.feature], *own[1:]) for own in split.surrogates] if split else []
+            stand_ins = split.surrogates if split else ()
+            surrogates = [(self.features[own.feature], *own[1:4], *self._sides(own)) for own in stand_ins]
             sizes = node.rows, shares[marked], node.rows / self.nodes[1].rows
-            details = self.condition(number), list(zip(self.classes, shares)), surrogates
+            details = self.condition(number), list(zip(self.classes, shares)), surrogates, *self._sides(split)
             return number, depth_of(number), *cut, *sizes, self.classes[node.predicted], *details
 
         return small_table(
@@ -107,7 +131,9 @@ class DecisionTree:
             f"""node bigint, depth int, feature string, threshold double, n bigint, positive_share double,
                 row_share double, predicted {self.class_type}, condition string,
                 class_shares map<{self.class_type}, double>, surrogates array<struct<
-                    feature: string, threshold: double, below_goes_left: boolean, agreement: bigint>>""",
+                    feature: string, threshold: double, below_goes_left: boolean, agreement: bigint,
+                    left_texts: array<string>, right_texts: array<string>>>,
+                left_texts array<string>, right_texts array<string>""",
         )
 
     def pruning_table(self, spark: SparkSession, cps: Sequence[float]) -> DataFrame:

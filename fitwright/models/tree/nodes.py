@@ -11,11 +11,16 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Limits:
-    """A node splits if it has `min_split` rows and lies above `max_depth`, into `min_leaf` each."""
+    """A node splits if it has `min_split` rows and lies above `max_depth`, into `min_leaf` each.
+
+    Levels of a category with equal class shares differ in nothing that the node can see. Unless
+    `part_equal_levels`, they stay on one side even where that leaves the other too small for a split.
+    """
 
     min_split: int = 20
     min_leaf: int = 7
     max_depth: int = 30
+    part_equal_levels: bool = True
 
 
 # The rows of each class.
@@ -23,25 +28,44 @@ Counts = tuple[int, ...]
 
 
 class Surrogate(NamedTuple):
-    """A threshold on another number that sends `agreement` rows the same way as a split does."""
+    """A division by another feature that sends `agreement` rows the same way as a split does.
+
+    A number has a `threshold` and a direction. A category has the codes of the levels on each side, and says
+    nothing about a level that it has not seen.
+    """
 
     feature: int
-    threshold: float
-    below_goes_left: bool
+    threshold: float | None
+    below_goes_left: bool | None
     agreement: int
+    left_levels: tuple[int, ...] = ()
+    right_levels: tuple[int, ...] = ()
+
+    @classmethod
+    def restored(cls, fields: Sequence) -> Self:
+        """The surrogate that was turned into nested lists."""
+        return cls(*fields[:4], *map(tuple, fields[4:]))
 
     @property
     def merit(self) -> tuple:
         """Sorts the best last: most agreement, then the earlier feature and the lower threshold."""
-        return self.agreement, -self.feature, -self.threshold
+        return self.agreement, -self.feature, -(self.threshold or 0)
+
+    def directions(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of these values of its feature it can place, and which of them it sends left."""
+        if self.threshold is None:
+            left = np.isin(values, self.left_levels)
+            return left | np.isin(values, self.right_levels), left
+        return ~np.isnan(values), (values < self.threshold) == self.below_goes_left
 
 
 class Split(NamedTuple):
     """A division of a node by one feature, with the class counts of the rows that have that feature.
 
-    Numbers below `threshold` go left. For a category, `levels` holds the codes on the smaller side. A row
-    with a gap follows the first of the `surrogates` whose feature it has. Other gaps, and levels that the
-    node has not seen, follow the larger side.
+    Numbers below `threshold` go left. For a category, `levels` holds the codes on the smaller side, which
+    is all that routing needs; a tree with surrogates also keeps the `larger_levels`. A row with a gap
+    follows the first of the `surrogates` that can place it. Other gaps, and levels that the node has not
+    seen, follow the larger side.
     """
 
     feature: int
@@ -50,13 +74,23 @@ class Split(NamedTuple):
     left: Counts
     right: Counts
     surrogates: tuple[Surrogate, ...] = ()
+    larger_levels: tuple[int, ...] | None = None
 
     @classmethod
     def restored(cls, fields: Sequence) -> Self:
         """The split that was turned into nested lists."""
-        feature, threshold, levels, left, right, surrogates = fields
-        stand_ins = tuple(Surrogate(*surrogate) for surrogate in surrogates)
-        return cls(feature, threshold, levels and tuple(levels), tuple(left), tuple(right), stand_ins)
+        split = cls(*(tuple(field) if isinstance(field, list) else field for field in fields))
+        return split._replace(surrogates=tuple(map(Surrogate.restored, split.surrogates)))
+
+    @property
+    def left_levels(self) -> tuple[int, ...] | None:
+        """The codes that go left, if they are kept."""
+        return self.larger_levels if self.default_left else self.levels
+
+    @property
+    def right_levels(self) -> tuple[int, ...] | None:
+        """The codes that go right, if they are kept."""
+        return self.levels if self.default_left else self.larger_levels
 
     @property
     def gain(self) -> Fraction:
@@ -86,9 +120,8 @@ class Split(NamedTuple):
         left = values < self.threshold if self.levels is None else np.isin(values, self.levels) != self.default_left
         undecided = np.flatnonzero(np.isnan(values))
         for surrogate in self.surrogates:
-            values = matrix[rows, surrogate.feature][undecided]
-            left[undecided] = (values < surrogate.threshold) == surrogate.below_goes_left
-            undecided = undecided[np.isnan(values)]
+            is_placed, left[undecided] = surrogate.directions(matrix[rows, surrogate.feature][undecided])
+            undecided = undecided[~is_placed]
         left[undecided] = self.default_left
         return left
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from fitwright.models.tree.nodes import Counts, Split, Surrogate
+from fitwright.models.tree.nodes import Counts, Limits, Split, Surrogate
 
 _PARTS_PER_SPAN = 1024
 # Dropping this many of a double's 52 fraction bits leaves 128 cells per power of two.
@@ -72,41 +72,57 @@ def count_cells(span: Span, ordered: Sequence[np.ndarray]) -> tuple[np.ndarray,
     return cell[first], Cells(low, high, np.array([after - first - sum(counts), *counts]))
 
 
-def best_split(span: Span, cells: Cells, min_leaf: int) -> Split | None:
-    """The best split between two of the cells, if any gains something.
+def best_split(span: Span, cells: Cells, limits: Limits, both_sides: bool = False) -> Split | None:
+    """The best split between two of the cells, if any gains something. It may list the levels of `both_sides`.
 
     The levels of a category are tried in the order of their share of each class. For two classes the
     best of all subsets lies along that order; for more it is the usual shortcut.
     """
     if not span.is_category:
-        return _best_in_order(span, cells, min_leaf)
+        return _best_in_order(span, cells, limits.min_leaf)
+
+    def best_along(shares: np.ndarray) -> Split | None:
+        order = np.argsort(shares, kind="stable")
+        may_cut = limits.part_equal_levels or np.diff(shares[order]) > 0
+        return _best_in_order(span, Cells(*(part[..., order] for part in cells)), limits.min_leaf, may_cut, both_sides)
+
     shares = (cells.counts[1:] if len(cells.counts) == 2 else cells.counts) / cells.counts.sum(axis=0)
-    reordered = (Cells(*(part[..., order] for part in cells)) for order in np.argsort(shares, kind="stable"))
-    splits = (_best_in_order(span, own, min_leaf) for own in reordered)
-    return max(filter(None, splits), key=lambda split: split.merit, default=None)
+    return max(filter(None, map(best_along, shares)), key=lambda split: split.merit, default=None)
 
 
-def _best_in_order(span: Span, cells: Cells, min_leaf: int) -> Split | None:
+def _best_in_order(
+    span: Span, cells: Cells, min_leaf: int, may_cut: np.ndarray | bool = True, both_sides: bool = False
+) -> Split | None:
     before, total = _counts_before(span, cells)
     lefts = before[:, 1:]
     rows = lefts.sum(axis=0)
-    gain = _class_gains(rows, lefts, total).sum(axis=0) * ((rows >= min_leaf) & (rows <= total.sum() - min_leaf))
+    allowed = (rows >= min_leaf) & (rows <= total.sum() - min_leaf) & may_cut
+    gain = _class_gains(rows, lefts, total).sum(axis=0) * allowed
     if not gain.any():
         return None
 
     def split_after(cell: int) -> Split:
         left, right = tuple(lefts[:, cell].tolist()), tuple((total[:, 0] - lefts[:, cell]).tolist())
-        if span.is_category:
-            smaller = cells.low[cell + 1 :] if sum(left) >= sum(right) else cells.low[: cell + 1]
-            return Split(span.feature, None, tuple(sorted(map(int, smaller))), left, right)
-        return Split(span.feature, _threshold_after(cells, cell), None, left, right)
+        if not span.is_category:
+            return Split(span.feature, _threshold_after(cells, cell), None, left, right)
+        sides = np.split(cells.low, [cell + 1])
+        smaller, larger = reversed(sides) if sum(left) >= sum(right) else sides
+        return Split(span.feature, None, _codes(smaller), left, right, (), _codes(larger) if both_sides else None)
 
     contenders = np.flatnonzero(gain >= gain.max() * (1 - ROUNDING))
     return max(map(split_after, contenders), key=lambda split: split.merit)
 
 
-def best_surrogate(span: Span, cells: Cells) -> Surrogate | None:
-    """The threshold between two cells that best tells class 1, the rows that go left, from class 0."""
+def best_surrogate(span: Span, cells: Cells, split: Split) -> Surrogate | None:
+    """The division of the cells that best tells class 1, the rows that the split sends left, from class 0.
+
+    Each level of a category takes the side of most of its rows, and on a tie the split's larger side.
+    """
+    if span.is_category:
+        right, left = cells.counts
+        goes_left = np.where(left == right, split.default_left, left > right)
+        sides = _codes(cells.low[goes_left]), _codes(cells.low[~goes_left])
+        return Surrogate(span.feature, None, None, int(np.maximum(left, right).sum()), *sides)
     before, total = _counts_before(span, cells)
     lefts = before[:, 1:]
     rows, alike = lefts.sum(axis=0), lefts[1] + total[0] - lefts[0]
@@ -173,6 +189,10 @@ def _class_gains(rows: np.ndarray, lefts: np.ndarray, total: np.ndarray) -> np.n
     return leans**2 / np.maximum(rows * all_rows * (all_rows - rows), 1)
 
 
+def _codes(levels: np.ndarray) -> tuple[int, ...]:
+    return tuple(sorted(map(int, levels)))
+
+
 def _threshold_after(cells: Cells, cell: int) -> float:
     below, above = float(cells.high[cell]), float(cells.low[cell + 1])
     return max(below / 2 + above / 2, math.nextafter(below, above))

@@ -1,15 +1,21 @@
-"""What tells high-priced used cars apart, as splits, a tree, its pruning and its tuning."""
+"""What tells high-priced cars and cheap wines apart, as splits, a tree, its pruning and its tuning."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitwright.models.tree.fitting import CP_GRID, tree_fit, tree_tune
+from fitwright.models.tree.nodes import Limits
 from fitwright.models.tree.ranking import rank_splits
-from fitwright.operators.frames import coerce_numeric
+from fitwright.operators.frames import coerce_numeric, complete_numeric
+from fitwright.operators.prepare.discretize import label_by_quantile
+from fitwright.operators.prepare.impute import FillText
+from fitwright.operators.prepare.recipe import Recipe
 from fitwright.operators.splits import assign_folds
 from fitwright.plans.datasets import AD_CATEGORIES, high_priced_ads
 from fitwright.sources.outputs import JobOutput
+from fitwright.sources.tables import load_table
 
 FEATURES = ("build_year", "mileage", "vol_engine")
+ORIGINS = ("country", "province", "variety")
 _WITH_STEP = ("int(round(cp * 1000)) AS cp_step", "*")
 
 
@@ -22,7 +28,7 @@ def tree_split_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the tree at the default complexity, with their splits, classes and shares."""
     tree = tree_fit(high_priced_ads(spark, data_dir, FEATURES), "high_price", FEATURES)
-    return tree.node_table(spark).drop("condition", "class_shares", "surrogates")
+    return tree.node_table(spark).drop("condition", "class_shares", "surrogates", "left_texts", "right_texts")
 
 
 def tree_surrogate_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,6 +45,24 @@ def tree_surrogate_routing(spark: SparkSession, data_dir: str, output_dir: str |
     return parsed.select("ad_id", "actual", tree.leaf_number().alias("leaf"), tree.prediction().alias("predicted"))
 
 
+def tree_category_surrogates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each priced wine's path and class in a tree for the cheapest 30% that routes gaps by surrogate splits.
+
+    A wine without a province, say, goes the way of most wines of its country or variety. Delivers the `tree`
+    with each split's surrogates and the texts on each side, and the saved `recipe` and `model`.
+    """
+    priced = complete_numeric(load_table(spark, data_dir, "wine_reviews"), ["price"])
+    wines = label_by_quantile(priced, "actual", "price", "<=", 0.3).select("review_id", "actual", "points", *ORIGINS)
+    empty_as_gap = Recipe([FillText(dict.fromkeys(ORIGINS), placeholders=[""])])
+    with JobOutput(spark, "tree_category_surrogates", output_dir) as output:
+        parsed = output.write("features", empty_as_gap.apply(wines))
+        tree = tree_fit(parsed, "actual", ["points"], ORIGINS, limits=Limits(part_equal_levels=False), surrogates=True)
+        output.report("tree", tree.node_table, spark)
+        output.save("recipe", empty_as_gap)
+        output.save("model", tree)
+    return parsed.select("review_id", "actual", tree.path().alias("path"), tree.prediction().alias("predicted"))
+
+
 def tree_pruning_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tree shrinks, and its training errors grow, as the complexity parameter rises."""
     ads = high_priced_ads(spark, data_dir, FEATURES)

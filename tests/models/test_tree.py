@@ -12,6 +12,7 @@ from fitwright.models.tree.model import DecisionTree
 from fitwright.models.tree.nodes import Limits
 from fitwright.models.tree.ranking import rank_splits
 from fitwright.operators import joins
+from fitwright.sources.tables import small_table
 from tests import plain_tree
 from tests.helpers import by_key, rows, table_of
 
@@ -69,6 +70,44 @@ def test_named_classes_and_surrogates_equal_the_plain_tree(spark, table, any_nod
     assert root.positive_share == root.class_shares["ann"] == np.mean(label == 1)
 
 
+def test_surrogates_on_categories_route_gaps_as_the_plain_tree_does(spark, table, any_node_size, tmp_path):
+    random, categories = np.random.default_rng(18), ["colour", "shade"]
+    shade = table.colour + (8 * table.smooth + random.normal(size=len(table))).round().astype(str)
+    features = table[["smooth", "steps", "colour"]].assign(shade=shade).mask(random.random((len(table), 4)) < 0.08)
+    df, limits = table_of(spark, features.assign(y=table.y).reset_index()), Limits(part_equal_levels=False)
+    fitted = tree_fit(df, "y", ["smooth", "steps"], categories, 0.004, limits, surrogates=True)
+    fitted.save(spark, str(tmp_path / "tree"))
+    tree = DecisionTree.load(spark, str(tmp_path / "tree"))
+
+    x = plain_tree.as_matrix(features, categories)
+    expected = plain_tree.prune(plain_tree.grow(x, table.y.to_numpy(), [2, 3], True, part_equal_levels=False), 0.004)
+    assert tree.nodes == fitted.nodes and tree.nodes.keys() == expected.keys()
+    assert all(node.counts == tuple(expected[number].counts) for number, node in tree.nodes.items())
+    paths = [f"{leaf:b}"[1:].replace("0", "L").replace("1", "R") for leaf in plain_tree.leaves_of(expected, x)]
+    assert by_key(df.withColumn("path", tree.path()), "index").path.tolist() == paths
+    assert sum(isinstance(rule[1], dict) for node in expected.values() for rule in node.rules) > 5
+
+
+def test_a_surrogate_passes_on_levels_that_it_has_not_seen_and_gives_ties_to_the_larger_side(spark):
+    records = [(0.0, "a", "p", False)] * 10 + [(1.0, "b", "q", True)] * 14 + [(0.0, "tie", "q", False)] * 2
+    records += [(1.0, "tie", "q", True)] * 2
+    schema = "x double, first string, second string, y boolean"
+    tree = tree_fit(small_table(spark, records, schema), "y", ["x"], ["first", "second"], surrogates=True)
+    root = tree.node_table(spark).first()
+    listed = [(own.feature, own.agreement, own.left_texts, own.right_texts) for own in root.surrogates]
+    assert listed == [("first", 26, ["a"], ["b", "tie"]), ("second", 26, ["p"], ["q"])]
+    gaps = small_table(spark, [(None, *texts, None) for texts in ("aq", "?p", "??", ("tie", "p"))], schema)
+    assert [row[0] for row in gaps.select(tree.path()).collect()] == ["L", "L", "R", "R"]
+
+
+def test_levels_with_equal_shares_can_be_kept_together(spark):
+    records = [("a", False)] * 20 + [("b", False)] * 3 + [("c", True)] * 5
+    df = small_table(spark, records, "name string, y boolean")
+    parted, together = (tree_fit(df, "y", [], ["name"], limits=Limits(part_equal_levels=may)) for may in (True, False))
+    assert parted.condition(3) == "name in ('b', 'c')" and list(together.nodes) == [1]
+    assert df.select(together.path()).first()[0] == ""
+
+
 def test_predicting_routes_gaps_and_levels_as_training_did(spark, table, any_node_size):
     holes = table.assign(
         smooth=table.smooth.mask(table.index % 5 == 0),

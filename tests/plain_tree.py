@@ -9,7 +9,10 @@ import pandas as pd
 
 @dataclass
 class PlainNode:
-    """A `rule` is (feature, threshold or listed levels, whether what is below it or listed goes left)."""
+    """A `rule` is (feature, threshold or listed levels, whether what is below it or listed goes left).
+
+    A surrogate on a category has, in place of a list, a map from each level that it knows to whether it goes left.
+    """
 
     counts: np.ndarray
     rules: list[tuple] = field(default_factory=list)
@@ -22,6 +25,9 @@ class PlainNode:
     def goes_left(self, x: np.ndarray) -> np.ndarray:
         left = np.full(len(x), self.larger_is_left)
         for feature, test, direction in reversed(self.rules):
+            if isinstance(test, dict):
+                left = np.array([test.get(level, otherwise) for level, otherwise in zip(x[:, feature], left)], bool)
+                continue
             passes = np.isin(x[:, feature], test) if isinstance(test, list) else x[:, feature] < test
             left = np.where(np.isnan(x[:, feature]), left, passes == direction)
         return left
@@ -41,7 +47,7 @@ def _tally(values: np.ndarray, one_hot: np.ndarray) -> tuple[np.ndarray, np.ndar
     return distinct, np.column_stack(columns).astype(int)
 
 
-def _best_split(x: np.ndarray, one_hot: np.ndarray, categories) -> tuple:
+def _best_split(x: np.ndarray, one_hot: np.ndarray, categories, part_equal_levels: bool) -> tuple:
     best = (0, None, None, None)
     for feature in range(x.shape[1]):
         values, counts = _tally(x[:, feature], one_hot)
@@ -51,6 +57,8 @@ def _best_split(x: np.ndarray, one_hot: np.ndarray, categories) -> tuple:
         left = counts.cumsum(axis=0)
         right = counts.sum(axis=0) - left
         cuts = np.flatnonzero((left.sum(axis=1) >= 7) & (right.sum(axis=1) >= 7))
+        if feature in categories and not part_equal_levels:
+            cuts = cuts[counts[cuts, 1] * counts[cuts + 1, 0] != counts[cuts, 0] * counts[cuts + 1, 1]]
         rough = sum((side[cuts] ** 2).sum(axis=1) / side[cuts].sum(axis=1) for side in (left, right))
         for cut in cuts[rough >= rough.max(initial=0) - 1e-6]:
             gain = _purity(left[cut]) + _purity(right[cut]) - _purity(left[-1])
@@ -63,10 +71,14 @@ def _best_split(x: np.ndarray, one_hot: np.ndarray, categories) -> tuple:
     return best[1:]
 
 
-def _surrogates(x: np.ndarray, left: np.ndarray, split_feature: int, to_beat: int) -> list[tuple]:
+def _surrogates(x: np.ndarray, left: np.ndarray, split_feature: int, to_beat: int, categories) -> list[tuple]:
     found = []
     for feature in set(range(x.shape[1])) - {split_feature}:
         values, counts = _tally(x[:, feature], np.column_stack([left, ~left]))
+        if feature in categories:
+            sides = (own > other if own != other else left.mean() >= 0.5 for own, other in counts)
+            found.append((-counts.max(axis=1).sum(), feature, dict(zip(values, sides)), None))
+            continue
         below = counts.cumsum(axis=0)
         above = counts.sum(axis=0) - below
         options = [
@@ -78,20 +90,20 @@ def _surrogates(x: np.ndarray, left: np.ndarray, split_feature: int, to_beat: in
     return [option[1:] for option in sorted(found) if -option[0] > to_beat]
 
 
-def grow(x: np.ndarray, y: np.ndarray, categories=(), surrogates=False) -> dict[int, PlainNode]:
+def grow(x: np.ndarray, y: np.ndarray, categories=(), surrogates=False, part_equal_levels=True) -> dict[int, PlainNode]:
     """The whole unpruned tree for classes that are numbered from 0."""
 
     def subtree(number: int, x: np.ndarray, one_hot: np.ndarray) -> dict[int, PlainNode]:
         node = PlainNode(one_hot.sum(axis=0))
         if len(x) < 20 or number >= 2**30 or not node.errors:
             return {number: node}
-        rule, node.larger_is_left, larger = _best_split(x, one_hot, categories)
+        rule, node.larger_is_left, larger = _best_split(x, one_hot, categories, part_equal_levels)
         if rule is None:
             return {number: node}
         node.rules = [rule]
         if surrogates:
             known = x[~np.isnan(x[:, rule[0]])]
-            node.rules += _surrogates(known, node.goes_left(known), rule[0], larger)
+            node.rules += _surrogates(known, node.goes_left(known), rule[0], larger, categories)
         left = node.goes_left(x)
         below = subtree(2 * number, x[left], one_hot[left]) | subtree(2 * number + 1, x[~left], one_hot[~left])
         return {number: node} | below

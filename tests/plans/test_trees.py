@@ -11,7 +11,14 @@ from fitwright.operators.splits import assign_folds
 from fitwright.plans.datasets import HAPPINESS_MEASURES, high_priced_ads
 from fitwright.plans.regions.jobs import survey_region_tree
 from fitwright.plans.trees.jobs import app_reviews_tree, trip_route_tree, wine_price_tree
-from fitwright.plans.trees.queries import tree_node_table, tree_pruning_path, tree_surrogate_routing, tree_tuning_curve
+from fitwright.plans.trees.queries import (
+    ORIGINS,
+    tree_category_surrogates,
+    tree_node_table,
+    tree_pruning_path,
+    tree_surrogate_routing,
+    tree_tuning_curve,
+)
 from fitwright.sources.tables import load_table
 from tests import brute_force, plain_tree
 from tests.helpers import as_numbers, by_key, read_output, read_table, rows
@@ -76,6 +83,30 @@ def test_adverts_with_gaps_follow_their_surrogates(spark, any_data_dir, tmp_path
         assert listed == tree[node.node].rules[1:]
 
 
+def test_wines_with_gaps_follow_surrogates_on_their_categories(spark, any_data_dir, tmp_path):
+    result = by_key(tree_category_surrogates(spark, any_data_dir, tmp_path), "review_id")
+    wines = read_table(any_data_dir, "wine_reviews").dropna(subset="price")
+    features, actual = wines[["points", *ORIGINS]].replace("", np.nan), wines.price <= wines.price.quantile(0.3)
+    x = plain_tree.as_matrix(features, ORIGINS)
+    tree = plain_tree.prune(plain_tree.grow(x, actual.to_numpy(), [1, 2, 3], True, part_equal_levels=False), 0.01)
+    assert result.actual.equals(actual)
+    leaves = [int("1" + path.replace("L", "0").replace("R", "1"), 2) for path in result.path]
+    assert leaves == plain_tree.leaves_of(tree, x).tolist()
+    assert (result.predicted == plain_tree.shares(tree, x).argmax(axis=1)).all()
+
+    for node in read_output(tmp_path, "tree").itertuples():
+        for own, (feature, test, _) in zip(node.surrogates, tree[node.node].rules[1:], strict=True):
+            assert own["feature"] == features.columns[feature]
+            if isinstance(test, dict):
+                texts = dict(zip(x[:, feature], features.iloc[:, feature]))
+                sides = dict.fromkeys(own["left_texts"], True) | dict.fromkeys(own["right_texts"], False)
+                assert sides == {texts[level]: goes_left for level, goes_left in test.items()}
+        if node.feature in ORIGINS:
+            for turn, listed in (("0", node.left_texts), ("1", node.right_texts)):
+                below = [f"{leaf:b}".startswith(f"{node.node:b}{turn}") for leaf in leaves]
+                assert set(listed) == set(features[node.feature][below].dropna())
+
+
 def test_regions_are_named_by_one_tree_and_judged_one_against_the_rest(spark, any_data_dir, tmp_path):
     result = by_key(survey_region_tree(spark, any_data_dir, tmp_path), "row_id")
     places = read_table(any_data_dir, "happiness_scores").dropna(subset=list(HAPPINESS_MEASURES))
