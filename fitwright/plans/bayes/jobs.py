@@ -66,15 +66,19 @@ def trip_route_bayes(spark: SparkSession, data_dir: str, output_dir: str | None
     """Score how likely a commute suits the toll road, letting each measure's distribution shape the model.
 
     A measure whose skewness and kurtosis over all trips are near those of a normal distribution keeps its
-    values and gets a normal density; the others are binned.
+    values and gets a normal density; the others are binned. The engine temperature comes from the on-board
+    readings, and a commute without one is scored by its other features.
     """
-    trips = load_table(spark, data_dir, "trips")
-    labelled = trips.withColumn("actual", suits_toll_road()).where("actual IS NOT NULL")
+    trips, readings = (load_table(spark, data_dir, name) for name in ("trips", "trip_readings"))
+    measures = [*TRIP_MEASURES, "engine_temp"]
+    judged = trips.withColumn("actual", suits_toll_road()).where("actual IS NOT NULL")
+    joined = judged.join(readings.hint("merge"), "trip_id", "left").select("trip_id", "actual", "going_to", *measures)
     with JobOutput(spark, "trip_route_bayes", output_dir) as output:
         report_input(output, trips)
-        shapes = output.write("normality", shape_normality(labelled, TRIP_MEASURES))
+        labelled = output.write("parsed", joined)
+        shapes = output.write("normality", shape_normality(labelled, measures))
         normal = sorted(row.column_name for row in shapes.where("is_normal").collect())
-        bin_counts = {name: 5 for name in TRIP_MEASURES if name not in normal}
+        bin_counts = {name: 5 for name in measures if name not in normal}
         found = quantiles(labelled, list(bin_counts), bin_points(5))
         return _score(output, labelled, "trip_id", ["going_to"], found, bin_counts, normal)
 

@@ -72,13 +72,15 @@ def test_only_a_measure_that_is_normal_throughout_keeps_its_values(spark, data_d
     trips["max_speed"] = random.normal(125, 4, 7000)
     trips["avg_speed"] = np.append(random.normal(70, 4, 5500), 70 + random.exponential(15, 1500))
     trips.reset_index(names="trip_id").to_parquet(tmp_path / "trips.parquet")
-    trips = trips.dropna(subset="congestion")
+    readings = pd.DataFrame({"engine_temp": random.normal(90, 3, 7000)}, index=range(100, 7100))
+    readings.reset_index(names="trip_id").to_parquet(tmp_path / "trip_readings.parquet")
+    trips = trips.join(readings).dropna(subset="congestion")
     result = by_key(trip_route_bayes(spark, str(tmp_path), tmp_path), "trip_id")
     normal = set(read_output(tmp_path, "normality").query("is_normal").column_name)
-    assert {"max_speed"} <= normal == set(read_output(tmp_path, "normal_densities").feature)
+    assert {"max_speed", "engine_temp"} <= normal == set(read_output(tmp_path, "normal_densities").feature)
     assert "avg_speed" not in normal
     assert_profiles_raw_rows(tmp_path, str(tmp_path), "trips")
-    features = trips[["going_to", *TRIP_MEASURES]].copy()
+    features = trips[["going_to", *TRIP_MEASURES, "engine_temp"]].copy()
     for name in set(TRIP_MEASURES) - normal:
         features[name] = brute_force.quantile_bins(features[name], 5)
     actual = (trips.congestion < 0.61) & (trips.remarks.fillna("") == "")
