@@ -19,8 +19,6 @@ from fitwright.sources.parameters import load_parameters, save_parameters
 UNDETERMINED = "und"
 # Bounds languages times buckets, and with it all that is collected or broadcast: 128 MB as a matrix.
 MAX_MODEL_CELLS = 2**25
-# Overlapping n-grams are far from independent, so a text counts as at most this many observations.
-EVIDENCE = 24
 
 _SPACE = 0x20
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -120,9 +118,9 @@ class LanguageModel:
     def identify(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """Add `lang_pred`, the most probable language of the whole text, and its posterior as `score`.
 
-        The posterior is tempered by `EVIDENCE`, which leaves the choice as it is but lets mixed texts
-        score low. Ties go to the first language by name. A text that is null or has no letter is `und`
-        with score 0, as is every text if no language was learned. Rows are judged one by one, so
+        Every n-gram of a text counts, however long it is, so even closely related languages are told apart
+        with growing certainty. Ties go to the first language by name. A text that is null or has no letter
+        is `und` with score 0, as is every text if no language was learned. Rows are judged one by one, so
         repeats, null ids and empty tables need no care.
         """
         names, priors = np.array([*self.languages, UNDETERMINED], object), self.log_priors
@@ -136,9 +134,7 @@ class LanguageModel:
             joint = np.repeat(priors[:, None], len(texts), axis=1)
             for buckets in letters.buckets(longest, bits):
                 joint += [np.add.reduceat(row.take(buckets), letters.bounds[:-1]) for row in matrix.value]
-            lengths = np.diff(letters.bounds)
-            odds = np.exp((joint - joint.max(axis=0)) * np.minimum(1, EVIDENCE / (longest * lengths)))
-            has_letter = lengths > 1
+            odds, has_letter = np.exp(joint - joint.max(axis=0)), np.diff(letters.bounds) > 1
             return names[np.where(has_letter, joint.argmax(axis=0), -1)], has_letter / odds.sum(axis=0)
 
         return add_columns(docs, [as_column(text_column)], score, "lang_pred string, score double")

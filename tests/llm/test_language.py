@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from fitwright.llm import language
-from fitwright.llm.language import EVIDENCE, LanguageModel
+from fitwright.llm.language import LanguageModel
 from fitwright.sources.tables import small_table
 from tests.helpers import rows
 from tests.llm.plain import documents
@@ -46,9 +46,8 @@ def test_scores_equal_plain_naive_bayes_on_unhashed_grams(spark):
             name: math.log(sizes[name]) + sum(math.log((own[g] + 0.1) / (own.total() + 0.1 * 2**20)) for g in seen)
             for name, own in counts.items()
         }
-        tempering = min(1, EVIDENCE / 3 / len(letters(text)))
         assert predicted == max(joint, key=joint.get)
-        odds = [math.exp((value - joint[predicted]) * tempering) for value in joint.values()]
+        odds = [math.exp(value - joint[predicted]) for value in joint.values()]
         assert score == pytest.approx(1 / sum(odds), rel=1e-3)
     assert [row[2] for row in found[:3]] == ["en", "de", "ru"]
 
