@@ -1,10 +1,11 @@
 """Running a function over a table in Arrow batches of a few megabytes.
 
-Text work needs many times its input in memory, so these helpers lower the session's
-`spark.sql.execution.arrow.maxBytesPerBatch` to `BATCH_BYTES`. A larger row is never cut.
+Text work needs many times its input in memory, so the batches that Spark sends are cut or joined to
+about `BATCH_BYTES`, whatever the session's settings. A larger row is never cut.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 from typing import Any
 
 import pyarrow as pa
@@ -24,7 +25,6 @@ Task = Callable[..., Columns]
 
 def map_partitions(df: DataFrame, task: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
     """The rows that `task` makes, in any number of portions, of all the batches of a partition."""
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow = to_arrow_schema(struct)
 
@@ -69,10 +69,18 @@ def add_columns(df: DataFrame, inputs: Sequence[Column], task: Task, schema: str
     return result.toDF(*(field.name for _, field in kept), *added.names)
 
 
+def _halved(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """Spark ends a batch only once it is over a limit, so one that is a little over stays whole."""
+    middle = len(batch) // 2
+    if not middle or 2 * batch.nbytes <= 3 * BATCH_BYTES:
+        return [batch]
+    return _halved(batch[:middle]) + _halved(batch[middle:])
+
+
 def _gathered(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Spark also ends a batch after a number of rows, which leaves batches of narrow rows tiny."""
     waiting, size = [], 0
-    for batch in filter(len, batches):
+    for batch in chain.from_iterable(map(_halved, filter(len, batches))):
         waiting.append(batch)
         size += batch.nbytes
         if 2 * size >= BATCH_BYTES:

@@ -61,8 +61,9 @@ def plan_mix(
     again by weight. The draw depends on the seed and the rows, not on their order or partitioning.
 
     Null is a source like any other. A text that is null or has no words has size 0 and gets only its
-    source's certain copies. Repeated rows tie in the ranking and share their fate, and rows without an
-    id are drawn by their text. An empty table gives no rows.
+    source's certain copies. A very long text is measured and taken whole, and the shorter classes make up
+    for what it adds or leaves owed. Repeated rows tie in the ranking and share their fate, and rows without
+    an id are drawn by their text. An empty table gives no rows.
     """
     text = as_column(text_column)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), as_column(id_column), text), 12) + 0.5) / 2**52

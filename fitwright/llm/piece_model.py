@@ -1,6 +1,5 @@
 """Reading a SentencePiece model file, which is a protocol buffer."""
 
-import os
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -9,6 +8,8 @@ from io import BytesIO
 from pathlib import Path
 from typing import Self
 
+from fitwright.llm.environment import tokenizer_file
+
 
 class Kind(IntEnum):
     """The types of piece, by their numbers in the file format."""
@@ -43,7 +44,7 @@ class PieceModel:
     @classmethod
     def load(cls, path: str | Path | None = None) -> Self:
         """Read a model file; by default `piece_bpe_32k.model` in the folder that `TOKENIZER_DIR` names."""
-        return cls.parse(Path(path or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").read_bytes())
+        return cls.parse(tokenizer_file(path, "piece_bpe_32k.model").read_bytes())
 
     @classmethod
     def parse(cls, message: bytes) -> Self:

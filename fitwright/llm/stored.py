@@ -13,19 +13,10 @@ from fitwright.sources.scratch import checkpoint
 
 BROADCAST_BYTES = 8 * 2**20
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def store(df: DataFrame) -> DataFrame:
-    """Checkpoint a table, and have Spark release at once the shuffle files that led to it."""
-    settings = df.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        # The setting is read when a DataFrame is made, hence the new one.
-        return _without_estimates(checkpoint(df.select("*")))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    """Checkpoint a table. With `session.CORPUS_SETTINGS`, Spark then releases the shuffle files that led to it."""
+    return _without_estimates(checkpoint(df))
 
 
 def _without_estimates(stored: DataFrame) -> DataFrame:
