@@ -1,5 +1,6 @@
 """The words of texts: as column expressions, and as byte ranges and hashes of a whole batch."""
 
+import re
 from dataclasses import dataclass
 from typing import Self
 
@@ -39,7 +40,17 @@ class Words:
     def of(cls, texts: pa.Array) -> Self:
         """Split a column of texts."""
         data, text_bounds = from_binaries(texts)
-        solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+        return cls._runs(data, text_bounds, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
+
+    @classmethod
+    def made_of(cls, character_class: str, texts: pa.Array) -> Self:
+        """Split texts into the runs of a class of characters, which must hold all of those beyond ASCII."""
+        data, text_bounds = from_binaries(texts)
+        belongs = np.array([bool(re.match(character_class, chr(byte))) for byte in range(256)])
+        return cls._runs(data, text_bounds, belongs[data])
+
+    @classmethod
+    def _runs(cls, data: np.ndarray, text_bounds: np.ndarray, solid: np.ndarray) -> Self:
         joined = np.zeros(len(data) + 1, bool)
         joined[1:-1] = solid[:-1] & solid[1:]
         joined[text_bounds] = False
@@ -69,11 +80,14 @@ class Words:
         hashes[long] += np.add.reduceat(rest, bounds_of(more)[:-1])
         return hashes
 
+    def values(self) -> pa.Array:
+        """The bytes of every word."""
+        words_and_gaps = to_binaries(self.data, np.append(0, np.column_stack([self.starts, self.ends])))
+        return words_and_gaps.take(np.arange(1, len(words_and_gaps), 2))
+
     def codes(self) -> np.ndarray:
         """A number for every word, equal within this batch exactly if the words are."""
-        words_and_gaps = to_binaries(self.data, np.append(0, np.column_stack([self.starts, self.ends])))
-        words = words_and_gaps.take(np.arange(1, len(words_and_gaps), 2))
-        return words.dictionary_encode().indices.to_numpy()
+        return self.values().dictionary_encode().indices.to_numpy()
 
 
 def gram_hashes(word_hashes: np.ndarray, length: int) -> np.ndarray:
