@@ -1,8 +1,10 @@
 """Made-up texts, and the plainest versions of what several operators compute."""
 
+import math
 import random
 import re
 from collections.abc import Iterable, Sequence
+from fractions import Fraction
 
 import duckdb
 import pyarrow as pa
@@ -36,8 +38,28 @@ def components(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int
     return {number: min(group) for number, group in groups.items()}
 
 
+def product_quantize(vectors: Sequence[Sequence[float]], parts: int, entries: int, rounds: int, scale: int) -> tuple:
+    """The codebooks, and each vector's code and error."""
+
+    def nearest(piece: list[int], codebook: list[list[int]]) -> tuple[int, int]:
+        return min((sum((a - b) ** 2 for a, b in zip(piece, entry)), index) for index, entry in enumerate(codebook))
+
+    integers = [[math.floor(Fraction(float(x)) * scale) for x in vector] for vector in vectors]
+    width, codebooks, assigned = len(vectors[0]) // parts, [], []
+    for pieces in ([own[part * width : (part + 1) * width] for own in integers] for part in range(parts)):
+        codebook = pieces[:entries]
+        for _ in range(rounds):
+            members = [[] for _ in codebook]
+            for piece in pieces:
+                members[nearest(piece, codebook)[1]].append(piece)
+            codebook = [[sum(axis) // len(own) for axis in zip(*own)] or old for own, old in zip(members, codebook)]
+        codebooks.append(codebook)
+        assigned.append([nearest(piece, codebook) for piece in pieces])
+    return codebooks, [(bytes(index for _, index in own), sum(error for error, _ in own)) for own in zip(*assigned)]
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
+        for name in ("documents", "embeddings", "benchmark", "labels"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(connection.sql(statement))
