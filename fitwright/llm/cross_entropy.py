@@ -49,14 +49,21 @@ class NgramSettings:
     however many there are. All others are one unknown word.
     The probability of word w after history h is `(count(h w) + prior * p) / (count(h) + prior)`, with p
     that after the next shorter history. Single words are add-one smoothed.
+
+    With `fold_case`, A-Z is lower-cased. With `leave_out`, a token is scored without its own occurrence, or each
+    model would favour what it has merely memorised. The `marks` are the end of a text and the unknown word;
+    only a model of single words that keeps them all can do without.
     """
 
     order: int = 2
     min_count: int = 2
     prior: float = 500.0
+    fold_case: bool = True
+    leave_out: bool = True
+    marks: bool = True
 
     def __post_init__(self) -> None:
-        if not (1 <= self.order <= 3 and self.prior > 0):
+        if not (1 <= self.order <= 3 and self.prior > 0 and (self.marks or self.order == self.min_count == 1)):
             raise ValueError(f"Not a usable model: {self}")
 
 
@@ -70,38 +77,39 @@ def cross_entropy_difference(
     """For every row its id, `n_tokens`, `target_loss`, `background_loss` and their difference as `score`.
 
     The target model learns from the rows where `in_target` is true, and the background from all rows.
-    Losses are bits per token, so the lowest scores mark the documents most like the target. A token is
-    scored without its own occurrence, or each model would favour what it has merely memorised.
+    Losses are bits per token, so the lowest scores mark the documents most like the target.
 
-    Tokens are the words with A-Z lower-cased, and an end mark. A text that is null or has no words has
-    no tokens and null scores. Repeated rows count again and score alike, and ids are only passed on,
-    null ones too. Without a target its model finds all tokens equally likely. An empty table gives no rows.
+    Tokens are the words and the end mark. A text of any length is counted and scored whole, and one that is
+    null or has no words has no tokens and null scores. Repeated rows count again and score alike, and ids are
+    only passed on, null ones too. Without a target its model finds all tokens equally likely. An empty table
+    gives no rows.
     """
     flag = F.coalesce(in_target, F.lit(False))
     rows = docs.select(as_column(id_column).cast("bigint"), flag, as_column(text_column)).toDF("id", "target", "text")
-    split = store(map_batches(rows, _split, _SPLIT).select(F.monotonically_increasing_id().alias("chunk"), "*"))
+    split = map_batches(rows, partial(_split, settings), _SPLIT)
+    split = store(split.select(F.monotonically_increasing_id().alias("chunk"), "*"))
     sizes = split.selectExpr(
         "count(*) AS chunks", "sum(size(words)) AS words", "sum(target) AS target", "sum(background) AS background"
     ).first()
     word_shards, shards = (math.ceil((size or 1) / TOKENS_PER_SHARD) for size in (sizes.words, sizes.background))
     chunks, vocabulary_size = _encode(split, sizes.chunks, word_shards, settings.min_count)
 
-    ask, schema = partial(_ask_for_grams, settings.order, shards), f"{_REQUEST}, target binary, background binary"
+    ask, schema = partial(_ask_for_grams, settings, shards), f"{_REQUEST}, target binary, background binary"
     requests = map_batches(chunks.select("chunk", "in_target", "tokens"), ask, schema)
     answers = store(_answers(requests, sizes.chunks, _add_up))
-    scorer = _Scorer(settings, shards, vocabulary_size + _FIRST_WORD - 1, sizes.asDict())
+    scorer = _Scorer(settings, shards, vocabulary_size + settings.marks * (_FIRST_WORD - 1), sizes.asDict())
     answered = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
     losses = answered.applyInArrow(lambda chunk, totals: scorer.losses(chunk, totals), _LOSSES)
     return losses.withColumn("score", F.expr("target_loss - background_loss")).withColumnRenamed("id", id_column)
 
 
-def _split(ids: pa.Array, in_target: pa.Array, texts: pa.Array) -> tuple:
+def _split(settings: NgramSettings, ids: pa.Array, in_target: pa.Array, texts: pa.Array) -> tuple:
     """A batch as one chunk that numbers its own words, from the most frequent. A boundary token follows each text."""
-    words = Words.of(pc.ascii_lower(texts))
+    words = Words.of(pc.ascii_lower(texts) if settings.fold_case else texts)
     hashes, which, times = np.unique(words.hashes().view(np.int64), return_inverse=True, return_counts=True)
     ranked = np.argsort(-times, kind="stable")
     tokens = np.insert(_FIRST_WORD + np.argsort(ranked)[which], words.bounds[1:], _BOUNDARY)
-    lengths = words.counts + (words.counts > 0)
+    lengths = words.counts + settings.marks * (words.counts > 0)
     sizes = [lengths @ in_target.to_numpy(zero_copy_only=False)], [lengths.sum()]
     own_words = to_lists(hashes[ranked], [len(hashes)]), _pack_whole(times[ranked])
     return to_lists(ids, [len(ids)]), to_lists(in_target, [len(ids)]), _pack_whole(tokens), *own_words, *sizes
@@ -160,11 +168,11 @@ def _word_keys(shards: int, words: pa.Array) -> _Keys:
 class _Grams:
     """A chunk's distinct n-grams by shard and key. The one of length `n + 1` that ends at token `t` is `at[n, t]`."""
 
-    def __init__(self, order: int, shards: int, in_target: pa.Array, packed: pa.Array):
-        tokens, _ = unpack(packed)
+    def __init__(self, settings: NgramSettings, shards: int, in_target: pa.Array, packed: pa.Array):
+        (tokens, _), order = unpack(packed), settings.order
         lengths = np.diff(np.flatnonzero(tokens == _BOUNDARY), prepend=-1)
-        tokens = tokens[np.repeat(lengths > 1, lengths)]
-        self.lengths = np.where(lengths > 1, lengths, 0)
+        tokens = tokens[np.repeat(lengths > 1, lengths) if settings.marks else tokens != _BOUNDARY]
+        self.lengths = np.where(lengths > 1, lengths - 1 + settings.marks, 0)
         self.firsts = bounds_of(self.lengths)[:-1][lengths > 1]
         self.in_target = np.repeat(in_target.flatten().to_numpy(zero_copy_only=False), self.lengths)
 
@@ -191,10 +199,12 @@ def _ask_for_words(shards: int, chunks: pa.Array, words: pa.Array, times: pa.Arr
     return [pa.concat_arrays(column) for column in zip(*parts)]
 
 
-def _ask_for_grams(order: int, shards: int, chunks: pa.Array, in_target: pa.Array, tokens: pa.Array) -> list:
+def _ask_for_grams(
+    settings: NgramSettings, shards: int, chunks: pa.Array, in_target: pa.Array, tokens: pa.Array
+) -> list:
     parts = []
     for row, chunk in enumerate(chunks):
-        grams = _Grams(order, shards, in_target.slice(row, 1), tokens.slice(row, 1))
+        grams = _Grams(settings, shards, in_target.slice(row, 1), tokens.slice(row, 1))
         counts = (np.bincount(at.ravel(), minlength=grams.count) for at in (grams.at[:, grams.in_target], grams.at))
         parts.append(grams.keys.requests(chunk, *counts))
     return [pa.concat_arrays(column) for column in zip(*parts)]
@@ -282,10 +292,10 @@ class _Scorer:
     def losses(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
         """The mean loss of each document under both models."""
         ids, in_target, tokens = (chunk[name].combine_chunks() for name in ("ids", "in_target", "tokens"))
-        grams, answers = _Grams(self.settings.order, self.shards, in_target, tokens), answers.sort_by("shard")
+        grams, answers = _Grams(self.settings, self.shards, in_target, tokens), answers.sort_by("shard")
         result = {"id": ids.flatten(), "n_tokens": grams.lengths}
-        for model, own in (("target", grams.in_target), ("background", 1)):
-            totals, _ = unpack(answers[model].combine_chunks())
+        for model, was_counted in (("target", grams.in_target), ("background", 1)):
+            (totals, _), own = unpack(answers[model].combine_chunks()), int(self.settings.leave_out) * was_counted
             token_losses = -np.log2(self._probabilities(grams, totals[grams.at] - own, self.sizes[model] - own))
             bits = np.bincount(owners(grams.lengths), token_losses, len(grams.lengths))
             result[f"{model}_loss"] = pa.array(bits / np.maximum(grams.lengths, 1), mask=grams.lengths == 0)

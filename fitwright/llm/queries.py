@@ -8,27 +8,33 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitwright.llm.cross_entropy import cross_entropy_difference
+from fitwright.llm.cross_entropy import NgramSettings, cross_entropy_difference
+from fitwright.llm.decontamination import find_contamination
+from fitwright.llm.divergence import Audit, source_divergence
 from fitwright.llm.embedding_duplicates import embedding_duplicate_groups
+from fitwright.llm.environment import corpus_job
 from fitwright.llm.language import LanguageModel
 from fitwright.llm.mixing import cyclic_weights, plan_mix
 from fitwright.llm.near_duplicates import Similarity, near_duplicate_groups
 from fitwright.llm.nn_descent import Descent
 from fitwright.llm.piece_model import PieceModel
 from fitwright.llm.pieces import encode_and_verify
+from fitwright.llm.product_codes import ProductQuantizer
 from fitwright.llm.repeated_passages import remove_repeated_passages
-from fitwright.llm.stored import Lookup
+from fitwright.llm.stored import Lookup, store
 from fitwright.llm.top_k import top_k_inner_products
 from fitwright.llm.vectors import quantized
 from fitwright.llm.words import single_spaced
 from fitwright.sources.tables import load_table
 
 
+@corpus_job
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles overlap by 85% or more."""
     return near_duplicate_groups(load_table(spark, data_dir, "documents"), Similarity(shingle_words=3, threshold=0.85))
 
 
+@corpus_job
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier ones, and a digest of the rest."""
     parsed = remove_repeated_passages(load_table(spark, data_dir, "documents").select("doc_id", "text"), min_words=50)
@@ -36,6 +42,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+@corpus_job
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from the four fifths that are not `held_out`."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -43,20 +50,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return LanguageModel.fit(docs.where("NOT held_out")).identify(docs.drop("lang")).drop("text")
 
 
-def likeness_to_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document against those labelled good and not toxic; the lowest scores are most alike."""
-    good = load_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
-    marks = Lookup.of(good.select("doc_id", F.lit(True).alias("good")).distinct())
-    docs = marks.join(load_table(spark, data_dir, "documents"), "doc_id", "left", hot_keys=False)
+@corpus_job
+def likeness_by_word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by bigrams against those labelled good and not toxic; the lowest are most alike."""
+    docs = _marked_documents(spark, data_dir, "quality = 1 AND toxic = 0")
     return cross_entropy_difference(docs, in_target=F.col("good"))
 
 
+@corpus_job
+def likeness_to_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's entropy under add-one models of the exact words of the good documents and of all."""
+    plain_words = NgramSettings(order=1, min_count=1, fold_case=False, leave_out=False, marks=False)
+    scores = cross_entropy_difference(_marked_documents(spark, data_dir, "quality = 1"), F.col("good"), plain_words)
+    return scores.toDF("doc_id", "n_words", "good_entropy", "all_entropy", "difference")
+
+
+@corpus_job
 def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each vector whose id is divisible by 100, the ten best of all others, in steps of 1/1024."""
     vectors = load_table(spark, data_dir, "embeddings").withColumn("embedding", quantized(F.col("embedding"), 1024))
     return top_k_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
 
 
+@corpus_job
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% takes of each document, if the sources weigh 5, 2 and 1 in turn."""
     docs = load_table(spark, data_dir, "documents")
@@ -64,17 +80,59 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+@corpus_job
 def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them restores its text."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     return encode_and_verify(docs, PieceModel.load(model_path)).drop("text")
 
 
+@corpus_job
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings whose cosine is 0.95 or more."""
     return embedding_duplicate_groups(load_table(spark, data_dir, "embeddings"), Descent(threshold=0.95))
 
 
+@corpus_job
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in a ten-word window of the benchmark, and a digest of those items."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_contamination(docs, load_table(spark, data_dir, "benchmark"), window_words=10).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+@corpus_job
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding as sixteen codes out of 64, with its error and that of all rows with its label."""
+    embeddings = load_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    quantizer = ProductQuantizer.fit(embeddings, parts=16, entries=64, rounds=2, scale=256)
+    coded = store(quantizer.encode(embeddings).drop("embedding").where("code IS NOT NULL"))
+    totals = coded.groupBy("label").agg(F.expr("if(count(error) = count(*), try_sum(error), NULL) AS label_error"))
+    digest = F.lit(quantizer.digest()).alias("codebooks_sha256")
+    labelled = Lookup.of(totals).join(coded, "label")
+    return labelled.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", digest)
+
+
+@corpus_job
+def divergence_of_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source lies from every other one of its language, and the ten terms that mark it most."""
+    return source_divergence(load_table(spark, data_dir, "documents"), Audit(min_documents=10, top_terms=10))
+
+
+def _marked_documents(spark: SparkSession, data_dir: str, condition: str) -> DataFrame:
+    """The documents, with `good` set for those whose labels meet the condition."""
+    good = load_table(spark, data_dir, "labels").where(condition)
+    marks = Lookup.of(good.select("doc_id", F.lit(True).alias("good")).distinct())
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return marks.join(docs, "doc_id", "left", hot_keys=False)
+
+
 def sql_statement(name: str) -> str:
     """The DuckDB statement of the query with this name."""
     return (resources.files(__package__) / f"{name}.sql").read_text(encoding="utf-8")

@@ -1,4 +1,7 @@
 import random
+from itertools import product
+
+import pytest
 
 import corpus_pipeline
 from fitwright.llm.piece_model import PieceModel
@@ -44,6 +47,25 @@ def test_every_stage_takes_effect_and_leaves_clean_rows_alone(spark, tmp_path):
     assert rows(decoded.select("doc_id", "decoded")) == rows(mixed.select("doc_id", "text"))
 
 
+@pytest.mark.parametrize("shared", [0.5, 0.8])
+def test_clean_documents_of_related_languages_pass_the_first_stage(spark, shared):
+    # Two made-up languages with the same syllables and 2,000 words each.
+    draw, syllables = random.Random(17), [consonant + vowel for consonant in "klmnprst" for vowel in "aeiou"]
+    pool = draw.sample(list(map("".join, product(syllables, repeat=3))), round(2000 * (2 - shared)))
+    words = {"north": pool[:2000], "south": pool[-2000:]}
+    clean = [(n, " ".join(draw.choices(words[name], k=2000)), name) for n, name in enumerate(list(words) * 100)]
+    docs = small_table(spark, [*clean, (200, "12 ### 3.4", "north")], "doc_id bigint, text string, lang string")
+    kept = {row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").select("doc_id").collect()}
+    assert len(kept) >= 198 and 200 not in kept
+
+
+def test_a_missing_tokenizer_is_noticed_before_the_first_stage(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        corpus_pipeline.run(spark, data_dir, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_an_empty_table_passes_all_stages(spark, tmp_path):
     _, stages = run(spark, tmp_path, [])
     assert [stage.count() for stage in stages] == [0] * 5

@@ -1,5 +1,6 @@
 """The queries on the test tables."""
 
+import hashlib
 import os
 
 import numpy as np
@@ -8,14 +9,21 @@ from sentencepiece import SentencePieceProcessor
 
 from fitwright.llm import queries
 from tests.helpers import assert_same_table, by_key, read_table
-from tests.llm.plain import run_sql, words_of
+from tests.llm.plain import product_quantize, run_sql, words_of
 
-STATED = [queries.near_duplicate_documents, queries.repeated_passage_removal, queries.highest_inner_products]
+STATED = [
+    queries.near_duplicate_documents,
+    queries.repeated_passage_removal,
+    queries.highest_inner_products,
+    queries.likeness_to_good_documents,
+    queries.benchmark_contamination,
+    queries.divergence_of_sources,
+]
 
 
 @pytest.mark.parametrize("query", STATED)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_same_table(query(spark, data_dir), run_sql(queries.sql_statement(query.__name__), data_dir))
+def test_query_matches_its_sql(spark, any_data_dir, query):
+    assert_same_table(query(spark, any_data_dir), run_sql(queries.sql_statement(query.__name__), any_data_dir))
 
 
 def test_held_out_languages_are_recognised(spark, data_dir):
@@ -56,3 +64,14 @@ def test_every_embedding_has_all_its_links(spark, data_dir):
     found = by_key(queries.near_duplicate_embeddings(spark, data_dir), "vec_id")
     assert found.index.equals(vectors.index)
     assert found.n_links[vectors.notna()].tolist() == linked.sum(axis=1).tolist()
+
+
+def test_embeddings_are_compressed_as_by_plain_k_means(spark, any_data_dir):
+    table = read_table(any_data_dir, "embeddings").dropna(subset="embedding")
+    table = table[[np.isfinite(vector).all() for vector in table.embedding]]
+    codebooks, coded = product_quantize(table.embedding.tolist(), parts=16, entries=64, rounds=2, scale=256)
+    table = table.assign(code=[code.hex() for code, _ in coded], error=[error for _, error in coded])
+    table["label_error"] = table.groupby("label", dropna=False).error.transform("sum")
+    table["codebooks_sha256"] = hashlib.sha256(",".join(map(str, np.ravel(codebooks))).encode()).hexdigest()
+    found = by_key(queries.compressed_embeddings(spark, any_data_dir), "vec_id")
+    assert found.equals(table.drop(columns=["embedding", "label"]))
