@@ -8,6 +8,7 @@ is what their operators say.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitwright.llm.environment import corpus_job
 from fitwright.llm.language import LanguageModel
 from fitwright.llm.mixing import cyclic_weights, mix_sources
 from fitwright.llm.near_duplicates import Similarity, drop_near_duplicates
@@ -23,6 +24,7 @@ PASSAGE_WORDS = 50
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+@corpus_job
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled rows, and drop texts without a letter or a clear language.
 
@@ -31,11 +33,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return LanguageModel.fit(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
 
 
+@corpus_job
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates, once. Rows without words or an id stay."""
     return drop_near_duplicates(docs, NEAR_DUPLICATES)
 
 
+@corpus_job
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages that an earlier document has, and drop the documents of which no word is left.
 
@@ -48,6 +52,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return parsed.where("n_removed = 0 OR n_removed < n_words").select(*columns)
 
 
+@corpus_job
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample and repeat documents, at most twice, until the sources share 150% of the words by their weights.
 
@@ -56,6 +61,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), volume=1.5, max_epochs=2)
 
 
+@corpus_job
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its `piece_ids`, their number `n_pieces`, and whether decoding them `restored` it.
 
@@ -75,6 +81,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet under its stage's name and read again."""
+    # Only the last stage needs the tokenizer, but a missing one should not cost the four before it.
+    PieceModel.load()
     docs = load_table(spark, sf_dir, "documents")
     with JobOutput(spark, "corpus_pipeline", output_dir) as output:
         for name, stage in STAGES:
