@@ -35,7 +35,7 @@ WINDOW_WORDS_PER_BLOCK = 1_300_000
 BYTES_PER_BLOCK = 32 * 2**20
 
 _SPANS = "array<struct<start: int, end: int, first_word: int, n_words: int>>"
-_FINDINGS = f"struct<item_ids: array<string>, spans: {_SPANS}>"
+_NO_FINDINGS = f"cast(struct(array(), array()) AS struct<item_ids: array<string>, spans: {_SPANS}>)"
 _ADDED = f"n_words bigint, n_hit bigint, item_ids array<string>, spans {_SPANS}"
 
 
@@ -66,12 +66,12 @@ def find_contamination(
     n_blocks = max(math.ceil(load), 1)
     *earlier, last = (windows.table.where(f"pmod(xxhash64(*), {n_blocks}) = {block}") for block in range(n_blocks))
 
-    text, findings = as_column(text_column), F.lit(None).cast(_FINDINGS)
+    text, findings = as_column(text_column), F.expr(_NO_FINDINGS)
     if earlier:
         # The digest and the findings take the names of result columns, so they clash with no other.
         found = _findings_by_digest(docs.select(text.alias("text")), earlier).named("item_ids", "spans")
         docs = found.join(docs.drop("spans").withColumn("item_ids", F.sha2(text, 256)), "item_ids", "left")
-        findings = F.col("spans")
+        findings = F.coalesce("spans", findings)
     return add_columns(docs, [text, findings], _Scanner(last).scan, _ADDED)
 
 
@@ -101,7 +101,7 @@ def _findings_by_digest(texts: DataFrame, blocks: Sequence[DataFrame]) -> Lookup
     # As above, the text goes under the name of a result column.
     digested, found = texts.selectExpr("sha2(text, 256) AS digest", "text AS n_words"), None
     for block in blocks:
-        scanned = add_columns(digested, [F.col("n_words"), F.lit(None).cast(_FINDINGS)], _Scanner(block).scan, _ADDED)
+        scanned = add_columns(digested, [F.col("n_words"), F.expr(_NO_FINDINGS)], _Scanner(block).scan, _ADDED)
         hits = store(scanned.where("n_hit > 0").select("digest", "item_ids", "spans").distinct())
         found = hits if found is None else found.union(hits)
     both = "struct(flatten(collect_list(item_ids)) AS item_ids, flatten(collect_list(spans)) AS spans) AS findings"
