@@ -14,20 +14,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import as_column
-from fitwright.llm.arrays import owners, run_bounds
-from fitwright.llm.batches import map_batches, map_groups
+from fitwright.llm.arrays import run_bounds
+from fitwright.llm.batches import map_groups
 from fitwright.llm.quadtree import Quadtree, compare_rows
 from fitwright.llm.stored import Lookup, store
-from fitwright.llm.words import Words
+from fitwright.llm.term_counts import kept_term_counts
 from fitwright.operators.ordering import number_rows
 
-# Terms are runs of ASCII letters and of characters beyond ASCII.
-TERM_CHARACTER = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]"
 SHARE_UNITS = 10**9
 SOURCES_PER_BAND = 64
 TERMS_PER_STRIPE = 4096
@@ -49,9 +46,10 @@ class Audit:
     top_terms: int = 10
 
     def share(self, count: str, total: str) -> str:
-        """SQL for the smoothed share, from 1 up. Its product is a decimal, which no corpus makes overflow."""
-        scaled = f"cast({count} + {self.smoothing} AS decimal(20)) * {SHARE_UNITS}"
-        return f"1 + {scaled} DIV greatest({total} + {self.smoothing} * n_terms, 1)"
+        """SQL for the smoothed share, from 1 up. It takes the slow decimals only where 64 bits would overflow."""
+        smoothed = f"bigint({count} + {self.smoothing})"
+        scale = f"* {SHARE_UNITS} DIV greatest({total} + {self.smoothing} * n_terms, 1)"
+        return f"1 + if({smoothed} < {2**63 // SHARE_UNITS}, {smoothed} {scale}, {smoothed}::decimal(20) {scale})"
 
 
 def source_divergence(
@@ -65,14 +63,14 @@ def source_divergence(
 
     Part `pair` has every other source of the language with the divergence between the two. Part `term` has the
     terms whose share in the source exceeds that in the whole language most. Ranks run from 1 by falling value,
-    and ties go to the item that is first in UTF-8. All arithmetic is exact, and only A-Z is lower-cased.
+    and ties go to the item that is first in UTF-8. All arithmetic is exact. `term_counts` says what a term is.
 
     A null text, language or source is read as the empty one, and texts of any length count whole. A source
     without any kept term is still compared, and in a language without any all sources are 0 apart. Repeated rows
     count again, other columns are ignored, and an empty table gives no rows.
     """
     named = (as_column(name).cast("string") for name in (language_column, source_column, text_column))
-    cells = store(_kept_cells(docs.select(*named).toDF(*_GROUP, "text").fillna(""), audit.min_documents))
+    cells = store(kept_term_counts(docs.select(*named).toDF(*_GROUP, "text").fillna(""), audit.min_documents))
     groups = _numbered_groups(cells)
     shares = groups.join(cells, _GROUP).withColumn("share", F.expr(audit.share("count", "total")))
 
@@ -84,38 +82,9 @@ def source_divergence(
     return _ranked(_pair_values(shares), "pair").union(_ranked(terms, "term").where(F.col("rank") <= audit.top_terms))
 
 
-def _kept_cells(texts: DataFrame, min_documents: int) -> DataFrame:
-    """The `count` of each kept `term` in a group and its `lang_count`. Every group also has a null term, counted 0."""
-    counted = map_batches(texts, _count_terms, "lang string, source string, term string, count bigint, docs bigint")
-    cells = counted.groupBy(*_GROUP, "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
-    # A term has one row per source here, however frequent it is.
-    in_language = {f"lang_{name}": F.sum(name).over(Window.partitionBy("lang", "term")) for name in ("count", "docs")}
-    kept = cells.withColumns(in_language).where(f"term IS NULL OR lang_docs >= {min_documents}")
-    return kept.drop("docs", "lang_docs")
-
-
-def _count_terms(languages: pa.Array, sources: pa.Array, texts: pa.Array) -> tuple:
-    """The occurrences and documents of each term in each group of a batch."""
-    language_codes, source_codes = (own.dictionary_encode().indices.to_numpy() for own in (languages, sources))
-    pairs = language_codes.astype(np.int64) * len(texts) + source_codes
-    _, examples, groups = np.unique(pairs, return_index=True, return_inverse=True)
-    words = Words.made_of(TERM_CHARACTER, pc.ascii_lower(texts))
-    terms, docs = words.values().dictionary_encode(), owners(words.counts)
-
-    cells = terms.indices.to_numpy().astype(np.int64) * len(examples) + groups[docs]
-    cells, docs = np.divmod(np.sort(cells * len(texts) + docs), len(texts))
-    bounds, blank = run_bounds(cells), np.zeros(len(examples), np.int64)
-    counts, n_docs = np.diff(bounds), np.diff(np.searchsorted(run_bounds(cells, docs), bounds))
-    term, group = np.divmod(cells[bounds[:-1]], len(examples))
-
-    rows, spelled = np.append(examples[group], examples), terms.dictionary.cast(pa.binary()).view(pa.string())
-    names = pa.concat_arrays([spelled.take(term), pa.nulls(len(examples), pa.string())])
-    return languages.take(rows), sources.take(rows), names, np.append(counts, blank), np.append(n_docs, blank)
-
-
 def _numbered_groups(cells: DataFrame) -> Lookup:
     """Each group's `total` and `position` from the largest, with its language's totals."""
-    totals = "sum(count) AS lang_total", "count(DISTINCT term) AS n_terms", "count_if(term IS NULL) AS n_sources"
+    totals = "sum(count) AS lang_total", "count_if(is_first) AS n_terms", "count_if(term IS NULL) AS n_sources"
     languages = Lookup.of(cells.groupBy("lang").agg(*map(F.expr, totals)))
     groups = cells.groupBy(*_GROUP).agg(F.sum("count").alias("total")).withColumn("falling", -F.col("total"))
     numbered = number_rows(store(groups), ["falling", "source"], by=["lang"]).drop("falling")

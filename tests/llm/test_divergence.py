@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fitwright.llm import divergence
+from fitwright.llm import divergence, term_counts
 from fitwright.llm.divergence import Audit, source_divergence
 from fitwright.llm.quadtree import LEAF_SIDE, Quadtree, compare_rows
 from fitwright.sources.tables import small_table
@@ -77,6 +77,7 @@ def test_quadrants_that_are_zero_in_both_trees_are_not_read():
 def test_the_audit_equals_brute_force_over_many_bands_and_stripes(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(divergence, "SOURCES_PER_BAND", 10)
     monkeypatch.setattr(divergence, "TERMS_PER_STRIPE", 40)
+    monkeypatch.setattr(term_counts, "CELLS_AT_ONCE", 300)
     draw, audit = random.Random(1), Audit(min_documents=3, top_terms=4)
     words = ["".join(draw.choices("abCDéÉ漢", k=4)) for _ in range(400)]
 
