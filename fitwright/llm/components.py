@@ -17,9 +17,9 @@ def connected_components(edges: DataFrame) -> Lookup:
     The smallest id of a component has no row. Both steps at least halve long paths, and neither
     brings the edges of a hub together in one task.
     """
-    links = map_batches(edges, _contract, _LINKS)
+    links = map_batches(edges, contract, _LINKS)
     while True:
-        forest = Lookup.of(map_groups(links, _contract, _LINKS))
+        forest = Lookup.of(map_groups(links, contract, _LINKS))
         ends = forest.table.selectExpr("stack(2, id, component, component, bigint(NULL)) AS (component, above)")
         unsettled = Lookup.of(
             ends.groupBy("component")
@@ -37,9 +37,9 @@ def with_component(rows: DataFrame, components: Lookup, id_column: str, name: st
     return joined.withColumn(name, F.coalesce(name, id_column))
 
 
-def _contract(first: pa.Array, second: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def contract(first: pa.Array | np.ndarray, second: pa.Array | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace a batch of edges by stars around the smallest id that each end reaches within the batch."""
-    ids, ends = np.unique(np.stack([first.to_numpy(), second.to_numpy()]), return_inverse=True)
+    ids, ends = np.unique(np.stack([first, second]), return_inverse=True)
     root = np.arange(len(ids))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

@@ -7,7 +7,8 @@ No bucket is expanded into all of its pairs, and none is cut short:
    a group of near copies with about one comparison per document.
 3. Where the other members of a bucket still lie in several components, they are dealt anew by their
    rarest shingles. This is the prefix filter of Xiao et al. (2008), which loses no similar pair and
-   sheds documents that merely share a passage. Pivots go first again, and then what is left.
+   sheds documents that merely share a passage. Pivots go first again.
+4. What is left, such as pages from one template, is verified on the stored sets in `set_tiles`.
 
 Pairs that are already connected are never compared, since they cannot change a component.
 """
@@ -26,9 +27,9 @@ from fitwright.llm.arrays import to_lists
 from fitwright.llm.batches import map_batches
 from fitwright.llm.components import connected_components, with_component
 from fitwright.llm.minhash import Banding, draw_permutations, shingle_sets
+from fitwright.llm.set_tiles import spanning_links
 from fitwright.llm.stored import Lookup, store
 from fitwright.operators.blocks import matrix_to_vectors
-from fitwright.operators.joins import salted_join
 
 
 @dataclass(frozen=True)
@@ -125,11 +126,13 @@ def _link_buckets(members: DataFrame, texts: DataFrame, similarity: Similarity)
     linker.link(spokes.join(lowest.hint("merge"), ["id", "other"], "anti"))
 
     if undecided := Lookup.of(linker.in_divided_buckets(followers).select("id").distinct()):
-        rare = _rare_shingle_buckets(undecided.join(linker.texts.table, "id", "semi", hot_keys=False), similarity)
+        sets = _stored_sets(undecided.join(linker.texts.table, "id", "semi", hot_keys=False), similarity)
+        rare = _rare_shingle_buckets(sets, similarity)
         central = rare.groupBy("bucket").agg(F.expr("max_by(id, (reach - size, id)) AS other"))
         rare = store(Lookup.of(central).join(rare, "bucket"))
         linker.link(rare.select("id", "other").distinct())
-        linker.link(_remaining_pairs(store(linker.in_divided_buckets(rare.where("id != other"))), linker.components))
+        if left := _askers(store(linker.in_divided_buckets(rare.where("id != other"))), linker.components):
+            linker.merge(spanning_links(left.table, sets, similarity.ratio))
     return linker.components
 
 
@@ -144,9 +147,13 @@ class _Linker:
     def link(self, pairs: DataFrame) -> None:
         """Merge the components of those pairs of `id` and `other` that prove similar."""
         placed = with_component(with_component(pairs, self.components, "id", "here"), self.components, "other", "there")
-        apart = Lookup.of(placed.where("here != there").select("id", "other"))
-        if apart and (links := Lookup.of(self._similar(apart.table))):
-            self.components = connected_components(links.table.union(self.components.table))
+        if apart := Lookup.of(placed.where("here != there").select("id", "other")):
+            self.merge(self._similar(apart.table))
+
+    def merge(self, links: DataFrame) -> None:
+        """Merge the components of pairs that are known to be linked."""
+        if stored := Lookup.of(links):
+            self.components = connected_components(stored.table.union(self.components.table))
 
     def in_divided_buckets(self, members: DataFrame) -> DataFrame:
         """The members, with their `component`, of the buckets that hold several components."""
@@ -170,19 +177,21 @@ class _Linker:
         return map_batches(joined.select("id", "other", "text", "other_text"), verify, "id bigint, other bigint")
 
 
-def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _stored_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def shingle(ids: pa.Array, batch: pa.Array) -> tuple:
+        sets = shingle_sets(batch, similarity.shingle_words)
+        return ids, to_lists(np.concatenate(sets), list(map(len, sets)))
+
+    return store(map_batches(texts.distinct(), shingle, "id bigint, shingles array<bigint>"))
+
+
+def _rare_shingle_buckets(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Buckets such that every similar pair meets in that of the rarest shingle it shares.
 
     A member's `reach` is the size of the largest set it could still be similar to if it shared no
     rarer shingle with it. Members that no other one in the bucket could match are left out.
     """
     part, whole = similarity.ratio
-
-    def shingle(ids: pa.Array, batch: pa.Array) -> tuple:
-        sets = shingle_sets(batch, similarity.shingle_words)
-        return ids, to_lists(np.concatenate(sets), list(map(len, sets)))
-
-    sets = store(map_batches(texts.distinct(), shingle, "id bigint, shingles array<bigint>"))
     held = sets.selectExpr("id", "bigint(size(shingles)) AS size", "explode(shingles) AS bucket")
     shared = Lookup.of(held.groupBy("bucket").count().where("count > 1"))
     # Counted from the commonest shingle, a shingle's place is the most that can be shared from it on.
@@ -198,13 +207,7 @@ def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame
     return store(limits.join(prefixes, "bucket").where("smallest <= reach AND size <= widest").select(prefixes.columns))
 
 
-def _remaining_pairs(members: DataFrame, components: Lookup) -> DataFrame:
-    """Pair the members outside the component of their bucket's pivot with those they could still match."""
-    outside = with_component(members, components, "other", "pivots").where("component != pivots")
-    probes = outside.select("bucket", F.struct("id", "size", "reach", "component").alias("probe"))
-    return (
-        salted_join(members, probes, ["bucket"], "inner")
-        .where("component != probe.component AND size <= probe.reach AND probe.size <= reach")
-        .selectExpr("greatest(id, probe.id) AS id", "least(id, probe.id) AS other")
-        .distinct()
-    )
+def _askers(members: DataFrame, components: Lookup) -> Lookup:
+    """Of a bucket's members, only those outside the component of its pivot `other` still need to be compared."""
+    placed = with_component(members, components, "other", "pivots")
+    return Lookup.of(placed.selectExpr("bucket", "id", "size", "component", "component != pivots AS asks"))

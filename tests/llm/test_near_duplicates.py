@@ -5,14 +5,18 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from fitwright.llm import near_duplicates
+from fitwright.llm import near_duplicates, set_tiles
 from fitwright.llm.minhash import UNIVERSE, Banding, draw_permutations, shingle_sets, signatures
 from fitwright.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from fitwright.sources.tables import small_table
 from tests.helpers import rows
 from tests.llm.plain import ODD_TEXTS, components, documents, made_up_words, words_of
 
+SETS = st.lists(st.sets(st.integers(-5, 5), min_size=1), max_size=5)
+
 
 def brute_force(texts, similarity):
     sets, length = [], similarity.shingle_words
@@ -56,6 +60,37 @@ def test_no_link_is_lost_when_all_documents_share_one_bucket(spark, as_if_large,
     assert rows(near_duplicate_groups(documents(spark, texts), similarity)) == brute_force(texts, similarity)
 
 
+def template_corpus(count):
+    """Made-up pages that fill twenty slots of one template, so that nearly all pairs are just too far apart."""
+    draw = random.Random(7)
+    template = made_up_words(draw, 200)
+    slots = " ".join(word + "-{}" * (at % 10 == 5) for at, word in enumerate(template))
+    return [slots.format(*draw.choices("abc", k=20)) for _ in range(count)]
+
+
+def test_pages_of_one_template_are_verified_in_tiles_and_not_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(set_tiles, "TILE_SETS", 256)
+    texts, similarity, verified = template_corpus(1200), Similarity(3, 0.85), []
+
+    def counting(linker, pairs, verify=near_duplicates._Linker._similar):
+        verified.append(pairs.count())
+        return verify(linker, pairs)
+
+    monkeypatch.setattr(near_duplicates._Linker, "_similar", counting)
+    expected = brute_force(texts, similarity)
+    assert rows(near_duplicate_groups(documents(spark, texts), similarity)) == expected
+    assert sum(not kept for *_, kept in expected) > 50 and sum(verified) < 50 * len(texts)
+
+
+@settings(deadline=None)
+@given(SETS, SETS)
+def test_a_tile_counts_every_intersection(first, second):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(set_tiles, "_COLUMNS_AT_ONCE", 3)
+        common = set_tiles._intersections(*(pa.array(map(list, own), pa.list_(pa.int64())) for own in (first, second)))
+    assert common.tolist() == [[len(ours & theirs) for theirs in second] for ours in first]
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     first, second = (made_up_words(random.Random(seed), 22) for seed in (3, 4))
     texts = [" ".join(words) for words in (first, first[:19], second, second[:18])]
