@@ -1,9 +1,9 @@
 """The segment tree of one text: characters and tokens per run of pre-tokens, and their subtree sums."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 # A leaf ends at the first safe place after this many characters.
 LEAF_CHARS = 128
@@ -15,6 +15,34 @@ _SAFE_PLACE = re.compile(r"\S[\x20\x09-\x0D]")
 Counter = Callable[[str], int]
 
 
+class Edit(NamedTuple):
+    """Puts `replacement` in place of `text[start:end]`."""
+
+    start: int
+    end: int
+    replacement: str
+
+
+@dataclass
+class _Region:
+    """The leaves from `first` to `last`, which hold `text[start:end]`, and the edits within them."""
+
+    first: int
+    last: int
+    start: int
+    end: int
+    edits: list[Edit]
+
+
+def spliced(text: str, edits: Iterable[Edit], start: int = 0, end: int | None = None) -> str:
+    """What becomes of `text[start:end]` by edits within it, which come in order and do not overlap."""
+    pieces = []
+    for edit in edits:
+        pieces += text[start : edit.start], edit.replacement
+        start = edit.end
+    return "".join(pieces) + text[start:end]
+
+
 def cut_leaves(text: str) -> list[str]:
     """The text as runs of whole pre-tokens."""
     leaves, start = [], 0
@@ -47,19 +75,31 @@ class SegmentTree:
         """The tokens of the whole text."""
         return self.tokens[1]
 
-    def edit(self, text: str, start: int, end: int, replacement: str, count: Counter) -> int:
-        """Follow the replacement of `text[start:end]`, and return how many characters were encoded for it.
+    def edit(self, text: str, edits: Iterable[Edit], count: Counter) -> int:
+        """Follow edits that come in order and do not overlap, and return how many characters were encoded for them.
+
+        No leaf is encoded twice and the tree is laid out anew at most once, however many edits there are.
+        """
+        regions = self._regions(len(text), edits)
+        leaves = [cut_leaves(spliced(text, region.edits, region.start, region.end)) for region in regions]
+        _replace(self.chars, regions, [list(map(len, own)) for own in leaves])
+        _replace(self.tokens, regions, [list(map(count, own)) for own in leaves])
+        return sum(len(leaf) for own in leaves for leaf in own)
+
+    def _regions(self, length: int, edits: Iterable[Edit]) -> list[_Region]:
+        """The runs of leaves that hold the edits and the characters just outside them.
 
-        The leaves of the characters just outside the edit are encoded too. The places at which that
-        region begins and ends so keep the characters on both of their sides, and stay safe.
+        The places at which a region begins and ends so keep the characters on both of their sides, and stay safe.
         """
-        first, left = self._leaf_at(max(start - 1, 0))
-        last, right = self._leaf_at(min(end, len(text) - 1))
-        region = text[left:start] + replacement + text[end : right + self.chars[last]]
-        leaves = cut_leaves(region)
-        _replace(self.chars, first, last, list(map(len, leaves)))
-        _replace(self.tokens, first, last, list(map(count, leaves)))
-        return len(region)
+        regions: list[_Region] = []
+        for edit in edits:
+            first, start = self._leaf_at(max(edit.start - 1, 0))
+            last, last_start = self._leaf_at(min(edit.end, length - 1))
+            if not regions or regions[-1].last < first:
+                regions.append(_Region(first, last, start, start, []))
+            regions[-1].last, regions[-1].end = last, last_start + self.chars[last]
+            regions[-1].edits.append(edit)
+        return regions
 
     def _leaf_at(self, position: int) -> tuple[int, int]:
         """The leaf that holds a character, and where it starts; the first leaf of an empty text."""
@@ -79,14 +119,18 @@ def _sums(leaves: Sequence[int]) -> list[int]:
     return nodes
 
 
-def _replace(nodes: list[int], first: int, last: int, leaves: list[int]) -> None:
-    """Put leaves in place of those from `first` to `last`. If they do not fit, the tree is laid out anew."""
-    spare = last + 1 - first - len(leaves)
-    if spare >= 0:
-        nodes[first : last + 1] = leaves + [0] * spare
-        _refresh(nodes, first, last)
-    else:
-        nodes[:] = _sums(list(filter(None, nodes[len(nodes) // 2 : first] + leaves + nodes[last + 1 :])))
+def _replace(nodes: list[int], regions: Sequence[_Region], leaves: Sequence[list[int]]) -> None:
+    """Put new leaves in place of those of each region. If any do not fit, the tree is laid out anew."""
+    if all(len(own) <= region.last + 1 - region.first for region, own in zip(regions, leaves)):
+        for region, own in zip(regions, leaves):
+            nodes[region.first : region.last + 1] = own + [0] * (region.last + 1 - region.first - len(own))
+            _refresh(nodes, region.first, region.last)
+        return
+    laid_out, untouched = [], len(nodes) // 2
+    for region, own in zip(regions, leaves):
+        laid_out += nodes[untouched : region.first] + own
+        untouched = region.last + 1
+    nodes[:] = _sums(list(filter(None, laid_out + nodes[untouched:])))
 
 
 def _refresh(nodes: list[int], first: int, last: int) -> None:

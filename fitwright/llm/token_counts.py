@@ -5,7 +5,7 @@ the table. `apply_edits` then encodes only the regions that edits touch, as ofte
 """
 
 import base64
-import os
+import re
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,12 +15,19 @@ from pyspark.sql import functions as F
 
 from fitwright.functions.columns import as_column, quoted
 from fitwright.llm.batches import add_columns
-from fitwright.llm.segment_tree import SegmentTree
+from fitwright.llm.environment import tokenizer_file
+from fitwright.llm.segment_tree import Edit, SegmentTree, spliced
 from fitwright.llm.stored import Lookup
 
 # The pre-tokens of byte-level BPE vocabularies: contractions, letters, digits, other marks, white space.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_RUN = 1000
+# A document meets its edits in one row, which this many in one call keep bounded.
+MOST_EDITS = 2**20
 
+# The characters with the Unicode property White_Space, which is what the pattern above means by \s.
+_WHITE_SPACE = re.compile(r"[\x09-\x0D\x20\x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+")
+_WHOLE = r"[\s\S]+"
 _COUNTED = "token_tree struct<chars: array<int>, tokens: array<int>>, n_tokens bigint"
 
 
@@ -32,23 +39,38 @@ class ByteBpe:
     """
 
     def __init__(self, spark: SparkSession, path: str | Path | None = None):
-        lines = Path(path or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken").read_bytes().splitlines()
+        lines = tokenizer_file(path, "byte_bpe_50k.tiktoken").read_bytes().splitlines()
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._ranks, self._encoding = spark.sparkContext.broadcast(ranks), None
+        self._ranks, self._encodings = spark.sparkContext.broadcast(ranks), {}
 
     def count(self, text: str) -> int:
-        """The number of tokens in a text."""
-        if self._encoding is None:
-            ranks = self._ranks.value
-            self._encoding = tiktoken.Encoding("byte_bpe", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
-        return len(self._encoding.encode_ordinary(text))
+        """The number of tokens in a text.
+
+        The pattern backtracks over white space, and would run out of stack on a very long run of it. Such a run is
+        merged whole, as the one pre-token that it is. Its last character belongs to what follows, if anything does.
+        """
+        total, start = 0, 0
+        for run in _WHITE_SPACE.finditer(text) if len(text) > LONG_RUN else ():
+            if len(run[0]) > LONG_RUN:
+                total += self._count(PRE_TOKEN, text[start : run.start()])
+                start = run.end() - (run.end() < len(text))
+                total += self._count(_WHOLE, text[run.start() : start])
+        return total + self._count(PRE_TOKEN, text[start:])
+
+    def _count(self, pattern: str, text: str) -> int:
+        if pattern not in self._encodings:
+            self._encodings[pattern] = tiktoken.Encoding(
+                "byte_bpe", pat_str=pattern, mergeable_ranks=self._ranks.value, special_tokens={}
+            )
+        return len(self._encodings[pattern].encode_ordinary(text))
 
 
 def count_tokens(docs: DataFrame, tokenizer: ByteBpe, text_column: str = "text") -> DataFrame:
     """Add `n_tokens` of each whole text, and the `token_tree` that `apply_edits` needs.
 
-    A null text has 0 tokens, as an empty one has. Rows are counted one by one, so repeats, nulls in other
-    columns and empty tables need no care.
+    A null text has 0 tokens, as an empty one has. A very long text is counted exactly, even if millions of its
+    spaces, line breaks or letters make a single pre-token. Rows are counted one by one, so repeats, nulls in
+    other columns and empty tables need no care.
     """
 
     def count(texts: pa.Array) -> tuple:
@@ -69,12 +91,17 @@ def apply_edits(
 
     Repeated edits count once, and those without an id, start or end, or for no document, are ignored. A
     null replacement deletes. A null text is edited as an empty one, and stays null without edits.
-    Repeated documents are edited alike, and those without an id not at all.
+    Repeated documents are edited alike, and those without an id not at all. All edits of a document
+    are applied in one pass, so even for a very long text they cost no more than a recount. More than `MOST_EDITS`
+    distinct ones for one document are refused.
     """
-    edit = "struct(bigint(start) AS start, bigint(end) AS end, coalesce(replacement, '') AS replacement)"
-    named = edits.select(as_column(id_column).alias("id"), "start", "end", "replacement")
-    usable = named.dropna(subset=["id", "start", "end"])
-    listed = Lookup.of(usable.groupBy("id").agg(F.expr(f"sort_array(collect_set({edit})) AS edits")))
+    fields = "bigint(start) AS start", "bigint(end) AS end", "coalesce(replacement, '') AS replacement"
+    usable = edits.selectExpr(f"{quoted(id_column)} AS id", *fields).dropna()
+    busiest = usable.distinct().groupBy("id").count().orderBy(F.desc("count")).first()
+    if busiest and busiest["count"] > MOST_EDITS:
+        raise ValueError(f"Document {busiest.id} has over {MOST_EDITS} edits. Apply them in parts, from its end.")
+    in_order = F.expr("sort_array(collect_set(struct(start, end, replacement))) AS edits")
+    listed = Lookup.of(usable.groupBy("id").agg(in_order))
     # The edits take the name of a result column, so they clash with no other and are not passed on.
     joined = listed.named(id_column, "n_edits").join(counted.drop("n_edits"), id_column, "left", hot_keys=False)
 
@@ -86,13 +113,11 @@ def apply_edits(
     return add_columns(joined, [as_column(text_column), F.col("token_tree"), F.col("n_edits")], update, schema)
 
 
-def _edited(text: str | None, tree: SegmentTree, edits: list[dict], tokenizer: ByteBpe) -> tuple:
-    length, reached, grown, encoded = len(text or ""), 0, 0, 0
-    for edit in edits:
-        start = min(max(edit["start"], reached), length)
-        reached = min(max(edit["end"], start), length)
-        text, start, end = text or "", start + grown, reached + grown
-        encoded += tree.edit(text, start, end, edit["replacement"], tokenizer.count)
-        text = text[:start] + edit["replacement"] + text[end:]
-        grown = len(text) - length
-    return text, vars(tree), tree.total, len(edits), encoded
+def _edited(text: str | None, tree: SegmentTree, logged: list[dict], tokenizer: ByteBpe) -> tuple:
+    before, edits, reached = text or "", [], 0
+    for edit in logged:
+        start = min(max(edit["start"], reached), len(before))
+        reached = min(max(edit["end"], start), len(before))
+        edits.append(Edit(start, reached, edit["replacement"]))
+    encoded = tree.edit(before, edits, tokenizer.count)
+    return spliced(before, edits) if edits else text, vars(tree), tree.total, len(edits), encoded

@@ -1,12 +1,13 @@
 import os
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from fitwright.llm import segment_tree
-from fitwright.llm.segment_tree import SegmentTree
+from fitwright.llm import segment_tree, token_counts
+from fitwright.llm.segment_tree import Edit, SegmentTree, spliced
 from fitwright.llm.token_counts import ByteBpe, apply_edits, count_tokens
 from fitwright.sources.tables import small_table
 from tests.helpers import rows
@@ -15,6 +16,7 @@ from tests.llm.plain import ODD_TEXTS, documents
 EDITS = "doc_id bigint, start int, end int, replacement string"
 PARTS = ["the", "re", "'", "s", "ll", " ", "  ", "\n", "\n\n", "\t", " ", "\x1f", "12", "!", "é", "漢", "🏠"]
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=25).map("".join)
+PLACES = st.floats(0, 1)
 
 
 @pytest.fixture(scope="module")
@@ -31,20 +33,52 @@ def recount():
 
 
 @settings(deadline=None, max_examples=300)
-@given(TEXTS, st.lists(st.tuples(st.floats(0, 1), st.floats(0, 1), TEXTS), max_size=6), st.integers(1, 6))
-def test_the_tree_equals_a_recount_after_every_edit(tokenizer, recount, text, edits, leaf_chars):
+@given(TEXTS, st.lists(st.lists(st.tuples(PLACES, PLACES, TEXTS), max_size=4), max_size=4), st.integers(1, 6))
+def test_the_tree_equals_a_recount_after_every_log_of_edits(tokenizer, recount, text, logs, leaf_chars):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(segment_tree, "LEAF_CHARS", leaf_chars)
         tree = SegmentTree.of(text, tokenizer.count)
-        for *places, replacement in [(0, 0, ""), *edits]:
-            start, end = sorted(round(place * len(text)) for place in places)
-            tree.edit(text, start, end, replacement, tokenizer.count)
-            text = text[:start] + replacement + text[end:]
+        for log in [[(0, 0, "")], *logs]:
+            places = iter(sorted(round(place * len(text)) for *own, _ in log for place in own))
+            edits = [Edit(next(places), next(places), replacement) for *_, replacement in log]
+            tree.edit(text, edits, tokenizer.count)
+            for start, end, replacement in reversed(edits):
+                text = text[:start] + replacement + text[end:]
             assert (tree.chars[1], tree.total) == (len(text), recount(text))
             inner = range(1, len(tree.tokens) // 2)
             assert all(tree.tokens[node] == sum(tree.tokens[2 * node : 2 * node + 2]) for node in inner)
 
 
+@settings(deadline=None, max_examples=300)
+@given(TEXTS)
+def test_runs_of_white_space_that_are_merged_on_their_own_count_the_same(tokenizer, recount, text):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_counts, "LONG_RUN", 1)
+        assert tokenizer.count(text) == recount(text)
+
+
+def test_two_million_spaces_line_breaks_or_letters_are_counted_exactly(spark, tokenizer, recount):
+    texts = [f"the {character * 2_000_000}end" for character in " \na"]
+    counted = count_tokens(documents(spark, texts), tokenizer)
+    assert rows(counted.select("doc_id", "n_tokens")) == list(enumerate(map(recount, texts)))
+
+
+def test_thousands_of_insertions_encode_no_leaf_twice_and_lay_the_tree_out_once(tokenizer, recount, monkeypatch):
+    text, layouts = "It's a rather long text.\n" * 40_000, Mock(wraps=segment_tree._sums)
+    edits = [Edit(place, place, " a new sentence" * 10) for place in range(0, len(text), 500)]
+    tree = SegmentTree.of(text, tokenizer.count)
+    monkeypatch.setattr(segment_tree, "_sums", layouts)
+    assert tree.edit(text, edits, tokenizer.count) < len(edits) * (150 + 2 * segment_tree.LEAF_CHARS)
+    assert (len(edits), layouts.call_count, tree.total) == (2000, 2, recount(spliced(text, edits)))
+
+
+def test_more_edits_of_one_document_than_a_row_should_hold_are_refused(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(token_counts, "MOST_EDITS", 2)
+    edits = small_table(spark, [(0, place, place, "x") for place in range(3)], EDITS)
+    with pytest.raises(ValueError, match="Document 0 has over 2 edits"):
+        apply_edits(count_tokens(documents(spark, ["abc"]), tokenizer), edits, tokenizer)
+
+
 def test_stored_trees_follow_two_logs_of_edits_at_little_cost(spark, as_if_large, tokenizer, recount, tmp_path):
     texts = [*ODD_TEXTS, "<|endoftext|>", "It's a rather long text.\n\n" * 20_000]
     count_tokens(documents(spark, texts), tokenizer).write.parquet(str(tmp_path / "trees"))
