@@ -17,7 +17,7 @@ def embedding_duplicate_groups(
 
     Every link has a cosine of at least the threshold in double precision. Equal vectors are searched as
     one node and counted by their number, and the links within a large group of near copies are counted
-    without being listed. `audited_recall` is null if no two unequal vectors are close enough for a link.
+    without being listed. `audited_recall` is never below the target, since the last resort is an exact search.
 
     A vector that is null or zero, or has a null or non-finite component, links with nothing. Nor does a
     row without an id, which is kept and has no component. Shorter vectors count as filled up with zeros.

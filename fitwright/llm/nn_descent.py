@@ -1,10 +1,9 @@
 """A cosine neighbour graph by NN-descent (Dong et al., 2011), grown until it holds all edges over a threshold.
 
-All comparing happens in cells, whose members are proposed to each other. The first cells are those of
-random hyperplanes. After that each node makes a cell of itself, its neighbours and the nodes that
-list it, which joins neighbours of neighbours. A node keeps its neighbours over the threshold, and a few
-below it as ways onward. A list that is full of the former is enlarged. After the first such join, only
-the nodes that gained an edge take part in the next.
+All comparing happens in cells, whose members are proposed to each other. A few divisions by random hyperplanes
+give the first lists. After that each node whose list has improved makes a cell of itself, its neighbours and the
+nodes that list it, which joins neighbours of neighbours. A node keeps its neighbours over the threshold, and a
+few below it as ways onward. A list that is full of the former is enlarged. `recall_audit` says when to stop.
 
 A node whose list would have to grow beyond a limit is crowded. From then on it lists only enough links
 to keep its component whole, and all its links are counted exactly by `link_counts`.
@@ -12,31 +11,32 @@ to keep its component whole, and all its links are counted exactly by `link_coun
 
 import logging
 import math
-from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.llm.arrays import from_lists, owners, ranges, run_bounds, to_lists
 from fitwright.llm.batches import map_batches, map_groups
 from fitwright.llm.components import connected_components
 from fitwright.llm.link_counts import count_links
+from fitwright.llm.recall_audit import RecallAudit
 from fitwright.llm.stored import Lookup, store
 from fitwright.llm.vectors import unit_matrix
 from fitwright.operators.blocks import matrix_to_vectors
+from fitwright.operators.frames import apply_per_task_to_both
+from fitwright.operators.joins import salted_join
 
 # A larger cell is cut into parts of about this size, and every two parts are compared on their own.
-CELL_PART = 512
-VALUES_PER_TASK = 2**20
+CELL_PART = 1024
+VALUES_PER_TASK = 2**23
 # A saturated list gets room for this many times the edges that it was offered.
 LIST_GROWTH = 4
-# Each further draw of probes is this many times as large, as far as it fits into a task.
-PROBE_GROWTH = 8
 
+_COSINES_AT_ONCE = 2**17
 _LISTS = "id bigint, capacity bigint, links int, neighbours array<bigint>, cosines array<double>"
 
 log = logging.getLogger(__name__)
@@ -47,25 +47,26 @@ class Descent:
     """How the graph is searched.
 
     Lists start with room for `neighbours`, and a node that needs more than `most_room` is crowded. The first
-    cells hold about `seed_cell` nodes. Recall is audited by comparing probes with all other nodes: about
-    `audit_probes` at first, and more until `audit_links` of them have a true link and are not crowded. So the
-    rarer links are, the more probes it takes, and a table with fewer such nodes is compared pair by pair.
-    While recall is below `target_recall`, the search goes on from fresh hyperplanes, for at most `attempts` in all.
+    cells hold about `seed_cell` nodes, and bring the share `seed_recall` of the pairs at the threshold together.
+    The descent goes on until the audit of `audit_probes` nodes shows `target_recall`, or until a round finds less
+    than the share `least_gain` of what is missing. A graph that stays short of its target is seeded again with twice
+    as many hyperplanes, and after `attempts` in all it is finished by comparing all nodes, tile by tile.
     """
 
     threshold: float = 0.95
-    neighbours: int = 8
+    neighbours: int = 16
     most_room: int = 256
-    seed_cell: int = 256
+    seed_cell: int = 1024
+    seed_recall: float = 0.85
     target_recall: float = 0.999
     audit_probes: int = 512
+    least_gain: float = 0.5
     attempts: int = 4
     seed: int = 0
-    audit_links: int = 512
 
     def __post_init__(self) -> None:
-        sizes = self.neighbours, self.seed_cell, self.audit_probes, self.audit_links, self.attempts
-        shares = self.threshold, self.target_recall
+        sizes = self.neighbours, self.seed_cell, self.audit_probes, self.attempts
+        shares = self.threshold, self.seed_recall, self.target_recall, self.least_gain
         if not (0 < min(shares) <= max(shares) < 1 <= min(sizes) and self.neighbours <= self.most_room):
             raise ValueError(f"Not a usable search: {self}")
 
@@ -75,13 +76,13 @@ class ThresholdGraph:
     """The `components` of the links found, the table of their `counts` per node, and the audited `recall`.
 
     `edges` are links `id` > `other`: all between nodes that are not crowded, and of the rest enough to
-    span the components. `recall` is None if there is no true link to find.
+    span the components. `recall` is the lower of that of the planted links and that of the probes' true ones.
     """
 
     edges: DataFrame
     components: Lookup
     counts: Lookup
-    recall: float | None
+    recall: float
 
 
 def threshold_graph(nodes: DataFrame, descent: Descent) -> ThresholdGraph:
@@ -90,43 +91,44 @@ def threshold_graph(nodes: DataFrame, descent: Descent) -> ThresholdGraph:
     for attempt in range(descent.attempts):
         search.compare(search.hyperplane_cells(attempt))
         search.refine()
-        edges, crowded = search.edges(), Lookup.of(search.graph.where(search.is_crowded).select("id"))
-        components = connected_components(edges)
-        counts = Lookup.of(count_links(nodes.coalesce(search.tasks), edges, crowded, components, descent.threshold))
-        if (recall := search.audit(counts.table)) is None or recall >= descent.target_recall:
-            break
-    else:
-        log.warning("The neighbour graph reached a recall of only %.4f.", recall)
-    return ThresholdGraph(edges, components, counts, recall)
+        if search.planted_recall >= descent.target_recall:
+            graph = search.result()
+            if graph.recall >= descent.target_recall:
+                return graph
+    log.warning("%d attempts fall short of the recall, so all nodes are compared.", descent.attempts)
+    search.compare(search.nodes.selectExpr("0L AS cell", "id"))
+    return search.result()
 
 
 class _Search:
-    """Holds the graph: one row per node, whose list is sorted from the nearest and begins with its `links`."""
+    """Holds the graph: one row per node or decoy, whose list is sorted from the nearest and begins with its `links`."""
 
     def __init__(self, nodes: DataFrame, descent: Descent):
         self.count, self.width = nodes.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
         # Stored tables are read many times, in as many tasks as they need rather than as the session shuffles in.
         cores = nodes.sparkSession.sparkContext.defaultParallelism
         self.tasks = max(cores, math.ceil(self.count * self.width / VALUES_PER_TASK))
-        self.nodes, self.descent, self.steps = nodes.select("id", "vector").coalesce(self.tasks), descent, 0
-        self.lists, self.is_crowded = _Lists(descent, self.width), F.col("capacity") > descent.most_room
-        sample = self.nodes.orderBy(F.xxhash64(F.lit(descent.seed), "id")).limit(descent.audit_probes).toArrow()
-        self.sample = unit_matrix(sample["vector"].combine_chunks(), self.width)
+        self.given, self.descent, self.steps, self.planted_recall = nodes.coalesce(self.tasks), descent, 0, 0.0
+        vectors = self.given.select("id", "vector")
+        self.audit = RecallAudit(vectors, self.width, descent.threshold, descent.audit_probes, descent.seed)
+        self.nodes = vectors.union(self.audit.decoys.coalesce(1))
+        self.lists = _Lists(descent, self.width, self.audit.decoy_ids)
+        self.is_crowded = F.col("capacity") > descent.most_room
         empty = "CAST(array() AS array<bigint>) AS neighbours", "CAST(array() AS array<double>) AS cosines"
         self.graph = self.nodes.selectExpr("id", f"{descent.neighbours}L AS capacity", "0 AS links", *empty)
 
     def hyperplane_cells(self, attempt: int) -> DataFrame:
-        """Enough divisions of space that any pair at the threshold shares a cell with the target probability.
+        """Enough divisions of space that any pair at the threshold shares a cell with probability `seed_recall`.
 
         That holds only for planes through the origin. Where embeddings lean one way, such planes part
         fewer of the unlinked pairs, so each division takes more of them.
         """
-        cosines = self.sample @ self.sample.T
+        cosines = self.audit.units @ self.audit.units.T
         usual = max(np.median(np.append(cosines[cosines < self.descent.threshold], 0)), 0)
         share = min(self.descent.seed_cell / max(self.count, 1), 1)
         bits = min(math.ceil(math.log(share, 1 - math.acos(usual) / math.pi)), 40)
         together = (1 - math.acos(self.descent.threshold) / math.pi) ** bits
-        divisions = math.ceil(math.log1p(-self.descent.target_recall) / math.log1p(-together)) if bits else 1
+        divisions = math.ceil(2**attempt * math.log1p(-self.descent.seed_recall) / math.log1p(-together)) if bits else 1
         width = self.width
         planes = np.random.default_rng([self.descent.seed, attempt]).standard_normal((width, divisions * bits))
 
@@ -151,141 +153,152 @@ class _Search:
 
     def compare(self, cells: DataFrame) -> None:
         """Propose the members of each cell to each other, and merge the proposals into the lists."""
-        sizes = cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL_PART).alias("parts"))
-        members = (
-            Lookup.of(sizes.where("parts > 1"))
-            .join(cells, "cell", "left")
+        seats, tasks = self._seats(cells)
+        full = f"size(neighbours) >= least(capacity, links + {self.descent.neighbours})"
+        needs = self.graph.selectExpr("id", "capacity", f"if({full}, element_at(cosines, -1), -2D) AS bar")
+        # A vector travels once to a task, however many of that task's tiles it is in.
+        wanted, states = seats.select("task", "id").distinct(), needs.join(self.nodes.hint("merge"), "id")
+        members = salted_join(wanted, states, ["id"], "inner", tasks)
+        proposals = apply_per_task_to_both(seats, members, "task", tasks, self.lists.propose, _LISTS)
+
+        offered = self.graph.select(proposals.columns).union(proposals)
+        merged = map_groups(offered, self.lists.merge, f"{_LISTS}, improved boolean, gained_link boolean")
+        self.graph = store(merged).coalesce(self.tasks)
+        self.planted_recall = self.audit.planted_recall(self.graph.where(~self.is_crowded))
+
+    def _seats(self, cells: DataFrame) -> tuple[DataFrame, int]:
+        """The `task`, `tile` and `side` of every `id` in the cells, and the number of tasks."""
+        cut = Lookup.of(cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL_PART).alias("parts")).where("parts > 1"))
+        seats = (
+            cut.join(cells, "cell", "left")
             .fillna(1, ["parts"])
             .selectExpr("cell", "id", "pmod(xxhash64(id), parts) AS own", "explode(sequence(0L, parts - 1)) AS met")
             .withColumn("tile", F.xxhash64("cell", F.least("own", "met"), F.greatest("own", "met")))
-            .selectExpr("tile", "int(sign(own - met)) AS side", "id")
         )
-        full = f"size(neighbours) >= least(capacity, links + {self.descent.neighbours})"
-        needs = self.graph.selectExpr("id", "capacity", f"if({full}, element_at(cosines, -1), -2D) AS bar")
-        states = Lookup.of(needs.join(self.nodes.hint("merge"), "id"))
-        tiles = states.join(members, "id").select("tile", "side", "id", "capacity", "bar", "vector")
-        partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        proposals = map_groups(tiles, self.lists.propose, _LISTS, partitions)
-        known = self.graph.select(proposals.columns)
-        merged = map_groups(known.union(proposals), self.lists.merge, f"{_LISTS}, changed boolean")
-        self.graph = store(merged).coalesce(self.tasks)
+        values = seats.count() * (self.width + self.descent.neighbours)
+        tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(values / VALUES_PER_TASK))
+        task, side = f"int(pmod(tile, {tasks})) AS task", "int(sign(own - met)) AS side"
+        return seats.selectExpr(task, "tile", side, "id"), tasks
 
     def refine(self) -> None:
-        """Join neighbours of neighbours until no node that still lists all its links gains one."""
-        nodes = self.graph.where(~self.is_crowded)
-        while nodes.count():
-            self.compare(self.neighbour_cells(nodes))
-            nodes = self.graph.where(F.col("changed") & ~self.is_crowded)
+        """Join neighbours of neighbours for every list that has improved, also if only below the threshold.
 
-    def edges(self) -> DataFrame:
-        """The listed links as a stored table of `id` > `other`."""
-        listed = self.graph.selectExpr("id", "explode(slice(neighbours, 1, links)) AS other")
-        pairs = listed.selectExpr("greatest(id, other) AS id", "least(id, other) AS other")
-        return store(pairs.distinct()).coalesce(self.tasks)
-
-    def audit(self, counts: DataFrame) -> float | None:
-        """The mean share of a linked probe's true links that have been counted; None if no node has a link.
-
-        Crowded probes are averaged apart and the lower mean counts, so a dense group cannot hide missed pairs.
+        Once all planted links are found, or a round finds few of them, just the nodes that gained a link go on.
         """
-        shares, linked = Counter(), Counter()
-        start, size = 0, self.descent.audit_probes
-        while start < self.count and linked[False] < self.descent.audit_links:
-            place = F.pmod(F.xxhash64(F.lit(self.descent.seed), "id"), F.lit(self.count))
-            for crowded, share, probes in self._probe(counts, place.between(start, start + size - 1)):
-                shares[crowded] += share
-                linked[crowded] += probes
-            start, size = start + size, max(size, min(PROBE_GROWTH * size, VALUES_PER_TASK // self.width))
-        return min((shares[crowded] / linked[crowded] for crowded in linked), default=None)
-
-    def _probe(self, counts: DataFrame, is_probe: Column) -> list[Row]:
-        """For the linked probes that are crowded and those that are not, the sum of their recalls and their number."""
-        probes, width, threshold = self.nodes.where(is_probe).toArrow(), self.width, self.descent.threshold
-        if not len(probes):
-            return []
-        matrix = unit_matrix(probes["vector"].combine_chunks(), width)
-        shared = self.nodes.sparkSession.sparkContext.broadcast((probes["id"].to_numpy(), matrix))
-
-        def count(vectors: pa.Array) -> tuple:
-            ids, units = shared.value
-            strips = np.array_split(unit_matrix(vectors, width), len(vectors) * len(ids) // VALUES_PER_TASK + 1)
-            close = sum(np.count_nonzero(strip @ units.T >= threshold, axis=0) for strip in strips)
-            return ids[close > 0], close[close > 0]
-
-        close = map_batches(self.nodes.select("vector"), count, "id bigint, close bigint")
-        found = counts.selectExpr("node AS id", "linked_nodes AS found").where(is_probe)
-        kinds = self.graph.where(is_probe).select("id", self.is_crowded.alias("crowded"))
-        facts = close.unionByName(found, allowMissingColumns=True).unionByName(kinds, allowMissingColumns=True)
-        # Every probe is close to itself.
-        totals = "sum(close) - 1 AS links", "nvl(sum(found), 0) AS found", "any(crowded) AS crowded"
-        linked = facts.groupBy("id").agg(*map(F.expr, totals)).where("links > 0")
-        recalls = linked.groupBy("crowded").agg(F.expr("sum(least(found / links, 1))"), F.count("*")).collect()
-        shared.unpersist()
-        return recalls
+        is_exploring = not self.steps or self.planted_recall < self.descent.target_recall
+        while True:
+            nodes = self.graph.where(F.col("improved" if is_exploring else "gained_link") & ~self.is_crowded)
+            if not (active := nodes.count()):
+                return
+            before = self.planted_recall
+            self.compare(self.neighbour_cells(nodes))
+            log.info("Joining %d lists takes the planted recall from %.4f to %.4f", active, before, self.planted_recall)
+            worthwhile = before + self.descent.least_gain * (1 - before)
+            is_exploring &= worthwhile <= self.planted_recall < self.descent.target_recall
+
+    def result(self) -> ThresholdGraph:
+        """The links found so far, without those of the decoys."""
+        lists = self.graph.where(~self.audit.is_decoy("id"))
+        listed = lists.selectExpr("id", "explode(slice(neighbours, 1, links)) AS other")
+        pairs = listed.where(~self.audit.is_decoy("other")).selectExpr("greatest(id, other)", "least(id, other)")
+        edges = store(pairs.toDF("id", "other").distinct()).coalesce(self.tasks)
+        components, crowded = connected_components(edges), Lookup.of(lists.where(self.is_crowded).select("id"))
+        counts = Lookup.of(count_links(self.given, edges, crowded, components, self.descent.threshold))
+        recall = min(self.planted_recall, self.audit.true_recall(counts.table, crowded.table))
+        return ThresholdGraph(edges, components, counts, recall)
 
 
 @dataclass(frozen=True)
 class _Lists:
-    """The work on neighbour lists that runs inside tasks."""
+    """The work on neighbour lists that runs inside tasks. A proposal is a list whose number of links is null."""
 
     descent: Descent
     width: int
-
-    def propose(self, *columns: pa.Array) -> tuple:
-        """For each member of a tile, the others that its list should hear of, and the room that it needs."""
-        tiles, sides, ids, capacities, bars = (column.to_numpy() for column in columns[:-1])
-        units = unit_matrix(columns[-1], self.width)
-        found = []
-        for start, end in pairwise(run_bounds(tiles)):
-            rows = start + np.unique(ids[start:end], return_index=True)[1]
-            cosines = units[rows] @ units[rows].T
+    decoys: range
+
+    def propose(self, seats: pa.Table, members: pa.Table) -> pa.Table:
+        """For each member of a task's tiles, the others that its list should hear of, and the room that it needs."""
+        members = members.sort_by("id")
+        ids, capacities, bars = (members[name].to_numpy() for name in ("id", "capacity", "bar"))
+        units = unit_matrix(members["vector"].combine_chunks(), self.width)
+        seated, sides = ids.searchsorted(seats["id"].to_numpy()), seats["side"].to_numpy().astype(np.int8)
+        is_real, found = (ids < self.decoys.start) | (ids >= self.decoys.stop), []
+        for places in _equal_tiles(seats["tile"].to_numpy(), seated):
+            rows, side = seated[places], sides[places]
+            cosines = units[rows] @ np.ascontiguousarray(units[rows].mT)
             # Two members of the same part of a cut cell meet in that part's own tile.
-            cosines[np.outer(sides[rows], sides[rows]) > 0] = -np.inf
-            np.fill_diagonal(cosines, -np.inf)
-            wanted, needed = self._choose(cosines, capacities[rows], bars[rows])
-            found.append((rows, needed, wanted.sum(axis=1), ids[rows][wanted.nonzero()[1]], cosines[wanted]))
-        rows, needed, counts, neighbours, cosines = map(np.concatenate, zip(*found))
-        has_news = (counts > 0) | (needed > capacities[rows])
-        rows, needed, counts = rows[has_news], needed[has_news], counts[has_news]
-        return ids[rows], needed, np.zeros_like(counts), to_lists(neighbours, counts), to_lists(cosines, counts)
-
-    def _choose(self, cosines: np.ndarray, capacities: np.ndarray, bars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All links and the few nearest others that beat a list's `bar`; for crowded nodes, just a spanning forest."""
-        wanted = cosines >= self.descent.threshold
-        needed = _enlarged(capacities, wanted.sum(axis=1))
-        crowded = np.flatnonzero(needed > self.descent.most_room)
-        parents = _spanning_forest(wanted[np.ix_(crowded, crowded)])
-
-        onward, few = np.where(wanted, -np.inf, cosines), min(self.descent.neighbours, len(cosines))
-        members, nearest = np.arange(len(cosines))[:, None], np.argpartition(onward, -few)[:, -few:]
-        wanted[members, nearest] |= onward[members, nearest] > bars[:, None]
-        wanted[crowded] = False
-        wanted[crowded[parents >= 0], crowded[parents[parents >= 0]]] = True
+            cosines[(side[..., np.newaxis] * side[:, np.newaxis] > 0) | np.eye(rows.shape[1], dtype=bool)] = -np.inf
+            wanted, needed = self._choose(cosines, capacities[rows], bars[rows], is_real[rows])
+            tile, member, other = np.unravel_index(np.flatnonzero(wanted), wanted.shape)
+            found.append((rows, needed, rows[tile, member], ids[rows[tile, other]], cosines[tile, member, other]))
+
+        rows, needed, *entries = (np.concatenate(parts, axis=None) for parts in zip(*found))
+        room = capacities.copy()
+        np.maximum.at(room, rows, needed)
+        room, _, *lists, improved, _ = self._cut(room, *entries, np.ones(len(entries[0]), bool))
+        columns = [ids, room, pa.nulls(len(ids), pa.int32()), *lists]
+        proposals = pa.table(columns, names=["id", "capacity", "links", "neighbours", "cosines"])
+        return proposals.filter(improved | (room > capacities))
+
+    def _choose(self, cosines: np.ndarray, capacities: np.ndarray, bars: np.ndarray, is_real: np.ndarray) -> tuple:
+        """All links and the few nearest others that beat a list's `bar`; for crowded nodes, just a spanning forest.
+
+        That forest leads through no decoy, since it must hold together without them.
+        """
+        linked = cosines >= self.descent.threshold
+        needed = _enlarged(capacities, linked.sum(axis=2))
+        onward, few = np.where(linked, -np.inf, cosines), min(self.descent.neighbours, cosines.shape[2])
+        nearest, wanted = np.argpartition(onward, -few)[..., -few:], np.zeros_like(linked)
+        np.put_along_axis(wanted, nearest, np.take_along_axis(onward, nearest, 2) > bars[..., np.newaxis], 2)
+        wanted |= linked
+
+        is_crowded = needed > self.descent.most_room
+        wanted[is_crowded] = False
+        for tile in np.flatnonzero(is_crowded.sum(axis=1) > 1):
+            crowded = np.flatnonzero(is_crowded[tile] & is_real[tile])
+            parents = _spanning_forest(linked[tile][np.ix_(crowded, crowded)])
+            wanted[tile, crowded[parents >= 0], crowded[parents[parents >= 0]]] = True
         return wanted, needed
 
     def merge(self, ids: pa.Array, capacities: pa.Array, known_links: pa.Array, *lists: pa.Array) -> tuple:
         """One list per node from its present list and all proposals, enlarged if it is saturated."""
         bounds = run_bounds(ids.to_numpy())
         (neighbours, lengths), (cosines, _) = map(from_lists, lists)
-        nodes, count = np.repeat(owners(np.diff(bounds)), lengths), len(bounds) - 1
-
-        order = np.lexsort((neighbours, nodes))
+        nodes = np.repeat(owners(np.diff(bounds)), lengths)
+        is_new = np.repeat(known_links.is_null().to_numpy(zero_copy_only=False), lengths)
+        room = np.maximum.reduceat(capacities, bounds[:-1])
+        return ids.take(bounds[:-1]), *self._cut(room, nodes, neighbours, cosines, is_new)
+
+    def _cut(
+        self, room: np.ndarray, nodes: np.ndarray, neighbours: np.ndarray, cosines: np.ndarray, is_new: np.ndarray
+    ) -> tuple:
+        """Each node's capacity, links, list and cosines from its entries, and whether it gained any and any link."""
+        is_link, order = cosines >= self.descent.threshold, np.lexsort((is_new, neighbours, nodes))
         order = order[run_bounds(nodes[order], neighbours[order])[:-1]]
         order = order[np.lexsort((-cosines[order], nodes[order]))]
-        offered = np.bincount(nodes[order], minlength=count)
-        links = np.bincount(nodes[order[cosines[order] >= self.descent.threshold]], minlength=count)
+        offered, links = (np.bincount(nodes[own], minlength=len(room)) for own in (order, order[is_link[order]]))
 
-        capacity = _enlarged(np.maximum.reduceat(capacities, bounds[:-1]), links)
+        capacity = _enlarged(room, links)
         sizes = np.minimum(self._room(capacity, links), offered)
         kept = order[ranges(0, offered) < np.repeat(sizes, offered)]
-        lists = to_lists(neighbours[kept], sizes), to_lists(cosines[kept], sizes)
-        changed = links > np.maximum.reduceat(known_links, bounds[:-1])
-        return ids.take(bounds[:-1]), capacity, links, *lists, changed
+        lists, news = (to_lists(neighbours[kept], sizes), to_lists(cosines[kept], sizes)), kept[is_new[kept]]
+        gains = (np.bincount(nodes[own], minlength=len(room)) > 0 for own in (news, news[is_link[news]]))
+        return capacity, links, *lists, *gains
 
     def _room(self, capacity: np.ndarray, links: np.ndarray) -> np.ndarray:
         return np.minimum(capacity, links + self.descent.neighbours)
 
 
+def _equal_tiles(tiles: np.ndarray, ids: np.ndarray) -> Iterator[np.ndarray]:
+    """Some tiles of one size at a time, each as a row of the positions of its distinct members."""
+    order = np.lexsort((ids, tiles))
+    members = order[run_bounds(tiles[order], ids[order])[:-1]]
+    bounds = run_bounds(tiles[members])
+    for size in np.unique(np.diff(bounds)):
+        rows = members[bounds[:-1][np.diff(bounds) == size, np.newaxis] + np.arange(size)]
+        yield from np.array_split(rows, min(len(rows), rows.size * size // _COSINES_AT_ONCE + 1))
+
+
 def _enlarged(capacity: np.ndarray, links: np.ndarray) -> np.ndarray:
     return np.where(links >= capacity, LIST_GROWTH * links, capacity)
 

@@ -6,6 +6,7 @@ import pytest
 from fitwright.llm import nn_descent
 from fitwright.llm.embedding_duplicates import embedding_duplicate_groups
 from fitwright.llm.nn_descent import Descent, threshold_graph
+from fitwright.llm.stored import store
 from fitwright.sources.tables import small_table
 from tests.helpers import rows
 from tests.llm.plain import components
@@ -64,10 +65,23 @@ def test_a_third_of_all_vectors_in_one_group_is_counted_without_listing_its_link
     assert graph.edges.count() < sum(row[1] for row in expected) / 20
 
 
+def planted_pairs(count, pairs, cosine):
+    """Unrelated vectors, of which the first few have a partner at this cosine at the end."""
+    random = np.random.default_rng(count)
+    frames = np.linalg.qr(random.standard_normal((pairs, 64, 2)))[0]
+    partners = frames @ [cosine, math.sqrt(1 - cosine**2)]
+    return np.vstack([frames[..., 0], random.standard_normal((count - 2 * pairs, 64)), partners])
+
+
+def search_of(spark, matrix, descent=Descent()):
+    nodes = small_table(spark, enumerate(matrix), "id bigint, vector array<double>").selectExpr("*", "1L AS copies")
+    return nn_descent._Search(store(nodes), descent)
+
+
 def test_joins_through_neighbours_make_up_for_poor_seeds_and_the_audit_is_true(spark):
     random = np.random.default_rng(15)
     matrix = random.standard_normal((1500, 4)) @ np.linalg.qr(random.standard_normal((24, 4)))[0].T
-    descent = Descent(seed_cell=32, target_recall=0.7, audit_probes=1500, attempts=1)
+    descent = Descent(seed_cell=32, seed_recall=0.7, target_recall=0.7, audit_probes=1500, attempts=1)
     found = np.array(rows(embedding_duplicate_groups(small_table(spark, enumerate(matrix), SCHEMA), descent)))
     true_links = np.array(brute_force(matrix))[:, 1]
     recall = found[:, 1].sum() / true_links.sum()
@@ -75,36 +89,42 @@ def test_joins_through_neighbours_make_up_for_poor_seeds_and_the_audit_is_true(s
     assert found[0, 4] == pytest.approx(recall, abs=0.01)
 
 
-def hide_from_first_attempt(monkeypatch, condition):
-    cells = nn_descent._Search.hyperplane_cells
+def test_with_the_usual_settings_the_descent_finds_the_pairs_that_the_seeds_miss(spark):
+    search = search_of(spark, planted_pairs(4000, 500, 0.951))
+    search.compare(search.hyperplane_cells(0))
+    seeded = search.result()
+    search.refine()
+    refined = search.result()
+    assert seeded.edges.count() < 480 and seeded.recall == pytest.approx(seeded.edges.count() / 500, abs=0.06)
+    assert set(rows(refined.edges)) <= {(3500 + n, n) for n in range(500)}
+    assert refined.edges.count() >= 495 and refined.recall == 1
 
-    def fewer_cells(search, attempt):
-        return cells(search, attempt).where(f"{attempt} > 0 OR NOT ({condition})")
 
-    monkeypatch.setattr(nn_descent._Search, "hyperplane_cells", fewer_cells)
-
-
-def test_a_dense_group_does_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
+def test_a_dense_group_does_not_hide_missed_pairs_from_the_audit(spark):
     random = np.random.default_rng(23)
     pairs = np.repeat(random.standard_normal((20, 32)), 2, axis=0) + random.normal(0, 0.01, (40, 32))
     matrix = np.vstack([pairs, 1 + random.normal(0, 0.05, (300, 32)), random.standard_normal((560, 32))])
-    hide_from_first_attempt(monkeypatch, "id < 30")
-    found = embedding_duplicate_groups(small_table(spark, enumerate(matrix), SCHEMA), Descent(attempts=1))
-    assert found.first().audited_recall == 0.25
+    search = search_of(spark, matrix, Descent(audit_probes=900))
+    search.compare(search.nodes.where("id >= 30").selectExpr("0L AS cell", "id"))
+    assert search.result().recall == 0.25
+
 
+def test_a_few_probes_measure_recall_where_links_are_rare_and_a_poor_search_ends_exactly(spark, monkeypatch, caplog):
+    def one_cell_each(search, attempt):
+        assert len(search.audit.probes) == 16
+        return search.nodes.selectExpr("id AS cell", "id")
 
-def test_probes_are_drawn_until_a_rare_missed_pair_is_seen_and_searched_for_again(spark, monkeypatch):
-    matrix = np.random.default_rng(24).standard_normal((600, 32))
-    matrix[1] = matrix[0] + 0.01
-    hide_from_first_attempt(monkeypatch, "id < 2")
-    found = embedding_duplicate_groups(small_table(spark, enumerate(matrix), SCHEMA), Descent(audit_probes=16))
+    monkeypatch.setattr(nn_descent._Search, "hyperplane_cells", one_cell_each)
+    monkeypatch.setattr(nn_descent, "CELL_PART", 200)
+    matrix, descent = planted_pairs(600, 1, 0.96), Descent(audit_probes=16, attempts=2)
+    found = embedding_duplicate_groups(small_table(spark, enumerate(matrix), SCHEMA), descent)
     assert rows(found) == [(*row, 1.0) for row in brute_force(matrix)]
+    assert "all nodes are compared" in caplog.text
 
 
-def test_a_table_without_links_has_no_recall(spark):
+def test_a_table_without_links_has_a_recall_and_no_trace_of_the_decoys(spark):
     found = embedding_duplicate_groups(small_table(spark, enumerate(np.eye(4)), SCHEMA))
-    assert rows(found) == [(n, 0, n, True, None) for n in range(4)]
-    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert rows(found) == [(n, 0, n, True, 1.0) for n in range(4)]
 
 
 def test_unusable_extreme_short_and_repeated_rows(spark):
