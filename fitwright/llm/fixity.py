@@ -1,9 +1,10 @@
 """Fixity audits of WARC replicas with Merkle trees.
 
 A leaf hashes one record's place and bytes, and one more leaf per file hashes whatever follows its last
-record. Inner nodes hash ordered ranges of offsets up to one node per file, and groups of files up to one
-root per replica. Equal roots prove equal replicas. Otherwise only the branches that differ are followed,
-so beyond hashing, which each site can do for itself, what is exchanged grows with the damage alone.
+record. That is all of a file which the index does not know. Inner nodes hash ordered ranges of offsets up to
+one node per file, with its name, and groups of files up to one root per replica. Equal roots prove that the
+replicas have the same files with the same bytes. Otherwise only the branches that differ are followed, so
+beyond hashing, which each site can do for itself, what is exchanged grows with the damage alone.
 """
 
 import hashlib
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 
 from fitwright.llm.batches import BATCH_BYTES, map_groups
 from fitwright.llm.stored import Lookup, store
-from fitwright.llm.warc import locate
+from fitwright.llm.warc import list_files, locate
+from fitwright.sources.files import qualified_uri
 from fitwright.sources.parameters import load_parameters, save_parameters
 from fitwright.sources.tables import small_table
 
@@ -68,18 +70,23 @@ class MerkleTree:
     def of(cls, index: DataFrame, folder: str, fan_out: int = 32) -> Self:
         """Hash the replica in `folder` along an index of `file`, `ordinal`, `offset` and `length`.
 
-        Missing and shortened files are hashed as they are found, and files outside the index are not read.
-        Index rows with a null in those columns are ignored, and repeated ones count once.
+        Missing and shortened files are hashed as they are found, and every file outside the index is hashed
+        whole. Index rows with a null in those columns are ignored, and repeated ones count once. Records of
+        any length are read in pieces. A folder that does not exist raises FileNotFoundError.
         """
+        uri = qualified_uri(index.sparkSession, folder)
+        listed = small_table(index.sparkSession, zip(list_files(uri)), "file string")
         records = index.selectExpr("file", "ordinal AS position", "offset AS start", "offset + length AS end").dropna()
-        tails = store(records.groupBy("file").agg(F.max(F.col("position") + 1).alias("position"), F.max("end")))
-        shape = Shape.of(*tails.selectExpr("count(*)", "nvl(max(position), 0) + 1").first(), fan_out)
+        ends = records.selectExpr("file", "position + 1 AS position", "end").union(listed.selectExpr("*", "0L", "0L"))
+        tails = store(ends.groupBy("file").agg(F.max("position").alias("position"), F.max("end")))
+        # The shape follows from the index alone, so that all replicas have the same.
+        shape = Shape.of(*tails.selectExpr("count_if(position > 0)", "nvl(max(position), 0) + 1").first(), fan_out)
 
         ranges = records.union(tails.withColumn("end", F.lit(None)))
         stretches = ranges.select(F.xxhash64("file", F.expr(f"start DIV {STRETCH_BYTES}")).alias("stretch"), "*")
         schema = "file string, position bigint, start bigint, end bigint, found bigint, digest string"
         partitions = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        levels = [store(map_groups(stretches, partial(_hash_leaves, folder), schema, partitions))]
+        levels = [store(map_groups(stretches, partial(_hash_leaves, uri), schema, partitions))]
 
         children = F.array_join(F.sort_array(F.collect_list(F.struct(*_ADDRESS, "digest"))).digest, "")
         covered = F.concat_ws(":", F.col("parent_file"), F.min("start"), F.max("end"), children)
@@ -91,14 +98,15 @@ class MerkleTree:
         return cls(shape, levels)
 
     def root(self) -> str | None:
-        """The digest of the whole replica; None for an empty index."""
+        """The digest of the whole replica; None without any record or file."""
         return next((node.digest for node in self.levels[-1].collect()), None)
 
     def differences(self, replica: Self) -> DataFrame:
         """Where a replica departs from this trusted tree: `file`, `ordinal`, `offset`, `length` and `problem`.
 
         A record is `missing` with its file, `truncated`, or `altered`. Bytes behind a file's last record
-        are `appended`, and have the ordinal after it. Both trees must come from the same index.
+        are `appended`, and have the ordinal after it. A file outside the index counts as one record, and
+        is `unexpected` if only the replica has it. Both trees must come from the same index.
         """
         if replica.shape != self.shape:
             raise ValueError("Trees of different shapes cannot be compared.")
@@ -107,9 +115,12 @@ class MerkleTree:
             if not (suspects := Lookup.of(differing.select(_ADDRESS))):
                 return small_table(differing.sparkSession, [], _PROBLEMS)
             differing = _differing(self._children(level, suspects), replica._children(level, suspects))
-        problem = """CASE WHEN theirs.found IS NULL THEN 'missing' WHEN ours.end IS NULL THEN 'appended'
+        problem = """CASE WHEN ours.found IS NULL THEN 'unexpected' WHEN theirs.found IS NULL THEN 'missing'
+                          WHEN ours.end IS NULL AND ours.found = 0 THEN 'appended'
                           WHEN theirs.found < ours.found THEN 'truncated' ELSE 'altered' END AS problem"""
-        place = "position AS ordinal", "ours.start AS offset", "nvl(ours.end - ours.start, theirs.found) AS length"
+        # The empty tail of a missing file needs no row of its own, unless that is all there was.
+        length = "coalesce(ours.end - ours.start, nullif(ours.found, 0), theirs.found, if(position = 0, 0, NULL))"
+        place = "position AS ordinal", "nvl(ours.start, 0) AS offset", f"{length} AS length"
         return differing.selectExpr("file", *place, problem).where("length IS NOT NULL")
 
     def _children(self, level: int, parents: Lookup) -> DataFrame:
@@ -130,14 +141,14 @@ class MerkleTree:
 
 
 def _differing(ours: DataFrame, theirs: DataFrame) -> DataFrame:
-    """The nodes at the same address, as structs `ours` and `theirs`, whose digests differ."""
+    """The nodes at the same address, as structs `ours` and `theirs`, whose digests differ or of which one is absent."""
     ours, theirs = (nodes.select(*_ADDRESS, F.struct("*")) for nodes in (ours, theirs))
-    pairs = ours.toDF(*_ADDRESS, "ours").join(theirs.toDF(*_ADDRESS, "theirs").hint("merge"), _ADDRESS)
-    return pairs.where("ours.digest != theirs.digest")
+    pairs = ours.toDF(*_ADDRESS, "ours").join(theirs.toDF(*_ADDRESS, "theirs").hint("merge"), _ADDRESS, "full")
+    return pairs.where("ours.digest IS DISTINCT FROM theirs.digest")
 
 
-def _hash_leaves(folder: str, stretches: pa.Array, *columns: pa.Array) -> list:
-    system, path = locate(folder)
+def _hash_leaves(uri: str, stretches: pa.Array, *columns: pa.Array) -> list:
+    system, path = locate(uri)
     ranges = sorted(set(zip(*(column.to_pylist() for column in columns))), key=lambda row: row[:2])
     files = groupby(ranges, lambda row: row[0])
     return list(zip(*(leaf for name, own in files for leaf in _hash_file(system, f"{path}/{name}", own))))

@@ -1,43 +1,55 @@
-"""Writing and reading WARC 1.1 files (ISO 28500), with each record compressed as its own gzip member.
+"""Writing and reading WARC 1.1 files (ISO 28500). Each record is written as its own gzip member.
 
-Tasks stream the files through Arrow's file systems, so a folder may be local, or on HDFS, S3 or GCS.
+Tasks stream the files through Arrow's file systems, so a folder may be local, or on HDFS, S3 or GCS. A path
+without a scheme means what it means to Spark: a folder on the cluster's default file system.
 Both directions give an index of the records' offsets, which is what a fixity audit starts from.
 """
 
 import base64
 import hashlib
+import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
-from itertools import chain, groupby
-from typing import BinaryIO
+from itertools import chain, takewhile
 from urllib.parse import quote
 
 from pyarrow.fs import FileSelector, FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fitwright.llm.arrays import bounds_of
 from fitwright.llm.batches import BATCH_BYTES, Batches, Columns, map_partitions
 from fitwright.llm.stored import store
+from fitwright.sources.files import qualified_uri
 from fitwright.sources.tables import small_table
 
-SUFFIX = ".warc.gz"
+SUFFIX, PLAIN_SUFFIX = ".warc.gz", ".warc"
 INDEX = "file string, ordinal bigint, offset bigint, length bigint, page_id bigint"
 
 _GZIP = 31
 _READ_BYTES = 2**16
+_HEAD_BYTES = 256
 _BLANK_LINE = b"\r\n\r\n"
 _URL_MARKS = "!#$%&'()*+,/:;=?@[]"
 
 
-def locate(folder: str) -> tuple[FileSystem, str]:
-    """The file system of an absolute path or URI, and the path within it."""
-    system, path = FileSystem.from_uri(folder)
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a URI as `qualified_uri` gives it, and the path within it."""
+    system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
     return system, path.rstrip("/")
 
 
+def list_files(uri: str) -> list[str]:
+    """The paths of all files under a folder, relative to it. Raises FileNotFoundError if there is no such folder."""
+    system, path = locate(uri)
+    listing = system.get_file_info(FileSelector(path, recursive=True))
+    return sorted(file.path.removeprefix(f"{path}/") for file in listing if file.is_file)
+
+
 def format_record(page_id: int | None, url: str | None, html: bytes | None, captured: datetime) -> bytes:
     """A `resource` record. Characters that a URI may not hold are percent-encoded, line breaks among them."""
     body = html or b""
@@ -59,23 +71,32 @@ def format_record(page_id: int | None, url: str | None, html: bytes | None, capt
 def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     """The header fields by lower-cased name, and the block. Raises ValueError for a malformed record."""
     head, _, rest = record.partition(_BLANK_LINE)
+    fields, length = _parse_head(head)
+    if rest[length:] != _BLANK_LINE:
+        raise ValueError("Not a whole WARC record.")
+    return fields, rest[:length]
+
+
+def _parse_head(head: bytes) -> tuple[dict[str, str], int]:
     version, *lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
     fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     length = int(fields.get("content-length", -1))
-    if not version.startswith("WARC/") or length < 0 or rest[length:] != _BLANK_LINE:
-        raise ValueError("Not a whole WARC record.")
-    return fields, rest[:length]
+    if not version.startswith("WARC/") or length < 0:
+        raise ValueError("Not the head of a WARC record.")
+    return fields, length
 
 
 def write_warc(pages: DataFrame, folder: str, captured: datetime, file_bytes: int = 2**30, level: int = 1) -> DataFrame:
     """Archive `page_id`, `url` and `html` in a new folder, and return the stored index of the records.
 
     Every row becomes a record, repeats too. A null column leaves out its header field and is read back
-    as null, and an empty table writes nothing. A file is closed once it has `file_bytes`. It gets its
-    name only when it is complete, so a task that runs again just puts its files in place once more.
+    as null, and an empty table leaves the folder empty. A file is closed once it has `file_bytes`. It gets
+    its name only when it is complete, so a task that runs again just puts its files in place once more.
     """
-    system, path = locate(folder)
-    if system.get_file_info(FileSelector(path, allow_not_found=True)):
+    uri = qualified_uri(pages.sparkSession, folder)
+    system, path = locate(uri)
+    system.create_dir(path)
+    if list_files(uri):
         raise FileExistsError(f"{folder} already holds files.")
 
     def write(batches: Batches) -> Iterator[Columns]:
@@ -83,16 +104,15 @@ def write_warc(pages: DataFrame, folder: str, captured: datetime, file_bytes: in
         members = ((row[0], zlib.compress(format_record(*row, captured), level, _GZIP)) for row in rows)
         for number, first in enumerate(members):
             name = f"part-{TaskContext.get().partitionId():05d}-{number:04d}{SUFFIX}"
-            page_ids, lengths = _write_file(folder, name, chain([first], members), file_bytes)
+            page_ids, lengths = _write_file(uri, name, chain([first], members), file_bytes)
             yield [name] * len(lengths), range(len(lengths)), bounds_of(lengths)[:-1], lengths, page_ids
 
     return store(map_partitions(pages.selectExpr("bigint(page_id)", "url", "binary(html)"), write, INDEX))
 
 
-def _write_file(folder: str, name: str, members: Iterator[tuple[int, bytes]], file_bytes: int) -> tuple[list, list]:
+def _write_file(uri: str, name: str, members: Iterator[tuple[int, bytes]], file_bytes: int) -> tuple[list, list]:
     """Take members until the file is full, and return their page ids and lengths."""
-    system, path = locate(folder)
-    system.create_dir(path)
+    system, path = locate(uri)
     draft, page_ids, lengths = f"{path}/.{name}.{TaskContext.get().taskAttemptId()}.open", [], []
     with system.open_output_stream(draft, compression=None, buffer_size=BATCH_BYTES) as stream:
         for page_id, member in members:
@@ -105,38 +125,73 @@ def _write_file(folder: str, name: str, members: Iterator[tuple[int, bytes]], fi
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a folder's files: the columns of the index, `warc_type`, `url` and `body`.
+    """The records of all `.warc.gz` and `.warc` files under a folder: the index, `warc_type`, `url` and `body`.
 
-    Files of any size and origin are streamed. A damaged record fails the job with its file and offset.
+    Files of any size and origin are streamed, one to a task. A damaged record fails the job with its file and
+    offset. A folder without such files gives no rows, and one that does not exist raises FileNotFoundError.
     """
+    return _scan(spark, folder, f"{INDEX}, warc_type string, url string, body binary")
 
-    def read(batches: Batches) -> Iterator[Columns]:
-        system, path = locate(folder)
-        for name in (name for batch in batches for name in batch["file"].to_pylist()):
-            with system.open_input_stream(f"{path}/{name}", compression=None) as stream:
-                for _, records in groupby(_records(name, stream), lambda record: 4 * record[2] // BATCH_BYTES):
-                    yield list(zip(*records))
 
-    system, path = locate(folder)
-    listing = system.get_file_info(FileSelector(path, allow_not_found=True))
-    names = sorted([file.base_name] for file in listing if file.base_name.endswith(SUFFIX))
-    files = small_table(spark, names, "file string").repartition(max(len(names), 1))
-    return map_partitions(files, read, f"{INDEX}, warc_type string, url string, body binary")
+def index_warc(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored index of the records that `read_warc` finds. Each is parsed, but no body leaves its task."""
+    return store(_scan(spark, folder, INDEX))
+
 
+def _scan(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    uri, width = qualified_uri(spark, folder), len(StructType.fromDDL(schema))
 
-def _records(name: str, stream: BinaryIO) -> Iterator[tuple]:
-    ordinal, offset, ahead = 0, 0, b""
-    while ahead := ahead or stream.read(_READ_BYTES):
-        inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+    def read(batches: Batches) -> Iterator[Columns]:
+        system, path = locate(uri)
+        for name in (name for batch in batches for name in batch["file"].to_pylist()):
+            with io.BufferedReader(system.open_input_stream(f"{path}/{name}", compression=None), _READ_BYTES) as stream:
+                for records in _portions(_records(name, stream)):
+                    yield list(zip(*records))[:width]
+
+    names = [[name] for name in list_files(uri) if name.endswith((SUFFIX, PLAIN_SUFFIX))]
+    return map_partitions(small_table(spark, names, "file string").repartition(max(len(names), 1)), read, schema)
+
+
+def _portions(records: Iterator[tuple]) -> Iterator[list[tuple]]:
+    """The records in lists whose bodies fill about one batch, however well they were compressed."""
+    portion, size = [], 0
+    for record in records:
+        portion.append(record)
+        size += _HEAD_BYTES + len(record[-1] or b"")
+        if size >= BATCH_BYTES:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
+def _records(name: str, stream: io.BufferedReader) -> Iterator[tuple]:
+    ordinal, offset = 0, 0
+    while stream.peek(1):
         try:
-            while ahead and not inflater.eof:
-                parts.append(inflater.decompress(ahead))
-                length += len(ahead) - len(inflater.unused_data)
-                ahead = inflater.unused_data or stream.read(_READ_BYTES)
-            fields, block = parse_record(b"".join(parts) if inflater.eof else b"")
+            record, length = _next_member(stream) if name.endswith(SUFFIX) else _next_plain(stream)
+            fields, block = parse_record(record)
+            page_id = int(fields["warc-page-id"]) if "warc-page-id" in fields else None
         except (ValueError, zlib.error) as error:
             raise ValueError(f"{name} is damaged in the record at byte {offset}.") from error
-        page_id = int(fields["warc-page-id"]) if "warc-page-id" in fields else None
         body = block if block or "content-type" in fields else None
         yield name, ordinal, offset, length, page_id, fields.get("warc-type"), fields.get("warc-target-uri"), body
         ordinal, offset = ordinal + 1, offset + length
+
+
+def _next_member(stream: io.BufferedReader) -> tuple[bytes, int]:
+    """The content of the next gzip member, and how many bytes of the file it takes."""
+    inflater, parts, length = zlib.decompressobj(_GZIP), [], 0
+    while not inflater.eof:
+        if not (ahead := stream.peek(1)):
+            raise ValueError("The file ends inside a gzip member.")
+        parts.append(inflater.decompress(ahead))
+        length += len(stream.read(len(ahead) - len(inflater.unused_data)))
+    return b"".join(parts), length
+
+
+def _next_plain(stream: io.BufferedReader) -> tuple[bytes, int]:
+    """The next uncompressed record, whose head says where it ends, and its length."""
+    head = b"".join(takewhile(bytes.strip, stream)).removesuffix(b"\r\n")
+    record = head + _BLANK_LINE + stream.read(_parse_head(head)[1] + len(_BLANK_LINE))
+    return record, len(record)

@@ -1,4 +1,5 @@
 import gzip
+import random
 import shutil
 from collections import Counter
 from datetime import UTC, datetime
@@ -7,7 +8,8 @@ import pytest
 
 from fitwright.llm import fixity
 from fitwright.llm.fixity import MerkleTree
-from fitwright.llm.warc import parse_record, read_warc, write_warc
+from fitwright.llm.queries import replica_audit
+from fitwright.llm.warc import format_record, index_warc, parse_record, read_warc, write_warc
 from fitwright.sources.tables import small_table
 from tests.helpers import rows
 
@@ -54,6 +56,65 @@ def test_a_file_from_another_writer_is_read_until_it_is_damaged(spark, tmp_path)
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_plain_files_in_any_subfolder_are_read_until_they_are_damaged(spark, tmp_path):
+    bodies, folder = [b"one\r\n\r\nWARC/1.1\r\n", b"", b"long " * 100_000], tmp_path / "an archive é"
+    records = [format_record(number, None, body, CAPTURED) for number, body in enumerate(bodies)]
+    (folder / "2024").mkdir(parents=True)
+    (folder / "2024/a.warc").write_bytes(b"".join(records))
+    (folder / "notes.txt").write_text("no archive")
+    found = rows(read_warc(spark, str(folder)).select("file", "page_id", "length", "body"))
+    assert found == [("2024/a.warc", number, len(records[number]), body) for number, body in enumerate(bodies)]
+    (folder / "2024/a.warc").write_bytes(records[0] + records[2][:-1])
+    with pytest.raises(Exception, match=f"a.warc is damaged in the record at byte {len(records[0])}"):
+        index_warc(spark, str(folder))
+
+
+def test_a_mistyped_folder_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_warc(spark, str(tmp_path / "mistyped"))
+    with pytest.raises(FileNotFoundError):
+        MerkleTree.of(index_warc(spark, str(tmp_path)), str(tmp_path / "mistyped"))
+
+
+def test_the_audit_of_a_foreign_archive_equals_a_comparison_byte_by_byte(spark, tmp_path):
+    draw, expected = random.Random(3), [(None, "new/extra.warc", 0, 0, 5, "unexpected")]
+    files = {"new/extra.warc": (None, b"extra"), "same.cdx": (b"ab", b"ab"), "other.cdx": (b"ab", b"ac")}
+    files["lost.txt"] = b"", None
+    expected += [(None, "other.cdx", 0, 0, 2, "altered"), (None, "lost.txt", 0, 0, 0, "missing")]
+    for number in range(40):
+        name, pack = draw.choice([(f"{number}.warc", bytes), (f"{number}.warc.gz", gzip.compress)])
+        records = [pack(format_record(n, None, draw.randbytes(50), CAPTURED)) for n in range(draw.randrange(1, 50))]
+        sound = b"".join(records)
+        copy = bytearray(draw.choice([sound, sound, sound + b"\r\n", sound[: draw.randrange(len(sound))]]))
+        for place in draw.sample(range(len(copy)), min(len(copy), draw.choice([0, 0, 1, 5]))):
+            copy[place] ^= 1 << draw.randrange(8)
+        files[name], offset = (sound, None if number % 13 == 0 else copy), 0
+        for ordinal, record in enumerate(records):
+            found = copy[offset : offset + len(record)]
+            status = "intact" if found == record else "truncated" if len(found) < len(record) else "altered"
+            expected.append((ordinal, name, ordinal, offset, len(record), "missing" if number % 13 == 0 else status))
+            offset += len(record)
+        if len(files[name][1] or b"") > offset:
+            expected.append((None, name, len(records), offset, 2, "appended"))
+
+    for name, versions in files.items():
+        for side, content in zip(("primary", "mirror"), versions):
+            (tmp_path / side / name).parent.mkdir(parents=True, exist_ok=True)
+            if content is not None:
+                (tmp_path / side / name).write_bytes(content)
+    assert Counter(rows(replica_audit(spark, str(tmp_path / "primary"), str(tmp_path / "mirror")))) == Counter(expected)
+    assert len({row[-1] for row in expected}) == 6
+
+
+def test_an_added_file_changes_the_root_even_if_it_is_empty(spark, tmp_path):
+    index = archive(spark, tmp_path, 3, file_bytes=10**6)
+    sealed = MerkleTree.of(index, str(tmp_path))
+    (tmp_path / "added.warc.gz").touch()
+    grown = MerkleTree.of(index, str(tmp_path))
+    assert sealed.root() != grown.root()
+    assert rows(sealed.differences(grown)) == [("added.warc.gz", 0, 0, 0, "unexpected")]
+
+
 def test_a_saved_tree_locates_every_kind_of_damage(spark, as_if_large, tmp_path):
     primary, mirror = tmp_path / "primary", tmp_path / "mirror"
     index = archive(spark, primary, 120, file_bytes=5000)
