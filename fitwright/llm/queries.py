@@ -1,4 +1,4 @@
-"""Each operator applied with production settings to a whole table. A query takes `(spark, data_dir)`.
+"""Each operator applied with production settings to a whole table. Most queries take just `(spark, data_dir)`.
 
 Where plain SQL can state a query's result, that DuckDB statement lies here in a file of the same name.
 """
@@ -13,6 +13,7 @@ from fitwright.llm.decontamination import find_contamination
 from fitwright.llm.divergence import Audit, source_divergence
 from fitwright.llm.embedding_duplicates import embedding_duplicate_groups
 from fitwright.llm.environment import corpus_job
+from fitwright.llm.fixity import MerkleTree
 from fitwright.llm.language import LanguageModel
 from fitwright.llm.mixing import cyclic_weights, plan_mix
 from fitwright.llm.near_duplicates import Similarity, near_duplicate_groups
@@ -22,8 +23,10 @@ from fitwright.llm.pieces import encode_and_verify
 from fitwright.llm.product_codes import ProductQuantizer
 from fitwright.llm.repeated_passages import remove_repeated_passages
 from fitwright.llm.stored import Lookup, store
+from fitwright.llm.token_counts import ByteBpe, apply_edits, count_tokens
 from fitwright.llm.top_k import top_k_inner_products
 from fitwright.llm.vectors import quantized
+from fitwright.llm.warc import index_warc
 from fitwright.llm.words import single_spaced
 from fitwright.sources.tables import load_table
 
@@ -87,12 +90,33 @@ def piece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None
     return encode_and_verify(docs, PieceModel.load(model_path)).drop("text")
 
 
+@corpus_job
+def token_counts_after_edits(
+    spark: SparkSession, data_dir: str, edits: DataFrame, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Per document: the tokens of its text, those after its `edits`, and how much was encoded again."""
+    tokenizer = ByteBpe(spark, tokenizer_path)
+    counted = count_tokens(load_table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
+    return apply_edits(counted.withColumn("before", F.col("n_tokens")), edits, tokenizer).selectExpr(
+        "doc_id", "before AS n_tokens", "n_tokens AS n_tokens_edited", "n_edits", "reencoded_chars"
+    )
+
+
 @corpus_job
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings whose cosine is 0.95 or more."""
     return embedding_duplicate_groups(load_table(spark, data_dir, "embeddings"), Descent(threshold=0.95))
 
 
+@corpus_job
+def replica_audit(spark: SparkSession, primary: str, replica: str) -> DataFrame:
+    """The `status` in a replica of every record that is read from a WARC archive, and of all that the replica adds."""
+    index = index_warc(spark, primary)
+    problems = MerkleTree.of(index, primary).differences(MerkleTree.of(index, replica))
+    records = index.join(problems, ["file", "ordinal", "offset", "length"], "full")
+    return records.selectExpr("page_id", "file", "ordinal", "offset", "length", "nvl(problem, 'intact') AS status")
+
+
 @corpus_job
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word window of the benchmark, and a digest of those items."""

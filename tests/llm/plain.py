@@ -3,13 +3,15 @@
 import math
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from fitwright.llm.cross_entropy import NgramSettings
 from fitwright.sources.tables import small_table
 
 # Texts without words, and texts whose odd spaces do not separate words.
@@ -38,6 +40,33 @@ def components(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int
     return {number: min(group) for number, group in groups.items()}
 
 
+def plain_losses(texts: Sequence[str | None], is_target: Callable[[int], bool], settings: NgramSettings) -> list:
+    """Each text's position, tokens, losses under both n-gram models, and their difference."""
+    split = [words_of((text or "").encode().lower().decode()) for text in texts]
+    seen = Counter(word for words in split for word in words)
+    vocabulary = {word for word, times in seen.items() if times >= settings.min_count}
+
+    def events(words):
+        tokens = [" "] * (settings.order - 1) + [word if word in vocabulary else "" for word in words] + [" "]
+        return [tuple(tokens[at : at + settings.order]) for at in range(len(words) + bool(words))]
+
+    def losses(learns):
+        ends = [event[at:] for n, words in enumerate(split) if learns(n) for event in events(words) for at in steps]
+        counts, histories = Counter(ends), Counter(gram[:-1] for gram in ends)
+        for own, words in ((learns(n), words) for n, words in enumerate(split)):
+            bits = []
+            for event in events(words):
+                p = (counts[event[-1:]] - own + 1) / (histories[()] - own + len(vocabulary) + 2)
+                for gram in (event[at:] for at in steps[1:]):
+                    p = (counts[gram] - own + settings.prior * p) / (histories[gram[:-1]] - own + settings.prior)
+                bits.append(-math.log2(p))
+            yield sum(bits) / len(bits) if bits else None
+
+    steps = range(settings.order - 1, -1, -1)
+    both = enumerate(zip(split, losses(is_target), losses(lambda n: True)))
+    return [(n, len(events(words)), a, b, a and a - b) for n, (words, a, b) in both]
+
+
 def product_quantize(vectors: Sequence[Sequence[float]], parts: int, entries: int, rounds: int, scale: int) -> tuple:
     """The codebooks, and each vector's code and error."""
 

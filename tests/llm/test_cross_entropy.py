@@ -1,6 +1,5 @@
 import math
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,33 +7,7 @@ from pyspark.sql import functions as F
 from fitwright.llm.cross_entropy import NgramSettings, cross_entropy_difference
 from fitwright.sources.tables import small_table
 from tests.helpers import rows
-from tests.llm.plain import ODD_TEXTS, documents, made_up_words, words_of
-
-
-def brute_force(texts, is_target, settings):
-    split = [words_of((text or "").encode().lower().decode()) for text in texts]
-    seen = Counter(word for words in split for word in words)
-    vocabulary = {word for word, times in seen.items() if times >= settings.min_count}
-
-    def events(words):
-        tokens = [" "] * (settings.order - 1) + [word if word in vocabulary else "" for word in words] + [" "]
-        return [tuple(tokens[at : at + settings.order]) for at in range(len(words) + bool(words))]
-
-    def losses(learns):
-        ends = [event[at:] for n, words in enumerate(split) if learns(n) for event in events(words) for at in steps]
-        counts, histories = Counter(ends), Counter(gram[:-1] for gram in ends)
-        for own, words in ((learns(n), words) for n, words in enumerate(split)):
-            bits = []
-            for event in events(words):
-                p = (counts[event[-1:]] - own + 1) / (histories[()] - own + len(vocabulary) + 2)
-                for gram in (event[at:] for at in steps[1:]):
-                    p = (counts[gram] - own + settings.prior * p) / (histories[gram[:-1]] - own + settings.prior)
-                bits.append(-math.log2(p))
-            yield sum(bits) / len(bits) if bits else None
-
-    steps = range(settings.order - 1, -1, -1)
-    both = enumerate(zip(split, losses(is_target), losses(lambda n: True)))
-    return [(n, len(events(words)), a, b, a and a - b) for n, (words, a, b) in both]
+from tests.llm.plain import ODD_TEXTS, documents, made_up_words, plain_losses
 
 
 @pytest.mark.parametrize(
@@ -45,7 +18,7 @@ def test_losses_equal_those_of_plain_counters(spark, as_if_large, settings):
     texts = [" ".join(made_up_words(draw, draw.randrange(80), draw.choice([4, 30, 900]))) for _ in range(60)]
     texts += [*ODD_TEXTS, texts[0].upper(), "w1 w2 " * 20_000]
     found = rows(cross_entropy_difference(documents(spark, texts), F.col("doc_id") % 3 == 0, settings))
-    assert found == [pytest.approx(row) for row in brute_force(texts, lambda n: n % 3 == 0, settings)]
+    assert found == [pytest.approx(row) for row in plain_losses(texts, lambda n: n % 3 == 0, settings)]
 
 
 def test_millions_of_words_that_each_occur_twice_all_stay_in_the_vocabulary(spark):

@@ -2,14 +2,19 @@
 
 import hashlib
 import os
+import re
+import zlib
 
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from fitwright.llm import queries
+from fitwright.llm.cross_entropy import NgramSettings
+from fitwright.sources.tables import load_table, small_table
 from tests.helpers import assert_same_table, by_key, read_table
-from tests.llm.plain import product_quantize, run_sql, words_of
+from tests.llm.plain import plain_losses, product_quantize, run_sql, words_of
 
 STATED = [
     queries.near_duplicate_documents,
@@ -33,8 +38,20 @@ def test_held_out_languages_are_recognised(spark, data_dir):
     assert (judged.lang_pred == judged.lang).mean() > 0.95
 
 
-def test_documents_labelled_poor_score_worse_than_unlabelled_ones(spark, data_dir):
-    found = by_key(queries.likeness_to_good_documents(spark, data_dir), "doc_id").join(read_table(data_dir, "labels"))
+def test_held_out_labels_change_no_prediction(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.001")
+    docs = read_table(folder, "documents")
+    docs.loc[[zlib.crc32(b"%d" % doc_id) % 5 == 0 for doc_id in docs.index], ["lang", "source"]] = "xx"
+    docs.reset_index().to_parquet(tmp_path / "documents.parquet")
+    changed, usual = (by_key(queries.document_languages(spark, own), "doc_id") for own in (str(tmp_path), folder))
+    assert changed.equals(usual) and usual.held_out.equals(docs.lang == "xx")
+
+
+def test_bigram_scores_equal_plain_counters_and_are_worse_for_poor_documents(spark, data_dir):
+    found = by_key(queries.likeness_by_word_pairs(spark, data_dir), "doc_id").join(read_table(data_dir, "labels"))
+    texts, is_good = read_table(data_dir, "documents").text.fillna(""), found.eval("quality == 1 and toxic == 0")
+    expected = plain_losses(texts.tolist(), is_good.tolist().__getitem__, NgramSettings())
+    np.testing.assert_allclose(found.iloc[:, :4], np.array(expected, float)[:, 1:], rtol=1e-9, atol=1e-9)
     assert found.index.equals(read_table(data_dir, "documents").index)
     poor, unlabelled = found.score[found.quality == 0].dropna(), found.score[found.quality.isna()].dropna()
     assert np.greater.outer(poor.to_numpy(), unlabelled.to_numpy()).mean() > 0.7
@@ -48,6 +65,34 @@ def test_the_mix_meets_its_targets(spark, data_dir):
     np.testing.assert_allclose(sources.taken, sources.target, rtol=0.03)
 
 
+def test_the_mix_takes_the_documents_that_a_plain_pareto_ranking_takes(spark, any_data_dir):
+    mix = by_key(queries.source_mix(spark, any_data_dir), "doc_id")
+    hashed = load_table(spark, any_data_dir, "documents").selectExpr("doc_id", "xxhash64(0, doc_id, text) AS hash")
+    mix["uniform"] = ((by_key(hashed, "doc_id").hash.to_numpy().view(np.uint64) >> 12) + 0.5) / 2**52
+    for _, own in mix.groupby("source", dropna=False):
+        certain, rest = divmod(own.target.iloc[0] / own["size"].sum(), 1)
+        worded, drawn, owed = own[own["size"] > 0], [], 0
+        for _, alike in worded.groupby(-np.floor(4 * np.log2(worded["size"]))):
+            words, mean_draw = alike["size"].sum(), np.average(alike["size"], weights=alike["size"])
+            quota = int(np.clip(np.floor((owed + rest * words) / mean_draw + 0.5), 0, len(alike)))
+            owed += rest * words - (words if quota == len(alike) else quota * mean_draw)
+            inclusion = quota * alike["size"] / words
+            drawn += [*(alike.uniform / (1 - alike.uniform) / (inclusion / (1 - inclusion))).nsmallest(quota).index]
+        assert own.copies.tolist() == (certain + own.index.isin(drawn)).tolist()
+    assert mix.copies.nunique() == 3
+
+
+def test_token_counts_equal_a_recount_before_and_after_the_given_edits(spark, any_data_dir):
+    texts = read_table(any_data_dir, "documents").text.fillna("")
+    log = [(doc_id, *number.span(), "[n]") for doc_id, text in texts.items() for number in re.finditer("[0-9]+", text)]
+    edits = small_table(spark, log, "doc_id bigint, start int, end int, replacement string")
+    found = by_key(queries.token_counts_after_edits(spark, any_data_dir, edits), "doc_id")
+    other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for counts, own in (found.n_tokens, texts), (found.n_tokens_edited, texts.str.replace("[0-9]+", "[n]", regex=True)):
+        assert counts.tolist() == list(map(len, other.encode_batch(own.tolist(), add_special_tokens=False)))
+    assert found.n_edits.sum() == len(log) > 0
+
+
 def test_all_documents_get_the_librarys_pieces_and_come_back(spark, data_dir):
     texts = read_table(data_dir, "documents").text.dropna()
     library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
