@@ -5,7 +5,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fitwright.functions.columns import as_column, quoted
@@ -88,7 +88,25 @@ def apply_per_task(
     The groups are dealt out evenly. Hashing would leave cores idle, and adaptive execution would
     merge the groups into one task because they hold few bytes.
     """
+    return _dealt(df, group, n_groups).applyInArrow(task, schema)
+
+
+def apply_per_task_to_both(
+    first: DataFrame,
+    second: DataFrame,
+    group: str,
+    n_groups: int,
+    task: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Like `apply_per_task`, for work that takes each group's rows of two tables."""
+    # The columns are named anew, because Spark cannot tell apart those that both sides have from one table.
+    ours, theirs = (_dealt(df.toDF(*df.columns), group, n_groups) for df in (first, second))
+    return ours.cogroup(theirs).applyInArrow(lambda left, right: task(left, right), schema)
+
+
+def _dealt(df: DataFrame, group: str, n_groups: int) -> GroupedData:
     spark = df.sparkSession
     usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(n_groups, max(usual, 4 * spark.sparkContext.defaultParallelism))
-    return df.repartitionById(tasks, group).groupBy(group).applyInArrow(task, schema)
+    return df.repartitionById(tasks, group).groupBy(group)

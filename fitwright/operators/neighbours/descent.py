@@ -14,10 +14,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.operators.blocks import Batches, vectors_to_matrix
+from fitwright.operators.frames import apply_per_task_to_both
 from fitwright.operators.joins import join_by_size, measure_bytes, salted_join
 from fitwright.sources.scratch import checkpoint
 
@@ -31,7 +32,9 @@ _VALUES_AT_ONCE = 2**17
 
 def merged(lists: DataFrame, width: int) -> DataFrame:
     """One list of the `width` nearest per point. An entry is new unless some list has it as an old one."""
-    together = lists.repartition(_partitions(lists), "point_id").sortWithinPartitions("point_id")
+    # The number of partitions is fixed, since Spark would merge them by their bytes and not by their work.
+    partitions = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    together = lists.repartition(partitions, "point_id").sortWithinPartitions("point_id")
     return together.mapInArrow(partial(_merge_sorted, width), LISTS)
 
 
@@ -42,8 +45,7 @@ def descend(lists: DataFrame, points: DataFrame, dimensions: int, width: int) ->
     places = points.select("point_id", "point").join(radii.hint("merge"), "point_id")
     # A point travels once to a task, however many of that task's circles it is in.
     needed = salted_join(members.select("task", "point_id").distinct(), places, ["point_id"], "inner", tasks)
-    met = _by_task(members).cogroup(_by_task(needed))
-    offers = met.applyInArrow(lambda own_members, own_places: _offers(width, own_members, own_places), LISTS)
+    offers = apply_per_task_to_both(members, needed, "task", tasks, partial(_offers, width), LISTS)
     known = lists.withColumn("is_new", F.array_repeat(F.lit(False), F.size("neighbours")))
     return checkpoint(merged(known.union(offers), width))
 
@@ -65,7 +67,7 @@ def circles(lists: DataFrame, dimensions: int, width: int) -> tuple[DataFrame, i
         .withColumn("lane", F.explode(F.expr(own_lanes)))
         .withColumn("circle", F.xxhash64("via", "lane"))
     )
-    return members.selectExpr(f"pmod(circle, {tasks}) AS task", "circle", "point_id", "is_new"), tasks
+    return members.selectExpr(f"int(pmod(circle, {tasks})) AS task", "circle", "point_id", "is_new"), tasks
 
 
 def as_lists(owners: np.ndarray, *entries: np.ndarray) -> pa.RecordBatch:
@@ -76,16 +78,6 @@ def as_lists(owners: np.ndarray, *entries: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(columns, names=["point_id", "neighbours", "distances", "is_new"])
 
 
-def _partitions(df: DataFrame) -> int:
-    """Given as a fixed number, since Spark would merge the partitions by their bytes and not by their work."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _by_task(df: DataFrame) -> GroupedData:
-    """The columns are named anew, because Spark cannot tell apart those that both sides have from one table."""
-    return df.toDF(*df.columns).repartition(_partitions(df), "task").groupBy("task")
-
-
 def _offers(width: int, members: pa.Table, places: pa.Table) -> pa.Table:
     """For each point, the nearest of those that it meets in a task's circles and that lie within its radius."""
     places = places.sort_by("point_id")
