@@ -24,6 +24,8 @@ TILE_SETS = 2048
 TILE_SHINGLES = 2**19
 
 _COLUMNS_AT_ONCE = 2048
+# Finding out which buckets overlap takes about as long as this many full tiles.
+_TILES_WORTH_SAVING = 8
 # Sending a set to a tile costs about as much as comparing it with 32 others there.
 _WORK = "double(count(*)) * (count_if(asks) + 32)"
 
@@ -34,7 +36,8 @@ def spanning_links(members: DataFrame, sets: DataFrame, ratio: tuple[int, int])
     `members` is a stored table of `bucket`, `id`, `size`, `component` and `asks`, and `sets` has the `shingles` of
     each `id`. Two sets are similar if their intersection is at least the fraction `ratio` of their union.
     """
-    groups = store(_fewest_groups(members))
+    work = members.groupBy("bucket").agg(F.expr(f"{_WORK} AS work")).agg(F.sum("work")).first()[0] or 0
+    groups = store(_fewest_groups(members)) if work > _TILES_WORTH_SAVING * TILE_SETS**2 else members
     load = f"greatest(size / {TILE_SHINGLES}, 1 / {TILE_SETS})"
     sides = f"ceil(sum(if(asks, {load}, 0))) AS rows", f"ceil(sum({load})) AS columns"
     placed = Lookup.of(groups.groupBy("bucket").agg(*map(F.expr, sides)).where("rows > 0")).join(groups, "bucket")

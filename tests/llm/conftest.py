@@ -2,7 +2,7 @@
 
 import pytest
 
-from fitwright.llm import batches, cross_entropy, fixity, link_counts, nn_descent, piece_lanes, stored, top_k
+from fitwright.llm import batches, cross_entropy, fixity, link_counts, nn_descent, piece_lanes, set_tiles, stored, top_k
 from fitwright.operators import joins
 
 
@@ -18,4 +18,5 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch, many_slices: None) -> None:
     monkeypatch.setattr(top_k, "VALUES_PER_BLOCK", 1000)
     monkeypatch.setattr(nn_descent, "CELL_PART", 64)
     monkeypatch.setattr(link_counts, "TILE_SIDE", 64)
+    monkeypatch.setattr(set_tiles, "TILE_SETS", 16)
     monkeypatch.setattr(fixity, "STRETCH_BYTES", 2000)
