@@ -15,3 +15,5 @@ def test_the_examples_run(spark, data_root, tmp_path):
         exec(example, names)
     assert names["prepared"].count() > 0
     assert names["repriced"].where("price < 500").isEmpty()
+    assert names["doubtful"].agg({"renewal": "min"}).first()[0] == 2
+    assert names["voted"].where("n_neighbours >= 19").count() > 0
