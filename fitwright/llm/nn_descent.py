@@ -28,7 +28,6 @@ from fitwright.llm.stored import Lookup, store
 from fitwright.llm.vectors import unit_matrix
 from fitwright.operators.blocks import matrix_to_vectors
 from fitwright.operators.frames import apply_per_task_to_both
-from fitwright.operators.joins import salted_join
 
 # A larger cell is cut into parts of about this size, and every two parts are compared on their own.
 CELL_PART = 1024
@@ -157,8 +156,9 @@ class _Search:
         full = f"size(neighbours) >= least(capacity, links + {self.descent.neighbours})"
         needs = self.graph.selectExpr("id", "capacity", f"if({full}, element_at(cosines, -1), -2D) AS bar")
         # A vector travels once to a task, however many of that task's tiles it is in.
-        wanted, states = seats.select("task", "id").distinct(), needs.join(self.nodes.hint("merge"), "id")
-        members = salted_join(wanted, states, ["id"], "inner", tasks)
+        wanted = seats.groupBy("id").agg(F.collect_set("task").alias("task"))
+        states = wanted.join(needs.hint("merge"), "id").join(self.nodes.hint("merge"), "id")
+        members = states.withColumn("task", F.explode("task"))
         proposals = apply_per_task_to_both(seats, members, "task", tasks, self.lists.propose, _LISTS)
 
         offered = self.graph.select(proposals.columns).union(proposals)
@@ -168,14 +168,15 @@ class _Search:
 
     def _seats(self, cells: DataFrame) -> tuple[DataFrame, int]:
         """The `task`, `tile` and `side` of every `id` in the cells, and the number of tasks."""
-        cut = Lookup.of(cells.groupBy("cell").agg(F.ceil(F.count("*") / CELL_PART).alias("parts")).where("parts > 1"))
-        seats = (
-            cut.join(cells, "cell", "left")
-            .fillna(1, ["parts"])
-            .selectExpr("cell", "id", "pmod(xxhash64(id), parts) AS own", "explode(sequence(0L, parts - 1)) AS met")
-            .withColumn("tile", F.xxhash64("cell", F.least("own", "met"), F.greatest("own", "met")))
-        )
-        values = seats.count() * (self.width + self.descent.neighbours)
+        sizes = cells.groupBy("cell").count().withColumn("parts", F.ceil(F.col("count") / CELL_PART))
+        n_seats, most_parts = sizes.selectExpr("nvl(sum(count * parts), 0)", "nvl(max(parts), 1)").first()
+        if most_parts > 1:
+            cells = Lookup.of(sizes.where("parts > 1").drop("count")).join(cells, "cell", "left").fillna(1, ["parts"])
+        else:
+            cells = cells.selectExpr("*", "1L AS parts")
+        seats = cells.selectExpr("*", "pmod(xxhash64(id), parts) AS own", "explode(sequence(0L, parts - 1)) AS met")
+        seats = seats.withColumn("tile", F.xxhash64("cell", F.least("own", "met"), F.greatest("own", "met")))
+        values = n_seats * (self.width + self.descent.neighbours)
         tasks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(values / VALUES_PER_TASK))
         task, side = f"int(pmod(tile, {tasks})) AS task", "int(sign(own - met)) AS side"
         return seats.selectExpr(task, "tile", side, "id"), tasks
@@ -183,18 +184,21 @@ class _Search:
     def refine(self) -> None:
         """Join neighbours of neighbours for every list that has improved, also if only below the threshold.
 
-        Once all planted links are found, or a round finds few of them, just the nodes that gained a link go on.
+        A round that finds few of the missing links ends the attempt. Once the planted links are found, just those
+        nodes go on that gained a link and have another one to introduce it to, which completes the groups.
         """
-        is_exploring = not self.steps or self.planted_recall < self.descent.target_recall
+        target = self.descent.target_recall
         while True:
-            nodes = self.graph.where(F.col("improved" if is_exploring else "gained_link") & ~self.is_crowded)
+            before, going_on = self.planted_recall, "improved"
+            if self.steps and before >= target:
+                going_on = "gained_link AND links > 1"
+            nodes = self.graph.where(going_on).where(~self.is_crowded)
             if not (active := nodes.count()):
                 return
-            before = self.planted_recall
             self.compare(self.neighbour_cells(nodes))
             log.info("Joining %d lists takes the planted recall from %.4f to %.4f", active, before, self.planted_recall)
-            worthwhile = before + self.descent.least_gain * (1 - before)
-            is_exploring &= worthwhile <= self.planted_recall < self.descent.target_recall
+            if self.planted_recall < min(target, before + self.descent.least_gain * (1 - before)):
+                return
 
     def result(self) -> ThresholdGraph:
         """The links found so far, without those of the decoys."""
