@@ -3,7 +3,7 @@
 The rest of the library does not depend on this subpackage. Conventions that all its operators share:
 
 - A word is a run of characters other than space, tab, line feed, vertical tab, form feed and
-  carriage return. A null text has no words.
+  carriage return, unless an operator says otherwise. A null text has no words.
 - Ids are integers, and rows with the same id are taken to be repeats of one row.
 - Operators that add columns replace input columns of those names and pass all others on.
 - Intermediate tables go to `spark.checkpoint.dir`, so losing an executor loses no result.
