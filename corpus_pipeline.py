@@ -56,7 +56,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample and repeat documents, at most twice, until the sources share 150% of the words by their weights.
 
-    Null is a source of its own, and a repeated document keeps its id.
+    Null is a source of its own, a very long text is taken whole or not at all, and a repeated document keeps its id.
     """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), volume=1.5, max_epochs=2)
 
