@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fitwright.operators.blocks import Batches, vectors_to_matrix
 from fitwright.operators.frames import apply_per_task_to_both
 from fitwright.operators.joins import join_by_size, measure_bytes, salted_join
-from fitwright.sources.scratch import checkpoint
+from fitwright.sources.scratch import checkpoint, written
 
 # A list is sorted from the nearest, and holds the point itself.
 LISTS = "point_id bigint, neighbours array<bigint>, distances array<double>, is_new array<boolean>"
@@ -47,7 +47,7 @@ def descend(lists: DataFrame, points: DataFrame, dimensions: int, width: int) ->
     needed = salted_join(members.select("task", "point_id").distinct(), places, ["point_id"], "inner", tasks)
     offers = apply_per_task_to_both(members, needed, "task", tasks, partial(_offers, width), LISTS)
     known = lists.withColumn("is_new", F.array_repeat(F.lit(False), F.size("neighbours")))
-    return checkpoint(merged(known.union(offers), width))
+    return written(merged(known.union(offers), width), "neighbour-lists")
 
 
 def circles(lists: DataFrame, dimensions: int, width: int) -> tuple[DataFrame, int]:

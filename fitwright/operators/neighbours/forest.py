@@ -26,7 +26,7 @@ from fitwright.operators.blocks import Blocks, vectors_to_matrix
 from fitwright.operators.joins import attach
 from fitwright.operators.neighbours.descent import LISTS, as_lists, descend, merged
 from fitwright.operators.neighbours.search import Points, nearest_points
-from fitwright.sources.scratch import checkpoint
+from fitwright.sources.scratch import checkpoint, written
 
 TASK_POINTS = 4096
 # A cell that is cut across tasks has about this many guide points, and is halved at most this often at once.
@@ -80,7 +80,7 @@ class Forest:
         while trees < self.most_trees:
             width += self.spare
             found = self._search_trees(points, range(trees, trees + self.trees_at_once), width)
-            lists = checkpoint(merged(found.union(lists) if trees else found, width))
+            lists = written(merged(found.union(lists) if trees else found, width), "neighbour-lists")
             trees += self.trees_at_once
             recall, renewed = probes.judge(lists)
             while recall < self.recall and renewed > self.settled:

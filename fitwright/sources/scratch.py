@@ -29,3 +29,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the table once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Like `checkpoint`, for a table that a loop joins with itself. It is kept as Parquet, whose size Spark can see.
+
+    A checkpoint keeps the estimated size of its plan, and that of a join is the product of its sides'. So the number
+    would get several times as many digits with every turn, until multiplying it takes longer than the work.
+    """
+    folder = new_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -85,3 +85,7 @@ def read_samples(data_dir: str, dataset: str, width: int) -> pd.DataFrame:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -13,9 +13,10 @@ from fitwright.operators import joins
 from fitwright.operators.neighbours import cell_search, descent, forest, search
 from fitwright.operators.neighbours.cells import Cells
 from fitwright.operators.neighbours.joins import approximate_neighbours, knn_join
+from fitwright.sources.scratch import checkpoint
 from fitwright.sources.tables import small_table
 from tests import brute_force
-from tests.helpers import by_key, physical_plan, rows, table_of
+from tests.helpers import by_key, estimated_bytes, physical_plan, rows, table_of
 
 RANDOM = np.random.default_rng(3)
 LAYOUTS = {
@@ -162,6 +163,17 @@ def test_a_round_introduces_the_new_members_of_each_circle_to_all_others(spark,
         assert marks == [other not in known[owner] for other in neighbours]
 
 
+def test_the_size_that_spark_expects_of_the_lists_does_not_multiply_from_round_to_round(spark):
+    random = np.random.default_rng(10)
+    points = random.normal(size=(100, 4))
+    table = checkpoint(small_table(spark, enumerate(points), "point_id bigint, point array<double>"))
+    known = random.integers(100, size=(100, 4)).tolist()
+    lists = lists_of(spark, brute_force.distances(points, points), known, lambda owner, other: owner != other)
+    for _ in range(3):
+        lists = descent.descend(lists, table, dimensions=4, width=5)
+    assert len(str(estimated_bytes(lists))) <= 6
+
+
 def test_the_askers_of_a_hub_reach_several_tasks_and_settled_circles_rest(spark):
     lists = lists_of(spark, 1 - np.eye(2000), [{0}] * 2000, lambda owner, other: owner == 1 and other == 0)
     members = descent.circles(lists, dimensions=3, width=2)[0].toPandas()
