@@ -233,7 +233,7 @@ def ad_table_from_one_csv(
 ) -> DataFrame:
     """Turn one large CSV file of adverts into a typed, labelled modelling table without gaps.
 
-    The file is parsed once, into the table `adverts`, and in parts unless it has `line_breaks_in_text`.
+    The file is parsed once, into the table `adverts`, and in parts. Stating `line_breaks_in_text` saves a search.
     `missing_values` and `distinct_counts` say what all its columns held. The priced adverts go to `features`,
     with the dearest 15% as `high_price` and gaps filled by the reported `fill_values` of the saved `recipe`.
     """

@@ -77,7 +77,7 @@ def unrated_games_from_csv(
 ) -> DataFrame:
     """From a folder of CSV files, learn the user score of rated console games and predict it for all of them.
 
-    The files are parsed once, into the table `games`, and in parts unless they have `line_breaks_in_text`.
+    The files are parsed once, into the table `games`, and in parts. Stating `line_breaks_in_text` saves a search.
     Delivers `missing_values` and `distinct_counts` of these raw games, and the saved `recipe` and `model`.
     The `predictions` come from those saved copies alone, as they would for games that arrive later. They are
     null for a game with a level that no rated one has, and for all games if the fit is not unique.

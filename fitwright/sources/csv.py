@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitwright.operators.frames import evaluate_once, sentinels_to_null, text_columns
+from fitwright.sources.csv_pieces import cut_csv_files, ends_in_quotes
+
+# A file with line breaks in its texts is parsed by one task up to this size, and is first cut into pieces beyond it.
+WHOLE_FILE_BYTES = 256 * 2**20
 
 # One field: plain text and closed quotes in any order. Possessive, so long lines never backtrack.
 _FIELD = r'(?:[^,"]++|"[^"]*+")*+'
-# Whole fields, and then one whose quotes stay open. A quote counts only at the start of a field.
-_OPENED = r'"(?:[^"]++|"")*+'
-_ENDS_IN_QUOTES = rf'\A(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
 
 
 def tidy_name(header: str) -> str:
@@ -24,7 +25,7 @@ def tidy_name(header: str) -> str:
 def has_line_breaks_in_text(spark: SparkSession, path: str) -> bool:
     """Whether any line of some CSV files ends inside a quoted field. The files are searched in parts."""
     lines = spark.read.text(path)
-    return lines.where(lines.value.contains('"') & lines.value.rlike(_ENDS_IN_QUOTES)).count() > 0
+    return lines.where(ends_in_quotes(lines.value)).count() > 0
 
 
 def read_csv_table(
@@ -33,7 +34,7 @@ def read_csv_table(
     """Read CSV files with a header into tidily named columns. NA and blank fields are null.
 
     Types are inferred, at the cost of one more pass, unless a schema is given. Large files are read in
-    parts side by side unless some quoted text holds a line break, which leaves one task per file. A caller
+    parts side by side. If some quoted text holds a line break, `cut_csv_files` first makes those parts. A caller
     who knows whether that is so says it with `line_breaks_in_text`, and saves a pass over the lines.
     """
     table = _read_tidily(spark, path, line_breaks_in_text, schema=schema, inferSchema=schema is None)
@@ -52,6 +53,8 @@ def read_csv_as(spark: SparkSession, path: str, schema: str, line_breaks_in_text
 
 def _read_tidily(spark: SparkSession, path: str, line_breaks: bool | None, **options: str | bool | None) -> DataFrame:
     whole_files = has_line_breaks_in_text(spark, path) if line_breaks is None else line_breaks
+    if whole_files and _largest_file(spark, path) > WHOLE_FILE_BYTES:
+        path = cut_csv_files(spark, path)
     raw = spark.read.csv(path, header=True, escape='"', nullValue="NA", multiLine=whole_files, **options)
     names = [tidy_name(header) for header in raw.columns]
     if len(set(names)) < len(names):
@@ -59,6 +62,11 @@ def _read_tidily(spark: SparkSession, path: str, line_breaks: bool | None, **opt
     return raw.toDF(*names)
 
 
+def _largest_file(spark: SparkSession, path: str) -> int:
+    """The size comes from the listing, so no file is opened."""
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
+
+
 def split_csv_lines(lines: DataFrame, column: str, fields: Sequence[str]) -> DataFrame:
     """Add `well_formed` and one text column per field to a table of raw CSV lines.
 

@@ -81,7 +81,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_csv_table(spark: SparkSession, path: str, name: str, line_breaks_in_text: bool | None = None) -> DataFrame:
-    """Read the named table from CSV files with headers, in parts unless they have `line_breaks_in_text`."""
+    """Read the named table from CSV files with headers, large ones in parts. See `read_csv_table`."""
     return read_csv_as(spark, path, SCHEMAS[name], line_breaks_in_text)
 
 

@@ -26,7 +26,7 @@ def test_csv_files_get_tidy_names_inferred_types_and_nulls(spark, tmp_path):
     ]
 
 
-def test_one_file_is_read_in_many_parts_unless_a_text_has_a_line_break(spark, tmp_path, small_file_parts):
+def test_a_small_file_is_read_in_many_parts_unless_a_text_has_a_line_break(spark, tmp_path, small_file_parts):
     texts = ['Žar, "Upper"', "back\\", '"', "🏠 ", "name"] * 400
     for name, own, is_divided in (("plain.csv", texts, True), ("broken.csv", [*texts, 'a",\n7,"b'], False)):
         lines = (f'{number},"' + text.replace('"', '""') + '"\r\n' for number, text in enumerate(own))
