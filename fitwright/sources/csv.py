@@ -11,7 +11,8 @@ from fitwright.operators.frames import evaluate_once, sentinels_to_null, text_co
 from fitwright.sources.csv_pieces import cut_csv_files, ends_in_quotes
 
 # A file with line breaks in its texts is parsed by one task up to this size, and is first cut into pieces beyond it.
-WHOLE_FILE_BYTES = 256 * 2**20
+# Cutting writes the text twice, which pays only if many tasks share the work.
+WHOLE_FILE_BYTES = 2 * 2**30
 
 # One field: plain text and closed quotes in any order. Possessive, so long lines never backtrack.
 _FIELD = r'(?:[^,"]++|"[^"]*+")*+'
