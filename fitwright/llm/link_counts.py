@@ -1,12 +1,15 @@
-"""How many vectors each node of a cosine graph is linked with, without a row for every link of a dense group.
+"""Exact links, components and link counts from candidate edges, without a row for every link of a dense group.
 
-Links between ordinary nodes are counted from their edges. A crowded node has too many links to list, but
-all of them lie within its component. So it is compared with that whole component, tile by tile, and only
-the counts leave a tile.
+Doubtful candidates are measured on their full vectors, and links between ordinary nodes are counted from the
+edges that remain. A crowded node has too many links to list, but all of them lie within the reach of its
+candidates. So it is compared with that whole reach, tile by tile. Only counts leave a tile, and a bridge
+wherever a link joins two components that a refuted candidate had seemed to hold together.
 """
 
+from dataclasses import replace
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,54 +17,103 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitwright.llm.arrays import run_bounds
-from fitwright.llm.batches import map_groups
-from fitwright.llm.components import with_component
+from fitwright.llm.batches import map_batches, map_groups
+from fitwright.llm.components import connected_components, contract, with_component
 from fitwright.llm.stored import Lookup, store
 from fitwright.llm.vectors import unit_matrix
+from fitwright.operators.joins import salted_join
 
 TILE_SIDE = 1024
 
+# Partial counts for a node that is `joined` to itself, or a bridge between two components that counts nothing.
+_TALLIES = "node bigint, joined bigint, nodes bigint, vectors bigint"
 
-def count_links(nodes: DataFrame, edges: DataFrame, crowded: Lookup, components: Lookup, threshold: float) -> DataFrame:
-    """For each linked `node`, its `linked_nodes`, and the `linked_vectors` that these stand for.
 
-    `nodes` has `id`, `vector` and `copies`, and `crowded` has ids. `edges` holds each link between two
-    nodes that are not crowded once, as `id` and `other`; its further rows are ignored.
+class Links(NamedTuple):
+    """The confirmed `edges`, the `components` of all links, and the `counts` of every linked `node`.
+
+    These are its `linked_nodes`, and the `linked_vectors` that those stand for.
     """
+
+    edges: DataFrame
+    components: Lookup
+    counts: Lookup
+
+
+def confirm_links(nodes: DataFrame, candidates: DataFrame, crowded: Lookup, threshold: float) -> Links:
+    """Hold the stored `candidates`, pairs of `id` and `other` that are `sure` or not, to the threshold.
+
+    `nodes` has `id`, `vector` and `copies`, and `crowded` has ids. Each link with an end that is not crowded must
+    be a candidate, once. Two crowded nodes that are linked need only a path of candidates through crowded nodes.
+    """
+    edges, refuted = candidates.drop("sure"), _refuted(nodes, candidates.where("NOT sure"), threshold)
+    if refuted:
+        edges = refuted.join(edges, ["id", "other"], "anti", hot_keys=False)
+    components = connected_components(edges)
+    broken = crowded and refuted and Lookup.of(_on_both_ends(refuted.table, crowded, "semi"))
+
+    tallies = _tally_edges(nodes, _on_both_ends(edges, crowded, "anti") if crowded else edges)
     if crowded:
-        edges = crowded.named("other").join(crowded.join(edges, "id", "anti"), "other", "anti")
+        reach = connected_components(components.table.union(broken.table)) if broken else components
+        tallies = tallies.union(_tally_crowded(nodes, crowded, components, reach, threshold))
+    sums = F.sum("nodes").alias("linked_nodes"), F.sum("vectors").alias("linked_vectors")
+    summed = Lookup.of(tallies.groupBy("node", "joined").agg(*sums))
+    if broken:
+        bridges = summed.table.where("node != joined").select("node", "joined")
+        components = connected_components(components.table.union(bridges))
+    return Links(edges, components, replace(summed, table=summed.table.where("node = joined").drop("joined")))
+
+
+def _refuted(nodes: DataFrame, doubtful: DataFrame, threshold: float) -> Lookup | None:
+    """The pairs whose cosine in double precision is below the threshold."""
+    if not (count := doubtful.count()):
+        return None
+    for end in "id", "other":
+        doubtful = salted_join(doubtful, nodes.select("id", "vector").toDF(end, f"{end}_vector"), [end], "inner", count)
+
+    def refute(ids: pa.Array, others: pa.Array, *vectors: pa.Array) -> tuple:
+        here, there = (unit_matrix(own, max(map(_longest, vectors))) for own in vectors)
+        is_apart = pa.array(np.einsum("ij,ij->i", here, there) < threshold)
+        return ids.filter(is_apart), others.filter(is_apart)
+
+    return Lookup.of(map_batches(doubtful.drop("sure"), refute, "id bigint, other bigint"))
+
+
+def _on_both_ends(edges: DataFrame, ids: Lookup, how: str) -> DataFrame:
+    return ids.named("other").join(ids.join(edges, "id", how), "other", how)
+
+
+def _tally_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ends = edges.selectExpr("stack(2, id, other, other, id) AS (node, id)")
-    copied = Lookup.of(nodes.where("copies > 1").select("id", "copies"))
-    counts = copied.join(ends, "id", "left").selectExpr("node", "1L AS nodes", "nvl(copies, 1) AS vectors")
-    if crowded:
-        counts = counts.union(_links_of_crowded(nodes, crowded, components, threshold))
-    return counts.groupBy("node").agg(F.sum("nodes").alias("linked_nodes"), F.sum("vectors").alias("linked_vectors"))
+    weighed = Lookup.of(nodes.where("copies > 1").select("id", "copies")).join(ends, "id", "left")
+    return weighed.selectExpr("node", "node AS joined", "1L AS nodes", "nvl(copies, 1) AS vectors")
 
 
-def _links_of_crowded(nodes: DataFrame, crowded: Lookup, components: Lookup, threshold: float) -> DataFrame:
-    """Partial counts, for both of their ends, of the links that have a crowded end."""
+def _tally_crowded(nodes: DataFrame, crowded: Lookup, components: Lookup, reach: Lookup, threshold: float) -> DataFrame:
+    """The tallies, for both of their ends, of the links that have a crowded end."""
     marks = Lookup(crowded.table.withColumn("crowded", F.lit(True)), 2 * crowded.size)
     marked = marks.join(nodes, "id", "left", hot_keys=False).fillna(False, ["crowded"])
-    placed = with_component(marked, components, "id", "component")
-    grids = placed.groupBy("component").agg(
+    placed = with_component(marked, reach, "id", "reach")
+    grids = placed.groupBy("reach").agg(
         F.ceil(F.count_if("crowded") / TILE_SIDE).alias("rows"), F.ceil(F.count("*") / TILE_SIDE).alias("columns")
     )
-    members = store(Lookup.of(grids.where("rows > 0")).join(placed, "component"))
+    reached = Lookup.of(grids.where("rows > 0")).join(placed, "reach")
+    members = store(with_component(reached, components, "id", "component"))
     asking = members.where("crowded").selectExpr(
         "*", "true AS asks", "pmod(xxhash64(id), rows) AS row", "explode(sequence(0L, columns - 1)) AS column"
     )
     asked = members.selectExpr("*", "false", "explode(sequence(0L, rows - 1))", "pmod(xxhash64(id), columns)")
-    tile = F.xxhash64("component", "row", "column").alias("tile")
-    tiles = asking.union(asked).select(tile, "asks", "crowded", "id", "copies", "vector")
+    tile = F.xxhash64("reach", "row", "column").alias("tile")
+    tiles = asking.union(asked).select(tile, "asks", "crowded", "id", "component", "copies", "vector")
     partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return map_groups(tiles, partial(_count_tiles, threshold), "node bigint, nodes bigint, vectors bigint", partitions)
+    return map_groups(tiles, partial(_tally_tiles, threshold), _TALLIES, partitions)
 
 
-def _count_tiles(threshold: float, *columns: pa.Array) -> tuple:
-    tiles, asks, crowded, ids, copies = (column.to_numpy(zero_copy_only=False) for column in columns[:-1])
-    units = unit_matrix(columns[-1], columns[-1].value_lengths().to_numpy().max())
+def _tally_tiles(threshold: float, *columns: pa.Array) -> list[np.ndarray]:
+    tiles, asks, crowded, ids, components, copies = (column.to_numpy(zero_copy_only=False) for column in columns[:-1])
+    units = unit_matrix(columns[-1], _longest(columns[-1]))
     weights = np.column_stack([np.ones_like(copies), copies])
-    counts = np.zeros_like(weights)
+    counts, bridges = np.zeros_like(weights), []
     for start, end in pairwise(run_bounds(tiles)):
         rows = np.arange(start, end)
         asking, asked = rows[asks[rows]], rows[~asks[rows]]
@@ -69,5 +121,12 @@ def _count_tiles(threshold: float, *columns: pa.Array) -> tuple:
         counts[asking] = linked @ weights[asked]
         # A crowded node counts its links in the tiles where it asks.
         counts[asked] = (linked & ~crowded[asked]).T @ weights[asking]
-    found = counts[:, 0] > 0
-    return ids[found], counts[found, 0], counts[found, 1]
+        here, there = np.nonzero(linked & (components[asking, None] != components[asked]))
+        bridges.append(contract(components[asking[here]], components[asked[there]]))
+    found, (lower, upper) = counts[:, 0] > 0, contract(*np.hstack(bridges))
+    tallies = (ids[found], ids[found], *counts[found].T), (lower, upper, *np.zeros((2, len(lower)), np.int64))
+    return [np.concatenate(parts) for parts in zip(*tallies)]
+
+
+def _longest(vectors: pa.Array) -> int:
+    return vectors.value_lengths().to_numpy().max()

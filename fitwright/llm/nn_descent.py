@@ -7,6 +7,9 @@ few below it as ways onward. A list that is full of the former is enlarged. `rec
 
 A node whose list would have to grow beyond a limit is crowded. From then on it lists only enough links
 to keep its component whole, and all its links are counted exactly by `link_counts`.
+
+Nodes travel to their cells as `direction_codes`. So the links in a list are all pairs that can be over the
+threshold, and those that need not be are measured on their full vectors at the end.
 """
 
 import logging
@@ -21,8 +24,8 @@ from pyspark.sql import functions as F
 
 from fitwright.llm.arrays import from_lists, owners, ranges, run_bounds, to_lists
 from fitwright.llm.batches import map_batches, map_groups
-from fitwright.llm.components import connected_components
-from fitwright.llm.link_counts import count_links
+from fitwright.llm.direction_codes import Band, decode_directions, encode_directions
+from fitwright.llm.link_counts import confirm_links
 from fitwright.llm.recall_audit import RecallAudit
 from fitwright.llm.stored import Lookup, store
 from fitwright.llm.vectors import unit_matrix
@@ -36,7 +39,7 @@ VALUES_PER_TASK = 2**23
 LIST_GROWTH = 4
 
 _COSINES_AT_ONCE = 2**17
-_LISTS = "id bigint, capacity bigint, links int, neighbours array<bigint>, cosines array<double>"
+_LISTS = "id bigint, capacity bigint, links int, neighbours array<bigint>, cosines array<float>"
 
 log = logging.getLogger(__name__)
 
@@ -74,8 +77,8 @@ class Descent:
 class ThresholdGraph:
     """The `components` of the links found, the table of their `counts` per node, and the audited `recall`.
 
-    `edges` are links `id` > `other`: all between nodes that are not crowded, and of the rest enough to
-    span the components. `recall` is the lower of that of the planted links and that of the probes' true ones.
+    `edges` are links `id` > `other`: all between nodes that are not crowded, and a few of each crowded node's.
+    `recall` is the lower of that of the planted links and that of the probes' true ones.
     """
 
     edges: DataFrame
@@ -110,10 +113,11 @@ class _Search:
         self.given, self.descent, self.steps, self.planted_recall = nodes.coalesce(self.tasks), descent, 0, 0.0
         vectors = self.given.select("id", "vector")
         self.audit = RecallAudit(vectors, self.width, descent.threshold, descent.audit_probes, descent.seed)
-        self.nodes = vectors.union(self.audit.decoys.coalesce(1))
-        self.lists = _Lists(descent, self.width, self.audit.decoy_ids)
+        self.vectors = vectors.union(self.audit.decoys.coalesce(1))
+        self.nodes, self.band = _coded(self.vectors, self.width, descent)
+        self.lists = _Lists(descent, self.width, self.band.possible, self.audit.decoy_ids)
         self.is_crowded = F.col("capacity") > descent.most_room
-        empty = "CAST(array() AS array<bigint>) AS neighbours", "CAST(array() AS array<double>) AS cosines"
+        empty = "CAST(array() AS array<bigint>) AS neighbours", "CAST(array() AS array<float>) AS cosines"
         self.graph = self.nodes.selectExpr("id", f"{descent.neighbours}L AS capacity", "0 AS links", *empty)
 
     def hyperplane_cells(self, attempt: int) -> DataFrame:
@@ -135,7 +139,7 @@ class _Search:
             sides = (unit_matrix(vectors, width) @ planes > 0).reshape(len(ids), divisions, bits)
             return ids, matrix_to_vectors(sides @ (1 << np.arange(bits)) + (np.arange(divisions) << bits))
 
-        located = store(map_batches(self.nodes, locate, "id bigint, cells array<bigint>"))
+        located = store(map_batches(self.vectors, locate, "id bigint, cells array<bigint>"))
         return located.selectExpr("explode(cells) AS cell", "id")
 
     def neighbour_cells(self, nodes: DataFrame) -> DataFrame:
@@ -146,7 +150,8 @@ class _Search:
         self.steps += 1
         order = f"array_sort(transform(neighbours, (other, i) -> (i >= links, xxhash64({self.steps}, other), other)))"
         picked = f"greatest(2, int({self.descent.neighbours**2} / greatest(size(neighbours), 1)))"
-        chosen = store(nodes.selectExpr("id", f"slice({order}.other, 1, {picked}) AS others"))
+        others = f"if(size(neighbours) <= {picked}, neighbours, slice({order}.other, 1, {picked}))"
+        chosen = store(nodes.selectExpr("id", f"{others} AS others"))
         edges = chosen.selectExpr("id", "explode(others) AS other")
         return edges.selectExpr("stack(2, other, id, id, other) AS (cell, id)").union(chosen.select("id", "id"))
 
@@ -154,8 +159,8 @@ class _Search:
         """Propose the members of each cell to each other, and merge the proposals into the lists."""
         seats, tasks = self._seats(cells)
         full = f"size(neighbours) >= least(capacity, links + {self.descent.neighbours})"
-        needs = self.graph.selectExpr("id", "capacity", f"if({full}, element_at(cosines, -1), -2D) AS bar")
-        # A vector travels once to a task, however many of that task's tiles it is in.
+        needs = self.graph.selectExpr("id", "capacity", f"if({full}, element_at(cosines, -1), -2F) AS bar")
+        # A code travels once to a task, however many of that task's tiles it is in.
         wanted = seats.groupBy("id").agg(F.collect_set("task").alias("task"))
         states = wanted.join(needs.hint("merge"), "id").join(self.nodes.hint("merge"), "id")
         members = states.withColumn("task", F.explode("task"))
@@ -203,13 +208,25 @@ class _Search:
     def result(self) -> ThresholdGraph:
         """The links found so far, without those of the decoys."""
         lists = self.graph.where(~self.audit.is_decoy("id"))
-        listed = lists.selectExpr("id", "explode(slice(neighbours, 1, links)) AS other")
-        pairs = listed.where(~self.audit.is_decoy("other")).selectExpr("greatest(id, other)", "least(id, other)")
-        edges = store(pairs.toDF("id", "other").distinct()).coalesce(self.tasks)
-        components, crowded = connected_components(edges), Lookup.of(lists.where(self.is_crowded).select("id"))
-        counts = Lookup.of(count_links(self.given, edges, crowded, components, self.descent.threshold))
-        recall = min(self.planted_recall, self.audit.true_recall(counts.table, crowded.table))
-        return ThresholdGraph(edges, components, counts, recall)
+        listed = lists.selectExpr("id", "inline(slice(arrays_zip(neighbours, cosines), 1, links)) AS (other, cosine)")
+        pair = F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")
+        is_sure = (F.max("cosine") > self.band.sure).alias("sure")
+        candidates = store(listed.where(~self.audit.is_decoy("other")).groupBy(*pair).agg(is_sure))
+        crowded = Lookup.of(lists.where(self.is_crowded).select("id"))
+        links = confirm_links(self.given, candidates.coalesce(self.tasks), crowded, self.descent.threshold)
+        recall = min(self.planted_recall, self.audit.true_recall(links.counts.table, crowded.table))
+        return ThresholdGraph(*links, recall)
+
+
+def _coded(nodes: DataFrame, width: int, descent: Descent) -> tuple[DataFrame, Band]:
+    """A stored table of `id` and `code`, and the band that the worst of these codes leaves in doubt."""
+
+    def encode(ids: pa.Array, vectors: pa.Array) -> tuple:
+        return ids, *encode_directions(vectors, width, descent.seed)
+
+    coded = store(map_batches(nodes, encode, "id bigint, code binary, error double"))
+    [error] = coded.selectExpr("nvl(max(error), 0)").first()
+    return coded.drop("error"), Band.around(descent.threshold, error, width)
 
 
 @dataclass(frozen=True)
@@ -218,13 +235,14 @@ class _Lists:
 
     descent: Descent
     width: int
+    threshold: float
     decoys: range
 
     def propose(self, seats: pa.Table, members: pa.Table) -> pa.Table:
         """For each member of a task's tiles, the others that its list should hear of, and the room that it needs."""
         members = members.sort_by("id")
         ids, capacities, bars = (members[name].to_numpy() for name in ("id", "capacity", "bar"))
-        units = unit_matrix(members["vector"].combine_chunks(), self.width)
+        units = decode_directions(members["code"].combine_chunks(), self.width)
         seated, sides = ids.searchsorted(seats["id"].to_numpy()), seats["side"].to_numpy().astype(np.int8)
         is_real, found = (ids < self.decoys.start) | (ids >= self.decoys.stop), []
         for places in _equal_tiles(seats["tile"].to_numpy(), seated):
@@ -249,7 +267,7 @@ class _Lists:
 
         That forest leads through no decoy, since it must hold together without them.
         """
-        linked = cosines >= self.descent.threshold
+        linked = cosines >= self.threshold
         needed = _enlarged(capacities, linked.sum(axis=2))
         onward, few = np.where(linked, -np.inf, cosines), min(self.descent.neighbours, cosines.shape[2])
         nearest, wanted = np.argpartition(onward, -few)[..., -few:], np.zeros_like(linked)
@@ -277,8 +295,9 @@ class _Lists:
         self, room: np.ndarray, nodes: np.ndarray, neighbours: np.ndarray, cosines: np.ndarray, is_new: np.ndarray
     ) -> tuple:
         """Each node's capacity, links, list and cosines from its entries, and whether it gained any and any link."""
-        is_link, order = cosines >= self.descent.threshold, np.lexsort((is_new, neighbours, nodes))
-        order = order[run_bounds(nodes[order], neighbours[order])[:-1]]
+        pairs = nodes * len(nodes) + np.unique(neighbours, return_inverse=True)[1]
+        is_link, order = cosines >= self.threshold, np.argsort(2 * pairs + is_new)
+        order = order[run_bounds(pairs[order])[:-1]]
         order = order[np.lexsort((-cosines[order], nodes[order]))]
         offered, links = (np.bincount(nodes[own], minlength=len(room)) for own in (order, order[is_link[order]]))
 

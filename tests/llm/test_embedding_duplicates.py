@@ -73,6 +73,24 @@ def planted_pairs(count, pairs, cosine):
     return np.vstack([frames[..., 0], random.standard_normal((count - 2 * pairs, 64)), partners])
 
 
+def test_pairs_that_codes_cannot_tell_from_the_threshold_are_decided_on_their_vectors(spark):
+    matrix = np.vstack([planted_pairs(200, 100, 0.95 + 1e-9), planted_pairs(220, 100, 0.95 - 1e-9)])
+    found = rows(embedding_duplicate_groups(small_table(spark, enumerate(matrix), SCHEMA)))
+    assert found == [(*row, 1.0) for row in brute_force(matrix)]
+    assert [row[1] for row in found] == [1] * 200 + [0] * 220
+
+
+def test_crowds_that_all_but_touch_are_joined_only_by_a_true_link(spark):
+    apart = math.acos(0.95) + 0.0004
+    angles = np.array([*[0.0] * 100, *[apart] * 100, *[2 * apart] * 100, 0.0003, apart - 0.0003])[:, None]
+    noise = np.random.default_rng(24).normal(0, 1e-6, (302, 16))
+    matrix = np.cos(angles) * np.eye(16)[0] + np.sin(angles) * np.eye(16)[1] + noise
+    expected = brute_force(matrix)
+    assert {row[2] for row in expected} == {0, 200} and [row[1] for row in expected[300:]] == [101, 101]
+    found = embedding_duplicate_groups(small_table(spark, enumerate(matrix), SCHEMA))
+    assert rows(found) == [(*row, 1.0) for row in expected]
+
+
 def search_of(spark, matrix, descent=Descent()):
     nodes = small_table(spark, enumerate(matrix), "id bigint, vector array<double>").selectExpr("*", "1L AS copies")
     return nn_descent._Search(store(nodes), descent)
