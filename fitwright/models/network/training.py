@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.models.network.model import NETWORK_SCHEMA, Network
-from fitwright.operators.blocks import Blocks, add_each, cached_blocks, sum_in_strips
+from fitwright.operators.blocks import COLLECTED_PARTIALS, Blocks, add_each, cached_blocks, sum_in_strips
 from fitwright.operators.splits import SEED
 from fitwright.sources.snapshots import Snapshots
 from fitwright.sources.tables import small_table
@@ -25,8 +25,8 @@ from fitwright.sources.tables import small_table
 MAX_ITERATIONS = 1000
 SHARD_ROWS = 1000
 
-# Shards get a task each up to this many tasks, and beyond it a task gets at most this many shards.
-_PLENTY_OF_TASKS = 256
+# A task hands back the weights after every pass, however few rows it has. So there are no more tasks than
+# can be collected without a shuffle, until each of them has this many shards.
 _SHARDS_PER_TASK = 64
 
 _STATE_SCHEMA = f"""run int, {NETWORK_SCHEMA}, learning_rate double, momentum double,
@@ -71,11 +71,11 @@ def cached_samples(df: DataFrame, key: str, shard_rows: int = SHARD_ROWS, seed:
     """
     n = df.count()
     shards = max(math.ceil(n / shard_rows), 1)
-    partitions = max(min(shards, _PLENTY_OF_TASKS), math.ceil(shards / _SHARDS_PER_TASK))
+    partitions = max(min(shards, COLLECTED_PARTIALS), math.ceil(shards / _SHARDS_PER_TASK))
     draw = F.xxhash64(F.lit(seed), F.lit("order"), key)
     shard = F.pmod(draw, shards)
     dealt = df.repartitionById(partitions, (shard % partitions).cast("int")).sortWithinPartitions(shard, draw)
-    with cached_blocks(dealt.select(shard.alias("shard"), "inputs", "targets"), partitions) as blocks:
+    with cached_blocks(dealt.select(shard.alias("shard"), "inputs", "targets"), partitions, grouped=True) as blocks:
         yield Samples(blocks, n, seed)
 
 

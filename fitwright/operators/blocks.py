@@ -63,7 +63,7 @@ def _read_packed(batches: Batches) -> Matrices:
             yield np.frombuffer(values.as_buffer()).reshape(-1, rows).T
 
 
-def _pack(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Batches, grouped: bool) -> Iterator[pa.RecordBatch]:
     """Blocks are laid out column by column, because most passes read one feature at a time."""
 
     def block(parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -72,10 +72,12 @@ def _pack(batches: Batches) -> Iterator[pa.RecordBatch]:
 
     waiting: list[np.ndarray] = []
     for matrix in _read_rows(batches):
-        waiting.append(matrix)
         if sum(part.size for part in waiting) >= VALUES_PER_BLOCK:
-            yield block(waiting)
-            waiting = []
+            rest = np.count_nonzero(matrix[:, 0] == waiting[-1][-1, 0]) if grouped else 0
+            if rest < len(matrix):
+                yield block([*waiting, matrix[:rest]])
+                waiting, matrix = [], matrix[rest:]
+        waiting.append(matrix)
     if waiting:
         yield block(waiting)
 
@@ -140,18 +142,18 @@ def add_each(first: list[np.ndarray], second: list[np.ndarray]) -> list[np.ndarr
 
 
 @contextmanager
-def cached_blocks(df: DataFrame, partitions: int | None = None) -> Iterator[Blocks]:
+def cached_blocks(df: DataFrame, partitions: int | None = None, grouped: bool = False) -> Iterator[Blocks]:
     """Keep a table packed as matrices on the executors while many passes are made over it.
 
     Give `partitions` if the table is already partitioned as wanted. The lineage is kept, so blocks
-    on a lost executor are rebuilt.
+    on a lost executor are rebuilt. If the rows come `grouped` by their first column, no block ends inside a group.
     """
     if partitions is None:
         partitions = df.rdd.getNumPartitions()
         cores = df.sparkSession.sparkContext.defaultParallelism
         if partitions < cores:
             df, partitions = df.repartition(cores), cores
-    packed = df.mapInArrow(_pack, "rows bigint, values binary").persist()
+    packed = df.mapInArrow(lambda batches: _pack(batches, grouped), "rows bigint, values binary").persist()
     try:
         yield Blocks(packed, partitions, _read_packed)
     finally:

@@ -7,6 +7,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from fitwright.models.network.model import Network
 from fitwright.models.network.training import Run, cached_samples, train_averaged
+from fitwright.operators.blocks import COLLECTED_PARTIALS
 from fitwright.sources.tables import small_table
 from tests.helpers import table_of
 
@@ -54,6 +55,14 @@ def test_runs_without_an_error_to_reach_make_every_pass_and_do_not_affect_each_o
         assert run.errors[-1] == pytest.approx(run.network.error(np.insert(inputs, 2, 0.5, axis=1)) / 300)
 
 
+def test_hundreds_of_shards_hand_back_their_weights_without_a_shuffle(spark):
+    table = spark.range(3000).selectExpr("id", "array(id / 3000) AS inputs", "array(1D) AS targets")
+    with cached_samples(table, "id", shard_rows=10) as samples:
+        assert samples.blocks.partitions <= COLLECTED_PARTIALS
+        shards = samples.blocks.fold(lambda matrix: np.unique(matrix[:, 0]).tolist(), list.__add__)
+    assert sorted(shards) == list(range(300))
+
+
 def test_a_saved_network_is_unchanged_and_passes_nulls_through(spark, tmp_path):
     network = Network.random([2, 3, 2], "sigmoid", seed=2)
     network.save(spark, str(tmp_path / "network"))
