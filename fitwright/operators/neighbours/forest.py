@@ -6,6 +6,9 @@ tries the neighbours of their neighbours. That gives first lists, which rounds o
 the borders of cells. Recall is measured against the true neighbours of a few probes. Only if the lists
 settle short of it are they widened and more trees added, and the last resort is the exact search.
 
+A round shuffles every point dozens of times. So a table of more than `MANY_POINTS` is first searched by
+`regions`, and trees and rounds go on from those lists only if their recall falls short.
+
 No tree is ever held in one place. A cell that is too large for one task is dealt into parts, each of
 which gets the same few guide points, and so cuts its share of the cell along the same planes.
 """
@@ -25,9 +28,11 @@ from pyspark.sql import functions as F
 from fitwright.operators.blocks import Blocks, vectors_to_matrix
 from fitwright.operators.joins import attach
 from fitwright.operators.neighbours.descent import LISTS, as_lists, descend, merged
+from fitwright.operators.neighbours.regions import search_regions
 from fitwright.operators.neighbours.search import Points, nearest_points
 from fitwright.sources.scratch import checkpoint, written
 
+MANY_POINTS = 2**14
 TASK_POINTS = 4096
 # A cell that is cut across tasks has about this many guide points, and is halved at most this often at once.
 GUIDE_POINTS = 2048
@@ -77,10 +82,18 @@ class Forest:
             return Found(_exact_pairs(points, k), 1.0, 0, 0)
         probes = _Probes(points.table, self.probes, min(k, points.n_candidates))
         lists, width, trees, rounds = None, k, 0, 0
+        if points.n_candidates > MANY_POINTS:
+            # The probes both plan this search and judge it, so it aims at half of the misses that are allowed.
+            radii, aim = np.array([*probes.radii.values()]), (1 + self.recall) / 2
+            lists = written(merged(search_regions(points, k, probes.places, radii, aim), k), "neighbour-lists")
+            recall, _ = probes.judge(lists)
+            log.info("The search by regions has a recall of %.3f", recall)
+            if recall >= self.recall and lists.where(F.size("is_new") < probes.k).isEmpty():
+                return Found(_listed_pairs(lists, k), recall, trees, rounds)
         while trees < self.most_trees:
             width += self.spare
             found = self._search_trees(points, range(trees, trees + self.trees_at_once), width)
-            lists = written(merged(found.union(lists) if trees else found, width), "neighbour-lists")
+            lists = written(merged(found if lists is None else found.union(lists), width), "neighbour-lists")
             trees += self.trees_at_once
             recall, renewed = probes.judge(lists)
             while recall < self.recall and renewed > self.settled:
@@ -88,8 +101,7 @@ class Forest:
                 recall, renewed = probes.judge(lists)
                 log.info("Round %d on %d trees renews %.3f, for a recall of %.3f", rounds, trees, renewed, recall)
             if recall >= self.recall:
-                pairs = f"inline(slice(arrays_zip(distances, neighbours), 1, {k})) AS (distance, neighbour_id)"
-                return Found(lists.selectExpr("point_id", pairs), recall, trees, rounds)
+                return Found(_listed_pairs(lists, k), recall, trees, rounds)
         log.info("%d trees fall short of a recall of %.3f, so the search is finished exactly", trees, self.recall)
         return Found(_exact_pairs(points, k), 1.0, trees, rounds)
 
@@ -114,7 +126,7 @@ class _Probes:
             return _distances(places, block[_nearest(places, block, k)])
 
         nearest = Blocks(points.select("point")).fold(in_block, smallest)
-        self.k, self.dimensions = k, places.shape[1]
+        self.k, self.places, self.dimensions = k, places, places.shape[1]
         self.radii = dict(zip(probes["point_id"].to_pylist(), nearest.max(axis=1)))
 
     def judge(self, lists: DataFrame) -> tuple[float, float]:
@@ -126,6 +138,11 @@ class _Probes:
         return hits / (len(self.radii) * (self.k - 1)) if self.k > 1 else 1.0, renewed
 
 
+def _listed_pairs(lists: DataFrame, k: int) -> DataFrame:
+    pairs = f"inline(slice(arrays_zip(distances, neighbours), 1, {k})) AS (distance, neighbour_id)"
+    return lists.selectExpr("point_id", pairs)
+
+
 def _exact_pairs(points: Points, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("point_id").orderBy("distance", "neighbour_id"))
     ranked = nearest_points(points, k).withColumn("rank", rank)

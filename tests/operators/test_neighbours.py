@@ -10,7 +10,7 @@ from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
 from fitwright.operators import joins
-from fitwright.operators.neighbours import cell_search, descent, forest, search
+from fitwright.operators.neighbours import cell_search, descent, forest, regions, search
 from fitwright.operators.neighbours.cells import Cells
 from fitwright.operators.neighbours.joins import approximate_neighbours, knn_join
 from fitwright.sources.scratch import checkpoint
@@ -111,6 +111,38 @@ def test_approximate_neighbours_keep_their_recall_and_order_copies_by_key(spark,
     assert np.mean((found[:, :, 3] <= fifth + 1e-12)[300:]) >= 0.93
 
 
+def test_a_large_table_reaches_its_recall_without_the_shuffles_of_rounds(spark):
+    random = np.random.default_rng(11)
+    points = random.normal(size=(20_000, 8)) @ random.normal(size=(8, 30)) + random.normal(size=(20_000, 30))
+    distinct = search.distinct_points(search.locate(small_table(spark, zip(points), "v array<double>"), F.col("v")))
+    found = forest.Forest().nearest(distinct, 20)
+    assert (found.trees, found.rounds) == (0, 0)
+    stored, pairs = by_key(distinct.table, "point_id").point, by_key(found.pairs, "point_id", "neighbour_id")
+    neighbours = stored.index.get_indexer(pairs.index.get_level_values(1)).reshape(20_000, 20)[::400]
+    listed = pairs.distance.to_numpy().reshape(20_000, 20)[::400]
+    apart = brute_force.distances(np.stack(stored)[::400], np.stack(stored))
+    np.testing.assert_allclose(listed, np.take_along_axis(apart, neighbours, axis=1), rtol=1e-12)
+    assert np.mean(listed <= np.sort(apart, axis=1)[:, [19]] + 1e-12) >= 0.94
+
+
+def test_visits_to_shards_and_lanes_fill_the_lists_of_outliers_too(spark, monkeypatch):
+    monkeypatch.setattr(forest, "MANY_POINTS", 100)
+    monkeypatch.setattr(regions, "RESIDENTS_PER_SHARD", 12)
+    monkeypatch.setattr(regions, "VISITORS_PER_LANE", 70)
+    points = 1e6 + np.vstack([np.random.default_rng(12).normal(size=(900, 4)), 500 * np.eye(4)])
+    found, recall = search_forest(spark, points, forest.Forest(recall=0.99, probes=904), 6)
+    assert found.trees == 0 and recall >= 0.99 and found.recall == pytest.approx(recall)
+    assert by_key(found.pairs, "point_id", "neighbour_id").groupby("point_id").size().tolist() == [6] * 904
+
+
+@pytest.mark.parametrize("columns", [5, 95, 96, 1000])
+def test_the_smallest_values_are_found_through_the_minima_of_groups(columns):
+    values = np.random.default_rng(13).integers(300, size=(200, columns))
+    found = regions._smallest(values, 5)
+    assert {len(set(own)) for own in found} == {5}
+    np.testing.assert_array_equal(np.take_along_axis(values, found, axis=1), np.sort(values)[:, :5])
+
+
 def test_neighbours_of_neighbours_raise_the_recall_within_a_cell():
     points = np.random.default_rng(6).normal(size=(2000, 10))
     cell = pa.table({"cell": [7] * 2000, "point_id": range(2000), "digest": range(2000), "point": list(points)})
