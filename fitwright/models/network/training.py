@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitwright.models.network.model import NETWORK_SCHEMA, Network
+from fitwright.models.network.stacks import STACKED_WEIGHTS, Stack, path_errors
 from fitwright.operators.blocks import COLLECTED_PARTIALS, Blocks, add_each, cached_blocks, sum_in_strips
 from fitwright.operators.splits import SEED
 from fitwright.sources.snapshots import Snapshots
@@ -159,40 +160,22 @@ class _Stretch:
     def run(self, earlier_paths: Sequence[Sequence[np.ndarray]], matrix: np.ndarray) -> list[np.ndarray]:
         """Summed over a block's rows: each run's errors along its earlier path, and then each run's new path."""
         samples = np.ascontiguousarray(matrix[:, 1:])
-        errors = [
-            np.array([sum_in_strips(run.network.with_parameters(state).error, samples) for state in path])
-            for run, path in zip(self.runs, earlier_paths)
-        ]
-        shards = np.split(samples.astype(np.float32), np.flatnonzero(np.diff(matrix[:, 0])) + 1)
-        return errors + reduce(add_each, map(self._train_shard, shards))
-
-    def _train_shard(self, shard: np.ndarray) -> list[np.ndarray]:
-        alike, trained = {}, {}
-        for index, run in enumerate(self.runs):
-            alike.setdefault((run.network.layers, run.network.activation), {})[index] = run
+        errors = [path_errors(run.network, path, samples) for run, path in zip(self.runs, earlier_paths)]
+        shards = sorted(np.split(samples.astype(np.float32), np.flatnonzero(np.diff(matrix[:, 0])) + 1), key=len)
+        alike, paths = {}, {}
+        for index, run in sorted(enumerate(self.runs), key=lambda numbered: numbered[1].network.layers):
+            layers = run.network.layers
+            alike.setdefault((layers[0], len(layers), run.network.activation), {})[index] = run
         for runs in alike.values():
-            trained |= zip(runs, _train_copies(list(runs.values()), shard, self))
-        return [len(shard) * trained[index] for index in range(len(self.runs))]
-
-
-def _train_copies(runs: Sequence[Run], shard: np.ndarray, stretch: _Stretch) -> np.ndarray:
-    """Per run: its parameters after each pass over one shard, and below them its final velocity.
-
-    The runs have one shape and are stacked. Single precision is ample beside mini-batch noise.
-    """
-    random, steps = np.random.default_rng(stretch.seed), math.ceil(len(shard) / stretch.batch_rows)
-    parameters = np.float32([run.network.parameters for run in runs])
-    velocity = np.float32([np.broadcast_to(run.velocity, parameters.shape[1]) for run in runs])
-    rate, momentum = np.float32([(run.learning_rate, run.momentum) for run in runs]).T[..., np.newaxis]
-    networks = runs[0].network.with_parameters(parameters)
-    path = []
-    for _ in range(stretch.passes):
-        for batch in np.array_split(random.permutation(shard), steps):
-            velocity *= momentum
-            velocity -= rate / len(batch) * networks.backpropagate(batch)[0]
-            parameters += velocity
-        path.append(parameters.copy())
-    return np.stack([*path, velocity], axis=1, dtype=np.float64)
+            paths |= zip(runs, self._train_copies(list(runs.values()), shards))
+        return errors + [paths[index] for index in range(len(self.runs))]
+
+    def _train_copies(self, runs: Sequence[Run], shards: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """`Stack.train` for a few shards at a time. Single precision is ample beside mini-batch noise."""
+        networks, *settings = zip(*((run.network, run.velocity, run.learning_rate, run.momentum) for run in runs))
+        height = max(STACKED_WEIGHTS // sum(len(own.parameters) for own in networks), 1)
+        stacks = (Stack(networks, shards[at : at + height], self.batch_rows) for at in range(0, len(shards), height))
+        return reduce(add_each, (stack.train(*settings, self.passes, self.seed) for stack in stacks))
 
 
 def runs_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:

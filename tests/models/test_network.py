@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
+from fitwright.models.network import training
 from fitwright.models.network.model import Network
 from fitwright.models.network.training import Run, cached_samples, train_averaged
 from fitwright.operators.blocks import COLLECTED_PARTIALS
@@ -63,6 +64,49 @@ def test_hundreds_of_shards_hand_back_their_weights_without_a_shuffle(spark):
     assert sorted(shards) == list(range(300))
 
 
+def trained_alone(run: Run, shard: np.ndarray, passes: int) -> np.ndarray:
+    random, weights, velocity, path = np.random.default_rng((5, 0)), run.network.parameters, run.velocity, []
+    for _ in range(passes):
+        for batch in np.array_split(random.permutation(shard), -(-len(shard) // 32)):
+            gradient = run.network.with_parameters(weights).backpropagate(batch)[0]
+            velocity = run.momentum * velocity - run.learning_rate / len(batch) * gradient
+            weights = weights + velocity
+        path.append(weights)
+    return np.array([*path, velocity])
+
+
+@pytest.mark.parametrize("outputs", [1, 3])
+def test_stacked_copies_learn_and_are_measured_as_each_would_be_alone(outputs):
+    lengths = [70, 1, 128, 33, 100]
+    samples = np.random.default_rng(4).random((sum(lengths), 4 + outputs))
+    shapes = [([5], "sigmoid"), ([2], "sigmoid"), ([5], "sigmoid"), ([5], "tanh"), ([3, 1], "tanh"), ([3, 4], "tanh")]
+    runs = [
+        Run(Network.random([4, *hidden, outputs], activation, n), 0.1 + n / 50, n / 10, np.full(1, 0.01))
+        for n, (hidden, activation) in enumerate(shapes)
+    ]
+    shards = np.split(samples, np.cumsum(lengths)[:-1])
+    sums = [sum(len(shard) * trained_alone(run, shard, 3) for shard in shards) for run in runs]
+    paths = [list(own[:-1] / len(samples)) for own in sums]
+    found = training._Stretch(runs, 3, 32, (5, 0)).run(paths, np.column_stack([np.arange(5).repeat(lengths), samples]))
+    for run, path, expected, errors, trained in zip(runs, paths, sums, found, found[len(runs) :]):
+        assert_allclose(trained / len(samples), expected / len(samples), atol=1e-5)
+        assert_allclose(errors, [run.network.with_parameters(own).error(samples) for own in path], rtol=1e-12)
+
+
+def test_more_runs_and_shards_share_the_same_array_operations(monkeypatch):
+    calls, tanh = [], np.tanh
+    monkeypatch.setattr(np, "tanh", lambda *args, **kwargs: calls.append(1) or tanh(*args, **kwargs))
+
+    def activations(units: list[int], shards: int) -> int:
+        runs = [Run(Network.random([2, own, 2], "sigmoid", 0), 0.2, 0.6) for own in units]
+        calls.clear()
+        matrix = np.column_stack([np.arange(shards).repeat(100), np.ones((100 * shards, 4))])
+        training._Stretch(runs, 2, 32, (5, 0)).run([[]] * len(runs), matrix)
+        return len(calls)
+
+    assert activations([3, 4, 5], shards=8) == activations([3], shards=1) > 0
+
+
 def test_a_saved_network_is_unchanged_and_passes_nulls_through(spark, tmp_path):
     network = Network.random([2, 3, 2], "sigmoid", seed=2)
     network.save(spark, str(tmp_path / "network"))
