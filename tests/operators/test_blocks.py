@@ -22,7 +22,7 @@ def test_blocks_are_bounded_and_are_rebuilt_when_the_cache_is_lost(spark, monkey
 
 
 def test_no_block_ends_inside_a_group(spark):
-    table = spark.range(0, 45_000, numPartitions=1).selectExpr("id DIV 900", "array_repeat(1D, 60)")
+    table = spark.range(0, 45_000, numPartitions=1).selectExpr("id DIV 900 AS shard", "array_repeat(1D, 60) AS inputs")
     with cached_blocks(table, 1, grouped=True) as cached:
         sizes = cached.fold(lambda matrix: [np.unique_counts(matrix[:, 0]).counts], list.__add__)
     assert len(sizes) > 1 and np.concatenate(sizes).tolist() == [900] * 50
