@@ -220,7 +220,7 @@ class Grower:
             tree, number = places[parts["task"][0].as_py()]
             width = len(self.is_category) + 2
             columns = np.hstack([np.frombuffer(part.as_buffer()).reshape(width, -1) for part in parts["values"]])
-            nodes = self._grow_in_task(columns, {number: forest[tree][number]}, self._leaf_price(forest[tree]))
+            nodes = self._grow_in_task(columns.T, {number: forest[tree][number]}, self._leaf_price(forest[tree]))
             return pa.table({"subtree": [json.dumps([tree, list(nodes.items())])]})
 
         sent = blocks.map(send_rows, "task int, values binary")
@@ -228,31 +228,31 @@ class Grower:
             tree, items = json.loads(row.subtree)
             forest[tree] |= restored_nodes(items)
 
-    def _grow_in_task(self, columns: np.ndarray, nodes: Nodes, leaf_price: Fraction) -> Nodes:
-        level = dict.fromkeys(nodes, columns)
+    def _grow_in_task(self, matrix: np.ndarray, nodes: Nodes, leaf_price: Fraction) -> Nodes:
+        """Nodes hold row numbers and sort one feature at a time, so the matrix is never copied."""
+        level = dict.fromkeys(nodes, np.arange(len(matrix)))
         while level:
             parents, level = level, {}
             for number in worth_splitting(nodes, parents, leaf_price, self.limits):
-                if split := self._split_in_task(parents[number], nodes[number]):
-                    goes_left = split.goes_left(parents[number].T, slice(None))
+                if split := self._split_in_task(matrix, parents[number], nodes[number]):
+                    goes_left = split.goes_left(matrix, parents[number])
                     for child, belongs in zip(divide(nodes, number, split), (goes_left, ~goes_left)):
-                        level[child] = parents[number].compress(belongs, axis=1)
+                        level[child] = parents[number].compress(belongs)
                         if split.surrogates:
-                            nodes[child] = self._leaf(level[child][LABEL])
+                            nodes[child] = self._leaf(matrix[level[child], LABEL])
         return prune(nodes, leaf_price)
 
-    def _split_in_task(self, columns: np.ndarray, leaf: Node) -> Split | None:
-        def counted(node: Node, ordered: list[np.ndarray]) -> Iterator[tuple[Span, Cells]]:
+    def _split_in_task(self, matrix: np.ndarray, reached: np.ndarray, leaf: Node) -> Split | None:
+        def counted(node: Node, classes: int) -> Iterator[tuple[Span, Cells]]:
+            rows, labels = _labelled(matrix, reached, node.split)
             for span in self._whole_spans(node, exact=True):
-                yield span, count_cells(span, [values[span.feature] for values in ordered])[1]
+                yield span, count_cells(span, sorted_by_class(matrix[:, span.feature][rows], labels, classes))[1]
 
-        by_class = counted(leaf, sorted_by_class(columns[:LABEL], columns[LABEL], self.classes))
-        splits = (best_split(span, cells, self.limits, self.surrogates) for span, cells in by_class)
+        splits = (best_split(span, cells, self.limits, self.surrogates) for span, cells in counted(leaf, self.classes))
         split = max(filter(None, splits), key=lambda own: own.merit, default=None)
         if not (split and self.surrogates):
             return split
-        rows, sides = _labelled(columns.T, np.arange(leaf.rows), split)
-        by_side = counted(leaf._replace(split=split), sorted_by_class(columns[:LABEL].take(rows, axis=1), sides, 2))
+        by_side = counted(leaf._replace(split=split), 2)
         return split.with_surrogates(filter(None, (best_surrogate(span, cells, split) for span, cells in by_side)))
 
 

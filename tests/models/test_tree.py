@@ -1,5 +1,7 @@
 """Trees are the same whether their nodes are split across partitions or inside one task."""
 
+import tracemalloc
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +11,7 @@ import pytest
 from fitwright.models.tree import growth
 from fitwright.models.tree.fitting import tree_fit
 from fitwright.models.tree.model import DecisionTree
-from fitwright.models.tree.nodes import Limits
+from fitwright.models.tree.nodes import Limits, Node
 from fitwright.models.tree.ranking import rank_splits
 from fitwright.operators import joins
 from fitwright.sources.tables import small_table
@@ -50,6 +52,20 @@ def test_the_tree_equals_the_fully_grown_and_then_pruned_one(spark, table, any_n
     assert len(tree.nodes) > 30
 
 
+def test_growing_a_subtree_takes_less_memory_than_a_copy_of_its_rows():
+    columns = np.random.default_rng(9).integers(500, size=(11, 100_000)).astype(float)
+    columns[growth.LABEL] = columns[0] + columns[1] > 500
+    root = Node(tuple(np.bincount(columns[growth.LABEL].astype(int)).tolist()))
+    grower = growth.Grower([False] * 9, 2, Fraction(1, 100), Limits(), surrogates=False)
+    tracemalloc.start()
+    try:
+        nodes = grower._grow_in_task(columns.T, {1: root}, grower.cp * root.errors)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(nodes) > 10 and peak < columns.nbytes
+
+
 def test_named_classes_and_surrogates_equal_the_plain_tree(spark, table, any_node_size, tmp_path):
     random, names = np.random.default_rng(17), np.array(["Zed", "ann", "bo", "é"])
     label = table.y.to_numpy() + 2 * (table.smooth + random.normal(0, 0.1, len(table)) > 0.7).to_numpy()
