@@ -1,16 +1,17 @@
 """Writing a table of lines as one file, without sending the rows through one task."""
 
-import shutil
 from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fitwright.sources.files import hadoop_path
 from fitwright.sources.scratch import new_folder
-from fitwright.sources.tables import small_table
+
+# No task copies more than this, however large the parts and however few the cores are.
+TASK_BYTES = 64 * 2**20
 
 _COPIED_BYTES = 2**20
 
@@ -42,19 +43,34 @@ def write_single_file(lines: DataFrame, path: str, header: str) -> None:
         finally:
             stream.close()
         if is_mounted:
-            starts = accumulate((part.getLen() for part in parts), initial=len(first_line))
-            places = zip((part.getPath().toUri().getPath() for part in parts), starts)
-            copy = partial(_copy_parts, file_system.makeQualified(file).toUri().getPath())
-            small_table(spark, places, "part string, start bigint").mapInArrow(copy, "start bigint").collect()
+            sizes = {part.getPath().toUri().getPath(): part.getLen() for part in parts}
+            _copy_parts(spark, sizes, file_system.makeQualified(file).toUri().getPath(), len(first_line))
     finally:
         parts_system.delete(parts_folder, True)
 
 
-def _copy_parts(path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _copy_parts(spark: SparkSession, sizes: dict[str, int], path: str, header_bytes: int) -> None:
+    """Copy parts of these sizes behind the file's header, with one task for every `TASK_BYTES` of a part."""
+    starts = accumulate(sizes.values(), initial=header_bytes)
+    ranges = [
+        (part, offset, min(TASK_BYTES, size - offset), start + offset)
+        for (part, size), start in zip(sizes.items(), starts)
+        for offset in range(0, size, TASK_BYTES)
+    ]
+    numbers = spark.range(len(ranges), numPartitions=max(len(ranges), 1))
+    numbers.mapInArrow(partial(_copy_ranges, path, ranges), numbers.schema).collect()
+
+
+def _copy_ranges(
+    path: str, ranges: list[tuple[str, int, int, int]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A retried task writes the same bytes to the same places."""
     for batch in batches:
-        for place in batch.to_pylist():
-            with open(place["part"], "rb") as source, open(path, "r+b") as target:
-                target.seek(place["start"])
-                shutil.copyfileobj(source, target, _COPIED_BYTES)
-        yield batch.select(["start"])
+        for number in batch["id"].to_pylist():
+            part, offset, length, place = ranges[number]
+            with open(part, "rb") as source, open(path, "r+b") as target:
+                source.seek(offset)
+                target.seek(place)
+                for left in range(length, 0, -_COPIED_BYTES):
+                    target.write(source.read(min(left, _COPIED_BYTES)))
+        yield batch

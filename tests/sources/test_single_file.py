@@ -1,8 +1,11 @@
 """One file from many partitions."""
 
+import math
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from fitwright.sources import single_file
 from fitwright.sources.single_file import write_single_file
 
 
@@ -14,6 +17,22 @@ def test_the_file_holds_the_header_and_then_every_line(spark, tmp_path, n):
     assert spark.read.text(str(path)).count() == 1 + 2 * n
 
 
+@pytest.mark.parametrize(("task_bytes", "letters"), [(1001, 5), (1100, 5), (1_500_001, 10_000)])
+def test_large_parts_are_copied_by_several_tasks_each(spark, tmp_path, monkeypatch, task_bytes, letters):
+    monkeypatch.setattr(single_file, "TASK_BYTES", task_bytes, raising=False)
+    lines = spark.range(10_000, 10_550, numPartitions=2).selectExpr(f"id || repeat('é', {letters})")
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        write_single_file(lines, str(tmp_path / "n.csv"), "n")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    body = "".join(f"{number}{'é' * letters}\n" for number in range(10_000, 10_550)).encode()
+    assert (tmp_path / "n.csv").read_bytes() == b"n\n" + body
+    [copying] = tracker.getJobInfo(max(tracker.getJobIdsForGroup(str(tmp_path)))).stageIds
+    assert tracker.getStageInfo(copying).numTasks == 2 * math.ceil(len(body) / 2 / task_bytes) > 2
+
+
 def test_a_file_system_that_is_not_mounted_gets_the_same_file(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.single.link./out", tmp_path.as_uri())
     write_single_file(spark.range(0, 9, numPartitions=3).selectExpr("string(id)"), "viewfs://single/out/n.csv", "n")
